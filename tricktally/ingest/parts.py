@@ -1,0 +1,157 @@
+"""The parts of a round's text that every ingest needs: its head, the exchange of cards and the moves.
+
+All of it is array expressions over one row per round, so parsing needs neither a shuffle nor a Python worker.
+Lists of four are indexed by seat.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tricktally.functions.expressions import derive
+from tricktally.ingest import layout
+from tricktally.operators.seats import SEATS
+
+# A move number later than any real one, for what never happens.
+NEVER = 2**31 - 1
+
+# The first reasons for rejecting a row, shared by all ingests, as branches of a CASE expression.
+LAYOUT_FAULTS = """WHEN file_fault IS NOT NULL THEN file_fault
+                   WHEN body IS NULL THEN 'no_body'
+                   WHEN head IS NULL THEN 'bad_head'"""
+
+
+def with_sections(rounds: DataFrame) -> DataFrame:
+    """Add the lines of ``head`` and ``body``; each is null if it is missing or, for the head, out of layout."""
+    halves = derive(rounds, halves=f"if(file_fault IS NULL, split(text, '{layout.BODY_MARKER}', 2), NULL)")
+    return derive(
+        halves,
+        head=f"if(halves[0] RLIKE r'{layout.HEAD}', split(halves[0], '\n'), NULL)",
+        body=f"split(btrim(get(halves, 1), '{layout.BLANKS}'), '\n')",
+    )
+
+
+def with_deal(rounds: DataFrame) -> DataFrame:
+    """From the head, add ``players``, ``first_eight``, ``dealt``, ``gives``, ``grand_lines`` and ``bomb_line``."""
+
+    def words_per_seat(first_line: str | int) -> str:
+        return f"transform(slice(head, {first_line}, 4), line -> split(rtrim(line), ' '))"
+
+    rounds = derive(rounds, gives_at=f"int(array_position(head, '{layout.GIVES_MARKER.strip()}'))")
+    rounds = derive(
+        rounds,
+        first_words=words_per_seat(1),
+        gives=f"transform({words_per_seat('gives_at + 1')}, words -> array(words[3], words[6], words[9]))",
+        grand_lines="slice(head, 10, gives_at - 10)",
+        bomb_line="head[gives_at + 4]",
+    )
+    rounds = derive(
+        rounds,
+        players="transform(first_words, words -> substr(words[0], 4))",
+        first_eight="transform(first_words, words -> sort_array(array_distinct(slice(words, 2, size(words)))))",
+    )
+    return derive(
+        rounds,
+        dealt=f"""zip_with(first_eight, {words_per_seat(6)},
+                           (cards, words) -> array_union(cards, slice(words, 2, size(words))))""",
+    )
+
+
+def with_exchange(rounds: DataFrame) -> DataFrame:
+    """Add the sorted ``hands`` after the gives, and ``exchange_sound``: whether every given card was held.
+
+    Seats give in order, so a seat may hand on what a lower seat just gave it. A card that is not held cancels
+    that give and the seat's later ones.
+    """
+
+    def with_gifts(hand: str, seat: int, givers: range) -> str:
+        gifts = [f"slice(given_{giver}, {(seat - giver) % 4}, 1)" for giver in givers]
+        return f"array_distinct(concat({', '.join([hand, *gifts])}))"
+
+    for seat in SEATS:
+        rounds = derive(rounds, **{f"held_{seat}": with_gifts(f"dealt[{seat}]", seat, range(seat))})
+        sound_prefixes = (f"int(size(array_intersect(held_{seat}, slice(gives[{seat}], 1, {n}))) = {n})" for n in (1, 2, 3))
+        rounds = derive(rounds, **{f"given_{seat}": f"slice(gives[{seat}], 1, {' + '.join(sound_prefixes)})"})
+    hands = (with_gifts(f"array_except(held_{seat}, given_{seat})", seat, range(seat + 1, 4)) for seat in SEATS)
+    return derive(
+        rounds,
+        hands=f"array({', '.join(f'sort_array({hand})' for hand in hands)})",
+        exchange_sound=" AND ".join(f"size(given_{seat}) = 3" for seat in SEATS),
+    )
+
+
+def with_moves(rounds: DataFrame) -> DataFrame:
+    """Add ``moves``: the body without its last line, as structs of move_no, kind, seat, player, cards and detail."""
+
+    def move(kind: str, tag: str = "string(NULL)", cards: str = "NULL", detail: str = "NULL") -> str:
+        return f"""named_struct('move_no', n, 'kind', '{kind}',
+                                'seat', int(substr({tag}, 2, 1)), 'player', substr({tag}, 4),
+                                'cards', CAST({cards} AS array<string>), 'detail', string({detail}))"""
+
+    after_colon = "rtrim(substring_index(line, ': ', -1))"
+    kinds = {
+        f"line RLIKE r'{layout.PASS_LINE}'": move("pass", "substring_index(line, ' ', 1)"),
+        f"line RLIKE r'{layout.PLAY_LINE}'": move("play", "substring_index(line, ':', 1)", f"split({after_colon}, ' ')"),
+        f"line RLIKE r'{layout.CALL_LINE}'": move("call", after_colon),
+        f"line RLIKE r'{layout.DRAGON_LINE}'": move("dragon", after_colon),
+        f"startswith(line, '{layout.WISH_PREFIX}')": move("wish", detail="substr(line, instr(line, ':') + 1)"),
+        "line = ''": move("blank"),
+    }
+    branches = " ".join(f"WHEN {test} THEN {result}" for test, result in kinds.items())
+    return derive(
+        rounds,
+        moves=f"""transform(slice(body, 1, size(body) - 1),
+                            (line, n) -> CASE {branches} ELSE {move("unknown", detail="line")} END)""",
+    )
+
+
+def with_laid_cards(rounds: DataFrame) -> DataFrame:
+    """Add ``laid``: for each seat, every card it played, in order, with the move_no of the play.
+
+    ``not_held`` lists those of all seats that were not in the hand after the gives or had been played before.
+    """
+    rounds = derive(
+        rounds,
+        laid="""transform(array(0, 1, 2, 3), s -> flatten(transform(
+                    filter(moves, m -> m.seat = s AND m.kind = 'play'),
+                    m -> transform(m.cards, card -> named_struct('card', card, 'move_no', m.move_no)))))""",
+    )
+    return derive(
+        rounds,
+        not_held="""flatten(zip_with(laid, hands, (cards, hand) -> filter(cards,
+                        (c, i) -> NOT array_contains(hand, c.card) OR array_position(cards.card, c.card) <= i)))""",
+    )
+
+
+def with_all_parts(rounds: DataFrame) -> DataFrame:
+    """All of the above."""
+    return with_laid_cards(with_moves(with_exchange(with_deal(with_sections(rounds)))))
+
+
+def verdict(rounds: DataFrame, origin: list[str], reason: str, rows: str) -> DataFrame:
+    """Reduce a parse to its origin, a ``reason``, and the ``text`` if that is set or else the list of ``rows``.
+
+    The three come out of a generator. That keeps Catalyst from pushing a caller's filter on them below the parse,
+    which would paste all the parsing expressions into the filter, many times over.
+    """
+    return derive(rounds, fault=reason).selectExpr(
+        *origin,
+        f"""inline(array(named_struct('reason', fault,
+                                      'text', if(fault IS NULL, NULL, text),
+                                      'rows', if(fault IS NULL, {rows}, NULL))))""",
+    )
+
+
+def origin_columns(df: DataFrame) -> list[str]:
+    """The columns that say which file, game and round a cut or parsed row is."""
+    return df.columns[: df.columns.index("round") + 1]
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The rows of all sound rounds of a parse, after the columns of their origin."""
+    return parsed.selectExpr(*origin_columns(parsed), "inline(rows)")
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The rejected files and rounds of a parse, with reason and text."""
+    return parsed.where("reason IS NOT NULL").select(*origin_columns(parsed), "reason", "text")
