@@ -24,6 +24,13 @@ def wilson_interval(hits: str, trials: str, z: float = Z_95) -> tuple[Column, Co
     )
 
 
+def surprise(hits: str, expected: str, trials: str) -> Column:
+    """Minus the log of Hoeffding's bound on the chance of so many hits or more; 0 for no more than ``expected``."""
+    misses = f"({trials} - {hits})"
+    from_misses = f"if({misses} > 0, {misses} * ln({misses} / ({trials} - {expected})), 0)"
+    return F.expr(f"if({hits} > {expected}, {hits} * ln({hits} / {expected}) + {from_misses}, 0)")
+
+
 def stable_uniform(*keys: str, seed: int) -> Column:
     """A pseudo-random number in [0, 1) that depends only on the key columns, so a retried task draws it again."""
     return F.expr(f"shiftrightunsigned(xxhash64({seed}, {', '.join(keys)}), 11) / {float(1 << 53)}D")

@@ -33,8 +33,13 @@ def validate_rounds(spark: SparkSession, rounds: str, output: str) -> DataFrame:
 
 
 def migrate_rounds(spark: SparkSession, datasets: Sequence[str], output: str) -> DataFrame:
-    """Write round datasets of the legacy layouts as one table with current names and text game ids."""
-    return save(unify_rounds(spark, datasets), output)
+    """Write round datasets of the legacy layouts as one table with current names and text game ids.
+
+    A missing column or a null outside ``wish`` stops the job before earlier output is touched.
+    """
+    unified = unify_rounds(spark, datasets)
+    schemas.check_required(unified, schemas.TEXT_ID_ROUNDS)
+    return save(unified, output)
 
 
 def export_csv(spark: SparkSession, rounds: str, output: str) -> DataFrame:

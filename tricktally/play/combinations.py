@@ -83,8 +83,8 @@ def with_value(plays: DataFrame) -> DataFrame:
 
     top = top_bit("value_bits")
     highest = f"""CASE
+        WHEN combination = 'invalid' OR played = {mask_of([PHOENIX])}L THEN NULL
         WHEN played = {mask_of([DRAGON])}L THEN {DRAGON_VALUE}
-        WHEN played = {mask_of([PHOENIX])}L OR combination = 'invalid' THEN NULL
         WHEN combination = 'full_house' AND ranks_3 != 0 THEN {top_bit("ranks_3")} + 2
         WHEN combination = 'straight' AND span < n_cards THEN least({top} + 1, {ACE_VALUE})
         ELSE {top} END"""

@@ -69,7 +69,7 @@ def illegal_play_audit(logs: DataFrame) -> DataFrame:
 
 
 def _moves_with_hands(logs: DataFrame) -> DataFrame:
-    """One row per move, with masks of the cards ``played`` and of the seat's ``hand`` before it."""
+    """One row per move, with masks of the cards ``played`` and of the seat's ``hand``, and whether it ``goes_out``."""
     texts = parts.with_moves(parts.with_exchange(parts.with_deal(parts.with_sections(rounds_of_any_file(logs)))))
     texts = derive(texts, **{f"start_{seat}": card_mask(f"hands[{seat}]") for seat in SEATS})
     moves = texts.selectExpr(
@@ -79,12 +79,24 @@ def _moves_with_hands(logs: DataFrame) -> DataFrame:
         "inline(if(head IS NULL, NULL, moves))",
     )
     moves = derive(moves.withColumnRenamed("cards", "cards_played"), **play_facts())
-    gone = (
-        f"""bit_or(if(seat = {seat}, played, NULL)) OVER (
-                PARTITION BY file_path, round ORDER BY move_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-        for seat in SEATS
+
+    def over_own_moves(aggregate: str, value: str, frame: str) -> str:
+        # One aggregate per seat keeps the window on the round, so that all steps share a single sort.
+        window = f"OVER (PARTITION BY file_path, round ORDER BY move_no ROWS BETWEEN {frame})"
+        return f"array({', '.join(f'{aggregate}(if(seat = {seat}, {value}, NULL)) {window}' for seat in SEATS)})[seat]"
+
+    moves = derive(
+        moves,
+        gone=over_own_moves("bit_or", "played", "UNBOUNDED PRECEDING AND 1 PRECEDING"),
+        n_laid=over_own_moves("sum", "n_cards", "UNBOUNDED PRECEDING AND CURRENT ROW"),
+        last_own_turn=over_own_moves("max", f"if({_IS_TURN}, move_no, NULL)", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"),
+    )
+    moves = derive(moves, hand="start_hands[seat] & ~coalesce(gone, 0)")
+    # After a misread card the hand never empties. The seat is out all the same if the count is right and it rests.
+    return derive(
+        moves,
+        goes_out="kind = 'play' AND (hand & ~played = 0 OR (move_no = last_own_turn AND n_laid >= bit_count(start_hands[seat])))",
     )
-    return derive(moves, hand=f"start_hands[seat] & ~coalesce(array({', '.join(gone)})[seat], 0)")
 
 
 def _with_tricks(moves: DataFrame, rounds: Sequences) -> DataFrame:
@@ -92,7 +104,6 @@ def _with_tricks(moves: DataFrame, rounds: Sequences) -> DataFrame:
     plays = derive(
         with_value(with_combination(moves)),
         is_play=f"if({_IS_TURN}, kind = 'play', NULL)",
-        goes_out="hand & ~played = 0",
         has_dog=f"array_contains(cards_played, '{DOG}')",
     )
     # The Phoenix alone is half a step above what it was played on; the same cards beat it as beat that.

@@ -2,7 +2,7 @@
 
 Two things are tested for each *donor* and each opponent, the *beneficiary*: whether the donor loses to this opponent
 more than expected, and whether the donor hands this opponent more top cards than expected. Both expectations allow
-for how the two behave against everyone else, so weak, careless or underrated players are not suspects as such.
+for how the two do in their other games, so weak, careless or underrated players are not suspects as such.
 """
 
 from __future__ import annotations
@@ -11,92 +11,97 @@ from pyspark.sql import DataFrame
 
 from tricktally.functions.cards import TOP6
 from tricktally.functions.expressions import derive, named, quoted
+from tricktally.functions.statistics import surprise
 from tricktally.operators.graph import connected_components
 from tricktally.operators.lookup import lookup
 from tricktally.operators.seats import by_round, each_seat
 from tricktally.rating.saved import rated_sides
 from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
-# A pair is flagged if honest play would look at least this bad less than once in a thousand times.
-MAX_P_VALUE = 1e-3
-# A player's own habits count for half once they rest on this many games or gives against others.
+# How rarely honest play may look this bad for a pair to be a suspect, and to be put on the watch list.
+SUSPECT_P_VALUE = 0.001
+WATCH_P_VALUE = 0.05
+# A player's own habits count for half once they rest on this many other games or gives.
 _PRIOR_GAMES = 40
 _PRIOR_GIVES = 200
-# No result is taken to be more certain than this.
-_SUREST = 0.98
+# No result is taken to be less likely than this.
+_LEAST_CHANCE = 0.02
 
-_MEASURES = ("n_games", "points_lost", "expected_lost", "gives", "top_gives")
+_EVIDENCE = ("n_games", "points_lost", "expected_lost", "gives", "top_gives", "expected_top_gives", "p_value")
 
 
-def collusion_suspects(
-    rounds: DataFrame, games: DataFrame, ratings: DataFrame, max_p_value: float = MAX_P_VALUE
-) -> DataFrame:
-    """One row per flagged donor and beneficiary, with the evidence and the ring of flagged accounts around them.
+def collusion_suspects(rounds: DataFrame, games: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per flagged donor and beneficiary, with the evidence and a ``level``: 'suspect' or only 'watch'.
 
-    ``p_value`` is an upper bound for a single pair. Among very many pairs some honest ones will reach it, so this
-    is a list for review, best read from the smallest value up.
+    Suspect pairs that share an account form a ring, named after its first account; watched pairs have none.
+    ``p_value`` is for a single pair. Among very many pairs some honest ones will reach the limits, so this is a list
+    for review, best read from the smallest value up.
     """
-    pairs, overall = measured_checkpoint(_meetings(rounds, games, ratings), top="sum(top_gives)", gives="sum(gives)")
-    usual_top_share = ((overall["top"] or 0) + 1) / ((overall["gives"] or 0) + 2)
+    flagged = opponent_evidence(rounds, games, ratings).where(f"p_value <= {WATCH_P_VALUE}D")
+    flagged = checkpoint(derive(flagged, level=f"if(p_value <= {SUSPECT_P_VALUE}D, 'suspect', 'watch')"))
+    rings = connected_components(flagged.where("level = 'suspect'").selectExpr("donor AS src", "beneficiary AS dst"))
+    members = rings.select(*named(donor="node", level="'suspect'", ring_id="component", ring_size="size"))
+    in_rings = lookup(flagged, members, ["donor", "level"])
+    return in_rings.select("ring_id", "ring_size", "donor", "beneficiary", "level", *_EVIDENCE)
+
+
+def opponent_evidence(rounds: DataFrame, games: DataFrame, ratings: DataFrame) -> DataFrame:
+    """For every player and opponent: points lost and top cards given, what was to be expected, and a ``p_value``."""
+    meetings = _results(games, ratings).unionByName(_gives(rounds), allowMissingColumns=True)
+    sums = named(**{name: f"coalesce(sum({name}), 0)" for name in meetings.columns[2:]})
+    pairs, overall = measured_checkpoint(
+        meetings.groupBy("donor", "beneficiary").agg(*sums),
+        top_share="(coalesce(sum(top_gives), 0) + 1) / (coalesce(sum(gives), 0) + 2)",
+    )
+    careers = checkpoint(
+        pairs.groupBy("donor").agg(
+            *named(games="sum(game_part)", surplus="sum(surplus_part)", gives="sum(gives)", top_gives="sum(top_gives)")
+        )
+    )
     for role in ("donor", "beneficiary"):
-        totals = pairs.groupBy(role).agg(*named(**{f"{role}_{name}": f"sum({name})" for name in _MEASURES}))
-        pairs = lookup(pairs, checkpoint(totals), role)
+        pairs = lookup(pairs, careers.toDF(role, *(f"{role}_{name}" for name in careers.columns[1:])), role)
 
-    def elsewhere(role: str, measure: str) -> str:
-        return f"({role}_{measure} - {measure})"
-
-    def form(role: str) -> str:
-        surplus = f"{elsewhere(role, 'points_lost')} - {elsewhere(role, 'expected_lost')}"
-        return f"({surplus}) / ({elsewhere(role, 'n_games')} + {_PRIOR_GAMES})"
-
-    usual_loss = f"expected_lost + n_games * ({form('donor')} + {form('beneficiary')})"
-    usual_share = f"""({elsewhere("donor", "top_gives")} + {_PRIOR_GIVES * usual_top_share!r}D)
-                      / ({elsewhere("donor", "gives")} + {_PRIOR_GIVES})"""
-    expected = derive(
+    # How much more than the ratings say the donor loses, and the beneficiary wins, in a game without the other.
+    surplus = "(points_lost - expected_lost)"
+    form = f"""(donor_surplus - {surplus}) / (donor_games - n_games + {_PRIOR_GAMES})
+               + (-beneficiary_surplus - {surplus}) / (beneficiary_games - n_games + {_PRIOR_GAMES})"""
+    pairs = derive(
         pairs,
-        expected_lost=f"least(greatest({usual_loss}, n_games * {1 - _SUREST}D), n_games * {_SUREST}D)",
-        expected_top_gives=f"gives * {usual_share}",
+        expected_lost=f"""least(greatest(expected_lost + n_games * ({form}), n_games * {_LEAST_CHANCE}D),
+                                n_games * {1 - _LEAST_CHANCE}D)""",
+        expected_top_gives=f"""gives * (donor_top_gives - top_gives + {_PRIOR_GIVES * overall["top_share"]!r}D)
+                               / (donor_gives - gives + {_PRIOR_GIVES})""",
     )
-    surprise = f"{_surprise('points_lost', 'expected_lost', 'n_games')} + {_surprise('top_gives', 'expected_top_gives', 'gives')}"
+    both = surprise("points_lost", "expected_lost", "n_games") + surprise("top_gives", "expected_top_gives", "gives")
     # Fisher's way of combining two p-values.
-    scored = derive(derive(expected, surprise=surprise), p_value="(1 + surprise) * exp(-surprise)")
-    flagged = checkpoint(
-        scored.where(scored["p_value"] <= max_p_value).select("donor", "beneficiary", *_MEASURES, "expected_top_gives", "p_value")
-    )
-    rings = connected_components(flagged.selectExpr("donor AS src", "beneficiary AS dst"))
-    return lookup(flagged, rings.toDF("donor", "ring_id", "ring_size"), "donor").select("ring_id", "ring_size", *flagged.columns)
-
-
-def _meetings(rounds: DataFrame, games: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ``_MEASURES`` for each player and each opponent they have had."""
-    results = (
-        rated_sides(games, ratings)
-        .selectExpr("*", "explode(array_except(names, opponents)) AS donor")
-        .selectExpr(
-            "donor",
-            "explode(array_except(opponents, names)) AS beneficiary",
-            "1 AS n_games",
-            "1 - actual AS points_lost",
-            "1 - expected AS expected_lost",
-        )
+    scored = derive(derive(pairs, surprise=both), p_value="(1 + surprise) * exp(-surprise)")
+    return scored.select("donor", "beneficiary", *_EVIDENCE)
+
+
+def _results(games: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per game, player and opponent. The ``_part`` columns add up to one game over a player's opponents."""
+    sides = derive(rated_sides(games, ratings), names="array_except(names, opponents)", opponents="array_except(opponents, names)")
+    players = sides.selectExpr("*", "explode(names) AS donor").selectExpr("*", "explode(opponents) AS beneficiary")
+    return players.select(
+        "donor",
+        "beneficiary",
+        *named(
+            n_games="1",
+            points_lost="1 - actual",
+            expected_lost="1 - expected",
+            game_part="1 / size(opponents)",
+            surplus_part="(expected - actual) / size(opponents)",
+        ),
     )
-    is_top = {f"top_{side}": f"deal_{side} IN ({quoted(TOP6)})" for side in ("left", "right")}
+
+
+def _gives(rounds: DataFrame) -> DataFrame:
+    """One row per card that is given to an opponent."""
+    is_top = {f"top_{side}": f"int(deal_{side} IN ({quoted(TOP6)}))" for side in ("left", "right")}
     gives = each_seat(by_round(rounds, "player", **is_top)).selectExpr(
         "player[seat] AS donor",
-        """stack(2, player[(seat + 1) % 4], int(top_left[seat]), player[(seat + 3) % 4], int(top_right[seat]))
+        """stack(2, player[(seat + 1) % 4], top_left[seat], player[(seat + 3) % 4], top_right[seat])
            AS (beneficiary, top_gives)""",
         "1 AS gives",
     )
-    return (
-        results.unionByName(gives.where("donor != beneficiary"), allowMissingColumns=True)
-        .groupBy("donor", "beneficiary")
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in _MEASURES}))
-    )
-
-
-def _surprise(observed: str, expected: str, trials: str) -> str:
-    """Minus the log of Hoeffding's bound on the chance of at least ``observed`` out of ``trials``."""
-    misses, expected_misses = f"({trials} - {observed})", f"({trials} - {expected})"
-    return f"""if({observed} > {expected},
-                  {observed} * ln({observed} / {expected}) + if({misses} > 0, {misses} * ln({misses} / {expected_misses}), 0),
-                  0)"""
+    return gives.where("donor != beneficiary")

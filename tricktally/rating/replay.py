@@ -72,7 +72,7 @@ class Replay:
                 names="concat(winners, losers)", n_winners="size(winners)", score=winners_score(), k=f"double({k_factor})"
             ),
         )
-        self._blocks, self.n_blocks = _cut_into_blocks(rows, [*league, *order])
+        self.blocks, self.n_blocks = _cut_into_blocks(rows, [*league, *order])
         self._entering = self._first_guess(empty(games.sparkSession, RATINGS) if saved is None else saved)
         self.sweeps = 0
         while self.sweeps < self.n_blocks - 1:
@@ -92,7 +92,7 @@ class Replay:
 
     def history(self) -> DataFrame:
         """Per applied game and player: ``game_no`` from 1, the order columns, ``elo_before`` and ``elo_after``."""
-        order = {name: self._blocks.schema[name].dataType for name in self._order}
+        order = {name: self.blocks.schema[name].dataType for name in self._order}
         columns = {"player_id": TEXT, "game_no": LONG, **order, "elo_before": DOUBLE, "elo_after": DOUBLE}
         return self._play(PlayedBlock.history, columns).drop("block")
 
@@ -114,15 +114,15 @@ class Replay:
                 result = result.add_column(place, name, pa.repeat(key[place], len(result)))
             return result
 
-        schema = declare({**{name: self._blocks.schema[name].dataType for name in keys}, **columns}).toNullable()
+        schema = declare({**{name: self.blocks.schema[name].dataType for name in keys}, **columns}).toNullable()
         entering = self._entering.select(
             *(F.col(name).alias(name) for name in keys), "player_id", "elo_in", "elo_handed", "games_before"
         )
-        return self._blocks.groupBy(*keys).cogroup(entering.groupBy(*keys)).applyInArrow(play, schema)
+        return self.blocks.groupBy(*keys).cogroup(entering.groupBy(*keys)).applyInArrow(play, schema)
 
     def _first_guess(self, saved: DataFrame) -> DataFrame:
         """Every block starts from the saved ratings of its own players."""
-        present = self._blocks.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
+        present = self.blocks.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
         known = present.join(saved.select("player_id", "elo"), "player_id")
         return derive(known, elo_in="elo", elo_handed="elo", games_before="0L")
 

@@ -31,6 +31,12 @@ def special_cards_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.special_cards_report(spark, table_path(data_dir, "rounds"), table_path(data_dir, "ratings"))
 
 
+def special_cards_whole_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report with wins judged on all seats of a round, not only on the rated holders of special cards."""
+    rounds, ratings = table_path(data_dir, "rounds"), table_path(data_dir, "ratings")
+    return reports.special_cards_report(spark, rounds, ratings, whole_round=True)
+
+
 def special_card_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each special card goes in the exchange and how the giver's team fares."""
     return special_cards.special_card_routes(load(spark, data_dir, "rounds"), load(spark, data_dir, "ratings"))

@@ -50,6 +50,6 @@ def read_rounds(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unify_rounds(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All rows of several round datasets as one table with text game ids, checked for nulls as it is read."""
+    """All rows of several round datasets as one table with text game ids."""
     parts = [read_rounds(spark, path).withColumn("game_id", F.col("game_id").cast("string")) for path in paths]
-    return schemas.enforce(reduce(DataFrame.unionByName, parts), schemas.TEXT_ID_ROUNDS)
+    return reduce(DataFrame.unionByName, parts)
