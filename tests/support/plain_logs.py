@@ -170,7 +170,7 @@ def turn_rows(text: str) -> list[dict]:
                 "dragon_passed_to": receiver if follows_last_dragon else None,
             }
         )
-    return rows
+    return require(rows, "no_turns")
 
 
 def ingest(logs: list[dict], read_round=seat_rows) -> tuple[list[dict], list[dict]]:

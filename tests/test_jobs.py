@@ -175,7 +175,7 @@ def test_a_restarted_chain_reuses_finished_stages_only(spark, odd_dir, tmp_path,
         patch.setattr(reports, "continued_ratings", stop)
         chain("stopped")
     finished = stored_files(tmp_path / "stopped")
-    assert {path.parent.name for path in finished} == {"rounds", "quarantine", "games"}
+    assert {path.parent.name for path in finished} == {"verdict=accepted", "verdict=quarantined", "games"}
     assert_same_rows(chain("stopped"), records(chain("unbroken")))
     assert finished.items() <= stored_files(tmp_path / "stopped").items()
 

@@ -90,10 +90,22 @@ def test_latest_games_and_their_quarantine(spark, run_roughly, odd_dir, tmp_path
     assert_same_rows(StoredTable(spark, str(tmp_path / "out" / "quarantine"), schemas.GAMES).read(), rejected)
 
 
-def test_rounds_and_their_quarantine(spark, run_roughly, odd_dir, tmp_path):
-    rows, quarantine = plain_logs.ingest(read_rows(odd_dir, "game_logs"))
-    assert_same_rows(run_roughly(logs.keep_rounds, "game_logs"), rows)
-    assert_same_rows(quarantined(spark, tmp_path / "out"), quarantine)
+def test_rounds_and_their_quarantine(spark, odd_dir, tmp_path):
+    def deliver_and_drain(n: int):
+        write_table(tmp_path / "in" / f"{n}.parquet", "game_logs", delivered[n::3])
+        return logs.keep_rounds(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=ONE_FILE)
+
+    delivered = read_rows(odd_dir, "game_logs")
+    deliver_and_drain(0)
+    deliver_and_drain(1)
+    # As if the job had died after writing the second batch, and had left a half-written file behind.
+    for record in (tmp_path / "out" / "progress" / "commits").glob("*1*"):
+        record.unlink()
+    (tmp_path / "out" / "rounds" / "verdict=accepted" / "part-cut.parquet").write_text("half written")
+    stored = deliver_and_drain(2)
+    rows, quarantine = plain_logs.ingest(delivered)
+    assert_same_rows(stored.rows.drop("split_no"), rows)
+    assert_same_rows(stored.quarantine.select("file_path", "round", "reason"), quarantine)
 
 
 def test_turns_and_their_quarantine(spark, run_roughly, odd_dir, tmp_path):
@@ -137,4 +149,4 @@ def test_a_raw_file_counts_however_old_it_is(spark, tmp_path):
         (folder / name).write_text(text)
         os.utime(folder / name, times)
         stored = logs.keep_rounds(spark, str(tmp_path / "in"), str(tmp_path / "out"), raw_files=True)
-    assert sorted(row.game_id for row in stored.collect()) == [1] * 4 + [2] * 4
+    assert sorted(row.game_id for row in stored.rows.collect()) == [1] * 4 + [2] * 4

@@ -10,6 +10,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tricktally.ingest.verdicts import Ingested
 from tricktally.plans import archive, games, ingest, ratings, reports
 from tricktally.session import build_session
 from tricktally.sources.tables import save
@@ -96,7 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tricktally").setLevel(logging.INFO)
     result = JOBS[job](build_session(f"tricktally {job}"), **options)
     if rows_to_show:
-        (result.rows if isinstance(result, ingest.Ingested) else result).show(rows_to_show, truncate=40)
+        (result.rows if isinstance(result, Ingested) else result).show(rows_to_show, truncate=40)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -1,4 +1,4 @@
-"""Cut log files into one row per round.
+"""Cut log files into one row per round, and rounds into their sections.
 
 The results have the columns that say where a round came from, then ``round``, its ``text`` and ``file_fault``.
 A file that is rejected as a whole gives a single row with round -1, its whole text and the reason.
@@ -14,6 +14,7 @@ from tricktally.operators.parallelism import spread
 
 WHOLE_FILE = -1
 
+_STORAGE_ORDER = ("split_no", "file_path", "game_id", "round")
 _WITHOUT_NULS = "replace(log_text, chr(0), '')"
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 
@@ -21,10 +22,11 @@ _FILE_NAME = "substring_index(file_path, '/', -1)"
 def describe_files(logs: DataFrame) -> DataFrame:
     """Add ``text`` without NULs, ``game_id`` (null if the name is none) and whether the file is ``complete``."""
     files = derive(logs, text=_WITHOUT_NULS, stem=f"substring_index({_FILE_NAME}, '.', 1)")
+    after_last_score = f"trim(TRAILING '{layout.BLANKS}' FROM substring_index(text, '{layout.SCORE_WORD}', -1))"
     return derive(
         files,
         game_id=f"if(stem RLIKE r'{layout.GAME_ID}', try_cast(stem AS bigint), NULL)",
-        complete=f"contains(substring_index(btrim(text, '{layout.BLANKS}'), '\n', -1), '{layout.SCORE_WORD}')",
+        complete=rf"contains(text, '{layout.SCORE_WORD}') AND NOT contains({after_last_score}, '\n')",
     ).drop("stem")
 
 
@@ -53,6 +55,19 @@ def rounds_of_any_file(logs: DataFrame) -> DataFrame:
     return _cut(logs.select("file_path", *named(text=_WITHOUT_NULS, file_fault="string(NULL)")), ["file_path"])
 
 
+def with_sections(rounds: DataFrame) -> DataFrame:
+    """Add the lines of the ``head``, null if it is out of layout, and the text of the ``body``, null if missing.
+
+    The body is trimmed and starts with a line feed, so its moves are exactly the lines between two line feeds.
+    """
+    halves = derive(rounds, halves=f"if(file_fault IS NULL, split(text, '{layout.BODY_MARKER}', 2), NULL)")
+    return derive(
+        halves,
+        head=rf"if(halves[0] RLIKE r'{layout.HEAD}', split(halves[0], '\n'), NULL)",
+        body=rf"'\n' || btrim(get(halves, 1), '{layout.BLANKS}')",
+    )
+
+
 def _cut(games: DataFrame, origin: list[str]) -> DataFrame:
     """The piece before the first marker has place 0. It is dropped, unless it stands for a rejected file."""
     pieces = rf"if(file_fault IS NULL, split(text, r'\Q{layout.ROUND_MARKER}\E'), array(text))"
@@ -61,4 +76,4 @@ def _cut(games: DataFrame, origin: list[str]) -> DataFrame:
         .where("place > 0 OR file_fault IS NOT NULL")
         .selectExpr(*origin, f"place + {WHOLE_FILE} AS round", "piece AS text", "file_fault")
     )
-    return spread(rounds, *origin, "round")
+    return spread(rounds, *(name for name in _STORAGE_ORDER if name in rounds.columns))

@@ -37,8 +37,9 @@ def best_log_per_game(logs: DataFrame) -> DataFrame:
 def split_health(logs: DataFrame) -> DataFrame:
     """Per split, how many files, bytes and rounds arrived and how many of them the round ingest rejects."""
     parsed = parse_rounds(rounds_of_logs(derive(logs, file_bytes="octet_length(log_text)")))
+    rounds = parsed.where("seat IS NULL OR seat = 0")
     # Every file has exactly one row that is either its rejection or its round 0.
-    splits = parsed.groupBy("split_no").agg(
+    splits = rounds.groupBy("split_no").agg(
         *named(
             n_files="count_if(round <= 0)",
             n_bytes="sum(if(round <= 0, file_bytes, 0))",

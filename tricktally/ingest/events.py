@@ -4,15 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tricktally.ingest import parts
-from tricktally.ingest.cutting import rounds_of_any_file
+from tricktally.functions.expressions import derive, named
+from tricktally.ingest import layout
+from tricktally.ingest.cutting import rounds_of_any_file, with_sections
 
 
 def log_events(logs: DataFrame) -> DataFrame:
-    """Every move of every round that has a body, however damaged its file or head.
+    """Every move of every round that has a body, however damaged its file or head."""
+    return each_move(with_sections(rounds_of_any_file(logs)), "file_path", "round")
+
+
+def each_move(rounds: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns with ``move_no``, ``kind``, ``seat``, ``player``, ``cards`` and ``detail`` of each move.
 
     ``kind`` is play, pass, call, wish, dragon, blank or unknown; ``detail`` holds a wish or an unknown line.
     """
-    rounds = parts.with_moves(parts.with_sections(rounds_of_any_file(logs)))
-    # An inner generator would make Catalyst parse each round a second time, to filter out those without moves.
-    return rounds.selectExpr("file_path", "round", "inline_outer(moves)").where("kind IS NOT NULL")
+    lines = derive(rounds, lines=r"split(body, '\n')").selectExpr(
+        *kept, "posexplode(slice(lines, 2, size(lines) - 2)) AS (move_no, line)"
+    )
+    known = " ".join(rf"WHEN line RLIKE r'\A{pattern}\z' THEN '{kind}'" for kind, pattern in layout.MOVES.items())
+    moves = derive(
+        lines,
+        kind=f"CASE {known} WHEN line = '' THEN 'blank' ELSE 'unknown' END",
+        after_colon="rtrim(substring_index(line, ': ', -1))",
+    )
+    moves = derive(
+        moves,
+        tag="""CASE WHEN kind = 'pass' THEN substring_index(line, ' ', 1)
+                    WHEN kind = 'play' THEN substring_index(line, ':', 1)
+                    WHEN kind IN ('call', 'dragon') THEN after_colon END""",
+    )
+    return moves.select(
+        *kept,
+        "move_no",
+        "kind",
+        *named(
+            seat="int(substr(tag, 2, 1))",
+            player="substr(tag, 4)",
+            cards="if(kind = 'play', split(after_colon, ' '), NULL)",
+            detail=f"CASE kind WHEN 'wish' THEN substr(line, {len(layout.WISH_PREFIX) + 1}) WHEN 'unknown' THEN line END",
+        ),
+    )

@@ -31,27 +31,34 @@ SCORE_WORD = "Ergebnis"
 # What trimming removes from both ends of a text.
 BLANKS = " \t\r\n"
 
-# Quantifiers are possessive, so that matching takes linear time and no stack, however long a damaged line is.
-_NAME = r"[^ :\n]*+"
-_CARD = r"[^ :\n]++"
-_CARDS = rf"{_CARD}(?: {_CARD})*+"
+# Nothing here backtracks, so matching takes linear time and no stack, however long a damaged line is.
+_NAME = r"(?>[^ :\n]*)"
+_CARD = r"(?>[^ :\n]+)"
 _TAG = rf"\([0-3]\){_NAME}"
+_SPACED_CARDS = rf"(?: {_CARD})++"
+REST_OF_LINE = r"(?>[^\n]*)"
+# What follows the seat's digit in a play. The group holds the cards, each with the space before it.
+REST_OF_PLAY = rf"\){_NAME}:({_SPACED_CARDS}) *+"
 
 
 def _line_per_seat(content: str) -> str:
-    return "".join(rf"\({seat}\){_NAME} {content} *+\n" for seat in range(4))
+    return "".join(rf"\({seat}\){_NAME}{content} *+\n" for seat in range(4))
 
 
+# Patterns for whole values.
 HEAD = (
-    rf"\A{_line_per_seat(_CARDS)}"
-    rf"{START_MARKER}{_line_per_seat(_CARDS)}"
-    rf"(?:(?!{GIVES_MARKER})[^\n]*+\n)*+"
-    rf"{GIVES_MARKER}{_line_per_seat(f'gibt:(?: {_NAME}: {_CARD} -){{3}}')}"
+    rf"\A{_line_per_seat(_SPACED_CARDS)}"
+    rf"{START_MARKER}{_line_per_seat(_SPACED_CARDS)}"
+    rf"(?:(?!{GIVES_MARKER}){REST_OF_LINE}\n)*+"
+    rf"{GIVES_MARKER}{_line_per_seat(f' gibt:(?: {_NAME}: {_CARD} -){{3}}')}"
     rf"(?:BOMBE:(?: {_TAG})++ *+\n)?\z"
 )
-PLAY_LINE = rf"\A{_TAG}: {_CARDS} *+\z"
-PASS_LINE = rf"\A{_TAG} passt\. *+\z"
-CALL_LINE = rf"\ATichu: {_TAG} *+\z"
-DRAGON_LINE = rf"\ADrache an: {_TAG} *+\z"
 SCORE_LINE = rf"\A{SCORE_WORD}: (-?[0-9]{{1,9}}) - (-?[0-9]{{1,9}}) *+\z"
 GAME_ID = r"\A[0-9]{1,18}\z"
+
+# Patterns for the kinds of move, without the line feeds around them. The commonest come first.
+PASS = rf"{_TAG} passt\. *+"
+PLAY = rf"\([0-3]{REST_OF_PLAY}"
+CALL = rf"Tichu: \(([0-3])\){_NAME} *+"
+DRAGON_GIFT = rf"Drache an: \([0-3]\)({_NAME}) *+"
+MOVES = {"pass": PASS, "play": PLAY, "call": CALL, "dragon": DRAGON_GIFT, "wish": WISH_PREFIX + REST_OF_LINE}

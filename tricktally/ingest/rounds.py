@@ -1,77 +1,109 @@
-"""Round text to one row per seat: hands, gives, calls, finishing places and scores."""
+"""Round text to one row per seat: hands, gives, calls, finishing places and scores.
+
+No hand is replayed and the body is never split into lines. While all plays are sound, a seat is out with its n-th
+card, n being the size of its hand, and a faulty play before that rejects the round anyway. So a few searches of the
+whole body say where the round ends and where it first goes wrong. Columns named ``..._at`` are such byte positions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from tricktally.functions.expressions import derive
-from tricktally.ingest import layout, parts
-from tricktally.ingest.parts import NEVER
+from tricktally.ingest import layout
+from tricktally.ingest.cutting import with_sections
+from tricktally.ingest.head import with_deal, with_exchange
+from tricktally.ingest.verdicts import LAYOUT_FAULTS, as_parse
+from tricktally.operators.seats import SEATS
+
+# A position after any real one, for what never happens.
+_NEVER = 2**31 - 1
+_ALL_GIVES = 12
 
-_REASON = f"""CASE {parts.LAYOUT_FAULTS}
+_FAULT = rf"""CASE {LAYOUT_FAULTS}
     WHEN NOT score_line RLIKE r'{layout.SCORE_LINE}' THEN 'bad_score'
-    WHEN NOT exchange_sound THEN 'bad_pass'
-    WHEN first_fault.move_no <= end_at AND first_fault.move_no < {NEVER} THEN first_fault.reason
-    WHEN end_at = {NEVER} THEN 'unfinished_round' END"""
-
-_SEAT_ROWS = f"""transform(array(0, 1, 2, 3), s -> named_struct(
-    'seat', s,
-    'player', players[s],
-    'gr_cards', first_eight[s],
-    'extra_cards', sort_array(array_except(dealt[s], first_eight[s])),
-    'deal_left', gives[s][0],
-    'deal_middle', gives[s][1],
-    'deal_right', gives[s][2],
-    'start_cards', hands[s],
-    'gr_tichu', int(exists(grand_lines, line -> regexp_extract(line, '[0-9]', 0) = string(s))),
-    'out_pos', float(if(out_at[s] <= end_at,
-                        size(filter(out_at, other -> other <= out_at[s])),
-                        if(size(filter(out_at, other -> other <= end_at)) = 2, 3.5, 4))),
-    'wish', if(get(moves, last_wish.move_no - 1).seat = s AND last_wish.detail != '', last_wish.detail, NULL),
-    'tichu', int(exists(calls, m -> m.seat = s)),
-    'score', int(regexp_extract(score_line, r'{layout.SCORE_LINE}', 1 + s % 2)),
-    'bomb_received', int(contains(bomb_line, concat(' (', s, ')')))))"""
+    WHEN size(flatten(given)) < {_ALL_GIVES} THEN 'bad_pass'
+    WHEN exists(before_wishes, line -> NOT line RLIKE r'\A(?:{layout.PLAY}|{layout.PASS})\z') THEN 'bad_wish'
+    WHEN blank_at <= least(end_at, bad_play_at) THEN 'blank_line'
+    WHEN bad_play_at <= end_at THEN 'bad_play'
+    WHEN end_at = {_NEVER} THEN 'unfinished_round' END"""
 
 
 def parse_rounds(round_texts: DataFrame) -> DataFrame:
-    """Parse cut rounds; ``parts.accepted`` and ``parts.rejected`` give the two sides of the result.
+    """Parse cut rounds; ``verdicts.accepted`` and ``verdicts.rejected`` give the two sides of the result.
 
     The first of these reasons rejects a round: no_body, bad_head, bad_score, bad_pass, then the earliest of
     blank_line, bad_wish and bad_play up to the round's end, and last unfinished_round. Moves after the end and
     lines of unknown form are ignored.
     """
-    rounds = _with_first_fault(with_round_end(parts.with_all_parts(round_texts)))
     rounds = derive(
-        rounds,
-        score_line="element_at(body, -1)",
-        calls="filter(moves, m -> m.kind = 'call' AND m.move_no <= end_at)",
-        last_wish="try_element_at(filter(moves, m -> m.kind = 'wish' AND m.move_no <= end_at), -1)",
+        _with_wishes(_with_course(_with_plays(with_exchange(with_deal(with_sections(round_texts)))))),
+        score_line=r"substring_index(body, '\n', -1)",
+        call_seats=rf"regexp_extract_all(course, r'\n{layout.CALL}(?=\n|\z)')",
+        finishes="sort_array(out_at)",
+    )
+    seats = derive(derive(rounds, fault=_FAULT), seat="explode_outer(if(fault IS NULL, array(0, 1, 2, 3), NULL))")
+    return as_parse(
+        seats,
+        seat="seat",
+        player="players[seat]",
+        gr_cards="sort_array(array_distinct(first_eight[seat]))",
+        extra_cards="sort_array(array_except(all_cards[seat], first_eight[seat]))",
+        deal_left="gives[seat][0]",
+        deal_middle="gives[seat][1]",
+        deal_right="gives[seat][2]",
+        start_cards="hands[seat]",
+        gr_tichu="int(array_contains(grand_seats, string(seat)))",
+        out_pos="""float(CASE WHEN out_at[seat] <= end_at THEN array_position(finishes, out_at[seat])
+                              WHEN out_at[seat] > end_at THEN if(finishes[1] = end_at, 3.5D, 4D) END)""",
+        wish="if(wish_seat = string(seat) AND wish != '', wish, NULL)",
+        tichu="int(array_contains(call_seats, string(seat)))",
+        score=f"int(regexp_extract(score_line, r'{layout.SCORE_LINE}', 1 + seat % 2))",
+        bomb_received="int(contains(bomb_line, concat(' (', seat, ')')))",
     )
-    return parts.verdict(rounds, parts.origin_columns(round_texts), _REASON, _SEAT_ROWS)
 
 
-def with_round_end(rounds: DataFrame) -> DataFrame:
-    """Add the moves at which each seat is out (``out_at``) and at which the round ends (``end_at``).
+def _with_plays(rounds: DataFrame) -> DataFrame:
+    """Add where each seat is out (``out_at``), and where a card is first played that is not held (``bad_play_at``)."""
+    # For each line that starts with a seat's digit: the cards with a space before each, or nothing if it is no play.
+    own_lines = (rf"regexp_extract_all(body, r'\n\({seat}(?:{layout.REST_OF_PLAY}(?=\n))?')" for seat in SEATS)
+    rounds = derive(rounds, own_lines=f"array({', '.join(own_lines)})")
+    rounds = derive(rounds, laid="transform(own_lines, lines -> array_remove(split(concat_ws('', lines), ' '), ''))")
 
-    No hand needs to be replayed. While all plays are sound, a seat is out with its n-th card, n being the size of
-    its hand; a faulty play before that rejects the round anyway. Among any three seats two are partners, so the
-    round ends as soon as one team is out.
-    """
+    def position(n: str) -> str:
+        """Where the play stands that has the n-th card of seat ``s``."""
+        own_line_no = rf"size(split(substring_index(concat_ws('\n', own_lines[s]), ' ', {n}), '\n'))"
+        return rf"octet_length(substring_index(body, concat('\n(', s), {own_line_no}))"
+
+    # The intersection keeps the first mention of each held card, in order, so it parts from the list at a bad card.
+    first_bad_cards = """zip_with(laid, hands, (cards, hand) ->
+        int(array_position(zip_with(cards, array_intersect(cards, hand), (card, sound) -> card <=> sound), false)))"""
+    return derive(
+        rounds,
+        out_at=f"transform(hands, (hand, s) -> if(size(laid[s]) >= size(hand), {position('size(hand)')}, {_NEVER}))",
+        bad_play_at=f"array_min(transform({first_bad_cards}, (n, s) -> if(n > 0, {position('n')}, NULL)))",
+    )
+
+
+def _with_course(rounds: DataFrame) -> DataFrame:
+    """Add ``end_at``, ``blank_at``, and the ``course``: the body before the end, a bad play or a blank line."""
     rounds = derive(
-        rounds, out_at=f"zip_with(laid, hands, (cards, hand) -> coalesce(get(cards, size(hand) - 1).move_no, {NEVER}))"
+        rounds,
+        # Among any three seats two are partners, so the round ends as soon as one team is out.
+        end_at="least(greatest(out_at[0], out_at[2]), greatest(out_at[1], out_at[3]))",
+        blank_at=r"if(contains(body, '\n\n'), octet_length(substring_index(body, '\n\n', 1)), NULL)",
     )
-    return derive(rounds, end_at="least(greatest(out_at[0], out_at[2]), greatest(out_at[1], out_at[3]))")
-
-
-def _with_first_fault(rounds: DataFrame) -> DataFrame:
-    faulty = {
-        "blank_line": "filter(moves, m -> m.kind = 'blank')",
-        "bad_wish": """filter(moves, m -> m.kind = 'wish'
-                                          AND (get(moves, m.move_no - 1).kind IN ('play', 'pass')) IS NOT TRUE)""",
-        "bad_play": "not_held",
-    }
-    firsts = (
-        f"named_struct('move_no', coalesce(array_min({found}.move_no), {NEVER}), 'reason', '{reason}')"
-        for reason, found in faulty.items()
+    return derive(rounds, course="string(substr(binary(body), 1, least(end_at, bad_play_at, blank_at)))")
+
+
+def _with_wishes(rounds: DataFrame) -> DataFrame:
+    """Add the lines ``before_wishes`` in the course, and the text and seat of the last ``wish``."""
+    rounds = derive(rounds, pieces=rf"split(course, '\n{layout.WISH_PREFIX}')")
+    rounds = derive(
+        rounds,
+        # A piece without a line feed is the text of another wish, or the nothing before the first move.
+        before_wishes=r"""transform(slice(pieces, 1, size(pieces) - 1),
+                                    piece -> if(contains(piece, '\n'), substring_index(piece, '\n', -1), ''))""",
+        wish=r"substring_index(element_at(pieces, -1), '\n', 1)",
     )
-    return derive(rounds, first_fault=f"least({', '.join(firsts)})")
+    return derive(rounds, wish_seat="substr(try_element_at(before_wishes, -1), 2, 1)")

@@ -1,66 +1,98 @@
-"""Round text to one row per play or pass, with the hand that the player held before it."""
+"""Round text to one row per play or pass, with the hand that the player held before it.
+
+A turn depends on the moves before it, but a window over them would shuffle and sort the largest table there is.
+Instead each round gets an *outline* with one character per move: the seat's digit for a play, '-' for a pass, 'T'
+for a small call and 'D' for the gift of the Dragon's trick. Every turn reads its past from the start of the outline.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tricktally.functions.cards import DRAGON
 from tricktally.functions.expressions import derive
-from tricktally.ingest import parts
-from tricktally.ingest.parts import NEVER
-
-_REASON = f"""CASE {parts.LAYOUT_FAULTS}
-    ELSE get(filter(moves, m -> m.kind IN ('blank', 'unknown')), 0).kind || '_line' END"""
+from tricktally.ingest import layout
+from tricktally.ingest.cutting import with_sections
+from tricktally.ingest.head import with_deal, with_exchange
+from tricktally.ingest.verdicts import LAYOUT_FAULTS, as_parse
+from tricktally.operators.seats import SEATS
 
-_TURN_ROWS = """transform(turn_moves, (m, n) -> named_struct(
-    'turn', n,
-    'seat', m.seat,
-    'player', m.player,
-    'cards', filter(holdings[m.seat], held -> held.until >= m.move_no).card,
-    'corrupt_cards', if(exists(not_held, c -> c.move_no = m.move_no),
-                        filter(not_held, c -> c.move_no = m.move_no).card, NULL),
-    'cards_played', m.cards,
-    'tichu_called', int(exists(call_spans, span -> m.move_no BETWEEN span[0] AND span[1])),
-    'dragon_passed_to', if(n = gift.turn, gift.receiver, NULL)))"""
+_ODD_LINE = rf"\n(?!(?:{'|'.join(layout.MOVES.values())})\n){layout.REST_OF_LINE}\n"
+_FAULT = rf"""CASE {LAYOUT_FAULTS}
+    WHEN odd_line = '\n\n' THEN 'blank_line'
+    WHEN odd_line != '' THEN 'unknown_line'
+    WHEN NOT exists(lines, line -> startswith(line, '(')) THEN 'no_turns' END"""
 
 
-def parse_turns(round_texts: DataFrame) -> DataFrame:
-    """Parse cut rounds; ``parts.accepted`` and ``parts.rejected`` give the two sides of the result.
+def parse_turns(round_texts: DataFrame, gift_on_dragon_turn: bool = False) -> DataFrame:
+    """Parse cut rounds; ``verdicts.accepted`` and ``verdicts.rejected`` give the two sides of the result.
 
     This is more lenient than the round ingest: cards that were not held are listed in ``corrupt_cards`` and the
-    round is kept. Only no_body, bad_head, blank_line and unknown_line reject it.
+    round is kept. Only no_body, bad_head, blank_line, unknown_line and no_turns reject it.
+
+    Who got the Dragon's trick is noted on the turn after the Dragon's play, as in all stored turn tables, and so is
+    lost when the Dragon ends the round. ``gift_on_dragon_turn`` notes it on the Dragon's own turn instead.
     """
+    rounds = _with_outline(_with_plays(with_exchange(with_deal(with_sections(round_texts)))))
+    rounds = derive(derive(rounds, odd_line=f"regexp_extract(body, r'{_ODD_LINE}', 0)"), fault=_FAULT)
+    moves = rounds.selectExpr("*", "posexplode_outer(if(fault IS NULL, lines, NULL)) AS (place, line)")
+    turns = moves.where("startswith(line, '(') OR fault IS NOT NULL")
+    turns = derive(turns, digit="substr(line, 2, 1)", past="string(substr(binary(outline), 1, place))")
+    turns = derive(turns, seat="int(digit)", own_plays="place - octet_length(replace(past, digit))")
+    turns = derive(
+        turns, turn="octet_length(replace(replace(past, 'T'), 'D'))", play_no="if(contains(line, ':'), own_plays, NULL)"
+    )
+    return as_parse(
+        turns,
+        turn="turn",
+        seat="seat",
+        player="substr(substring_index(line, if(play_no IS NULL, ' ', ':'), 1), 4)",
+        cards="held[seat][own_plays]",
+        corrupt_cards="if(size(not_held[seat][play_no]) > 0, not_held[seat][play_no], NULL)",
+        cards_played="plays[seat][play_no]",
+        tichu_called="int(contains(past, 'T') AND endswith(trim(TRAILING '-D' FROM past), 'T'))",
+        dragon_passed_to=f"if(turn = dragon_turn + {0 if gift_on_dragon_turn else 1}, receiver, NULL)",
+    )
+
+
+def _with_plays(rounds: DataFrame) -> DataFrame:
+    """Add, by seat and play: the cards of the ``plays``, the hand ``held`` before each, and the cards ``not_held``."""
+    own_plays = (rf"regexp_extract_all(body, r'\n\({seat}{layout.REST_OF_PLAY}(?=\n)')" for seat in SEATS)
     rounds = derive(
-        parts.with_all_parts(round_texts),
-        turn_moves="filter(moves, m -> m.kind IN ('play', 'pass'))",
-        plays="filter(moves, m -> m.kind = 'play')",
+        rounds, plays=f"transform(array({', '.join(own_plays)}), own -> transform(own, it -> split(ltrim(it), ' ')))"
     )
     rounds = derive(
-        _with_dragon_gift(rounds),
-        # A card stays in the hand until the first play that names it.
-        holdings=f"""zip_with(hands, laid, (hand, cards) -> transform(hand, card -> named_struct(
-            'card', card, 'until', coalesce(get(cards, int(array_position(cards.card, card)) - 1).move_no, {NEVER}))))""",
-        # A small call shows on every turn up to and including the next play.
-        call_spans=f"""transform(filter(moves, m -> m.kind = 'call'), m -> array(
-            m.move_no, coalesce(get(filter(plays, play -> play.move_no > m.move_no), 0).move_no, {NEVER})))""",
+        rounds,
+        held="""zip_with(plays, hands, (own, hand) ->
+            transform(sequence(0, size(own)), n -> array_except(hand, flatten(slice(own, 1, n)))))""",
+    )
+    all_were_held = "size(flatten(own)) = size(before[0]) - size(element_at(before, -1))"
+    not_held = "filter(cards, (card, place) -> NOT array_contains(hand, card) OR array_position(cards, card) <= place)"
+    return derive(
+        rounds,
+        not_held=f"""zip_with(plays, held, (own, before) ->
+            if({all_were_held}, NULL, zip_with(own, before, (cards, hand) -> {not_held})))""",
     )
-    return parts.verdict(rounds, parts.origin_columns(round_texts), _REASON, _TURN_ROWS)
 
 
-def _with_dragon_gift(rounds: DataFrame) -> DataFrame:
-    """Add ``gift``: who got the Dragon's trick, and the turn after the Dragon's play, where that is noted.
+def _with_outline(rounds: DataFrame) -> DataFrame:
+    """Add the ``lines`` of all moves but wishes, their ``outline``, the ``dragon_turn`` and the gift's ``receiver``.
 
-    It is null if another play came between the Dragon and the first gift line, since the Dragon was then beaten.
+    The last play that has the Dragon and the last gift line count. There is no receiver if another play came
+    between that Dragon and the first gift line, since the Dragon was then beaten.
     """
-    rounds = derive(
-        rounds,
-        dragon_at="try_element_at(filter(plays, play -> array_contains(play.cards, 'Dr')), -1).move_no",
-        gift_lines="filter(moves, m -> m.kind = 'dragon')",
-    )
+    rounds = derive(rounds, lines=rf"regexp_extract_all(body, r'\n([(TD]{layout.REST_OF_LINE})(?=\n)')")
+    sign = f"""CASE WHEN NOT contains(line, ':') THEN '-'
+                    WHEN NOT startswith(line, '(') THEN substr(line, 1, 1)
+                    WHEN contains(line, ' {DRAGON} ') OR endswith(line, ' {DRAGON}') THEN substr(line, 2, 1) || '*'
+                    ELSE substr(line, 2, 1) END"""
+    rounds = derive(rounds, starred=f"concat_ws('', transform(lines, line -> {sign}))")
+    rounds = derive(rounds, star_at="octet_length(starred) - octet_length(substring_index(starred, '*', -1))")
+    was_beaten = "substr(substring_index(starred, 'D', 1), star_at + 1) RLIKE '[0-3]'"
+    last_name = rf"try_element_at(regexp_extract_all(body, r'\n{layout.DRAGON_GIFT}(?=\n)'), -1)"
     return derive(
         rounds,
-        gift="""if(dragon_at IS NULL
-                   OR exists(plays, play -> play.move_no > dragon_at AND play.move_no < get(gift_lines, 0).move_no),
-                   NULL,
-                   named_struct('turn', size(filter(turn_moves, m -> m.move_no <= dragon_at)),
-                                'receiver', try_element_at(gift_lines, -1).player))""",
+        outline="replace(starred, '*')",
+        dragon_turn="regexp_count(left(starred, star_at), '[-0-3]') - 1",
+        receiver=f"if(star_at = 0 OR {was_beaten}, NULL, {last_name})",
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Shuffle a scan by ``key`` if it has fewer partitions than the cluster has cores; else leave it alone.
 
-    Log text compresses so well that a small file holds much work. Large inputs are never shuffled by this.
+    Log text compresses so well that a small file holds much work. Tasks get ranges of the key, so that they write
+    to few output folders each. The size of a stream's batches is not known beforehand, so those are always shuffled.
     """
+    if df.isStreaming:
+        return df.repartition(*key)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *key)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartitionByRange(cores, *key)

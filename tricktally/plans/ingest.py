@@ -1,84 +1,71 @@
-"""Jobs that parse raw logs once and write both the sound rows and the quarantine."""
+"""Jobs that parse raw logs once and store both the sound rows and the quarantine.
+
+The output folder gets ``verdict=accepted``, which other jobs read as a table of its own, and ``verdict=quarantined``.
+"""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tricktally import schemas
 from tricktally.functions.expressions import named
 from tricktally.ingest.cutting import rounds_of_bundles, rounds_of_logs
-from tricktally.ingest.parts import accepted, rejected
 from tricktally.ingest.rounds import parse_rounds
 from tricktally.ingest.turns import parse_turns
+from tricktally.ingest.verdicts import ACCEPTED, QUARANTINED, Ingested, rejected, storable
 from tricktally.sources import files
 from tricktally.sources.logs import read_logs
-from tricktally.sources.scratch import cached
-from tricktally.sources.tables import save, save_splits
+from tricktally.sources.tables import empty, read_back, save
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Ingested:
-    """The two stored tables of an ingest."""
-
-    rows: DataFrame
-    quarantine: DataFrame
-
-
 def ingest_rounds(spark: SparkSession, logs: str, output: str) -> Ingested:
-    """Parse one-game logs into ``output``/rounds and ``output``/rounds_quarantine, one folder per split.
+    """Parse one-game logs into a table of rounds and its quarantine, with one folder per split.
 
     Only the splits that are in ``logs`` are replaced.
     """
     parsed = parse_rounds(rounds_of_logs(read_logs(spark, logs)))
-    return _store_splits(parsed, schemas.ROUNDS, files.join(output, "rounds"))
+    return _replace_splits(storable(parsed, schemas.ROUNDS), output)
 
 
-def ingest_turns(spark: SparkSession, logs: str, output: str) -> Ingested:
-    """Parse one-game logs into ``output``/turns and ``output``/turns_quarantine, one folder per split.
+def ingest_turns(spark: SparkSession, logs: str, output: str, gift_on_dragon_turn: bool = False) -> Ingested:
+    """Parse one-game logs into a table of turns and its quarantine, with one folder per split.
 
-    Only the splits that are in ``logs`` are replaced.
+    Only the splits that are in ``logs`` are replaced. ``gift_on_dragon_turn`` notes who got the Dragon's trick on
+    the Dragon's own turn instead of the next one.
     """
-    parsed = parse_turns(rounds_of_logs(read_logs(spark, logs)))
-    return _store_splits(parsed, schemas.TURNS, files.join(output, "turns"))
+    parsed = parse_turns(rounds_of_logs(read_logs(spark, logs)), gift_on_dragon_turn)
+    return _replace_splits(storable(parsed, schemas.TURNS), output)
 
 
 def ingest_bundles(spark: SparkSession, bundles: str, output: str) -> Ingested:
-    """Parse files of many games into ``output``/bundle_rounds and its quarantine, replacing earlier output."""
-    path = files.join(output, "bundle_rounds")
-    with cached(parse_rounds(rounds_of_bundles(read_logs(spark, bundles, schemas.LOG_BUNDLES)))) as parsed:
-        rows = save(checked_rows(parsed, schemas.TEXT_ID_ROUNDS), path)
-        return Ingested(rows, save(rejected(parsed), f"{path}_quarantine"))
+    """Parse files of many games into a table of rounds and its quarantine, replacing earlier output."""
+    parsed = parse_rounds(rounds_of_bundles(read_logs(spark, bundles, schemas.LOG_BUNDLES)))
+    return Ingested.of(save(storable(parsed, schemas.TEXT_ID_ROUNDS), output, partition_by=["verdict"]))
 
 
 def quarantine_logs(spark: SparkSession, logs: str, output: str) -> DataFrame:
     """Write to ``output`` only what the round ingest would reject, to vet a delivery before it is ingested."""
-    parsed = parse_rounds(rounds_of_logs(read_logs(spark, logs)))
-    return save(rejected(parsed).select(*schemas.QUARANTINE.names, "split_no"), output)
-
-
-def checked_rows(parsed: DataFrame, schema: StructType, *extra: str) -> DataFrame:
-    """``file_path``, the declared columns and ``extra`` of the accepted rows, checked against the schema."""
-    return schemas.enforce(accepted(parsed), schema).select("file_path", *schema.names, *extra)
-
-
-def _store_splits(parse: DataFrame, schema: StructType, path: str) -> Ingested:
-    with cached(parse) as parsed:
-        tally = parsed.groupBy("split_no").agg(*named(sound="count_if(reason IS NULL)", faulty="count(reason)"))
-        splits = tally.collect()
-        rows = save_splits(
-            checked_rows(parsed, schema, "split_no"), path, emptied=[row.split_no for row in splits if not row.sound]
-        )
-        quarantine = save_splits(
-            rejected(parsed).select(*schemas.QUARANTINE.names, "split_no"),
-            f"{path}_quarantine",
-            emptied=[row.split_no for row in splits if not row.faulty],
-        )
-    for row in sorted(splits):
-        log.info("split %d: %d rounds ingested, %d files or rounds quarantined", row.split_no, row.sound, row.faulty)
-    return Ingested(rows, quarantine)
+    return save(rejected(parse_rounds(rounds_of_logs(read_logs(spark, logs)))), output)
+
+
+def _replace_splits(parsed: DataFrame, path: str) -> Ingested:
+    spark, tally = parsed.sparkSession, Observation()
+    splits = {side: f"collect_set(if(verdict = '{side}', split_no, NULL))" for side in (ACCEPTED, QUARANTINED)}
+    counted = parsed.observe(tally, *named(rows="count(seat)", rejects="count(reason)", **splits))
+    writer = counted.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=["verdict", "split_no"])
+
+    found = tally.get
+    delivered = {*found[ACCEPTED], *found[QUARANTINED]}
+    log.info("splits %s: %d rows, %d files or rounds quarantined", sorted(delivered), found["rows"], found["rejects"])
+    # Spark replaces only the folders that it writes to, so a side that a split no longer has must be emptied.
+    for side in (ACCEPTED, QUARANTINED):
+        for split_no in delivered.difference(found[side]):
+            folder = files.join(path, f"verdict={side}", f"split_no={split_no}")
+            if files.exists(spark, folder):
+                save(empty(spark, parsed.schema).drop("verdict", "split_no"), folder)
+    return Ingested.of(read_back(spark, path, parsed.schema))

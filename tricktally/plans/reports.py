@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tricktally import schemas
 from tricktally.games.outcomes import game_outcomes
 from tricktally.ingest.cutting import rounds_of_logs
-from tricktally.ingest.parts import rejected
 from tricktally.ingest.rounds import parse_rounds
-from tricktally.plans.ingest import checked_rows
+from tricktally.ingest.verdicts import Ingested, storable
 from tricktally.rating.elo import continued_ratings, established
 from tricktally.reports import hand_quality, special_cards
 from tricktally.sources import files
 from tricktally.sources.legacy import read_rounds
 from tricktally.sources.logs import read_logs
-from tricktally.sources.scratch import cached
-from tricktally.sources.tables import read_checked, read_optional, save
+from tricktally.sources.tables import read_back, read_checked, read_optional, save
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +48,11 @@ def logs_to_report(spark: SparkSession, logs: str, counts: str, output: str, sav
 
     game_counts = read_checked(spark, counts, schemas.PLAYER_GAMES)
     saved_ratings = read_optional(spark, saved, schemas.RATINGS)
-    with cached(parse_rounds(rounds_of_logs(read_logs(spark, logs)))) as parsed:
-        rounds = stage("rounds", lambda: checked_rows(parsed, schemas.ROUNDS, "split_no"))
-        stage("quarantine", lambda: rejected(parsed).select(*schemas.QUARANTINE.names, "split_no"))
+    parsed = storable(parse_rounds(rounds_of_logs(read_logs(spark, logs))), schemas.ROUNDS)
+    rounds_path = files.join(output, "rounds")
+    if not files.is_finished(spark, rounds_path):
+        save(parsed, rounds_path, partition_by=["verdict"])
+    rounds = Ingested.of(read_back(spark, rounds_path, parsed.schema)).rows
     games = stage("games", lambda: game_outcomes(rounds, per=["split_no"]))
     ratings = stage("ratings", lambda: established(continued_ratings(games, saved_ratings), game_counts))
     return stage("report", lambda: hand_quality.full_report(rounds, ratings))

@@ -7,6 +7,7 @@ round. Where the Phoenix can be read in two ways, the player gets the benefit of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tricktally.functions.cards import (
     ALL_RANKS,
@@ -22,8 +23,9 @@ from tricktally.functions.cards import (
     ranks_held,
 )
 from tricktally.functions.expressions import derive, named, names_where
-from tricktally.ingest import parts
-from tricktally.ingest.cutting import rounds_of_any_file
+from tricktally.ingest.cutting import rounds_of_any_file, with_sections
+from tricktally.ingest.events import each_move
+from tricktally.ingest.head import with_deal, with_exchange
 from tricktally.operators.seats import SEATS
 from tricktally.operators.sequences import Sequences
 from tricktally.play.combinations import ACE_VALUE, DRAGON_VALUE, holds_any, play_facts, with_combination, with_value
@@ -70,14 +72,10 @@ def illegal_play_audit(logs: DataFrame) -> DataFrame:
 
 def _moves_with_hands(logs: DataFrame) -> DataFrame:
     """One row per move, with masks of the cards ``played`` and of the seat's ``hand``, and whether it ``goes_out``."""
-    texts = parts.with_moves(parts.with_exchange(parts.with_deal(parts.with_sections(rounds_of_any_file(logs)))))
-    texts = derive(texts, **{f"start_{seat}": card_mask(f"hands[{seat}]") for seat in SEATS})
-    moves = texts.selectExpr(
-        "file_path",
-        "round",
-        f"array({', '.join(f'start_{seat}' for seat in SEATS)}) AS start_hands",
-        "inline(if(head IS NULL, NULL, moves))",
-    )
+    # Shuffling the text here spares the windows below a shuffle of the moves, which are many times larger.
+    texts = with_exchange(with_deal(with_sections(rounds_of_any_file(logs).repartition("file_path", "round"))))
+    texts = derive(texts, start_hands=F.transform("hands", card_mask), body="if(head IS NULL, NULL, body)")
+    moves = each_move(texts, "file_path", "round", "start_hands")
     moves = derive(moves.withColumnRenamed("cards", "cards_played"), **play_facts())
 
     def over_own_moves(aggregate: str, value: str, frame: str) -> str:

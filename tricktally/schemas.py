@@ -124,14 +124,15 @@ def check_required(df: DataFrame, schema: StructType) -> None:
         raise SchemaError("; ".join(f"required column {name} holds a null" for name in required if faulty[name] is None))
 
 
-def enforce(df: DataFrame, schema: StructType) -> DataFrame:
+def enforce(df: DataFrame, schema: StructType, unless: str = "false") -> DataFrame:
     """Check names and types now, and make any job fail that meets a null in a required column.
 
     Parquet forgets which columns are required, so the null check travels with the plan and costs no extra pass.
+    Rows for which the SQL condition ``unless`` holds are exempt from it.
     """
-    check_columns(df, schema)
-    return df.withColumns({field.name: _required(field.name) for field in schema if not field.nullable})
 
+    def required(name: str) -> Column:
+        return F.expr(f"coalesce(`{name}`, if({unless}, NULL, raise_error('required column {name} holds a null')))")
 
-def _required(name: str) -> Column:
-    return F.expr(f"coalesce(`{name}`, raise_error('required column {name} holds a null'))")
+    check_columns(df, schema)
+    return df.withColumns({field.name: required(field.name) for field in schema if not field.nullable})

@@ -50,23 +50,12 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def save(df: DataFrame, path: str) -> DataFrame:
+def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in place of earlier output and return what was stored."""
-    df.write.parquet(path, mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def save_splits(df: DataFrame, path: str, emptied: Iterable[int] = ()) -> DataFrame:
-    """Write one folder per ``split_no``, leave other splits as they are, and return the whole stored table.
-
-    ``emptied`` names splits that were processed again and now have no rows, so that their old rows go too.
-    """
-    spark = df.sparkSession
-    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="split_no")
-    for split_no in emptied:
-        folder = files.join(path, f"split_no={split_no}")
-        if files.exists(spark, folder):
-            save(empty(spark, df.schema).drop("split_no"), folder)
-    if not files.children(spark, path):
-        return empty(spark, df.schema)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
+    return read_back(df.sparkSession, path, df.schema)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a job wrote with this schema, with any partition columns in their old places."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tricktally import schemas
@@ -44,10 +44,14 @@ def log_feed(spark: SparkSession, path: str, raw_files: bool, pace: Pace) -> Dat
 
 
 def run(stream: DataFrame, output: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply`` with each batch and its id. Progress is kept beside the tables, in ``output``/progress."""
+    """Call ``apply`` with each batch and its id."""
+    run_writer(stream.writeStream.foreachBatch(apply), output, pace)
+
+
+def run_writer(writer: DataStreamWriter, output: str, pace: Pace) -> None:
+    """Start a stream and wait for it. Its progress is kept beside its tables, in ``output``/progress."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", files.join(output, "progress"))
-    writer.trigger(**trigger).start().awaitTermination()
+    writer.option("checkpointLocation", files.join(output, "progress")).trigger(**trigger).start().awaitTermination()
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:

@@ -8,30 +8,28 @@ from pyspark.sql.types import StructField, StructType
 from tricktally import schemas
 from tricktally.functions.expressions import named
 from tricktally.ingest.cutting import rounds_of_logs
-from tricktally.ingest.parts import rejected
 from tricktally.ingest.rounds import parse_rounds
 from tricktally.ingest.turns import parse_turns
-from tricktally.plans.ingest import checked_rows
+from tricktally.ingest.verdicts import Ingested, accepted, storable
 from tricktally.sources import files
-from tricktally.sources.scratch import cached
+from tricktally.sources.scratch import checkpoint
 from tricktally.sources.stored import StoredTable
-from tricktally.streaming.feeds import DRAIN, Pace, log_feed, run
+from tricktally.sources.tables import read_back
+from tricktally.streaming.feeds import DRAIN, Pace, log_feed, run, run_writer
 
 _SOURCE_FILES = schemas.declare({"game_id": schemas.LONG, "modified_at": schemas.TIME, "file_path": schemas.TEXT})
+_TURNS = StructType([StructField("file_path", schemas.TEXT, nullable=False), *schemas.TURNS.fields])
 
 
-def keep_rounds(spark: SparkSession, logs: str, output: str, raw_files: bool = False, pace: Pace = DRAIN) -> DataFrame:
-    """Append each arriving log exactly once to ``output``/rounds and ``output``/quarantine; return the rounds."""
-    rounds = StoredTable(spark, files.join(output, "rounds"), _with_file_path(schemas.ROUNDS))
-    quarantine = StoredTable(spark, files.join(output, "quarantine"), schemas.QUARANTINE)
-
-    def apply(batch: DataFrame, step: int) -> None:
-        with cached(parse_rounds(rounds_of_logs(batch))) as parsed:
-            rounds.write(step, checked_rows(parsed, schemas.ROUNDS))
-            quarantine.write(step, rejected(parsed))
+def keep_rounds(spark: SparkSession, logs: str, output: str, raw_files: bool = False, pace: Pace = DRAIN) -> Ingested:
+    """Append the rounds and the quarantine of each arriving log to ``output``/rounds, exactly once.
 
-    run(log_feed(spark, logs, raw_files, pace), output, pace, apply)
-    return rounds.read()
+    Spark's file sink records there which files are complete, so read the table from that folder, not from below it.
+    """
+    path = files.join(output, "rounds")
+    parsed = storable(parse_rounds(rounds_of_logs(log_feed(spark, logs, raw_files, pace))), schemas.ROUNDS)
+    run_writer(parsed.writeStream.format("parquet").partitionBy("verdict").option("path", path), output, pace)
+    return Ingested.of(read_back(spark, path, parsed.schema))
 
 
 def keep_turns(spark: SparkSession, logs: str, output: str, raw_files: bool = False, pace: Pace = DRAIN) -> DataFrame:
@@ -39,23 +37,23 @@ def keep_turns(spark: SparkSession, logs: str, output: str, raw_files: bool = Fa
 
     ``output``/files says which file that is, and ``output``/quarantine holds what was skipped.
     """
-    turns = StoredTable(spark, files.join(output, "turns"), _with_file_path(schemas.TURNS), key=["game_id"])
+    turns = StoredTable(spark, files.join(output, "turns"), _TURNS, key=["game_id"])
     sources = StoredTable(spark, files.join(output, "files"), _SOURCE_FILES, key=["game_id"])
     quarantine = StoredTable(spark, files.join(output, "quarantine"), schemas.QUARANTINE)
 
     def apply(batch: DataFrame, step: int) -> None:
-        with cached(parse_turns(rounds_of_logs(batch))) as parsed:
-            offered = parsed.where("size(rows) > 0").selectExpr(*_SOURCE_FILES.names, "true AS is_new")
-            known = sources.rows_of(offered.select("game_id"), before=step).selectExpr("*", "false AS is_new")
-            newest = offered.union(known).groupBy("game_id").agg(*named(file="max(struct(modified_at, file_path, is_new))"))
-            sources.write(step, newest.select("game_id", "file.*").where("is_new"))
-            winning = parsed.join(sources.written(step), ["game_id", "file_path"], "left_semi").select(*parsed.columns)
-            turns.write(step, checked_rows(winning, schemas.TURNS))
-            quarantine.write(step, rejected(parsed))
+        parsed = parse_turns(rounds_of_logs(batch))
+        # This pass only judges the rounds. Catalyst prunes the hands from it, which are most of the work.
+        judged = checkpoint(parsed.where("turn IS NULL OR turn = 0").select(*_SOURCE_FILES.names, "round", "reason", "text"))
+        quarantine.write(step, judged.where("reason IS NOT NULL"))
 
-    run(log_feed(spark, logs, raw_files, pace), output, pace, apply)
-    return turns.read()
+        offered = judged.where("reason IS NULL").selectExpr(*_SOURCE_FILES.names, "true AS is_new")
+        known = sources.rows_of(offered.select("game_id"), before=step).selectExpr("*", "false AS is_new")
+        newest = offered.union(known).groupBy("game_id").agg(*named(file="max(struct(modified_at, file_path, is_new))"))
+        sources.write(step, newest.select("game_id", "file.*").where("is_new"))
 
+        winning = rounds_of_logs(batch).join(sources.written(step).select("file_path"), "file_path", "left_semi")
+        turns.write(step, schemas.enforce(accepted(parse_turns(winning)), schemas.TURNS))
 
-def _with_file_path(schema: StructType) -> StructType:
-    return StructType([StructField("file_path", schemas.TEXT, nullable=False), *schema.fields])
+    run(log_feed(spark, logs, raw_files, pace), output, pace, apply)
+    return turns.read()

@@ -11,7 +11,8 @@ from tricktally.streaming import games, logs, rounds
 
 def stream_ingest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds of all logs, each file ingested exactly once."""
-    return logs.keep_rounds(spark, table_path(data_dir, "game_logs"), new_folder(spark, "stream"))
+    stored = logs.keep_rounds(spark, table_path(data_dir, "game_logs"), new_folder(spark, "stream"))
+    return stored.rows.drop("split_no")
 
 
 def stream_ingest_turns(spark: SparkSession, data_dir: str) -> DataFrame:
