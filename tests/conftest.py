@@ -8,9 +8,8 @@ import pytest
 from tests.support import odd_tables
 from tests.support.tables import settings, write_tables
 from tricktally import schemas
-from tricktally.operators.sequences import STRETCH_ROWS_SETTING
-from tricktally.rating.replay import BLOCK_GAMES_SETTING
 from tricktally.session import build_session
+from tricktally.settings import ELO_BLOCK_GAMES, ELO_BLOCKS_IN_TURN, SMALL_GRAPH_EDGES, STRETCH_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -53,9 +52,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths meant for large ones: salted joins, stretched windows, many Elo blocks."""
-    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", STRETCH_ROWS_SETTING: "4", BLOCK_GAMES_SETTING: "60"}
-    with settings(spark, limits):
+    """Make small tables take the paths meant for large ones: salted joins, stretched windows, Elo in sweeps."""
+    limits = {STRETCH_ROWS.key: "4", ELO_BLOCK_GAMES.key: "60", ELO_BLOCKS_IN_TURN.key: "1", SMALL_GRAPH_EDGES.key: "0"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **limits}):
         yield
 
 

@@ -40,7 +40,9 @@ def seat_row(game_id=1, round=0, seat=0, **changes) -> dict:
 
 
 def round_rows(game_id=1, round=0, scores=(70, 30), players=PLAYERS, **changes) -> list[dict]:
-    return [seat_row(game_id, round, seat, player=players[seat], score=scores[seat % 2], **changes) for seat in range(4)]
+    return [
+        seat_row(game_id, round, seat, player=players[seat], score=scores[seat % 2], **changes) for seat in range(4)
+    ]
 
 
 def game_row(game_id, winners, losers, draw=0, split_no=1, played_at=NEW_YEAR) -> dict:
@@ -55,7 +57,9 @@ def game_row(game_id, winners, losers, draw=0, split_no=1, played_at=NEW_YEAR) -
 
 
 def log_row(text: str, name="1.txt", split_no=1, modified_at=NEW_YEAR) -> dict:
-    return {"file_path": f"logs/split_{split_no}/{name}", "split_no": split_no, "modified_at": modified_at, "log_text": text}
+    return {
+        "file_path": f"logs/split_{split_no}/{name}", "split_no": split_no, "modified_at": modified_at, "log_text": text
+    }
 
 
 def head_lines(dealt, gives, players=PLAYERS, grand=(), bombs=(), first=8) -> list[str]:
@@ -69,7 +73,9 @@ def head_lines(dealt, gives, players=PLAYERS, grand=(), bombs=(), first=8) -> li
         *(f"Grosses Tichu: {tags[seat]}" for seat in grand),
         "Schupfen:",
         *(
-            f"{tags[seat]} gibt: " + "".join(f"{players[(seat + n + 1) % 4]}: {card} - " for n, card in enumerate(gives[seat]))
+            f"{tags[seat]} gibt: " + "".join(
+                f"{players[(seat + n + 1) % 4]}: {card} - " for n, card in enumerate(gives[seat])
+            )
             for seat in range(4)
         ),
         *([f"BOMBE: {' '.join(tags[seat] for seat in bombs)} "] if bombs else []),

@@ -30,7 +30,10 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "games": _with_copies(random, _games(random)),
         "ratings": [{"player_id": name, "elo": random.choice(elos)} for name in [*NAMES[:-3], "idle"]],
         "player_games": [
-            {"player_id": random.choice([*NAMES, "idle", None]), "games_played": random.choice([None, 3, 9, 10, 10, 500])}
+            {
+                "player_id": random.choice([*NAMES, "idle", None]),
+                "games_played": random.choice([None, 3, 9, 10, 10, 500]),
+            }
             for _ in range(40)
         ],
         "game_logs": _logs(random),
@@ -39,7 +42,9 @@ def generate(seed: int) -> dict[str, list[dict]]:
         {
             "file_path": f"old/{number % 2}/dump_{number // 2}.txt",
             "modified_at": NEW_YEAR,
-            "log_text": "--END GAME--\n".join(_game_text(random) for _ in range(4)) + random.choice(["", "--END GAME--\n"]),
+            "log_text": "--END GAME--\n".join(_game_text(random) for _ in range(4)) + random.choice(
+                ["", "--END GAME--\n"]
+            ),
         }
         for number in range(8)
     ]
@@ -57,7 +62,9 @@ def _cards(random: Random, size: int) -> list[str]:
     pool = random.choice([DECK, DECK, TOP8 + TOP10 + DECK[:4], DECK[:14] + DECK[13::13]])
     cards = random.sample(pool, size)
     if random.random() < 0.15:
-        cards = cards[: random.choice([0, 1, size - 1, size])] + random.choices(FOREIGN_CODES + cards, k=random.randrange(3))
+        cards = cards[: random.choice([0, 1, size - 1, size])] + random.choices(
+            FOREIGN_CODES + cards, k=random.randrange(3)
+        )
     return cards
 
 
@@ -73,7 +80,9 @@ def _rounds(random: Random, game_ids) -> list[dict]:
             places = random.sample(random.choice([[1.0, 2.0, 3.0, 4.0], [1.0, 2.0, 3.5, 3.5]]), 4)
             is_sound = random.random() < 0.2
             for seat in range(4):
-                row = seat_row(game_id, number, seat, player=players[seat], score=scores[seat % 2], out_pos=places[seat])
+                row = seat_row(
+                    game_id, number, seat, player=players[seat], score=scores[seat % 2], out_pos=places[seat]
+                )
                 if is_sound or random.random() > 0.02:
                     rows.append(row if is_sound else _unsettled(random, row))
     return rows
@@ -140,7 +149,9 @@ def _games(random: Random) -> list[dict]:
 
 
 def _logs(random: Random) -> list[dict]:
-    names = [f"{number}.txt" for number in range(60)] * 2 + ["007", "7.txt.1", "x7.txt", ".txt", "1" * 19, "٣.txt", "8\n.txt"]
+    names = [f"{number}.txt" for number in range(60)] * 2 + [
+        "007", "7.txt.1", "x7.txt", ".txt", "1" * 19, "٣.txt", "8\n.txt"
+    ]
     rows = {}
     for name in names:
         arrived = NEW_YEAR + timedelta(days=random.choice([0, 0, 200]))
@@ -169,7 +180,9 @@ def _round_lines(random: Random) -> list[str]:
         hands[seat] -= set(gives[seat])
         for step, card in enumerate(gives[seat], start=1):
             hands[(seat + step) % 4].add(card)
-    lines = head_lines(dealt, gives, players, *(random.sample(range(4), random.randrange(3)) for _ in range(2)), first=3)
+    lines = head_lines(
+        dealt, gives, players, *(random.sample(range(4), random.randrange(3)) for _ in range(2)), first=3
+    )
     still_in_at_the_end = random.choice([0, 1, 1, 1, 1, 2])
     while sum(map(bool, hands)) > still_in_at_the_end:
         seat = random.choice([seat for seat in range(4) if hands[seat]])
@@ -178,7 +191,9 @@ def _round_lines(random: Random) -> list[str]:
         hands[seat] -= set(cards)
         lines.append(f"{tag}: {' '.join(cards)} ")
         lines += random.choice([[], [], [f"Wunsch:{random.choice(['', '8', 'K'])}"]])
-        lines += random.choices([f"{tag} passt.", f"{tag} passt.", f"Tichu: {tag}", f"Drache an: {tag}"], k=random.randrange(3))
+        lines += random.choices(
+            [f"{tag} passt.", f"{tag} passt.", f"Tichu: {tag}", f"Drache an: {tag}"], k=random.randrange(3)
+        )
     return [*lines, f"Ergebnis: {random.choice([-25, 50, 50, '007', 999999999, 1234567890])} - 50"]
 
 

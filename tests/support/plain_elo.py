@@ -39,6 +39,8 @@ class PlainElo:
         return [{"player_id": name, "elo": elo, "n_games": self.n_games[name]} for name, elo in self.elo.items()]
 
     def published(self, counts: list[dict]) -> list[dict]:
-        largest = {row["player_id"]: row["games_played"] or 0 for row in sorted(counts, key=lambda r: r["games_played"] or 0)}
+        largest = {
+            row["player_id"]: row["games_played"] or 0 for row in sorted(counts, key=lambda r: r["games_played"] or 0)
+        }
         rows = [{"player_id": name, "elo": elo, "games_played": largest.get(name, 0)} for name, elo in self.elo.items()]
         return [row for row in rows if row["games_played"] >= 10]

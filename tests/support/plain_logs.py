@@ -55,7 +55,9 @@ def halves(text: str) -> tuple[str, list[str]]:
 
 @cache
 def read_move(line: str) -> dict:
-    kind, found = next((kind, m.groupdict()) for kind, form in MOVE_FORMS.items() if (m := re.fullmatch(form, line, re.S)))
+    kind, found = next(
+        (kind, m.groupdict()) for kind, form in MOVE_FORMS.items() if (m := re.fullmatch(form, line, re.S))
+    )
     return {
         "kind": kind,
         "seat": int(found["seat"]) if "seat" in found else None,
@@ -202,6 +204,8 @@ def ingest_bundles(bundles: list[dict]) -> tuple[list[dict], list[dict]]:
 def _read_game(file_path: str, game_id, text: str, read_round, rows: list, quarantine: list) -> None:
     for number, round_text in enumerate(round_texts(text)):
         try:
-            rows += [{"file_path": file_path, "game_id": game_id, "round": number, **row} for row in read_round(round_text)]
+            rows += [
+                {"file_path": file_path, "game_id": game_id, "round": number, **row} for row in read_round(round_text)
+            ]
         except Rejected as reason:
             quarantine.append({"file_path": file_path, "round": number, "reason": str(reason)})

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,6 +48,12 @@ def records(df: DataFrame) -> list[dict]:
     return [row.asDict() for row in df.collect()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     """Change session settings for a while."""

@@ -37,7 +37,12 @@ def test_active_players(spark, input_dir):
     assert {row.split_no: row.n_rows for row in estimates} == Counter(game["split_no"] for game in games)
     for row in estimates:
         for suffix, lowest in (("", row.split_no), ("_so_far", -math.inf)):
-            sides = [g[side] or [] for g in games if lowest <= g["split_no"] <= row.split_no for side in ("winners", "losers")]
+            sides = [
+                g[side] or []
+                for g in games
+                if lowest <= g["split_no"] <= row.split_no
+                for side in ("winners", "losers")
+            ]
             pairs = {frozenset(side) for side in sides if len(side) == len(set(side)) == 2}
             assert row[f"players{suffix}"] == pytest.approx(len(set().union(*sides)), rel=0.03)
             assert row[f"partnerships{suffix}"] == pytest.approx(len(pairs), rel=0.03)
@@ -57,7 +62,9 @@ def test_rating_cutoffs(spark, data_dir):
 
 
 def test_common_plays_are_found_in_a_long_tail(spark):
-    turns = spark.range(0, 30_000, numPartitions=3).selectExpr("array(string(if(id % 1000 < 2, id % 1000, id))) AS cards_played")
+    turns = spark.range(0, 30_000, numPartitions=3).selectExpr(
+        "array(string(if(id % 1000 < 2, id % 1000, id))) AS cards_played"
+    )
     expected = [{"play": play, "occurrences": 30, "n_plays": 30_000} for play in "01"]
     assert_same_rows(approx_common_plays(turns), expected)
 
@@ -69,7 +76,9 @@ def test_sample_is_balanced_and_weighted(spark, data_dir):
     for group, hands in groups.items():
         drawn = {row[:3]: row for row in sample if (row.stratum, row.call_type) == group}
         assert len(drawn) == min(len(hands), 200)
-        assert all((row.player, row.weight) == (hands[key]["player"], len(hands) / len(drawn)) for key, row in drawn.items())
+        assert all(
+            (row.player, row.weight) == (hands[key]["player"], len(hands) / len(drawn)) for key, row in drawn.items()
+        )
         if len(hands) > 200:
             assert 70 <= len(drawn.keys() & list(hands)[: len(hands) // 2]) <= 130
 
@@ -131,7 +140,12 @@ def test_frequent_sets_match_a_depth_first_search(spark, input_dir):
             if not chosen or card > chosen[-1]:
                 cards, left = [*chosen, card], among & holders[card]
                 if len(left) >= 5 and 50 * len(left) >= len(hands):
-                    yield {"card_set": " ".join(cards), "n_cards": len(cards), "hands": len(left), "support": len(left) / len(hands)}
+                    yield {
+                        "card_set": " ".join(cards),
+                        "n_cards": len(cards),
+                        "hands": len(left),
+                        "support": len(left) / len(hands),
+                    }
                     yield from search(cards, left)
 
     assert_same_rows(frequent_winning_sets(spark, input_dir), list(search([], set(range(len(hands))))))

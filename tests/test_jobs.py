@@ -20,12 +20,13 @@ from tests.support.tables import (
 from tricktally import cli
 from tricktally.games.outcomes import game_outcomes
 from tricktally.plans import archive, games, ingest, ratings, reports
-from tricktally.rating.ledger import RatingLedger
 from tricktally.reference_sql import reference_sql
 from tricktally.reports.queries import full_report, logs_to_report
 from tricktally.schemas import SchemaError
+from tricktally.sources.deliveries import read_deliveries
 from tricktally.sources.legacy import ROUND_NAMES
-from tricktally.sources.tables import table_path
+from tricktally.sources.stored import StoredTable
+from tricktally.sources.tables import load, table_path
 
 SOUND = round_text("B2 / G2 / R2 / S2", "0 B2 *, 2 R2 *")
 DAMAGED = SOUND.replace("Schupfen", "")
@@ -60,19 +61,35 @@ def test_ingesting_a_split_again_replaces_only_that_split(spark, tmp_path, job):
     assert state(stored) == ({(1, 1), (2, 5)}, {(1, "incomplete_file"), (3, "bad_head")})
 
 
+def test_packed_logs_are_ingested_like_the_files_and_feed_the_next_job(spark, tmp_path):
+    packed, tables = str(tmp_path / "packed"), tmp_path / "tables"
+    ingest.pack_logs(spark, write_logs(tmp_path / "first", {"split_1/1.txt": SOUND, "split_2/2.txt": SOUND}), packed)
+    ingest.pack_logs(spark, write_logs(tmp_path / "again", {"split_2/3.txt": SOUND, "split_2/4.txt": ""}), packed)
+    stored = ingest.ingest_rounds(spark, packed, str(tables))
+    assert [(row.game_id, row.reason) for row in stored.quarantine.collect()] == [(4, "incomplete_file")]
+    outcomes = games.write_outcomes(spark, str(tables / "verdict=accepted"), str(tmp_path / "outcomes"))
+    assert sorted(map(tuple, outcomes.collect())) == [(n, ["ann", "cat"], ["bob", "dan"], 0) for n in (1, 3)]
+
+
 def test_bundles_from_a_folder(spark, tmp_path):
     folder = write_logs(tmp_path / "in", {"old.txt": "--END GAME--\n".join(["", DAMAGED + SOUND, SOUND])})
     stored = ingest.ingest_bundles(spark, folder, str(tmp_path / "out"))
     assert {(row.game_id, row["round"]) for row in stored.rows.collect()} == {("old.txt_1", 1), ("old.txt_2", 0)}
-    assert [(row.game_id, row["round"], row.reason) for row in stored.quarantine.collect()] == [("old.txt_1", 0, "bad_head")]
+    assert [
+        (row.game_id, row["round"], row.reason) for row in stored.quarantine.collect()
+    ] == [("old.txt_1", 0, "bad_head")]
 
 
 def test_validation_sorts_every_row_into_clean_or_quarantine(spark, tmp_path):
     sound, faulty = round_rows(1), round_rows(2, wish="none")[:3] * 2
-    archive.validate_rounds(spark, write_table(tmp_path / "in.parquet", "rounds", sound + faulty), str(tmp_path / "out"))
+    archive.validate_rounds(
+        spark, write_table(tmp_path / "in.parquet", "rounds", sound + faulty), str(tmp_path / "out")
+    )
     assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "clean")), sound)
     rules = ["missing_seat", "odd_wish", "repeated_row"]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")), [{**row, "rules": rules} for row in faulty])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out" / "quarantine")), [{**row, "rules": rules} for row in faulty]
+    )
 
 
 def test_nulls_and_missing_columns_are_refused_before_anything_is_written(spark, tmp_path):
@@ -88,13 +105,31 @@ def test_nulls_and_missing_columns_are_refused_before_anything_is_written(spark,
     assert not (tmp_path / "out").exists()
 
 
+def test_legacy_turns_get_current_names(spark, odd_dir, tmp_path):
+    turns = load(spark, odd_dir, "turns").withColumnRenamed("seat", "player_id")
+    turns.toDF(*(name.replace("_", "-") for name in turns.columns)).write.parquet(str(tmp_path / "old"))
+    migrated = archive.migrate_turns(spark, [str(tmp_path / "old")], str(tmp_path / "new"))
+    assert_same_rows(migrated, read_rows(odd_dir, "turns"))
+
+
+def test_legacy_outcomes_become_splits_in_the_order_given(spark, tmp_path):
+    legacy = "`game-id` int, winners array<string>, losers array<string>, draw int"
+    spark.createDataFrame([(9, ["ann"], ["bob"], 0)], legacy).write.parquet(str(tmp_path / "z"))
+    spark.createDataFrame([(5, ["cat"], None, 1)], legacy).write.parquet(str(tmp_path / "a"))
+    games.migrate_games(spark, [str(tmp_path / "z"), str(tmp_path / "a")], str(tmp_path / "new"))
+    expected = [game_row(9, ["ann"], ["bob"], 0, 1, None), game_row(5, ["cat"], None, 1, 2, None)]
+    assert_same_rows(read_deliveries(spark, str(tmp_path / "new")).games, expected)
+
+
 def test_runs_may_be_merged_in_any_order_and_twice(spark, tmp_path):
     original = write_table(tmp_path / "rounds.parquet", "rounds", round_rows(1, 0) + round_rows(1, 1) + round_rows(2))
     newer = write_table(tmp_path / "newer.parquet", "rerun_rounds", round_rows(1, scores=(5, 95), run_no=2))
     older = write_table(tmp_path / "older.parquet", "rerun_rounds", round_rows(1, run_no=1) + round_rows(3, run_no=1))
     for runs in (newer, older, newer):
         merged = archive.merge_reruns(spark, original, runs, str(tmp_path / "out"))
-    assert_same_rows(merged, round_rows(1, scores=(5, 95), run_no=2) + round_rows(2, run_no=0) + round_rows(3, run_no=1))
+    assert_same_rows(
+        merged, round_rows(1, scores=(5, 95), run_no=2) + round_rows(2, run_no=0) + round_rows(3, run_no=1)
+    )
 
 
 def test_refreshing_outcomes_twice_leaves_the_same_table(spark, tmp_path):
@@ -106,7 +141,9 @@ def test_refreshing_outcomes_twice_leaves_the_same_table(spark, tmp_path):
     )
     paths = table_path(folder, "rounds"), table_path(folder, "rerun_rounds"), str(tmp_path / "out")
     for expected_changes in ({1: "update", 2: "delete", 3: "insert"}, {}):
-        assert {row.game_id: row.change_type for row in games.refresh_outcomes(spark, *paths).collect()} == expected_changes
+        assert {
+            row.game_id: row.change_type for row in games.refresh_outcomes(spark, *paths).collect()
+        } == expected_changes
         stored = games.outcomes_table(spark, paths[2]).read()
         assert sorted((row.game_id, row.draw) for row in stored.collect()) == [(1, 1), (3, 0), (4, 0)]
 
@@ -131,18 +168,19 @@ def test_nothing_is_published_without_any_ratings(spark, empty_dir, tmp_path):
 
 
 def test_rating_resumes_after_a_stop_without_applying_a_split_twice(spark, odd_dir, tmp_path, monkeypatch):
-    def resume(name: str):
-        return ratings.resume_ratings(spark, table_path(odd_dir, "games"), str(tmp_path / name), table_path(odd_dir, "ratings"))
+    def resume(name: str, **options):
+        results, saved = table_path(odd_dir, "games"), table_path(odd_dir, "ratings")
+        return ratings.resume_ratings(spark, results, str(tmp_path / name), saved, **options)
 
-    def advance_then_stop(ledger, step, *arguments, advance=RatingLedger.advance):
-        advance(ledger, step, *arguments)
+    def write_then_stop(table, step, *arguments, write=StoredTable.write):
+        write(table, step, *arguments)
         if step == 2:
             raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(RatingLedger, "advance", advance_then_stop)
+        patch.setattr(StoredTable, "write", write_then_stop)
         resume("stopped")
-    unbroken = records(resume("unbroken"))
+    unbroken = records(resume("unbroken", splits_at_once=1))
     assert_same_rows(resume("stopped"), unbroken)
     assert_same_rows(resume("stopped"), unbroken)
 
@@ -154,7 +192,9 @@ def test_the_chain_from_logs_to_report(spark, input_dir, tmp_path):
     results = [
         {**game, "split_no": split_no}
         for split_no in set(split_of.values())
-        for game in records(game_outcomes(frame(spark, "rounds", [r for r in rounds if split_of[r["file_path"]] == split_no])))
+        for game in records(
+            game_outcomes(frame(spark, "rounds", [r for r in rounds if split_of[r["file_path"]] == split_no]))
+        )
     ]
     published = PlainElo(results, read_rows(input_dir, "ratings")).published(read_rows(input_dir, "player_games"))
     stages = write_tables(tmp_path, rounds=rounds, ratings=published)

@@ -34,7 +34,9 @@ def split_hands(data_dir: str) -> tuple[list[dict], dict[tuple, dict]]:
 def test_grand_call_advice(spark, input_dir, sample_dir):
     training, held_out = split_hands(input_dir)
     rows = queries.learn_grand_call_advice(spark, input_dir).collect()
-    assert sorted((row[:3], row.won) for row in rows) == sorted((key, row["out_pos"] == 1) for key, row in held_out.items())
+    assert sorted((row[:3], row.won) for row in rows) == sorted(
+        (key, row["out_pos"] == 1) for key, row in held_out.items()
+    )
     assert all(0 <= row.p_win <= 1 for row in rows)
     if input_dir == sample_dir:
         won, chances = [row.won for row in rows], [row.p_win for row in rows]
@@ -58,7 +60,9 @@ def test_call_behaviour(spark, data_dir, sample_dir):
 def test_partner_give(spark, data_dir, sample_dir):
     training, held_out = split_hands(data_dir)
     rows = queries.learn_partner_give(spark, data_dir).collect()
-    assert sorted((row[:3], row.actual_card) for row in rows) == sorted((k, row["deal_middle"]) for k, row in held_out.items())
+    assert sorted((row[:3], row.actual_card) for row in rows) == sorted(
+        (k, row["deal_middle"]) for k, row in held_out.items()
+    )
     dealt = {key: row["gr_cards"] + row["extra_cards"] for key, row in held_out.items()}
     assert all(row.predicted_card in (dealt[row[:3]] or [None]) for row in rows)
     if data_dir == sample_dir:
@@ -71,7 +75,9 @@ def test_midgame_winner(spark, data_dir, sample_dir):
     hands, turns = distinct_rows(data_dir, "rounds", SEAT_KEY), distinct_rows(data_dir, "turns", TURN_KEY)
     results = {key: hands.get((*key[:2], turn["seat"])) for key, turn in turns.items() if not key[0] % 5}
     rows = queries.learn_midgame_winner(spark, data_dir).collect()
-    assert sorted((row[:3], row.won) for row in rows) == sorted((k, hand["out_pos"] == 1) for k, hand in results.items() if hand)
+    assert sorted((row[:3], row.won) for row in rows) == sorted(
+        (k, hand["out_pos"] == 1) for k, hand in results.items() if hand
+    )
     assert all(0 <= row.p_win <= 1 for row in rows)
     if data_dir == sample_dir:
         won = [row.won for row in rows]
@@ -93,7 +99,9 @@ def test_held_out_answers_do_not_reach_the_models(spark, odd_dir):
 
 def test_the_midgame_model_does_not_see_the_move_or_later_turns(spark, odd_dir):
     rounds, turns = load(spark, odd_dir, "rounds"), load(spark, odd_dir, "turns")
-    cut = derive(turns.where(f"NOT ({HELD_OUT} AND turn > 9)"), cards_played=f"if({HELD_OUT} AND turn = 9, NULL, cards_played)")
+    cut = derive(
+        turns.where(f"NOT ({HELD_OUT} AND turn > 9)"), cards_played=f"if({HELD_OUT} AND turn = 9, NULL, cards_played)"
+    )
     whole = winning.learn_midgame_winner(turns, rounds).where("turn <= 9")
     assert_same_rows(winning.learn_midgame_winner(cut, rounds), records(whole), tolerance=1e-6)
 
@@ -105,7 +113,9 @@ def test_card_values_solve_the_ridge_problem(spark, input_dir):
     margins = [hands[key]["score"] - hands[(*key[:2], (key[2] + 1) % 4)]["score"] for key in complete]
     penalty_rows = np.sqrt(0.001 * max(len(complete), 1)) * np.eye(56)
     values = np.linalg.lstsq(np.vstack([held, penalty_rows]), np.r_[margins, np.zeros(56)])[0]
-    expected = [{"card": card, "hands": int(n), "card_value": float(v)} for card, n, v in zip(DECK, held.sum(axis=0), values)]
+    expected = [
+        {"card": card, "hands": int(n), "card_value": float(v)} for card, n, v in zip(DECK, held.sum(axis=0), values)
+    ]
     assert_same_rows(queries.learn_card_values(spark, input_dir), expected)
 
 
@@ -113,7 +123,9 @@ def test_styles_are_tight_clusters(spark, sample_dir):
     hands = {}
     for row in distinct_rows(sample_dir, "rounds", SEAT_KEY).values():
         gave_away = row["deal_left"] in SPECIAL_CARDS or row["deal_right"] in SPECIAL_CARDS
-        hands.setdefault(row["player"], []).append((row["gr_tichu"] | row["tichu"], row["deal_middle"] in TOP6, gave_away))
+        hands.setdefault(row["player"], []).append(
+            (row["gr_tichu"] | row["tichu"], row["deal_middle"] in TOP6, gave_away)
+        )
     rates = {name: dict(zip(TRAITS, map(fmean, zip(*flags)))) for name, flags in hands.items() if len(flags) >= 30}
     players = queries.learn_player_styles(spark, sample_dir)
     assert_same_rows(players.drop("style"), [{"player": name, **traits} for name, traits in rates.items()])
@@ -129,7 +141,11 @@ def test_styles_are_tight_clusters(spark, sample_dir):
 
 @pytest.mark.parametrize("calls", [[], [3], [3, 3, 3], [0, 0, 9], [0] * 20 + [1, 2, 30]])
 def test_few_distinct_players_get_a_style_each(spark, calls):
-    rows = [seat_row(game, n, player=f"p{game}", tichu=int(n < called)) for game, called in enumerate(calls) for n in range(30)]
+    rows = [
+        seat_row(game, n, player=f"p{game}", tichu=int(n < called))
+        for game, called in enumerate(calls)
+        for n in range(30)
+    ]
     players = learn_player_styles(frame(spark, "rounds", rows)).collect()
     assert len(players) == len(calls)
     assert {row.style for row in players} == set(range(len(set(calls))))
@@ -137,9 +153,13 @@ def test_few_distinct_players_get_a_style_each(spark, calls):
 
 def test_play_policy_predicts_other_players(spark, input_dir, sample_dir):
     strong = {row.player_id for row in load(spark, input_dir, "ratings").where("elo >= 1574").collect()}
-    turns = {key: turn for key, turn in distinct_rows(input_dir, "turns", TURN_KEY).items() if turn["player"] not in strong}
+    turns = {
+        key: turn for key, turn in distinct_rows(input_dir, "turns", TURN_KEY).items() if turn["player"] not in strong
+    }
     rows = queries.learn_play_policy(spark, input_dir).collect()
-    assert sorted((row[:3], row.action == "pass") for row in rows) == sorted((k, not t["cards_played"]) for k, t in turns.items())
+    assert sorted((row[:3], row.action == "pass") for row in rows) == sorted(
+        (k, not t["cards_played"]) for k, t in turns.items()
+    )
     assert all(0 <= row.p_action <= row.p_advised <= 1 for row in rows)
     if input_dir == sample_dir:
         most_common = max(Counter(row.action for row in rows).values()) / len(rows)

@@ -7,11 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, records, settings
+from tests.support.tables import assert_same_rows, physical_plan, records, settings
 from tricktally.operators.graph import connected_components
-from tricktally.operators.lookup import broadcast_limit, fits_broadcast, lookup
+from tricktally.operators.lookup import broadcast_limit, lookup, lookup_computed, measure
 from tricktally.operators.rates import Rate, conditional_rates
-from tricktally.operators.sequences import STRETCH_ROWS_SETTING, Sequences
+from tricktally.operators.sequences import Sequences
+from tricktally.settings import SMALL_GRAPH_EDGES, STRETCH_ROWS
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -29,9 +30,19 @@ def test_broadcast_limit(spark, setting, limit):
 
 
 def test_a_table_is_measured_in_bytes_not_rows(spark):
-    with settings(spark, {THRESHOLD: "1k"}):
-        assert fits_broadcast(spark.range(10).selectExpr("string(id) AS name"))
-        assert not fits_broadcast(spark.range(10).selectExpr("repeat(string(id), 200) AS name"))
+    assert measure(spark.range(10).selectExpr("string(id) AS name")) < 1024
+    assert measure(spark.range(10).selectExpr("repeat(string(id), 200) AS name")) > 1024
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("threshold", "is_salted"), [("1m", False), ("100", True)])
+def test_a_lookup_gives_what_a_plain_join_gives(spark, how, threshold, is_salted):
+    facts = spark.range(0, 300, numPartitions=3).selectExpr("nullif(id % 50, 7) AS key", "id")
+    table = spark.range(40).selectExpr("id AS key", "id * 10 AS value")
+    with settings(spark, {THRESHOLD: threshold}):
+        joined = lookup_computed(facts, table, "key", how)
+    assert ("_salt" in physical_plan(joined)) == is_salted
+    assert_same_rows(joined, records(facts.join(table, "key", how)))
 
 
 def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
@@ -51,8 +62,10 @@ def test_scans_do_not_depend_on_stretches(spark, cut, backwards, stretch_rows):
     random = Random(1)
     rows = [(random.choice("aaab"), at, random.choice([None] * 6 + [-1, 5])) for at in random.sample(range(400), 150)]
     df = spark.createDataFrame(rows, "name string, at int, value int")
-    with settings(spark, {STRETCH_ROWS_SETTING: stretch_rows}):
-        groups = Sequences.numbered(df, ["name"], "at") if cut == "numbered" else Sequences.by_quantiles(df, ["name"], ["at"])
+    with settings(spark, {STRETCH_ROWS.key: stretch_rows}):
+        groups = Sequences.numbered(df, ["name"], "at") if cut == "numbered" else Sequences.by_quantiles(
+            df, ["name"], ["at"]
+        )
     assert (groups.stretch is not None) == (stretch_rows == "7")
     rows.sort(reverse=backwards)
     expected = []
@@ -65,16 +78,18 @@ def test_scans_do_not_depend_on_stretches(spark, cut, backwards, stretch_rows):
 
 def test_one_long_group_is_scanned_by_many_tasks(spark):
     df = spark.range(20_000).selectExpr("'bot' AS name", "id * id AS at")
-    with settings(spark, {STRETCH_ROWS_SETTING: "200", **FIXED_PARTITIONS}):
+    with settings(spark, {STRETCH_ROWS.key: "200", **FIXED_PARTITIONS}):
         scanned = Sequences.by_quantiles(df, ["name"], ["at"]).scan(df, sums={"earlier": "1"})
         assert largest_task_share(scanned.where("earlier * earlier = at")) < 0.25
         assert scanned.where("earlier * earlier = at").count() == 20_000
 
 
-def test_components_of_a_long_chain_a_star_and_a_loner(spark):
+@pytest.mark.parametrize("small_graph_edges", ["0", "30", "1000"])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, small_graph_edges):
     chain = [(f"c{n:03d}", f"c{n + 1:03d}") for n in range(300)]
     star = [("s9", f"s{n}") for n in range(9)]
-    found = connected_components(spark.createDataFrame([*chain, *star, ("", "")], "src string, dst string"))
+    with settings(spark, {SMALL_GRAPH_EDGES.key: small_graph_edges}):
+        found = connected_components(spark.createDataFrame([*chain, *star, ("", "")], "src string, dst string"))
     groups = found.groupBy("component", "size").count().collect()
     assert sorted(map(tuple, groups)) == [("", 1, 1), ("c000", 301, 301), ("s0", 10, 10)]
 
@@ -83,5 +98,8 @@ def test_conditional_rates_are_null_without_rows(spark):
     rates = [Rate({"name": "even"}, "id % 2 = 0", "id < 2"), Rate({"name": "negative"}, "id < 0", "true")]
     assert_same_rows(
         conditional_rates(spark.range(8), rates),
-        [{"name": "even", "total": 4, "matched": 1, "rate": 25.0}, {"name": "negative", "total": 0, "matched": 0, "rate": None}],
+        [
+            {"name": "even", "total": 4, "matched": 1, "rate": 25.0},
+            {"name": "negative", "total": 0, "matched": 0, "rate": None},
+        ],
     )

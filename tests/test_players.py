@@ -40,7 +40,9 @@ def test_planted_rings_are_found_and_weak_or_careless_players_are_not(spark):
         play(["mule2", "boss", *random.sample(honest, 2)], 0.0)
         play(["giver", "taker", *random.sample(honest, 2)], 0.5, gift_to_left=0.5)
 
-    found = collusion_suspects(frame(spark, "rounds", rounds), frame(spark, "games", games), frame(spark, "ratings", []))
+    found = collusion_suspects(
+        frame(spark, "rounds", rounds), frame(spark, "games", games), frame(spark, "ratings", [])
+    )
     assert sorted(tuple(row)[:4] for row in found.collect() if row.level == "suspect") == [
         ("boss", 3, "mule", "boss"),
         ("boss", 3, "mule2", "boss"),

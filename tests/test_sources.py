@@ -35,7 +35,9 @@ def test_a_folder_of_logs_is_read_whole_with_empty_files(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (0, datetime(2023, 5, 6, tzinfo=timezone.utc).timestamp()))
-    found = {row.file_path.partition(f"{tmp_path}/")[2]: tuple(row)[1:] for row in read_logs(spark, str(tmp_path)).collect()}
+    found = {
+        row.file_path.partition(f"{tmp_path}/")[2]: tuple(row)[1:] for row in read_logs(spark, str(tmp_path)).collect()
+    }
     assert found == {
         "split_3/1 +%.txt": (3, datetime(2023, 5, 6), "a\r\nb\n"),
         "split_3/2.txt": (3, None, ""),
@@ -45,7 +47,9 @@ def test_a_folder_of_logs_is_read_whole_with_empty_files(spark, tmp_path):
     assert read_logs(spark, str(tmp_path)).count() == 4
 
 
-@hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(
+    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(rows=st.lists(st.tuples(st.integers(0, 9), AWKWARD_TEXT, AWKWARD_TEXT), min_size=150, max_size=150))
 def test_csv_gives_any_text_back(spark, tmp_path_factory, rows):
     schema = declare({"id": INT, "first": TEXT, "last": TEXT})
@@ -65,7 +69,9 @@ def test_a_legacy_dataset_with_short_ids_gets_current_names(spark, tmp_path):
 def test_checked_reading_ignores_case_and_refuses_other_types(spark, tmp_path):
     pq.write_table(pa.table({"Player_ID": ["ann"], "ELO": [1600.0]}), tmp_path / "good.parquet")
     pq.write_table(pa.table({"elo": ["high"]}), tmp_path / "bad.parquet")
-    assert records(read_checked(spark, str(tmp_path / "good.parquet"), schemas.RATINGS)) == [{"player_id": "ann", "elo": 1600}]
+    assert records(
+        read_checked(spark, str(tmp_path / "good.parquet"), schemas.RATINGS)
+    ) == [{"player_id": "ann", "elo": 1600}]
     with pytest.raises(SchemaError, match="player_id is missing; column elo is string, not double"):
         read_optional(spark, str(tmp_path / "bad.parquet"), schemas.RATINGS)
     assert read_optional(spark, str(tmp_path / "absent"), schemas.RATINGS).isEmpty()
@@ -87,12 +93,20 @@ def test_a_damaged_delivery_is_skipped_whole(spark, tmp_path):
 @pytest.mark.parametrize("steps_between_copies", [0, 2, 16])
 def test_a_stored_table_replaces_and_removes_by_key(spark, tmp_path, steps_between_copies):
     table = StoredTable(spark, str(tmp_path), NOTES, ["id"], steps_between_copies)
-    steps = [([(1, "a"), (1, "b"), (2, "c")], []), ([(1, None), (3, "d")], [2]), ([], [3, 9]), ([(2, "e")], [2]), ([(3, "f")], [])]
+    steps = [
+        ([(1, "a"), (1, "b"), (2, "c")], []),
+        ([(1, None), (3, "d")], [2]),
+        ([], [3, 9]),
+        ([(2, "e")], [2]),
+        ([(3, "f")], []),
+    ]
     states = [[]]
     for step, (rows, removed) in enumerate(steps):
         table.write(step, small_table(spark, rows, NOTES), small_table(spark, [(key, "") for key in removed], NOTES))
         replaced = {key for key, _ in rows} | set(removed)
-        states.append([row for row in states[-1] if row["id"] not in replaced] + records(small_table(spark, rows, NOTES)))
+        states.append(
+            [row for row in states[-1] if row["id"] not in replaced] + records(small_table(spark, rows, NOTES))
+        )
     for step, state in enumerate(states):
         assert_same_rows(table.read(before=step), state)
     assert table.written().count() == sum(len(rows) for rows, _ in steps)

@@ -85,7 +85,9 @@ def test_call_rates(run_roughly, odd_dir):
 
 
 def test_latest_games_and_their_quarantine(spark, run_roughly, odd_dir, tmp_path):
-    assert_matches_sql(run_roughly(games.keep_latest_games, "games"), reference_sql(queries.stream_latest_games), odd_dir)
+    assert_matches_sql(
+        run_roughly(games.keep_latest_games, "games"), reference_sql(queries.stream_latest_games), odd_dir
+    )
     rejected = [game for game in read_rows(odd_dir, "games") if not (game["winners"] and game["losers"])]
     assert_same_rows(StoredTable(spark, str(tmp_path / "out" / "quarantine"), schemas.GAMES).read(), rejected)
 

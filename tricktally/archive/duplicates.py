@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricktally.functions.expressions import derive, named
-from tricktally.operators.lookup import lookup
+from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import complete_rounds
 from tricktally.schemas import ROUND_KEY
 from tricktally.sources.scratch import checkpoint
@@ -17,12 +17,11 @@ def repeated_deals(rounds: DataFrame) -> DataFrame:
     A deal is identified by four 64-bit hashes, one per seat's set of cards. Every round is compared with its
     original only, so a deal that is stored a million times costs a million rows, not their square.
     """
-    deals = checkpoint(
-        complete_rounds(rounds, deal="xxhash64(sort_array(array_union(gr_cards, extra_cards)))", names="xxhash64(player)")
-    )
-    originals = deals.groupBy("deal").agg(*named(original="min(struct(game_id, round, names))", last_game="max(game_id)"))
-    copied = checkpoint(originals.where("last_game != original.game_id").drop("last_game"))
-    copies = lookup(deals, copied, "deal").where("game_id != original.game_id")
+    deal = "xxhash64(sort_array(array_union(gr_cards, extra_cards)))"
+    deals = checkpoint(complete_rounds(rounds, deal=deal, names="xxhash64(player)"))
+    ends = named(original="min(struct(game_id, round, names))", last_game="max(game_id)")
+    copied = deals.groupBy("deal").agg(*ends).where("last_game != original.game_id").drop("last_game")
+    copies = lookup_computed(deals, copied, "deal", "inner").where("game_id != original.game_id")
     return derive(
         copies, first_game_id="original.game_id", first_round="original.round", same_players="names = original.names"
     ).select(*ROUND_KEY, "first_game_id", "first_round", "same_players")

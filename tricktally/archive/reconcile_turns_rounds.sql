@@ -9,7 +9,8 @@ other_hands AS (
 ),
 same_winner AS (
     SELECT game_id, round, true AS agrees
-    FROM (FROM moves WHERE list_has_all(cards_played, cards) QUALIFY turn = min(turn) OVER (PARTITION BY game_id, round))
+    FROM (FROM moves WHERE list_has_all(cards_played, cards)
+          QUALIFY turn = min(turn) OVER (PARTITION BY game_id, round))
     JOIN seats USING (game_id, round, seat)
     WHERE out_pos = 1
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricktally.functions.expressions import named
+from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import distinct_seats, distinct_turns
 from tricktally.play.tricks import GOES_OUT
 from tricktally.schemas import ROUND_KEY, SEAT_KEY
@@ -22,11 +23,8 @@ def reconcile_turns_rounds(turns: DataFrame, rounds: DataFrame) -> DataFrame:
         .groupBy(*SEAT_KEY)
         .agg(*named(turns="count(*)", first_hand="min_by(hand, turn)", out_turn="min(if(goes_out, turn, NULL))"))
     )
-    archived = distinct_seats(
-        rounds.join(turns.select("game_id").distinct(), "game_id", "left_semi"),
-        "out_pos",
-        start_hand=hand_hash.format("start_cards"),
-    )
+    with_turns = lookup_computed(rounds, turns.select("game_id").distinct(), "game_id", "left_semi")
+    archived = distinct_seats(with_turns, "out_pos", start_hand=hand_hash.format("start_cards"))
     compared = played.join(archived, SEAT_KEY, "full").groupBy(*ROUND_KEY)
     return compared.agg(
         *named(

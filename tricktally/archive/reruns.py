@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricktally.operators.lookup import lookup_computed
+
 
 def newest_runs(reruns: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The distinct rows of each game's highest run, leaving out games that ``stored`` has in that run or a newer one."""
+    """The distinct rows of each game's highest run, unless ``stored`` has the game in that run or a newer one."""
     newest = reruns.groupBy("game_id").agg(F.max("run_no").alias("run_no"))
     if stored is not None:
         known = stored.groupBy("game_id").agg(F.max("run_no").alias("stored_run"))
         newest = newest.join(known, "game_id", "left").where("stored_run IS NULL OR stored_run < run_no")
-    return reruns.distinct().join(newest, ["game_id", "run_no"]).select(*reruns.columns)
+    run_key = ["game_id", "run_no"]
+    return lookup_computed(reruns, newest.select(*run_key), run_key, "left_semi").select(*reruns.columns).distinct()

@@ -1,41 +1,60 @@
-"""The rules that a round in the archive must keep."""
+"""The rules that a round in the archive must keep.
+
+Cards are compared as masks. Only the rare list that has more entries than its mask has bits, because of a repeat
+or a foreign code, is looked at as text.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tricktally.functions.cards import DECK, RANKS
+from tricktally.functions.cards import DECK, LIST_SIZES, RANKS, card_bit, card_mask
 from tricktally.functions.expressions import derive, named, names_where, quoted
 from tricktally.schemas import ROUND_KEY
 
+_GIVES = ("deal_left", "deal_middle", "deal_right")
+
 # Rules that one row breaks by itself.
 ROW_RULES = {
-    "card_count": """size(array_distinct(gr_cards)) != 8
-                     OR size(array_distinct(extra_cards)) != 6
-                     OR size(array_distinct(start_cards)) != 14""",
-    "unknown_card": f"exists(concat(gr_cards, extra_cards, start_cards, gives), card -> card NOT IN ({quoted(DECK)}))",
+    "card_count": " OR ".join(
+        f"size(if(is_plain, {cards}, array_distinct({cards}))) != {size}" for cards, size in LIST_SIZES.items()
+    ),
+    "unknown_card": f"""NOT is_plain AND exists(concat(gr_cards, extra_cards, start_cards, gives),
+                                                card -> card NOT IN ({quoted(DECK)}))""",
     "both_calls": "gr_tichu = 1 AND tichu = 1",
     "odd_wish": f"wish NOT IN ({quoted(RANKS)})",
     "empty_name": "player = ''",
 }
 
+_TO_RECEIVER = "pmod(receiver.seat - giver.seat, 4) - 1"
+
 # Rules that need the round's distinct rows (seats) or their number with repeats (n_rows).
 ROUND_RULES = {
     "missing_seat": "size(seats) < 4",
     "repeated_row": "n_rows > size(seats)",
     "shared_name": "size(array_distinct(seats.player)) < size(seats)",
-    "lost_give": """exists(seats, giver -> exists(seats, receiver -> receiver.seat != giver.seat
-                        AND NOT array_contains(receiver.seen, giver.gives[pmod(receiver.seat - giver.seat, 4) - 1])))""",
+    "lost_give": f"""exists(seats, giver -> exists(seats, receiver -> receiver.seat != giver.seat
+                        AND giver.give_bits[{_TO_RECEIVER}] & receiver.seen_bits = 0
+                        AND array_contains(receiver.seen, giver.gives[{_TO_RECEIVER}]) IS NOT TRUE))""",
 }
 
 
 def broken_rules(rounds: DataFrame) -> DataFrame:
     """One row per faulty round, with the sorted list of ``rules`` that it breaks."""
-    rows = derive(rounds, gives="array(deal_left, deal_middle, deal_right)")
-    rows = derive(rows, seen="concat(start_cards, gives)", broken=names_where(ROW_RULES))
-    # Rows of one seat are copies, so the set has at most four members however often they repeat.
-    by_round = rows.groupBy(*ROUND_KEY).agg(
-        *named(n_rows="count(*)", seats="collect_set(struct(seat, player, gives, seen, broken))")
+    masks = {f"{cards}_mask": card_mask(cards) for cards in LIST_SIZES}
+    rows = derive(rounds, give_bits=F.array(*map(card_bit, _GIVES)), **masks)
+    plain_lists = (f"bit_count({cards}_mask) = size({cards})" for cards in LIST_SIZES)
+    rows = derive(rows, is_plain=" AND ".join([*plain_lists, "array_min(give_bits) > 0"]))
+    rows = derive(rows, gives=f"if(is_plain, NULL, array({', '.join(_GIVES)}))")
+    rows = derive(
+        rows,
+        seen="concat(gives, start_cards)",
+        seen_bits="start_cards_mask | give_bits[0] | give_bits[1] | give_bits[2]",
+        broken=names_where(ROW_RULES),
     )
+    # Rows of one seat are copies, so the set has at most four members however often they repeat.
+    seats = "collect_set(struct(seat, player, gives, give_bits, seen, seen_bits, broken))"
+    by_round = rows.groupBy(*ROUND_KEY).agg(*named(n_rows="count(*)", seats=seats))
     rules = f"sort_array(array_union(flatten(seats.broken), {names_where(ROUND_RULES)}))"
     return by_round.select(*ROUND_KEY, *named(rules=rules)).where("size(rules) > 0")

@@ -40,12 +40,15 @@ def run_query(spark: SparkSession, name: str, data: str, output: str | None = No
 
 
 JOBS = {
+    "pack-logs": ingest.pack_logs,
     "ingest-rounds": ingest.ingest_rounds,
     "ingest-turns": ingest.ingest_turns,
     "ingest-bundles": ingest.ingest_bundles,
     "quarantine-logs": ingest.quarantine_logs,
     "validate-rounds": archive.validate_rounds,
     "migrate-rounds": archive.migrate_rounds,
+    "migrate-turns": archive.migrate_turns,
+    "migrate-games": games.migrate_games,
     "export-csv": archive.export_csv,
     "merge-reruns": archive.merge_reruns,
     "game-outcomes": games.write_outcomes,

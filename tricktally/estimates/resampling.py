@@ -20,7 +20,9 @@ SEED = 1
 _GROUP = ["stratum", "call_type"]
 
 
-def sample_hands_by_stratum(rounds: DataFrame, ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+def sample_hands_by_stratum(
+    rounds: DataFrame, ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED
+) -> DataFrame:
     """``size`` random hands of each stratum and call, each with the ``weight`` that scales the sample back up.
 
     The sample is the rows with the smallest hashes. Spark applies such a rank limit in every task before it
@@ -33,7 +35,9 @@ def sample_hands_by_stratum(rounds: DataFrame, ratings: DataFrame, size: int = S
     return drawn.join(F.broadcast(weights), _GROUP).select(*SEAT_KEY, "player", *_GROUP, "weight")
 
 
-def bootstrap_call_success(rounds: DataFrame, ratings: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
+def bootstrap_call_success(
+    rounds: DataFrame, ratings: DataFrame, resamples: int = RESAMPLES, seed: int = SEED
+) -> DataFrame:
     """Win rates per stratum and call, with a standard error from resampling whole games.
 
     This is the Poisson bootstrap: every game enters each resample a Poisson(1) number of times, so all resamples

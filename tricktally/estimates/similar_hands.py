@@ -1,8 +1,9 @@
 """For each failed Grand call, the successful one made on the most similar cards.
 
 Two hands share k cards exactly if they have a subset of k cards in common, and eight cards have only 93 subsets of
-five or more. So the search is an equi-join on subsets. The successes are first reduced to two per subset, which
-makes the work linear in the number of hands even if millions of them are alike, and the match found is a best one.
+five or more. So the search is an equi-join on subsets. It runs over distinct hands, and of any group of successes it
+keeps only the first and the last, since one of these two is from another game whenever any is. That makes the work
+linear in the number of hands even if millions of them are alike, and the match found is always a best one.
 """
 
 from __future__ import annotations
@@ -10,65 +11,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import card_bit
-from tricktally.functions.expressions import derive, named
+from tricktally.functions.cards import DECK
+from tricktally.functions.expressions import derive, named, quoted
+from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import distinct_seats
 from tricktally.schemas import SEAT_KEY
-from tricktally.sources.scratch import measured_checkpoint
+from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
 MIN_SHARED = 5
 # Damaged hands with more cards than this have too many subsets, and are compared card by card instead.
 MOST_CARDS_BY_SUBSETS = 10
 
-_CALL = "struct(game_id, round, seat)"
+_ENDS = {"first": "min(first)", "last": "max(last)"}
 
 
 def similar_grand_hands(rounds: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """One row per failed Grand call, with a success from another game that shares most cards, if any has enough."""
-    grand_calls = distinct_seats(rounds.where("gr_tichu = 1"), won="out_pos = 1", hand="array_distinct(gr_cards)")
-    calls, found = measured_checkpoint(grand_calls, longest="coalesce(max(size(hand)), 0)")
+    grand_calls = rounds.where("gr_tichu = 1")
+    calls = checkpoint(distinct_seats(grand_calls, won="out_pos = 1", hand="sort_array(array_distinct(gr_cards))"))
+    success = "if(won, struct(game_id, round, seat), NULL)"
+    hands = calls.groupBy("hand").agg(*named(first=f"min({success})", last=f"max({success})", failed="any(NOT won)"))
+    hands, found = measured_checkpoint(
+        derive(hands, hand_no="monotonically_increasing_id()"), longest="coalesce(max(size(hand)), 0)"
+    )
+
     is_usual = F.size("hand") <= MOST_CARDS_BY_SUBSETS
-    matches = _by_subsets(calls.where(is_usual), min_shared)
+    matches = _by_subsets(hands.where(is_usual), min_shared)
     if found["longest"] > MOST_CARDS_BY_SUBSETS:
-        matches = matches.union(_card_by_card(calls.where(~is_usual), calls, min_shared))
-        matches = matches.union(_card_by_card(calls.where(is_usual), calls.where(~is_usual), min_shared))
-    failures = calls.where("NOT won").select(*SEAT_KEY)
-    best = (
-        failures.unionByName(matches, allowMissingColumns=True)
-        .groupBy(*SEAT_KEY)
-        .agg(*named(best="max(struct(shared_cards, match))"))
+        matches = matches.unionByName(_card_by_card(hands.where(~is_usual), hands, min_shared))
+        matches = matches.unionByName(_card_by_card(hands.where(is_usual), hands.where(~is_usual), min_shared))
+    # A hand has one level for each number of cards that it can share.
+    levels = (
+        matches.groupBy("hand_no", "shared")
+        .agg(*named(**_ENDS))
+        .groupBy("hand_no")
+        .agg(*named(levels="collect_list(struct(shared, first, last))"))
+        .join(hands.select("hand_no", "hand"), "hand_no")
+    )
+    failures = derive(
+        lookup_computed(calls.where("NOT won"), levels, "hand"),
+        best="array_max(filter(levels, level -> level.first.game_id != game_id OR level.last.game_id != game_id))",
+    )
+    return derive(failures, match="if(best.first.game_id != game_id, best.first, best.last)").select(
+        *SEAT_KEY, *named(**{f"match_{name}": f"match.{name}" for name in SEAT_KEY}, shared_cards="best.shared")
     )
-    return best.selectExpr(*SEAT_KEY, *(f"best.match.{name} AS match_{name}" for name in SEAT_KEY), "best.shared_cards")
 
 
-def _by_subsets(calls: DataFrame, min_shared: int) -> DataFrame:
-    subsets = _subsets(calls, min_shared)
-    # Of the first and the last success of a subset, one is from another game whenever any is.
-    examples = subsets.where("won").groupBy("subset").agg(*named(first=f"min({_CALL})", last=f"max({_CALL})"))
-    return (
-        subsets.where("NOT won")
-        .join(examples, "subset")
-        .select(*SEAT_KEY, *named(match="if(first.game_id != game_id, first, last)"), "shared_cards")
-        .where("match.game_id != game_id")
-    )
+def _by_subsets(hands: DataFrame, min_shared: int) -> DataFrame:
+    successes = _subsets(hands.where("first IS NOT NULL"), min_shared).groupBy("subset").agg(*named(**_ENDS))
+    failures = _subsets(hands.where("failed"), min_shared).select("hand_no", "shared", "subset")
+    return failures.join(successes, "subset").drop("subset")
 
 
-def _subsets(calls: DataFrame, min_shared: int) -> DataFrame:
-    """One row per call and subset, keyed by the XOR of its cards' bits; a foreign code stands in with its hash."""
-    codes = F.transform("hand", lambda card: F.coalesce(F.nullif(card_bit(card), F.lit(0)), F.xxhash64(card)))
+def _subsets(hands: DataFrame, min_shared: int) -> DataFrame:
+    """One row per hand and subset, keyed by the XOR of its cards' bits; a foreign code stands in with its hash."""
+    bit = f"shiftleft(1L, find_in_set(card, '{','.join(DECK)}'))"
+    coded = derive(hands, codes=f"transform(hand, card -> if(card IN ({quoted(DECK)}), {bit}, xxhash64(card)))")
     choices_by_size = (
         f"array({', '.join(str(choice) for choice in range(1 << size) if choice.bit_count() >= min_shared)})"
         for size in range(MOST_CARDS_BY_SUBSETS + 1)
     )
-    chosen = derive(calls, codes=codes).selectExpr(
-        *SEAT_KEY, "won", "codes", f"explode(array({', '.join(choices_by_size)})[size(codes)]) AS choice"
-    )
+    chosen = derive(coded, choice=f"explode(array({', '.join(choices_by_size)})[size(codes)])")
     key = " ^ ".join(f"if(choice & {1 << place} = 0, 0, codes[{place}])" for place in range(MOST_CARDS_BY_SUBSETS))
-    return chosen.select(*SEAT_KEY, "won", *named(subset=key, shared_cards="bit_count(choice)"))
+    return derive(chosen, subset=key, shared="bit_count(choice)")
 
 
 def _card_by_card(failures: DataFrame, successes: DataFrame, min_shared: int) -> DataFrame:
-    failed = failures.where("NOT won").selectExpr(*SEAT_KEY, "explode(hand) AS card")
-    succeeded = successes.where("won").selectExpr(f"{_CALL} AS match", "explode(hand) AS card")
-    shared = failed.join(succeeded, "card").where("match.game_id != game_id").groupBy(*SEAT_KEY, "match")
-    return shared.agg(*named(shared_cards="int(count(*))")).where(F.col("shared_cards") >= min_shared)
+    failed = failures.where("failed").selectExpr("hand_no", "explode(hand) AS card")
+    succeeded = successes.where("first IS NOT NULL").selectExpr("first", "last", "explode(hand) AS card")
+    shared = failed.join(succeeded, "card").groupBy("hand_no", "first", "last").agg(*named(shared="int(count(*))"))
+    return shared.where(F.col("shared") >= min_shared)

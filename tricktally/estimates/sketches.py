@@ -1,4 +1,4 @@
-"""Counts and quantiles from mergeable sketches: each task keeps a summary of fixed size, and only those are shuffled."""
+"""Counts and quantiles from mergeable sketches: only a summary of fixed size leaves each task."""
 
 from __future__ import annotations
 
@@ -27,7 +27,9 @@ def approx_active_players(games: DataFrame) -> DataFrame:
     )
     # Names are hashed first because the sketch ignores empty text, and the empty name is a player.
     items = games.selectExpr(
-        "split_no", f"transform({DISTINCT_NAMES}, name -> xxhash64(name)) AS player", f"array({', '.join(pairs)}) AS pair"
+        "split_no",
+        f"transform({DISTINCT_NAMES}, name -> xxhash64(name)) AS player",
+        f"array({', '.join(pairs)}) AS pair",
     ).selectExpr("split_no", "posexplode(arrays_zip(player, pair)) AS (place, item)")
     sketches = items.groupBy("split_no").agg(
         *named(
@@ -44,7 +46,9 @@ def approx_active_players(games: DataFrame) -> DataFrame:
     return sketches.select("split_no", "n_rows", *named(**estimates))
 
 
-def approx_rating_cutoffs(ratings: DataFrame, rounds: DataFrame, percents: Sequence[int] = CUTOFF_PERCENTS) -> DataFrame:
+def approx_rating_cutoffs(
+    ratings: DataFrame, rounds: DataFrame, percents: Sequence[int] = CUTOFF_PERCENTS
+) -> DataFrame:
     """Rating quantiles over players and over the hands that rated players have played."""
     hands = with_rating(rounds.select("player"), ratings).where("elo IS NOT NULL")
     values = ratings.selectExpr("'players' AS population", "elo").union(hands.selectExpr("'hands'", "elo"))

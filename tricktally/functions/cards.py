@@ -6,6 +6,7 @@ and foreign codes, and shuffle at eight bytes a hand, so jobs turn lists into ma
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -49,6 +50,9 @@ CARD_VALUES = {
 
 ALL_RANKS = (1 << len(RANKS)) - 1
 SHORTEST_STRAIGHT = 5
+HAND_SIZE = 14
+# How many cards the lists of a sound row of rounds hold.
+LIST_SIZES = {"gr_cards": 8, "extra_cards": 6, "start_cards": HAND_SIZE}
 
 
 def card_list(cards: Iterable[str]) -> Column:
@@ -58,12 +62,12 @@ def card_list(cards: Iterable[str]) -> Column:
 
 def count_of(hand: Expression, cards: Iterable[str]) -> Column:
     """How many of ``cards`` a list holds, each counted once."""
-    return F.size(F.array_intersect(column(hand), card_list(cards)))
+    return F.array_size(F.array_intersect(column(hand), card_list(cards)))
 
 
-def deck_position(card: Expression) -> Column:
+def deck_position(card: str) -> Column:
     """A card's place in ``DECK``, counted from 1; 0 for any other text."""
-    return F.find_in_set(column(card), F.lit(",".join(DECK)))
+    return F.expr(_position(card))
 
 
 def rank_label_at(position: Expression) -> Column:
@@ -72,21 +76,21 @@ def rank_label_at(position: Expression) -> Column:
     return F.get(F.expr(f"array({quoted(labels)})"), column(position))
 
 
-def rank_label(card: Expression) -> Column:
+def rank_label(card: str) -> Column:
     """The printed rank of a card; 'unknown' for text outside the deck."""
     return rank_label_at(deck_position(card))
 
 
-def card_value(card: Expression) -> Column:
+def card_value(card: str) -> Column:
     """A card's value in ``CARD_VALUES``; null for text outside the deck."""
     return F.get(F.expr(f"array(NULL, {', '.join(str(CARD_VALUES[code]) for code in DECK)})"), deck_position(card))
 
 
-def card_points(cards: Expression) -> Column:
+def card_points(cards: str) -> Column:
     """The points in a list of cards: 5 per five, 10 per ten or king, 25 for the Dragon and -25 for the Phoenix."""
-    worth = {**dict.fromkeys(of_rank("5"), 5), **dict.fromkeys(of_rank("10") + KINGS, 10), DRAGON: 25, PHOENIX: -25}
-    by_position = F.expr(f"array(0, {', '.join(str(worth.get(card, 0)) for card in DECK)})")
-    return F.aggregate(column(cards), F.lit(0), lambda total, card: total + F.get(by_position, deck_position(card)))
+    worth = {5: of_rank("5"), 10: of_rank("10") + KINGS, 25: [DRAGON], -25: [PHOENIX]}
+    branches = " ".join(f"WHEN card IN ({quoted(codes)}) THEN {points}" for points, codes in worth.items())
+    return F.expr(f"aggregate({cards}, 0, (total, card) -> total + CASE {branches} ELSE 0 END)")
 
 
 def mask_of(cards: Iterable[str]) -> int:
@@ -94,14 +98,25 @@ def mask_of(cards: Iterable[str]) -> int:
     return sum(1 << DECK.index(card) for card in set(cards))
 
 
-def card_bit(card: Expression) -> Column:
+def card_bit(card: str) -> Column:
     """The mask of a single card; 0 for text outside the deck."""
-    return F.shiftright(F.call_function("shiftleft", F.expr("1L"), deck_position(card)), 1)
+    return F.expr(_bit(card))
 
 
-def card_mask(hand: Expression) -> Column:
-    """The mask of a list of cards."""
-    return F.aggregate(column(hand), F.expr("0L"), lambda mask, card: mask.bitwiseOR(card_bit(card)))
+def card_mask(*lists: str) -> Column:
+    """The mask of the cards in one or more list columns.
+
+    Spark interprets lambdas but compiles other expressions, which is several times faster. So the places that a
+    list normally has are spelled out, and only a longer list is folded.
+    """
+
+    def mask(cards: str) -> str:
+        size = LIST_SIZES.get(cards, HAND_SIZE)
+        spelled_out = " | ".join(_bit(f"get({cards}, {place})") for place in range(size))
+        folded = f"aggregate({cards}, 0L, (mask, card) -> mask | {_bit('card')})"
+        return f"if(array_size({cards}) <= {size}, {spelled_out}, {folded})"
+
+    return F.expr(" | ".join(map(mask, lists)))
 
 
 def count_in_mask(mask: str, cards: Iterable[str]) -> Column:
@@ -110,7 +125,7 @@ def count_in_mask(mask: str, cards: Iterable[str]) -> Column:
 
 
 def ranks_held(mask: str, times: int = 1) -> Column:
-    """The ranks of which the mask column holds at least ``times`` suits, as 13 bits with the two lowest."""
+    """The ranks of which the mask column holds at least ``times`` suits, as 13 bits; bit 0 is the two."""
     a, b, c, d = (f"shiftright({mask}, {suit * len(RANKS)})" for suit in range(len(SUITS)))
     at_least = {
         1: f"{a} | {b} | {c} | {d}",
@@ -121,6 +136,11 @@ def ranks_held(mask: str, times: int = 1) -> Column:
     return F.expr(f"({at_least[times]}) & {ALL_RANKS}")
 
 
+def rank_sets(mask: str, prefix: str) -> dict[str, Column]:
+    """``ranks_held`` once, twice, three and four times, named ``prefix``_1 to ``prefix``_4."""
+    return {f"{prefix}_{times}": ranks_held(mask, times) for times in (1, 2, 3, 4)}
+
+
 def holds_bomb(mask: str) -> Column:
     """Whether the mask column holds four of a rank, or five consecutive ranks of one suit."""
     run_starts = mask_of(suit + rank for suit in SUITS for rank in RANKS[: 1 - SHORTEST_STRAIGHT])
@@ -128,6 +148,17 @@ def holds_bomb(mask: str) -> Column:
     return (ranks_held(mask, 4) != 0) | F.expr(f"({run} & {run_starts}L) != 0")
 
 
-def longest_run(mask: str) -> Column:
-    """The most consecutive ranks in the mask column, whatever their suits."""
-    return F.length(F.array_max(F.split(F.bin(ranks_held(mask)), "0")))
+def longest_run(ranks: str) -> Column:
+    """The most consecutive ranks in a column of ``ranks_held``. Adding a rank's bit clears the run that it starts."""
+    return F.expr(f"greatest({', '.join(f'bit_count({ranks} & ~({ranks} + {1 << n}))' for n in range(len(RANKS)))})")
+
+
+def _position(card: str) -> str:
+    """Numbers are searched faster than text, and a text of up to four bytes is fixed by its length and its CRC."""
+    numbers = ",".join(str(len(code) << 32 | zlib.crc32(code.encode())) for code in DECK)
+    number = f"shiftleft(bigint(octet_length({card})), 32) | crc32({card})"
+    return f"int(array_position(CAST(split('{numbers}', ',') AS array<bigint>), {number}))"
+
+
+def _bit(card: str) -> str:
+    return f"coalesce(shiftright(shiftleft(1L, {_position(card)}), 1), 0L)"

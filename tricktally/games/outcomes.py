@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import derive, named
 
@@ -17,10 +18,15 @@ def game_outcomes(rounds: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     game = ["game_id", *per]
     totals = rounds.groupBy(*game, "seat", "player").agg(*named(total="sum(score)"))
-    games = totals.groupBy(*game).agg(
-        *named(best="max(total)", worst="min(total)", members="collect_list(struct(seat, player, total))")
+    same_game = Window.partitionBy(*game)
+    totals = derive(totals, best=F.max("total").over(same_game), worst=F.min("total").over(same_game))
+    totals = derive(totals, has_outcome=F.expr("every(total IN (best, worst))").over(same_game))
+    # Names are gathered only for the games that have an outcome, not for one that everybody has passed through.
+    decided = (
+        totals.where("has_outcome")
+        .groupBy(*game, "best", "worst")
+        .agg(*named(draw="int(best = worst)", members="collect_list(struct(seat, player, total))"))
     )
-    decided = derive(games.where("forall(members, m -> m.total IN (best, worst))"), draw="int(best = worst)")
 
     def side(total: str, team: int) -> str:
         members = f"filter(members, m -> if(draw = 1, m.seat % 2 = {team}, m.total = {total}))"

@@ -30,7 +30,12 @@ def best_log_per_game(logs: DataFrame) -> DataFrame:
         *named(best="min(demerit)", n_files="count(*)", n_versions="count(DISTINCT digest)")
     )
     return games.selectExpr(
-        "game_id", "best.file_path", "NOT best.cut AS complete", "-best.minus_rounds AS n_rounds", "n_files", "n_versions"
+        "game_id",
+        "best.file_path",
+        "NOT best.cut AS complete",
+        "-best.minus_rounds AS n_rounds",
+        "n_files",
+        "n_versions",
     )
 
 

@@ -42,6 +42,6 @@ def each_move(rounds: DataFrame, *kept: str) -> DataFrame:
             seat="int(substr(tag, 2, 1))",
             player="substr(tag, 4)",
             cards="if(kind = 'play', split(after_colon, ' '), NULL)",
-            detail=f"CASE kind WHEN 'wish' THEN substr(line, {len(layout.WISH_PREFIX) + 1}) WHEN 'unknown' THEN line END",
+            detail="CASE kind WHEN 'wish' THEN substr(line, instr(line, ':') + 1) WHEN 'unknown' THEN line END",
         ),
     )

@@ -49,8 +49,10 @@ def with_exchange(rounds: DataFrame) -> DataFrame:
         """What seat ``s`` gets from each seat in a list of gives; null where that is nothing."""
         return f"transform({given}, (three, giver) -> get(three, pmod(s - giver, 4) - 1))"
 
-    sources = " OR ".join(f"array_contains({cards}, card)" for cards in ("all_cards[s]", "first_eight[s]", gifts("earlier")))
-    is_held = f"transform(gives[s], (card, place) -> array_position(gives[s], card) > place AND ({sources}) IS TRUE)"
+    is_held = f"""transform(gives[s], (card, place) -> array_position(gives[s], card) > place
+                      AND (array_contains(all_cards[s], card)
+                           OR array_contains(first_eight[s], card)
+                           OR array_contains({gifts("earlier")}, card) IS TRUE))"""
     takes_effect = f"slice(gives[s], 1, int(array_position(array_append({is_held}, false), false)) - 1)"
     rounds = derive(
         rounds,

@@ -14,14 +14,14 @@ from tricktally.functions.expressions import derive
 from tricktally.ingest import layout
 from tricktally.ingest.cutting import with_sections
 from tricktally.ingest.head import with_deal, with_exchange
-from tricktally.ingest.verdicts import LAYOUT_FAULTS, as_parse
+from tricktally.ingest.verdicts import LAYOUT_FAULTS, as_parse, origin_columns
 from tricktally.operators.seats import SEATS
 
 _ODD_LINE = rf"\n(?!(?:{'|'.join(layout.MOVES.values())})\n){layout.REST_OF_LINE}\n"
 _FAULT = rf"""CASE {LAYOUT_FAULTS}
     WHEN odd_line = '\n\n' THEN 'blank_line'
     WHEN odd_line != '' THEN 'unknown_line'
-    WHEN NOT exists(lines, line -> startswith(line, '(')) THEN 'no_turns' END"""
+    WHEN NOT body RLIKE r'\n\({layout.REST_OF_LINE}\n' THEN 'no_turns' END"""
 
 
 def parse_turns(round_texts: DataFrame, gift_on_dragon_turn: bool = False) -> DataFrame:
@@ -33,8 +33,7 @@ def parse_turns(round_texts: DataFrame, gift_on_dragon_turn: bool = False) -> Da
     Who got the Dragon's trick is noted on the turn after the Dragon's play, as in all stored turn tables, and so is
     lost when the Dragon ends the round. ``gift_on_dragon_turn`` notes it on the Dragon's own turn instead.
     """
-    rounds = _with_outline(_with_plays(with_exchange(with_deal(with_sections(round_texts)))))
-    rounds = derive(derive(rounds, odd_line=f"regexp_extract(body, r'{_ODD_LINE}', 0)"), fault=_FAULT)
+    rounds = _with_outline(_with_plays(with_exchange(with_deal(_with_fault(round_texts)))))
     moves = rounds.selectExpr("*", "posexplode_outer(if(fault IS NULL, lines, NULL)) AS (place, line)")
     turns = moves.where("startswith(line, '(') OR fault IS NOT NULL")
     turns = derive(turns, digit="substr(line, 2, 1)", past="string(substr(binary(outline), 1, place))")
@@ -55,6 +54,17 @@ def parse_turns(round_texts: DataFrame, gift_on_dragon_turn: bool = False) -> Da
     )
 
 
+def judge_turns(round_texts: DataFrame) -> DataFrame:
+    """One row per cut round, with the ``reason`` and ``text`` if ``parse_turns`` would reject it. Far cheaper."""
+    verdict = "named_struct('reason', fault, 'text', if(fault IS NULL, NULL, text))"
+    return _with_fault(round_texts).selectExpr(*origin_columns(round_texts), f"inline(array({verdict}))")
+
+
+def _with_fault(round_texts: DataFrame) -> DataFrame:
+    rounds = derive(with_sections(round_texts), odd_line=f"regexp_extract(body, r'{_ODD_LINE}', 0)")
+    return derive(rounds, fault=_FAULT)
+
+
 def _with_plays(rounds: DataFrame) -> DataFrame:
     """Add, by seat and play: the cards of the ``plays``, the hand ``held`` before each, and the cards ``not_held``."""
     own_plays = (rf"regexp_extract_all(body, r'\n\({seat}{layout.REST_OF_PLAY}(?=\n)')" for seat in SEATS)

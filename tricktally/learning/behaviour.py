@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tricktally.functions.cards import CARD_VALUES, card_mask, card_value, mask_of
 from tricktally.functions.elo import ELO_SCALE, INITIAL_ELO
 from tricktally.functions.expressions import derive, named
-from tricktally.learning.classifier import HELD_OUT, TRAINING, feature_list, fit_logistic, hand_features
-from tricktally.operators.lookup import lookup
+from tricktally.learning.classifier import HELD_OUT, TRAINING, fit_logistic, with_features
+from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import distinct_seats
 from tricktally.rating.saved import with_rating
 from tricktally.schemas import ROUND_KEY, SEAT_KEY
-from tricktally.sources.scratch import checkpoint, measured_checkpoint
+from tricktally.sources.scratch import measured_checkpoint
 
 # A rate counts for half against the more general one once it rests on this many cases.
 PRIOR_CASES = 20
@@ -28,13 +28,12 @@ def learn_call_behaviour(rounds: DataFrame, ratings: DataFrame) -> DataFrame:
     """``p_call`` for every held-out hand without a Grand call, from its cards, the table and the player's habits."""
     seats = distinct_seats(rounds, "player", "gr_tichu", "bomb_received", called="tichu", hand=card_mask("start_cards"))
     hands = _with_habit(with_rating(_with_grand_calls(seats).where("gr_tichu = 0"), ratings), "called")
-    features = {
-        **hand_features("hand"),
+    hands = with_features(
+        hands,
         **{name: name for name in ("bomb_received", "partner_grand", "opponent_grand")},
-        "rating": f"(elo - {INITIAL_ELO}D) / {ELO_SCALE}D",
-        "boldness": "ln(habit / (1 - habit))",
-    }
-    hands = derive(hands, features=feature_list(features))
+        rating=f"(elo - {INITIAL_ELO}D) / {ELO_SCALE}D",
+        boldness="ln(habit / (1 - habit))",
+    )
     p_call = fit_logistic(hands.where(TRAINING), "called")
     return hands.where(HELD_OUT).select(*SEAT_KEY, "called", p_call.alias("p_call"))
 
@@ -104,9 +103,11 @@ def _with_habit(hands: DataFrame, flag: str) -> DataFrame:
 
     A training row's own flag is left out of its habit, so that the feature does not give the answer away.
     """
-    hands, overall = measured_checkpoint(hands, cases=f"count_if({TRAINING})", hits=f"count_if({TRAINING} AND {flag} = 1)")
+    hands, overall = measured_checkpoint(
+        hands, cases=f"count_if({TRAINING})", hits=f"count_if({TRAINING} AND {flag} = 1)"
+    )
     usual = (overall["hits"] + 1) / (overall["cases"] + 2)
-    players = checkpoint(hands.where(TRAINING).groupBy("player").agg(*named(_cases="count(*)", _hits=f"sum({flag})")))
+    players = hands.where(TRAINING).groupBy("player").agg(*named(_cases="count(*)", _hits=f"sum({flag})"))
     habit = f"""(coalesce(_hits, 0) - if({TRAINING}, {flag}, 0) + {PRIOR_CASES * usual!r}D)
                 / (coalesce(_cases, 0) - int({TRAINING}) + {PRIOR_CASES})"""
-    return derive(lookup(hands, players, "player"), habit=habit).drop("_cases", "_hits")
+    return derive(lookup_computed(hands, players, "player"), habit=habit).drop("_cases", "_hits")

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import RANKS, SPECIAL_CARDS, count_in_mask, holds_bomb, longest_run, of_rank, ranks_held
-from tricktally.functions.expressions import Expression, column
+from tricktally.functions.cards import RANKS, SPECIAL_CARDS, count_in_mask, holds_bomb, longest_run, of_rank, rank_sets
+from tricktally.functions.expressions import Expression, column, derive, named
 
 # Whole games are held out, since the hands of one game are not independent. Models learn from the other games.
 HELD_OUT = "game_id % 5 = 0"
@@ -20,15 +20,21 @@ RIDGE_PENALTY = 1e-3
 MOST_PASSES = 30
 
 
-def hand_features(mask: str) -> dict[str, Column]:
-    """What makes a hand strong: its special cards and ranks, and how few plays it takes to shed them."""
-    return {
-        **{card: count_in_mask(mask, [card]) for card in SPECIAL_CARDS},
-        **{f"rank_{rank}": count_in_mask(mask, of_rank(rank)) for rank in RANKS},
-        **{f"held_{times}_times": F.bit_count(ranks_held(mask, times)) for times in (1, 2, 3)},
-        "longest_run": longest_run(mask),
-        "bomb": holds_bomb(mask),
+def with_features(df: DataFrame, **further: Expression) -> DataFrame:
+    """Add the list ``features``: what makes the mask ``hand`` strong, then any further ones.
+
+    A hand is described by its special cards and ranks, and by how few plays it takes to shed them.
+    """
+    of_hand = {
+        **{card: count_in_mask("hand", [card]) for card in SPECIAL_CARDS},
+        **{f"rank_{rank}": count_in_mask("hand", of_rank(rank)) for rank in RANKS},
+        **{f"held_{times}_times": f"bit_count(ranks_{times})" for times in (1, 2, 3)},
+        "longest_run": longest_run("ranks_1"),
+        "bomb": holds_bomb("hand"),
     }
+    # Without null checks on the hand, the generated code stays small enough for the JVM to compile.
+    hands = derive(derive(df, hand="coalesce(hand, 0)"), **rank_sets("hand", "ranks"))
+    return derive(hands, features=feature_list({**of_hand, **further}))
 
 
 def feature_list(features: Mapping[str, Expression]) -> Column:
@@ -42,10 +48,10 @@ def fit_logistic(training: DataFrame, label: str) -> Column:
     Scoring is thus plain arithmetic inside Spark's generated code. If the training rows do not show both outcomes,
     there is nothing to tell apart, and the result is their smoothed share.
     """
-    rows, hits = training.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    rows, hits = training.selectExpr("count(*)", f"count_if({label} = 1)").first()
     if hits in (0, rows):
         return F.lit((hits + 1) / (rows + 2))
-    learner = LogisticRegression(labelCol=label, regParam=RIDGE_PENALTY, maxIter=MOST_PASSES, tol=1e-5)
-    model = learner.fit(training.select(label, array_to_vector("features").alias("features")))
-    terms = (f"{weight!r}D * features[{place}]" for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    learner = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MOST_PASSES, tol=1e-5)
+    model = learner.fit(training.select(*named(label=label, features=array_to_vector("features"))))
+    terms = (f"{factor!r}D * features[{place}]" for place, factor in enumerate(model.coefficients.toArray().tolist()))
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tricktally.functions.cards import DRAGON, PHOENIX, card_mask, holds_bomb, longest_run, ranks_held
+from tricktally.functions.cards import DRAGON, PHOENIX, card_mask, holds_bomb, longest_run, rank_sets
 from tricktally.functions.expressions import derive, named, quoted
 from tricktally.learning.classifier import feature_list
 from tricktally.operators.seats import distinct_turns
@@ -48,7 +47,9 @@ def learn_play_policy(turns: DataFrame, ratings: DataFrame) -> DataFrame:
         "stratum",
         "action",
         *named(
-            advised_action=f"{actions}[int(prediction)]", p_action="chances[label]", p_advised="chances[int(prediction)]"
+            advised_action=f"{actions}[int(prediction)]",
+            p_action="chances[label]",
+            p_advised="chances[int(prediction)]",
         ),
     )
 
@@ -60,15 +61,13 @@ def _states(turns: DataFrame) -> DataFrame:
     tabled = with_table(valued, turn_sequences(turns), "n_cards", "highest")
     tabled = derive(
         tabled,
+        **rank_sets("hand", "ranks"),
         table_cards="if(leads, 0, previous.n_cards)",
         # A Phoenix alone has no value of its own; it is mostly played on a high card.
         table_value="if(leads, 1, greatest(coalesce(previous.highest, 13), 1))",
     )
     # The ranks above the table that the hand holds once, twice and three times, the lowest of them in bit 0.
-    tabled = derive(
-        tabled,
-        **{f"above_{n}": F.call_function("shiftright", ranks_held("hand", n), F.expr("table_value - 1")) for n in (1, 2, 3)},
-    )
+    tabled = derive(tabled, **{f"above_{n}": f"shiftright(ranks_{n}, table_value - 1)" for n in (1, 2, 3)})
     features = {
         "table_cards": "table_cards",
         "table_value": "table_value",
@@ -78,7 +77,7 @@ def _states(turns: DataFrame) -> DataFrame:
         "pairs": "bit_count(above_2)",
         "triples": "bit_count(above_3)",
         "lowest_is_paired": "above_1 & -above_1 & above_2 != 0",
-        "longest_run": longest_run("hand"),
+        "longest_run": longest_run("ranks_1"),
         "bomb": holds_bomb("hand"),
         "phoenix": holds_any("hand", PHOENIX),
         "dragon": holds_any("hand", DRAGON),

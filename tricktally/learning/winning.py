@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tricktally.functions.cards import TOP6, card_mask, count_in_mask, count_of
 from tricktally.functions.expressions import derive, named
-from tricktally.learning.classifier import HELD_OUT, TRAINING, feature_list, fit_logistic, hand_features
+from tricktally.learning.classifier import HELD_OUT, TRAINING, fit_logistic, with_features
 from tricktally.operators.seats import SEATS, distinct_seats, distinct_turns
 from tricktally.play.tricks import turn_sequences
 from tricktally.schemas import SEAT_KEY, TURN_KEY
@@ -16,8 +16,7 @@ from tricktally.sources.scratch import checkpoint
 
 def learn_grand_call_advice(rounds: DataFrame) -> DataFrame:
     """``p_win`` for every held-out hand, from its first eight cards alone."""
-    hands = checkpoint(distinct_seats(rounds, won="int(out_pos = 1)", hand=card_mask("gr_cards")))
-    hands = derive(hands, features=feature_list(hand_features("hand")))
+    hands = with_features(checkpoint(distinct_seats(rounds, won="int(out_pos = 1)", hand=card_mask("gr_cards"))))
     p_win = fit_logistic(hands.where(TRAINING), "won")
     return hands.where(HELD_OUT).select(*SEAT_KEY, "won", p_win.alias("p_win"))
 
@@ -32,7 +31,6 @@ def learn_midgame_winner(turns: DataFrame, rounds: DataFrame) -> DataFrame:
         top_held=count_in_mask("hand", TOP6),
     )
     features = {
-        **hand_features("hand"),
         "hand_size": "hand_size",
         "log_hand_size": "ln(1 + hand_size)",
         "log_nearest": "ln(1 + nearest)",
@@ -43,14 +41,15 @@ def learn_midgame_winner(turns: DataFrame, rounds: DataFrame) -> DataFrame:
         "just_called": "tichu_called",
         "turn": "ln(1 + turn)",
     }
-    states = derive(states, features=feature_list(features))
+    states = with_features(states, **features)
     # Once another seat is out the race is over, so the model is spent on the turns before that.
-    p_win = fit_logistic(states.where(f"{TRAINING} AND nearest > 0"), "won")
-    return states.where(HELD_OUT).select(*TURN_KEY, "won", F.when(F.col("nearest") > 0, p_win).otherwise(0.0).alias("p_win"))
+    in_the_race = fit_logistic(states.where(f"{TRAINING} AND nearest > 0"), "won")
+    p_win = F.when(F.col("nearest") > 0, in_the_race).otherwise(0.0)
+    return states.where(HELD_OUT).select(*TURN_KEY, "won", p_win.alias("p_win"))
 
 
 def _visible_states(turns: DataFrame) -> DataFrame:
-    """Each turn's own hand, and from earlier turns the cards ``left`` by seat, the top cards gone and who played last."""
+    """Each turn's hand, and from earlier turns the cards ``left`` by seat, the top cards gone and the last player."""
     facts = distinct_turns(
         turns,
         "seat",
@@ -58,11 +57,13 @@ def _visible_states(turns: DataFrame) -> DataFrame:
         hand=card_mask("cards"),
         hand_size="size(cards)",
         n_played="coalesce(array_size(cards_played), 0)",
-        top_played=count_of("coalesce(cards_played, array())", TOP6),
+        top_played=count_of("cards_played", TOP6),
     )
     sizes = {f"left_{seat}": f"if(seat = {seat}, greatest(hand_size - n_played, 0), NULL)" for seat in SEATS}
     followed = turn_sequences(turns).scan(
         facts, sums={"top_gone": "top_played"}, latest={"last_seat": "if(n_played > 0, seat, NULL)", **sizes}
     )
     left = f"array({', '.join(f'coalesce({size}, 14)' for size in sizes)})"
-    return followed.select(*TURN_KEY, "seat", "tichu_called", "hand", "hand_size", "top_gone", "last_seat", *named(left=left))
+    return followed.select(
+        *TURN_KEY, "seat", "tichu_called", "hand", "hand_size", "top_gone", "last_seat", *named(left=left)
+    )

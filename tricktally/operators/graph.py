@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tricktally.functions.expressions import derive, named
-from tricktally.operators.lookup import Lookup, lookup
+from tricktally.operators.lookup import Lookup, lookup, lookup_computed, measure
+from tricktally.settings import SMALL_GRAPH_EDGES
 from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint
 
 
@@ -13,48 +15,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges (``src``, ``dst``), its ``component``'s smallest node and its ``size``.
 
     Every node is renamed to the one with the lowest hash among itself and its neighbours, and the smaller graph is
-    contracted again until no edge is left. A constant share of the nodes goes each time, so even long chains take
-    logarithmically many steps (Bögeholz, Brand and Todor, 2020). An edge from a node to itself just names the node.
+    contracted again until what is left fits one task. A constant share of the nodes goes each time, so even long
+    chains take logarithmically many steps (Bögeholz, Brand and Todor, 2020). An edge from a node to itself just
+    names the node.
     """
-    edges = checkpoint(_undirected(edges))
-    renamings = []
-    while not renamings or not edges.isEmpty():
+    edges, renamings = checkpoint(_undirected(edges)), []
+    while True:
         renaming = checkpoint(_lowest_neighbours(edges, seed=len(renamings)))
         renamings.append(renaming)
-        edges = checkpoint(_undirected(_rename(_rename(edges, "src", renaming), "dst", renaming).where("src != dst")))
+        renamed = _rename(_rename(edges, "src", renaming), "dst", renaming)
+        edges, found = measured_checkpoint(_undirected(renamed.where("src != dst")), left="count(*)")
+        if found["left"] <= SMALL_GRAPH_EDGES.get(edges.sparkSession):
+            break
 
     # From the smallest graph back to the first; a label that a later graph lacks was already final.
-    labels = renamings.pop()
+    labels = checkpoint(_label_small_graph(edges)) if found["left"] else renamings.pop()
     while renamings:
         labels = checkpoint(_rename(renamings.pop(), "label", labels))
-    components = checkpoint(labels.groupBy("label").agg(*named(component="min(node)", size="count(*)")))
-    return lookup(labels, components, "label").select("node", "component", "size")
+    components = labels.groupBy("label").agg(*named(component="min(node)", size="count(*)"))
+    return lookup_computed(labels, components, "label").select("node", "component", "size")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` after a fixed number of steps over weighted edges (``src``, ``dst``, ``weight``).
+    """The ``score`` of each ``node`` after a fixed number of steps over edges (``src``, ``dst``).
 
-    The score of nodes without outgoing edges is shared among all nodes, so the scores always sum to one.
+    Nodes may repeat, and an edge weighs as often as it occurs. The score of nodes without outgoing edges is shared
+    among all nodes, so the scores always sum to one.
     """
-    with cached(edges) as edges:
-        outgoing = edges.groupBy(edges["src"].alias("node")).agg(*named(outgoing="sum(weight)"))
-        state, found = measured_checkpoint(
-            nodes.join(outgoing, "node", "left"), n="count(*)", unspent="avg(double(outgoing IS NULL))"
-        )
-        n = found["n"]
-        state = derive(state, score=f"try_divide(1, {n})")
-        shares = "node AS src", "score / outgoing AS share"
-        senders = Lookup(edges, state.selectExpr(*shares), "src")
+    # The loop joins on numbers, which is much faster than on names. The checkpoint fixes them.
+    ids, found = measured_checkpoint(derive(nodes.distinct(), id="monotonically_increasing_id()"), n="count(*)")
+    n = found["n"]
+    scores = ids.select(*named(src="id", score=f"try_divide(1D, {n})"))
+    with cached(_shares(edges, ids)) as shares:
+        senders = Lookup(shares, "src", measure(scores))
         for _ in range(steps if n else 0):
-            received = senders.join(state.selectExpr(*shares)).selectExpr("dst AS node", "share * weight AS received")
-            base = (1 - damping + damping * found["unspent"]) / n
-            scores = (
-                state.unionByName(received, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*named(outgoing="max(outgoing)", score=f"{base!r}D + {damping!r}D * coalesce(sum(received), 0)"))
-            )
-            state, found = measured_checkpoint(scores, unspent="sum(if(outgoing IS NULL, score, 0))")
-    return state.select("node", "score")
+            sums = senders.join(scores).groupBy("dst").agg(*named(received=f"{damping!r}D * sum(share * score)"))
+            sums, found = measured_checkpoint(sums, total="sum(received)")
+            # Whatever did not travel along an edge is shared evenly.
+            scores = sums.select(*named(src="dst", score=f"received + {(1 - found['total']) / n!r}D"))
+    return ids.join(scores.withColumnRenamed("src", "id"), "id").select("node", "score")
+
+
+def _shares(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each distinct edge between ids with its ``share`` of the sender's weight, and an idle loop at every node."""
+    for end in ("src", "dst"):
+        edges = derive(lookup(edges, ids.withColumnRenamed("node", end), end), **{end: "id"}).drop("id")
+    weights = checkpoint(edges.groupBy("src", "dst").agg(*named(weight="count(*)")))
+    outgoing = weights.groupBy("src").agg(*named(outgoing="sum(weight)"))
+    shares = lookup_computed(weights, outgoing, "src").selectExpr("src", "dst", "weight / outgoing AS share")
+    return shares.union(ids.selectExpr("id", "id", "0D"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -70,3 +79,23 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _rename(df: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     joined = lookup(df, renaming.selectExpr(f"node AS {column}", "label AS _label"), column)
     return derive(joined, **{column: f"coalesce(_label, {column})"}).drop("_label")
+
+
+def _label_small_graph(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with a ``label`` that its component shares, by union-find in one task."""
+
+    def label(graph: pa.Table) -> pa.Table:
+        parent = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for src, dst in zip(graph["src"].to_pylist(), graph["dst"].to_pylist()):
+            parent[root(src)] = root(dst)
+        nodes, kind = list(parent), graph["src"].type
+        return pa.table({"node": pa.array(nodes, kind), "label": pa.array(map(root, nodes), kind)})
+
+    return edges.groupBy().applyInArrow(label, edges.toDF("node", "label").schema.toNullable())

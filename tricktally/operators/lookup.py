@@ -1,8 +1,9 @@
-"""Left joins onto a table with one row per key, for facts in which some keys are very frequent.
+"""Joins onto a table with one row per key, for facts in which some keys are very frequent.
 
 The house bot sits at four tables in ten, so a plain shuffle join on the player would send all its rows to one task.
 The table is broadcast if it measures under the session's broadcast threshold. Beyond that both sides are shuffled,
-and the most frequent keys are salted so that their rows spread over all tasks.
+and the most frequent keys are salted so that their rows spread over all tasks. Spark's own handling of skewed joins
+is not enough here, since it stands down when a side is aggregated or the result's partitioning is used again.
 """
 
 from __future__ import annotations
@@ -12,49 +13,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from tricktally.sources.scratch import checkpoint
+from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
 # Keys that are salted. Every other key holds less than one part in this many of the facts.
 FREQUENT_KEYS = 4096
 
 
 class Lookup:
-    """A join strategy, chosen once from ``table`` and reusable for tables of its size, as in an iteration."""
+    """A join strategy, chosen once from the size of the table and reusable for others of its size, as in a loop."""
 
-    def __init__(self, facts: DataFrame, table: DataFrame, key: str | Sequence[str]):
+    def __init__(self, facts: DataFrame, key: str | Sequence[str], table_bytes: int):
         self._facts = facts
         self._key = [key] if isinstance(key, str) else list(key)
-        self._frequent = None if fits_broadcast(table) else _most_frequent(facts, self._key)
+        fits = table_bytes <= broadcast_limit(facts.sparkSession)
+        self._frequent = None if fits else _most_frequent(facts, self._key)
 
-    def join(self, table: DataFrame) -> DataFrame:
-        """Every fact with the other columns of ``table``, which are null where it lacks the key."""
+    def join(self, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join the facts with ``table``; ``how`` is left, inner, left_semi or left_anti."""
         if self._frequent is None:
-            return self._facts.join(F.broadcast(table), self._key, "left")
+            return self._facts.join(F.broadcast(table), self._key, how)
         salts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Salting by input partition is repeatable on retry and, unlike a hash of the row, also spreads exact copies.
         facts = self._salted(self._facts, f"if(_frequent, spark_partition_id() % {salts}, 0)")
         copies = self._salted(table, f"explode(sequence(0, if(_frequent, {salts - 1}, 0)))")
-        return facts.join(copies, [*self._key, "_salt"], "left").drop("_salt")
+        return facts.join(copies, [*self._key, "_salt"], how).drop("_salt")
 
     def _salted(self, df: DataFrame, salt: str) -> DataFrame:
         marked = df.join(F.broadcast(self._frequent), self._key, "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_frequent")
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Left-join ``table``, which has one row per key. It is measured first, so it should be cheap to read."""
-    return Lookup(facts, table, key).join(table)
+def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join a stored ``table`` that has one row per key. It is read twice, the first time to measure it."""
+    return Lookup(facts, key, measure(table)).join(table, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's rows and compare them with ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+def lookup_computed(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for a table that takes work to compute: it is checkpointed, and measured on the way."""
+    stored, found = measured_checkpoint(table, size=_total_bytes(table))
+    return Lookup(facts, key, found["size"]).join(stored, how)
+
+
+def measure(table: DataFrame) -> int:
+    """The size of the table's rows in bytes, from reading them."""
+    return table.selectExpr(_total_bytes(table)).first()[0]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -64,12 +68,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
-        return f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
-    return "8L"
-
-
 def _most_frequent(facts: DataFrame, key: list[str]) -> DataFrame:
     top = facts.groupBy(*key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *key).limit(FREQUENT_KEYS)
     return checkpoint(top.select(*key, F.lit(True).alias("_frequent")))
+
+
+def _total_bytes(table: DataFrame) -> str:
+    sizes = (
+        f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
+        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+        else "8L"
+        for field in table.schema
+    )
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import Expression, column
+from tricktally.settings import STRETCH_ROWS
 
-STRETCH_ROWS_SETTING = "spark.tricktally.stretchRows"
-DEFAULT_STRETCH_ROWS = 100_000
 # Keeps the list of cut points small enough to be a constant in the plan; beyond it the stretches grow instead.
 _MOST_STRETCHES = 10_000
 _QUANTILE_STEPS_PER_STRETCH = 10
@@ -38,14 +37,14 @@ class Sequences:
     @classmethod
     def numbered(cls, source: DataFrame, by: Sequence[str], position: str) -> Sequences:
         """Groups whose rows are numbered from 0, such as the rounds of a game. Reads ``position`` of ``source``."""
-        limit = _stretch_rows(source)
+        limit = STRETCH_ROWS.get(source.sparkSession)
         highest = source.agg(F.max(position)).first()[0] or 0
         return cls(by, [position], F.expr(f"{position} div {limit}") if highest >= limit else None)
 
     @classmethod
     def by_quantiles(cls, source: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sequences:
         """Groups ordered by any numbers, cut at quantiles of the first order column in ``source``."""
-        stretches = min(math.ceil(source.count() / _stretch_rows(source)), _MOST_STRETCHES)
+        stretches = min(math.ceil(source.count() / STRETCH_ROWS.get(source.sparkSession)), _MOST_STRETCHES)
         if stretches <= 1:
             return cls(by, order, None)
         shares = [step / stretches for step in range(1, stretches)]
@@ -108,10 +107,6 @@ def _look_back(window: WindowSpec, sums: dict[str, Column], latest: dict[str, Co
     }
 
 
-def _stretch_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(STRETCH_ROWS_SETTING, str(DEFAULT_STRETCH_ROWS)))
-
-
 def _cuts_below(value: str, cuts: list[float]) -> Column:
     """How many of the sorted cut points lie below a value, by binary search."""
     points = ", ".join(f"{cut!r}D" for cut in cuts)

@@ -13,7 +13,7 @@ from tricktally.archive.validation import broken_rules
 from tricktally.operators.lookup import lookup
 from tricktally.sources import files
 from tricktally.sources.csv_files import flatten_lists, read_csv, write_csv
-from tricktally.sources.legacy import read_rounds, unify_rounds
+from tricktally.sources.legacy import read_rounds, unify_rounds, unify_turns
 from tricktally.sources.stored import StoredTable
 from tricktally.sources.tables import read_checked, save
 
@@ -42,6 +42,16 @@ def migrate_rounds(spark: SparkSession, datasets: Sequence[str], output: str) ->
     return save(unified, output)
 
 
+def migrate_turns(spark: SparkSession, datasets: Sequence[str], output: str) -> DataFrame:
+    """Write turn datasets of the legacy layout as one table with current names.
+
+    A missing column or a null in a required one stops the job before earlier output is touched.
+    """
+    unified = unify_turns(spark, datasets)
+    schemas.check_required(unified, schemas.TURNS)
+    return save(unified, output)
+
+
 def export_csv(spark: SparkSession, rounds: str, output: str) -> DataFrame:
     """Write a round dataset as CSV with a header, replacing earlier output; return it as read back."""
     flat = flatten_lists(read_rounds(spark, rounds))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tricktally import schemas
@@ -10,8 +12,8 @@ from tricktally.games.outcomes import game_outcomes, outcome_changes
 from tricktally.games.results import games_played, latest_results, split_summary
 from tricktally.operators.seats import distinct_seats
 from tricktally.sources import files
-from tricktally.sources.deliveries import read_deliveries
-from tricktally.sources.legacy import read_rounds
+from tricktally.sources.deliveries import read_deliveries, write_deliveries
+from tricktally.sources.legacy import read_rounds, unify_games
 from tricktally.sources.scratch import checkpoint
 from tricktally.sources.stored import StoredTable
 from tricktally.sources.tables import read_checked, save
@@ -37,6 +39,16 @@ def combine_splits(spark: SparkSession, deliveries: str, output: str) -> DataFra
     return split_summary(save(delivered.games, files.join(output, "games")))
 
 
+def migrate_games(spark: SparkSession, datasets: Sequence[str], output: str) -> DataFrame:
+    """Write datasets of outcomes, legacy or current, as a folder of splits that the rating jobs read.
+
+    Ratings depend on the order of games, so list the datasets oldest first.
+    """
+    unified = unify_games(spark, datasets)
+    schemas.check_required(unified, schemas.GAMES)
+    return write_deliveries(unified, output)
+
+
 def outcomes_table(spark: SparkSession, path: str) -> StoredTable:
     """The maintained table of outcomes at ``path``."""
     return StoredTable(spark, path, schemas.OUTCOMES, key=["game_id"])

@@ -16,12 +16,22 @@ from tricktally.ingest.rounds import parse_rounds
 from tricktally.ingest.turns import parse_turns
 from tricktally.ingest.verdicts import ACCEPTED, QUARANTINED, Ingested, rejected, storable
 from tricktally.sources import files
-from tricktally.sources.logs import read_logs
+from tricktally.sources.logs import read_log_folder, read_logs
 from tricktally.sources.tables import empty, read_back, save
 
 log = logging.getLogger(__name__)
 
 
+def pack_logs(spark: SparkSession, logs: str, output: str) -> DataFrame:
+    """Store a folder of log files as a Parquet table, so that later jobs need not list and open millions of files.
+
+    Only the splits that are in ``logs`` are replaced.
+    """
+    writer = read_log_folder(spark, logs).hint("rebalance", "split_no").write.option("compression", "zstd")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(output, mode="overwrite", partitionBy="split_no")
+    return read_back(spark, output, schemas.GAME_LOGS)
+
+
 def ingest_rounds(spark: SparkSession, logs: str, output: str) -> Ingested:
     """Parse one-game logs into a table of rounds and its quarantine, with one folder per split.
 

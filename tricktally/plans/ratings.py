@@ -47,17 +47,20 @@ def rate_archive(spark: SparkSession, rounds: str, output: str, min_games: int =
     return save(established(ratings, counts, min_games), files.join(output, "ratings"))
 
 
-def resume_ratings(spark: SparkSession, games: str, output: str, saved: str | None = None) -> DataFrame:
-    """Apply the splits that the ratings stored at ``output`` lack, one by one; return what each split changed.
+def resume_ratings(
+    spark: SparkSession, games: str, output: str, saved: str | None = None, splits_at_once: int = 12
+) -> DataFrame:
+    """Apply the splits that the ratings stored at ``output`` lack; return what each split changed.
 
-    The table starts from ``saved``. The job may stop at any point: it goes on after the last finished split.
+    The table starts from ``saved`` and is updated after each split. The job may stop at any point: it goes on after
+    the last stored split. A backlog is rated ``splits_at_once`` at a time, which is the most work a stop can cost.
     """
     ledger = RatingLedger(spark, output, read_optional(spark, saved, schemas.RATINGS))
     pending = ratable(read_deliveries(spark, games).games)
     applied = ledger.last_split()
     if applied is not None:
         pending = pending.where(F.col("split_no") > applied)
-    for (split_no,) in sorted(pending.select("split_no").distinct().collect()):
-        ledger.advance(ledger.table.next_step(), pending.where(F.col("split_no") == split_no), split_no)
-        log.info("applied split %d", split_no)
+    splits = sorted(row.split_no for row in pending.select("split_no").distinct().collect())
+    for first in range(0, len(splits), splits_at_once):
+        ledger.advance_by_splits(pending, splits[first : first + splits_at_once])
     return ledger.table.written().where("split_no IS NOT NULL").select("split_no", "player_id", "elo", "inserted")

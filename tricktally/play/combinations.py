@@ -17,7 +17,7 @@ from tricktally.functions.cards import (
     SUITS,
     card_mask,
     mask_of,
-    ranks_held,
+    rank_sets,
 )
 from tricktally.functions.expressions import derive
 from tricktally.operators.seats import distinct_turns
@@ -42,7 +42,7 @@ def with_combination(plays: DataFrame) -> DataFrame:
 
     Outside bombs the Phoenix stands for any rank from two to ace. The Mahjong fits only singles and straights.
     """
-    plays = derive(plays, **{f"ranks_{times}": ranks_held("played", times) for times in (1, 2, 3, 4)})
+    plays = derive(plays, **rank_sets("played", "ranks"))
     plays = derive(
         plays,
         wild=holds_any("played", PHOENIX),

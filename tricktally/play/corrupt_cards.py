@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tricktally.functions.cards import DECK
 from tricktally.functions.expressions import derive, named, quoted
+from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import SEATS
 from tricktally.schemas import ROUND_KEY, TURN_KEY
 
@@ -15,12 +16,14 @@ def corrupt_card_audit(turns: DataFrame) -> DataFrame:
     corrupt = turns.selectExpr(*TURN_KEY, "seat", "explode(corrupt_cards) AS card").distinct()
     first_turns = ", ".join(f"min(if(seat = {seat}, turn, NULL))" for seat in SEATS)
     sightings = (
-        turns.join(corrupt, ROUND_KEY, "left_semi")
+        lookup_computed(turns, corrupt.select(*ROUND_KEY).distinct(), ROUND_KEY, "left_semi")
         .selectExpr(*TURN_KEY, "seat", "explode(cards) AS card")
         .groupBy(*ROUND_KEY, "card")
         .agg(*named(first_held=f"array({first_turns})"))
     )
-    other_holders = ", ".join(f"if(seat != {other} AND first_held[{other}] IS NOT NULL, {other}, NULL)" for other in SEATS)
+    other_holders = ", ".join(
+        f"if(seat != {other} AND first_held[{other}] IS NOT NULL, {other}, NULL)" for other in SEATS
+    )
     audited = derive(corrupt.join(sightings, [*ROUND_KEY, "card"], "left"), holder=f"coalesce({other_holders})")
     audited = derive(
         audited,
@@ -29,4 +32,5 @@ def corrupt_card_audit(turns: DataFrame) -> DataFrame:
                        WHEN holder IS NOT NULL THEN 'other_seat'
                        ELSE 'never_seen' END""",
     )
-    return audited.select(*TURN_KEY, "card", "seat", "cause", *named(holder_seat="if(cause = 'other_seat', holder, NULL)"))
+    holder_seat = "if(cause = 'other_seat', holder, NULL)"
+    return audited.select(*TURN_KEY, "card", "seat", "cause", *named(holder_seat=holder_seat))

@@ -17,7 +17,8 @@ sized AS (
     GROUP BY g.game_id, g.round, g.turn
 )
 SELECT side,
-       CASE sign(if(side = 'left', left_surplus, -left_surplus)) WHEN 1 THEN 'more' WHEN -1 THEN 'fewer' ELSE 'equal' END
+       CASE sign(if(side = 'left', left_surplus, -left_surplus))
+           WHEN 1 THEN 'more' WHEN -1 THEN 'fewer' ELSE 'equal' END
            AS receiver_holds,
        count(*) AS gifts, count(*) / sum(count(*)) OVER () AS share
 FROM sized

@@ -43,7 +43,11 @@ def card_timing(turns: DataFrame) -> DataFrame:
     )
     first_plays = (
         turns.selectExpr(
-            *SEAT_KEY, "turn", "size(cards) AS hand_size", "size(cards_played) AS n_cards", "explode(cards_played) AS card"
+            *SEAT_KEY,
+            "turn",
+            "size(cards) AS hand_size",
+            "size(cards_played) AS n_cards",
+            "explode(cards_played) AS card",
         )
         .groupBy(*SEAT_KEY, "card")
         .agg(*named(turn="min(turn)", hand_size="min_by(hand_size, turn)", n_cards="min_by(n_cards, turn)"))
@@ -84,7 +88,11 @@ def pass_rates_in_play(turns: DataFrame, ratings: DataFrame) -> DataFrame:
 def dragon_gifts(turns: DataFrame) -> DataFrame:
     """Which opponent gets the Dragon's trick, and whether that one holds more cards than the other."""
     facts = distinct_turns(
-        turns, "seat", "dragon_passed_to", hand_size="size(cards)", is_dragon=f"array_contains(cards_played, '{DRAGON}')"
+        turns,
+        "seat",
+        "dragon_passed_to",
+        hand_size="size(cards)",
+        is_dragon=f"array_contains(cards_played, '{DRAGON}')",
     )
     sizes = {f"next_size_{seat}": f"if(seat = {seat}, hand_size, NULL)" for seat in SEATS}
     ahead = turn_sequences(turns).backwards().scan(facts, latest={"next": "struct(turn, dragon_passed_to)", **sizes})

@@ -20,9 +20,9 @@ from tricktally.functions.cards import (
     SUITS,
     card_mask,
     mask_of,
-    ranks_held,
+    rank_sets,
 )
-from tricktally.functions.expressions import derive, named, names_where
+from tricktally.functions.expressions import derive, names_where
 from tricktally.ingest.cutting import rounds_of_any_file, with_sections
 from tricktally.ingest.events import each_move
 from tricktally.ingest.head import with_deal, with_exchange
@@ -34,6 +34,7 @@ from tricktally.play.tricks import with_table
 _IS_TURN = "kind IN ('play', 'pass')"
 _ANSWERS = "NOT leads AND combination != 'invalid' AND previous.combination != 'invalid' AND NOT has_dog"
 _SAME_SHAPE = "(combination = previous.combination AND n_cards = previous.n_cards)"
+_DRAGON_ON_TOP = f"(previous.played <=> {mask_of([DRAGON])}L)"
 
 RULES = {
     "card_not_held": "played & ~hand != 0",
@@ -50,8 +51,8 @@ RULES = {
     "wish_ignored": f"{_IS_TURN} AND seat = due_seat AND NOT fulfils_wish AND can_fulfil",
     "wish_without_mahjong": "kind = 'wish' AND last_turn.has_mahjong IS NOT TRUE",
     "late_call": "kind = 'call' AND hand != start_hands[seat]",
-    "gift_without_dragon": f"kind = 'dragon' AND NOT previous.played <=> {mask_of([DRAGON])}L",
-    "dragon_to_own_team": f"kind = 'dragon' AND previous.played = {mask_of([DRAGON])}L AND previous.seat % 2 = seat % 2",
+    "gift_without_dragon": f"kind = 'dragon' AND NOT {_DRAGON_ON_TOP}",
+    "dragon_to_own_team": f"kind = 'dragon' AND {_DRAGON_ON_TOP} AND previous.seat % 2 = seat % 2",
 }
 
 
@@ -74,7 +75,8 @@ def _moves_with_hands(logs: DataFrame) -> DataFrame:
     """One row per move, with masks of the cards ``played`` and of the seat's ``hand``, and whether it ``goes_out``."""
     # Shuffling the text here spares the windows below a shuffle of the moves, which are many times larger.
     texts = with_exchange(with_deal(with_sections(rounds_of_any_file(logs).repartition("file_path", "round"))))
-    texts = derive(texts, start_hands=F.transform("hands", card_mask), body="if(head IS NULL, NULL, body)")
+    start_hands = F.array(*(card_mask(f"hands[{seat}]") for seat in SEATS))
+    texts = derive(texts, start_hands=start_hands, body="if(head IS NULL, NULL, body)")
     moves = each_move(texts, "file_path", "round", "start_hands")
     moves = derive(moves.withColumnRenamed("cards", "cards_played"), **play_facts())
 
@@ -87,14 +89,14 @@ def _moves_with_hands(logs: DataFrame) -> DataFrame:
         moves,
         gone=over_own_moves("bit_or", "played", "UNBOUNDED PRECEDING AND 1 PRECEDING"),
         n_laid=over_own_moves("sum", "n_cards", "UNBOUNDED PRECEDING AND CURRENT ROW"),
-        last_own_turn=over_own_moves("max", f"if({_IS_TURN}, move_no, NULL)", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"),
+        last_own_turn=over_own_moves(
+            "max", f"if({_IS_TURN}, move_no, NULL)", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        ),
     )
     moves = derive(moves, hand="start_hands[seat] & ~coalesce(gone, 0)")
     # After a misread card the hand never empties. The seat is out all the same if the count is right and it rests.
-    return derive(
-        moves,
-        goes_out="kind = 'play' AND (hand & ~played = 0 OR (move_no = last_own_turn AND n_laid >= bit_count(start_hands[seat])))",
-    )
+    rests = "move_no = last_own_turn AND n_laid >= bit_count(start_hands[seat])"
+    return derive(moves, goes_out=f"kind = 'play' AND (hand & ~played = 0 OR ({rests}))")
 
 
 def _with_tricks(moves: DataFrame, rounds: Sequences) -> DataFrame:
@@ -117,9 +119,12 @@ def _with_due_seat(moves: DataFrame, rounds: Sequences) -> DataFrame:
     """Add whose turn it is: the Mahjong's holder at first, the partner after the Dog, else the next seat still in."""
     turn = f"named_struct('seat', seat, 'has_dog', has_dog, 'has_mahjong', {holds_any('played', MAHJONG)})"
     moves = rounds.scan(moves, latest={"last_turn": f"if({_IS_TURN}, {turn}, NULL)"})
-    opener = f"get(filter(array(0, 1, 2, 3), s -> {holds_any('start_hands[s]', MAHJONG)}), 0)"
-    following = "transform(array(1, 2, 3, 4), step -> (last_turn.seat + step + if(last_turn.has_dog, 1, 0)) % 4)"
-    return derive(moves, due_seat=f"if(last_turn IS NULL, {opener}, get(filter({following}, s -> NOT is_out[s]), 0))")
+    openers = (f"if({holds_any(f'start_hands[{seat}]', MAHJONG)}, {seat}, NULL)" for seat in SEATS)
+    following = (f"(last_turn.seat + {step} + if(last_turn.has_dog, 1, 0)) % 4" for step in (1, 2, 3, 4))
+    still_in = (f"if(is_out[{seat}], NULL, {seat})" for seat in following)
+    return derive(
+        moves, due_seat=f"if(last_turn IS NULL, coalesce({', '.join(openers)}), coalesce({', '.join(still_in)}))"
+    )
 
 
 def _with_wish(moves: DataFrame, rounds: Sequences) -> DataFrame:
@@ -129,13 +134,12 @@ def _with_wish(moves: DataFrame, rounds: Sequences) -> DataFrame:
     moves = rounds.scan(moves, latest={"wish": wish})
     moves = derive(moves, fulfils_wish="coalesce(bit_get(value_bits, wish.value) = 1, false)")
     moves = rounds.scan(moves, latest={"fulfilled": "if(fulfils_wish, wish.move_no, NULL)"})
-    moves = moves.select(
-        "*",
-        *named(**{f"held_{times}": ranks_held("hand", times) * 4 for times in (1, 2, 3, 4)}),
-        *named(jokers=f"int({holds_any('hand', PHOENIX)})"),
-    )
+    # Shifted by two, a rank's bit is at its value.
+    held = {name: ranks * 4 for name, ranks in rank_sets("hand", "held").items()}
+    moves = derive(moves, jokers=f"int({holds_any('hand', PHOENIX)})", **held)
     is_open = "NOT fulfilled <=> wish.move_no AND bit_get(held_1, wish.value) = 1"
-    return derive(moves, can_fulfil=f"if({is_open}, leads OR {_can_follow_with_wish()} OR {_can_bomb_with_wish()}, false)")
+    has_a_play = f"leads OR {_can_follow_with_wish()} OR {_can_bomb_with_wish()}"
+    return derive(moves, can_fulfil=f"if({is_open}, {has_a_play}, false)")
 
 
 def _run(top: str, length: str) -> str:

@@ -80,7 +80,9 @@ def opponent_evidence(rounds: DataFrame, games: DataFrame, ratings: DataFrame) -
 
 def _results(games: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per game, player and opponent. The ``_part`` columns add up to one game over a player's opponents."""
-    sides = derive(rated_sides(games, ratings), names="array_except(names, opponents)", opponents="array_except(opponents, names)")
+    sides = derive(
+        rated_sides(games, ratings), names="array_except(names, opponents)", opponents="array_except(opponents, names)"
+    )
     players = sides.selectExpr("*", "explode(names) AS donor").selectExpr("*", "explode(opponents) AS beneficiary")
     return players.select(
         "donor",

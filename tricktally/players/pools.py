@@ -11,5 +11,7 @@ from tricktally.operators.graph import connected_components
 def player_pools(games: DataFrame) -> DataFrame:
     """Each player's pool, named after its first player, and the pool's size."""
     # Linking everyone at a table to one of them connects as much as linking all pairs.
-    links = games.selectExpr(f"{DISTINCT_NAMES} AS names").selectExpr("array_min(names) AS src", "explode(names) AS dst")
+    links = games.selectExpr(f"{DISTINCT_NAMES} AS names").selectExpr(
+        "array_min(names) AS src", "explode(names) AS dst"
+    )
     return connected_components(links).toDF("player_id", "pool_id", "pool_size")

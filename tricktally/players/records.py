@@ -69,10 +69,9 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 def win_streaks(games: DataFrame) -> DataFrame:
     """Each player's longest winning and losing streaks by game id, and the streak they are on."""
-    results = appearances(latest_results(games), "game_id", "draw").select(
-        "player_id",
-        "game_id",
-        *named(result="CASE WHEN draw = 1 OR in_winners = in_losers THEN 'draw' WHEN in_winners THEN 'win' ELSE 'loss' END"),
+    results = derive(
+        appearances(latest_results(games), "game_id", "draw"),
+        result="CASE WHEN draw = 1 OR in_winners = in_losers THEN 'draw' WHEN in_winners THEN 'win' ELSE 'loss' END",
     )
     # The games of one streak are those with the same result and the same number of other results before them.
     careers = Sequences.by_quantiles(games, ["player_id"], ["game_id"])

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tricktally.functions.expressions import named
 from tricktally.games.results import DISTINCT_NAMES, latest_results, ratable
 from tricktally.operators.graph import page_rank
+from tricktally.sources.scratch import checkpoint
 
 STEPS = 20
 DAMPING = 0.85
@@ -14,13 +14,11 @@ DAMPING = 0.85
 
 def beat_graph_rank(games: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """PageRank over edges from each loser to each winner of a decided game, so that beating the strong counts more."""
-    decided = ratable(latest_results(games)).where("draw = 0")
-    players = decided.selectExpr(f"explode({DISTINCT_NAMES}) AS node").distinct()
+    decided = checkpoint(ratable(latest_results(games)).where("draw = 0").select("winners", "losers"))
+    players = decided.selectExpr(f"explode({DISTINCT_NAMES}) AS node")
     edges = (
         decided.selectExpr("winners", "explode(array_distinct(losers)) AS src")
         .selectExpr("src", "explode(array_distinct(winners)) AS dst")
         .where("src != dst")
-        .groupBy("src", "dst")
-        .agg(*named(weight="count(*)"))
     )
     return page_rank(players, edges, steps, damping).withColumnRenamed("node", "player_id")

@@ -33,15 +33,21 @@ class PlayedBlock:
         columns = (self.games[name].to_numpy().tolist() for name in ("n_winners", "score", "k"))
         entry_elo, forecasts = [], []
         for first, last, n_winners, score, k in zip(bounds, bounds[1:], *columns):
-            table = players[first:last]
-            before = [elo[player] for player in table]
-            gap = sum(before[n_winners:]) / (len(table) - n_winners) - sum(before[:n_winners]) / n_winners
-            expected = 1 / (1 + 10 ** (gap / ELO_SCALE))
-            change = k * (score - expected)
-            for place, player in enumerate(table):
-                elo[player] += change if place < n_winners else -change
-            entry_elo += before
+            winners, losers = players[first : first + n_winners], players[first + n_winners : last]
+            winners_total = losers_total = 0.0
+            for player in winners:
+                entry_elo.append(elo[player])
+                winners_total += elo[player]
+            for player in losers:
+                entry_elo.append(elo[player])
+                losers_total += elo[player]
+            expected = 1.0 / (1.0 + 10.0 ** ((losers_total / len(losers) - winners_total / n_winners) / ELO_SCALE))
             forecasts.append(expected)
+            change = k * (score - expected)
+            for player in winners:
+                elo[player] += change
+            for player in losers:
+                elo[player] -= change
         return np.array(elo), np.array(entry_elo), np.array(forecasts)
 
     def players(self) -> dict:

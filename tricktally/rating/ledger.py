@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tricktally.functions.expressions import derive
+from tricktally.functions.expressions import derive, named
 from tricktally.rating.replay import Replay
 from tricktally.schemas import DOUBLE, INT, LONG, TEXT, declare
+from tricktally.sources.scratch import checkpoint
 from tricktally.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 # split_no is the last split that had been applied when the row was written, and is null for saved ratings.
 # Since it is stored with the ratings, the two can never disagree after a crash.
 LEDGER = declare(
@@ -31,18 +37,25 @@ class RatingLedger:
         return self.table.read(before).agg(F.max("split_no")).first()[0]
 
     def advance(self, step: int, games: DataFrame, last_split: int) -> None:
-        """Apply games that come after all earlier ones: update their known players and insert the new ones."""
-        if step in self.table.steps():
-            return
+        """Apply games that come after all earlier ones in one step: update known players and insert new ones."""
+        if step not in self.table.steps():
+            known = self.table.read()
+            played = derive(Replay(games, saved=known).ratings(), split_no=F.lit(last_split))
+            self.table.write(step, _on_top_of(known, derive(played, is_first="true")))
+
+    def advance_by_splits(self, games: DataFrame, splits: Sequence[int]) -> None:
+        """Like ``advance``, with a step for each of the ascending ``splits``. One replay serves them all."""
         known = self.table.read()
-        played = Replay(games, saved=known).ratings()
-        merged = played.join(known.selectExpr("player_id", "n_games AS known_games"), "player_id", "left")
-        self.table.write(
-            step,
-            derive(
-                merged,
-                n_games="n_games + coalesce(known_games, 0)",
-                split_no=F.lit(last_split),
-                inserted="known_games IS NULL",
-            ),
+        history = Replay(games.where(F.col("split_no").isin(*splits)), saved=known).history()
+        played = history.groupBy("split_no", "player_id").agg(
+            *named(elo="max_by(elo_after, game_no)", n_games="max(game_no)", is_first="min(game_no) = 1")
         )
+        standings = checkpoint(_on_top_of(known, played))
+        for step, split_no in enumerate(splits, start=self.table.next_step()):
+            self.table.write(step, standings.where(F.col("split_no") == split_no))
+            log.info("applied split %d", split_no)
+
+
+def _on_top_of(known: DataFrame, played: DataFrame) -> DataFrame:
+    merged = played.join(known.selectExpr("player_id", "n_games AS known_games"), "player_id", "left")
+    return derive(merged, n_games="n_games + coalesce(known_games, 0)", inserted="is_first AND known_games IS NULL")

@@ -1,4 +1,4 @@
-"""Game-by-game Elo without a serial pass over all games.
+"""Game-by-game Elo, with no task ever holding more than one block of games.
 
 Each game depends on the earlier games of its players, and the house bot ties nearly all games into one chain. So
 neither groups of players nor waves of independent games give any parallelism. Instead the work is parallel in time:
@@ -12,6 +12,8 @@ neither groups of players nor waves of independent games give any parallelism. I
 That state is the game-by-game result. After n sweeps the first n + 1 blocks are exact, so the loop always ends. But
 Elo forgets, so it usually ends after about thirty sweeps, however many blocks there are. The scheme is the parareal
 method of Lions, Maday and Turinici (2001) with a diagonal linear model as its coarse solver.
+
+With fewer blocks than that, sweeping would gain nothing, and the blocks are played in turn instead, each once.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tricktally import settings
 from tricktally.functions.elo import K_FACTOR, winners_score
 from tricktally.functions.expressions import derive, named
 from tricktally.games.results import ratable
+from tricktally.operators.lookup import lookup
 from tricktally.rating import block
 from tricktally.rating.block import PlayedBlock
 from tricktally.schemas import DOUBLE, LONG, RATINGS, TEXT, declare
@@ -41,8 +45,6 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(block)
 
 DELIVERY_ORDER = ("split_no", "game_id")
-BLOCK_GAMES_SETTING = "spark.tricktally.eloBlockGames"
-DEFAULT_BLOCK_GAMES = 250_000
 # Rating points by which two blocks may disagree: a few hundred times the rounding error of one update.
 TOLERANCE = 1e-10
 # Corrections are weighted by exp(damping so far); starting afresh at this much damping keeps that finite.
@@ -64,95 +66,130 @@ class Replay:
         league: Sequence[str] = (),
         k_factor: float | str = K_FACTOR,
     ):
+        spark = games.sparkSession
         self._league, self._order = list(league), list(order)
-        rows = ratable(games).select(
-            *league,
-            *order,
-            *named(
-                names="concat(winners, losers)", n_winners="size(winners)", score=winners_score(), k=f"double({k_factor})"
-            ),
+        self._saved = (empty(spark, RATINGS) if saved is None else saved).selectExpr("player_id", "elo AS saved_elo")
+        terms = named(
+            names="concat(winners, losers)", n_winners="size(winners)", score=winners_score(), k=f"double({k_factor})"
         )
-        self.blocks, self.n_blocks = _cut_into_blocks(rows, [*league, *order])
-        self._entering = self._first_guess(empty(games.sparkSession, RATINGS) if saved is None else saved)
+        rows = ratable(games).select(*league, *order, *terms)
+        self.blocks, self.n_blocks = _cut_into_blocks(rows, self._league, self._order)
         self.sweeps = 0
-        while self.sweeps < self.n_blocks - 1:
-            self._entering, found = measured_checkpoint(self._hand_over(), gap="max(abs(gap))")
-            self.sweeps += 1
-            log.info("sweep %d over %d blocks: largest gap %.3g", self.sweeps, self.n_blocks, found["gap"])
-            if found["gap"] <= TOLERANCE:
-                break
+        # A *stay* is what one player did in one block; ``entering`` is what the player brought into it.
+        if self.n_blocks > settings.ELO_BLOCKS_IN_TURN.get(spark):
+            self._entering, self._stays = self._play_in_sweeps()
+        else:
+            self._entering, self._stays = self._play_in_turn()
 
     def ratings(self) -> DataFrame:
         """Per league and player of an applied game: the final ``elo``, ``peak_elo`` and ``n_games``."""
-        return (
-            self._players()
-            .groupBy(*self._league, "player_id")
-            .agg(*named(elo="max_by(elo_out, block)", peak_elo="max(peak_elo)", n_games="sum(n_games)"))
-        )
+        return self._careers(self._stays)
 
     def history(self) -> DataFrame:
         """Per applied game and player: ``game_no`` from 1, the order columns, ``elo_before`` and ``elo_after``."""
         order = {name: self.blocks.schema[name].dataType for name in self._order}
         columns = {"player_id": TEXT, "game_no": LONG, **order, "elo_before": DOUBLE, "elo_after": DOUBLE}
-        return self._play(PlayedBlock.history, columns).drop("block")
+        return self._play(self.blocks, self._entering, PlayedBlock.history, columns).drop("block")
 
     def forecasts(self) -> DataFrame:
         """Per applied game: the winners' ``score``, and what the ratings before the game ``expected``."""
-        return self._play(PlayedBlock.forecasts, {"score": DOUBLE, "expected": DOUBLE}).drop("block")
-
-    def _players(self) -> DataFrame:
+        columns = {"score": DOUBLE, "expected": DOUBLE}
+        return self._play(self.blocks, self._entering, PlayedBlock.forecasts, columns).drop("block")
+
+    def _play_in_turn(self) -> tuple[DataFrame, DataFrame]:
+        games = self.blocks.where("block = 0")
+        entering = self._start_of(games)
+        stays = self._stays_in(games, entering)
+        for number in range(1, self.n_blocks):
+            games, earlier = self.blocks.where(F.col("block") == number), checkpoint(stays)
+            start = self._start_of(games, earlier)
+            entering = self._hand_over(earlier).drop("gap").unionByName(start)
+            stays = earlier.unionByName(self._stays_in(games, start))
+        return entering, stays
+
+    def _play_in_sweeps(self) -> tuple[DataFrame, DataFrame]:
+        entering, gap = self._start_of(self.blocks), math.inf
+        while self.sweeps < self.n_blocks - 1 and gap > TOLERANCE:
+            guess = self._hand_over(self._stays_in(self.blocks, entering))
+            entering, found = measured_checkpoint(guess, gap="max(abs(gap))")
+            self.sweeps, gap = self.sweeps + 1, found["gap"]
+            log.info("sweep %d over %d blocks: largest gap %.3g", self.sweeps, self.n_blocks, gap)
+        return entering, self._stays_in(self.blocks, entering)
+
+    def _careers(self, stays: DataFrame) -> DataFrame:
+        totals = named(elo="max_by(elo_out, block)", peak_elo="max(peak_elo)", n_games="sum(n_games)")
+        return stays.groupBy(*self._league, "player_id").agg(*totals)
+
+    def _start_of(self, games: DataFrame, earlier_stays: DataFrame | None = None) -> DataFrame:
+        """What the players of each block bring from earlier stays or else the saved ratings. New ones are left out."""
+        present = games.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
+        if earlier_stays is None:
+            known = derive(present.join(self._saved, "player_id"), elo="saved_elo", n_games="0L")
+        else:
+            known = present.join(self._careers(earlier_stays), [*self._league, "player_id"], "left")
+            known = derive(known.join(self._saved, "player_id", "left"), elo="coalesce(elo, saved_elo)")
+        return known.select(*present.columns, *named(elo_in="elo", elo_handed="elo", games_before="n_games"))
+
+    def _stays_in(self, games: DataFrame, entering: DataFrame) -> DataFrame:
         ratings = {"elo_in": DOUBLE, "elo_out": DOUBLE, "peak_elo": DOUBLE}
-        return self._play(PlayedBlock.players, {"player_id": TEXT, **ratings, "n_games": LONG, "damping": DOUBLE})
+        columns = {"player_id": TEXT, **ratings, "n_games": LONG, "damping": DOUBLE}
+        return self._play(games, entering, PlayedBlock.players, columns)
 
-    def _play(self, view: Callable[[PlayedBlock], dict], columns: dict[str, DataType]) -> DataFrame:
-        """Play all blocks in parallel from the current guess."""
+    def _play(
+        self, games: DataFrame, entering: DataFrame, view: Callable[[PlayedBlock], dict], columns: dict[str, DataType]
+    ) -> DataFrame:
+        """Play the blocks of ``games`` in parallel, and return a view of each."""
         keys, order = [*self._league, "block"], self._order
 
-        def play(key: tuple, games: pa.Table, entering: pa.Table) -> pa.Table:
-            result = pa.table(view(PlayedBlock(games, entering, order)))
+        def play(key: tuple, block_games: pa.Table, block_players: pa.Table) -> pa.Table:
+            result = pa.table(view(PlayedBlock(block_games, block_players, order)))
             for place, name in enumerate(keys):
                 result = result.add_column(place, name, pa.repeat(key[place], len(result)))
             return result
 
-        schema = declare({**{name: self.blocks.schema[name].dataType for name in keys}, **columns}).toNullable()
-        entering = self._entering.select(
+        schema = declare({**{name: games.schema[name].dataType for name in keys}, **columns}).toNullable()
+        # Both sides descend from the same games, so their keys need fresh names for Spark to tell them apart.
+        players = entering.select(
             *(F.col(name).alias(name) for name in keys), "player_id", "elo_in", "elo_handed", "games_before"
         )
-        return self.blocks.groupBy(*keys).cogroup(entering.groupBy(*keys)).applyInArrow(play, schema)
-
-    def _first_guess(self, saved: DataFrame) -> DataFrame:
-        """Every block starts from the saved ratings of its own players."""
-        present = self.blocks.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
-        known = present.join(saved.select("player_id", "elo"), "player_id")
-        return derive(known, elo_in="elo", elo_handed="elo", games_before="0L")
+        return games.groupBy(*keys).cogroup(players.groupBy(*keys)).applyInArrow(play, schema)
 
-    def _hand_over(self) -> DataFrame:
+    def _hand_over(self, stays: DataFrame) -> DataFrame:
         """The next guess. A player's window has one row per block, however many games the player has."""
         career = Window.partitionBy(*self._league, "player_id").orderBy("block")
         earlier = career.rowsBetween(Window.unboundedPreceding, -1)
         handed = derive(
-            self._players(),
+            stays,
             elo_handed=F.coalesce(F.lag("elo_out").over(career), "elo_in"),
             games_before=F.coalesce(F.sum("n_games").over(earlier), F.lit(0)),
             damped=F.coalesce(F.sum("damping").over(earlier), F.lit(0.0)),
         )
         handed = derive(
-            handed, gap="elo_handed - elo_in", span=f"floor(damped / {_DAMPING_SPAN})", weight=f"exp(damped % {_DAMPING_SPAN})"
+            handed,
+            gap="elo_handed - elo_in",
+            span=f"floor(damped / {_DAMPING_SPAN})",
+            weight=f"exp(damped % {_DAMPING_SPAN})",
         )
         in_span = Window.partitionBy(*self._league, "player_id", "span").orderBy("block")
         corrections = F.expr("sum(gap * weight)").over(in_span.rowsBetween(Window.unboundedPreceding, -1))
-        elo_in = F.col("elo_handed") + F.coalesce(corrections / F.col("weight"), F.lit(0.0))
-        return handed.select(*self._league, "block", "player_id", elo_in.alias("elo_in"), "elo_handed", "games_before", "gap")
+        guess = derive(handed, elo_in=F.col("elo_handed") + F.coalesce(corrections / F.col("weight"), F.lit(0.0)))
+        return guess.select(*self._league, "block", "player_id", "elo_in", "elo_handed", "games_before", "gap")
 
 
-def _cut_into_blocks(rows: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
-    """Add a ``block`` number that never falls along ``order``; also return the number of blocks."""
-    block_games = int(rows.sparkSession.conf.get(BLOCK_GAMES_SETTING, str(DEFAULT_BLOCK_GAMES)))
-    n_blocks = math.ceil(rows.count() / block_games)
-    if n_blocks <= 1:
+def _cut_into_blocks(rows: DataFrame, league: list[str], order: list[str]) -> tuple[DataFrame, int]:
+    """Add a ``block`` number that counts from 0 along each league's order; also return the most that a league has."""
+    block_games = settings.ELO_BLOCK_GAMES.get(rows.sparkSession)
+    total, largest = rows.groupBy(*league).count().agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= block_games:
         return rows.withColumn("block", F.lit(0)), 1
     # The row id lets the copies of one game spread over several blocks. It and the sampled block limits would
     # come out differently if they were computed again, so both are fixed by checkpoints.
     numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    ranged = numbered.repartitionByRange(n_blocks, *order, "_row")
-    return checkpoint(ranged.withColumn("block", F.spark_partition_id()).drop("_row")), n_blocks
+    ranged = numbered.repartitionByRange(math.ceil(total / block_games), *league, *order, "_row")
+    blocks = checkpoint(ranged.withColumn("block", F.spark_partition_id()).drop("_row"))
+    spans, found = measured_checkpoint(
+        blocks.groupBy(*league).agg(*named(_first="min(block)", _last="max(block)")), most="max(_last - _first) + 1"
+    )
+    if league:
+        blocks = derive(lookup(blocks, spans, league), block="block - _first").drop("_first", "_last")
+    return blocks, found["most"]

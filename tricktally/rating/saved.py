@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from tricktally.functions.elo import INITIAL_ELO, expected_score, stratum, winners_score
 from tricktally.functions.expressions import Expression, derive, named
 from tricktally.games.results import latest_results, ratable
-from tricktally.operators.lookup import lookup
+from tricktally.operators.lookup import lookup, lookup_computed
 from tricktally.operators.sequences import Sequences
 from tricktally.rating.elo import established
-from tricktally.sources.scratch import checkpoint
+from tricktally.sources.scratch import measured_checkpoint
 
 # A win is an upset if the ratings gave the winners less than this.
 UPSET_BELOW = 0.4
@@ -34,7 +34,7 @@ def rated_totals(df: DataFrame, ratings: DataFrame, by: Sequence[str], **measure
 
 
 def rated_games(games: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The newest result of each game that has two sides, with their mean ratings and the winners' ``expected`` score."""
+    """Each game's newest result, if it has two sides, with their mean ratings and the winners' ``expected`` score."""
     entries = ratable(latest_results(games)).selectExpr("*", "posexplode(concat(winners, losers)) AS (place, player)")
     elo = f"coalesce(elo, {INITIAL_ELO}D)"
     sides = (
@@ -84,11 +84,11 @@ def leaderboard(ratings: DataFrame, counts: DataFrame) -> DataFrame:
 
     Places come from a running count over the distinct ratings, so no task has to sort all players.
     """
-    players = checkpoint(established(ratings, counts))
-    total = players.count()
+    players, found = measured_checkpoint(established(ratings, counts), total="count(*)")
+    total = found["total"]
     ties = players.groupBy("elo").agg(*named(tied="count(*)"))
-    ranks = checkpoint(Sequences.by_quantiles(players, [], ["elo"]).scan(ties, sums={"below": "tied"}))
-    return lookup(players, ranks, "elo").select(
+    ranks = Sequences.by_quantiles(players, [], ["elo"]).scan(ties, sums={"below": "tied"})
+    return lookup_computed(players, ranks, "elo").select(
         *players.columns,
         *named(place=f"{total} - below - tied + 1", share_below=f"try_divide(below, {total})", stratum=stratum()),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tricktally.functions.elo import ELO_SCALE, INITIAL_ELO, winners_score
 from tricktally.functions.expressions import derive, named
 from tricktally.games.results import appearances, latest_results, ratable
-from tricktally.operators.lookup import Lookup
+from tricktally.operators.lookup import Lookup, lookup, measure
 from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint
 
 log = logging.getLogger(__name__)
@@ -30,50 +30,56 @@ def fit_player_strengths(games: DataFrame) -> DataFrame:
     gradient is a join and an aggregation. Steps are scaled per player by the curvature and sized by the rule of
     Barzilai and Borwein (1988), which needs two sums per step and no line search.
     """
-    with cached(_entries(games)) as entries:
-        players = entries.groupBy("player_id").agg(*named(n_games="count(*)", curvature="2 + sum(weight * weight) / 4"))
-        state = checkpoint(derive(players, strength="0D", gradient="0D"))
-        strengths = Lookup(entries, state.select("player_id", "strength"), "player_id")
-        step_size = 0.0
-        for step in range(MOST_STEPS):
-            state, found = measured_checkpoint(
-                _descend(state, strengths, step_size),
-                largest="coalesce(max(abs(gradient / curvature)), 0D)",
-                along="sum(moved * change)",
-                squared="sum(change * change / curvature)",
-            )
-            log.info("step %d: largest scaled gradient %.3g", step, found["largest"])
-            if found["largest"] <= TOLERANCE:
-                rating = f"{INITIAL_ELO}D + {ELO_SCALE / math.log(10)}D * strength"
-                return state.select("player_id", *named(rating=rating), "n_games")
-            proposed = found["along"] / found["squared"] if step else 1.0
-            step_size = min(proposed, _LONGEST_MOVE / found["largest"])
-    raise RuntimeError(f"strengths did not settle in {MOST_STEPS} steps")
+    entries = checkpoint(_entries(games))
+    # The loop joins on numbers, which is much faster than on names. The checkpoint fixes them.
+    totals = named(n_games="count(*)", curvature="2 + sum(weight * weight) / 4")
+    players = checkpoint(derive(entries.groupBy("player_id").agg(*totals), id="monotonically_increasing_id()"))
+    numbered = lookup(entries, players.select("player_id", "id"), "player_id").drop("player_id")
+    with cached(numbered.repartition("game_id").sortWithinPartitions("game_id")) as by_game:
+        fitted = _minimise(by_game, players.select("id", "curvature", *named(strength="0D", gradient="0D")))
+    rating = f"{INITIAL_ELO}D + {ELO_SCALE / math.log(10)}D * strength"
+    return players.join(fitted, "id").select("player_id", *named(rating=rating), "n_games")
 
 
 def _entries(games: DataFrame) -> DataFrame:
     """Per game and player, the ``weight`` of the player's strength in the winners' advantage."""
-    share = "size(filter({0}, name -> name = player_id)) / size({0})"
-    return appearances(ratable(latest_results(games)), "game_id", "winners", "losers", "draw").select(
-        "game_id", "player_id", *named(weight=f"{share.format('winners')} - {share.format('losers')}", score=winners_score())
+    weight = " - ".join(
+        f"(1 - size(array_remove({side}, player_id)) / size({side}))" for side in ("winners", "losers")
     )
+    listed = appearances(ratable(latest_results(games)), "game_id", "winners", "losers", "draw")
+    return listed.select("game_id", "player_id", *named(weight=weight, score=winners_score()))
+
+
+def _minimise(entries: DataFrame, state: DataFrame) -> DataFrame:
+    """The ``strength`` of each ``id`` at the minimum."""
+    strengths = Lookup(entries, "id", measure(state.select("id", "strength")))
+    step_size = 0.0
+    for step in range(MOST_STEPS):
+        state, found = measured_checkpoint(
+            _descend(state, strengths, step_size),
+            largest="coalesce(max(abs(gradient / curvature)), 0D)",
+            along="sum(moved * change)",
+            squared="sum(change * change / curvature)",
+        )
+        log.info("step %d: largest scaled gradient %.3g", step, found["largest"])
+        if found["largest"] <= TOLERANCE:
+            return state.select("id", "strength")
+        proposed = found["along"] / found["squared"] if step else 1.0
+        step_size = min(proposed, _LONGEST_MOVE / found["largest"])
+    raise RuntimeError(f"strengths did not settle in {MOST_STEPS} steps")
 
 
 def _descend(state: DataFrame, strengths: Lookup, step_size: float) -> DataFrame:
     """Move against the gradient, and compute the gradient there and its ``change``."""
-    moved = derive(state, moved=f"-{step_size!r}D * gradient / curvature")
-    moved = derive(moved, strength="strength + moved")
+    move = f"-{step_size!r}D * gradient / curvature"
+    moved = state.select("id", "curvature", "gradient", *named(moved=move, strength=f"strength + {move}"))
     advantage = F.expr("sum(weight * strength)").over(Window.partitionBy("game_id"))
     pulls = (
-        strengths.join(moved.select("player_id", "strength"))
+        strengths.join(moved.select("id", "strength"))
         .withColumn("advantage", advantage)
-        .selectExpr("player_id", "weight * (1 / (1 + exp(-advantage)) - score) AS pull")
-    )
-    return (
-        moved.unionByName(pulls, allowMissingColumns=True)
-        .groupBy("player_id")
-        .agg(
-            *named(**{name: f"max({name})" for name in ("n_games", "curvature", "strength", "moved")}),
-            *named(gradient="sum(pull) + 2 * max(strength)", change="sum(pull) + 2 * max(strength) - max(gradient)"),
-        )
+        .selectExpr("id", "weight * (1 / (1 + exp(-advantage)) - score) AS pull")
     )
+    # A union and one aggregation cost a shuffle less than joining the sums back to the state.
+    carried = {name: f"max({name})" for name in moved.columns[1:]}
+    sums = moved.unionByName(pulls, allowMissingColumns=True).groupBy("id").agg(*named(pull="sum(pull)", **carried))
+    return derive(sums, gradient="pull + 2 * strength", change="pull + 2 * strength - gradient")

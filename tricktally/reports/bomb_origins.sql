@@ -1,5 +1,6 @@
 -- Bombs before and after the exchange, against the logged flag.
-WITH deck AS (SELECT ['B', 'G', 'R', 'S'] AS suits, ['2', '3', '4', '5', '6', '7', '8', '9', '10', 'B', 'D', 'K', 'A'] AS ranks),
+WITH deck AS (SELECT ['B', 'G', 'R', 'S'] AS suits,
+                     ['2', '3', '4', '5', '6', '7', '8', '9', '10', 'B', 'D', 'K', 'A'] AS ranks),
 shapes AS (
     SELECT [[s || r FOR s IN suits] FOR r IN ranks]
            || flatten([[[s || r FOR r IN ranks[low:low + 4]] FOR low IN range(1, 10)] FOR s IN suits]) AS bombs

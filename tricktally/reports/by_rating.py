@@ -51,7 +51,9 @@ def rates_by_rating_at_the_time(rounds: DataFrame, games: DataFrame) -> DataFram
         # Hands sort before the ratings of the same game id, whose game_no starts at 1.
         .selectExpr("*", "-bigint(find_in_set(call_type, 'grand,small,none')) AS game_no")
     )
-    ratings = history.select("player_id", "game_id", "game_no", "elo_after")
+    # Only a player's first rating, and those that cross into another stratum, can change the answer.
+    crossings = history.where((history["game_no"] == 1) | (stratum("elo_after") != stratum("elo_before")))
+    ratings = crossings.select("player_id", "game_id", "game_no", "elo_after")
     timeline = checkpoint(hands.unionByName(ratings, allowMissingColumns=True))
     careers = Sequences.by_quantiles(timeline, ["player_id"], ["game_id", "game_no"])
     rated = careers.scan(timeline, latest={"elo": "elo_after"}).where("hands IS NOT NULL")

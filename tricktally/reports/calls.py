@@ -37,7 +37,8 @@ def call_payoff(rounds: DataFrame) -> DataFrame:
 def calls_by_score_gap(rounds: DataFrame) -> DataFrame:
     """Calls, their success and comebacks, by how far the player's team was ahead before the round."""
     games = Sequences.numbered(rounds, ["game_id"], "round")
-    played = derive(complete_rounds(rounds, "score", "out_pos", "gr_tichu", "tichu"), swing="bigint(score[0]) - score[1]")
+    played = complete_rounds(rounds, "score", "out_pos", "gr_tichu", "tichu")
+    played = derive(played, swing="bigint(score[0]) - score[1]")
     played = games.backwards().scan(games.scan(played, sums={"before": "swing"}), sums={"after": "swing"})
     seats = derive(each_seat(played), sign="if(seat % 2 = 0, 1, -1)")
     band = f"int(greatest(-{WIDEST_LEAD}, least({WIDEST_LEAD}, floor(sign * before / {LEAD_BAND}) * {LEAD_BAND})))"

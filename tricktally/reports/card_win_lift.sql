@@ -1,5 +1,7 @@
 -- Win rates with and without each card.
-WITH hands AS (SELECT out_pos, unnest(['first8', 'start']) AS stage, unnest([gr_cards, start_cards]) AS hand FROM rounds),
+WITH hands AS (
+    SELECT out_pos, unnest(['first8', 'start']) AS stage, unnest([gr_cards, start_cards]) AS hand FROM rounds
+),
 tests AS (
     SELECT stage, card, list_contains(hand, card) AS held, (out_pos = 1)::INT AS won
     FROM hands JOIN (SELECT DISTINCT stage, unnest(hand) AS card FROM hands) USING (stage)

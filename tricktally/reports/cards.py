@@ -21,17 +21,17 @@ def top_cards_report(rounds: DataFrame, places: int = TOP_CARDS) -> DataFrame:
                     'small', if(tichu = 1, start_cards, NULL),
                     'all', start_cards) AS (report, hand)"""
     )
-    counts = hands.selectExpr("report", "explode(hand) AS card").groupBy("report", "card").agg(*named(occurrences="count(*)"))
+    held = hands.selectExpr("report", "explode(hand) AS card")
+    counts = held.groupBy("report", "card").agg(*named(occurrences="count(*)"))
     place = F.row_number().over(Window.partitionBy("report").orderBy(F.desc("occurrences"), "card"))
     return counts.select("report", place.alias("place"), "card", "occurrences").where(F.col("place") <= places)
 
 
 def card_win_lift(rounds: DataFrame) -> DataFrame:
     """For each card in the first eight and in the starting hand, the win rate with it against that without it."""
+    hands = rounds.selectExpr("out_pos", "stack(2, 'first8', gr_cards, 'start', start_cards) AS (stage, hand)")
     # Every hand also holds the null card, whose counts are therefore the totals.
-    held = rounds.selectExpr("out_pos", "stack(2, 'first8', gr_cards, 'start', start_cards) AS (stage, hand)").selectExpr(
-        "out_pos", "stage", "explode(array_append(array_distinct(hand), string(NULL))) AS card"
-    )
+    held = hands.selectExpr("out_pos", "stage", "explode(array_append(array_distinct(hand), string(NULL))) AS card")
     counts = held.groupBy("stage", "card").agg(*named(hands="count(*)", wins="count_if(out_pos = 1)"))
     stage = Window.partitionBy("stage")
     counts = derive(counts, all_hands=F.max("hands").over(stage), all_wins=F.max("wins").over(stage))

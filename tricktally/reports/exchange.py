@@ -52,7 +52,7 @@ def bomb_origins(rounds: DataFrame) -> DataFrame:
         rounds,
         "bomb_received",
         "out_pos",
-        dealt=card_mask("concat(gr_cards, extra_cards)"),
+        dealt=card_mask("gr_cards", "extra_cards"),
         start=card_mask("start_cards"),
     )
     counts = masks.groupBy(*named(dealt_bomb=holds_bomb("dealt"), start_bomb=holds_bomb("start")), "bomb_received").agg(

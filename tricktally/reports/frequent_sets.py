@@ -29,7 +29,9 @@ MIN_HANDS = 5
 _RESULT = declare({"card_set": TEXT, "n_cards": INT, "hands": LONG, "support": DOUBLE})
 
 
-def frequent_winning_sets(rounds: DataFrame, min_support: Fraction = MIN_SUPPORT, min_hands: int = MIN_HANDS) -> DataFrame:
+def frequent_winning_sets(
+    rounds: DataFrame, min_support: Fraction = MIN_SUPPORT, min_hands: int = MIN_HANDS
+) -> DataFrame:
     """Every set of cards that is in enough of the starting hands that went out first, with its count and share."""
     winning = distinct_seats(rounds.where("out_pos = 1"), hand="array_distinct(start_cards)").select("hand")
     with cached(winning) as hands:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricktally.functions import cards
-from tricktally.functions.cards import DOG, card_mask, count_in_mask, count_of, longest_run
+from tricktally.functions.cards import DOG, card_mask, count_in_mask, longest_run, mask_of, ranks_held
 from tricktally.functions.expressions import derive, named, quoted
 from tricktally.operators.rates import Rate, conditional_rates
 from tricktally.operators.seats import distinct_seats
@@ -27,7 +27,7 @@ _DOG_TESTS = {
 
 
 def report_rates() -> list[Rate]:
-    """The 32 rates of the report, as conditions on the columns of ``hand_facts``. A win is going out first."""
+    """The 32 rates of the report, as conditions on the facts about a hand. A win is going out first."""
 
     def rate(section: str, test: str, among: str, counted: str) -> Rate:
         return Rate({"section": section, "hand_test": test}, among, counted)
@@ -53,43 +53,24 @@ def report_rates() -> list[Rate]:
     ]
 
 
-def hand_facts(rounds: DataFrame) -> DataFrame:
-    """Each row of rounds reduced to its ``player`` and the yes-or-no facts that the report asks about."""
-    notable = cards.card_list(cards.TOP8 + cards.KINGS)
-    rows = derive(rounds, notable=notable)
-    rows = derive(rows, **{hand: f"array_intersect({column}, notable)" for hand, column in _HANDS.items()})
-    facts = {
-        "won": "out_pos = 1",
-        "grand": "gr_tichu = 1",
-        "small": "tichu = 1",
-        "bomb": "bomb_received = 1",
-        "dog_first8": f"array_contains(first8, '{DOG}')",
-        "dog_extra": f"array_contains(extra_cards, '{DOG}')",
-        "dog_start": f"array_contains(start, '{DOG}')",
-        "dog_to_partner": f"deal_middle = '{DOG}'",
-    }
-    for hand in _HANDS:
-        top10 = count_of(hand, cards.TOP10) >= STRONG_HAND
-        facts[f"{hand}_dragon_phoenix"] = count_of(hand, cards.DRAGON_PHOENIX) == 2
-        facts[f"{hand}_top8"] = count_of(hand, cards.TOP8) >= STRONG_HAND
-        facts[f"{hand}_top10"] = top10
-        facts[f"{hand}_top10_two_kings"] = top10 & (count_of(hand, cards.KINGS) <= 2)
-    return rows.select("player", *named(**facts))
-
-
 def full_report(rounds: DataFrame, ratings: DataFrame) -> DataFrame:
-    """All 32 win and call rates for low-rated, high-rated and all players: always 96 rows, from one scan."""
-    hands = hand_facts(rounds)
-    facts = hands.columns[1:]
+    """All 32 win and call rates for low-rated, high-rated and all players: always 96 rows, from one scan.
+
+    Each hand is reduced to a *pattern* with one bit per fact, and the rates are read off the counts of patterns.
+    """
+    facts = _hand_facts()
+    masks = derive(rounds, **{hand: card_mask(column) for hand, column in _HANDS.items()})
+    hands = derive(masks, pattern=" | ".join(f"if({fact}, {1 << bit}, 0)" for bit, fact in enumerate(facts.values())))
+    every_stratum = rounds.sparkSession.sql(f"SELECT explode(array({quoted(STRATA)})), 0, 0L")
     patterns = (
-        rated_totals(hands, ratings, facts, hands="count(*)")
-        .selectExpr("explode(array(stratum, 'all')) AS stratum", *facts, "hands")
+        rated_totals(hands, ratings, ["pattern"], hands="count(*)")
+        .selectExpr("explode(array(stratum, 'all')) AS stratum", "pattern", "hands")
         .where(f"stratum IN ({quoted(STRATA)})")
-        .groupBy("stratum", *facts)
+        .union(every_stratum)
+        .groupBy("stratum", "pattern")
         .agg(*named(hands="sum(hands)"))
     )
-    every_stratum = rounds.sparkSession.sql(f"SELECT explode(array({quoted(STRATA)})) AS stratum, 0L AS hands")
-    patterns = patterns.unionByName(every_stratum, allowMissingColumns=True)
+    patterns = derive(patterns, **{name: f"bit_get(pattern, {bit}) = 1" for bit, name in enumerate(facts)})
     return conditional_rates(patterns, report_rates(), by=["stratum"], weight="hands")
 
 
@@ -101,7 +82,7 @@ def hand_strength(rounds: DataFrame) -> DataFrame:
     stages = masks.selectExpr(
         *SEAT_KEY, "stack(3, 'first8', first8, 'dealt', first8 | extra, 'start', start) AS (stage, hand)"
     )
-    return stages.select(
+    return derive(stages, ranks=ranks_held("hand")).select(
         *SEAT_KEY,
         "stage",
         *named(
@@ -110,6 +91,31 @@ def hand_strength(rounds: DataFrame) -> DataFrame:
             n_top10=count_in_mask("hand", cards.TOP10),
             n_kings=count_in_mask("hand", cards.KINGS),
             dragon_phoenix=count_in_mask("hand", cards.DRAGON_PHOENIX) == 2,
-            longest_run=longest_run("hand"),
+            longest_run=longest_run("ranks"),
         ),
     )
+
+
+def _hand_facts() -> dict[str, str]:
+    """What the report asks about a row of rounds that has the masks ``first8`` and ``start``."""
+
+    def held(hand: str, wanted: tuple[str, ...]) -> str:
+        return f"bit_count({hand} & {mask_of(wanted)}L)"
+
+    facts = {
+        "won": "out_pos = 1",
+        "grand": "gr_tichu = 1",
+        "small": "tichu = 1",
+        "bomb": "bomb_received = 1",
+        # Only Grand callers are asked about the Dog, which spares the search for everyone else.
+        "dog_extra": f"gr_tichu = 1 AND array_contains(extra_cards, '{DOG}')",
+        "dog_to_partner": f"gr_tichu = 1 AND deal_middle = '{DOG}'",
+    }
+    for hand in _HANDS:
+        top10 = f"{held(hand, cards.TOP10)} >= {STRONG_HAND}"
+        facts[f"dog_{hand}"] = f"gr_tichu = 1 AND {held(hand, (DOG,))} = 1"
+        facts[f"{hand}_dragon_phoenix"] = f"{held(hand, cards.DRAGON_PHOENIX)} = 2"
+        facts[f"{hand}_top8"] = f"{held(hand, cards.TOP8)} >= {STRONG_HAND}"
+        facts[f"{hand}_top10"] = top10
+        facts[f"{hand}_top10_two_kings"] = f"{top10} AND {held(hand, cards.KINGS)} <= 2"
+    return facts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import SPECIAL_CARDS, card_bit, card_list, card_mask, mask_of
+from tricktally.functions.cards import SPECIAL_CARDS, card_bit, card_mask, mask_of
 from tricktally.functions.elo import stratum
 from tricktally.functions.expressions import derive, named, quoted
 from tricktally.operators.rates import share_of
@@ -59,12 +59,13 @@ def special_cards_report(rounds: DataFrame, ratings: DataFrame, whole_round: boo
 
 def special_card_routes(rounds: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per stratum, special card and route (left, middle, right or kept): how the holder and their team fare."""
-    dealt_specials = F.array_intersect(F.concat("gr_cards", "extra_cards"), card_list(SPECIAL_CARDS))
+    dealt = card_mask("gr_cards", "extra_cards")
     gives = {f"to_{route}": card_bit(f"deal_{route}") for route in ("left", "middle", "right")}
-    rows = rounds.select(*SEAT_KEY, "player", "score", "out_pos", *named(dealt=card_mask(dealt_specials), **gives))
+    rows = rounds.select(*SEAT_KEY, "player", "score", "out_pos", *named(dealt=dealt, **gives))
     seats = each_seat(complete_rounds(with_rating(rows, ratings), "score", "out_pos", "elo", "dealt", *gives))
     each_card = ", ".join(f"'{card}', {mask_of([card])}L" for card in SPECIAL_CARDS)
-    cases = seats.selectExpr("*", f"stack({len(SPECIAL_CARDS)}, {each_card}) AS (card, bit)").where("dealt[seat] & bit != 0")
+    cases = seats.selectExpr("*", f"stack({len(SPECIAL_CARDS)}, {each_card}) AS (card, bit)")
+    cases = cases.where("dealt[seat] & bit != 0")
     route = """CASE bit WHEN to_left[seat] THEN 'left' WHEN to_middle[seat] THEN 'middle'
                         WHEN to_right[seat] THEN 'right' ELSE 'kept' END"""
     counts = cases.groupBy(*named(stratum=stratum("elo[seat]"), card="card", route=route)).agg(

@@ -1,7 +1,8 @@
 -- Wished ranks and whom they hit.
 WITH seats AS (SELECT DISTINCT * FROM rounds),
 wishes AS (
-    SELECT *, if(regexp_full_match(trim(wish, ' '), '[2-9BDKAbdka]|10'), upper(trim(wish, ' ')), 'other') AS wished_rank,
+    SELECT *,
+           if(regexp_full_match(trim(wish, ' '), '[2-9BDKAbdka]|10'), upper(trim(wish, ' ')), 'other') AS wished_rank,
            [suit || wished_rank FOR suit IN ['B', 'G', 'R', 'S'] IF wished_rank <> 'other'] AS wanted
     FROM seats
     WHERE wish IS NOT NULL

@@ -121,7 +121,8 @@ def check_required(df: DataFrame, schema: StructType) -> None:
     required = [field.name for field in schema if not field.nullable]
     faulty = df.select(*required).where(" OR ".join(f"`{name}` IS NULL" for name in required)).first()
     if faulty is not None:
-        raise SchemaError("; ".join(f"required column {name} holds a null" for name in required if faulty[name] is None))
+        nulls = (name for name in required if faulty[name] is None)
+        raise SchemaError("; ".join(f"required column {name} holds a null" for name in nulls))
 
 
 def enforce(df: DataFrame, schema: StructType, unless: str = "false") -> DataFrame:

@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Logs are tiny files and card tables compress very well, so a few megabytes are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Lets an ingest task write to the folders of its splits directly instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Iterative jobs checkpoint every step; let Spark drop the steps that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.

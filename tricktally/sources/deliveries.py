@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tricktally import schemas
 from tricktally.sources import files
-from tricktally.sources.tables import empty, small_table
+from tricktally.sources.tables import empty, save, small_table
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,9 @@ class Deliveries:
         return small_table(self.games.sparkSession, self.skipped.items(), _SKIPPED)
 
 
-def write_deliveries(games: DataFrame, folder: str) -> None:
+def write_deliveries(games: DataFrame, folder: str) -> DataFrame:
     """Store games as one dataset per split, in place of earlier output. A large split is written by many tasks."""
-    games.hint("rebalance", "split_no").write.parquet(folder, mode="overwrite", partitionBy="split_no")
+    return save(games.hint("rebalance", "split_no"), folder, partition_by=["split_no"])
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
@@ -43,36 +43,32 @@ def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
 
     A dataset counts whole or not at all, since half a split would give ratings that look right and are not.
     """
-    if files.is_file(spark, folder):
-        base, paths = None, [folder]
-    elif files.exists(spark, folder):
-        base, paths = folder, [files.join(folder, name) for name in files.children(spark, folder)]
-    else:
+    if not files.exists(spark, folder):
         raise FileNotFoundError(f"no game results at {folder}")
-    skipped = _find_damaged(spark, base, paths)
+    names = files.children(spark, folder)
+    # Folders named split_no=N take their split from the name, which Spark reads only from a set of such folders.
+    named_splits = [files.join(folder, name) for name in names if name.startswith("split_no=")]
+    others = [files.join(folder, name) for name in names if not name.startswith("split_no=")]
+    groups = [
+        (spark.read.schema(schemas.GAMES).option("basePath", folder), named_splits),
+        (spark.read.schema(schemas.GAMES), [folder] if files.is_file(spark, folder) else others),
+    ]
+    games, skipped = empty(spark, schemas.GAMES), {}
+    for reader, paths in groups:
+        skipped |= _find_damaged(reader, paths)
+        if sound := [path for path in paths if path not in skipped]:
+            games = games.unionByName(reader.parquet(*sound))
     for path, reason in skipped.items():
         log.warning("skipping %s: %s", path, reason)
-    return Deliveries(_read(spark, base, [path for path in paths if path not in skipped]), skipped)
-
-
-def _read(spark: SparkSession, base: str | None, paths: list[str]) -> DataFrame:
-    """Folders named ``split_no=N`` take their split from the name, which Spark reads only from a uniform set."""
-    named_splits = [path for path in paths if path.rpartition("/")[2].startswith("split_no=")]
-    others = sorted(set(paths) - set(named_splits))
-    games = empty(spark, schemas.GAMES)
-    if named_splits:
-        games = games.unionByName(spark.read.schema(schemas.GAMES).option("basePath", base).parquet(*named_splits))
-    if others:
-        games = games.unionByName(spark.read.schema(schemas.GAMES).parquet(*others))
-    return games
+    return Deliveries(games, skipped)
 
 
-def _find_damaged(spark: SparkSession, base: str | None, paths: list[str]) -> dict[str, str]:
+def _find_damaged(reader: DataFrameReader, paths: list[str]) -> dict[str, str]:
     """Scan the datasets together, and halve the list only if that fails: sound data is checked in one job."""
     if not paths:
         return {}
     try:
-        schemas.enforce(_read(spark, base, paths), schemas.GAMES).write.format("noop").mode("overwrite").save()
+        schemas.enforce(reader.parquet(*paths), schemas.GAMES).write.format("noop").mode("overwrite").save()
     except (Py4JJavaError, PySparkException) as error:
         reason = next((reason for condition, reason in _DAMAGE.items() if condition in str(error)), None)
         if reason is None:
@@ -82,4 +78,4 @@ def _find_damaged(spark: SparkSession, base: str | None, paths: list[str]) -> di
     if len(paths) == 1:
         return {paths[0]: reason}
     middle = len(paths) // 2
-    return _find_damaged(spark, base, paths[:middle]) | _find_damaged(spark, base, paths[middle:])
+    return _find_damaged(reader, paths[:middle]) | _find_damaged(reader, paths[middle:])

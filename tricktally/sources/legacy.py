@@ -1,4 +1,4 @@
-"""Round datasets in the two legacy layouts, whose column names have hyphens."""
+"""Datasets in the legacy layouts, whose column names have hyphens and whose game ids are integers or text."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tricktally import schemas
+from tricktally.functions.expressions import derive
 
 # Legacy column names of the round table, in stored order, with their current names.
 ROUND_NAMES = {
@@ -37,19 +39,38 @@ def read_rounds(spark: SparkSession, path: str) -> DataFrame:
     The stored schema tells the layouts apart: integer game ids become bigint and text ids stay text.
     Raises ``SchemaError`` for a dataset that fits none of them.
     """
-    rounds = spark.read.parquet(path).withColumnsRenamed(ROUND_NAMES)
-    id_type = dict(rounds.dtypes).get("game_id")
-    if id_type == "int":
-        rounds = rounds.withColumn("game_id", F.col("game_id").cast("bigint"))
-    schema = schemas.TEXT_ID_ROUNDS if id_type == "string" else schemas.ROUNDS
-    try:
-        schemas.check_columns(rounds, schema)
-    except schemas.SchemaError as error:
-        raise schemas.SchemaError(f"{path} is no round dataset: {error}") from None
-    return rounds.select(*schema.names)
+    rounds = _read_renamed(spark, path)
+    has_text_ids = ("game_id", "string") in rounds.dtypes
+    return _declared_columns(rounds, schemas.TEXT_ID_ROUNDS if has_text_ids else schemas.ROUNDS, path)
 
 
 def unify_rounds(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All rows of several round datasets as one table with text game ids."""
-    parts = [read_rounds(spark, path).withColumn("game_id", F.col("game_id").cast("string")) for path in paths]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.union, (derive(read_rounds(spark, path), game_id="string(game_id)") for path in paths))
+
+
+def unify_turns(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """All rows of several turn datasets as one table of ``schemas.TURNS``."""
+    datasets = (_declared_columns(_read_renamed(spark, path), schemas.TURNS, path) for path in paths)
+    return reduce(DataFrame.union, datasets)
+
+
+def unify_games(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Datasets of bare outcomes as ``schemas.GAMES``: each is a split, numbered from 1 in the order given."""
+    datasets = (_declared_columns(_read_renamed(spark, path), schemas.OUTCOMES, path) for path in paths)
+    splits = (outcomes.withColumn("split_no", F.lit(number)) for number, outcomes in enumerate(datasets, start=1))
+    return derive(reduce(DataFrame.union, splits), played_at="CAST(NULL AS timestamp_ntz)")
+
+
+def _read_renamed(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.parquet(path)
+    renamed = stored.toDF(*(ROUND_NAMES.get(name, name.replace("-", "_")) for name in stored.columns))
+    return derive(renamed, game_id="bigint(game_id)") if ("game_id", "int") in renamed.dtypes else renamed
+
+
+def _declared_columns(df: DataFrame, schema: StructType, path: str) -> DataFrame:
+    try:
+        schemas.check_columns(df, schema)
+    except schemas.SchemaError as error:
+        raise schemas.SchemaError(f"{path}: {error}") from None
+    return df.select(*schema.names)

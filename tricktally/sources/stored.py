@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tricktally.operators.lookup import lookup, lookup_computed
 from tricktally.sources import files
+from tricktally.sources.scratch import measured_checkpoint
 from tricktally.sources.tables import empty
 
 _FULL, _CHANGES = "full", "changes"
@@ -47,8 +49,11 @@ class StoredTable:
 
     def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """``read``, for the rows that agree with a row of ``wanted`` in all of its columns."""
-        near = self._near(wanted, before)
-        return near.join(wanted.distinct(), wanted.columns, "left_semi").select(*self.schema.names)
+        live = self._live(before)
+        if not live:
+            return empty(self.spark, self.schema)
+        near, keys = self._near(live, wanted)
+        return lookup(near, keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def written(self, step: int | None = None) -> DataFrame:
         """The rows that one finished step wrote, or all steps, whether or not they were replaced since."""
@@ -71,28 +76,30 @@ class StoredTable:
             content = content.unionByName(gone, allowMissingColumns=True)
         kind = _FULL if self.key and (not live or len(live) > self.steps_between_copies) else _CHANGES
         if kind == _FULL:
-            kept = self._rows(live).join(content.select(*self.key).distinct(), list(self.key), "left_anti")
-            kept = kept.withColumn("_removed", F.lit(False))
-            content = content.where("NOT _removed").unionByName(kept, allowMissingColumns=True)
+            replaced, content = content.select(*self.key).distinct(), content.where("NOT _removed")
+            if live:
+                kept = lookup_computed(self._rows(live), replaced, self.key, "left_anti")
+                content = content.unionByName(kept.withColumn("_removed", F.lit(False)), allowMissingColumns=True)
         content.write.parquet(self._folder(step, kind), mode="overwrite")
 
     def add_unseen(self, step: int, rows: DataFrame) -> DataFrame:
         """Treat the table as a set: append those distinct rows that it lacks, and return them."""
-        offered = rows.select(*self.schema.names).distinct()
-        self.write(step, offered.join(self._near(offered, step), self.schema.names, "left_anti"))
+        offered, live = rows.select(*self.schema.names), self._live(step)
+        if live:
+            near, distinct = self._near(live, offered)
+            self.write(step, distinct.join(near, self.schema.names, "left_anti"))
+        else:
+            self.write(step, offered.distinct())
         return self.written(step)
 
-    def _near(self, wanted: DataFrame, before: int | None) -> DataFrame:
-        """The rows within the range of the first column of ``wanted``.
+    def _near(self, live: list[tuple[int, str]], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows within the range of the first column of ``wanted``, and the distinct wanted rows.
 
         Game ids and dates rise with time, so Parquet's statistics let the scan skip most older folders.
         """
-        live = self._live(before)
-        if not live:
-            return empty(self.spark, self.schema)
         leading = wanted.columns[0]
-        lowest, highest = wanted.agg(F.min(leading), F.max(leading)).first()
-        return self._rows(live).where(F.col(leading).between(lowest, highest))
+        distinct, found = measured_checkpoint(wanted.distinct(), lowest=f"min({leading})", highest=f"max({leading})")
+        return self._rows(live).where(F.col(leading).between(found["lowest"], found["highest"])), distinct
 
     def _rows(self, live: list[tuple[int, str]]) -> DataFrame:
         if not live:
@@ -104,7 +111,7 @@ class StoredTable:
         newest = changes.groupBy(*key).agg(F.max("_step").alias("_step"))
         if len(live) > 2:
             changes = changes.join(newest, [*key, "_step"], "left_semi")
-        untouched = self._scan(live[:1]).join(newest.select(*key), key, "left_anti")
+        untouched = lookup_computed(self._scan(live[:1]), newest.select(*key), key, "left_anti")
         return untouched.unionByName(changes.where("NOT _removed")).select(*self.schema.names)
 
     def _scan(self, folders: list[tuple[int, str]]) -> DataFrame:

@@ -26,7 +26,9 @@ _APPEARANCES = declare({"game_id": LONG, "player_id": TEXT, "played_at": TIME})
 _SESSIONS = declare({"player_id": TEXT, "started_at": TIME, "ended_at": TIME, "n_games": LONG})
 
 
-def keep_ratings(spark: SparkSession, games: str, output: str, saved: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def keep_ratings(
+    spark: SparkSession, games: str, output: str, saved: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep Elo ratings in ``output``/ratings as splits arrive, starting from ``saved``; return them.
 
     Splits must arrive whole and in ascending order. One that does not stops the stream, since ratings depend on

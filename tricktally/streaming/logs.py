@@ -9,8 +9,9 @@ from tricktally import schemas
 from tricktally.functions.expressions import named
 from tricktally.ingest.cutting import rounds_of_logs
 from tricktally.ingest.rounds import parse_rounds
-from tricktally.ingest.turns import parse_turns
+from tricktally.ingest.turns import judge_turns, parse_turns
 from tricktally.ingest.verdicts import Ingested, accepted, storable
+from tricktally.operators.lookup import lookup_computed
 from tricktally.sources import files
 from tricktally.sources.scratch import checkpoint
 from tricktally.sources.stored import StoredTable
@@ -42,9 +43,7 @@ def keep_turns(spark: SparkSession, logs: str, output: str, raw_files: bool = Fa
     quarantine = StoredTable(spark, files.join(output, "quarantine"), schemas.QUARANTINE)
 
     def apply(batch: DataFrame, step: int) -> None:
-        parsed = parse_turns(rounds_of_logs(batch))
-        # This pass only judges the rounds. Catalyst prunes the hands from it, which are most of the work.
-        judged = checkpoint(parsed.where("turn IS NULL OR turn = 0").select(*_SOURCE_FILES.names, "round", "reason", "text"))
+        judged = checkpoint(judge_turns(rounds_of_logs(batch)))
         quarantine.write(step, judged.where("reason IS NOT NULL"))
 
         offered = judged.where("reason IS NULL").selectExpr(*_SOURCE_FILES.names, "true AS is_new")
@@ -52,8 +51,9 @@ def keep_turns(spark: SparkSession, logs: str, output: str, raw_files: bool = Fa
         newest = offered.union(known).groupBy("game_id").agg(*named(file="max(struct(modified_at, file_path, is_new))"))
         sources.write(step, newest.select("game_id", "file.*").where("is_new"))
 
-        winning = rounds_of_logs(batch).join(sources.written(step).select("file_path"), "file_path", "left_semi")
-        turns.write(step, schemas.enforce(accepted(parse_turns(winning)), schemas.TURNS))
+        outdated = offered.select("file_path").subtract(sources.written(step).select("file_path"))
+        current = parse_turns(rounds_of_logs(lookup_computed(batch, outdated, "file_path", "left_anti")))
+        turns.write(step, schemas.enforce(accepted(current), schemas.TURNS))
 
     run(log_feed(spark, logs, raw_files, pace), output, pace, apply)
     return turns.read()

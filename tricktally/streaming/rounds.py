@@ -68,12 +68,18 @@ def keep_seat_activity(spark: SparkSession, turns: str, rounds: str, output: str
         arrived = events.written(step)
         whole_seats = arrived.union(events.rows_of(arrived.select(*SEAT_KEY), before=step)).distinct()
         seats = whole_seats.groupBy(*SEAT_KEY).agg(
-            *named(**{name: f"max({name})" for name in _RESULT}),
-            *named(plays="count(n_cards)", passes="count(turn) - count(n_cards)", cards_put="coalesce(sum(n_cards), 0)"),
+            *named(
+                **{name: f"max({name})" for name in _RESULT},
+                plays="count(n_cards)",
+                passes="count(turn) - count(n_cards)",
+                cards_put="coalesce(sum(n_cards), 0)",
+            )
         )
         activity.write(step, seats.where("player IS NOT NULL AND plays + passes > 0"))
 
-    moves = table_feed(spark, turns, schemas.TURNS, pace).selectExpr(*SEAT_KEY, "turn", "array_size(cards_played) AS n_cards")
+    moves = table_feed(spark, turns, schemas.TURNS, pace).selectExpr(
+        *SEAT_KEY, "turn", "array_size(cards_played) AS n_cards"
+    )
     results = table_feed(spark, rounds, schemas.ROUNDS, pace).select(*SEAT_KEY, *_RESULT)
     run(results.unionByName(moves, allowMissingColumns=True), output, pace, apply)
     return activity.read()
