@@ -119,13 +119,18 @@ def card_mask(*lists: str) -> Column:
     return F.expr(" | ".join(map(mask, lists)))
 
 
-def count_in_mask(mask: str, cards: Iterable[str]) -> Column:
-    """How many of ``cards`` the mask column holds."""
-    return F.expr(f"bit_count({mask} & {mask_of(cards)}L)")
+def count_in_mask(mask: str, cards: Iterable[str]) -> str:
+    """SQL for how many of ``cards`` a mask holds."""
+    return f"bit_count({mask} & {mask_of(cards)}L)"
 
 
-def ranks_held(mask: str, times: int = 1) -> Column:
-    """The ranks of which the mask column holds at least ``times`` suits, as 13 bits; bit 0 is the two."""
+def holds_any(mask: str, *cards: str) -> str:
+    """SQL for whether a mask holds one of the cards."""
+    return f"({mask} & {mask_of(cards)}L != 0)"
+
+
+def ranks_held(mask: str, times: int = 1) -> str:
+    """SQL for the ranks of which a mask holds at least ``times`` suits, as 13 bits; bit 0 is the two."""
     a, b, c, d = (f"shiftright({mask}, {suit * len(RANKS)})" for suit in range(len(SUITS)))
     at_least = {
         1: f"{a} | {b} | {c} | {d}",
@@ -133,24 +138,28 @@ def ranks_held(mask: str, times: int = 1) -> Column:
         3: f"({a} & {b} & ({c} | {d})) | ({c} & {d} & ({a} | {b}))",
         4: f"{a} & {b} & {c} & {d}",
     }
-    return F.expr(f"({at_least[times]}) & {ALL_RANKS}")
+    return f"(({at_least[times]}) & {ALL_RANKS})"
 
 
-def rank_sets(mask: str, prefix: str) -> dict[str, Column]:
+def rank_sets(mask: str, prefix: str) -> dict[str, str]:
     """``ranks_held`` once, twice, three and four times, named ``prefix``_1 to ``prefix``_4."""
     return {f"{prefix}_{times}": ranks_held(mask, times) for times in (1, 2, 3, 4)}
 
 
-def holds_bomb(mask: str) -> Column:
-    """Whether the mask column holds four of a rank, or five consecutive ranks of one suit."""
-    run_starts = mask_of(suit + rank for suit in SUITS for rank in RANKS[: 1 - SHORTEST_STRAIGHT])
-    run = " & ".join(f"shiftright({mask}, {step})" for step in range(SHORTEST_STRAIGHT))
-    return (ranks_held(mask, 4) != 0) | F.expr(f"({run} & {run_starts}L) != 0")
+def straight_starts(bits: str) -> str:
+    """SQL for those of the bits that start a run long enough for a straight."""
+    return f"({' & '.join(f'shiftright({bits}, {step})' for step in range(SHORTEST_STRAIGHT))})"
+
+
+def holds_bomb(mask: str) -> str:
+    """SQL for whether a mask holds four of a rank, or five consecutive ranks of one suit."""
+    within_one_suit = (suit + rank for suit in SUITS for rank in RANKS[: 1 - SHORTEST_STRAIGHT])
+    return f"({ranks_held(mask, 4)} != 0 OR {holds_any(straight_starts(mask), *within_one_suit)})"
 
 
-def longest_run(ranks: str) -> Column:
-    """The most consecutive ranks in a column of ``ranks_held``. Adding a rank's bit clears the run that it starts."""
-    return F.expr(f"greatest({', '.join(f'bit_count({ranks} & ~({ranks} + {1 << n}))' for n in range(len(RANKS)))})")
+def longest_run(ranks: str) -> str:
+    """SQL for the most consecutive ranks in a column of ``ranks_held``. Adding a bit clears the run that it starts."""
+    return f"greatest({', '.join(f'bit_count({ranks} & ~({ranks} + {1 << n}))' for n in range(len(RANKS)))})"
 
 
 def _position(card: str) -> str:

@@ -15,7 +15,8 @@ from tricktally.operators.parallelism import spread
 WHOLE_FILE = -1
 
 _STORAGE_ORDER = ("split_no", "file_path", "game_id", "round")
-_WITHOUT_NULS = "replace(log_text, chr(0), '')"
+# Looking for a NUL is many times faster than replacing none.
+_WITHOUT_NULS = "if(contains(log_text, chr(0)), replace(log_text, chr(0)), log_text)"
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 
 

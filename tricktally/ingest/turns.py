@@ -2,7 +2,7 @@
 
 A turn depends on the moves before it, but a window over them would shuffle and sort the largest table there is.
 Instead each round gets an *outline* with one character per move: the seat's digit for a play, '-' for a pass, 'T'
-for a small call and 'D' for the gift of the Dragon's trick. Every turn reads its past from the start of the outline.
+for a small call and 'D' for the gift of the Dragon's trick. Running counts along it tell each turn its past.
 """
 
 from __future__ import annotations
@@ -34,22 +34,21 @@ def parse_turns(round_texts: DataFrame, gift_on_dragon_turn: bool = False) -> Da
     lost when the Dragon ends the round. ``gift_on_dragon_turn`` notes it on the Dragon's own turn instead.
     """
     rounds = _with_outline(_with_plays(with_exchange(with_deal(_with_fault(round_texts)))))
-    moves = rounds.selectExpr("*", "posexplode_outer(if(fault IS NULL, lines, NULL)) AS (place, line)")
-    turns = moves.where("startswith(line, '(') OR fault IS NOT NULL")
-    turns = derive(turns, digit="substr(line, 2, 1)", past="string(substr(binary(outline), 1, place))")
-    turns = derive(turns, seat="int(digit)", own_plays="place - octet_length(replace(past, digit))")
-    turns = derive(
-        turns, turn="octet_length(replace(replace(past, 'T'), 'D'))", play_no="if(contains(line, ':'), own_plays, NULL)"
+    moves = _with_running_counts(rounds).selectExpr(
+        "*", "posexplode_outer(if(fault IS NULL, lines, NULL)) AS (place, line)"
     )
+    turns = moves.where("startswith(line, '(') OR fault IS NOT NULL")
+    turns = derive(turns, seat="int(substr(line, 2, 1))", turn="place - others_before[place]")
+    turns = derive(turns, play_no="if(contains(line, ':'), plays_before[seat][place], NULL)")
     return as_parse(
         turns,
         turn="turn",
         seat="seat",
         player="substr(substring_index(line, if(play_no IS NULL, ' ', ':'), 1), 4)",
-        cards="held[seat][own_plays]",
+        cards="held[seat][plays_before[seat][place]]",
         corrupt_cards="if(size(not_held[seat][play_no]) > 0, not_held[seat][play_no], NULL)",
         cards_played="plays[seat][play_no]",
-        tichu_called="int(contains(past, 'T') AND endswith(trim(TRAILING '-D' FROM past), 'T'))",
+        tichu_called="under_call[place]",
         dragon_passed_to=f"if(turn = dragon_turn + {0 if gift_on_dragon_turn else 1}, receiver, NULL)",
     )
 
@@ -71,10 +70,18 @@ def _with_plays(rounds: DataFrame) -> DataFrame:
     rounds = derive(
         rounds, plays=f"transform(array({', '.join(own_plays)}), own -> transform(own, it -> split(ltrim(it), ' ')))"
     )
+    # A card stays in the hand until the first play that names it.
+    laid = """transform(plays, own -> named_struct(
+        'cards', flatten(own), 'play_nos', flatten(transform(own, (cards, n) -> array_repeat(n, size(cards))))))"""
     rounds = derive(
         rounds,
-        held="""zip_with(plays, hands, (own, hand) ->
-            transform(sequence(0, size(own)), n -> array_except(hand, flatten(slice(own, 1, n)))))""",
+        leaves_at=f"""zip_with(hands, {laid}, (hand, laid) -> transform(hand, card ->
+            coalesce(get(laid.play_nos, int(array_position(laid.cards, card)) - 1), size(laid.cards))))""",
+    )
+    rounds = derive(
+        rounds,
+        held="""transform(leaves_at, (leaves, s) ->
+            transform(sequence(0, size(plays[s])), n -> filter(hands[s], (card, place) -> leaves[place] >= n)))""",
     )
     all_were_held = "size(flatten(own)) = size(before[0]) - size(element_at(before, -1))"
     not_held = "filter(cards, (card, place) -> NOT array_contains(hand, card) OR array_position(cards, card) <= place)"
@@ -106,3 +113,20 @@ def _with_outline(rounds: DataFrame) -> DataFrame:
         dragon_turn="regexp_count(left(starred, star_at), '[-0-3]') - 1",
         receiver=f"if(star_at = 0 OR {was_beaten}, NULL, {last_name})",
     )
+
+
+def _with_running_counts(rounds: DataFrame) -> DataFrame:
+    """Add for each place in the outline: by seat the ``plays_before`` it, the ``others_before`` it that are no turns,
+    and whether it is ``under_call``, which holds from a small call through the next play.
+    """
+
+    def count_before(sign: str) -> str:
+        return f"flatten(transform(split(outline, {sign}), (run, n) -> array_repeat(n, octet_length(run) + 1)))"
+
+    return derive(
+        rounds,
+        plays_before=f"transform(array('0', '1', '2', '3'), digit -> {count_before('digit')})",
+        others_before=count_before("'[TD]'"),
+        under_call="""flatten(transform(regexp_extract_all(outline, 'T[^0-3]*.?|[^T]+', 0),
+                                        run -> array_repeat(int(startswith(run, 'T')), octet_length(run))))""",
+    )

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import RANKS, SPECIAL_CARDS, count_in_mask, holds_bomb, longest_run, of_rank, rank_sets
-from tricktally.functions.expressions import Expression, column, derive, named
+from tricktally.functions.cards import (
+    SPECIAL_CARDS,
+    count_in_mask,
+    holds_any,
+    holds_bomb,
+    of_rank,
+    ranks_held,
+    straight_starts,
+)
+from tricktally.functions.expressions import derive, named
 
 # Whole games are held out, since the hands of one game are not independent. Models learn from the other games.
 HELD_OUT = "game_id % 5 = 0"
@@ -18,28 +27,33 @@ TRAINING = f"NOT ({HELD_OUT})"
 
 RIDGE_PENALTY = 1e-3
 MOST_PASSES = 30
+# Low ranks are worth about the same, so they share their weights.
+_RANK_GROUPS = (("2", "3", "4"), ("5", "6", "7"), ("8", "9", "10"), ("B",), ("D",), ("K",), ("A",))
 
 
-def with_features(df: DataFrame, **further: Expression) -> DataFrame:
+def with_features(df: DataFrame, **further: str) -> DataFrame:
     """Add the list ``features``: what makes the mask ``hand`` strong, then any further ones.
 
     A hand is described by its special cards and ranks, and by how few plays it takes to shed them.
     """
     of_hand = {
-        **{card: count_in_mask("hand", [card]) for card in SPECIAL_CARDS},
-        **{f"rank_{rank}": count_in_mask("hand", of_rank(rank)) for rank in RANKS},
-        **{f"held_{times}_times": f"bit_count(ranks_{times})" for times in (1, 2, 3)},
-        "longest_run": longest_run("ranks_1"),
+        **{card: holds_any("hand", card) for card in SPECIAL_CARDS},
+        **{
+            f"ranks_from_{ranks[0]}": count_in_mask("hand", chain.from_iterable(map(of_rank, ranks)))
+            for ranks in _RANK_GROUPS
+        },
+        **{f"held_{times}_times": f"bit_count({ranks_held('hand', times)})" for times in (1, 2, 3)},
+        "straights": f"bit_count({straight_starts('ranks')})",
         "bomb": holds_bomb("hand"),
     }
     # Without null checks on the hand, the generated code stays small enough for the JVM to compile.
-    hands = derive(derive(df, hand="coalesce(hand, 0)"), **rank_sets("hand", "ranks"))
+    hands = derive(derive(df, hand="coalesce(hand, 0)"), ranks=ranks_held("hand"))
     return derive(hands, features=feature_list({**of_hand, **further}))
 
 
-def feature_list(features: Mapping[str, Expression]) -> Column:
-    """Features as one list of doubles, in their order; an unknown value counts as 0."""
-    return F.array(*(F.coalesce(column(value).cast("double"), F.lit(0.0)) for value in features.values()))
+def feature_list(features: Mapping[str, str]) -> str:
+    """SQL for the features as one list of doubles, in their order; an unknown value counts as 0."""
+    return f"array({', '.join(f'coalesce(double({value}), 0D)' for value in features.values())})"
 
 
 def fit_logistic(training: DataFrame, label: str) -> Column:

@@ -6,11 +6,11 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
-from tricktally.functions.cards import DRAGON, PHOENIX, card_mask, holds_bomb, longest_run, rank_sets
+from tricktally.functions.cards import DRAGON, PHOENIX, card_mask, holds_any, holds_bomb, longest_run, rank_sets
 from tricktally.functions.expressions import derive, named, quoted
 from tricktally.learning.classifier import feature_list
 from tricktally.operators.seats import distinct_turns
-from tricktally.play.combinations import holds_any, play_facts, with_combination, with_value
+from tricktally.play.combinations import play_facts, with_combination, with_value
 from tricktally.play.tricks import TURN_FACTS, turn_sequences, with_table
 from tricktally.rating.saved import with_rating
 from tricktally.schemas import TURN_KEY

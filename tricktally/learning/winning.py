@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import TOP6, card_mask, count_in_mask, count_of
-from tricktally.functions.expressions import derive, named
+from tricktally.functions.cards import HAND_SIZE, TOP6, card_mask, count_in_mask, count_of
+from tricktally.functions.expressions import derive
 from tricktally.learning.classifier import HELD_OUT, TRAINING, fit_logistic, with_features
 from tricktally.operators.seats import SEATS, distinct_seats, distinct_turns
 from tricktally.play.tricks import turn_sequences
 from tricktally.schemas import SEAT_KEY, TURN_KEY
 from tricktally.sources.scratch import checkpoint
 
+# The other seats, counted from the player to move.
+_OTHERS = (1, 2, 3)
+
 
 def learn_grand_call_advice(rounds: DataFrame) -> DataFrame:
     """``p_win`` for every held-out hand, from its first eight cards alone."""
@@ -25,21 +28,17 @@ def learn_midgame_winner(turns: DataFrame, rounds: DataFrame) -> DataFrame:
     """``p_win`` for the player to move at every held-out turn, from what that player can see before moving."""
     winners = distinct_seats(rounds, won="int(out_pos = 1)")
     states = checkpoint(_visible_states(turns).join(winners, SEAT_KEY))
-    states = derive(
-        states,
-        nearest="least(left[(seat + 1) % 4], left[(seat + 2) % 4], left[(seat + 3) % 4])",
-        top_held=count_in_mask("hand", TOP6),
-    )
+    states = derive(states, top_held=count_in_mask("hand", TOP6))
     features = {
         "hand_size": "hand_size",
-        "log_hand_size": "ln(1 + hand_size)",
-        "log_nearest": "ln(1 + nearest)",
-        **{f"log_left_{step}": f"ln(1 + left[(seat + {step}) % 4])" for step in (1, 2, 3)},
+        "log_hand_size": "log1p(hand_size)",
+        "log_nearest": "log1p(nearest)",
+        **{f"log_left_{step}": f"log1p(left_{step})" for step in _OTHERS},
         "top_share": "top_held / (1 + hand_size)",
         "top_unseen": f"{len(TOP6)} - top_held - top_gone",
         "played_last": "last_seat = seat",
         "just_called": "tichu_called",
-        "turn": "ln(1 + turn)",
+        "turn": "log1p(turn)",
     }
     states = with_features(states, **features)
     # Once another seat is out the race is over, so the model is spent on the turns before that.
@@ -49,7 +48,7 @@ def learn_midgame_winner(turns: DataFrame, rounds: DataFrame) -> DataFrame:
 
 
 def _visible_states(turns: DataFrame) -> DataFrame:
-    """Each turn's hand, and from earlier turns the cards ``left`` by seat, the top cards gone and the last player."""
+    """Each turn's hand and, from earlier turns, the others' hand sizes, the top cards gone and who played last."""
     facts = distinct_turns(
         turns,
         "seat",
@@ -59,11 +58,11 @@ def _visible_states(turns: DataFrame) -> DataFrame:
         n_played="coalesce(array_size(cards_played), 0)",
         top_played=count_of("cards_played", TOP6),
     )
-    sizes = {f"left_{seat}": f"if(seat = {seat}, greatest(hand_size - n_played, 0), NULL)" for seat in SEATS}
+    sizes = {f"size_{seat}": f"if(seat = {seat}, greatest(hand_size - n_played, 0), NULL)" for seat in SEATS}
     followed = turn_sequences(turns).scan(
         facts, sums={"top_gone": "top_played"}, latest={"last_seat": "if(n_played > 0, seat, NULL)", **sizes}
     )
-    left = f"array({', '.join(f'coalesce({size}, 14)' for size in sizes)})"
-    return followed.select(
-        *TURN_KEY, "seat", "tichu_called", "hand", "hand_size", "top_gone", "last_seat", *named(left=left)
-    )
+    by_seat = f"array({', '.join(sizes)})"
+    left = {f"left_{step}": f"coalesce({by_seat}[(seat + {step}) % 4], {HAND_SIZE})" for step in _OTHERS}
+    states = derive(derive(followed, **left), nearest=f"least({', '.join(left)})")
+    return states.drop("n_played", "top_played", *sizes)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# With at least this many partitions for each core, the scheduler evens out their different sizes by itself.
+_ENOUGH_WAVES = 2
+
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Shuffle a scan by ``key`` if it has fewer partitions than the cluster has cores; else leave it alone.
+    """Shuffle the rows of a scan evenly over all cores, unless it already has plenty of partitions.
 
-    Log text compresses so well that a small file holds much work. Tasks get ranges of the key, so that they write
-    to few output folders each. The size of a stream's batches is not known beforehand, so those are always shuffled.
+    Log text compresses so well that one file or row group can hold much of the work. Tasks get ranges of ``key``,
+    so that each writes to few output folders. A stream's batches are of unknown size and are always shuffled.
     """
     if df.isStreaming:
         return df.repartition(*key)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartitionByRange(cores, *key)
+    return df if df.rdd.getNumPartitions() >= _ENOUGH_WAVES * cores else df.repartitionByRange(cores, *key)

@@ -16,6 +16,7 @@ from tricktally.functions.cards import (
     SHORTEST_STRAIGHT,
     SUITS,
     card_mask,
+    holds_any,
     mask_of,
     rank_sets,
 )
@@ -32,11 +33,6 @@ def play_facts() -> dict:
     return {"n_cards": "array_size(cards_played)", "played": card_mask("cards_played")}
 
 
-def holds_any(mask: str, *cards: str) -> str:
-    """SQL for whether a mask holds one of the cards."""
-    return f"({mask} & {mask_of(cards)}L != 0)"
-
-
 def with_combination(plays: DataFrame) -> DataFrame:
     """Add ``combination``: single, pair, triple, full_house, straight, steps, bomb or invalid; null for a pass.
 

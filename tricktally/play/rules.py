@@ -19,6 +19,7 @@ from tricktally.functions.cards import (
     SHORTEST_STRAIGHT,
     SUITS,
     card_mask,
+    holds_any,
     mask_of,
     rank_sets,
 )
@@ -28,7 +29,7 @@ from tricktally.ingest.events import each_move
 from tricktally.ingest.head import with_deal, with_exchange
 from tricktally.operators.seats import SEATS
 from tricktally.operators.sequences import Sequences
-from tricktally.play.combinations import ACE_VALUE, DRAGON_VALUE, holds_any, play_facts, with_combination, with_value
+from tricktally.play.combinations import ACE_VALUE, DRAGON_VALUE, play_facts, with_combination, with_value
 from tricktally.play.tricks import with_table
 
 _IS_TURN = "kind IN ('play', 'pass')"
@@ -135,7 +136,7 @@ def _with_wish(moves: DataFrame, rounds: Sequences) -> DataFrame:
     moves = derive(moves, fulfils_wish="coalesce(bit_get(value_bits, wish.value) = 1, false)")
     moves = rounds.scan(moves, latest={"fulfilled": "if(fulfils_wish, wish.move_no, NULL)"})
     # Shifted by two, a rank's bit is at its value.
-    held = {name: ranks * 4 for name, ranks in rank_sets("hand", "held").items()}
+    held = {name: f"{ranks} * 4" for name, ranks in rank_sets("hand", "held").items()}
     moves = derive(moves, jokers=f"int({holds_any('hand', PHOENIX)})", **held)
     is_open = "NOT fulfilled <=> wish.move_no AND bit_get(held_1, wish.value) = 1"
     has_a_play = f"leads OR {_can_follow_with_wish()} OR {_can_bomb_with_wish()}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricktally.functions import cards
-from tricktally.functions.cards import DOG, card_mask, count_in_mask, longest_run, mask_of, ranks_held
+from tricktally.functions.cards import DOG, card_mask, count_in_mask, holds_any, longest_run, ranks_held
 from tricktally.functions.expressions import derive, named, quoted
 from tricktally.operators.rates import Rate, conditional_rates
 from tricktally.operators.seats import distinct_seats
@@ -90,7 +90,7 @@ def hand_strength(rounds: DataFrame) -> DataFrame:
             n_top8=count_in_mask("hand", cards.TOP8),
             n_top10=count_in_mask("hand", cards.TOP10),
             n_kings=count_in_mask("hand", cards.KINGS),
-            dragon_phoenix=count_in_mask("hand", cards.DRAGON_PHOENIX) == 2,
+            dragon_phoenix=f"{count_in_mask('hand', cards.DRAGON_PHOENIX)} = 2",
             longest_run=longest_run("ranks"),
         ),
     )
@@ -98,10 +98,6 @@ def hand_strength(rounds: DataFrame) -> DataFrame:
 
 def _hand_facts() -> dict[str, str]:
     """What the report asks about a row of rounds that has the masks ``first8`` and ``start``."""
-
-    def held(hand: str, wanted: tuple[str, ...]) -> str:
-        return f"bit_count({hand} & {mask_of(wanted)}L)"
-
     facts = {
         "won": "out_pos = 1",
         "grand": "gr_tichu = 1",
@@ -112,10 +108,10 @@ def _hand_facts() -> dict[str, str]:
         "dog_to_partner": f"gr_tichu = 1 AND deal_middle = '{DOG}'",
     }
     for hand in _HANDS:
-        top10 = f"{held(hand, cards.TOP10)} >= {STRONG_HAND}"
-        facts[f"dog_{hand}"] = f"gr_tichu = 1 AND {held(hand, (DOG,))} = 1"
-        facts[f"{hand}_dragon_phoenix"] = f"{held(hand, cards.DRAGON_PHOENIX)} = 2"
-        facts[f"{hand}_top8"] = f"{held(hand, cards.TOP8)} >= {STRONG_HAND}"
+        top10 = f"{count_in_mask(hand, cards.TOP10)} >= {STRONG_HAND}"
+        facts[f"dog_{hand}"] = f"gr_tichu = 1 AND {holds_any(hand, DOG)}"
+        facts[f"{hand}_dragon_phoenix"] = f"{count_in_mask(hand, cards.DRAGON_PHOENIX)} = 2"
+        facts[f"{hand}_top8"] = f"{count_in_mask(hand, cards.TOP8)} >= {STRONG_HAND}"
         facts[f"{hand}_top10"] = top10
-        facts[f"{hand}_top10_two_kings"] = f"{top10} AND {held(hand, cards.KINGS)} <= 2"
+        facts[f"{hand}_top10_two_kings"] = f"{top10} AND {count_in_mask(hand, cards.KINGS)} <= 2"
     return facts

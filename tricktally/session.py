@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Lets an ingest task write to the folders of its splits directly instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # The JVM does not compile longer methods, and Spark's unfused operators beat interpreted byte code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs checkpoint every step; let Spark drop the steps that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.

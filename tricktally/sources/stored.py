@@ -87,7 +87,7 @@ class StoredTable:
         offered, live = rows.select(*self.schema.names), self._live(step)
         if live:
             near, distinct = self._near(live, offered)
-            self.write(step, distinct.join(near, self.schema.names, "left_anti"))
+            self.write(step, distinct.subtract(near))
         else:
             self.write(step, offered.distinct())
         return self.written(step)

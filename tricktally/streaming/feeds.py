@@ -44,7 +44,7 @@ def log_feed(spark: SparkSession, path: str, raw_files: bool, pace: Pace) -> Dat
 
 
 def run(stream: DataFrame, output: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply`` with each batch and its id."""
+    """Call ``apply`` with each batch and its id. Spark prunes no columns through a batch, so select them before."""
     run_writer(stream.writeStream.foreachBatch(apply), output, pace)
 
 

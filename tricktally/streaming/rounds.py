@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tricktally import schemas
 from tricktally.functions.expressions import named
 from tricktally.games.outcomes import game_outcomes
-from tricktally.operators.seats import distinct_seats
 from tricktally.plans.games import outcomes_table
 from tricktally.reports.by_rating import call_rates, sum_call_rates
 from tricktally.schemas import DOUBLE, FLOAT, INT, LONG, SEAT_KEY, TEXT, declare
@@ -33,13 +32,12 @@ def keep_outcomes(spark: SparkSession, rounds: str, output: str, pace: Pace = DR
     outcomes = outcomes_table(spark, files.join(output, "outcomes"))
 
     def apply(batch: DataFrame, step: int) -> None:
-        scores.write(step, distinct_seats(batch, "player", "score"))
-        arrived = scores.written(step)
-        touched = arrived.select("game_id").distinct()
-        whole_games = arrived.union(scores.rows_of(touched, before=step)).distinct()
+        new = scores.add_unseen(step, batch)
+        touched = new.select("game_id").distinct()
+        whole_games = new.union(scores.rows_of(touched, before=step))
         outcomes.write(step, game_outcomes(whole_games), removed=touched)
 
-    run(table_feed(spark, rounds, schemas.ROUNDS, pace), output, pace, apply)
+    run(table_feed(spark, rounds, schemas.ROUNDS, pace).select(*_SCORES.names), output, pace, apply)
     return outcomes.read()
 
 
@@ -51,7 +49,8 @@ def keep_call_rates(spark: SparkSession, rounds: str, ratings: str, output: str,
     def apply(batch: DataFrame, step: int) -> None:
         rates.write(step, sum_call_rates(call_rates(batch, saved).unionByName(rates.read(before=step))))
 
-    run(table_feed(spark, rounds, schemas.ROUNDS, pace), output, pace, apply)
+    hands = table_feed(spark, rounds, schemas.ROUNDS, pace).select("player", "gr_tichu", "tichu", "out_pos")
+    run(hands, output, pace, apply)
     return rates.read()
 
 
@@ -64,9 +63,8 @@ def keep_seat_activity(spark: SparkSession, turns: str, rounds: str, output: str
     activity = StoredTable(spark, files.join(output, "activity"), _ACTIVITY, key=SEAT_KEY)
 
     def apply(batch: DataFrame, step: int) -> None:
-        events.write(step, batch.distinct())
-        arrived = events.written(step)
-        whole_seats = arrived.union(events.rows_of(arrived.select(*SEAT_KEY), before=step)).distinct()
+        new = events.add_unseen(step, batch)
+        whole_seats = new.union(events.rows_of(new.select(*SEAT_KEY), before=step))
         seats = whole_seats.groupBy(*SEAT_KEY).agg(
             *named(
                 **{name: f"max({name})" for name in _RESULT},
