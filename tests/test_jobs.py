@@ -67,7 +67,7 @@ def test_packed_logs_are_ingested_like_the_files_and_feed_the_next_job(spark, tm
     ingest.pack_logs(spark, write_logs(tmp_path / "again", {"split_2/3.txt": SOUND, "split_2/4.txt": ""}), packed)
     stored = ingest.ingest_rounds(spark, packed, str(tables))
     assert [(row.game_id, row.reason) for row in stored.quarantine.collect()] == [(4, "incomplete_file")]
-    outcomes = games.write_outcomes(spark, str(tables / "verdict=accepted"), str(tmp_path / "outcomes"))
+    outcomes = games.write_outcomes(spark, str(tables), str(tmp_path / "outcomes"))
     assert sorted(map(tuple, outcomes.collect())) == [(n, ["ann", "cat"], ["bob", "dan"], 0) for n in (1, 3)]
 
 
@@ -132,6 +132,14 @@ def test_runs_may_be_merged_in_any_order_and_twice(spark, tmp_path):
     )
 
 
+def test_other_jobs_read_the_maintained_archive(spark, tmp_path):
+    original = write_table(tmp_path / "rounds.parquet", "rounds", round_rows(1) + round_rows(2))
+    rerun = write_table(tmp_path / "rerun.parquet", "rerun_rounds", round_rows(1, scores=(5, 95), run_no=1))
+    archive.merge_reruns(spark, original, rerun, str(tmp_path / "archive"))
+    outcomes = games.write_outcomes(spark, str(tmp_path / "archive"), str(tmp_path / "outcomes"))
+    assert {row.game_id: row.winners for row in outcomes.collect()} == {1: ["bob", "dan"], 2: ["ann", "cat"]}
+
+
 def test_refreshing_outcomes_twice_leaves_the_same_table(spark, tmp_path):
     replaced = round_rows(2, run_no=1) + round_rows(2, 1, players=("eve", "bob", "cat", "dan"), run_no=1)
     folder = write_tables(
@@ -226,7 +234,7 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
     assert "to_opponent" in capsys.readouterr().out
     cli.main(["keep-outcomes", "--rounds", rounds, "--output", str(tmp_path / "kept"), "--files-per-batch", "1"])
     assert "winners" in capsys.readouterr().out
-    cli.main(["query", "round_gaps", "--data", odd_dir, "--output", str(tmp_path / "gaps"), "--show", "0"])
+    cli.main(["query", "round_gaps", "--data", odd_dir, "--save", str(tmp_path / "gaps"), "--show", "0"])
     assert spark.read.parquet(str(tmp_path / "gaps")).count() > 0
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", "--data", odd_dir])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import datetime, timezone
+from random import Random
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -21,9 +23,10 @@ from tricktally.sources import scratch
 from tricktally.sources.csv_files import read_csv, write_csv
 from tricktally.sources.deliveries import read_deliveries, write_deliveries
 from tricktally.sources.legacy import ROUND_NAMES, read_rounds
+from tricktally.sources.literals import small_table
 from tricktally.sources.logs import read_logs
 from tricktally.sources.stored import StoredTable
-from tricktally.sources.tables import read_checked, read_optional, small_table
+from tricktally.sources.tables import read_checked, read_optional
 
 NOTES = declare({"id": INT, "note": TEXT}, optional=["note"])
 AWKWARD_TEXT = st.none() | st.text("\"',\\\n\r\t #N\0﻿é\U0001f0cf", max_size=5) | st.text(max_size=5)
@@ -90,9 +93,9 @@ def test_a_damaged_delivery_is_skipped_whole(spark, tmp_path):
     assert sorted(delivered.skipped) == [str(folder / name) for name in ("notes.txt", "other.parquet", "split_no=2")]
 
 
-@pytest.mark.parametrize("steps_between_copies", [0, 2, 16])
-def test_a_stored_table_replaces_and_removes_by_key(spark, tmp_path, steps_between_copies):
-    table = StoredTable(spark, str(tmp_path), NOTES, ["id"], steps_between_copies)
+@pytest.mark.parametrize("folders_per_merge", [2, 3, 16])
+def test_a_stored_table_replaces_and_removes_by_key(spark, tmp_path, folders_per_merge):
+    table = StoredTable(spark, str(tmp_path), NOTES, ["id"], folders_per_merge)
     steps = [
         ([(1, "a"), (1, "b"), (2, "c")], []),
         ([(1, None), (3, "d")], [2]),
@@ -112,11 +115,29 @@ def test_a_stored_table_replaces_and_removes_by_key(spark, tmp_path, steps_betwe
     assert table.written().count() == sum(len(rows) for rows, _ in steps)
 
 
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_merged_folders_keep_the_table_and_make_older_ones_obsolete(spark, tmp_path, key):
+    random, table = Random(6), StoredTable(spark, str(tmp_path), NOTES, key, folders_per_merge=2)
+    state = []
+    for step in range(12):
+        rows = [(random.randrange(6), str(step)) for _ in range(2)]
+        removed = [(random.randrange(6), "")]
+        table.write(step, small_table(spark, rows, NOTES), small_table(spark, removed, NOTES) if key else None)
+        replaced = {number for number, _ in rows + removed} if key else set()
+        earlier, state = state, [row for row in state if row[0] not in replaced] + rows
+    for folder in table.obsolete():
+        shutil.rmtree(folder)
+    assert table.steps() == [7, 9, 10, 11]
+    assert sorted(StoredTable.find(spark, str(tmp_path)).read().collect()) == sorted(state)
+    assert sorted(table.read(before=11).collect()) == sorted(earlier)
+    assert sorted(table.written(11).collect()) == sorted(rows)
+
+
 def test_a_stored_table_ignores_unfinished_and_repeated_steps(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), NOTES, ["id"])
     table.write(0, small_table(spark, [(1, "first")], NOTES))
-    (tmp_path / "changes-000002").mkdir()
-    (tmp_path / "changes-000002" / "part-0.parquet").write_text("half written")
+    (tmp_path / "step-000002-level-0").mkdir()
+    (tmp_path / "step-000002-level-0" / "part-0.parquet").write_text("half written")
     table.write(0, small_table(spark, [(1, "again")], NOTES))
     assert records(table.read()) == [{"id": 1, "note": "first"}]
     table.write(2, small_table(spark, [(1, "second")], NOTES))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import plain_logs
-from tests.support.made_up import game_row, round_text
+from tests.support.made_up import game_row, log_row, round_text
 from tests.support.plain_elo import PlainElo
 from tests.support.tables import assert_matches_sql, assert_same_rows, read_rows, write_table
 from tricktally import schemas
@@ -152,3 +152,12 @@ def test_a_raw_file_counts_however_old_it_is(spark, tmp_path):
         os.utime(folder / name, times)
         stored = logs.keep_rounds(spark, str(tmp_path / "in"), str(tmp_path / "out"), raw_files=True)
     assert sorted(row.game_id for row in stored.rows.collect()) == [1] * 4 + [2] * 4
+
+
+def test_one_stream_feeds_the_next_without_its_quarantine(spark, tmp_path):
+    # A made-up log, and a file that is cut off.
+    text = round_text("B2 / G2 / R2 / S2", "0 B2 *, 2 R2 *")
+    write_table(tmp_path / "in" / "a.parquet", "game_logs", [log_row(text, "1.txt"), log_row(text[:99], "2.txt")])
+    logs.keep_rounds(spark, str(tmp_path / "in"), str(tmp_path / "first"))
+    outcomes = rounds.keep_outcomes(spark, str(tmp_path / "first" / "rounds"), str(tmp_path / "second"))
+    assert outcomes.collect() == [(1, ["ann", "cat"], ["bob", "dan"], 0)]

@@ -33,10 +33,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
-    """Run one named query on a folder of the standard tables, and optionally store its result as Parquet."""
-    result = named_queries()[name](spark, data)
-    return result if output is None else save(result, output)
+def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
+    """Run one named query on a folder of the standard tables."""
+    return named_queries()[name](spark, data)
 
 
 JOBS = {
@@ -87,20 +86,24 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--show", type=int, default=100, metavar="N", help="result rows to print (default 100)")
+        command.add_argument("--save", metavar="PATH", help="also store the whole result here as plain Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, rows_to_show = options.pop("job"), options.pop("show")
+    job, rows_to_show, save_at = options.pop("job"), options.pop("show"), options.pop("save")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tricktally").setLevel(logging.INFO)
     result = JOBS[job](build_session(f"tricktally {job}"), **options)
+    rows = result.rows if isinstance(result, Ingested) else result
+    if save_at:
+        rows = save(rows, save_at)
     if rows_to_show:
-        (result.rows if isinstance(result, Ingested) else result).show(rows_to_show, truncate=40)
+        rows.show(rows_to_show, truncate=40)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

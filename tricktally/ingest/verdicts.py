@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from tricktally import schemas
 from tricktally.functions.expressions import derive, named
+from tricktally.schemas import ACCEPTED, QUARANTINED
 
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
 IS_ACCEPTED = "seat IS NOT NULL"
 
 # The first reasons for rejecting a round, as branches of a CASE expression.

@@ -13,7 +13,7 @@ from tricktally.functions.expressions import named
 from tricktally.operators.seats import complete_rounds, each_seat
 from tricktally.reports.calls import MARGIN
 from tricktally.schemas import DOUBLE, LONG, TEXT, declare
-from tricktally.sources.tables import small_table
+from tricktally.sources.literals import small_table
 
 PENALTY = 0.001
 

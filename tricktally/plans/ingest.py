@@ -1,6 +1,6 @@
 """Jobs that parse raw logs once and store both the sound rows and the quarantine.
 
-The output folder gets ``verdict=accepted``, which other jobs read as a table of its own, and ``verdict=quarantined``.
+The output folder gets ``verdict=accepted`` and ``verdict=quarantined``. Other jobs read just the former from it.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from tricktally.functions.expressions import named
 from tricktally.ingest.cutting import rounds_of_bundles, rounds_of_logs
 from tricktally.ingest.rounds import parse_rounds
 from tricktally.ingest.turns import parse_turns
-from tricktally.ingest.verdicts import ACCEPTED, QUARANTINED, Ingested, rejected, storable
+from tricktally.ingest.verdicts import Ingested, rejected, storable
+from tricktally.schemas import ACCEPTED, QUARANTINED
 from tricktally.sources import files
+from tricktally.sources.literals import empty
 from tricktally.sources.logs import read_log_folder, read_logs
-from tricktally.sources.tables import empty, read_back, save
+from tricktally.sources.tables import read_back, save
 
 log = logging.getLogger(__name__)
 

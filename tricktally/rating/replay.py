@@ -21,6 +21,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -36,8 +37,8 @@ from tricktally.operators.lookup import lookup
 from tricktally.rating import block
 from tricktally.rating.block import PlayedBlock
 from tricktally.schemas import DOUBLE, LONG, RATINGS, TEXT, declare
+from tricktally.sources.literals import empty
 from tricktally.sources.scratch import checkpoint, measured_checkpoint
-from tricktally.sources.tables import empty
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,6 @@ class Replay:
     ):
         spark = games.sparkSession
         self._league, self._order = list(league), list(order)
-        self._saved = (empty(spark, RATINGS) if saved is None else saved).selectExpr("player_id", "elo AS saved_elo")
         terms = named(
             names="concat(winners, losers)", n_winners="size(winners)", score=winners_score(), k=f"double({k_factor})"
         )
@@ -76,10 +76,9 @@ class Replay:
         self.blocks, self.n_blocks = _cut_into_blocks(rows, self._league, self._order)
         self.sweeps = 0
         # A *stay* is what one player did in one block; ``entering`` is what the player brought into it.
-        if self.n_blocks > settings.ELO_BLOCKS_IN_TURN.get(spark):
-            self._entering, self._stays = self._play_in_sweeps()
-        else:
-            self._entering, self._stays = self._play_in_turn()
+        guess = self._first_guess(empty(spark, RATINGS) if saved is None else saved)
+        in_turn = self.n_blocks <= settings.ELO_BLOCKS_IN_TURN.get(spark)
+        self._entering, self._stays = self._play_in_turn(guess) if in_turn else self._play_in_sweeps(guess)
 
     def ratings(self) -> DataFrame:
         """Per league and player of an applied game: the final ``elo``, ``peak_elo`` and ``n_games``."""
@@ -96,19 +95,23 @@ class Replay:
         columns = {"score": DOUBLE, "expected": DOUBLE}
         return self._play(self.blocks, self._entering, PlayedBlock.forecasts, columns).drop("block")
 
-    def _play_in_turn(self) -> tuple[DataFrame, DataFrame]:
-        games = self.blocks.where("block = 0")
-        entering = self._start_of(games)
-        stays = self._stays_in(games, entering)
-        for number in range(1, self.n_blocks):
-            games, earlier = self.blocks.where(F.col("block") == number), checkpoint(stays)
-            start = self._start_of(games, earlier)
-            entering = self._hand_over(earlier).drop("gap").unionByName(start)
-            stays = earlier.unionByName(self._stays_in(games, start))
-        return entering, stays
-
-    def _play_in_sweeps(self) -> tuple[DataFrame, DataFrame]:
-        entering, gap = self._start_of(self.blocks), math.inf
+    def _play_in_turn(self, guess: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if self.n_blocks == 1:
+            return guess, self._stays_in(self.blocks, guess)
+        present = self._present()
+        guess, played = checkpoint(present.join(guess, present.columns, "left")), []
+        for number in range(self.n_blocks):
+            entering = guess.where(F.col("block") == number)
+            if played:
+                so_far = self._careers(reduce(DataFrame.union, played))
+                entering = entering.join(so_far, [*self._league, "player_id"], "left")
+                entering = derive(entering, elo_in="coalesce(elo, elo_in)")
+            played.append(checkpoint(self._stays_in(self.blocks.where(F.col("block") == number), entering)))
+        stays = reduce(DataFrame.union, played)
+        return self._hand_over(stays), stays
+
+    def _play_in_sweeps(self, entering: DataFrame) -> tuple[DataFrame, DataFrame]:
+        gap = math.inf
         while self.sweeps < self.n_blocks - 1 and gap > TOLERANCE:
             guess = self._hand_over(self._stays_in(self.blocks, entering))
             entering, found = measured_checkpoint(guess, gap="max(abs(gap))")
@@ -120,15 +123,13 @@ class Replay:
         totals = named(elo="max_by(elo_out, block)", peak_elo="max(peak_elo)", n_games="sum(n_games)")
         return stays.groupBy(*self._league, "player_id").agg(*totals)
 
-    def _start_of(self, games: DataFrame, earlier_stays: DataFrame | None = None) -> DataFrame:
-        """What the players of each block bring from earlier stays or else the saved ratings. New ones are left out."""
-        present = games.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
-        if earlier_stays is None:
-            known = derive(present.join(self._saved, "player_id"), elo="saved_elo", n_games="0L")
-        else:
-            known = present.join(self._careers(earlier_stays), [*self._league, "player_id"], "left")
-            known = derive(known.join(self._saved, "player_id", "left"), elo="coalesce(elo, saved_elo)")
-        return known.select(*present.columns, *named(elo_in="elo", elo_handed="elo", games_before="n_games"))
+    def _present(self) -> DataFrame:
+        return self.blocks.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
+
+    def _first_guess(self, saved: DataFrame) -> DataFrame:
+        """Every block starts from the saved ratings of its own players. Those without one are left out."""
+        known = self._present().join(saved.select("player_id", "elo"), "player_id")
+        return derive(known, elo_in="elo", elo_handed="elo", games_before="0L").drop("elo")
 
     def _stays_in(self, games: DataFrame, entering: DataFrame) -> DataFrame:
         ratings = {"elo_in": DOUBLE, "elo_out": DOUBLE, "peak_elo": DOUBLE}

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tricktally.operators.seats import distinct_seats
 from tricktally.schemas import DOUBLE, INT, LONG, TEXT, declare
+from tricktally.sources.literals import small_table
 from tricktally.sources.scratch import cached
-from tricktally.sources.tables import small_table
 
 MIN_SUPPORT = Fraction(2, 100)
 MIN_HANDS = 5

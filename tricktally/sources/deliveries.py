@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tricktally import schemas
 from tricktally.sources import files
-from tricktally.sources.tables import empty, save, small_table
+from tricktally.sources.literals import empty, small_table
+from tricktally.sources.tables import save
 
 log = logging.getLogger(__name__)
 

@@ -40,9 +40,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
-def finished_children(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders in which a Spark job has committed its output."""
-    system, pattern = _locate(spark, join(_escape(folder), "*", _COMMIT_MARKER))
+def finished_children(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The names of the matching subfolders in which a Spark job has committed its output."""
+    system, pattern = _locate(spark, join(_escape(folder), glob, _COMMIT_MARKER))
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tricktally import schemas
 from tricktally.functions.expressions import derive
+from tricktally.sources.tables import read_dataset
 
 # Legacy column names of the round table, in stored order, with their current names.
 ROUND_NAMES = {
@@ -63,7 +64,7 @@ def unify_games(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _read_renamed(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
+    stored = read_dataset(spark, path)
     renamed = stored.toDF(*(ROUND_NAMES.get(name, name.replace("-", "_")) for name in stored.columns))
     return derive(renamed, game_id="bigint(game_id)") if ("game_id", "int") in renamed.dtypes else renamed
 

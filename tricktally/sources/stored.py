@@ -2,27 +2,41 @@
 
 Parquet files cannot be updated, and overwriting a table in place loses it if the job stops halfway. So each step
 writes a new folder that holds only what changed, and counts once Spark has committed it. Repeating a finished step
-does nothing, which is what makes restarts of merges and streams safe. Every few steps a keyed table is written in
-full, so that reading never has to look far back. Folders before the last full copy are no longer read; removing them
-is left to the storage's retention policy.
+does nothing, which is what makes restarts of merges and streams safe. A table must have one writer at a time.
+
+Every sixteenth step takes in the fifteen folders before it, and so on for each higher *level*. A row is thus
+rewritten only a few times ever, and a reader opens only a few dozen folders. Those taken in are no longer read;
+``obsolete`` lists them for the storage's retention policy.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
+from tricktally.functions.expressions import derive
 from tricktally.operators.lookup import lookup, lookup_computed
+from tricktally.schemas import LONG, declare
 from tricktally.sources import files
-from tricktally.sources.scratch import measured_checkpoint
-from tricktally.sources.tables import empty
+from tricktally.sources.literals import empty
+from tricktally.sources.scratch import checkpoint, measured_checkpoint
+
+# The step of a row's folder, whether the row only marks its key as removed, and whether an earlier step wrote it.
+_BOOKKEEPING = declare({"_step": LONG, "_removed": BooleanType(), "_carried": BooleanType()})
+
+
+class _Folder(NamedTuple):
+    step: int
+    level: int
 
-_FULL, _CHANGES = "full", "changes"
-_BOOKKEEPING = [StructField("_step", LongType()), StructField("_removed", BooleanType())]
+    def under(self, path: str) -> str:
+        return files.join(path, f"step-{self.step:06d}-level-{self.level}")
 
 
 @dataclass(frozen=True)
@@ -33,22 +47,37 @@ class StoredTable:
     path: str
     schema: StructType
     key: Sequence[str] = ()
-    steps_between_copies: int = 16
+    folders_per_merge: int = 16
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> StoredTable | None:
+        """The table at ``path``, with the schema and key that its files name; None if it is no such table."""
+        finished = _finished(spark, path)
+        if not finished:
+            return None
+        stored = spark.read.parquet(finished[-1].under(path)).schema
+        columns = StructType([field for field in stored if field.name not in _BOOKKEEPING.names])
+        return cls(spark, path, columns, stored["_step"].metadata["key"])
 
     def steps(self) -> list[int]:
         """The finished steps, ascending."""
-        return [step for step, _ in self._finished()]
+        return [folder.step for folder in _finished(self.spark, self.path)]
 
     def next_step(self) -> int:
         """The number that follows the last finished step."""
         return max(self.steps(), default=-1) + 1
 
+    def obsolete(self) -> list[str]:
+        """The folders that neither ``read`` nor a repeat of the last step needs."""
+        needed = {*self._live(), *self._live(before=self.next_step() - 1)}
+        return [folder.under(self.path) for folder in _finished(self.spark, self.path) if folder not in needed]
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a step. A step that is repeated must read the latter."""
-        return self._rows(self._live(before))
+        return self._rows(self._newest(self._live(before)))
 
     def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """``read``, for the rows that agree with a row of ``wanted`` in all of its columns."""
+        """``read``, for the rows that agree with a row of ``wanted``. With a key, those must be key columns."""
         live = self._live(before)
         if not live:
             return empty(self.spark, self.schema)
@@ -57,30 +86,34 @@ class StoredTable:
 
     def written(self, step: int | None = None) -> DataFrame:
         """The rows that one finished step wrote, or all steps, whether or not they were replaced since."""
-        folders = [folder for folder in self._finished() if step in (None, folder[0])]
-        if not folders:
-            return empty(self.spark, self.schema)
-        return self._scan(folders).where("_step IS NOT NULL AND NOT _removed").select(*self.schema.names)
+        folders = [folder for folder in _finished(self.spark, self.path) if step in (None, folder.step)]
+        return self._rows(self._scan(folders).where("NOT _carried"))
 
     def write(self, step: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Drop the keys in ``removed`` and store ``rows``, unless this step has already finished."""
         live = self._live()
-        if live and step <= live[-1][0]:
+        if live and step <= live[-1].step:
             if step in self.steps():
                 return
-            raise ValueError(f"step {step} comes too late: {self.path} is already at step {live[-1][0]}")
-        marks = {"_step": F.lit(step).cast("bigint"), "_removed": F.lit(False)}
-        content = rows.select(*self.schema.names).withColumns(marks)
+            raise ValueError(f"step {step} comes too late: {self.path} is already at step {live[-1].step}")
+        content = derive(rows.select(*self.schema.names), _removed="false", _carried="false")
         if removed is not None:
-            gone = removed.select(*self.key).withColumns({**marks, "_removed": F.lit(True)})
+            gone = derive(removed.select(*self.key), _removed="true", _carried="false")
             content = content.unionByName(gone, allowMissingColumns=True)
-        kind = _FULL if self.key and (not live or len(live) > self.steps_between_copies) else _CHANGES
-        if kind == _FULL:
-            replaced, content = content.select(*self.key).distinct(), content.where("NOT _removed")
-            if live:
-                kept = lookup_computed(self._rows(live), replaced, self.key, "left_anti")
-                content = content.unionByName(kept.withColumn("_removed", F.lit(False)), allowMissingColumns=True)
-        content.write.parquet(self._folder(step, kind), mode="overwrite")
+
+        level = 0
+        while sum(folder.level == level for folder in live) == self.folders_per_merge - 1:
+            level += 1
+        taken_in = [folder for folder in live if folder.level < level]
+        if taken_in:
+            carried = derive(self._newest(taken_in), _carried="true").drop("_step")
+            if self.key:
+                carried = lookup_computed(carried, content.select(*self.key).distinct(), self.key, "left_anti")
+            content = content.unionByName(carried)
+        if taken_in == live:
+            content = content.where("NOT _removed")
+        stamp = F.lit(step).cast("bigint").alias("_step", metadata={"key": list(self.key)})
+        content.select("*", stamp).write.parquet(_Folder(step, level).under(self.path), mode="overwrite")
 
     def add_unseen(self, step: int, rows: DataFrame) -> DataFrame:
         """Treat the table as a set: append those distinct rows that it lacks, and return them."""
@@ -92,40 +125,44 @@ class StoredTable:
             self.write(step, offered.distinct())
         return self.written(step)
 
-    def _near(self, live: list[tuple[int, str]], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _near(self, live: list[_Folder], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows within the range of the first column of ``wanted``, and the distinct wanted rows.
 
-        Game ids and dates rise with time, so Parquet's statistics let the scan skip most older folders.
+        Game ids and dates rise with time, so Parquet's statistics let the scan skip most older files.
         """
         leading = wanted.columns[0]
         distinct, found = measured_checkpoint(wanted.distinct(), lowest=f"min({leading})", highest=f"max({leading})")
-        return self._rows(live).where(F.col(leading).between(found["lowest"], found["highest"])), distinct
+        in_range = F.col(leading).between(found["lowest"], found["highest"])
+        return self._rows(self._newest(live, in_range)), distinct
+
+    def _newest(self, folders: list[_Folder], condition: Column | str = "true") -> DataFrame:
+        """What the last of the folders that has a key says about it. The oldest is the largest and is read once."""
+        if not self.key or len(folders) <= 1:
+            return self._scan(folders).where(condition)
+        oldest, changes = (self._scan(part).where(condition) for part in (folders[:1], folders[1:]))
+        changed = checkpoint(changes.groupBy(*self.key).agg(F.max("_step").alias("_step")))
+        if len(folders) > 2:
+            changes = lookup(changes, changed, changed.columns, "left_semi")
+        return lookup(oldest, changed.select(*self.key), self.key, "left_anti").unionByName(changes)
+
+    def _rows(self, stored: DataFrame) -> DataFrame:
+        return stored.where("NOT _removed").select(*self.schema.names)
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        stored = StructType([*self.schema.fields, *_BOOKKEEPING.fields])
+        if not folders:
+            return empty(self.spark, stored)
+        return self.spark.read.schema(stored).parquet(*(folder.under(self.path) for folder in folders))
 
-    def _rows(self, live: list[tuple[int, str]]) -> DataFrame:
-        if not live:
-            return empty(self.spark, self.schema)
-        if not self.key or len(live) == 1:
-            return self._scan(live).select(*self.schema.names)
-        key = list(self.key)
-        changes = self._scan(live[1:])
-        newest = changes.groupBy(*key).agg(F.max("_step").alias("_step"))
-        if len(live) > 2:
-            changes = changes.join(newest, [*key, "_step"], "left_semi")
-        untouched = lookup_computed(self._scan(live[:1]), newest.select(*key), key, "left_anti")
-        return untouched.unionByName(changes.where("NOT _removed")).select(*self.schema.names)
-
-    def _scan(self, folders: list[tuple[int, str]]) -> DataFrame:
-        stored = StructType([*self.schema.fields, *_BOOKKEEPING])
-        return self.spark.read.schema(stored).parquet(*(self._folder(step, kind) for step, kind in folders))
-
-    def _live(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The finished folders from the last full copy on."""
-        finished = [(step, kind) for step, kind in self._finished() if before is None or step < before]
-        return finished[max((place for place, (_, kind) in enumerate(finished) if kind == _FULL), default=0) :]
-
-    def _finished(self) -> list[tuple[int, str]]:
-        names = (name.partition("-") for name in files.finished_children(self.spark, self.path))
-        return sorted((int(step), kind) for kind, _, step in names if kind in (_FULL, _CHANGES))
-
-    def _folder(self, step: int, kind: str) -> str:
-        return files.join(self.path, f"{kind}-{step:06d}")
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The finished folders that no later one has taken in."""
+        live = []
+        for folder in _finished(self.spark, self.path):
+            if before is None or folder.step < before:
+                live = [*(earlier for earlier in live if earlier.level >= folder.level), folder]
+        return live
+
+
+def _finished(spark: SparkSession, path: str) -> list[_Folder]:
+    names = files.finished_children(spark, path, "step-[0-9]*-level-[0-9]*")
+    return sorted(_Folder(*map(int, re.findall("[0-9]+", name))) for name in names)

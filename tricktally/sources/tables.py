@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tricktally import schemas
 from tricktally.sources import files
+from tricktally.sources.literals import empty
+from tricktally.sources.stored import StoredTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,12 +20,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``schemas.TABLES`` from a data folder."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return read_dataset(spark, table_path(data_dir, name), schemas.TABLES[name])
+
+
+def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of any table that a job has written: plain Parquet, a ``StoredTable`` or the output of an ingest.
+
+    Giving the ``schema`` spares Spark a job to find it out.
+    """
+    if stored := StoredTable.find(spark, path):
+        rows = stored.read()
+    else:
+        rows = without_quarantine((spark.read if schema is None else spark.read.schema(schema)).parquet(path))
+    return rows if schema is None else rows.select(*schema.names)
+
+
+def without_quarantine(df: DataFrame) -> DataFrame:
+    """Leave out the quarantined partition, if this is a batch or stream of an ingest's output."""
+    return df.where(f"verdict = '{schemas.ACCEPTED}'") if "verdict" in df.columns else df
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a dataset; raises ``SchemaError`` if one is missing or has another type."""
-    stored = spark.read.parquet(path)
+    stored = read_dataset(spark, path)
     schemas.check_columns(stored, schema)
     return stored.selectExpr(*(f"`{name}` AS `{name}`" for name in schema.names))
 
@@ -37,19 +54,6 @@ def read_optional(spark: SparkSession, path: str | None, schema: StructType) ->
     return read_checked(spark, path, schema)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few rows as a table. Passed through Arrow, they become a constant of the plan and need no Python worker."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    nullable = schema.toNullable()
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(nullable)), nullable)
-
-
-def empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, in a form that lets the optimizer drop the joins it takes part in."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
-
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in place of earlier output and return what was stored."""
     df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)

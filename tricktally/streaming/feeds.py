@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tricktally import schemas
 from tricktally.sources import files
 from tricktally.sources.logs import as_log_table
+from tricktally.sources.tables import without_quarantine
 
 # By default Spark ignores a file that is more than a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -32,8 +33,9 @@ DRAIN = Pace()
 
 
 def table_feed(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single such file."""
-    return _reader(spark, pace).schema(schema).parquet(files.as_glob(path) if files.is_file(spark, path) else path)
+    """The Parquet files that arrive in a folder, or a single such file. A partitioned folder must not start empty."""
+    source = files.as_glob(path) if files.is_file(spark, path) else path
+    return without_quarantine(_reader(spark, pace).schema(schema).parquet(source)).select(*schema.names)
 
 
 def log_feed(spark: SparkSession, path: str, raw_files: bool, pace: Pace) -> DataFrame:
