@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tricktally.functions.cards import card_mask, set_number
 from tricktally.functions.expressions import derive, named
 from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import complete_rounds
 from tricktally.schemas import ROUND_KEY
 from tricktally.sources.scratch import checkpoint
 
+_DEALT = ("gr_cards", "extra_cards")
+
 
 def repeated_deals(rounds: DataFrame) -> DataFrame:
     """Each round whose deal first occurred in another game, with that original and whether the players match.
 
-    A deal is identified by four 64-bit hashes, one per seat's set of cards. Every round is compared with its
+    A deal is four numbers, one per seat's set of cards, and names are 64-bit hashes. Every round is compared with its
     original only, so a deal that is stored a million times costs a million rows, not their square.
     """
-    deal = "xxhash64(sort_array(array_union(gr_cards, extra_cards)))"
-    deals = checkpoint(complete_rounds(rounds, deal=deal, names="xxhash64(player)"))
+    hands = derive(rounds, mask=card_mask(*_DEALT))
+    deals = checkpoint(complete_rounds(hands, deal=set_number("mask", *_DEALT), names="xxhash64(player)"))
     ends = named(original="min(struct(game_id, round, names))", last_game="max(game_id)")
     copied = deals.groupBy("deal").agg(*ends).where("last_game != original.game_id").drop("last_game")
     copies = lookup_computed(deals, copied, "deal", "inner").where("game_id != original.game_id")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tricktally.functions.expressions import named
+from tricktally.functions.cards import card_mask, set_number
+from tricktally.functions.expressions import derive, named
 from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import distinct_seats, distinct_turns
 from tricktally.play.tricks import GOES_OUT
@@ -15,16 +16,17 @@ def reconcile_turns_rounds(turns: DataFrame, rounds: DataFrame) -> DataFrame:
     """A ``status`` for every round, in either table, of the games that have turns.
 
     It is only_turns, only_rounds, hand_mismatch (a seat starts with other cards), finish_mismatch (another seat, or
-    none, goes out first) or match. Hands are compared by a 64-bit hash of their sets.
+    none, goes out first) or match.
     """
-    hand_hash = "xxhash64(sort_array(array_distinct({})))"
+    masked = derive(turns, mask=card_mask("cards"))
     played = (
-        distinct_turns(turns, "seat", hand=hand_hash.format("cards"), goes_out=GOES_OUT)
+        distinct_turns(masked, "seat", hand=set_number("mask", "cards"), goes_out=GOES_OUT)
         .groupBy(*SEAT_KEY)
         .agg(*named(turns="count(*)", first_hand="min_by(hand, turn)", out_turn="min(if(goes_out, turn, NULL))"))
     )
     with_turns = lookup_computed(rounds, turns.select("game_id").distinct(), "game_id", "left_semi")
-    archived = distinct_seats(with_turns, "out_pos", start_hand=hand_hash.format("start_cards"))
+    with_turns = derive(with_turns, mask=card_mask("start_cards"))
+    archived = distinct_seats(with_turns, "out_pos", start_hand=set_number("mask", "start_cards"))
     compared = played.join(archived, SEAT_KEY, "full").groupBy(*ROUND_KEY)
     return compared.agg(
         *named(

@@ -38,6 +38,7 @@ def approx_active_players(games: DataFrame) -> DataFrame:
             partnerships=f"hll_sketch_agg(item.pair, {HLL_PRECISION})",
         )
     )
+    # The one unpartitioned window here sees a single row per split.
     so_far = Window.orderBy("split_no")
     estimates = {}
     for name in ("players", "partnerships"):

@@ -119,6 +119,17 @@ def card_mask(*lists: str) -> Column:
     return F.expr(" | ".join(map(mask, lists)))
 
 
+def set_number(mask: str, *lists: str) -> str:
+    """SQL for a number that stands for the set of codes in some lists, given their mask.
+
+    It is the mask itself if that says everything, and a negative 63-bit hash for a set with foreign codes.
+    """
+    codes = f"concat({', '.join(lists)})"
+    return f"""if(bit_count({mask}) = {" + ".join(f"size({cards})" for cards in lists)}
+                  OR size(array_except({codes}, array({quoted(DECK)}))) = 0,
+                  {mask}, xxhash64(to_json(sort_array(array_distinct({codes})))) | shiftleft(1L, 63))"""
+
+
 def count_in_mask(mask: str, cards: Iterable[str]) -> str:
     """SQL for how many of ``cards`` a mask holds."""
     return f"bit_count({mask} & {mask_of(cards)}L)"

@@ -8,6 +8,7 @@ from tricktally.functions.expressions import derive, named
 from tricktally.ingest import layout
 from tricktally.ingest.cutting import WHOLE_FILE, describe_files, rounds_of_logs
 from tricktally.ingest.rounds import parse_rounds
+from tricktally.operators.lookup import lookup_computed
 
 
 def best_log_per_game(logs: DataFrame) -> DataFrame:
@@ -39,6 +40,14 @@ def best_log_per_game(logs: DataFrame) -> DataFrame:
     )
 
 
+def best_logs_only(logs: DataFrame) -> DataFrame:
+    """The logs without those that ``best_log_per_game`` passes over. Files whose name is no game id stay."""
+    candidates = describe_files(logs).where("game_id IS NOT NULL").select("file_path")
+    # The few losing paths are far more likely to fit a broadcast than the winning ones, so the text stays in place.
+    passed_over = candidates.subtract(best_log_per_game(logs).select("file_path"))
+    return lookup_computed(logs, passed_over, "file_path", "left_anti")
+
+
 def split_health(logs: DataFrame) -> DataFrame:
     """Per split, how many files, bytes and rounds arrived and how many of them the round ingest rejects."""
     parsed = parse_rounds(rounds_of_logs(derive(logs, file_bytes="octet_length(log_text)")))

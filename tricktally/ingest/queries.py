@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tricktally.ingest import deliveries, events
+from tricktally.ingest.cutting import rounds_of_logs
+from tricktally.ingest.turns import judge_turns
 from tricktally.plans import ingest
 from tricktally.sources.scratch import new_folder
 from tricktally.sources.tables import load, table_path
@@ -16,6 +18,12 @@ def ingest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.rows.drop("split_no")
 
 
+def ingest_best_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from only the best file of each game, so that no game counts twice."""
+    logs, output = table_path(data_dir, "game_logs"), new_folder(spark, "ingest")
+    return ingest.ingest_rounds(spark, logs, output, best_only=True).rows.drop("split_no")
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file and round that the round ingest rejects, with the reason."""
     stored = ingest.quarantine_logs(spark, table_path(data_dir, "game_logs"), new_folder(spark, "quarantine"))
@@ -28,6 +36,12 @@ def ingest_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.rows.drop("split_no")
 
 
+def turn_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file and round that the turn ingest rejects, with the reason."""
+    judged = judge_turns(rounds_of_logs(load(spark, data_dir, "game_logs")))
+    return judged.where("reason IS NOT NULL").select("file_path", "round", "reason")
+
+
 def ingest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds of the older files that hold many games each."""
     return ingest.ingest_bundles(spark, table_path(data_dir, "log_bundles"), new_folder(spark, "ingest")).rows

@@ -1,11 +1,15 @@
-"""Keep all cores busy on input that arrives in few pieces."""
+"""How many tasks to use where Spark cannot work that out by itself."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 # With at least this many partitions for each core, the scheduler evens out their different sizes by itself.
 _ENOUGH_WAVES = 2
+# Narrow rows that are worth starting a task for, and that one task can comfortably cache.
+_FEWEST_ROWS, _MOST_ROWS = 50_000, 5_000_000
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
@@ -18,3 +22,9 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
         return df.repartition(*key)
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= _ENOUGH_WAVES * cores else df.repartitionByRange(cores, *key)
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for a table that a loop keeps cached, since adaptive execution leaves those as they are."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS)
+    return max(worthwhile, math.ceil(rows / _MOST_ROWS), 1)

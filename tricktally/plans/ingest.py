@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tricktally import schemas
 from tricktally.functions.expressions import named
 from tricktally.ingest.cutting import rounds_of_bundles, rounds_of_logs
+from tricktally.ingest.deliveries import best_logs_only
 from tricktally.ingest.rounds import parse_rounds
 from tricktally.ingest.turns import parse_turns
 from tricktally.ingest.verdicts import Ingested, rejected, storable
@@ -34,12 +35,14 @@ def pack_logs(spark: SparkSession, logs: str, output: str) -> DataFrame:
     return read_back(spark, output, schemas.GAME_LOGS)
 
 
-def ingest_rounds(spark: SparkSession, logs: str, output: str) -> Ingested:
+def ingest_rounds(spark: SparkSession, logs: str, output: str, best_only: bool = False) -> Ingested:
     """Parse one-game logs into a table of rounds and its quarantine, with one folder per split.
 
-    Only the splits that are in ``logs`` are replaced.
+    Only the splits that are in ``logs`` are replaced. A game that is in several of the files gets rows from each,
+    or with ``best_only`` from the best of them.
     """
-    parsed = parse_rounds(rounds_of_logs(read_logs(spark, logs)))
+    delivered = read_logs(spark, logs)
+    parsed = parse_rounds(rounds_of_logs(best_logs_only(delivered) if best_only else delivered))
     return _replace_splits(storable(parsed, schemas.ROUNDS), output)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tricktally.play import combinations, corrupt_cards, habits, rules
+from tricktally.play import combinations, corrupt_cards, habits, recount, rules
 from tricktally.play import tricks as trick_cutting
 from tricktally.sources.tables import load
 
@@ -19,6 +19,11 @@ def tricks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trick_cutting.tricks(load(spark, data_dir, "turns"))
 
 
+def recount_card_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each round's logged score agrees with the cards in its tricks."""
+    return recount.recount_card_points(load(spark, data_dir, "turns"), load(spark, data_dir, "rounds"))
+
+
 def opening_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rounds are opened and how the opener fares."""
     return habits.opening_leads(load(spark, data_dir, "turns"), load(spark, data_dir, "rounds"))

@@ -41,12 +41,18 @@ def with_table(turns: DataFrame, rounds: Sequences, *remembered: str) -> DataFra
     return derive(followed, leads=f"previous IS NULL OR previous.has_dog OR passes - previous.passes >= {others_in}")
 
 
-def tricks(turns: DataFrame) -> DataFrame:
-    """One row per trick: where it starts, who led, who played last, its plays and their card points."""
+def plays_in_tricks(turns: DataFrame, **derived: str) -> DataFrame:
+    """Each play with its ``seat``, its card ``points``, its ``trick_no`` in the round and the ``derived`` columns."""
     rounds = turn_sequences(turns)
-    facts = distinct_turns(turns, "seat", points=card_points("cards_played"), **TURN_FACTS)
+    facts = distinct_turns(turns, "seat", points=card_points("cards_played"), **TURN_FACTS, **derived)
     plays = rounds.scan(with_table(facts, rounds).where("is_play"), sums={"earlier_leads": "int(leads)"})
-    return plays.groupBy(*ROUND_KEY, *named(trick_no="int(earlier_leads + int(leads) - 1)")).agg(
+    return derive(plays, trick_no="int(earlier_leads + int(leads) - 1)")
+
+
+def tricks(turns: DataFrame) -> DataFrame:
+    """One row per trick: where it starts, who led, who played last, its plays and their card points."""
+    by_trick = plays_in_tricks(turns).groupBy(*ROUND_KEY, "trick_no")
+    return by_trick.agg(
         *named(
             first_turn="min(turn)",
             leader_seat="min_by(seat, turn)",

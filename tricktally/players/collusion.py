@@ -37,8 +37,10 @@ def collusion_suspects(rounds: DataFrame, games: DataFrame, ratings: DataFrame)
     ``p_value`` is for a single pair. Among very many pairs some honest ones will reach the limits, so this is a list
     for review, best read from the smallest value up.
     """
-    flagged = opponent_evidence(rounds, games, ratings).where(f"p_value <= {WATCH_P_VALUE}D")
-    flagged = checkpoint(derive(flagged, level=f"if(p_value <= {SUSPECT_P_VALUE}D, 'suspect', 'watch')"))
+    # Exploding drops the pairs without a level. A filter would make Catalyst compute every p-value twice.
+    level = f"""explode(CASE WHEN p_value <= {SUSPECT_P_VALUE}D THEN array('suspect')
+                             WHEN p_value <= {WATCH_P_VALUE}D THEN array('watch') END)"""
+    flagged = checkpoint(derive(opponent_evidence(rounds, games, ratings), level=level))
     rings = connected_components(flagged.where("level = 'suspect'").selectExpr("donor AS src", "beneficiary AS dst"))
     members = rings.select(*named(donor="node", level="'suspect'", ring_id="component", ring_size="size"))
     in_rings = lookup(flagged, members, ["donor", "level"])

@@ -12,6 +12,7 @@ from tricktally.functions.elo import ELO_SCALE, INITIAL_ELO, winners_score
 from tricktally.functions.expressions import derive, named
 from tricktally.games.results import appearances, latest_results, ratable
 from tricktally.operators.lookup import Lookup, lookup, measure
+from tricktally.operators.parallelism import partitions_for
 from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint
 
 log = logging.getLogger(__name__)
@@ -30,12 +31,13 @@ def fit_player_strengths(games: DataFrame) -> DataFrame:
     gradient is a join and an aggregation. Steps are scaled per player by the curvature and sized by the rule of
     Barzilai and Borwein (1988), which needs two sums per step and no line search.
     """
-    entries = checkpoint(_entries(games))
+    entries, found = measured_checkpoint(_entries(games), n="count(*)")
     # The loop joins on numbers, which is much faster than on names. The checkpoint fixes them.
     totals = named(n_games="count(*)", curvature="2 + sum(weight * weight) / 4")
     players = checkpoint(derive(entries.groupBy("player_id").agg(*totals), id="monotonically_increasing_id()"))
     numbered = lookup(entries, players.select("player_id", "id"), "player_id").drop("player_id")
-    with cached(numbered.repartition("game_id").sortWithinPartitions("game_id")) as by_game:
+    partitions = partitions_for(games.sparkSession, found["n"])
+    with cached(numbered.repartition(partitions, "game_id").sortWithinPartitions("game_id")) as by_game:
         fitted = _minimise(by_game, players.select("id", "curvature", *named(strength="0D", gradient="0D")))
     rating = f"{INITIAL_ELO}D + {ELO_SCALE / math.log(10)}D * strength"
     return players.join(fitted, "id").select("player_id", *named(rating=rating), "n_games")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tricktally.operators.seats import distinct_seats
 from tricktally.schemas import DOUBLE, INT, LONG, TEXT, declare
 from tricktally.sources.literals import small_table
-from tricktally.sources.scratch import cached
+from tricktally.sources.scratch import measured_checkpoint
 
 MIN_SUPPORT = Fraction(2, 100)
 MIN_HANDS = 5
@@ -34,17 +34,17 @@ def frequent_winning_sets(
 ) -> DataFrame:
     """Every set of cards that is in enough of the starting hands that went out first, with its count and share."""
     winning = distinct_seats(rounds.where("out_pos = 1"), hand="array_distinct(start_cards)").select("hand")
-    with cached(winning) as hands:
-        total = hands.count()
-        needed = max(min_hands, math.ceil(min_support * total))
-        singles = hands.select(F.explode("hand").alias("card")).groupBy("card").count()
-        counts = dict(singles.where(F.col("count") >= needed).collect())
-        cards = sorted(counts)
-        level = {(number,): counts[card] for number, card in enumerate(cards)}
-        found = {}
-        while level:
-            found |= level
-            level = _extend(hands, cards, list(level), needed)
+    hands, measured = measured_checkpoint(winning, total="count(*)")
+    total = measured["total"]
+    needed = max(min_hands, math.ceil(min_support * total))
+    singles = hands.select(F.explode("hand").alias("card")).groupBy("card").count()
+    counts = dict(singles.where(F.col("count") >= needed).collect())
+    cards = sorted(counts)
+    level = {(number,): counts[card] for number, card in enumerate(cards)}
+    found = {}
+    while level:
+        found |= level
+        level = _extend(hands, cards, list(level), needed)
     rows = ((" ".join(cards[number] for number in chosen), len(chosen), n, n / total) for chosen, n in found.items())
     return small_table(rounds.sparkSession, rows, _RESULT)
 

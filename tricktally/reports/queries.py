@@ -32,7 +32,7 @@ def special_cards_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def special_cards_whole_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report with wins judged on all seats of a round, not only on the rated holders of special cards."""
+    """The same report with wins judged on all seats, not only on the rated holders."""
     rounds, ratings = table_path(data_dir, "rounds"), table_path(data_dir, "ratings")
     return reports.special_cards_report(spark, rounds, ratings, whole_round=True)
 
