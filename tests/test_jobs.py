@@ -193,6 +193,14 @@ def test_rating_resumes_after_a_stop_without_applying_a_split_twice(spark, odd_d
     assert_same_rows(resume("stopped"), unbroken)
 
 
+def test_rating_does_not_go_past_an_unreadable_split(spark, tmp_path):
+    write_table(tmp_path / "games" / "later.parquet", "games", [game_row(1, ["ann"], ["bob"], split_no=2)])
+    (tmp_path / "games" / "earlier.parquet").write_text("cut off")
+    with pytest.raises(ValueError, match="earlier.parquet"):
+        ratings.resume_ratings(spark, str(tmp_path / "games"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_chain_from_logs_to_report(spark, input_dir, tmp_path):
     logs = read_rows(input_dir, "game_logs")
     split_of = {log["file_path"]: log["split_no"] for log in logs}

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tricktally.functions.cards import card_mask, set_number
+from tricktally.functions.cards import card_mask
 from tricktally.functions.expressions import derive, named
+from tricktally.functions.masks import set_number
 from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import complete_rounds
 from tricktally.schemas import ROUND_KEY

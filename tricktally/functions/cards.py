@@ -48,7 +48,6 @@ CARD_VALUES = {
     DRAGON: 16,
 }
 
-ALL_RANKS = (1 << len(RANKS)) - 1
 SHORTEST_STRAIGHT = 5
 HAND_SIZE = 14
 # How many cards the lists of a sound row of rounds hold.
@@ -93,11 +92,6 @@ def card_points(cards: str) -> Column:
     return F.expr(f"aggregate({cards}, 0, (total, card) -> total + CASE {branches} ELSE 0 END)")
 
 
-def mask_of(cards: Iterable[str]) -> int:
-    """The mask of a constant set of cards."""
-    return sum(1 << DECK.index(card) for card in set(cards))
-
-
 def card_bit(card: str) -> Column:
     """The mask of a single card; 0 for text outside the deck."""
     return F.expr(_bit(card))
@@ -119,60 +113,6 @@ def card_mask(*lists: str) -> Column:
     return F.expr(" | ".join(map(mask, lists)))
 
 
-def set_number(mask: str, *lists: str) -> str:
-    """SQL for a number that stands for the set of codes in some lists, given their mask.
-
-    It is the mask itself if that says everything, and a negative 63-bit hash for a set with foreign codes.
-    """
-    codes = f"concat({', '.join(lists)})"
-    return f"""if(bit_count({mask}) = {" + ".join(f"size({cards})" for cards in lists)}
-                  OR size(array_except({codes}, array({quoted(DECK)}))) = 0,
-                  {mask}, xxhash64(to_json(sort_array(array_distinct({codes})))) | shiftleft(1L, 63))"""
-
-
-def count_in_mask(mask: str, cards: Iterable[str]) -> str:
-    """SQL for how many of ``cards`` a mask holds."""
-    return f"bit_count({mask} & {mask_of(cards)}L)"
-
-
-def holds_any(mask: str, *cards: str) -> str:
-    """SQL for whether a mask holds one of the cards."""
-    return f"({mask} & {mask_of(cards)}L != 0)"
-
-
-def ranks_held(mask: str, times: int = 1) -> str:
-    """SQL for the ranks of which a mask holds at least ``times`` suits, as 13 bits; bit 0 is the two."""
-    a, b, c, d = (f"shiftright({mask}, {suit * len(RANKS)})" for suit in range(len(SUITS)))
-    at_least = {
-        1: f"{a} | {b} | {c} | {d}",
-        2: f"({a} & {b}) | ({c} & {d}) | (({a} | {b}) & ({c} | {d}))",
-        3: f"({a} & {b} & ({c} | {d})) | ({c} & {d} & ({a} | {b}))",
-        4: f"{a} & {b} & {c} & {d}",
-    }
-    return f"(({at_least[times]}) & {ALL_RANKS})"
-
-
-def rank_sets(mask: str, prefix: str) -> dict[str, str]:
-    """``ranks_held`` once, twice, three and four times, named ``prefix``_1 to ``prefix``_4."""
-    return {f"{prefix}_{times}": ranks_held(mask, times) for times in (1, 2, 3, 4)}
-
-
-def straight_starts(bits: str) -> str:
-    """SQL for those of the bits that start a run long enough for a straight."""
-    return f"({' & '.join(f'shiftright({bits}, {step})' for step in range(SHORTEST_STRAIGHT))})"
-
-
-def holds_bomb(mask: str) -> str:
-    """SQL for whether a mask holds four of a rank, or five consecutive ranks of one suit."""
-    within_one_suit = (suit + rank for suit in SUITS for rank in RANKS[: 1 - SHORTEST_STRAIGHT])
-    return f"({ranks_held(mask, 4)} != 0 OR {holds_any(straight_starts(mask), *within_one_suit)})"
-
-
-def longest_run(ranks: str) -> str:
-    """SQL for the most consecutive ranks in a column of ``ranks_held``. Adding a bit clears the run that it starts."""
-    return f"greatest({', '.join(f'bit_count({ranks} & ~({ranks} + {1 << n}))' for n in range(len(RANKS)))})"
-
-
 def _position(card: str) -> str:
     """Numbers are searched faster than text, and a text of up to four bytes is fixed by its length and its CRC."""
     numbers = ",".join(str(len(code) << 32 | zlib.crc32(code.encode())) for code in DECK)

@@ -75,6 +75,6 @@ def _cut(games: DataFrame, origin: list[str]) -> DataFrame:
     rounds = (
         games.selectExpr(*origin, "file_fault", f"posexplode({pieces}) AS (place, piece)")
         .where("place > 0 OR file_fault IS NOT NULL")
-        .selectExpr(*origin, f"place + {WHOLE_FILE} AS round", "piece AS text", "file_fault")
+        .selectExpr(*origin, "place - 1 AS round", "piece AS text", "file_fault")
     )
     return spread(rounds, *(name for name in _STORAGE_ORDER if name in rounds.columns))

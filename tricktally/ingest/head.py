@@ -1,7 +1,7 @@
 """What the head of a round says: who sits where, the deal, and the exchange of cards.
 
 These are expressions over one row per round, so they need neither a shuffle nor a Python worker. Lists of four are
-indexed by seat. Everything is null for a round whose head is out of layout.
+indexed by seat. A round whose head is out of layout has no players and no hands.
 """
 
 from __future__ import annotations

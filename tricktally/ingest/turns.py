@@ -55,6 +55,7 @@ def parse_turns(round_texts: DataFrame, gift_on_dragon_turn: bool = False) -> Da
 
 def judge_turns(round_texts: DataFrame) -> DataFrame:
     """One row per cut round, with the ``reason`` and ``text`` if ``parse_turns`` would reject it. Far cheaper."""
+    # As in ``as_parse``, the generator keeps a caller's filter from repeating the work.
     verdict = "named_struct('reason', fault, 'text', if(fault IS NULL, NULL, text))"
     return _with_fault(round_texts).selectExpr(*origin_columns(round_texts), f"inline(array({verdict}))")
 
@@ -99,6 +100,7 @@ def _with_outline(rounds: DataFrame) -> DataFrame:
     between that Dragon and the first gift line, since the Dragon was then beaten.
     """
     rounds = derive(rounds, lines=rf"regexp_extract_all(body, r'\n([(TD]{layout.REST_OF_LINE})(?=\n)')")
+    # For now, a star follows each play that has the Dragon.
     sign = f"""CASE WHEN NOT contains(line, ':') THEN '-'
                     WHEN NOT startswith(line, '(') THEN substr(line, 1, 1)
                     WHEN contains(line, ' {DRAGON} ') OR endswith(line, ' {DRAGON}') THEN substr(line, 2, 1) || '*'
@@ -116,8 +118,10 @@ def _with_outline(rounds: DataFrame) -> DataFrame:
 
 
 def _with_running_counts(rounds: DataFrame) -> DataFrame:
-    """Add for each place in the outline: by seat the ``plays_before`` it, the ``others_before`` it that are no turns,
-    and whether it is ``under_call``, which holds from a small call through the next play.
+    """Add lists with an entry for each place in the outline.
+
+    ``plays_before`` counts each seat's earlier plays, and ``others_before`` the earlier moves that are no turns.
+    ``under_call`` is 1 from a small call through the next play.
     """
 
     def count_before(sign: str) -> str:

@@ -8,9 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import CARD_VALUES, card_mask, card_value, mask_of
+from tricktally.functions.cards import CARD_VALUES, card_mask, card_value
 from tricktally.functions.elo import ELO_SCALE, INITIAL_ELO
 from tricktally.functions.expressions import derive, named
+from tricktally.functions.masks import mask_of
 from tricktally.learning.classifier import HELD_OUT, TRAINING, fit_logistic, with_features
 from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import distinct_seats

@@ -10,16 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import (
-    SPECIAL_CARDS,
-    count_in_mask,
-    holds_any,
-    holds_bomb,
-    of_rank,
-    ranks_held,
-    straight_starts,
-)
+from tricktally.functions.cards import SPECIAL_CARDS, of_rank
 from tricktally.functions.expressions import derive, named
+from tricktally.functions.masks import count_in_mask, holds_any, holds_bomb, ranks_held, straight_starts
 
 # Whole games are held out, since the hands of one game are not independent. Models learn from the other games.
 HELD_OUT = "game_id % 5 = 0"

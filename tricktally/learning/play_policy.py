@@ -6,8 +6,9 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
-from tricktally.functions.cards import DRAGON, PHOENIX, card_mask, holds_any, holds_bomb, longest_run, rank_sets
+from tricktally.functions.cards import DRAGON, PHOENIX, card_mask
 from tricktally.functions.expressions import derive, named, quoted
+from tricktally.functions.masks import holds_any, holds_bomb, longest_run, rank_sets
 from tricktally.learning.classifier import feature_list
 from tricktally.operators.seats import distinct_turns
 from tricktally.play.combinations import play_facts, with_combination, with_value

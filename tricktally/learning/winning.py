@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import HAND_SIZE, TOP6, card_mask, count_in_mask, count_of
+from tricktally.functions.cards import HAND_SIZE, TOP6, card_mask, count_of
 from tricktally.functions.expressions import derive
+from tricktally.functions.masks import count_in_mask
 from tricktally.learning.classifier import HELD_OUT, TRAINING, fit_logistic, with_features
 from tricktally.operators.seats import SEATS, distinct_seats, distinct_turns
 from tricktally.play.tricks import turn_sequences

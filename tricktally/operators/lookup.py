@@ -2,7 +2,7 @@
 
 The house bot sits at four tables in ten, so a plain shuffle join on the player would send all its rows to one task.
 The table is broadcast if it measures under the session's broadcast threshold. Beyond that both sides are shuffled,
-and the most frequent keys are salted so that their rows spread over all tasks. Spark's own handling of skewed joins
+and each frequent key is salted in proportion to its share of the facts. Spark's own handling of skewed joins
 is not enough here, since it stands down when a side is aggregated or the result's partitioning is used again.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
-# Keys that are salted. Every other key holds less than one part in this many of the facts.
-FREQUENT_KEYS = 4096
+# A frequent key is cut into pieces of which this many fill an average partition.
+_PIECES_PER_PARTITION = 4
 
 
 class Lookup:
@@ -28,21 +28,20 @@ class Lookup:
         self._facts = facts
         self._key = [key] if isinstance(key, str) else list(key)
         fits = table_bytes <= broadcast_limit(facts.sparkSession)
-        self._frequent = None if fits else _most_frequent(facts, self._key)
+        self._frequent = None if fits else _frequent_keys(facts, self._key)
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join the facts with ``table``; ``how`` is left, inner, left_semi or left_anti."""
         if self._frequent is None:
             return self._facts.join(F.broadcast(table), self._key, how)
-        salts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Salting by input partition is repeatable on retry and, unlike a hash of the row, also spreads exact copies.
-        facts = self._salted(self._facts, f"if(_frequent, spark_partition_id() % {salts}, 0)")
-        copies = self._salted(table, f"explode(sequence(0, if(_frequent, {salts - 1}, 0)))")
+        facts = self._salted(self._facts, "spark_partition_id() % coalesce(_pieces, 1)")
+        copies = self._salted(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
         return facts.join(copies, [*self._key, "_salt"], how).drop("_salt")
 
     def _salted(self, df: DataFrame, salt: str) -> DataFrame:
         marked = df.join(F.broadcast(self._frequent), self._key, "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_frequent")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_pieces")
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -68,9 +67,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _most_frequent(facts: DataFrame, key: list[str]) -> DataFrame:
-    top = facts.groupBy(*key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *key).limit(FREQUENT_KEYS)
-    return checkpoint(top.select(*key, F.lit(True).alias("_frequent")))
+def _frequent_keys(facts: DataFrame, key: list[str]) -> DataFrame:
+    """The keys that need several ``_pieces``. There are fewer of them than pieces in all, so they can be broadcast."""
+    pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(*key).agg(F.count("*").alias("_rows"))
+    counts, found = measured_checkpoint(counts, total="coalesce(sum(_rows), 1)")
+    shares = counts.selectExpr(*key, f"int(ceil(_rows / {found['total']} * {pieces})) AS _pieces")
+    return checkpoint(shares.where("_pieces > 1"))
 
 
 def _total_bytes(table: DataFrame) -> str:

@@ -54,9 +54,13 @@ def resume_ratings(
 
     The table starts from ``saved`` and is updated after each split. The job may stop at any point: it goes on after
     the last stored split. A backlog is rated ``splits_at_once`` at a time, which is the most work a stop can cost.
+    An unreadable dataset stops the job, since a split that is passed over could never be applied in its place.
     """
+    delivered = read_deliveries(spark, games)
+    if delivered.skipped:
+        raise ValueError(f"unreadable game results: {', '.join(delivered.skipped)}")
     ledger = RatingLedger(spark, output, read_optional(spark, saved, schemas.RATINGS))
-    pending = ratable(read_deliveries(spark, games).games)
+    pending = ratable(delivered.games)
     applied = ledger.last_split()
     if applied is not None:
         pending = pending.where(F.col("split_no") > applied)

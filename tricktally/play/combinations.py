@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tricktally.functions.cards import (
     ACES,
-    ALL_RANKS,
     CARD_VALUES,
     DOG,
     DRAGON,
@@ -16,11 +15,9 @@ from tricktally.functions.cards import (
     SHORTEST_STRAIGHT,
     SUITS,
     card_mask,
-    holds_any,
-    mask_of,
-    rank_sets,
 )
 from tricktally.functions.expressions import derive
+from tricktally.functions.masks import ALL_RANKS, holds_any, mask_of, rank_sets
 from tricktally.operators.seats import distinct_turns
 from tricktally.schemas import TURN_KEY
 

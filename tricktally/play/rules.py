@@ -6,31 +6,20 @@ round. Where the Phoenix can be read in two ways, the player gets the benefit of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import (
-    ALL_RANKS,
-    DOG,
-    DRAGON,
-    MAHJONG,
-    PHOENIX,
-    RANKS,
-    SHORTEST_STRAIGHT,
-    SUITS,
-    card_mask,
-    holds_any,
-    mask_of,
-    rank_sets,
-)
+from tricktally.functions.cards import DOG, DRAGON, MAHJONG, PHOENIX, card_mask
 from tricktally.functions.expressions import derive, names_where
+from tricktally.functions.masks import holds_any, mask_of
 from tricktally.ingest.cutting import rounds_of_any_file, with_sections
 from tricktally.ingest.events import each_move
 from tricktally.ingest.head import with_deal, with_exchange
 from tricktally.operators.seats import SEATS
 from tricktally.operators.sequences import Sequences
-from tricktally.play.combinations import ACE_VALUE, DRAGON_VALUE, play_facts, with_combination, with_value
+from tricktally.play.combinations import DRAGON_VALUE, play_facts, with_combination, with_value
 from tricktally.play.tricks import with_table
+from tricktally.play.wishes import with_wish
 
 _IS_TURN = "kind IN ('play', 'pass')"
 _ANSWERS = "NOT leads AND combination != 'invalid' AND previous.combination != 'invalid' AND NOT has_dog"
@@ -64,7 +53,7 @@ def illegal_play_audit(logs: DataFrame) -> DataFrame:
     """
     # A round is cut from one value of one row, so its moves always fit one task.
     rounds = Sequences(["file_path", "round"], ["move_no"], stretch=None)
-    moves = _with_wish(_with_due_seat(_with_tricks(_moves_with_hands(logs), rounds), rounds), rounds)
+    moves = with_wish(_with_due_seat(_with_tricks(_moves_with_hands(logs), rounds), rounds), rounds)
     ended = "(is_out[0] AND is_out[2]) OR (is_out[1] AND is_out[3])"
     broken = f"if({_IS_TURN} AND ({ended}), array('after_round_end'), {names_where(RULES)})"
     return moves.selectExpr(
@@ -81,18 +70,14 @@ def _moves_with_hands(logs: DataFrame) -> DataFrame:
     moves = each_move(texts, "file_path", "round", "start_hands")
     moves = derive(moves.withColumnRenamed("cards", "cards_played"), **play_facts())
 
-    def over_own_moves(aggregate: str, value: str, frame: str) -> str:
-        # One aggregate per seat keeps the window on the round, so that all steps share a single sort.
-        window = f"OVER (PARTITION BY file_path, round ORDER BY move_no ROWS BETWEEN {frame})"
-        return f"array({', '.join(f'{aggregate}(if(seat = {seat}, {value}, NULL)) {window}' for seat in SEATS)})[seat]"
-
+    own_moves = Window.partitionBy("file_path", "round", "seat").orderBy("move_no")
+    earlier = own_moves.rowsBetween(Window.unboundedPreceding, -1)
+    whole_round = own_moves.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     moves = derive(
         moves,
-        gone=over_own_moves("bit_or", "played", "UNBOUNDED PRECEDING AND 1 PRECEDING"),
-        n_laid=over_own_moves("sum", "n_cards", "UNBOUNDED PRECEDING AND CURRENT ROW"),
-        last_own_turn=over_own_moves(
-            "max", f"if({_IS_TURN}, move_no, NULL)", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        ),
+        gone=F.bit_or("played").over(earlier),
+        n_laid=F.sum("n_cards").over(own_moves),
+        last_own_turn=F.expr(f"max(if({_IS_TURN}, move_no, NULL))").over(whole_round),
     )
     moves = derive(moves, hand="start_hands[seat] & ~coalesce(gone, 0)")
     # After a misread card the hand never empties. The seat is out all the same if the count is right and it rests.
@@ -126,63 +111,3 @@ def _with_due_seat(moves: DataFrame, rounds: Sequences) -> DataFrame:
     return derive(
         moves, due_seat=f"if(last_turn IS NULL, coalesce({', '.join(openers)}), coalesce({', '.join(still_in)}))"
     )
-
-
-def _with_wish(moves: DataFrame, rounds: Sequences) -> DataFrame:
-    """Add whether a move ``fulfils_wish``, and whether a wish is open that the seat ``can_fulfil``."""
-    wished_value = f"nullif(find_in_set(upper(trim(detail)), '{','.join(RANKS)}'), 0) + 1"
-    wish = f"if(kind = 'wish' AND last_turn.has_mahjong, struct(move_no, {wished_value} AS value), NULL)"
-    moves = rounds.scan(moves, latest={"wish": wish})
-    moves = derive(moves, fulfils_wish="coalesce(bit_get(value_bits, wish.value) = 1, false)")
-    moves = rounds.scan(moves, latest={"fulfilled": "if(fulfils_wish, wish.move_no, NULL)"})
-    # Shifted by two, a rank's bit is at its value.
-    held = {name: f"{ranks} * 4" for name, ranks in rank_sets("hand", "held").items()}
-    moves = derive(moves, jokers=f"int({holds_any('hand', PHOENIX)})", **held)
-    is_open = "NOT fulfilled <=> wish.move_no AND bit_get(held_1, wish.value) = 1"
-    has_a_play = f"leads OR {_can_follow_with_wish()} OR {_can_bomb_with_wish()}"
-    return derive(moves, can_fulfil=f"if({is_open}, {has_a_play}, false)")
-
-
-def _run(top: str, length: str) -> str:
-    """The value bits of ``length`` consecutive ranks up to ``top``."""
-    return f"shiftleft(shiftleft(1, {length}) - 1, {top} - {length} + 1)"
-
-
-def _can_follow_with_wish() -> str:
-    """Whether the hand can beat the table with the same combination and the wished rank in it.
-
-    ``held_n`` has a bit for each value that is held n times, so the cards lacking for a shape are a bit count.
-    """
-
-    def lacking(values: str, times: int) -> str:
-        return " + ".join(f"bit_count({values} & ~held_{n})" for n in range(1, times + 1))
-
-    def run_exists(length: str, times: int) -> str:
-        return f"""exists(sequence(wish.value, {ACE_VALUE}), top -> top > previous.highest
-                          AND top - {length} + 1 BETWEEN 2 AND wish.value
-                          AND {lacking(_run("top", length), times)} <= jokers)"""
-
-    values = f"sequence(2, {ACE_VALUE})"
-    full_house = f"""exists({values}, triple -> triple > previous.highest AND exists({values}, pair -> pair != triple
-        AND wish.value IN (triple, pair)
-        AND {lacking("shiftleft(1, triple)", 3)} + {lacking("shiftleft(1, pair)", 2)} <= jokers))"""
-    return f"""CASE previous.combination
-                   WHEN 'single' THEN {run_exists("1", 1)}
-                   WHEN 'pair' THEN {run_exists("1", 2)}
-                   WHEN 'triple' THEN {run_exists("1", 3)}
-                   WHEN 'straight' THEN {run_exists("previous.n_cards", 1)}
-                   WHEN 'steps' THEN {run_exists("int(previous.n_cards / 2)", 2)}
-                   WHEN 'full_house' THEN {full_house} END"""
-
-
-def _can_bomb_with_wish() -> str:
-    """Whether the hand holds a bomb with the wished rank that beats the table."""
-
-    def beats(length: str, top: str) -> str:
-        return f"(previous.combination != 'bomb' OR array({length}, {top}) > array(previous.n_cards, previous.highest))"
-
-    suits = ", ".join(f"(shiftright(hand, {suit * len(RANKS)}) & {ALL_RANKS}) * 4" for suit in range(len(SUITS)))
-    flush = f"""exists(sequence({SHORTEST_STRAIGHT}, {len(RANKS)}), n -> exists(sequence(wish.value, {ACE_VALUE}),
-        top -> top - n + 1 BETWEEN 2 AND wish.value AND {beats("n", "top")}
-               AND exists(array({suits}), suit -> {_run("top", "n")} & ~suit = 0)))"""
-    return f"((bit_get(held_4, wish.value) = 1 AND {beats('4', 'wish.value')}) OR {flush})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,6 +12,9 @@ import pyarrow.compute as pc
 
 from tricktally.functions.elo import ELO_SCALE, INITIAL_ELO
 
+# Python raises an error for a power of ten beyond the range of a float.
+_LARGEST_EXPONENT = sys.float_info.max_10_exp
+
 
 class PlayedBlock:
     """A block after all its games. An *entry* is one name in one game; winners come first."""
@@ -41,7 +45,8 @@ class PlayedBlock:
             for player in losers:
                 entry_elo.append(elo[player])
                 losers_total += elo[player]
-            expected = 1.0 / (1.0 + 10.0 ** ((losers_total / len(losers) - winners_total / n_winners) / ELO_SCALE))
+            log_odds = (losers_total / len(losers) - winners_total / n_winners) / ELO_SCALE
+            expected = 1.0 / (1.0 + 10.0**log_odds) if log_odds < _LARGEST_EXPONENT else 0.0
             forecasts.append(expected)
             change = k * (score - expected)
             for player in winners:

@@ -45,9 +45,8 @@ def fit_player_strengths(games: DataFrame) -> DataFrame:
 
 def _entries(games: DataFrame) -> DataFrame:
     """Per game and player, the ``weight`` of the player's strength in the winners' advantage."""
-    weight = " - ".join(
-        f"(1 - size(array_remove({side}, player_id)) / size({side}))" for side in ("winners", "losers")
-    )
+    share_of_side = "(1 - size(array_remove({0}, player_id)) / size({0}))"
+    weight = f"{share_of_side.format('winners')} - {share_of_side.format('losers')}"
     listed = appearances(ratable(latest_results(games)), "game_id", "winners", "losers", "draw")
     return listed.select("game_id", "player_id", *named(weight=weight, score=winners_score()))
 

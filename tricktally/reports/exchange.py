@@ -6,17 +6,9 @@ import string
 
 from pyspark.sql import DataFrame
 
-from tricktally.functions.cards import (
-    RANKS,
-    card_bit,
-    card_mask,
-    deck_position,
-    holds_bomb,
-    rank_label,
-    rank_label_at,
-    ranks_held,
-)
+from tricktally.functions.cards import RANKS, card_bit, card_mask, deck_position, rank_label, rank_label_at
 from tricktally.functions.expressions import derive, named, quoted
+from tricktally.functions.masks import holds_bomb, ranks_held
 from tricktally.operators.rates import share_of
 from tricktally.operators.seats import by_round, distinct_seats, each_seat
 

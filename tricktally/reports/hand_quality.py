@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricktally.functions import cards
-from tricktally.functions.cards import DOG, card_mask, count_in_mask, holds_any, longest_run, ranks_held
+from tricktally.functions.cards import DOG, card_mask
 from tricktally.functions.expressions import derive, named, quoted
+from tricktally.functions.masks import count_in_mask, holds_any, longest_run, ranks_held
 from tricktally.operators.rates import Rate, conditional_rates
 from tricktally.operators.seats import distinct_seats
 from tricktally.rating.saved import rated_totals

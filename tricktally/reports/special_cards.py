@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import SPECIAL_CARDS, card_bit, card_mask, mask_of
+from tricktally.functions.cards import SPECIAL_CARDS, card_bit, card_mask
 from tricktally.functions.elo import stratum
 from tricktally.functions.expressions import derive, named, quoted
+from tricktally.functions.masks import mask_of
 from tricktally.operators.rates import share_of
 from tricktally.operators.seats import by_round, complete_rounds, each_seat
 from tricktally.rating.saved import with_rating

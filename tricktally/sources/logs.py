@@ -19,8 +19,8 @@ def read_logs(spark: SparkSession, path: str, schema: StructType = schemas.GAME_
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Tell a Parquet table from a folder of text files by the name of its first file."""
-    return (files.first_file_name(spark, path) or "").endswith(".parquet")
+    """Tell a Parquet table from a folder of text files by its name or that of its first file."""
+    return path.rstrip("/").endswith(".parquet") or (files.first_file_name(spark, path) or "").endswith(".parquet")
 
 
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
