@@ -246,3 +246,5 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "gaps")).count() > 0
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", "--data", odd_dir])
+    with pytest.raises(SystemExit, match="column game_id is missing"):
+        cli.main(["full-report", "--rounds", saved, "--ratings", saved])

@@ -8,10 +8,12 @@ import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tricktally.ingest.verdicts import Ingested
 from tricktally.plans import archive, games, ingest, ratings, reports
+from tricktally.schemas import SchemaError
 from tricktally.session import build_session
 from tricktally.sources.tables import save
 from tricktally.streaming import games as game_streams
@@ -98,12 +100,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tricktally").setLevel(logging.INFO)
-    result = JOBS[job](build_session(f"tricktally {job}"), **options)
+    try:
+        result = JOBS[job](build_session(f"tricktally {job}"), **options)
+    except (AnalysisException, FileNotFoundError, SchemaError) as bad_input:
+        raise SystemExit(f"tricktally {job}: {bad_input}") from None
     rows = result.rows if isinstance(result, Ingested) else result
     if save_at:
         rows = save(rows, save_at)
     if rows_to_show:
-        rows.show(rows_to_show, truncate=40)
+        # Sorting after the limit puts a report in order without sorting a large table.
+        rows.limit(rows_to_show + 1).orderBy(*rows.columns).show(rows_to_show, truncate=40)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
 # A frequent key is cut into pieces of which this many fill an average partition.
@@ -69,7 +70,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def _frequent_keys(facts: DataFrame, key: list[str]) -> DataFrame:
     """The keys that need several ``_pieces``. There are fewer of them than pieces in all, so they can be broadcast."""
-    pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     counts = facts.groupBy(*key).agg(F.count("*").alias("_rows"))
     counts, found = measured_checkpoint(counts, total="coalesce(sum(_rows), 1)")
     shares = counts.selectExpr(*key, f"int(ceil(_rows / {found['total']} * {pieces})) AS _pieces")

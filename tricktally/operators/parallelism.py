@@ -18,12 +18,17 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     Log text compresses so well that one file or row group can hold much of the work. Tasks get ranges of ``key``,
     so that each writes to few output folders. A stream's batches are of unknown size and are always shuffled.
     """
-    if df.isStreaming:
-        return df.repartition(*key)
     cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(cores, *key)
     return df if df.rdd.getNumPartitions() >= _ENOUGH_WAVES * cores else df.repartitionByRange(cores, *key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of partitions for a shuffle. Naming it keeps Spark from merging those that look small."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Partitions for a table that a loop keeps cached, since adaptive execution leaves those as they are."""
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS)

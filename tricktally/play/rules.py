@@ -15,6 +15,7 @@ from tricktally.functions.masks import holds_any, mask_of
 from tricktally.ingest.cutting import rounds_of_any_file, with_sections
 from tricktally.ingest.events import each_move
 from tricktally.ingest.head import with_deal, with_exchange
+from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.operators.seats import SEATS
 from tricktally.operators.sequences import Sequences
 from tricktally.play.combinations import DRAGON_VALUE, play_facts, with_combination, with_value
@@ -64,7 +65,8 @@ def illegal_play_audit(logs: DataFrame) -> DataFrame:
 def _moves_with_hands(logs: DataFrame) -> DataFrame:
     """One row per move, with masks of the cards ``played`` and of the seat's ``hand``, and whether it ``goes_out``."""
     # Shuffling the text here spares the windows below a shuffle of the moves, which are many times larger.
-    texts = with_exchange(with_deal(with_sections(rounds_of_any_file(logs).repartition("file_path", "round"))))
+    texts = rounds_of_any_file(logs).repartition(shuffle_partitions(logs.sparkSession), "file_path", "round")
+    texts = with_exchange(with_deal(with_sections(texts)))
     start_hands = F.array(*(card_mask(f"hands[{seat}]") for seat in SEATS))
     texts = derive(texts, start_hands=start_hands, body="if(head IS NULL, NULL, body)")
     moves = each_move(texts, "file_path", "round", "start_hands")

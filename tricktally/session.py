@@ -13,8 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Logs are tiny files and card tables compress very well, so a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # Lets an ingest task write to the folders of its splits directly instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Lets an ingest task write both verdicts of one or two splits directly, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
     # The JVM does not compile longer methods, and Spark's unfused operators beat interpreted byte code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs checkpoint every step; let Spark drop the steps that nothing refers to any more.
