@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tricktally-tests",
         {
-            "spark.master": "local[*]",
+            # Every task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

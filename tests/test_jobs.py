@@ -248,3 +248,11 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
         cli.main(["query", "no_such_query", "--data", odd_dir])
     with pytest.raises(SystemExit, match="column game_id is missing"):
         cli.main(["full-report", "--rounds", saved, "--ratings", saved])
+
+
+def test_the_command_line_does_not_overwrite_an_input(spark, tmp_path, capsys):
+    write_table(tmp_path / "rounds" / "part.parquet", "rounds", round_rows())
+    with pytest.raises(SystemExit):
+        cli.main(["migrate-rounds", "--datasets", str(tmp_path / "rounds"), "--output", f"{tmp_path}/rounds/"])
+    assert "both read and written" in capsys.readouterr().err
+    assert (tmp_path / "rounds" / "part.parquet").exists()

@@ -16,7 +16,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tests.support.made_up import game_row, round_rows
-from tests.support.tables import assert_same_rows, frame, records, write_table
+from tests.support.tables import assert_same_rows, frame, records, settings, write_table
 from tricktally import schemas
 from tricktally.schemas import INT, TEXT, SchemaError, declare
 from tricktally.sources import scratch
@@ -88,7 +88,8 @@ def test_a_damaged_delivery_is_skipped_whole(spark, tmp_path):
     (folder / "split_no=2" / "part-cut.parquet").write_bytes(b"PAR1 cut off")
     (folder / "notes.txt").write_text("no data")
     write_table(folder / "other.parquet", "ratings", [{"player_id": "ann", "elo": 1.0}])
-    delivered = read_deliveries(spark, str(folder))
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        delivered = read_deliveries(spark, str(folder))
     assert_same_rows(delivered.games, [games[0], *games[2:]])
     assert sorted(delivered.skipped) == [str(folder / name) for name in ("notes.txt", "other.parquet", "split_no=2")]
 
@@ -135,7 +136,8 @@ def test_merged_folders_keep_the_table_and_make_older_ones_obsolete(spark, tmp_p
 
 def test_a_stored_table_ignores_unfinished_and_repeated_steps(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), NOTES, ["id"])
-    table.write(0, small_table(spark, [(1, "first")], NOTES))
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.write(0, small_table(spark, [(1, "first")], NOTES))
     (tmp_path / "step-000002-level-0").mkdir()
     (tmp_path / "step-000002-level-0" / "part-0.parquet").write_text("half written")
     table.write(0, small_table(spark, [(1, "again")], NOTES))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -94,7 +95,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    if overwritten := _inputs_written_to(options):
+        parser.error(f"{', '.join(overwritten)} is both read and written")
     job, rows_to_show, save_at = options.pop("job"), options.pop("show"), options.pop("save")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
@@ -112,6 +116,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows.limit(rows_to_show + 1).orderBy(*rows.columns).show(rows_to_show, truncate=40)
 
 
+def _inputs_written_to(options: dict) -> set[str]:
+    """Spark clears an output folder before it reads anything, so a path that is also an input would be lost."""
+    written, read = set(), set()
+    for name, value in options.items():
+        if name not in ("job", "name"):
+            paths = (item for item in (value if isinstance(value, list) else [value]) if isinstance(item, str))
+            (written if name in ("output", "save") else read).update(map(posixpath.normpath, paths))
+    return written & read
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "pace":
         command.add_argument("--files-per-batch", type=int, help="most files in one batch (default: all)")

@@ -51,8 +51,8 @@ def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     named_splits = [files.join(folder, name) for name in names if name.startswith("split_no=")]
     others = [files.join(folder, name) for name in names if not name.startswith("split_no=")]
     groups = [
-        (spark.read.schema(schemas.GAMES).option("basePath", folder), named_splits),
-        (spark.read.schema(schemas.GAMES), [folder] if files.is_file(spark, folder) else others),
+        (_strict_reader(spark).option("basePath", folder), named_splits),
+        (_strict_reader(spark), [folder] if files.is_file(spark, folder) else others),
     ]
     games, skipped = empty(spark, schemas.GAMES), {}
     for reader, paths in groups:
@@ -64,6 +64,11 @@ def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     return Deliveries(games, skipped)
 
 
+def _strict_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that fails on damage whatever the session says, rather than give half a dataset."""
+    return spark.read.schema(schemas.GAMES).option("ignoreCorruptFiles", False)
+
+
 def _find_damaged(reader: DataFrameReader, paths: list[str]) -> dict[str, str]:
     """Scan the datasets together, and halve the list only if that fails: sound data is checked in one job."""
     if not paths:

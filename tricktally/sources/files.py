@@ -7,6 +7,8 @@ import re
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
+# Options for a writer whose output ``is_finished`` must recognise, even on a cluster that has the marker turned off.
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def join(folder: str, *names: str) -> str:

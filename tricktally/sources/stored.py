@@ -113,7 +113,8 @@ class StoredTable:
         if taken_in == live:
             content = content.where("NOT _removed")
         stamp = F.lit(step).cast("bigint").alias("_step", metadata={"key": list(self.key)})
-        content.select("*", stamp).write.parquet(_Folder(step, level).under(self.path), mode="overwrite")
+        writer = content.select("*", stamp).write.options(**files.MARK_WHEN_FINISHED)
+        writer.parquet(_Folder(step, level).under(self.path), mode="overwrite")
 
     def add_unseen(self, step: int, rows: DataFrame) -> DataFrame:
         """Treat the table as a set: append those distinct rows that it lacks, and return them."""

@@ -56,7 +56,8 @@ def read_optional(spark: SparkSession, path: str | None, schema: StructType) ->
 
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in place of earlier output and return what was stored."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
+    writer = df.write.options(partitionOverwriteMode="static", **files.MARK_WHEN_FINISHED)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_back(df.sparkSession, path, df.schema)
 
 
