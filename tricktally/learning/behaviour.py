@@ -42,15 +42,20 @@ def learn_call_behaviour(rounds: DataFrame, ratings: DataFrame) -> DataFrame:
 def learn_partner_give(rounds: DataFrame) -> DataFrame:
     """The card that each held-out hand most likely gives to the partner.
 
-    Every dealt card is a candidate, described by its situation (Grand calls, the player's generosity), its value
+    Each deck card held is a candidate, described by its situation (Grand calls, the player's generosity), its value
     and its place in the hand. The model is the share of such candidates that were given, so fitting it is one
     aggregation. All descriptions come from small fixed ranges, which bounds the model at 20,000 rows.
     """
     seats = distinct_seats(
-        rounds, "player", "gr_tichu", actual_card="deal_middle", dealt="array_union(gr_cards, extra_cards)"
+        rounds,
+        "player",
+        "gr_tichu",
+        actual_card="deal_middle",
+        hand=card_mask("gr_cards", "extra_cards"),
+        any_code="coalesce(get(gr_cards, 0), get(extra_cards, 0))",
     )
     generous = F.coalesce(card_value("actual_card") >= GENEROUS_VALUE, F.lit(False)).cast("int")
-    hands = _with_habit(derive(_with_grand_calls(seats), hand=card_mask("dealt"), generous=generous), "generous")
+    hands = _with_habit(derive(_with_grand_calls(seats), generous=generous), "generous")
     coarse = ["gr_tichu", "partner_grand", "generosity", "value"]
     fine = [*coarse, "is_alone", "higher", "lower"]
 
@@ -69,7 +74,7 @@ def learn_partner_give(rounds: DataFrame) -> DataFrame:
 
 
 def _candidates(hands: DataFrame) -> DataFrame:
-    """One row per dealt card, or one with a null card for an empty hand."""
+    """One row per deck card in the hand. A hand without any gets one row for some code that it holds, or null."""
 
     def held(compare: Callable[[int, int], bool], most: int) -> str:
         """How many cards of the hand compare thus with the candidate's value, counted up to ``most``."""
@@ -79,9 +84,12 @@ def _candidates(hands: DataFrame) -> DataFrame:
         )
         return f"least(bit_count(hand & get(array({', '.join(f'{mask}L' for mask in masks)}), value)), {most})"
 
-    cards = derive(hands.withColumn("card", F.explode_outer("dealt")), value=F.coalesce(card_value("card"), F.lit(-1)))
+    options = [*((f"'{card}'", value, mask_of([card])) for card, value in CARD_VALUES.items()), ("NULL", -1, 0)]
+    structs = (f"named_struct('card', {card}, 'value', {value}, 'bit', {bit}L)" for card, value, bit in options)
+    cards = hands.selectExpr("*", f"inline(array({', '.join(structs)}))")
     return derive(
-        cards,
+        cards.where("hand & bit != 0 OR hand = bit"),
+        card="coalesce(card, any_code)",
         generosity="int(habit > 0.42) + int(habit > 0.58)",
         is_alone=f"{held(operator.eq, 2)} = 1",
         higher=held(operator.gt, 3),

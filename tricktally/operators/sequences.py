@@ -9,13 +9,13 @@ window is used.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tricktally.functions.expressions import Expression, column
+from tricktally.functions.expressions import Expression, column, derive
 from tricktally.settings import STRETCH_ROWS
 
 # Keeps the list of cut points small enough to be a constant in the plan; beyond it the stretches grow instead.
@@ -25,7 +25,7 @@ _QUANTILE_STEPS_PER_STRETCH = 10
 
 @dataclass(frozen=True)
 class Sequences:
-    """Groups of rows with an order that is unique within each group.
+    """Groups of rows with an order that is unique within each group and never null.
 
     ``stretch`` must never fall along that order; ``None`` means that every group is short.
     """
@@ -71,40 +71,32 @@ class Sequences:
         ``sums`` gives their total of an expression, 0 if there are none.
         ``latest`` gives the last non-null value of an expression among them, null if there is none.
         """
-        sums = {name: column(value) for name, value in (sums or {}).items()}
-        latest = {name: column(value) for name, value in (latest or {}).items()}
+        sums, latest = sums or {}, latest or {}
         order = [column(part) for part in self.order]
+        rows = derive(df, **sums, **latest)
         if self.stretch is None:
-            return df.withColumns(_look_back(Window.partitionBy(*self.by).orderBy(*order), sums, latest))
-
-        groups = [*self.by, "_stretch"]
-        rows = df.withColumn("_stretch", self.stretch)
-        summaries = rows.groupBy(*groups).agg(
-            *(F.sum(value).alias(f"_carried_{name}") for name, value in sums.items()),
-            *(
-                F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(f"_carried_{name}")
-                for name, value in latest.items()
-            ),
-        )
-        carried_sums = {f"_carried_{name}": F.col(f"_carried_{name}") for name in sums}
-        carried_latest = {f"_carried_{name}": F.col(f"_carried_{name}") for name in latest}
-        carried = summaries.withColumns(
-            _look_back(Window.partitionBy(*self.by).orderBy("_stretch"), carried_sums, carried_latest)
-        )
-        inside = _look_back(Window.partitionBy(*groups).orderBy(*order), sums, latest)
-        return rows.join(carried, groups).select(
-            *df.columns,
-            *((inside[name] + F.col(f"_carried_{name}")).alias(name) for name in sums),
-            *(F.coalesce(inside[name], F.col(f"_carried_{name}")).alias(name) for name in latest),
+            return _look_back(rows, Window.partitionBy(*self.by).orderBy(*order), sums, latest)
+
+        rows = derive(rows, _stretch=self.stretch, _is_row="true")
+        summaries = rows.groupBy(*self.by, "_stretch").agg(
+            *(F.sum(name).alias(name) for name in sums),
+            *(F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in latest),
         )
+        seeds = _look_back(summaries, Window.partitionBy(*self.by).orderBy("_stretch"), sums, latest)
+        # A seed stands for all earlier stretches. Its order columns are null, so it sorts first in its stretch.
+        seeded = rows.unionByName(seeds, allowMissingColumns=True)
+        scanned = _look_back(seeded, Window.partitionBy(*self.by, "_stretch").orderBy(*order), sums, latest)
+        return scanned.where("_is_row").drop("_stretch", "_is_row")
 
 
-def _look_back(window: WindowSpec, sums: dict[str, Column], latest: dict[str, Column]) -> dict[str, Column]:
+def _look_back(df: DataFrame, window: WindowSpec, sums: Iterable[str], latest: Iterable[str]) -> DataFrame:
+    """Replace the named columns by their total, or their last non-null value, over the earlier rows."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        **{name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums.items()},
-        **{name: F.last(value, ignorenulls=True).over(earlier) for name, value in latest.items()},
-    }
+    return derive(
+        df,
+        **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums},
+        **{name: F.last(name, ignorenulls=True).over(earlier) for name in latest},
+    )
 
 
 def _cuts_below(value: str, cuts: list[float]) -> Column:
