@@ -1,4 +1,4 @@
-"""Breaks in the course of a game: rounds that are missing and players who were replaced."""
+"""Breaks in the course of a game: rounds that are missing and players who were replaced. Repeated rows count once."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Games that are stored twice under different ids, found by their deals."""
+"""Games that are stored twice under different ids, found by their deals. Repeated rows count once."""
 
 from __future__ import annotations
 

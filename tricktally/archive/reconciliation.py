@@ -1,4 +1,4 @@
-"""Where the turn table and the round archive disagree."""
+"""Where the turn table and the round archive disagree. Repeated rows count once."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Samples and error bars per rating stratum and call. All randomness is a hash of row keys, so results repeat."""
+"""Samples and error bars per rating stratum and call. All randomness is a hash of row keys, so results repeat.
+
+Repeated rows count once.
+"""
 
 from __future__ import annotations
 

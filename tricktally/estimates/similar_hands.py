@@ -4,6 +4,8 @@ Two hands share k cards exactly if they have a subset of k cards in common, and
 five or more. So the search is an equi-join on subsets. It runs over distinct hands, and of any group of successes it
 keeps only the first and the last, since one of these two is from another game whenever any is. That makes the work
 linear in the number of hands even if millions of them are alike, and the match found is always a best one.
+
+Repeated rows count once.
 """
 
 from __future__ import annotations

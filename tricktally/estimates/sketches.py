@@ -1,4 +1,7 @@
-"""Counts and quantiles from mergeable sketches: only a summary of fixed size leaves each task."""
+"""Counts and quantiles from mergeable sketches: only a summary of fixed size leaves each task.
+
+Repeated rows count each time.
+"""
 
 from __future__ import annotations
 

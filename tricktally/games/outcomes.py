@@ -1,4 +1,4 @@
-"""Who won each game, from the scores of its rounds."""
+"""Who won each game, from the scores of its rounds. Repeated rows count each time."""
 
 from __future__ import annotations
 

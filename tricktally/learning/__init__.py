@@ -1 +1 @@
-"""Models of winning and of player behaviour, trained and scored on Spark."""
+"""Models of winning and of player behaviour, trained and scored on Spark. Repeated rows count once."""

@@ -1 +1 @@
-"""Analyses of the play itself, turn by turn."""
+"""Analyses of the play itself, turn by turn. Repeated rows count once."""

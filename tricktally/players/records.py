@@ -1,4 +1,4 @@
-"""Records of single players and of pairs."""
+"""Records of single players and of pairs. Repeated rows count once, and a game by its newest result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Which cards are dealt, and which are in the hands that go out first."""
+"""Which cards are dealt, and which are in the hands that go out first.
+
+Repeated rows count each time, except in ``deal_fairness``, which takes each complete round once.
+"""
 
 from __future__ import annotations
 

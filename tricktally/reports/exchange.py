@@ -1,4 +1,4 @@
-"""What is given in the exchange, and what comes of it."""
+"""What is given in the exchange, and what comes of it. Repeated rows count once, except in ``pass_rank_freq``."""
 
 from __future__ import annotations
 

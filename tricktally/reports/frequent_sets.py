@@ -4,6 +4,8 @@ FP-growth suits this data badly: each card is in a quarter of all hands, and a t
 all. Sets are therefore grown one card at a time. Each pass counts them in the hands where they lie and shuffles only
 the counts. The minimum support bounds how many sets can be frequent, whatever the number of hands, so the sets of
 one pass can safely be sent to the next.
+
+Repeated rows count once.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""How hands of different quality fare, for weak and for strong players."""
+"""How hands of different quality fare, for weak and for strong players.
+
+Repeated rows count each time in ``full_report`` and once in ``hand_strength``.
+"""
 
 from __future__ import annotations
 

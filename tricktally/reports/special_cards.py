@@ -1,4 +1,7 @@
-"""What players do with the four special cards in the exchange, and how it works out."""
+"""What players do with the four special cards in the exchange, and how it works out.
+
+Repeated rows count each time in the report; the routes take each complete round once.
+"""
 
 from __future__ import annotations
 
