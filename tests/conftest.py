@@ -9,7 +9,7 @@ from tests.support import odd_tables
 from tests.support.tables import settings, write_tables
 from tricktally import schemas
 from tricktally.session import build_session
-from tricktally.settings import ELO_BLOCK_GAMES, ELO_BLOCKS_IN_TURN, SMALL_GRAPH_EDGES, STRETCH_ROWS
+from tricktally.settings import ELO_BLOCK_GAMES, ELO_BLOCKS_IN_TURN, STRETCH_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -54,7 +54,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths meant for large ones: salted joins, stretched windows, Elo in sweeps."""
-    limits = {STRETCH_ROWS.key: "4", ELO_BLOCK_GAMES.key: "60", ELO_BLOCKS_IN_TURN.key: "1", SMALL_GRAPH_EDGES.key: "0"}
+    limits = {STRETCH_ROWS.key: "4", ELO_BLOCK_GAMES.key: "60", ELO_BLOCKS_IN_TURN.key: "1"}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **limits}):
         yield
 

@@ -12,7 +12,7 @@ from tricktally.operators.graph import connected_components
 from tricktally.operators.lookup import broadcast_limit, lookup, lookup_computed, measure
 from tricktally.operators.rates import Rate, conditional_rates
 from tricktally.operators.sequences import Sequences
-from tricktally.settings import SMALL_GRAPH_EDGES, STRETCH_ROWS
+from tricktally.settings import STRETCH_ROWS
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -84,11 +84,11 @@ def test_one_long_group_is_scanned_by_many_tasks(spark):
         assert scanned.where("earlier * earlier = at").count() == 20_000
 
 
-@pytest.mark.parametrize("small_graph_edges", ["0", "30", "1000"])
-def test_components_of_a_long_chain_a_star_and_a_loner(spark, small_graph_edges):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1k", "10m"])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, broadcast_limit):
     chain = [(f"c{n:03d}", f"c{n + 1:03d}") for n in range(300)]
     star = [("s9", f"s{n}") for n in range(9)]
-    with settings(spark, {SMALL_GRAPH_EDGES.key: small_graph_edges}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         found = connected_components(spark.createDataFrame([*chain, *star, ("", "")], "src string, dst string"))
     groups = found.groupBy("component", "size").count().collect()
     assert sorted(map(tuple, groups)) == [("", 1, 1), ("c000", 301, 301), ("s0", 10, 10)]

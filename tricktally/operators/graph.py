@@ -2,36 +2,36 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tricktally.functions.expressions import derive, named
-from tricktally.operators.lookup import Lookup, lookup, lookup_computed, measure
-from tricktally.settings import SMALL_GRAPH_EDGES
+from tricktally.operators.lookup import Lookup, lookup, lookup_computed, measure, sized_checkpoint
+from tricktally.operators.parallelism import partitions_for
 from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges (``src``, ``dst``), its ``component``'s smallest node and its ``size``.
 
-    Every node is renamed to the one with the lowest hash among itself and its neighbours, and the smaller graph is
-    contracted again until what is left fits one task. A constant share of the nodes goes each time, so even long
-    chains take logarithmically many steps (Bögeholz, Brand and Todor, 2020). An edge from a node to itself just
-    names the node.
+    Every node is renamed to the lowest among itself and its neighbours, and the smaller graph is contracted again
+    until no edge is left. Two steps in the same order contract any star. Then the order is drawn anew, so that a
+    constant share of the nodes goes and even long chains take logarithmically many steps (Bögeholz, Brand and Todor,
+    2020). An edge from a node to itself just names the node.
     """
-    edges, renamings = checkpoint(_undirected(edges)), []
-    while True:
-        renaming = checkpoint(_lowest_neighbours(edges, seed=len(renamings)))
+    edges, found = measured_checkpoint(_undirected(edges), left="count(*)")
+    renamings = []
+    while not renamings or found["left"]:
+        # The graph shrinks fast, and so does the number of tasks that it is worth.
+        tasks = partitions_for(edges.sparkSession, found["left"])
+        renaming = sized_checkpoint(_lowest_neighbours(edges, order=len(renamings) // 2).coalesce(tasks))
         renamings.append(renaming)
-        renamed = _rename(_rename(edges, "src", renaming), "dst", renaming)
-        edges, found = measured_checkpoint(_undirected(renamed.where("src != dst")), left="count(*)")
-        if found["left"] <= SMALL_GRAPH_EDGES.get(edges.sparkSession):
-            break
+        renamed = _rename(_rename(edges, "src", *renaming), "dst", *renaming).where("src != dst")
+        edges, found = measured_checkpoint(_undirected(renamed).coalesce(tasks), left="count(*)")
 
     # From the smallest graph back to the first; a label that a later graph lacks was already final.
-    labels = checkpoint(_label_small_graph(edges)) if found["left"] else renamings.pop()
-    while renamings:
-        labels = checkpoint(_rename(renamings.pop(), "label", labels))
+    labels, size = renamings.pop()
+    for earlier, earlier_size in reversed(renamings):
+        labels, size = checkpoint(_rename(earlier, "label", labels, size)), earlier_size
     components = labels.groupBy("label").agg(*named(component="min(node)", size="count(*)"))
     return lookup_computed(labels, components, "label").select("node", "component", "size")
 
@@ -70,32 +70,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    tickets = (f"named_struct('hash', xxhash64({seed}, {end}), 'node', {end})" for end in ("src", "dst"))
+def _lowest_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    """Order 0 is that of the nodes themselves, and any other is that of a hash."""
+    draws = {end: f"xxhash64({order}, {end})" if order else "0" for end in ("src", "dst")}
+    tickets = (f"named_struct('draw', {draw}, 'node', {end})" for end, draw in draws.items())
     ends = edges.selectExpr("explode(array(src, dst)) AS node", f"least({', '.join(tickets)}) AS ticket")
     return ends.groupBy("node").agg(*named(label="min(ticket).node"))
 
 
-def _rename(df: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    joined = lookup(df, renaming.selectExpr(f"node AS {column}", "label AS _label"), column)
+def _rename(df: DataFrame, column: str, renaming: DataFrame, size: int) -> DataFrame:
+    joined = Lookup(df, column, size).join(renaming.selectExpr(f"node AS {column}", "label AS _label"))
     return derive(joined, **{column: f"coalesce(_label, {column})"}).drop("_label")
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with a ``label`` that its component shares, by union-find in one task."""
-
-    def label(graph: pa.Table) -> pa.Table:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for src, dst in zip(graph["src"].to_pylist(), graph["dst"].to_pylist()):
-            parent[root(src)] = root(dst)
-        nodes, kind = list(parent), graph["src"].type
-        return pa.table({"node": pa.array(nodes, kind), "label": pa.array(map(root, nodes), kind)})
-
-    return edges.groupBy().applyInArrow(label, edges.toDF("node", "label").schema.toNullable())

@@ -52,8 +52,14 @@ def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: st
 
 def lookup_computed(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """``lookup`` for a table that takes work to compute: it is checkpointed, and measured on the way."""
+    stored, size = sized_checkpoint(table)
+    return Lookup(facts, key, size).join(stored, how)
+
+
+def sized_checkpoint(table: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of the table, and the size of its rows in bytes."""
     stored, found = measured_checkpoint(table, size=_total_bytes(table))
-    return Lookup(facts, key, found["size"]).join(stored, how)
+    return stored, found["size"]
 
 
 def measure(table: DataFrame) -> int:

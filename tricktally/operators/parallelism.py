@@ -32,4 +32,4 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Partitions for a table that a loop keeps cached, since adaptive execution leaves those as they are."""
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS)
-    return max(worthwhile, math.ceil(rows / _MOST_ROWS), 1)
+    return max(worthwhile, math.ceil(rows / _MOST_ROWS), 2)

@@ -25,5 +25,3 @@ STRETCH_ROWS = Setting("spark.tricktally.stretchRows", 1_000_000)
 ELO_BLOCK_GAMES = Setting("spark.tricktally.eloBlockGames", 500_000)
 # Up to this many blocks of games are rated one after another; more are rated side by side, in sweeps.
 ELO_BLOCKS_IN_TURN = Setting("spark.tricktally.eloBlocksInTurn", 30)
-# A graph that has been contracted to this many edges is finished by one task.
-SMALL_GRAPH_EDGES = Setting("spark.tricktally.smallGraphEdges", 500_000)
