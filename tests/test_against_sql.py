@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-from pathlib import Path
-
 import pytest
 
-import tricktally
 from tests.support.tables import assert_matches_sql
+from tricktally.cli import named_queries
 from tricktally.reference_sql import reference_sql
 
-QUERIES = [
-    getattr(import_module(f"tricktally.{path.parent.name}.queries"), path.stem)
-    for path in sorted(Path(tricktally.__file__).parent.glob("*/*.sql"))
-]
+QUERIES = [query for query in named_queries().values() if reference_sql(query)]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

@@ -1,8 +1,11 @@
-"""Read-only questions to whatever file system a path is on."""
+"""Questions to whatever file system a path is on, and folders of the library's own that last for one job."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +61,18 @@ def first_file_name(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and remove that folder again on leaving."""
+    path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def as_glob(path: str) -> str:
     """A glob that matches exactly the given file."""
     folder, slash, name = _escape(path).rpartition("/")

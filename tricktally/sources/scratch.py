@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,6 +49,22 @@ def measured_checkpoint(df: DataFrame, **aggregates: str) -> tuple[DataFrame, di
     return stored, observation.get
 
 
+@contextmanager
+def spill_files(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a table to the shared folder and reads it back. The files go on leaving.
+
+    Unlike checkpoints, these tables are read column by column, and Spark knows their real size.
+    """
+    with files.temporary_folder(spark, shared_folder(spark), purpose) as folder:
+
+        def spill(df: DataFrame) -> DataFrame:
+            path = files.join(folder, uuid.uuid4().hex)
+            df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        yield spill
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several outputs are written from it; lost parts are computed again."""
