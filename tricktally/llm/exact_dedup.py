@@ -144,14 +144,15 @@ def _loads(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.T
 def _merge(load: pa.Table, settled: bool) -> list[pa.RecordBatch]:
     """Point each record at the best equal one of its load. Only records that must go on keep their content."""
     hashes = [int.from_bytes(digest[:8], "little") for digest in load["digest"].to_pylist()]
-    keepers = first_equal(load["content"].to_pylist(), hashes, pc.sort_indices(load, _BEST_FIRST).to_pylist())
+    contents = load["content"].to_pylist()
+    keepers = first_equal(contents, hashes, pc.sort_indices(load, _BEST_FIRST).to_pylist())
     copies = np.zeros(len(load), np.int64)
     np.add.at(copies, keepers, load["copies"].to_numpy())
     goes_on = (keepers == np.arange(len(load))) & (not settled)
     merged = {
         **{name: load[name] for name in ("record", "doc_id", "fingerprint", "chars", "digest", "size")},
         "copies": copies[keepers],
-        "content": pc.if_else(goes_on, load["content"], None),
+        "content": pa.array(contents, pa.binary(), mask=~goes_on),
         "keeper": load["record"].take(keepers),
         "keep_id": load["doc_id"].take(keepers),
         "settled": np.full(len(load), settled),
