@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tricktally.functions.expressions import named
 from tricktally.llm.arrays import portions
 
 # How much text a task works on at a time. Its working arrays are some dozen times as large.
@@ -28,13 +29,22 @@ def document_key(*more: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), fingerprint)
 
 
+def one_per_key(keyed: DataFrame, partner: DataFrame, **aggregates: str) -> DataFrame:
+    """Aggregate rows by their document ``key``, in a shuffle that a join with ``partner`` can use again.
+
+    A key that has been stored has nullable fields. Unless both sides agree on that, Spark shuffles a second time.
+    """
+    typed = keyed.withColumn("key", F.col("key").cast(partner.schema["key"].dataType))
+    return typed.groupBy("key").agg(*named(**aggregates))
+
+
 def select_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
     """Each chosen document with all its columns, as often as asked for.
 
     ``chosen`` has one row per ``key`` with its number of ``copies``. Of rows that share a key, one stands for all.
     """
     packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    single = packed.groupBy("key").agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
+    single = one_per_key(packed, chosen, row="min_by(row, xxhash64(string(row)))")
     wanted = single.join(chosen.select("key", "copies"), "key")
     return wanted.selectExpr("row", "explode(array_repeat(true, int(copies)))").select("row.*")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import derive, named
 from tricktally.llm import arrays
-from tricktally.llm.documents import annotate, document_key, select_documents
+from tricktally.llm.documents import annotate, document_key, one_per_key, select_documents
 from tricktally.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
 from tricktally.operators.graph import connected_components
 from tricktally.operators.parallelism import shuffle_partitions
@@ -52,7 +52,7 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
 
         depth = forest.search_depth(dict(nodes.groupBy("probe_depth").count().collect()))
         candidates = _with_candidates(_tiles(nodes, depth, block_texts, spill), forest)
-        texts = keyed.groupBy("key").agg(F.first("text").alias("text"))
+        texts = one_per_key(keyed, candidates, text="first(text)")
         linked = spill(_verify(candidates.join(texts, "key"), forest))
 
         components = connected_components(linked.selectExpr("key AS src", "root AS dst"))
