@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import derive, named
 from tricktally.llm import arrays
-from tricktally.llm.documents import annotate, document_key
+from tricktally.llm.documents import annotate, document_key, one_per_key
 from tricktally.sources.scratch import checkpoint, spill_files
 
 _ROLLING_BASE, _MODULUS = 0x100000001B3, 1 << 64
@@ -58,7 +58,7 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> D
         suspects = checkpoint(suspects.agg(*named(chunks="collect_set(struct(start, stop, lines, hash))")))
 
     # Both uses of the texts read the same shuffle.
-    texts = keyed.groupBy("key").agg(*named(bytes="first(binary(text))"))
+    texts = one_per_key(keyed, suspects, bytes="first(binary(text))")
     cuts = _later_occurrences(texts.join(suspects, "key")).groupBy("key")
     cuts = cuts.agg(*named(cuts="sort_array(collect_list(struct(start, stop)))", lines="sum(lines)", n="count(*)"))
     return derive(texts, size="length(bytes)").join(cuts, "key", "left").select(
