@@ -30,7 +30,9 @@ SAMPLE_ROWS = 20_000
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _WORDS_PER_MODEL = 1_000
 _FEWEST_EXAMPLES = 2
-_WORD_PENALTY, _CHAIN_RIDGE = 0.3, 0.1
+_WORD_PENALTY, _CHAIN_RIDGE = 0.15, 0.1
+# Each training step hides this share of the words, so that a word which always came with others earns its own weight.
+_DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,11 @@ class _Presence:
         found = numbers[self.words]
         return _Presence(self.rows[found >= 0], found[found >= 0], self.n_rows, len(words))
 
+    def thinned(self, random: np.random.Generator) -> _Presence:
+        """The matrix without a random share of its ones."""
+        kept = random.random(len(self.rows)) >= _DROPOUT
+        return _Presence(self.rows[kept], self.words[kept], self.n_rows, self.n_words)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The summed weights of each text's words."""
         return np.bincount(self.rows, weights[self.words], self.n_rows)
@@ -170,13 +177,14 @@ def _fit(examples: DataFrame, categories: Sequence[str], folds: int) -> Toxicity
 def _fit_link(presence: _Presence, earlier: np.ndarray, truth: np.ndarray, among: np.ndarray) -> _Link:
     """A logistic regression over the marked rows, on the words that they show to be telling."""
     words = _telling_words(presence, truth & among, ~truth & among)
-    chosen = presence.only(words)
+    chosen, random = presence.only(words), np.random.default_rng(0)
     weights, chain_weights = np.zeros(len(words)), np.zeros(earlier.shape[1])
     bias = np.log([((truth & among).sum() + 0.1) / ((~truth & among).sum() + 1)])
 
     def gradients() -> list[np.ndarray]:
-        errors = (sigmoid(chosen.times(weights) + earlier @ chain_weights + bias) - truth) * among
-        by_word = np.bincount(chosen.words, errors[chosen.rows], len(words))
+        seen = chosen.thinned(random)
+        errors = (sigmoid(seen.times(weights) + earlier @ chain_weights + bias) - truth) * among
+        by_word = np.bincount(seen.words, errors[seen.rows], len(words))
         return [by_word + _WORD_PENALTY, errors @ earlier + _CHAIN_RIDGE * chain_weights, errors.sum(keepdims=True)]
 
     descend([weights, chain_weights, bias], gradients, steps=200, rate=0.4, non_negative=[weights])
