@@ -57,13 +57,17 @@ def physical_plan(df: DataFrame) -> str:
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changes}
     for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in changes:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
