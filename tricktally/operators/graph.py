@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tricktally.functions.expressions import derive, named
 from tricktally.operators.lookup import Lookup, lookup, lookup_computed, measure, sized_checkpoint
 from tricktally.operators.parallelism import partitions_for
-from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint
+from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint, spill_files
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,15 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant share of the nodes goes and even long chains take logarithmically many steps (Bögeholz, Brand and Todor,
     2020). An edge from a node to itself just names the node.
     """
-    edges, found = measured_checkpoint(_undirected(edges), left="count(*)")
     renamings = []
-    while not renamings or found["left"]:
-        # The graph shrinks fast, and so does the number of tasks that it is worth.
-        tasks = partitions_for(edges.sparkSession, found["left"])
-        renaming = sized_checkpoint(_lowest_neighbours(edges, order=len(renamings) // 2).coalesce(tasks))
-        renamings.append(renaming)
-        renamed = _rename(_rename(edges, "src", *renaming), "dst", *renaming).where("src != dst")
-        edges, found = measured_checkpoint(_undirected(renamed).coalesce(tasks), left="count(*)")
+    # Files, since checkpoints would hand on their size estimates, whose digits multiply with every step's joins.
+    with spill_files(edges.sparkSession, "graph") as spill:
+        edges = spill(_undirected(edges))
+        while (left := edges.count()) or not renamings:
+            # The graph shrinks fast, and so does the number of tasks that it is worth.
+            tasks = partitions_for(edges.sparkSession, left)
+            renaming = sized_checkpoint(_lowest_neighbours(edges, order=len(renamings) // 2).coalesce(tasks))
+            renamings.append(renaming)
+            renamed = _rename(_rename(edges, "src", *renaming), "dst", *renaming).where("src != dst")
+            edges = spill(_undirected(renamed).coalesce(tasks))
 
     # From the smallest graph back to the first; a label that a later graph lacks was already final.
     labels, size = renamings.pop()
