@@ -9,7 +9,7 @@ from tests.support import odd_tables
 from tests.support.tables import settings, write_tables
 from tricktally import schemas
 from tricktally.session import build_session
-from tricktally.settings import ELO_BLOCK_GAMES, ELO_BLOCKS_IN_TURN, STRETCH_ROWS
+from tricktally.settings import ELO_BLOCK_GAMES, STRETCH_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,8 +55,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths meant for large ones: salted joins, stretched windows, Elo in sweeps."""
-    limits = {STRETCH_ROWS.key: "4", ELO_BLOCK_GAMES.key: "60", ELO_BLOCKS_IN_TURN.key: "1"}
+    """Make small tables take the paths meant for large ones: salted joins, stretched windows, more Elo blocks."""
+    limits = {STRETCH_ROWS.key: "4", ELO_BLOCK_GAMES.key: "60"}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **limits}):
         yield
 

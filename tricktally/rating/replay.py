@@ -3,7 +3,7 @@
 Each game depends on the earlier games of its players, and the house bot ties nearly all games into one chain. So
 neither groups of players nor waves of independent games give any parallelism. Instead the work is parallel in time:
 
-1. The ordered games are cut into blocks of bounded size.
+1. The ordered games are cut into several blocks of bounded size, which stay cached where they are played.
 2. All blocks are played at once, each from a guess of the ratings with which its players enter it.
 3. A window per player hands each block's leaving rating to the next block as the new guess. Corrections from
    further back are passed along too, shrunk by how much of an error the player's games in between wash out.
@@ -12,8 +12,6 @@ neither groups of players nor waves of independent games give any parallelism. I
 That state is the game-by-game result. After n sweeps the first n + 1 blocks are exact, so the loop always ends. But
 Elo forgets, so it usually ends after about thirty sweeps, however many blocks there are. The scheme is the parareal
 method of Lions, Maday and Turinici (2001) with a diagonal linear model as its coarse solver.
-
-With fewer blocks than that, sweeping would gain nothing, and the blocks are played in turn instead, each once.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,12 +30,11 @@ from tricktally import settings
 from tricktally.functions.elo import K_FACTOR, winners_score
 from tricktally.functions.expressions import derive, named
 from tricktally.games.results import ratable
-from tricktally.operators.lookup import lookup
 from tricktally.rating import block
 from tricktally.rating.block import PlayedBlock
 from tricktally.schemas import DOUBLE, LONG, RATINGS, TEXT, declare
 from tricktally.sources.literals import empty
-from tricktally.sources.scratch import checkpoint, measured_checkpoint
+from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +46,8 @@ DELIVERY_ORDER = ("split_no", "game_id")
 TOLERANCE = 1e-10
 # Corrections are weighted by exp(damping so far); starting afresh at this much damping keeps that finite.
 _DAMPING_SPAN = 500
+# Games that are worth a core of their own.
+_GAMES_PER_CORE = 10_000
 
 
 class Replay:
@@ -76,59 +74,44 @@ class Replay:
         self.blocks, self.n_blocks = _cut_into_blocks(rows, self._league, self._order)
         self.sweeps = 0
         # A *stay* is what one player did in one block; ``entering`` is what the player brought into it.
-        guess = self._first_guess(empty(spark, RATINGS) if saved is None else saved)
-        in_turn = self.n_blocks <= settings.ELO_BLOCKS_IN_TURN.get(spark)
-        self._entering, self._stays = self._play_in_turn(guess) if in_turn else self._play_in_sweeps(guess)
+        self._entering = self._settle(self._first_guess(empty(spark, RATINGS) if saved is None else saved))
 
     def ratings(self) -> DataFrame:
         """Per league and player of an applied game: the final ``elo``, ``peak_elo`` and ``n_games``."""
-        return self._careers(self._stays)
+        totals = named(elo="max_by(elo_out, block)", peak_elo="max(peak_elo)", n_games="sum(n_games)")
+        stays = self._stays_in(self._by_block(self.blocks), self._entering)
+        return stays.groupBy(*self._league, "player_id").agg(*totals)
 
     def history(self) -> DataFrame:
         """Per applied game and player: ``game_no`` from 1, the order columns, ``elo_before`` and ``elo_after``."""
         order = {name: self.blocks.schema[name].dataType for name in self._order}
         columns = {"player_id": TEXT, "game_no": LONG, **order, "elo_before": DOUBLE, "elo_after": DOUBLE}
-        return self._play(self.blocks, self._entering, PlayedBlock.history, columns).drop("block")
+        return self._play(self._by_block(self.blocks), self._entering, PlayedBlock.history, columns).drop("block")
 
     def forecasts(self) -> DataFrame:
         """Per applied game: the winners' ``score``, and what the ratings before the game ``expected``."""
         columns = {"score": DOUBLE, "expected": DOUBLE}
-        return self._play(self.blocks, self._entering, PlayedBlock.forecasts, columns).drop("block")
-
-    def _play_in_turn(self, guess: DataFrame) -> tuple[DataFrame, DataFrame]:
-        if self.n_blocks == 1:
-            return guess, self._stays_in(self.blocks, guess)
-        present = self._present()
-        guess, played = checkpoint(present.join(guess, present.columns, "left")), []
-        for number in range(self.n_blocks):
-            entering = guess.where(F.col("block") == number)
-            if played:
-                so_far = self._careers(reduce(DataFrame.union, played))
-                entering = entering.join(so_far, [*self._league, "player_id"], "left")
-                entering = derive(entering, elo_in="coalesce(elo, elo_in)")
-            played.append(checkpoint(self._stays_in(self.blocks.where(F.col("block") == number), entering)))
-        stays = reduce(DataFrame.union, played)
-        return self._hand_over(stays), stays
-
-    def _play_in_sweeps(self, entering: DataFrame) -> tuple[DataFrame, DataFrame]:
-        gap = math.inf
-        while self.sweeps < self.n_blocks - 1 and gap > TOLERANCE:
-            guess = self._hand_over(self._stays_in(self.blocks, entering))
-            entering, found = measured_checkpoint(guess, gap="max(abs(gap))")
-            self.sweeps, gap = self.sweeps + 1, found["gap"]
-            log.info("sweep %d over %d blocks: largest gap %.3g", self.sweeps, self.n_blocks, gap)
-        return entering, self._stays_in(self.blocks, entering)
-
-    def _careers(self, stays: DataFrame) -> DataFrame:
-        totals = named(elo="max_by(elo_out, block)", peak_elo="max(peak_elo)", n_games="sum(n_games)")
-        return stays.groupBy(*self._league, "player_id").agg(*totals)
+        return self._play(self._by_block(self.blocks), self._entering, PlayedBlock.forecasts, columns).drop("block")
 
-    def _present(self) -> DataFrame:
-        return self.blocks.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
+    def _settle(self, entering: DataFrame) -> DataFrame:
+        """Sweep until the ratings with which the players enter each block are right."""
+        gap = math.inf
+        with cached(self._by_block(self.blocks).sortWithinPartitions(*self._league, "block", *self._order)) as games:
+            while self.sweeps < self.n_blocks - 1 and gap > TOLERANCE:
+                guess = self._hand_over(self._stays_in(games, entering))
+                entering, found = measured_checkpoint(guess, gap="coalesce(max(abs(gap)), 0)")
+                self.sweeps, gap = self.sweeps + 1, found["gap"]
+                log.info("sweep %d over %d blocks: largest gap %.3g", self.sweeps, self.n_blocks, gap)
+        return entering
+
+    def _by_block(self, df: DataFrame) -> DataFrame:
+        """One task per block. Hashing would give some tasks several blocks and others none."""
+        return df.repartitionById(self.n_blocks, "block")
 
     def _first_guess(self, saved: DataFrame) -> DataFrame:
         """Every block starts from the saved ratings of its own players. Those without one are left out."""
-        known = self._present().join(saved.select("player_id", "elo"), "player_id")
+        present = self.blocks.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
+        known = present.join(saved.select("player_id", "elo"), "player_id")
         return derive(known, elo_in="elo", elo_handed="elo", games_before="0L").drop("elo")
 
     def _stays_in(self, games: DataFrame, entering: DataFrame) -> DataFrame:
@@ -153,7 +136,7 @@ class Replay:
         players = entering.select(
             *(F.col(name).alias(name) for name in keys), "player_id", "elo_in", "elo_handed", "games_before"
         )
-        return games.groupBy(*keys).cogroup(players.groupBy(*keys)).applyInArrow(play, schema)
+        return games.groupBy(*keys).cogroup(self._by_block(players).groupBy(*keys)).applyInArrow(play, schema)
 
     def _hand_over(self, stays: DataFrame) -> DataFrame:
         """The next guess. A player's window has one row per block, however many games the player has."""
@@ -178,19 +161,17 @@ class Replay:
 
 
 def _cut_into_blocks(rows: DataFrame, league: list[str], order: list[str]) -> tuple[DataFrame, int]:
-    """Add a ``block`` number that counts from 0 along each league's order; also return the most that a league has."""
-    block_games = settings.ELO_BLOCK_GAMES.get(rows.sparkSession)
-    total, largest = rows.groupBy(*league).count().agg(F.sum("count"), F.max("count")).first()
-    if (largest or 0) <= block_games:
-        return rows.withColumn("block", F.lit(0)), 1
+    """Add a ``block`` number that rises along the leagues and their order; also return how many there may be."""
     # The row id lets the copies of one game spread over several blocks. It and the sampled block limits would
     # come out differently if they were computed again, so both are fixed by checkpoints.
-    numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    ranged = numbered.repartitionByRange(math.ceil(total / block_games), *league, *order, "_row")
-    blocks = checkpoint(ranged.withColumn("block", F.spark_partition_id()).drop("_row"))
-    spans, found = measured_checkpoint(
-        blocks.groupBy(*league).agg(*named(_first="min(block)", _last="max(block)")), most="max(_last - _first) + 1"
+    numbered, found = measured_checkpoint(
+        rows.withColumn("_row", F.monotonically_increasing_id()),
+        games="count(*)",
+        leagues=f"approx_count_distinct(xxhash64({', '.join(['0', *league])}))",
     )
-    if league:
-        blocks = derive(lookup(blocks, spans, league), block="block - _first").drop("_first", "_last")
-    return blocks, found["most"]
+    spark, leagues = rows.sparkSession, max(found["leagues"], 1)
+    games = found["games"] / leagues
+    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(games / _GAMES_PER_CORE))
+    n_blocks = leagues * max(math.ceil(games / settings.ELO_BLOCK_GAMES.get(spark)), for_cores, 2)
+    ranged = numbered.repartitionByRange(n_blocks, *league, *order, "_row")
+    return checkpoint(ranged.withColumn("block", F.spark_partition_id()).drop("_row")), n_blocks

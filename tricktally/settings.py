@@ -1,4 +1,4 @@
-"""The sizes at which jobs change their method. Each can be set like any other option of the Spark session."""
+"""The most that one task takes on. Each limit can be set like any other option of the Spark session."""
 
 from __future__ import annotations
 
@@ -21,7 +21,5 @@ class Setting:
 
 # The most rows of one group that a window sorts in one task.
 STRETCH_ROWS = Setting("spark.tricktally.stretchRows", 1_000_000)
-# The games that one task rates at a time; it needs about a kilobyte of memory for each.
+# The most games that one task rates at a time; it needs about a kilobyte of memory for each.
 ELO_BLOCK_GAMES = Setting("spark.tricktally.eloBlockGames", 500_000)
-# Up to this many blocks of games are rated one after another; more are rated side by side, in sweeps.
-ELO_BLOCKS_IN_TURN = Setting("spark.tricktally.eloBlocksInTurn", 30)
