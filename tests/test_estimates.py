@@ -131,6 +131,17 @@ def test_similar_hands_of_any_size_and_with_foreign_codes(spark):
     assert_best_matches(similar_grand_hands(frame(spark, "rounds", rows)).collect(), rows)
 
 
+def test_thousands_of_oversized_hands_nearly_all_get_a_best_match(spark):
+    random = Random(5)
+    hands = [set(random.sample(DECK, random.randint(11, 13))) for _ in range(2_000)]
+    rows = [seat_row(n, gr_tichu=1, out_pos=1.0 + n % 2, gr_cards=sorted(hand)) for n, hand in enumerate(hands)]
+    found = similar_grand_hands(frame(spark, "rounds", rows)).collect()
+    matched = [row for row in found if row.shared_cards]
+    assert all(row.shared_cards == len(hands[row.game_id] & hands[row.match_game_id]) >= 5 for row in matched)
+    best = [row.shared_cards == max(len(hands[row.game_id] & other) for other in hands[::2]) for row in matched]
+    assert len(found) == 1_000 and sum(best) > 950
+
+
 def test_frequent_sets_match_a_depth_first_search(spark, input_dir):
     hands = [row["start_cards"] for row in distinct_rows(input_dir, "rounds", SEAT_KEY).values() if row["out_pos"] == 1]
     holders = {card: {n for n, hand in enumerate(hands) if card in hand} for card in sorted(set().union(*hands))}

@@ -1,9 +1,13 @@
 """For each failed Grand call, the successful one made on the most similar cards.
 
 Two hands share k cards exactly if they have a subset of k cards in common, and eight cards have only 93 subsets of
-five or more. So the search is an equi-join on subsets. It runs over distinct hands, and of any group of successes it
-keeps only the first and the last, since one of these two is from another game whenever any is. That makes the work
-linear in the number of hands even if millions of them are alike, and the match found is always a best one.
+five or more. So candidates come from an equi-join on subsets, and their shared cards are then counted exactly. The
+join runs over distinct hands, and of any group of successes it keeps only the first and the last, since one of these
+two is from another game whenever any is. That makes the work linear in the number of hands, however alike they are.
+
+Subsets are taken from *views* of at most eight cards. A sound hand is its own only view, so among sound hands the
+match is always a best one. A damaged, larger hand has one view for each of several shuffles of the deck: its first
+eight cards in that shuffle. Similar hands thus get similar views, and a best match is very likely but not certain.
 
 Repeated rows count once.
 """
@@ -11,19 +15,19 @@ Repeated rows count once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tricktally.functions.cards import DECK
+from tricktally.functions.cards import DECK, LIST_SIZES, card_mask
 from tricktally.functions.expressions import derive, named, quoted
 from tricktally.operators.lookup import lookup_computed
+from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.operators.seats import distinct_seats
 from tricktally.schemas import SEAT_KEY
-from tricktally.sources.scratch import checkpoint, measured_checkpoint
+from tricktally.sources.scratch import checkpoint
 
 MIN_SHARED = 5
-# Damaged hands with more cards than this have too many subsets, and are compared card by card instead.
-MOST_CARDS_BY_SUBSETS = 10
 
+_VIEW_CARDS = LIST_SIZES["gr_cards"]
+_SHUFFLES_PER_EXTRA_CARD = 24
 _ENDS = {"first": "min(first)", "last": "max(last)"}
 
 
@@ -33,22 +37,22 @@ def similar_grand_hands(rounds: DataFrame, min_shared: int = MIN_SHARED) -> Data
     calls = checkpoint(distinct_seats(grand_calls, won="out_pos = 1", hand="sort_array(array_distinct(gr_cards))"))
     success = "if(won, struct(game_id, round, seat), NULL)"
     hands = calls.groupBy("hand").agg(*named(first=f"min({success})", last=f"max({success})", failed="any(NOT won)"))
-    hands, found = measured_checkpoint(
-        derive(hands, hand_no="monotonically_increasing_id()"), longest="coalesce(max(size(hand)), 0)"
+    hands = derive(
+        hands.repartition(shuffle_partitions(rounds.sparkSession), "hand"),
+        hand_no="monotonically_increasing_id()",
+        mask=card_mask("hand"),
+        foreign=f"filter(hand, card -> card NOT IN ({quoted(DECK)}))",
     )
+    hands = checkpoint(hands)
 
-    is_usual = F.size("hand") <= MOST_CARDS_BY_SUBSETS
-    matches = _by_subsets(hands.where(is_usual), min_shared)
-    if found["longest"] > MOST_CARDS_BY_SUBSETS:
-        matches = matches.unionByName(_card_by_card(hands.where(~is_usual), hands, min_shared))
-        matches = matches.unionByName(_card_by_card(hands.where(is_usual), hands.where(~is_usual), min_shared))
     # A hand has one level for each number of cards that it can share.
     levels = (
-        matches.groupBy("hand_no", "shared")
+        _candidates(hands, min_shared)
+        .where(f"shared >= {min_shared}")
+        .groupBy("hand", "shared")
         .agg(*named(**_ENDS))
-        .groupBy("hand_no")
+        .groupBy("hand")
         .agg(*named(levels="collect_list(struct(shared, first, last))"))
-        .join(hands.select("hand_no", "hand"), "hand_no")
     )
     failures = derive(
         lookup_computed(calls.where("NOT won"), levels, "hand"),
@@ -59,27 +63,24 @@ def similar_grand_hands(rounds: DataFrame, min_shared: int = MIN_SHARED) -> Data
     )
 
 
-def _by_subsets(hands: DataFrame, min_shared: int) -> DataFrame:
-    successes = _subsets(hands.where("first IS NOT NULL"), min_shared).groupBy("subset").agg(*named(**_ENDS))
-    failures = _subsets(hands.where("failed"), min_shared).select("hand_no", "shared", "subset")
-    return failures.join(successes, "subset").drop("subset")
+def _candidates(hands: DataFrame, min_shared: int) -> DataFrame:
+    """Each failed ``hand`` with the ``first`` and ``last`` success of some other hands, and the cards ``shared``."""
+    succeeded, failed = hands.where("first IS NOT NULL"), hands.where("failed")
+    holders = named(earliest="min_by(hand_no, first)", latest="max_by(hand_no, last)")
+    by_subset = _subsets(succeeded, min_shared).groupBy("subset").agg(*holders)
+    met = _subsets(failed, min_shared).select("hand_no", "subset").distinct().join(by_subset, "subset")
+    pairs = met.selectExpr("hand_no", "explode(array(earliest, latest)) AS other_no").distinct()
+    others = succeeded.selectExpr("hand_no AS other_no", "struct(mask, foreign) AS other", "first", "last")
+    both = lookup_computed(checkpoint(pairs), others, "other_no").join(failed.drop("first", "last"), "hand_no")
+    return derive(both, shared="bit_count(mask & other.mask) + size(array_intersect(foreign, other.foreign))")
 
 
 def _subsets(hands: DataFrame, min_shared: int) -> DataFrame:
-    """One row per hand and subset, keyed by the XOR of its cards' bits; a foreign code stands in with its hash."""
-    bit = f"shiftleft(1L, find_in_set(card, '{','.join(DECK)}'))"
-    coded = derive(hands, codes=f"transform(hand, card -> if(card IN ({quoted(DECK)}), {bit}, xxhash64(card)))")
-    choices_by_size = (
-        f"array({', '.join(str(choice) for choice in range(1 << size) if choice.bit_count() >= min_shared)})"
-        for size in range(MOST_CARDS_BY_SUBSETS + 1)
-    )
-    chosen = derive(coded, choice=f"explode(array({', '.join(choices_by_size)})[size(codes)])")
-    key = " ^ ".join(f"if(choice & {1 << place} = 0, 0, codes[{place}])" for place in range(MOST_CARDS_BY_SUBSETS))
-    return derive(chosen, subset=key, shared="bit_count(choice)")
-
-
-def _card_by_card(failures: DataFrame, successes: DataFrame, min_shared: int) -> DataFrame:
-    failed = failures.where("failed").selectExpr("hand_no", "explode(hand) AS card")
-    succeeded = successes.where("first IS NOT NULL").selectExpr("first", "last", "explode(hand) AS card")
-    shared = failed.join(succeeded, "card").groupBy("hand_no", "first", "last").agg(*named(shared="int(count(*))"))
-    return shared.where(F.col("shared") >= min_shared)
+    """One row per hand, view and ``subset`` of it, which is the XOR of its cards' hashes."""
+    shuffled = "sort_array(transform(hand, card -> struct(xxhash64(shuffle, card) AS place, xxhash64(card) AS code)))"
+    shuffles = f"sequence(0, {_SHUFFLES_PER_EXTRA_CARD} * greatest(size(hand) - {_VIEW_CARDS}, 0))"
+    views = f"array_distinct(transform({shuffles}, shuffle -> sort_array(slice({shuffled}.code, 1, {_VIEW_CARDS}))))"
+    choices = ", ".join(str(choice) for choice in range(1 << _VIEW_CARDS) if choice.bit_count() >= min_shared)
+    chosen = derive(derive(hands, codes=f"explode({views})"), choice=f"explode(array({choices}))")
+    subset = " ^ ".join(f"if(choice & {1 << place} = 0, 0, get(codes, {place}))" for place in range(_VIEW_CARDS))
+    return derive(chosen.where("choice < shiftleft(1, size(codes))"), subset=subset)
