@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, physical_plan, records, settings
+from tricktally.operators.discoveries import with_q_value
 from tricktally.operators.graph import connected_components
 from tricktally.operators.lookup import broadcast_limit, lookup, lookup_computed, measure
 from tricktally.operators.rates import Rate, conditional_rates
@@ -94,6 +95,15 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, broadcast_limit):
     assert sorted(map(tuple, groups)) == [("", 1, 1), ("c000", 301, 301), ("s0", 10, 10)]
 
 
+def test_q_values_lie_just_above_those_of_a_full_sort(spark):
+    tests = spark.range(3_000).selectExpr("pow(id / 3000, if(id % 10 = 0, 9, 1)) AS p_value")
+    found = sorted(with_q_value(tests).collect())
+    exact = 1.0
+    for rank, (p_value, q_value) in reversed(list(enumerate(found, start=1))):
+        exact = min(exact, p_value * len(found) / rank)
+        assert exact * (1 - 1e-12) <= q_value <= exact * 1.05
+
+
 def test_conditional_rates_are_null_without_rows(spark):
     rates = [Rate({"name": "even"}, "id % 2 = 0", "id < 2"), Rate({"name": "negative"}, "id < 0", "true")]
     assert_same_rows(

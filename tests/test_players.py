@@ -7,7 +7,7 @@ from random import Random
 from tests.support.made_up import game_row, round_rows
 from tests.support.tables import assert_same_rows, frame, read_rows
 from tricktally.players import queries
-from tricktally.players.collusion import SUSPECT_P_VALUE, WATCH_P_VALUE, collusion_suspects
+from tricktally.players.collusion import SUSPECT_Q_VALUE, WATCH_Q_VALUE, collusion_suspects, opponent_evidence
 
 
 def test_pools_match_merging_sets(spark, data_dir):
@@ -50,7 +50,17 @@ def test_planted_rings_are_found_and_weak_or_careless_players_are_not(spark):
     ]
 
 
+def test_a_large_honest_population_has_no_suspects(spark):
+    random = Random(3)
+    circles = ([f"player{circle}-{member}" for member in range(4)] for circle in range(4_000))
+    tables = (random.sample(circle, 4) for circle in circles for _ in range(40))
+    games = frame(spark, "games", [game_row(number, table[:2], table[2:]) for number, table in enumerate(tables)])
+    inputs = frame(spark, "rounds", []), games, frame(spark, "ratings", [])
+    assert opponent_evidence(*inputs).where("p_value <= 0.05").count() > 10
+    assert collusion_suspects(*inputs).isEmpty()
+
+
 def test_suspects_on_any_input(spark, input_dir):
     for row in queries.collusion_suspects(spark, input_dir).collect():
-        assert row.p_value <= WATCH_P_VALUE
-        assert (row.level == "suspect") == (row.p_value <= SUSPECT_P_VALUE) == ((row.ring_size or 0) > 1)
+        assert row.p_value <= row.q_value <= WATCH_Q_VALUE
+        assert (row.level == "suspect") == (row.q_value <= SUSPECT_Q_VALUE) == ((row.ring_size or 0) > 1)

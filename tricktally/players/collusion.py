@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame
 from tricktally.functions.cards import TOP6
 from tricktally.functions.expressions import derive, named, quoted
 from tricktally.functions.statistics import surprise
+from tricktally.operators.discoveries import with_q_value
 from tricktally.operators.graph import connected_components
 from tricktally.operators.lookup import lookup
 from tricktally.operators.seats import by_round, each_seat
 from tricktally.rating.saved import rated_sides
 from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
-# How rarely honest play may look this bad for a pair to be a suspect, and to be put on the watch list.
-SUSPECT_P_VALUE = 0.001
-WATCH_P_VALUE = 0.05
+# The expected share of honest pairs that is allowed among the suspects, and among all flagged pairs.
+SUSPECT_Q_VALUE = 0.01
+WATCH_Q_VALUE = 0.25
 # A player's own habits count for half once they rest on this many other games or gives.
 _PRIOR_GAMES = 40
 _PRIOR_GIVES = 200
@@ -34,17 +35,15 @@ def collusion_suspects(rounds: DataFrame, games: DataFrame, ratings: DataFrame)
     """One row per flagged donor and beneficiary, with the evidence and a ``level``: 'suspect' or only 'watch'.
 
     Suspect pairs that share an account form a ring, named after its first account; watched pairs have none.
-    ``p_value`` is for a single pair. Among very many pairs some honest ones will reach the limits, so this is a list
-    for review, best read from the smallest value up.
+    ``p_value`` is for a single pair. The levels go by ``q_value``, which allows for the number of pairs that were
+    tested, so false accusations do not grow with the number of honest players.
     """
-    # Exploding drops the pairs without a level. A filter would make Catalyst compute every p-value twice.
-    level = f"""explode(CASE WHEN p_value <= {SUSPECT_P_VALUE}D THEN array('suspect')
-                             WHEN p_value <= {WATCH_P_VALUE}D THEN array('watch') END)"""
-    flagged = checkpoint(derive(opponent_evidence(rounds, games, ratings), level=level))
+    flagged = with_q_value(opponent_evidence(rounds, games, ratings)).where(f"q_value <= {WATCH_Q_VALUE}D")
+    flagged = checkpoint(derive(flagged, level=f"if(q_value <= {SUSPECT_Q_VALUE}D, 'suspect', 'watch')"))
     rings = connected_components(flagged.where("level = 'suspect'").selectExpr("donor AS src", "beneficiary AS dst"))
     members = rings.select(*named(donor="node", level="'suspect'", ring_id="component", ring_size="size"))
     in_rings = lookup(flagged, members, ["donor", "level"])
-    return in_rings.select("ring_id", "ring_size", "donor", "beneficiary", "level", *_EVIDENCE)
+    return in_rings.select("ring_id", "ring_size", "donor", "beneficiary", "level", *_EVIDENCE, "q_value")
 
 
 def opponent_evidence(rounds: DataFrame, games: DataFrame, ratings: DataFrame) -> DataFrame:
