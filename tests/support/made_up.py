@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from random import Random
 
-from tricktally.functions.cards import DECK
+from tricktally.functions.cards import DECK, RANKS, SUITS
 
 PLAYERS = ("ann", "bob", "cat", "dan")
 NEW_YEAR = datetime(2023, 1, 1)
@@ -45,6 +46,11 @@ def round_rows(game_id=1, round=0, scores=(70, 30), players=PLAYERS, **changes)
     ]
 
 
+def turn_row(turn: int, seat: int, cards: list[str], cards_played: list[str] | None, game_id=1, round=0) -> dict:
+    key = {"game_id": game_id, "round": round, "turn": turn}
+    return {**key, "seat": seat, "player": PLAYERS[seat], "cards": cards, "cards_played": cards_played}
+
+
 def game_row(game_id, winners, losers, draw=0, split_no=1, played_at=NEW_YEAR) -> dict:
     return {
         "game_id": game_id,
@@ -62,6 +68,22 @@ def log_row(text: str, name="1.txt", split_no=1, modified_at=NEW_YEAR) -> dict:
     }
 
 
+def likely_play(random: Random) -> list[str]:
+    """Cards that are a combination or nearly one."""
+    counts = random.choice(
+        [[1], [2], [3], [4], [3, 2], [2, 3], [2] * random.randint(2, 4), [1] * random.randint(4, 13)]
+    )
+    low = random.randint(0, len(RANKS) - len(counts))
+    suits = SUITS[: random.choice([max(counts), 4, 4])]
+    cards = [suit + RANKS[low + n] for n, count in enumerate(counts) for suit in random.sample(suits, count)]
+    for extra in random.sample(
+        ["Ph", "Ph", "Ph", "Ma", "Ma", "Hu", "Dr", "??", random.choice(DECK)], random.choice([0, 1, 1, 2])
+    ):
+        at = random.randrange(len(cards))
+        cards[at : at + random.randrange(2)] = [extra]
+    return cards
+
+
 def head_lines(dealt, gives, players=PLAYERS, grand=(), bombs=(), first=8) -> list[str]:
     """The lines from the round marker to the body marker, for four dealt hands and their three gives each."""
     tags = [f"({seat}){name}" for seat, name in enumerate(players)]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from statistics import fmean
 
-from tests.support.tables import assert_same_rows, distinct_rows, records
+from tests.support.made_up import seat_row, turn_row
+from tests.support.tables import assert_same_rows, distinct_rows, records, write_tables
 from tricktally.functions.cards import SUITS
 from tricktally.play.queries import recount_card_points
 from tricktally.schemas import SEAT_KEY, TURN_KEY
@@ -53,13 +54,36 @@ def test_recount_matches_moving_the_piles(spark, data_dir, sample_dir):
     expected = []
     for (game_id, number), turns in rounds.items():
         seats = [hands.get((game_id, number, seat)) for seat in range(4)]
-        if all(seats) and {1, 4} <= {seat["out_pos"] for seat in seats} and cut_into_tricks(turns):
+        logged, counted, status = None, None, "not_archived"
+        if all(seats):
             stakes = [max(200 * s["gr_tichu"], 100 * s["tichu"]) * (1 if s["out_pos"] == 1 else -1) for s in seats]
-            logged, counted = seats[0]["score"] - stakes[0] - stakes[2], points_of_team_0(turns, seats)
-            expected.append(
-                {"game_id": game_id, "round": number, "logged": logged, "counted": counted, "agrees": logged == counted}
-            )
+            logged, places = seats[0]["score"] - stakes[0] - stakes[2], [seat["out_pos"] for seat in seats]
+            if {1, 2} in ({*places[0::2]}, {*places[1::2]}):
+                status, counted = "double_victory", 200 * (1 in places[0::2])
+            elif {1, 4} <= set(places) and cut_into_tricks(turns):
+                status, counted = "counted", points_of_team_0(turns, seats)
+            else:
+                status = "no_plays" if {1, 4} <= set(places) else "no_finish"
+        verdict = {"logged": logged, "counted": counted, "agrees": None if counted is None else logged == counted}
+        expected.append({"game_id": game_id, "round": number, "status": status, **verdict})
     found = records(recount_card_points(spark, data_dir))
     assert_same_rows(found, expected)
     if data_dir == sample_dir:
-        assert fmean(row["agrees"] for row in found) > 0.9
+        assert fmean(bool(row["agrees"]) for row in found) > 0.9
+
+
+def test_double_victories_and_rounds_that_cannot_be_counted(spark, tmp_path):
+    places = {0: [1, 3.5, 2, 3.5], 1: [3.5, 2, 3.5, 1], 2: [1, 2, 3, 4], 3: [1, 2, 3], 4: [3, 2, 3, 4]}
+    rounds = [
+        seat_row(1, number, seat, out_pos=float(place), score=0 if seat % 2 else 200)
+        for number, in_order in places.items()
+        for seat, place in enumerate(in_order)
+    ]
+    folder = write_tables(tmp_path, rounds=rounds, turns=[turn_row(0, 0, ["B2"], None, round=n) for n in places])
+    assert [row[2:] for row in sorted(recount_card_points(spark, folder).collect())] == [
+        ("double_victory", 200, 200, True),
+        ("double_victory", 200, 0, False),
+        ("no_plays", 200, None, None),
+        ("not_archived", None, None, None),
+        ("no_finish", 200, None, None),
+    ]

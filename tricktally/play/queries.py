@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tricktally.play import combinations, corrupt_cards, habits, recount, rules
+from tricktally.play import choices, combinations, corrupt_cards, habits, hand_shapes, recount, rules
 from tricktally.play import tricks as trick_cutting
 from tricktally.sources.tables import load
 
@@ -14,6 +14,16 @@ def play_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return combinations.play_combinations(load(spark, data_dir, "turns"))
 
 
+def turn_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many plays each turn allowed, and whether its pass was forced or its play the cheapest."""
+    return choices.turn_choices(load(spark, data_dir, "turns"))
+
+
+def fewest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How calls fare by the fewest plays that empty the starting hand."""
+    return hand_shapes.fewest_plays(load(spark, data_dir, "rounds"))
+
+
 def tricks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trick with its leader, last player and card points."""
     return trick_cutting.tricks(load(spark, data_dir, "turns"))

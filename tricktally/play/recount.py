@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame
 from tricktally.functions.calls import call_points
 from tricktally.functions.cards import DRAGON
 from tricktally.functions.expressions import derive, named
-from tricktally.games.scores import DECK_POINTS
+from tricktally.games.scores import DECK_POINTS, DOUBLE_VICTORY_POINTS
 from tricktally.operators.seats import SEATS, complete_rounds
 from tricktally.play.tricks import plays_in_tricks
 from tricktally.schemas import ROUND_KEY
 
 
 def recount_card_points(turns: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Team 0's card points as ``logged`` and as ``counted``, for the rounds with plays and with a seat in last place.
+    """Team 0's card points as ``logged`` and as ``counted``, for every round that has turns.
 
     A trick goes to the seat that played last in it, except that the Dragon's goes to an opponent. The seat in last
     place hands its tricks to the first one out, and the cards left in its hand to the other team. If the log does not
-    say who got the Dragon's trick, it stays with the opponents. After a double victory no cards are counted.
+    say who got the Dragon's trick, it stays with the opponents.
+
+    ``status`` is counted, or double_victory, which is worth 200 or 0 whatever the cards. A round that cannot be counted
+    is not_archived (a seat is missing from ``rounds``), no_finish (its places are incomplete) or no_plays.
     """
     tricks = (
         plays_in_tricks(turns, is_dragon=f"cards_played = array('{DRAGON}')")
@@ -32,13 +35,13 @@ def recount_card_points(turns: DataFrame, rounds: DataFrame) -> DataFrame:
     taken = tricks.groupBy(*ROUND_KEY).agg(
         *named(kept=per_seat("NOT is_gift"), given=per_seat("is_gift"), unplayed=f"{DECK_POINTS} - sum(points)")
     )
-    gifts = turns.where("dragon_passed_to IS NOT NULL").groupBy(*ROUND_KEY)
-    receivers = gifts.agg(*named(receiver="max_by(dragon_passed_to, turn)"))
+    last_receiver = "max_by(dragon_passed_to, turn) FILTER (WHERE dragon_passed_to IS NOT NULL)"
+    played = turns.groupBy(*ROUND_KEY).agg(*named(receiver=last_receiver))
     results = derive(
         complete_rounds(rounds, "player", "out_pos", "score", stake=call_points()),
         first="int(array_position(out_pos, 1)) - 1",
         last="int(array_position(out_pos, 4)) - 1",
-    ).where("first >= 0 AND last >= 0")
+    )
 
     # Every lot of points, with a seat of the team that ends up with it.
     lots = [("unplayed", "last + 1")]
@@ -46,6 +49,18 @@ def recount_card_points(turns: DataFrame, rounds: DataFrame) -> DataFrame:
         lots.append((f"kept[{seat}]", f"if(last = {seat}, first, {seat})"))
         lots.append((f"given[{seat}]", f"if(last % 2 != {seat % 2} AND receiver = player[last], first, {seat + 1})"))
     counted = " + ".join(f"if(({owner}) % 2 = 0, {points}, 0)" for points, owner in lots)
-    compared = taken.join(results, ROUND_KEY).join(receivers, ROUND_KEY, "left")
-    compared = compared.select(*ROUND_KEY, *named(logged="bigint(score[0]) - stake[0] - stake[2]", counted=counted))
-    return derive(compared, agrees="logged = counted")
+    compared = derive(
+        played.join(taken, ROUND_KEY, "left").join(results, ROUND_KEY, "left"),
+        status="""CASE WHEN first IS NULL THEN 'not_archived'
+                       WHEN first >= 0 AND out_pos[(first + 2) % 4] = 2 THEN 'double_victory'
+                       WHEN first < 0 OR last < 0 THEN 'no_finish'
+                       WHEN unplayed IS NULL THEN 'no_plays'
+                       ELSE 'counted' END""",
+    )
+    compared = derive(
+        compared,
+        logged="bigint(score[0]) - stake[0] - stake[2]",
+        counted=f"""CASE status WHEN 'counted' THEN {counted}
+                                WHEN 'double_victory' THEN if(first % 2 = 0, {DOUBLE_VICTORY_POINTS}, 0) END""",
+    )
+    return compared.select(*ROUND_KEY, "status", "logged", "counted", *named(agrees="logged = counted"))

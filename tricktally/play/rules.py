@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import DOG, DRAGON, MAHJONG, PHOENIX, card_mask
-from tricktally.functions.expressions import derive, names_where
+from tricktally.functions.cards import DECK, DOG, DRAGON, HAND_SIZE, MAHJONG, PHOENIX, card_mask
+from tricktally.functions.expressions import derive, names_where, quoted
 from tricktally.functions.masks import holds_any, mask_of
 from tricktally.ingest.cutting import rounds_of_any_file, with_sections
 from tricktally.ingest.events import each_move
@@ -28,7 +28,8 @@ _SAME_SHAPE = "(combination = previous.combination AND n_cards = previous.n_card
 _DRAGON_ON_TOP = f"(previous.played <=> {mask_of([DRAGON])}L)"
 
 RULES = {
-    "card_not_held": "played & ~hand != 0",
+    "card_not_held": f"""played & ~hand != 0 OR (bit_count(played) < n_cards AND exists(
+        cards_played, card -> card NOT IN ({quoted(DECK)}) AND NOT array_contains(foreign_codes[seat], card)))""",
     "invalid_combination": "combination = 'invalid'",
     # A bomb may be thrown at any time, except as the opening of the round.
     "out_of_turn": f"{_IS_TURN} AND seat != due_seat AND NOT (combination <=> 'bomb' AND previous IS NOT NULL)",
@@ -41,7 +42,7 @@ RULES = {
                                      AND n_cards < previous.n_cards)""",
     "wish_ignored": f"{_IS_TURN} AND seat = due_seat AND NOT fulfils_wish AND can_fulfil",
     "wish_without_mahjong": "kind = 'wish' AND last_turn.has_mahjong IS NOT TRUE",
-    "late_call": "kind = 'call' AND hand != start_hands[seat]",
+    "late_call": "kind = 'call' AND n_laid > 0",
     "gift_without_dragon": f"kind = 'dragon' AND NOT {_DRAGON_ON_TOP}",
     "dragon_to_own_team": f"kind = 'dragon' AND {_DRAGON_ON_TOP} AND previous.seat % 2 = seat % 2",
 }
@@ -50,13 +51,15 @@ RULES = {
 def illegal_play_audit(logs: DataFrame) -> DataFrame:
     """One row per move and rule of ``RULES`` that it breaks, or after_round_end for a turn that comes too late.
 
-    Every round with a sound head and a body is checked, whatever else is wrong with its file.
+    Every move of every round is checked, whatever else is wrong with its file. Where the head is damaged the hands are
+    unknown: the round's first move is marked head_unreadable, and only the rules that need no hands are applied.
     """
     # A round is cut from one value of one row, so its moves always fit one task.
     rounds = Sequences(["file_path", "round"], ["move_no"], stretch=None)
     moves = with_wish(_with_due_seat(_with_tricks(_moves_with_hands(logs), rounds), rounds), rounds)
     ended = "(is_out[0] AND is_out[2]) OR (is_out[1] AND is_out[3])"
-    broken = f"if({_IS_TURN} AND ({ended}), array('after_round_end'), {names_where(RULES)})"
+    findings = {**RULES, "head_unreadable": "move_no = 0 AND start_hands[0] IS NULL"}
+    broken = f"if({_IS_TURN} AND ({ended}), array('after_round_end'), {names_where(findings)})"
     return moves.selectExpr(
         "file_path", "round", "move_no", f"explode({broken}) AS rule", "kind", "seat", "player", "cards_played"
     )
@@ -68,8 +71,9 @@ def _moves_with_hands(logs: DataFrame) -> DataFrame:
     texts = rounds_of_any_file(logs).repartition(shuffle_partitions(logs.sparkSession), "file_path", "round")
     texts = with_exchange(with_deal(with_sections(texts)))
     start_hands = F.array(*(card_mask(f"hands[{seat}]") for seat in SEATS))
-    texts = derive(texts, start_hands=start_hands, body="if(head IS NULL, NULL, body)")
-    moves = each_move(texts, "file_path", "round", "start_hands")
+    foreign_codes = f"transform(hands, cards -> filter(cards, card -> card NOT IN ({quoted(DECK)})))"
+    texts = derive(texts, start_hands=start_hands, foreign_codes=foreign_codes)
+    moves = each_move(texts, "file_path", "round", "start_hands", "foreign_codes")
     moves = derive(moves.withColumnRenamed("cards", "cards_played"), **play_facts())
 
     own_moves = Window.partitionBy("file_path", "round", "seat").orderBy("move_no")
@@ -82,8 +86,8 @@ def _moves_with_hands(logs: DataFrame) -> DataFrame:
         last_own_turn=F.expr(f"max(if({_IS_TURN}, move_no, NULL))").over(whole_round),
     )
     moves = derive(moves, hand="start_hands[seat] & ~coalesce(gone, 0)")
-    # After a misread card the hand never empties. The seat is out all the same if the count is right and it rests.
-    rests = "move_no = last_own_turn AND n_laid >= bit_count(start_hands[seat])"
+    # An unknown or misread hand never empties. The seat is out all the same if the count is right and it rests.
+    rests = f"move_no = last_own_turn AND n_laid >= coalesce(bit_count(start_hands[seat]), {HAND_SIZE})"
     return derive(moves, goes_out=f"kind = 'play' AND (hand & ~played = 0 OR ({rests}))")
 
 
