@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import derive, named
@@ -69,17 +69,20 @@ def mix_sources(
     without a positive weight is left out. No target exceeds ``max_epochs`` times its source's size, and what is cut
     off goes to the other sources by weight. Each source gives its target rounded to a whole word, so its last block
     may be short. Texts without words are never taken, and repeated rows each count. The same ``seed`` gives the same
-    mix. The targets are worked out in one task, on one row per source.
+    mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = checkpoint(docs.select(*named(key=document_key("source"), source="source", size=size)))
+    stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    targets = _targets(sized, weights, share, max_epochs)
+    quotas = derive(targets, quota="bigint(round(target))", blocks=f"ceil(round(target) / {block_words})")
+    # The cumulative weights, in whole blocks: a source owns that many lattice points from its ``first_point`` on.
     sources, found = measured_checkpoint(
-        _allot_blocks(_targets(sized, weights, share, max_epochs), block_words),
+        _line_up(quotas, [], "source_key", stretches, seed, first_point="blocks"),
         slots="coalesce(sum(blocks), 0)",
         sources="count(*)",
     )
-    stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    lined_up = derive(_line_up(sized, stretches, seed), source_key="struct(source)")
+    lined_up = derive(_line_up(sized, ["source"], "key", stretches, seed, offset="size"), source_key="struct(source)")
     placed = checkpoint(derive(lookup(lined_up, sources, "source_key"), row="monotonically_increasing_id()"))
 
     slots = _ranked_slots(sources, found["slots"], stretches, cells=max(found["sources"], stretches))
@@ -89,8 +92,10 @@ def mix_sources(
 
 def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     """The weights 1, 2, ... ``cycle``, repeating, for the sources in order of their code points, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return docs.select("source").distinct().withColumn("weight", (place - 1) % cycle + 1)
+    sources = derive(docs.select("source").distinct(), name="struct(isnull(source), source)")
+    ranged = checkpoint(derive(sources.repartitionByRange("name"), stretch="spark_partition_id()"))
+    ranked = Sequences([], ["name"], F.col("stretch")).scan(ranged, sums={"earlier": "1L"})
+    return ranked.selectExpr("source", f"earlier % {cycle} + 1 AS weight")
 
 
 def golden_stride(slots: int) -> int:
@@ -117,24 +122,19 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     """
     facts = sized.select("source", "size").unionByName(weights.select("source", "weight"), allowMissingColumns=True)
     sources = facts.groupBy("source").agg(*named(source_size="sum(size)", weight="double(greatest(max(weight), 0))"))
-    sources = derive(sources.where("source_size IS NOT NULL"), most=f"if(weight > 0, {max_epochs} * source_size, 0)")
-    by_fullness = Window.orderBy(F.try_divide("most", "weight"), "source")
-    everything = by_fullness.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = share * F.sum("source_size").over(everything) - _sum_before("most", by_fullness)
-    weight_left = F.sum("weight").over(everything) - _sum_before("weight", by_fullness)
-    levels = derive(sources, level=F.try_divide(words_left, weight_left))
-    target = F.least(F.col("most").cast("double"), F.col("weight") * F.max("level").over(everything))
-    return levels.select(*named(source_key="struct(source)", source_size="source_size", target=target))
-
-
-def _allot_blocks(targets: DataFrame, block_words: int) -> DataFrame:
-    """The cumulative weights in whole blocks: a source owns the ``blocks`` lattice points from ``first_point`` on."""
-    allotted = derive(targets, quota="bigint(round(target))", blocks=f"ceil(round(target) / {block_words})")
-    return derive(allotted, first_point=_sum_before("blocks", Window.orderBy("source_key")))
-
-
-def _sum_before(column: str, order) -> Column:
-    return F.coalesce(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sources, total = measured_checkpoint(
+        derive(sources.where("source_size IS NOT NULL"), most=f"{max_epochs} * source_size"),
+        words="coalesce(sum(source_size), 0)",
+        weight="coalesce(sum(weight), 0)",
+    )
+    tiers = sources.where("weight > 0").groupBy(*named(full_at="most / weight"))
+    tiers = tiers.agg(*named(most="sum(most)", weight="sum(weight)"))
+    in_order = Sequences([], ["full_at"], F.expr("floor(16 * log1p(full_at))"))
+    tiers = in_order.scan(tiers, sums={"full_words": "most", "full_weight": "weight"})
+    bound = F.try_divide(share * total["words"] - F.col("full_words"), total["weight"] - F.col("full_weight"))
+    level = tiers.agg(F.max(bound)).first()[0] or 0.0
+    target = f"least(double(most), weight * {level!r}D)"
+    return sources.select(*named(source_key="struct(source)", source_size="source_size", target=target))
 
 
 def _ranked_slots(sources: DataFrame, slots: int, stretches: int, cells: int) -> DataFrame:
@@ -144,22 +144,24 @@ def _ranked_slots(sources: DataFrame, slots: int, stretches: int, cells: int) ->
     overlapped = f"explode(sequence(first_point div {width}, (first_point + blocks - 1) div {width})) AS cell"
     parts = sources.where("blocks > 0").selectExpr("first_point", "blocks", overlapped)
     point = f"bigint(CAST(id AS decimal(19)) * {golden_stride(slots)} % {max(slots, 1)})"
-    points = derive(sources.sparkSession.range(slots).selectExpr("id AS slot", f"{point} AS point"), cell=f"point div {width}")
-    owned = points.join(parts, "cell").where("point >= first_point AND point < first_point + blocks")
+    points = sources.sparkSession.range(slots).selectExpr("id AS slot", f"{point} AS point")
+    nearby = derive(points, cell=f"point div {width}").join(parts, "cell")
+    owned = nearby.where("point >= first_point AND point < first_point + blocks")
     in_order = Sequences(["first_point"], ["slot"], F.expr(f"slot div {slots // stretches + 1}"))
     return in_order.scan(owned.select("slot", "first_point"), sums={"block": "1L"})
 
 
-def _line_up(sized: DataFrame, stretches: int, seed: int) -> DataFrame:
-    """Shuffle each source's documents, and give each the ``offset`` of its first word within the source."""
-    shuffled = derive(sized, draw=f"shiftrightunsigned(xxhash64({seed}, key), 1)")
-    in_order = Sequences(["source"], ["draw", "key"], F.expr(f"draw div {(1 << 63) // stretches}"))
-    return in_order.scan(shuffled, sums={"offset": "size"}).drop("draw")
+def _line_up(df: DataFrame, by: list[str], key: str, stretches: int, seed: int, **offsets: str) -> DataFrame:
+    """Shuffle the rows of each group by a hash of their ``key``, and add the sums over the rows before each."""
+    shuffled = derive(df, draw=f"shiftrightunsigned(xxhash64({seed}, {key}), 1)")
+    in_order = Sequences(by, ["draw", key], F.expr(f"draw div {(1 << 63) // stretches}"))
+    return in_order.scan(shuffled, sums=offsets).drop("draw")
 
 
 def _cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
     """Each part of a document that lies in one ``block`` of its source, for every pass that the quota reaches."""
-    passes = derive(placed.where("size > 0 AND offset < quota"), start="explode(sequence(offset, quota - 1, source_size))")
+    reached = placed.where("size > 0 AND offset < quota")
+    passes = derive(reached, start="explode(sequence(offset, quota - 1, source_size))")
     passes = derive(passes, stop="least(start + size, quota)")
     parts = derive(passes, block=f"explode(sequence(start div {block_words}, (stop - 1) div {block_words}))")
     parts = derive(parts, begin=f"greatest(start, block * {block_words})")
