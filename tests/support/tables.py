@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -54,6 +55,17 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def dying_once(df):
+    """The same rows, from tasks whose first attempt fails after it has handed them all on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+
+    return df.mapInArrow(hand_on, df.schema)
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     """Change session settings for a while."""

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark import TaskContext
 
-from tests.support.tables import assert_same_rows, records
+from tests.support.tables import assert_same_rows, dying_once, records
 from tricktally.estimates.resampling import bootstrap_call_success, sample_hands_by_stratum
 from tricktally.players.pools import player_pools
 from tricktally.rating.elo import elo_history
@@ -13,17 +12,6 @@ from tricktally.rating.saved import elo_expected, leaderboard
 from tricktally.sources.tables import load
 
 
-def dying_once(df):
-    """The same rows, from tasks whose first attempt fails after it has handed them all on."""
-
-    def hand_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("task lost")
-
-    return df.mapInArrow(hand_on, df.schema)
-
-
 @pytest.mark.parametrize(
     ("analysis", "tables"),
     [
