@@ -22,7 +22,8 @@ def test_chosen_documents_come_back_whole_and_as_often_as_asked(spark):
     chosen = docs.select(document_key().alias("key")).distinct().selectExpr("key", "if(key.id = 20, 3, 1) AS copies")
     selected = select_documents(docs, chosen, document_key())
     assert selected.dtypes == docs.dtypes
-    assert sorted(map(repr, selected.collect())) == sorted(map(repr, docs.collect() + docs.where("doc_id = 20").take(1)))
+    expected = docs.collect() + docs.where("doc_id = 20").take(1)
+    assert sorted(map(repr, selected.collect())) == sorted(map(repr, expected))
 
 
 def test_a_filter_on_an_annotation_does_not_compute_it_twice(spark):

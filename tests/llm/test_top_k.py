@@ -32,8 +32,8 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.integers(0, 10**6), st.integers(0, 400), st.integers(1, 12), st.sampled_from([1, 3, 200, 10**4, 10**10]))
 def test_an_index_finds_exactly_the_best(seed, rows, width, largest):
-    random = np.random.default_rng(seed)
-    query, *vectors = random.integers(-largest, largest + 1, (rows + 1, width)) * (random.random((rows + 1, width)) < 0.7)
+    random, shape = np.random.default_rng(seed), (rows + 1, width)
+    query, *vectors = random.integers(-largest, largest + 1, shape) * (random.random(shape) < 0.7)
     ids, vectors, k = random.permutation(rows), np.reshape(vectors, (rows, width)).astype(np.int64), 1 + seed % 4
     found, scores, _ = ImpactIndex(ids, vectors).search(query, k, excluded=0)
     assert list(zip(found, scores)) == best_of(dict(zip(ids, vectors.tolist())), query.tolist(), 0, k)

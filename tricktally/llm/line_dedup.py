@@ -101,7 +101,8 @@ def _chunk_hash(chunk: bytes) -> int:
 
 def _later_occurrences(suspects: DataFrame) -> DataFrame:
     """The chunks that have the same bytes as an earlier one."""
-    cut_out = "c -> struct(c.start, c.stop, c.lines, c.hash, substring(bytes, c.start + 1, c.stop - c.start) AS content)"
+    content = "substring(bytes, c.start + 1, c.stop - c.start)"
+    cut_out = f"c -> struct(c.start, c.stop, c.lines, c.hash, {content} AS content)"
     chunks = suspects.selectExpr("key", f"inline(transform(chunks, {cut_out}))")
     firsts = chunks.groupBy("content").agg(*named(hash="min(hash)", first="min(struct(key, start))"))
     return chunks.join(firsts, ["hash", "content"]).where("struct(key, start) != first")
