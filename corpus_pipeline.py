@@ -31,7 +31,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are linked by a similarity of 0.8 in five-word shingles, keep one row: that with the smallest id."""
+    """Of texts linked by a similarity of 0.8 in five-word shingles, keep one row: that with the smallest id."""
     return drop_near_copies(docs)
 
 
