@@ -46,8 +46,8 @@ DELIVERY_ORDER = ("split_no", "game_id")
 TOLERANCE = 1e-10
 # Corrections are weighted by exp(damping so far); starting afresh at this much damping keeps that finite.
 _DAMPING_SPAN = 500
-# Games that are worth a core of their own.
-_GAMES_PER_CORE = 10_000
+# Games that are worth a core of their own, and the fewest blocks for a league of average size.
+_GAMES_PER_CORE, _FEWEST_BLOCKS = 10_000, 3
 
 
 class Replay:
@@ -172,6 +172,6 @@ def _cut_into_blocks(rows: DataFrame, league: list[str], order: list[str]) -> tu
     spark, leagues = rows.sparkSession, max(found["leagues"], 1)
     games = found["games"] / leagues
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(games / _GAMES_PER_CORE))
-    n_blocks = leagues * max(math.ceil(games / settings.ELO_BLOCK_GAMES.get(spark)), for_cores, 2)
+    n_blocks = leagues * max(math.ceil(games / settings.ELO_BLOCK_GAMES.get(spark)), for_cores, _FEWEST_BLOCKS)
     ranged = numbered.repartitionByRange(n_blocks, *league, *order, "_row")
     return checkpoint(ranged.withColumn("block", F.spark_partition_id()).drop("_row")), n_blocks
