@@ -6,18 +6,18 @@ is joined with the shapes that it could answer with, and the sets of one shape a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricktally.functions.cards import DOG, DRAGON, MAHJONG, PHOENIX, RANKS, SHORTEST_STRAIGHT, SUITS, card_mask
 from tricktally.functions.expressions import derive, named
-from tricktally.functions.masks import ALL_RANKS, holds_any, holds_bomb, mask_of, rank_sets
+from tricktally.functions.masks import ALL_RANKS, holds_any, holds_bomb, rank_sets
 from tricktally.operators.seats import distinct_turns
-from tricktally.operators.sequences import Sequences
-from tricktally.play.combinations import ACE_VALUE, DRAGON_VALUE, play_facts, with_combination, with_value
-from tricktally.play.tricks import TURN_FACTS, turn_sequences, with_table
+from tricktally.play.combinations import ACE_VALUE, DRAGON_VALUE, play_facts
+from tricktally.play.top_play import OWN_PLAY, TOP_PLAY, beats, with_top_play
+from tricktally.play.tricks import TURN_FACTS, turn_sequences
 from tricktally.schemas import INT, TEXT, TURN_KEY, declare
 from tricktally.sources.literals import small_table
 
@@ -34,18 +34,17 @@ def turn_choices(turns: DataFrame) -> DataFrame:
     """
     rounds = turn_sequences(turns)
     facts = distinct_turns(turns, "seat", hand=card_mask("cards"), **play_facts(), **TURN_FACTS)
-    table = with_table(with_value(with_combination(facts)), rounds, "combination", "n_cards")
-    table = derive(_with_values(table, rounds), is_known="leads OR previous.combination != 'invalid'")
+    table = derive(with_top_play(facts, rounds), is_known="leads OR previous.combination != 'invalid'")
 
-    on_table, chosen, option = "previous.combination previous.n_cards to_beat", "combination n_cards value", "shape length worth"
-    is_option = f"combination != 'invalid' AND played & ~hand = 0 AND (leads OR {_beats(chosen, on_table)})"
+    option = "shape", "length", "worth"
+    is_option = f"combination != 'invalid' AND played & ~hand = 0 AND (leads OR {beats(OWN_PLAY, TOP_PLAY)})"
     options = derive(_with_shapes(derive(table, is_option=is_option)), worth="coalesce(top, phoenix_value)")
-    options = derive(options, sets=f"if(leads OR {_beats(option, on_table)}, {_sets_of_shape()}, 0)")
+    options = derive(options, sets=f"if(leads OR {beats(option, TOP_PLAY)}, {_sets_of_shape()}, 0)")
     counted = options.groupBy(*TURN_KEY, "leads", "is_known", "is_play", "is_option").agg(
         *named(
             sets="coalesce(sum(sets), 0)",
             bombs="sum(if(shape = 'bomb', sets, 0))",
-            cheaper=f"sum(if({_beats(chosen, option)}, sets, 0))",
+            cheaper=f"sum(if({beats(OWN_PLAY, option)}, sets, 0))",
         )
     )
     decision = """CASE WHEN NOT is_known THEN 'unknown'
@@ -56,31 +55,6 @@ def turn_choices(turns: DataFrame) -> DataFrame:
     return counted.select(*TURN_KEY, "leads", *results)
 
 
-def _beats(play: str, other: str) -> str:
-    """Whether one valid play beats another; each is named by its columns for combination, length and value."""
-    (kind, length, value), (other_kind, other_length, other_value) = play.split(), other.split()
-    return f"""if({kind} = {other_kind} AND {length} = {other_length},
-                  {value} > {other_value},
-                  {kind} = 'bomb' AND ({other_kind} != 'bomb' OR {length} > {other_length}))"""
-
-
-def _with_values(table: DataFrame, rounds: Sequences) -> DataFrame:
-    """Add the value ``to_beat``, what the Phoenix alone would be worth, and the ``value`` of the turn's own play.
-
-    Each Phoenix on a single adds a half to the last value that was a play's own.
-    """
-    on_single = "NOT leads AND previous.combination = 'single'"
-    table = derive(table, adds_half=f"played <=> {mask_of([PHOENIX])}L AND {on_single}")
-    table = rounds.scan(table, sums={"halves": "int(adds_half)"})
-    own_value = "if(is_play AND NOT adds_half, struct(coalesce(highest, 1.5D) AS value, halves), NULL)"
-    table = derive(
-        rounds.scan(table, latest={"own": own_value}),
-        to_beat=f"if(halves = own.halves, own.value, least(own.value + (halves - own.halves) / 2, {ACE_VALUE}.5D))",
-    )
-    table = derive(table, phoenix_value=f"if({on_single}, least(to_beat + 0.5D, {ACE_VALUE}.5D), 1.5D)")
-    return derive(table, value="coalesce(highest, phoenix_value)")
-
-
 def _with_shapes(table: DataFrame) -> DataFrame:
     """Each turn with every shape that may be an option, and ``held_n``: a bit for each value that it holds n times."""
     held = {name: f"shiftleft({ranks}, 2)" for name, ranks in rank_sets("hand", "held").items()}
@@ -128,14 +102,14 @@ def _sets_of_shape() -> str:
     other_ranks, lower_ranks = f"{ALL_RANKS << 2} & ~run", f"{ALL_RANKS << 2} & (run - 1)"
     # At the low end of a straight the Phoenix would be read at the top instead, unless an ace is there.
     open_to_phoenix = f"if(top = {ACE_VALUE}, run & ~2, run & (run - 1))"
-    flushes = " + ".join(
-        f"int(run & ~shiftleft(shiftright(hand, {suit * len(RANKS)}) & {ALL_RANKS}, 2) = 0)" for suit in range(len(SUITS))
-    )
+    suits = (f"shiftleft(shiftright(hand, {suit * len(RANKS)}) & {ALL_RANKS}, 2)" for suit in range(len(SUITS)))
+    flushes = " + ".join(f"int(run & ~{suit} = 0)" for suit in suits)
+    other_pairs = f"({total(other_ranks, *twos)} + phoenix * {total(other_ranks, *ones)})"
     return f"""bigint(rint(CASE shape
         WHEN 'single' THEN if(top IS NULL, phoenix, {total("run", *ones)})
         WHEN 'pair' THEN {total("run", *twos)} + phoenix * {total("run", *ones)}
         WHEN 'triple' THEN {total("run", *threes)} + phoenix * {total("run", *twos)}
-        WHEN 'full_house' THEN {total("run", *threes)} * ({total(other_ranks, *twos)} + phoenix * {total(other_ranks, *ones)})
+        WHEN 'full_house' THEN {total("run", *threes)} * {other_pairs}
                                + phoenix * {total("run", *twos)} * {total(lower_ranks, *twos)}
         WHEN 'straight' THEN CASE
             WHEN bit_count(run & ~held_1) > phoenix OR run & ~held_1 & ~{open_to_phoenix} != 0 THEN 0

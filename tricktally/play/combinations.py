@@ -65,10 +65,10 @@ def with_combination(plays: DataFrame) -> DataFrame:
 
 
 def with_value(plays: DataFrame) -> DataFrame:
-    """After ``with_combination``, add the ``lowest`` and the ``highest`` value that the play can be declared at.
+    """After ``with_combination``, add the ``highest`` value that the play can be declared at.
 
-    They differ where the Phoenix can be read in two ways: at either end of a straight, or with either pair of a
-    full house. The Phoenix alone has no value of its own and gets null.
+    The Phoenix goes to the top of a straight where it can, and to the higher pair of a full house. Alone it has no
+    value of its own and gets null.
     """
 
     def top_bit(bits: str) -> str:
@@ -81,14 +81,4 @@ def with_value(plays: DataFrame) -> DataFrame:
         WHEN combination = 'full_house' AND ranks_3 != 0 THEN {top_bit("ranks_3")} + 2
         WHEN combination = 'straight' AND span < n_cards THEN least({top} + 1, {ACE_VALUE})
         ELSE {top} END"""
-    lowest = f"""CASE
-        WHEN combination = 'full_house' AND ranks_3 = 0 THEN {top} - span + 1
-        WHEN combination = 'straight' AND {top} - span >= 2 THEN {top}
-        ELSE highest END"""
-    return derive(derive(plays, highest=highest), lowest=lowest)
-
-
-def play_combinations(turns: DataFrame) -> DataFrame:
-    """The size and the combination of every play, whether or not its cards were held."""
-    plays = distinct_turns(turns.where("cards_played IS NOT NULL"), **play_facts())
-    return with_combination(plays).select(*TURN_KEY, "n_cards", "combination")
+    return derive(plays, highest=highest)

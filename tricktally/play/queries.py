@@ -62,3 +62,8 @@ def corrupt_card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def illegal_play_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged move that breaks a rule of play."""
     return rules.illegal_play_audit(load(spark, data_dir, "game_logs"))
+
+
+def match_play_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the logs of matches, whose players mostly keep the rules, so that each finding is worth a look."""
+    return rules.illegal_play_audit(load(spark, data_dir, "match_logs"))

@@ -1,7 +1,7 @@
 """Check logged moves against the rules of play.
 
 Each move is judged against the state that the log shows before it, so one fault does not condemn the rest of its
-round. Where the Phoenix can be read in two ways, the player gets the benefit of the doubt.
+round.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from tricktally.ingest.head import with_deal, with_exchange
 from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.operators.seats import SEATS
 from tricktally.operators.sequences import Sequences
-from tricktally.play.combinations import DRAGON_VALUE, play_facts, with_combination, with_value
-from tricktally.play.tricks import with_table
+from tricktally.play.combinations import play_facts
+from tricktally.play.top_play import OWN_PLAY, TOP_PLAY, beats, with_top_play
 from tricktally.play.wishes import with_wish
 
 _IS_TURN = "kind IN ('play', 'pass')"
@@ -31,16 +31,12 @@ RULES = {
     "card_not_held": f"""played & ~hand != 0 OR (bit_count(played) < n_cards AND exists(
         cards_played, card -> card NOT IN ({quoted(DECK)}) AND NOT array_contains(foreign_codes[seat], card)))""",
     "invalid_combination": "combination = 'invalid'",
-    # A bomb may be thrown at any time, except as the opening of the round.
-    "out_of_turn": f"{_IS_TURN} AND seat != due_seat AND NOT (combination <=> 'bomb' AND previous IS NOT NULL)",
-    "pass_on_lead": "kind = 'pass' AND leads AND seat = due_seat",
+    "out_of_turn": f"{_IS_TURN} AND NOT is_due AND NOT combination <=> 'bomb'",
+    "pass_on_lead": "kind = 'pass' AND leads AND is_due",
     "dog_not_led": "has_dog AND NOT leads",
     "wrong_combination": f"{_ANSWERS} AND combination != 'bomb' AND NOT {_SAME_SHAPE}",
-    "too_low": f"""{_ANSWERS} AND if({_SAME_SHAPE},
-                                     coalesce(highest, {DRAGON_VALUE}) <= previous.lowest,
-                                     combination = 'bomb' AND previous.combination = 'bomb'
-                                     AND n_cards < previous.n_cards)""",
-    "wish_ignored": f"{_IS_TURN} AND seat = due_seat AND NOT fulfils_wish AND can_fulfil",
+    "too_low": f"{_ANSWERS} AND (combination = 'bomb' OR {_SAME_SHAPE}) AND NOT {beats(OWN_PLAY, TOP_PLAY)}",
+    "wish_ignored": f"{_IS_TURN} AND is_due AND NOT fulfils_wish AND can_fulfil",
     "wish_without_mahjong": "kind = 'wish' AND last_turn.has_mahjong IS NOT TRUE",
     "late_call": "kind = 'call' AND n_laid > 0",
     "gift_without_dragon": f"kind = 'dragon' AND NOT {_DRAGON_ON_TOP}",
@@ -56,7 +52,7 @@ def illegal_play_audit(logs: DataFrame) -> DataFrame:
     """
     # A round is cut from one value of one row, so its moves always fit one task.
     rounds = Sequences(["file_path", "round"], ["move_no"], stretch=None)
-    moves = with_wish(_with_due_seat(_with_tricks(_moves_with_hands(logs), rounds), rounds), rounds)
+    moves = with_wish(_with_due_seat(with_top_play(_moves_with_hands(logs), rounds), rounds), rounds)
     ended = "(is_out[0] AND is_out[2]) OR (is_out[1] AND is_out[3])"
     findings = {**RULES, "head_unreadable": "move_no = 0 AND start_hands[0] IS NULL"}
     broken = f"if({_IS_TURN} AND ({ended}), array('after_round_end'), {names_where(findings)})"
@@ -88,32 +84,20 @@ def _moves_with_hands(logs: DataFrame) -> DataFrame:
     moves = derive(moves, hand="start_hands[seat] & ~coalesce(gone, 0)")
     # An unknown or misread hand never empties. The seat is out all the same if the count is right and it rests.
     rests = f"move_no = last_own_turn AND n_laid >= coalesce(bit_count(start_hands[seat]), {HAND_SIZE})"
-    return derive(moves, goes_out=f"kind = 'play' AND (hand & ~played = 0 OR ({rests}))")
-
-
-def _with_tricks(moves: DataFrame, rounds: Sequences) -> DataFrame:
-    """Add each play's combination and value, and the table that each move finds."""
-    plays = derive(
-        with_value(with_combination(moves)),
+    return derive(
+        moves,
+        goes_out=f"kind = 'play' AND (hand & ~played = 0 OR ({rests}))",
         is_play=f"if({_IS_TURN}, kind = 'play', NULL)",
         has_dog=f"array_contains(cards_played, '{DOG}')",
     )
-    # The Phoenix alone is half a step above what it was played on; the same cards beat it as beat that.
-    tabled = with_table(plays, rounds, "combination", "n_cards", "lowest", "highest", "played")
-    inherited = f"if(played = {mask_of([PHOENIX])}L, if(leads, 1, previous.highest), {{}})"
-    declared = ", ".join(f"'{name}', {inherited.format(name)}" for name in ("lowest", "highest"))
-    valued = rounds.scan(tabled, latest={"declared": f"if(is_play, named_struct({declared}), NULL)"})
-    previous = valued["previous"].withField("lowest", valued["declared.lowest"])
-    return derive(valued, previous=previous.withField("highest", valued["declared.highest"]))
 
 
 def _with_due_seat(moves: DataFrame, rounds: Sequences) -> DataFrame:
-    """Add whose turn it is: the Mahjong's holder at first, the partner after the Dog, else the next seat still in."""
-    turn = f"named_struct('seat', seat, 'has_dog', has_dog, 'has_mahjong', {holds_any('played', MAHJONG)})"
+    """Add ``is_due``: the Mahjong's holder (or anyone) at first, the partner after the Dog, else the next still in."""
+    turn = f"struct(move_no, seat, has_dog, {holds_any('played', MAHJONG)} AS has_mahjong)"
     moves = rounds.scan(moves, latest={"last_turn": f"if({_IS_TURN}, {turn}, NULL)"})
     openers = (f"if({holds_any(f'start_hands[{seat}]', MAHJONG)}, {seat}, NULL)" for seat in SEATS)
     following = (f"(last_turn.seat + {step} + if(last_turn.has_dog, 1, 0)) % 4" for step in (1, 2, 3, 4))
     still_in = (f"if(is_out[{seat}], NULL, {seat})" for seat in following)
-    return derive(
-        moves, due_seat=f"if(last_turn IS NULL, coalesce({', '.join(openers)}), coalesce({', '.join(still_in)}))"
-    )
+    due_seat = f"if(last_turn IS NULL, coalesce({', '.join(openers)}), coalesce({', '.join(still_in)}))"
+    return derive(moves, is_due=f"coalesce(seat = {due_seat}, true)")

@@ -1,7 +1,8 @@
 """The duty to fulfil a wish.
 
-Whoever plays the Mahjong may wish for a rank. Until a card of that rank is played, a seat whose turn it is must play
-one if it has any legal play that contains it, even a bomb. Sets of ranks are numbers with a bit at each rank's value.
+A wish binds if it directly follows a play of the Mahjong and names exactly a rank. Until a card of that rank is played,
+a seat whose turn it is must play one if it has any legal play that contains it, even a bomb. Sets of ranks are numbers
+with a bit at each rank's value.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from tricktally.play.combinations import ACE_VALUE
 def with_wish(moves: DataFrame, rounds: Sequences) -> DataFrame:
     """Add whether a move ``fulfils_wish``, and whether a wish is open that the seat ``can_fulfil``.
 
-    The moves need the seat's ``hand``, the ``last_turn``, and the columns of ``with_combination`` and ``with_table``.
+    The moves need the seat's ``hand``, the ``last_turn``, and the columns of ``with_top_play``.
     """
-    wished_value = f"nullif(find_in_set(upper(trim(detail)), '{','.join(RANKS)}'), 0) + 1"
-    wish = f"if(kind = 'wish' AND last_turn.has_mahjong, struct(move_no, {wished_value} AS value), NULL)"
+    rank = f"find_in_set(detail, '{','.join(RANKS)}')"
+    binds = f"kind = 'wish' AND {rank} > 0 AND last_turn.has_mahjong AND last_turn.move_no = move_no - 1"
+    wish = f"if({binds}, struct(move_no, {rank} + 1 AS value), NULL)"
     moves = rounds.scan(moves, latest={"wish": wish})
     moves = derive(moves, fulfils_wish="coalesce(bit_get(value_bits, wish.value) = 1, false)")
     moves = rounds.scan(moves, latest={"fulfilled": "if(fulfils_wish, wish.move_no, NULL)"})
@@ -29,7 +31,8 @@ def with_wish(moves: DataFrame, rounds: Sequences) -> DataFrame:
     held = {name: f"shiftleft({ranks}, 2)" for name, ranks in rank_sets("hand", "held").items()}
     moves = derive(moves, jokers=f"int({holds_any('hand', PHOENIX)})", **held)
     is_open = "NOT fulfilled <=> wish.move_no AND bit_get(held_1, wish.value) = 1"
-    return derive(moves, can_fulfil=f"if({is_open}, leads OR {_can_follow()} OR {_can_bomb()}, false)")
+    can_beat = f"previous.combination != 'invalid' AND ({_can_follow()} OR {_can_bomb()})"
+    return derive(moves, can_fulfil=f"if({is_open}, leads OR {can_beat}, false)")
 
 
 def _run(top: str, length: str) -> str:
@@ -47,12 +50,12 @@ def _can_follow() -> str:
         return " + ".join(f"bit_count({values} & ~held_{n})" for n in range(1, times + 1))
 
     def run_exists(length: str, times: int) -> str:
-        return f"""exists(sequence(wish.value, {ACE_VALUE}), top -> top > previous.highest
+        return f"""exists(sequence(wish.value, {ACE_VALUE}), top -> top > to_beat
                           AND top - {length} + 1 BETWEEN 2 AND wish.value
                           AND {lacking(_run("top", length), times)} <= jokers)"""
 
     values = f"sequence(2, {ACE_VALUE})"
-    full_house = f"""exists({values}, triple -> triple > previous.highest AND exists({values}, pair -> pair != triple
+    full_house = f"""exists({values}, triple -> triple > to_beat AND exists({values}, pair -> pair != triple
         AND wish.value IN (triple, pair)
         AND {lacking("shiftleft(1, triple)", 3)} + {lacking("shiftleft(1, pair)", 2)} <= jokers))"""
     return f"""CASE previous.combination
@@ -68,7 +71,7 @@ def _can_bomb() -> str:
     """Whether the hand holds a bomb with the wished rank that beats the table."""
 
     def beats(length: str, top: str) -> str:
-        return f"(previous.combination != 'bomb' OR array({length}, {top}) > array(previous.n_cards, previous.highest))"
+        return f"(previous.combination != 'bomb' OR array({length}, double({top})) > array(previous.n_cards, to_beat))"
 
     suits = ", ".join(f"shiftleft(shiftright(hand, {n * len(RANKS)}) & {ALL_RANKS}, 2)" for n in range(len(SUITS)))
     flush = f"""exists(sequence({SHORTEST_STRAIGHT}, {len(RANKS)}), n -> exists(sequence(wish.value, {ACE_VALUE}),

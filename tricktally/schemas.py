@@ -94,6 +94,7 @@ PLAYER_GAMES = declare({"player_id": TEXT, "games_played": LONG}, optional=["pla
 
 TABLES = {
     "game_logs": GAME_LOGS,
+    "match_logs": GAME_LOGS,
     "log_bundles": LOG_BUNDLES,
     "rounds": ROUNDS,
     "rerun_rounds": RERUN_ROUNDS,
