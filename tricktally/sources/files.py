@@ -51,6 +51,13 @@ def finished_children(spark: SparkSession, folder: str, glob: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
 
 
+def matches(spark: SparkSession, glob: str) -> list[tuple[str, str]]:
+    """What a path or glob names, each as its file system, such as ``hdfs://host``, and its path there."""
+    system, pattern = _locate(spark, glob)
+    found = (status.getPath().toUri() for status in system.globStatus(pattern) or [])
+    return [(f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()) for uri in found]
+
+
 def first_file_name(spark: SparkSession, path: str) -> str | None:
     """The name of some visible file at or below ``path``, which may be a glob, without listing all of them."""
     system, location = _locate(spark, path)

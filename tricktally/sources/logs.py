@@ -9,6 +9,7 @@ from tricktally import schemas
 from tricktally.functions.expressions import named
 from tricktally.sources import files
 from tricktally.sources.tables import read_checked
+from tricktally.sources.trees import read_tree
 
 
 def read_logs(spark: SparkSession, path: str, schema: StructType = schemas.GAME_LOGS) -> DataFrame:
@@ -24,21 +25,8 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file below a folder whole.
-
-    Spark gives no row for a file of zero bytes. Those are added from its file listing, so that they reach the
-    quarantine like any other cut file; their ``modified_at`` is null.
-    """
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    listed = spark.createDataFrame([(uri,) for uri in texts.inputFiles()], "uri string")
-    # Without its content column, the binary source reads nothing but the listing.
-    filled = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    blank = (
-        listed.selectExpr("regexp_replace(uri, '^([^/]*):///', '$1:/') AS uri")
-        .join(filled.selectExpr("_metadata.file_path AS uri"), "uri", "left_anti")
-        .selectExpr("uri", "timestamp(NULL) AS modified", "'' AS value")
-    )
-    return as_log_table(texts).unionByName(_describe_files(blank))
+    """Read every file below a folder whole. One of zero bytes gets a row too, and so reaches the quarantine."""
+    return _describe_files(read_tree(spark, path).selectExpr("file_path", "modified", "string(content) AS value"))
 
 
 def as_log_table(texts: DataFrame) -> DataFrame:
@@ -46,17 +34,19 @@ def as_log_table(texts: DataFrame) -> DataFrame:
 
     The split is the number of the nearest enclosing folder named ``split_N``, or 0 if there is none.
     """
-    return _describe_files(
-        texts.selectExpr("_metadata.file_path AS uri", "_metadata.file_modification_time AS modified", "value")
+    origin = named(
+        file_path="url_decode(replace(_metadata.file_path, '+', '%2B'))",
+        modified="unix_millis(_metadata.file_modification_time)",
     )
+    return _describe_files(texts.select(*origin, "value"))
 
 
 def _describe_files(texts: DataFrame) -> DataFrame:
     return texts.select(
         *named(
-            file_path="url_decode(replace(uri, '+', '%2B'))",
-            split_no="coalesce(try_cast(regexp_extract(uri, '.*/split_([0-9]+)/') AS int), 0)",
-            modified_at="timestampadd(MICROSECOND, unix_micros(modified), TIMESTAMP_NTZ '1970-01-01')",
+            file_path="file_path",
+            split_no="coalesce(try_cast(regexp_extract(file_path, '.*/split_([0-9]+)/') AS int), 0)",
+            modified_at="timestampadd(MILLISECOND, modified, TIMESTAMP_NTZ '1970-01-01')",
             log_text="make_valid_utf8(value)",
         )
     )

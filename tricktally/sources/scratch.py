@@ -5,6 +5,8 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -19,13 +21,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results. Only a session on a single machine may leave it unset."""
+    """The folder for intermediate results. Only a local session may leave it unset, and then gets a temporary one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tricktally-"))
+    own_folder = tempfile.mkdtemp(prefix="tricktally-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 
