@@ -7,6 +7,9 @@ does nothing, which is what makes restarts of merges and streams safe. A table m
 Every sixteenth step takes in the fifteen folders before it, and so on for each higher *level*. A row is thus
 rewritten only a few times ever, and a reader opens only a few dozen folders. Those taken in are no longer read;
 ``obsolete`` lists them for the storage's retention policy.
+
+A large table is divided into *parts*, such as ranges of game ids, with a subfolder for each. Looking rows up lists
+and reads only the parts that they fall in, so a batch costs what it touches however long the history is.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -25,11 +28,19 @@ from tricktally.operators.lookup import lookup, lookup_computed
 from tricktally.schemas import LONG, declare
 from tricktally.sources import files
 from tricktally.sources.literals import empty
-from tricktally.sources.scratch import checkpoint, measured_checkpoint
+from tricktally.sources.scratch import checkpoint
 
 # The step of a row's folder, whether the row only marks its key as removed, and whether an earlier step wrote it.
 _BOOKKEEPING = declare({"_step": LONG, "_removed": BooleanType(), "_carried": BooleanType()})
 
+# Game ids rise with time, and a range of this many holds about two weeks of games.
+GAME_RANGE = "shiftright(game_id, 30)"
+
+
+def week_of(time: str) -> str:
+    """SQL for the number of the week that a date or a time falls in, as a table's ``part``."""
+    return f"floor(unix_date(CAST({time} AS date)) / 7)"
+
 
 class _Folder(NamedTuple):
     step: int
@@ -41,13 +52,17 @@ class _Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """With a ``key``, the rows of a step replace all earlier rows of their keys; without, steps only append."""
+    """With a ``key``, the rows of a step replace all earlier rows of their keys; without, steps only append.
+
+    ``part`` is SQL for a row's part, a whole number. It must follow from the key, and stay the same for good.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
     folders_per_merge: int = 16
+    part: str | None = None
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> StoredTable | None:
@@ -55,7 +70,7 @@ class StoredTable:
         finished = _finished(spark, path)
         if not finished:
             return None
-        stored = spark.read.parquet(finished[-1].under(path)).schema
+        stored = spark.read.parquet(finished[-1].under(path), recursiveFileLookup=True).schema
         columns = StructType([field for field in stored if field.name not in _BOOKKEEPING.names])
         return cls(spark, path, columns, stored["_step"].metadata["key"])
 
@@ -77,16 +92,16 @@ class StoredTable:
         return self._rows(self._newest(self._live(before)))
 
     def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """``read``, for the rows that agree with a row of ``wanted``. With a key, those must be key columns."""
+        """``read``, for the rows that agree with a row of ``wanted``. Those must be key columns that fix the part."""
         live = self._live(before)
         if not live:
             return empty(self.spark, self.schema)
         near, keys = self._near(live, wanted)
         return lookup(near, keys, keys.columns, "left_semi").select(*self.schema.names)
 
-    def written(self, step: int | None = None) -> DataFrame:
-        """The rows that one finished step wrote, or all steps, whether or not they were replaced since."""
-        folders = [folder for folder in _finished(self.spark, self.path) if step in (None, folder.step)]
+    def written(self, step: int) -> DataFrame:
+        """The rows that a finished step wrote, as long as its folder is kept."""
+        folders = [folder for folder in _finished(self.spark, self.path) if folder.step == step]
         return self._rows(self._scan(folders).where("NOT _carried"))
 
     def write(self, step: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -113,8 +128,7 @@ class StoredTable:
         if taken_in == live:
             content = content.where("NOT _removed")
         stamp = F.lit(step).cast("bigint").alias("_step", metadata={"key": list(self.key)})
-        writer = content.select("*", stamp).write.options(**files.MARK_WHEN_FINISHED)
-        writer.parquet(_Folder(step, level).under(self.path), mode="overwrite")
+        self._store(content.select("*", stamp), _Folder(step, level).under(self.path))
 
     def add_unseen(self, step: int, rows: DataFrame) -> DataFrame:
         """Treat the table as a set: append those distinct rows that it lacks, and return them."""
@@ -126,21 +140,28 @@ class StoredTable:
             self.write(step, offered.distinct())
         return self.written(step)
 
-    def _near(self, live: list[_Folder], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows within the range of the first column of ``wanted``, and the distinct wanted rows.
+    def _store(self, content: DataFrame, folder: str) -> None:
+        if self.part:
+            writer = derive(content, part=self.part).hint("rebalance", "part").write.partitionBy("part")
+            writer.options(**files.MARK_WHEN_FINISHED).parquet(folder, mode="overwrite")
+            if not files.children(self.spark, folder):
+                # Without rows Spark writes no file, and ``find`` needs one to learn the schema.
+                content.limit(0).write.parquet(folder, mode="append")
+        else:
+            content.write.options(**files.MARK_WHEN_FINISHED).parquet(folder, mode="overwrite")
 
-        Game ids and dates rise with time, so Parquet's statistics let the scan skip most older files.
-        """
-        leading = wanted.columns[0]
-        distinct, found = measured_checkpoint(wanted.distinct(), lowest=f"min({leading})", highest=f"max({leading})")
-        in_range = F.col(leading).between(found["lowest"], found["highest"])
-        return self._rows(self._newest(live, in_range)), distinct
+    def _near(self, live: list[_Folder], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the parts that ``wanted`` touches, and the distinct wanted rows."""
+        distinct, parts = checkpoint(wanted.distinct()), None
+        if self.part:
+            parts = {f"part={number}" for (number,) in distinct.selectExpr(self.part).distinct().collect()}
+        return self._rows(self._newest(live, parts)), distinct
 
-    def _newest(self, folders: list[_Folder], condition: Column | str = "true") -> DataFrame:
+    def _newest(self, folders: list[_Folder], parts: set[str] | None = None) -> DataFrame:
         """What the last of the folders that has a key says about it. The oldest is the largest and is read once."""
         if not self.key or len(folders) <= 1:
-            return self._scan(folders).where(condition)
-        oldest, changes = (self._scan(part).where(condition) for part in (folders[:1], folders[1:]))
+            return self._scan(folders, parts)
+        oldest, changes = self._scan(folders[:1], parts), self._scan(folders[1:], parts)
         changed = checkpoint(changes.groupBy(*self.key).agg(F.max("_step").alias("_step")))
         if len(folders) > 2:
             changes = lookup(changes, changed, changed.columns, "left_semi")
@@ -149,11 +170,15 @@ class StoredTable:
     def _rows(self, stored: DataFrame) -> DataFrame:
         return stored.where("NOT _removed").select(*self.schema.names)
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folders: list[_Folder], parts: set[str] | None = None) -> DataFrame:
         stored = StructType([*self.schema.fields, *_BOOKKEEPING.fields])
-        if not folders:
+        paths = [folder.under(self.path) for folder in folders]
+        if parts is not None:
+            present = ((path, name) for path in paths for name in files.children(self.spark, path))
+            paths = [files.join(path, name) for path, name in present if name in parts]
+        if not paths:
             return empty(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*(folder.under(self.path) for folder in folders))
+        return self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
 
     def _live(self, before: int | None = None) -> list[_Folder]:
         """The finished folders that no later one has taken in."""

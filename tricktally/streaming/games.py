@@ -12,7 +12,8 @@ from tricktally.games.results import HAS_BOTH_SIDES, appearances, ratable
 from tricktally.rating.ledger import RatingLedger
 from tricktally.schemas import INT, LONG, TEXT, TIME, declare
 from tricktally.sources import files
-from tricktally.sources.stored import StoredTable
+from tricktally.sources.scratch import checkpoint
+from tricktally.sources.stored import GAME_RANGE, StoredTable, week_of
 from tricktally.sources.tables import read_optional
 from tricktally.streaming.feeds import DRAIN, Pace, run, table_feed
 
@@ -23,7 +24,7 @@ _DAY_GAMES = declare({"play_date": DateType(), "game_id": LONG})
 _DAY_PLAYERS = declare({"play_date": DateType(), "player_id": TEXT})
 _DAYS = declare({"play_date": DateType(), "n_games": LONG, "n_players": LONG, "last_split": INT})
 _APPEARANCES = declare({"game_id": LONG, "player_id": TEXT, "played_at": TIME})
-_SESSIONS = declare({"player_id": TEXT, "started_at": TIME, "ended_at": TIME, "n_games": LONG})
+_SESSIONS = declare({"week": LONG, "player_id": TEXT, "started_at": TIME, "ended_at": TIME, "n_games": LONG})
 
 
 def keep_ratings(
@@ -55,7 +56,7 @@ def keep_latest_games(spark: SparkSession, games: str, output: str, pace: Pace =
 
     Rows that lack a side go to ``output``/quarantine and replace nothing.
     """
-    latest = StoredTable(spark, files.join(output, "games"), _LATEST, key=["game_id"])
+    latest = StoredTable(spark, files.join(output, "games"), _LATEST, key=["game_id"], part=GAME_RANGE)
     quarantine = StoredTable(spark, files.join(output, "quarantine"), schemas.GAMES)
 
     def apply(batch: DataFrame, step: int) -> None:
@@ -82,8 +83,8 @@ def keep_daily_activity(spark: SparkSession, games: str, output: str, pace: Pace
 
     A day's counts grow by the games and players that are new to it, so a late result costs only its own rows.
     """
-    day_games = StoredTable(spark, files.join(output, "day_games"), _DAY_GAMES)
-    day_players = StoredTable(spark, files.join(output, "day_players"), _DAY_PLAYERS)
+    day_games = StoredTable(spark, files.join(output, "day_games"), _DAY_GAMES, part=week_of("play_date"))
+    day_players = StoredTable(spark, files.join(output, "day_players"), _DAY_PLAYERS, part=week_of("play_date"))
     days = StoredTable(spark, files.join(output, "days"), _DAYS, key=["play_date"])
 
     def apply(batch: DataFrame, step: int) -> None:
@@ -106,9 +107,14 @@ def keep_daily_activity(spark: SparkSession, games: str, output: str, pace: Pace
 def keep_sessions(
     spark: SparkSession, games: str, output: str, gap_minutes: int = SESSION_GAP_MINUTES, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep each player's sittings in ``output``/sessions, joining those that a late game connects; return them."""
-    seen = StoredTable(spark, files.join(output, "appearances"), _APPEARANCES)
-    sessions = StoredTable(spark, files.join(output, "sessions"), _SESSIONS, key=["player_id"])
+    """Keep each player's sittings in ``output``/sessions, joining those that a late game connects; return them.
+
+    A sitting is stored under every ``week`` that it touches, so a game finds its neighbours by reading just the weeks
+    around it. Only the sittings that change are written.
+    """
+    seen = StoredTable(spark, files.join(output, "appearances"), _APPEARANCES, part=GAME_RANGE)
+    sessions = StoredTable(spark, files.join(output, "sessions"), _SESSIONS, key=_SESSIONS.names[:3], part="week")
+    gap = f"INTERVAL {gap_minutes} MINUTES"
 
     def apply(batch: DataFrame, step: int) -> None:
         new = seen.add_unseen(step, appearances(batch.where("played_at IS NOT NULL"), "game_id", "played_at"))
@@ -118,11 +124,17 @@ def keep_sessions(
         spells = new.groupBy("player_id", *named(slot=slot)).agg(
             *named(started_at="min(played_at)", ended_at="max(played_at)", n_games="count(*)")
         )
-        known = sessions.rows_of(new.select("player_id"), before=step)
-        sessions.write(step, _join_spells(spells.drop("slot").unionByName(known), gap_minutes))
+        within_reach = _each_week(new, f"played_at - {gap}", f"played_at + {gap}").select("week", "player_id")
+        known = checkpoint(sessions.rows_of(within_reach, before=step).drop("week").distinct())
+        joined = checkpoint(_join_spells(spells.drop("slot").unionByName(known), gap_minutes).select(*known.columns))
+        sessions.write(step, _each_week(joined.subtract(known)), removed=_each_week(known.subtract(joined)))
 
     run(table_feed(spark, games, schemas.GAMES, pace), output, pace, apply)
-    return sessions.read()
+    return sessions.read().where(f"week = {week_of('started_at')}").drop("week")
+
+
+def _each_week(rows: DataFrame, start: str = "started_at", end: str = "ended_at") -> DataFrame:
+    return derive(rows, week=f"explode(sequence({week_of(start)}, {week_of(end)}))")
 
 
 def _join_spells(spells: DataFrame, gap_minutes: int) -> DataFrame:

@@ -14,7 +14,7 @@ from tricktally.ingest.verdicts import Ingested, accepted, storable
 from tricktally.operators.lookup import lookup_computed
 from tricktally.sources import files
 from tricktally.sources.scratch import checkpoint
-from tricktally.sources.stored import StoredTable
+from tricktally.sources.stored import GAME_RANGE, StoredTable
 from tricktally.sources.tables import read_back
 from tricktally.streaming.feeds import DRAIN, Pace, log_feed, run, run_writer
 
@@ -38,8 +38,8 @@ def keep_turns(spark: SparkSession, logs: str, output: str, raw_files: bool = Fa
 
     ``output``/files says which file that is, and ``output``/quarantine holds what was skipped.
     """
-    turns = StoredTable(spark, files.join(output, "turns"), _TURNS, key=["game_id"])
-    sources = StoredTable(spark, files.join(output, "files"), _SOURCE_FILES, key=["game_id"])
+    turns = StoredTable(spark, files.join(output, "turns"), _TURNS, key=["game_id"], part=GAME_RANGE)
+    sources = StoredTable(spark, files.join(output, "files"), _SOURCE_FILES, key=["game_id"], part=GAME_RANGE)
     quarantine = StoredTable(spark, files.join(output, "quarantine"), schemas.QUARANTINE)
 
     def apply(batch: DataFrame, step: int) -> None:

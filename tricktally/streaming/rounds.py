@@ -11,7 +11,7 @@ from tricktally.plans.games import outcomes_table
 from tricktally.reports.by_rating import call_rates, sum_call_rates
 from tricktally.schemas import DOUBLE, FLOAT, INT, LONG, SEAT_KEY, TEXT, declare
 from tricktally.sources import files
-from tricktally.sources.stored import StoredTable
+from tricktally.sources.stored import GAME_RANGE, StoredTable
 from tricktally.sources.tables import read_checked
 from tricktally.streaming.feeds import DRAIN, Pace, run, table_feed
 
@@ -28,7 +28,7 @@ def keep_outcomes(spark: SparkSession, rounds: str, output: str, pace: Pace = DR
 
     Repeated rows count once. A game whose new rounds leave it without an outcome is deleted.
     """
-    scores = StoredTable(spark, files.join(output, "scores"), _SCORES)
+    scores = StoredTable(spark, files.join(output, "scores"), _SCORES, part=GAME_RANGE)
     outcomes = outcomes_table(spark, files.join(output, "outcomes"))
 
     def apply(batch: DataFrame, step: int) -> None:
@@ -59,8 +59,8 @@ def keep_seat_activity(spark: SparkSession, turns: str, rounds: str, output: str
 
     Either side may come first, by any length of time. Repeated rows count once.
     """
-    events = StoredTable(spark, files.join(output, "events"), _SEAT_EVENTS)
-    activity = StoredTable(spark, files.join(output, "activity"), _ACTIVITY, key=SEAT_KEY)
+    events = StoredTable(spark, files.join(output, "events"), _SEAT_EVENTS, part=GAME_RANGE)
+    activity = StoredTable(spark, files.join(output, "activity"), _ACTIVITY, key=SEAT_KEY, part=GAME_RANGE)
 
     def apply(batch: DataFrame, step: int) -> None:
         new = events.add_unseen(step, batch)
