@@ -19,7 +19,7 @@ from tests.support.made_up import game_row, round_rows
 from tests.support.tables import assert_same_rows, frame, records, settings, write_table
 from tricktally import schemas
 from tricktally.schemas import INT, TEXT, SchemaError, declare
-from tricktally.sources import scratch
+from tricktally.sources import files, scratch
 from tricktally.sources.csv_files import read_csv, write_csv
 from tricktally.sources.deliveries import read_deliveries, write_deliveries
 from tricktally.sources.legacy import ROUND_NAMES, read_rounds
@@ -43,13 +43,25 @@ def test_a_folder_of_logs_is_read_whole_with_empty_files(spark, tmp_path):
     }
     assert found == {
         "split_3/1 +%.txt": (3, datetime(2023, 5, 6), "a\r\nb\n"),
-        "split_3/2.txt": (3, None, ""),
+        "split_3/2.txt": (3, datetime(2023, 5, 6), ""),
         "split_12/deep/3.txt": (12, datetime(2023, 5, 6), "�\0"),
         "4.txt": (0, datetime(2023, 5, 6), "x"),
     }
     assert read_logs(spark, str(tmp_path)).count() == 4
 
 
+def test_a_tree_is_read_by_many_tasks_without_hidden_files(spark, tmp_path):
+    for name in [*(f"split_{n % 3}/{n}.txt" for n in range(150)), "split_1/.7.txt.crc", "split_1/_parts/8.txt"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    found = read_logs(spark, f"{tmp_path}/split_[12]").selectExpr("log_text", "spark_partition_id() AS task").collect()
+    assert sorted(row.log_text for row in found) == sorted(f"split_{n % 3}/{n}.txt" for n in range(150) if n % 3)
+    assert len({row.task for row in found}) > 1
+    assert read_logs(spark, str(tmp_path / "split_0" / "3.txt")).first().file_path == f"file:{tmp_path}/split_0/3.txt"
+    with pytest.raises(FileNotFoundError):
+        read_logs(spark, str(tmp_path / "absent"))
+
+
 @hypothesis_settings(
     max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
@@ -87,16 +99,36 @@ def test_a_damaged_delivery_is_skipped_whole(spark, tmp_path):
     write_table(folder / "late" / "part.parquet", "games", games[3:])
     (folder / "split_no=2" / "part-cut.parquet").write_bytes(b"PAR1 cut off")
     (folder / "notes.txt").write_text("no data")
-    write_table(folder / "other.parquet", "ratings", [{"player_id": "ann", "elo": 1.0}])
+    write_table(folder / "other.parquet", "games", [game_row(None, ["ann"], ["bob"])])
     with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
         delivered = read_deliveries(spark, str(folder))
     assert_same_rows(delivered.games, [games[0], *games[2:]])
     assert sorted(delivered.skipped) == [str(folder / name) for name in ("notes.txt", "other.parquet", "split_no=2")]
 
 
-@pytest.mark.parametrize("folders_per_merge", [2, 3, 16])
-def test_a_stored_table_replaces_and_removes_by_key(spark, tmp_path, folders_per_merge):
-    table = StoredTable(spark, str(tmp_path), NOTES, ["id"], folders_per_merge)
+def test_one_damaged_part_file_rejects_the_whole_folder_of_parts(spark, tmp_path):
+    games = [game_row(number, ["ann"], ["bob"]) for number in range(8)]
+    frame(spark, "games", games).repartition(4).write.parquet(str(tmp_path / "games"))
+    assert_same_rows(read_deliveries(spark, str(tmp_path / "games")).games, games)
+    max((tmp_path / "games").glob("part-*")).write_bytes(b"PAR1 cut off")
+    with pytest.raises(SchemaError, match="no readable game results"):
+        read_deliveries(spark, str(tmp_path / "games")).usable_games()
+
+
+def test_datasets_of_something_else_or_of_unknown_order_are_refused(spark, tmp_path):
+    write_table(tmp_path / "wrong" / "a.parquet", "ratings", [{"player_id": "ann", "elo": 1.0}])
+    with pytest.raises(SchemaError, match="a.parquet: column game_id is missing"):
+        read_deliveries(spark, str(tmp_path / "wrong"))
+    games = frame(spark, "games", [game_row(1, ["ann"], ["bob"])])
+    write_deliveries(games, str(tmp_path / "mixed"))
+    games.select(*schemas.OUTCOMES.names).write.parquet(str(tmp_path / "mixed" / "outcomes"))
+    with pytest.raises(SchemaError, match="order is unknown"):
+        read_deliveries(spark, str(tmp_path / "mixed"))
+
+
+@pytest.mark.parametrize(("folders_per_merge", "part"), [(2, None), (3, "id div 2"), (16, None)])
+def test_a_stored_table_replaces_and_removes_by_key(spark, tmp_path, folders_per_merge, part):
+    table = StoredTable(spark, str(tmp_path), NOTES, ["id"], folders_per_merge, part)
     steps = [
         ([(1, "a"), (1, "b"), (2, "c")], []),
         ([(1, None), (3, "d")], [2]),
@@ -113,7 +145,7 @@ def test_a_stored_table_replaces_and_removes_by_key(spark, tmp_path, folders_per
         )
     for step, state in enumerate(states):
         assert_same_rows(table.read(before=step), state)
-    assert table.written().count() == sum(len(rows) for rows, _ in steps)
+    assert [table.written(step).count() for step in table.steps()] == [len(rows) for rows, _ in steps]
 
 
 @pytest.mark.parametrize("key", [[], ["id"]])
@@ -156,3 +188,12 @@ def test_scratch_space_is_the_configured_folder_and_required_on_a_cluster():
     assert scratch.new_folder(session("yarn", "hdfs:///shared"), "job").startswith("hdfs:///shared/job-")
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(session("yarn", None))
+
+
+def test_spill_files_last_only_as_long_as_they_are_needed(spark):
+    def folders() -> int:
+        return sum(name.startswith("trial") for name in files.children(spark, scratch.shared_folder(spark)))
+
+    with scratch.spill_files(spark, "trial") as spill:
+        assert (spill(spark.range(5)).count(), folders()) == (5, 1)
+    assert folders() == 0

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import plain_logs
-from tests.support.made_up import game_row, log_row, round_text
+from tests.support.made_up import game_row, log_row, round_rows, round_text
 from tests.support.plain_elo import PlainElo
 from tests.support.tables import assert_matches_sql, assert_same_rows, read_rows, write_table
 from tricktally import schemas
@@ -134,6 +135,36 @@ def test_whole_tables_as_streams(spark, input_dir):
     assert_same_rows(queries.stream_elo(spark, input_dir), plain.ratings())
 
 
+def test_a_batch_with_an_old_and_a_new_game_reads_only_their_parts(spark, tmp_path, monkeypatch):
+    def watched_scan(*arguments, scan=StoredTable._scan):
+        scanned.append(scan(*arguments))
+        return scanned[-1]
+
+    history = [row for part in range(6) for row in round_rows(part << 30)]
+    write_table(tmp_path / "in" / "a.parquet", "rounds", history)
+    rounds.keep_outcomes(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    write_table(tmp_path / "in" / "b.parquet", "rounds", round_rows(0, 1, (0, 200)) + round_rows((5 << 30) + 1))
+    scanned = []
+    monkeypatch.setattr(StoredTable, "_scan", watched_scan)
+    outcomes = rounds.keep_outcomes(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    by_the_batch = {Path(file).parent.name for scan in scanned[:-2] for file in scan.inputFiles()}
+    assert by_the_batch == {"part=0", "part=5"}
+    assert [row.winners[0] for row in outcomes.orderBy("game_id").collect()] == ["bob"] + ["ann"] * 6
+
+
+def test_a_game_rewrites_only_the_sittings_that_it_joins(spark, tmp_path):
+    def deliver(name: str, *minutes: int):
+        played = [game_row(at, ["ann"], None, played_at=new_week + timedelta(minutes=at)) for at in minutes]
+        write_table(tmp_path / "in" / name, "games", played)
+        return games.keep_sessions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    new_week = datetime(2023, 1, 5)
+    assert deliver("a.parquet", -90_000, -500, -50, 70).count() == 4
+    assert [row.n_games for row in deliver("b.parquet", 10).orderBy("started_at").collect()] == [1, 1, 3]
+    written = StoredTable.find(spark, str(tmp_path / "out" / "sessions")).written(1)
+    assert [row.n_games for row in written.collect()] == [3, 3]
+
+
 def test_a_split_out_of_order_stops_the_rating_stream(spark, tmp_path):
     write_table(tmp_path / "in" / "a.parquet", "games", [game_row(1, ["ann"], ["bob"], split_no=2)])
     games.keep_ratings(spark, str(tmp_path / "in"), str(tmp_path / "out"))

@@ -15,7 +15,7 @@ from tricktally.sources import files
 from tricktally.sources.deliveries import read_deliveries, write_deliveries
 from tricktally.sources.legacy import read_rounds, unify_games
 from tricktally.sources.scratch import checkpoint
-from tricktally.sources.stored import StoredTable
+from tricktally.sources.stored import GAME_RANGE, StoredTable
 from tricktally.sources.tables import read_checked, save
 
 
@@ -26,17 +26,19 @@ def write_outcomes(spark: SparkSession, rounds: str, output: str) -> DataFrame:
 
 def write_games_played(spark: SparkSession, games: str, output: str) -> DataFrame:
     """Write each player's game counts, taking every game by its newest result."""
-    return save(games_played(latest_results(read_deliveries(spark, games).games)), output)
+    return save(games_played(latest_results(read_deliveries(spark, games).usable_games())), output)
 
 
 def combine_splits(spark: SparkSession, deliveries: str, output: str) -> DataFrame:
     """Combine a folder of per-split game datasets into ``output``/games and account for each split.
 
-    Datasets that cannot be read are skipped and listed in ``output``/skipped.
+    Datasets that cannot be read are skipped and listed in ``output``/skipped. If that is all of them, earlier
+    combined games are left alone.
     """
     delivered = read_deliveries(spark, deliveries)
     save(delivered.skipped_table(), files.join(output, "skipped"))
-    return split_summary(save(delivered.games, files.join(output, "games")))
+    combined = delivered.games if delivered.all_skipped else save(delivered.games, files.join(output, "games"))
+    return split_summary(combined)
 
 
 def migrate_games(spark: SparkSession, datasets: Sequence[str], output: str) -> DataFrame:
@@ -51,7 +53,7 @@ def migrate_games(spark: SparkSession, datasets: Sequence[str], output: str) ->
 
 def outcomes_table(spark: SparkSession, path: str) -> StoredTable:
     """The maintained table of outcomes at ``path``."""
-    return StoredTable(spark, path, schemas.OUTCOMES, key=["game_id"])
+    return StoredTable(spark, path, schemas.OUTCOMES, key=["game_id"], part=GAME_RANGE)
 
 
 def refresh_outcomes(spark: SparkSession, rounds: str, reruns: str, output: str) -> DataFrame:

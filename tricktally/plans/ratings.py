@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tricktally import schemas
 from tricktally.functions.elo import MIN_GAMES
-from tricktally.games.results import games_played, ratable
+from tricktally.functions.expressions import named
+from tricktally.games.results import appearances, games_played, ratable
 from tricktally.plans.games import write_outcomes
 from tricktally.rating.elo import continued_ratings, established
-from tricktally.rating.ledger import RatingLedger
+from tricktally.rating.ledger import SplitLedger
 from tricktally.rating.replay import Replay
 from tricktally.sources import files
 from tricktally.sources.deliveries import read_deliveries
@@ -26,12 +26,12 @@ def publish_ratings(
 ) -> DataFrame:
     """Continue the saved ratings over all delivered games and write those of players with enough games.
 
-    Unreadable counts stop the job, unreadable game datasets are skipped with a warning, and without saved ratings
-    everyone starts at 1500. If there are no ratings at all, earlier output is left alone.
+    Unreadable counts stop the job. An unreadable game dataset is skipped with a warning, unless all of them are.
+    Without saved ratings everyone starts at 1500. If there are no ratings at all, earlier output is left alone.
     """
     game_counts = read_checked(spark, counts, schemas.PLAYER_GAMES)
     saved_ratings = read_optional(spark, saved, schemas.RATINGS)
-    results = read_deliveries(spark, games).games
+    results = read_deliveries(spark, games).usable_games()
     published = established(continued_ratings(results, saved_ratings), game_counts, min_games)
     if saved_ratings.isEmpty() and ratable(results).isEmpty():
         log.warning("no saved ratings and no games to rate; nothing is written to %s", output)
@@ -39,6 +39,22 @@ def publish_ratings(
     return save(published, output)
 
 
+def rate_outcomes(
+    spark: SparkSession, outcomes: str, counts: str, output: str, saved: str | None = None, min_games: int = MIN_GAMES
+) -> DataFrame:
+    """Continue and publish the saved ratings from a folder of outcome datasets, current or legacy.
+
+    The datasets apply in the order of their names, and one with an unreadable part is skipped whole, with a warning.
+    ``n_games`` is the number of their games that list the player.
+    """
+    game_counts = read_checked(spark, counts, schemas.PLAYER_GAMES)
+    results = read_deliveries(spark, outcomes).usable_games()
+    ratings = continued_ratings(results, read_optional(spark, saved, schemas.RATINGS))
+    listed = appearances(results, "game_id").groupBy("player_id").agg(*named(n_games="count(DISTINCT game_id)"))
+    published = established(ratings, game_counts, min_games).join(listed, "player_id", "left")
+    return save(published.fillna(0, "n_games"), output)
+
+
 def rate_archive(spark: SparkSession, rounds: str, output: str, min_games: int = MIN_GAMES) -> DataFrame:
     """Rate players straight from a round archive, writing ``output``/games, games_played and ratings."""
     results = ratable(write_outcomes(spark, rounds, files.join(output, "games")))
@@ -54,17 +70,14 @@ def resume_ratings(
 
     The table starts from ``saved`` and is updated after each split. The job may stop at any point: it goes on after
     the last stored split. A backlog is rated ``splits_at_once`` at a time, which is the most work a stop can cost.
-    An unreadable dataset stops the job, since a split that is passed over could never be applied in its place.
+    An unreadable dataset stops the job, and so does a split that arrives after a later one was rated, since a split
+    that is passed over can never be applied in its place.
     """
     delivered = read_deliveries(spark, games)
     if delivered.skipped:
         raise ValueError(f"unreadable game results: {', '.join(delivered.skipped)}")
-    ledger = RatingLedger(spark, output, read_optional(spark, saved, schemas.RATINGS))
-    pending = ratable(delivered.games)
-    applied = ledger.last_split()
-    if applied is not None:
-        pending = pending.where(F.col("split_no") > applied)
-    splits = sorted(row.split_no for row in pending.select("split_no").distinct().collect())
+    ledger = SplitLedger(spark, output, read_optional(spark, saved, schemas.RATINGS))
+    splits = ledger.pending_splits(ratable(delivered.games))
     for first in range(0, len(splits), splits_at_once):
-        ledger.advance_by_splits(pending, splits[first : first + splits_at_once])
-    return ledger.table.written().where("split_no IS NOT NULL").select("split_no", "player_id", "elo", "inserted")
+        ledger.advance_by_splits(delivered.games, splits[first : first + splits_at_once])
+    return ledger.history.read().select("split_no", "player_id", "elo", "inserted")

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType
 from tricktally.functions.expressions import derive, named
 from tricktally.rating.replay import Replay
 from tricktally.schemas import DOUBLE, INT, LONG, TEXT, declare
+from tricktally.sources import files
 from tricktally.sources.scratch import checkpoint
 from tricktally.sources.stored import StoredTable
 
@@ -30,7 +31,8 @@ class RatingLedger:
 
     def __init__(self, spark: SparkSession, path: str, saved: DataFrame):
         self.table = StoredTable(spark, path, LEDGER, key=["player_id"])
-        self.table.write(0, derive(saved, n_games="0L", split_no="int(NULL)", inserted="false"))
+        if not self.table.steps():
+            self.table.write(0, derive(saved, n_games="0L", split_no="int(NULL)", inserted="false"))
 
     def last_split(self, before: int | None = None) -> int | None:
         """The highest split that has been applied, if any."""
@@ -43,6 +45,27 @@ class RatingLedger:
             played = derive(Replay(games, saved=known).ratings(), split_no=F.lit(last_split))
             self.table.write(step, _on_top_of(known, derive(played, is_first="true")))
 
+
+class SplitLedger(RatingLedger):
+    """A ledger with a step per split, and a ``history`` of all those steps that is only ever appended to.
+
+    A split counts as applied once it is in the history. If the job stopped right then, the ratings catch up from it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, saved: DataFrame):
+        super().__init__(spark, path, saved)
+        self.history = StoredTable(spark, files.join(path, "history"), LEDGER)
+        if (step := self.table.next_step()) in self.history.steps():
+            self.table.write(step, self.history.written(step))
+
+    def pending_splits(self, games: DataFrame) -> list[int]:
+        """The splits of ``games`` that are not applied, ascending. Raises if one of them has been passed over."""
+        applied = _splits_of(self.history.read())
+        pending = sorted(_splits_of(games) - applied)
+        if pending and applied and pending[0] < max(applied):
+            raise ValueError(f"split {pending[0]} arrived after split {max(applied)} was rated; rate into a new output")
+        return pending
+
     def advance_by_splits(self, games: DataFrame, splits: Sequence[int]) -> None:
         """Like ``advance``, with a step for each of the ascending ``splits``. One replay serves them all."""
         known = self.table.read()
@@ -52,10 +75,15 @@ class RatingLedger:
         )
         standings = checkpoint(_on_top_of(known, played))
         for step, split_no in enumerate(splits, start=self.table.next_step()):
-            self.table.write(step, standings.where(F.col("split_no") == split_no))
+            for table in (self.history, self.table):
+                table.write(step, standings.where(F.col("split_no") == split_no))
             log.info("applied split %d", split_no)
 
 
+def _splits_of(rows: DataFrame) -> set[int]:
+    return {row.split_no for row in rows.select("split_no").distinct().collect()}
+
+
 def _on_top_of(known: DataFrame, played: DataFrame) -> DataFrame:
     merged = played.join(known.selectExpr("player_id", "n_games AS known_games"), "player_id", "left")
     return derive(merged, n_games="n_games + coalesce(known_games, 0)", inserted="is_first AND known_games IS NULL")

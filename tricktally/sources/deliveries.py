@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,14 +13,20 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tricktally import schemas
 from tricktally.sources import files
+from tricktally.sources.legacy import as_games, with_current_names
 from tricktally.sources.literals import empty, small_table
+from tricktally.sources.stored import StoredTable
 from tricktally.sources.tables import save
 
 log = logging.getLogger(__name__)
 
-# Spark's error conditions for a broken file and for a missing required value. Any other failure, such as a lost
-# cluster, says nothing about the dataset and must not lead to skipping it.
-_DAMAGE = {"FAILED_READ_FILE": "not readable as Parquet game results", "USER_RAISED_EXCEPTION": "lacks required values"}
+# Spark's error conditions for broken or absent files and for a missing required value. Any other failure, such as a
+# lost cluster, says nothing about the dataset and must not lead to skipping it.
+_DAMAGE = {
+    "FAILED_READ_FILE": "not readable as Parquet game results",
+    "UNABLE_TO_INFER_SCHEMA": "holds no data files",
+    "USER_RAISED_EXCEPTION": "lacks required values",
+}
 _SKIPPED = schemas.declare({"path": schemas.TEXT, "reason": schemas.TEXT})
 
 
@@ -28,6 +36,13 @@ class Deliveries:
 
     games: DataFrame
     skipped: dict[str, str]
+    all_skipped: bool = False
+
+    def usable_games(self) -> DataFrame:
+        """``games`` for a job that replaces its output. Raises ``SchemaError`` if every dataset was skipped."""
+        if self.all_skipped:
+            raise schemas.SchemaError(f"no readable game results among {', '.join(self.skipped)}")
+        return self.games
 
     def skipped_table(self) -> DataFrame:
         """``skipped`` as a table of ``path`` and ``reason``."""
@@ -40,48 +55,91 @@ def write_deliveries(games: DataFrame, folder: str) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
-    """Read every dataset directly under ``folder``, or the single file that it names, as ``schemas.GAMES``.
+    """Read the datasets directly under ``folder``, or the one dataset that it is, as ``schemas.GAMES``.
 
-    A dataset counts whole or not at all, since half a split would give ratings that look right and are not.
+    A dataset counts whole or not at all, since half a split would give ratings that look right and are not. Datasets
+    of bare outcomes, current or legacy, become splits 1, 2, ... in the order of their names. Raises ``SchemaError``
+    for a readable dataset of something else, and for outcomes beside numbered splits.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"no game results at {folder}")
-    names = files.children(spark, folder)
-    # Folders named split_no=N take their split from the name, which Spark reads only from a set of such folders.
-    named_splits = [files.join(folder, name) for name in names if name.startswith("split_no=")]
-    others = [files.join(folder, name) for name in names if not name.startswith("split_no=")]
-    groups = [
-        (_strict_reader(spark).option("basePath", folder), named_splits),
-        (_strict_reader(spark), [folder] if files.is_file(spark, folder) else others),
-    ]
-    games, skipped = empty(spark, schemas.GAMES), {}
-    for reader, paths in groups:
-        skipped |= _find_damaged(reader, paths)
+    if stored := StoredTable.find(spark, folder):
+        return Deliveries(as_games(stored.read(), 1, folder), {})
+
+    def read_splits(paths: list[str]) -> DataFrame:
+        return _strict_reader(spark).schema(schemas.GAMES).option("basePath", folder).parquet(*paths)
+
+    def read_others(paths: list[str]) -> DataFrame:
+        return reduce(DataFrame.union, (others[path] for path in paths))
+
+    splits, parts = _list_datasets(spark, folder)
+    others, skipped = _open_datasets(spark, parts, beside_splits=bool(splits))
+    readable = []
+    for read, paths in ((read_splits, splits), (read_others, list(others))):
+        skipped |= _find_damaged(read, paths)
         if sound := [path for path in paths if path not in skipped]:
-            games = games.unionByName(reader.parquet(*sound))
+            readable.append(read(sound))
     for path, reason in skipped.items():
         log.warning("skipping %s: %s", path, reason)
-    return Deliveries(games, skipped)
+    games = reduce(DataFrame.unionByName, readable, empty(spark, schemas.GAMES))
+    return Deliveries(games, skipped, all_skipped=bool(skipped) and not readable)
+
+
+def _list_datasets(spark: SparkSession, folder: str) -> tuple[list[str], dict[str, list[str]]]:
+    """The folders named split_no=N, and what each other dataset consists of. Loose part files are one dataset."""
+    splits, parts = [], {folder: [folder]} if files.is_file(spark, folder) else {}
+    for name in files.children(spark, folder):
+        path = files.join(folder, name)
+        if name.startswith("split_no="):
+            splits.append(path)
+        else:
+            is_loose_part = name.startswith("part-") and files.is_file(spark, path)
+            parts.setdefault(folder if is_loose_part else path, []).append(path)
+    return splits, parts
+
+
+def _open_datasets(
+    spark: SparkSession, parts: dict[str, list[str]], beside_splits: bool
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """The datasets whose stored schema can be read, as games, and the reason for each of the others."""
+    opened, skipped, numbered = {}, {}, {True} if beside_splits else set()
+    for place, (path, members) in enumerate(parts.items(), start=1):
+        try:
+            stored = with_current_names(_strict_reader(spark).parquet(*members))
+        except (Py4JJavaError, PySparkException) as error:
+            skipped[path] = _damage(error)
+        else:
+            opened[path] = as_games(stored, place, path)
+            numbered.add("split_no" in stored.columns)
+    if len(numbered) > 1:
+        raise schemas.SchemaError("outcomes without a split_no lie beside numbered splits, so their order is unknown")
+    return opened, skipped
 
 
 def _strict_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that fails on damage whatever the session says, rather than give half a dataset."""
-    return spark.read.schema(schemas.GAMES).option("ignoreCorruptFiles", False)
+    return spark.read.option("ignoreCorruptFiles", False)
 
 
-def _find_damaged(reader: DataFrameReader, paths: list[str]) -> dict[str, str]:
+def _find_damaged(read: Callable[[list[str]], DataFrame], paths: list[str]) -> dict[str, str]:
     """Scan the datasets together, and halve the list only if that fails: sound data is checked in one job."""
     if not paths:
         return {}
     try:
-        schemas.enforce(reader.parquet(*paths), schemas.GAMES).write.format("noop").mode("overwrite").save()
+        schemas.enforce(read(paths), schemas.GAMES).write.format("noop").mode("overwrite").save()
     except (Py4JJavaError, PySparkException) as error:
-        reason = next((reason for condition, reason in _DAMAGE.items() if condition in str(error)), None)
-        if reason is None:
-            raise
+        reason = _damage(error)
     else:
         return {}
     if len(paths) == 1:
         return {paths[0]: reason}
     middle = len(paths) // 2
-    return _find_damaged(reader, paths[:middle]) | _find_damaged(reader, paths[middle:])
+    return _find_damaged(read, paths[:middle]) | _find_damaged(read, paths[middle:])
+
+
+def _damage(error: Exception) -> str:
+    """What an error says is wrong with a dataset. It is raised again if it says nothing of the kind."""
+    for condition, reason in _DAMAGE.items():
+        if condition in str(error):
+            return reason
+    raise error

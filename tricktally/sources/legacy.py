@@ -58,17 +58,27 @@ def unify_turns(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def unify_games(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Datasets of bare outcomes as ``schemas.GAMES``: each is a split, numbered from 1 in the order given."""
-    datasets = (_declared_columns(_read_renamed(spark, path), schemas.OUTCOMES, path) for path in paths)
-    splits = (outcomes.withColumn("split_no", F.lit(number)) for number, outcomes in enumerate(datasets, start=1))
-    return derive(reduce(DataFrame.union, splits), played_at="CAST(NULL AS timestamp_ntz)")
+    datasets = ((_read_renamed(spark, path).drop("split_no"), path) for path in paths)
+    return reduce(DataFrame.union, (as_games(rows, number, path) for number, (rows, path) in enumerate(datasets, 1)))
 
 
-def _read_renamed(spark: SparkSession, path: str) -> DataFrame:
-    stored = read_dataset(spark, path)
+def as_games(dataset: DataFrame, split_no: int, path: str) -> DataFrame:
+    """Games or bare outcomes as ``schemas.GAMES``; the latter get ``split_no`` and no time of play."""
+    defaults = {"split_no": F.lit(split_no), "played_at": F.lit(None).cast(schemas.TIME)}
+    lacking = {name: value for name, value in defaults.items() if name not in dataset.columns}
+    return _declared_columns(dataset.withColumns(lacking), schemas.GAMES, path)
+
+
+def with_current_names(stored: DataFrame) -> DataFrame:
+    """A dataset of any layout with current column names, and with short game ids widened."""
     renamed = stored.toDF(*(ROUND_NAMES.get(name, name.replace("-", "_")) for name in stored.columns))
     return derive(renamed, game_id="bigint(game_id)") if ("game_id", "int") in renamed.dtypes else renamed
 
 
+def _read_renamed(spark: SparkSession, path: str) -> DataFrame:
+    return with_current_names(read_dataset(spark, path))
+
+
 def _declared_columns(df: DataFrame, schema: StructType, path: str) -> DataFrame:
     try:
         schemas.check_columns(df, schema)
