@@ -14,21 +14,23 @@ from tricktally.operators.lookup import lookup
 from tricktally.sources import files
 from tricktally.sources.csv_files import flatten_lists, read_csv, write_csv
 from tricktally.sources.legacy import read_rounds, unify_rounds, unify_turns
-from tricktally.sources.stored import StoredTable
+from tricktally.sources.stored import GAME_RANGE, StoredTable
 from tricktally.sources.tables import read_checked, save
 
 
 def validate_rounds(spark: SparkSession, rounds: str, output: str) -> DataFrame:
-    """Sort the archive into ``output``/clean and ``output``/quarantine; return each round and rule it breaks.
+    """Sort the archive into clean and quarantined rounds; return each round and rule it breaks.
 
-    A missing column, a wrong type or a null in a required column stops the job before either table is touched.
+    One write gives ``output``/rounds the partitions ``verdict=accepted``, which is what other jobs read from it, and
+    ``verdict=quarantined``, whose rows list their ``rules``. A missing column, a wrong type or a null in a required
+    column stops the job before anything is written.
     """
     rows = read_checked(spark, rounds, schemas.ROUNDS)
     schemas.check_required(rows, schemas.ROUNDS)
     faults = save(broken_rules(rows), files.join(output, "faults"))
-    judged = lookup(rows, faults, schemas.ROUND_KEY)
-    save(judged.where("rules IS NULL").drop("rules"), files.join(output, "clean"))
-    save(judged.where("rules IS NOT NULL"), files.join(output, "quarantine"))
+    verdict = F.when(F.isnull("rules"), schemas.ACCEPTED).otherwise(schemas.QUARANTINED)
+    judged = lookup(rows, faults, schemas.ROUND_KEY).withColumn("verdict", verdict)
+    save(judged, files.join(output, "rounds"), partition_by=["verdict"])
     return faults.select(*schemas.ROUND_KEY, F.explode("rules").alias("rule"))
 
 
@@ -61,7 +63,7 @@ def export_csv(spark: SparkSession, rounds: str, output: str) -> DataFrame:
 
 def archive_table(spark: SparkSession, path: str) -> StoredTable:
     """The maintained archive at ``path``: the round columns and the ``run_no`` that each game came from."""
-    return StoredTable(spark, path, schemas.RERUN_ROUNDS, key=["game_id"])
+    return StoredTable(spark, path, schemas.RERUN_ROUNDS, key=["game_id"], part=GAME_RANGE)
 
 
 def merge_reruns(spark: SparkSession, rounds: str, reruns: str, output: str) -> DataFrame:
