@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -12,6 +15,7 @@ from tests.support.tables import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    physical_plan,
     read_rows,
     records,
     write_table,
@@ -23,10 +27,10 @@ from tricktally.plans import archive, games, ingest, ratings, reports
 from tricktally.reference_sql import reference_sql
 from tricktally.reports.queries import full_report, logs_to_report
 from tricktally.schemas import SchemaError
-from tricktally.sources.deliveries import read_deliveries
-from tricktally.sources.legacy import ROUND_NAMES
+from tricktally.sources.deliveries import read_deliveries, write_deliveries
+from tricktally.sources.legacy import ROUND_NAMES, read_rounds
 from tricktally.sources.stored import StoredTable
-from tricktally.sources.tables import load, table_path
+from tricktally.sources.tables import load, save, table_path
 
 SOUND = round_text("B2 / G2 / R2 / S2", "0 B2 *, 2 R2 *")
 DAMAGED = SOUND.replace("Schupfen", "")
@@ -80,16 +84,36 @@ def test_bundles_from_a_folder(spark, tmp_path):
     ] == [("old.txt_1", 0, "bad_head")]
 
 
-def test_validation_sorts_every_row_into_clean_or_quarantine(spark, tmp_path):
-    sound, faulty = round_rows(1), round_rows(2, wish="none")[:3] * 2
-    archive.validate_rounds(
-        spark, write_table(tmp_path / "in.parquet", "rounds", sound + faulty), str(tmp_path / "out")
-    )
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "clean")), sound)
-    rules = ["missing_seat", "odd_wish", "repeated_row"]
-    assert_same_rows(
-        spark.read.parquet(str(tmp_path / "out" / "quarantine")), [{**row, "rules": rules} for row in faulty]
-    )
+def test_validation_sorts_every_row_with_one_join_and_one_write(spark, tmp_path, monkeypatch):
+    def planned_save(df, *arguments, **options):
+        plans.append(physical_plan(df))
+        return save(df, *arguments, **options)
+
+    sound, faulty, plans = round_rows(1), round_rows(2, wish="none")[:3] * 2, []
+    monkeypatch.setattr(archive, "save", planned_save)
+    archive.validate_rounds(spark, write_table(tmp_path / "in.parquet", "rounds", sound + faulty), str(tmp_path))
+    assert_same_rows(read_rounds(spark, str(tmp_path / "rounds")), sound)
+    quarantined = [{**row, "rules": ["missing_seat", "odd_wish", "repeated_row"]} for row in faulty]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rounds" / "verdict=quarantined")), quarantined)
+    assert [(plan.count("in.parquet"), plan.count("Join type")) for plan in plans] == [(1, 0), (1, 1)]
+
+
+def test_both_legacy_layouts_of_rounds_become_one_table(spark, tmp_path):
+    rounds = frame(spark, "rounds", round_rows(7, wish="A") + round_rows(7)[:1])
+    rounds.toDF(*ROUND_NAMES).write.parquet(str(tmp_path / "numbers"))
+    rounds.selectExpr("'dump_8'", "* EXCEPT (game_id)").toDF(*ROUND_NAMES).write.parquet(str(tmp_path / "texts"))
+    unified = archive.migrate_rounds(spark, [str(tmp_path / "numbers"), str(tmp_path / "texts")], str(tmp_path / "new"))
+    assert_same_rows(unified, [{**row, "game_id": name} for row in records(rounds) for name in ("7", "dump_8")])
+
+
+def test_splits_are_combined_and_accounted_for(spark, tmp_path):
+    delivered = [game_row(5, ["ann"], ["bob"])] * 2 + [game_row(n, ["ann"], [], split_no=2) for n in (5, 9)]
+    write_deliveries(frame(spark, "games", delivered), str(tmp_path / "in"))
+    (tmp_path / "in" / "notes").write_text("no data")
+    account = games.combine_splits(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(account.collect()) == [(1, 2, 1, 5, 5, 0, 0), (2, 2, 2, 5, 9, 1, 2)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "games")), delivered)
+    assert spark.read.parquet(str(tmp_path / "out" / "skipped")).first().path.endswith("notes")
 
 
 def test_nulls_and_missing_columns_are_refused_before_anything_is_written(spark, tmp_path):
@@ -169,6 +193,40 @@ def test_publishing_survives_bad_datasets_but_not_missing_counts(spark, tmp_path
     assert "skipping" in caplog.text
 
 
+def test_the_output_of_the_outcome_job_is_counted_and_rated_directly(spark, tmp_path):
+    outcomes, counts, output = (str(tmp_path / name) for name in ("outcomes", "counts", "out"))
+    games.write_outcomes(spark, write_table(tmp_path / "rounds.parquet", "rounds", round_rows(1)), outcomes)
+    games.write_games_played(spark, outcomes, counts)
+    expected = [("ann", 1516, 1), ("bob", 1484, 1), ("cat", 1516, 1), ("dan", 1484, 1)]
+    assert sorted(ratings.publish_ratings(spark, outcomes, counts, output, min_games=1).collect()) == expected
+
+    (tmp_path / "outcomes" / "part-cut.parquet").write_text("cut off")
+    with pytest.raises(SchemaError, match="no readable game results"):
+        ratings.publish_ratings(spark, outcomes, counts, output, min_games=1)
+    assert sorted(spark.read.parquet(output).collect()) == expected
+
+
+def test_outcome_datasets_of_both_layouts_apply_in_the_order_of_their_names(spark, tmp_path, caplog):
+    datasets = {
+        "a": ("`game-id` int", [game_row(9, ["ann"], ["bob"]), game_row(8, ["ann"], None)]),
+        "b": ("game_id long", [game_row(5, ["cat"], ["ann"], split_no=2)]),
+        "c": ("game_id long", [game_row(1, ["bob"], ["ann"], split_no=3)]),
+    }
+    for name, (id_column, rows) in datasets.items():
+        columns = f"{id_column}, winners array<string>, losers array<string>, draw int"
+        spark.createDataFrame([list(row.values())[:4] for row in rows], columns).write.parquet(f"{tmp_path}/in/{name}")
+    (tmp_path / "in" / "b" / "part-cut.parquet").write_text("cut off")
+    saved = [{"player_id": "cat", "elo": 1600.0}]
+    counts = [{"player_id": name, "games_played": 10} for name in ("ann", "bob", "cat")]
+    folder = write_tables(tmp_path, ratings=saved, player_games=counts)
+    published = ratings.rate_outcomes(
+        spark, f"{folder}/in", table_path(folder, "player_games"), f"{folder}/out", table_path(folder, "ratings")
+    )
+    plain, n_games = PlainElo(datasets["a"][1] + datasets["c"][1], saved), {"ann": 3, "bob": 2, "cat": 0}
+    assert_same_rows(published, [{**row, "n_games": n_games[row["player_id"]]} for row in plain.published(counts)])
+    assert f"skipping {folder}/in/b" in caplog.text
+
+
 def test_nothing_is_published_without_any_ratings(spark, empty_dir, tmp_path):
     tables = table_path(empty_dir, "games"), table_path(empty_dir, "player_games")
     assert ratings.publish_ratings(spark, *tables, str(tmp_path / "out")).isEmpty()
@@ -193,6 +251,29 @@ def test_rating_resumes_after_a_stop_without_applying_a_split_twice(spark, odd_d
     assert_same_rows(resume("stopped"), unbroken)
 
 
+def test_a_split_that_arrives_too_late_stops_the_rating(spark, tmp_path):
+    def deliver(*splits: int):
+        for split_no in splits:
+            write_table(tmp_path / "in" / f"{split_no}.parquet", "games", [game_row(1, ["ann"], ["bob"], 0, split_no)])
+        return ratings.resume_ratings(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    assert deliver(1, 3).count() == 4
+    with pytest.raises(ValueError, match="split 2 arrived after split 3"):
+        deliver(2)
+
+
+def test_twenty_splits_keep_their_history_without_the_obsolete_folders(spark, tmp_path):
+    delivered = [game_row(n, ["ann"], [f"new{n}"], split_no=n) for n in range(20)]
+    paths = write_table(tmp_path / "games.parquet", "games", delivered), str(tmp_path / "out")
+    history = records(ratings.resume_ratings(spark, *paths))
+    tables = (StoredTable.find(spark, path) for path in (paths[1], f"{paths[1]}/history"))
+    obsolete = [folder for table in tables for folder in table.obsolete()]
+    for folder in obsolete:
+        shutil.rmtree(folder)
+    assert (len(history), len(obsolete)) == (40, 30)
+    assert_same_rows(ratings.resume_ratings(spark, *paths), history)
+
+
 def test_rating_does_not_go_past_an_unreadable_split(spark, tmp_path):
     write_table(tmp_path / "games" / "later.parquet", "games", [game_row(1, ["ann"], ["bob"], split_no=2)])
     (tmp_path / "games" / "earlier.parquet").write_text("cut off")
@@ -250,6 +331,12 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
         cli.main(["full-report", "--rounds", saved, "--ratings", saved])
 
 
+def test_the_preview_shows_the_first_rows_of_the_whole_result(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, games=[game_row(n, [f"player{n:03d}"], None) for n in range(300)])
+    cli.main(["query", "games_played", "--data", folder, "--show", "2"])
+    assert re.findall(r"player\d+", capsys.readouterr().out) == ["player000", "player001"]
+
+
 def test_the_command_line_does_not_overwrite_an_input(spark, tmp_path, capsys):
     write_table(tmp_path / "rounds" / "part.parquet", "rounds", round_rows())
     with pytest.raises(SystemExit):

@@ -58,10 +58,14 @@ JOBS = {
     "combine-splits": games.combine_splits,
     "refresh-outcomes": games.refresh_outcomes,
     "publish-ratings": ratings.publish_ratings,
+    "rate-outcomes": ratings.rate_outcomes,
     "rate-archive": ratings.rate_archive,
     "resume-ratings": ratings.resume_ratings,
     "full-report": reports.full_report,
     "special-cards-report": reports.special_cards_report,
+    "top-cards-report": reports.top_cards_report,
+    "given-ranks-report": reports.given_ranks_report,
+    "study-archive": reports.study_archive,
     "logs-to-report": reports.logs_to_report,
     "keep-rounds": log_streams.keep_rounds,
     "keep-turns": log_streams.keep_turns,
@@ -112,8 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save_at:
         rows = save(rows, save_at)
     if rows_to_show:
-        # Sorting after the limit puts a report in order without sorting a large table.
-        rows.limit(rows_to_show + 1).orderBy(*rows.columns).show(rows_to_show, truncate=40)
+        rows.orderBy(*rows.columns).show(rows_to_show, truncate=40)
 
 
 def _inputs_written_to(options: dict) -> set[str]:

@@ -13,7 +13,7 @@ from tricktally.ingest.cutting import rounds_of_logs
 from tricktally.ingest.rounds import parse_rounds
 from tricktally.ingest.verdicts import Ingested, storable
 from tricktally.rating.elo import continued_ratings, established
-from tricktally.reports import hand_quality, special_cards
+from tricktally.reports import cards, exchange, hand_quality, special_cards, study
 from tricktally.sources import files
 from tricktally.sources.legacy import read_rounds
 from tricktally.sources.logs import read_logs
@@ -33,6 +33,30 @@ def special_cards_report(spark: SparkSession, rounds: str, ratings: str, whole_r
     return special_cards.special_cards_report(read_rounds(spark, rounds), stored_ratings, whole_round)
 
 
+def top_cards_report(spark: SparkSession, rounds: str) -> DataFrame:
+    """The most frequent cards in hands that went out first, for a stored round archive."""
+    return cards.top_cards_report(read_rounds(spark, rounds))
+
+
+def given_ranks_report(spark: SparkSession, rounds: str) -> DataFrame:
+    """How often each rank is given in each direction, for a stored round archive."""
+    return exchange.pass_rank_freq(read_rounds(spark, rounds))
+
+
+def study_archive(spark: SparkSession, rounds: str, ratings: str, output: str) -> DataFrame:
+    """Write and print the rates, the top cards and the given ranks of a round archive; return them as one table.
+
+    Both inputs may have current or legacy column names. The reports replace earlier ones under ``output``.
+    """
+    lines = study.report_lines(
+        save(full_report(spark, rounds, ratings), files.join(output, study.RATES)),
+        save(top_cards_report(spark, rounds), files.join(output, study.TOP_CARDS)),
+        save(given_ranks_report(spark, rounds), files.join(output, study.GIVEN_RANKS)),
+    )
+    print(study.as_text(lines))
+    return lines
+
+
 def logs_to_report(spark: SparkSession, logs: str, counts: str, output: str, saved: str | None = None) -> DataFrame:
     """Raw logs to rounds, games, published ratings and the rate report, each stored under ``output``.
 
