@@ -11,5 +11,8 @@ from importlib import resources
 
 def reference_sql(query: Callable) -> str | None:
     """The text of the ``.sql`` file that lies beside a query function and has its name, if there is one."""
-    statement = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
