@@ -7,6 +7,8 @@ sources are values like any other, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tricktally.llm.exact_dedup import drop_copies
@@ -15,6 +17,7 @@ from tricktally.llm.mixing import cyclic_weights, mix_sources
 from tricktally.llm.pieces import PieceModel
 from tricktally.llm.queries import read_table
 from tricktally.llm.toxicity import fit_chain_from_verdicts
+from tricktally.session import build_session
 from tricktally.sources.scratch import new_folder, spill_files
 from tricktally.sources.tables import save
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = spill(stage(spark, docs, sf_dir))
         docs = save(last_but_one(spark, docs, sf_dir), new_folder(spark, "corpus"))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
