@@ -30,7 +30,6 @@ BUCKET_BYTES = 16 << 20
 
 # The memory that a record takes besides its content.
 _RECORD_BYTES = 200
-_BUCKETS_PER_PARTITION = 8
 _BEST_FIRST = [("chars", "descending"), ("doc_id", "ascending"), ("fingerprint", "ascending"), ("record", "ascending")]
 
 
@@ -59,8 +58,10 @@ def find_copies(docs: DataFrame, ignored: bytes = arrays.WHITESPACE, bucket_byte
     with spill_files(spark, "copies") as spill:
         levels = [spill(numbered.mapInArrow(scan, schema))]
         while size := (pending := levels[-1].where("record = keeper AND NOT settled")).agg(F.sum("size")).first()[0]:
-            buckets = max(math.ceil(2 * size / bucket_bytes), _BUCKETS_PER_PARTITION * shuffle_partitions(spark))
-            dealt = pending.withColumn("bucket", F.expr(f"pmod(xxhash64({len(levels)}, digest), {buckets})"))
+            tasks = shuffle_partitions(spark)
+            buckets = tasks * math.ceil(2 * size / bucket_bytes / tasks)
+            bucket = F.expr(f"int(pmod(xxhash64({len(levels)}, digest), {buckets}))")
+            dealt = pending.withColumn("bucket", bucket).repartitionById(tasks, "bucket")
             levels.append(spill(dealt.groupBy("bucket").applyInArrow(settle, schema)))
 
         verdicts = levels.pop()
