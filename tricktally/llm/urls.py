@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tricktally.functions.expressions import derive, named
 from tricktally.llm.documents import unused_name
 from tricktally.operators.lookup import lookup, lookup_computed
+from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -54,7 +55,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 4, threshol
     one, and without ``://`` host and path are empty.
     """
     url, key = F.coalesce("url", F.lit("")), unused_name(pages)
-    scores = _calibrated(_log_ratios(_examples(pages.select(url.alias("url")).distinct(), rules), order))
+    # A URL becomes a row per character, so its partitions must not be merged for looking small.
+    urls = pages.select(url.alias("url")).distinct().repartition(shuffle_partitions(pages.sparkSession), "url")
+    scores = _calibrated(_log_ratios(_examples(urls, rules), order))
     ruled = _apply_rules(pages, rules).drop("log_ratio", "block_probability")
     scored = lookup(ruled.withColumn(key, url), scores.withColumnRenamed("url", key), key)
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
@@ -71,7 +74,7 @@ def _examples(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         label="verdict",
         held_out=f"pmod(xxhash64(url), {_HELD_OUT_ONE_IN}) = 0",
     )
-    parts = (f"count_if(label = '{verdict}' AND {part})" for verdict in VERDICTS for part in ("held_out", "NOT held_out"))
+    parts = (f"count_if(label = '{verdict}' AND held_out = {part})" for verdict in VERDICTS for part in (True, False))
     examples, found = measured_checkpoint(
         _apply_rules(urls, rules).select("url", *columns), smallest_part=f"least({', '.join(parts)})"
     )
@@ -135,7 +138,7 @@ def _gram_ratios(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _calibrated(scores: DataFrame) -> DataFrame:
-    """Turn log ratios into a ``block_probability``: the posterior of two equally likely, equally wide normal classes."""
+    """Add ``block_probability``: a log ratio's posterior under two equally likely, equally wide normal classes."""
     moments = {
         f"{name}_{verdict}": f"{name}(if(label = '{verdict}' AND calibrates, log_ratio, NULL))"
         for name in ("avg", "var_pop")
