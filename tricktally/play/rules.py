@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tricktally.functions.cards import DECK, DOG, DRAGON, HAND_SIZE, MAHJONG, PHOENIX, card_mask
+from tricktally.functions.cards import DECK, DOG, DRAGON, HAND_SIZE, MAHJONG, card_mask
 from tricktally.functions.expressions import derive, names_where, quoted
 from tricktally.functions.masks import holds_any, mask_of
 from tricktally.ingest.cutting import rounds_of_any_file, with_sections
