@@ -14,7 +14,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import derive
@@ -52,8 +52,8 @@ def top_inner_products(
     (vectors, n_vectors), (queries, n_queries) = _one_per_id(vectors), _one_per_id(queries)
     shards = max(math.ceil(n_vectors / shard_rows), spark.sparkContext.defaultParallelism)
     blocks = max(math.ceil(n_queries / block_rows), 1)
-    vectors = derive(vectors, shard=f"pmod(xxhash64(vec_id), {shards})", block=f"explode(sequence(0L, {blocks - 1}))")
-    queries = derive(queries, shard=f"explode(sequence(0L, {shards - 1}))", block=f"pmod(xxhash64(vec_id), {blocks})")
+    vectors = derive(vectors, shard=_one_of(shards), block=f"explode(sequence(0, {blocks - 1}))")
+    queries = derive(queries, shard=f"explode(sequence(0, {shards - 1}))", block=_one_of(blocks))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         width = pc.max(pc.list_value_length(shard["vector"])).as_py() or 1
@@ -63,9 +63,13 @@ def top_inner_products(
         counts = np.array([len(best) for best, _ in found], np.int64)
         return pa.table({"query_id": np.repeat(query_ids, counts), "vec_id": ids, "score": scores})
 
-    tasks = (side.repartition(shuffle_partitions(spark), "shard", "block") for side in (queries, vectors))
-    by_block, by_shard = (side.groupBy("shard", "block") for side in tasks)
-    winners = by_block.cogroup(by_shard).applyInArrow(search, "query_id long, vec_id long, score long")
+    def dealt(side: DataFrame) -> GroupedData:
+        """Searches are few and long, so they go to the tasks in turn; a hash would leave some tasks idle."""
+        tasks = min(shards * blocks, shuffle_partitions(spark))
+        numbered = derive(side, task=f"int((bigint(block) * {shards} + shard) % {tasks})")
+        return numbered.repartitionById(tasks, "task").groupBy("task", "shard", "block")
+
+    winners = dealt(queries).cogroup(dealt(vectors)).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -105,7 +109,7 @@ class ImpactIndex:
             read, unread = reach, np.zeros(len(query))
             # A vector has one posting per dimension, worth at most the impact of that dimension's next segment.
             np.maximum.at(unread, dimensions[taken:], impacts[taken:])
-            eligible = self._still_possible(eligible, accumulators[eligible], unread.sum() + rounding, query, k)
+            eligible = self._possible(eligible, accumulators[eligible], unread.sum() + rounding, query, k)
             if len(eligible) <= _POSSIBLE_PER_RESULT * k:
                 break
 
@@ -113,7 +117,7 @@ class ImpactIndex:
         best = np.lexsort((ids, -scores))[:k]
         return ids[best], scores[best], int(read.sum())
 
-    def _still_possible(self, rows: np.ndarray, sums: np.ndarray, slack: float, query: np.ndarray, k: int) -> np.ndarray:
+    def _possible(self, rows: np.ndarray, sums: np.ndarray, slack: float, query: np.ndarray, k: int) -> np.ndarray:
         """The rows whose upper bound reaches a score that ``k`` rows are known to have."""
         if len(rows) <= k:
             return rows
@@ -126,6 +130,10 @@ class ImpactIndex:
         return np.clip(self._vectors[rows].astype(object) @ query.astype(object), *_LONG_RANGE).astype(np.int64)
 
 
+def _one_of(count: int) -> str:
+    return f"int(pmod(xxhash64(vec_id), {count}))"
+
+
 def _one_per_id(vectors: DataFrame) -> tuple[DataFrame, int]:
     whole = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     typed = whole.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
