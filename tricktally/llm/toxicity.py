@@ -28,8 +28,7 @@ INSULTS = (
 SAMPLE_ROWS = 20_000
 
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-_WORDS_PER_MODEL = 1_000
-_FEWEST_EXAMPLES = 2
+_LEAST_LIFT = 5
 _WORD_PENALTY, _CHAIN_RIDGE = 0.15, 0.1
 # Each training step hides this share of the words, so that a word which always came with others earns its own weight.
 _DROPOUT = 0.3
@@ -42,45 +41,33 @@ class _Presence:
     rows: np.ndarray
     words: np.ndarray
     n_rows: int
-    n_words: int
 
     @classmethod
-    def of(cls, hashes: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray) -> _Presence:
-        words = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        return cls(rows[words >= 0], words[words >= 0], len(counts), len(vocabulary))
+    def of(cls, texts: pa.ListArray, vocabulary: np.ndarray) -> _Presence:
+        """The matrix for texts that are given as lists of distinct words."""
+        words = pc.index_in(texts.flatten(), pa.array(vocabulary))
+        places = pc.indices_nonzero(words.is_valid()).to_numpy()
+        rows = np.searchsorted(np.cumsum(texts.value_lengths(), dtype=places.dtype), places, "right")
+        return cls(rows, words.drop_null().to_numpy().astype(np.intp), len(texts))
 
-    def only(self, words: np.ndarray) -> _Presence:
-        """The columns of some words, numbered in the given order."""
-        numbers = np.full(self.n_words, -1, np.int32)
-        numbers[words] = np.arange(len(words))
-        found = numbers[self.words]
-        return _Presence(self.rows[found >= 0], found[found >= 0], self.n_rows, len(words))
-
-    def thinned(self, random: np.random.Generator) -> _Presence:
-        """The matrix without a random share of its ones."""
-        kept = random.random(len(self.rows)) >= _DROPOUT
-        return _Presence(self.rows[kept], self.words[kept], self.n_rows, self.n_words)
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The summed weights of each text's words."""
-        return np.bincount(self.rows, weights[self.words], self.n_rows)
-
-    def frequencies(self, among: np.ndarray) -> np.ndarray:
-        """How many of the marked texts contain each word."""
-        return np.bincount(self.words[among[self.rows]], minlength=self.n_words)
+    def times(self, weights: np.ndarray, values: np.ndarray | int = 1) -> np.ndarray:
+        """The summed weights of each text's words, with ``values`` in place of the matrix's ones."""
+        return np.bincount(self.rows, weights.take(self.words) * values, self.n_rows)
 
 
 @dataclass(frozen=True)
 class _Link:
     """The linear model of one category."""
 
+    vocabulary: np.ndarray
     word_weights: np.ndarray
     chain_weights: np.ndarray
     bias: float
 
-    def predict(self, presence: _Presence, earlier: np.ndarray) -> np.ndarray:
-        return sigmoid(presence.times(self.word_weights) + (earlier * self.chain_weights).sum(axis=1) + self.bias)
+    def predict(self, texts: pa.ListArray, earlier: np.ndarray) -> np.ndarray:
+        """The category's probability for each text, given a column of probabilities for each earlier category."""
+        by_words = _Presence.of(texts, self.vocabulary).times(self.word_weights)
+        return sigmoid(by_words + (earlier * self.chain_weights).sum(axis=1) + self.bias)
 
 
 @dataclass(frozen=True)
@@ -88,7 +75,6 @@ class ToxicityChain:
     """A fitted chain. Its last category is the overall verdict."""
 
     categories: tuple[str, ...]
-    vocabulary: np.ndarray
     links: tuple[_Link, ...]
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -107,10 +93,9 @@ class ToxicityChain:
         return self.score(packed, threshold).where("NOT toxic").select("row.*")
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
-        presence = _Presence.of(*_distinct_words(texts), self.vocabulary)
-        chances = np.empty((len(texts), 0))
+        words, chances = _distinct_words(texts), np.empty((len(texts), 0))
         for link in self.links:
-            chances = np.column_stack([chances, link.predict(presence, chances)])
+            chances = np.column_stack([chances, link.predict(words, chances)])
         return chances.T
 
 
@@ -150,67 +135,66 @@ def fit_chain_from_verdicts(
 
 
 def _fit(examples: DataFrame, categories: Sequence[str], folds: int) -> ToxicityChain:
-    described = annotate(examples, _word_lists, ["text"], "words array<int>")
+    described = annotate(examples, lambda texts: [_distinct_words(texts)], ["text"], "words array<int>")
     table = collect_examples(described, *categories, "words")
-    truths = np.array([table[category].to_numpy() != 0 for category in categories])
-    # Copies of a text share a fold, or they would predict each other.
-    fold_of = table["text_hash"].to_numpy() % folds
-    hashes = pc.list_flatten(table["words"]).to_numpy().view(np.uint32)
-    counts = pc.list_value_length(table["words"]).to_numpy()
-    vocabulary = np.unique(hashes[np.repeat(truths.any(axis=0), counts)])
-    presence = _Presence.of(hashes, counts, vocabulary)
+    # Copies of a text count once, or its ordinary words would look telling.
+    table = table.take(np.unique(table["text_hash"], return_index=True)[1])
+    texts, fold_of = table["words"].combine_chunks(), table["text_hash"].to_numpy() % folds
 
     links, earlier = [], np.empty((len(table), 0))
-    for truth in truths:
-        links.append(_fit_link(presence, earlier, truth, among=np.ones(len(table), bool)))
-        if len(links) < len(truths):
+    for truth in (table[category].to_numpy() != 0 for category in categories):
+        links.append(_fit_link(texts, earlier, truth, among=np.ones(len(table), bool)))
+        if len(links) < len(categories):
             unseen = np.empty(len(table))
             for held_out in (fold_of == fold for fold in range(folds)):
-                unseen[held_out] = _fit_link(presence, earlier, truth, ~held_out).predict(presence, earlier)[held_out]
+                unseen[held_out] = _fit_link(texts, earlier, truth, ~held_out).predict(texts, earlier)[held_out]
             earlier = np.column_stack([earlier, unseen])
+    return ToxicityChain(tuple(categories), tuple(links))
 
-    used = np.any([link.word_weights > 0 for link in links], axis=0)
-    pruned = (_Link(link.word_weights[used], link.chain_weights, link.bias) for link in links)
-    return ToxicityChain(tuple(categories), vocabulary[used], tuple(pruned))
 
-
-def _fit_link(presence: _Presence, earlier: np.ndarray, truth: np.ndarray, among: np.ndarray) -> _Link:
+def _fit_link(texts: pa.ListArray, earlier: np.ndarray, truth: np.ndarray, among: np.ndarray) -> _Link:
     """A logistic regression over the marked rows, on the words that they show to be telling."""
-    words = _telling_words(presence, truth & among, ~truth & among)
-    chosen, random = presence.only(words), np.random.default_rng(0)
-    weights, chain_weights = np.zeros(len(words)), np.zeros(earlier.shape[1])
-    bias = np.log([((truth & among).sum() + 0.1) / ((~truth & among).sum() + 1)])
+    vocabulary = _telling_words(texts.filter(truth & among), texts.filter(~truth & among))
+    presence, random = _Presence.of(texts.filter(among), vocabulary), np.random.default_rng(0)
+    earlier, truth = earlier[among], truth[among]
+    weights, chain_weights = np.zeros(len(vocabulary)), np.zeros(earlier.shape[1])
+    bias = np.log([(truth.sum() + 0.1) / ((~truth).sum() + 1)])
 
     def gradients() -> list[np.ndarray]:
-        seen = chosen.thinned(random)
-        errors = (sigmoid(seen.times(weights) + earlier @ chain_weights + bias) - truth) * among
-        by_word = np.bincount(seen.words, errors[seen.rows], len(words))
+        seen = random.random(len(presence.rows)) >= _DROPOUT
+        errors = sigmoid(presence.times(weights, seen) + earlier @ chain_weights + bias) - truth
+        by_word = np.bincount(presence.words, errors.take(presence.rows) * seen, len(vocabulary))
         return [by_word + _WORD_PENALTY, errors @ earlier + _CHAIN_RIDGE * chain_weights, errors.sum(keepdims=True)]
 
     descend([weights, chain_weights, bias], gradients, steps=200, rate=0.4, non_negative=[weights])
-    return _Link(np.bincount(words, weights, presence.n_words), chain_weights, float(bias[0]))
-
-
-def _telling_words(presence: _Presence, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """Of the words that are at least twice as common in positive texts, those least likely to be so by chance."""
-    hits, misses = presence.frequencies(positive), presence.frequencies(negative)
-    words = np.flatnonzero((hits >= _FEWEST_EXAMPLES) & (hits * negative.sum() >= 2 * misses * positive.sum()))
-    expected = (hits + misses)[words] * positive.sum() / (positive | negative).sum()
-    surprise = (hits[words] - expected) / np.sqrt(expected)
-    return words[np.argsort(-surprise, kind="stable")[:_WORDS_PER_MODEL]]
+    return _Link(vocabulary[weights > 0], weights[weights > 0], chain_weights, float(bias[0]))
 
 
-def _word_lists(texts: pa.Array) -> list[pa.Array]:
-    hashes, counts = _distinct_words(texts)
-    return [arrays.lists(hashes.view(np.int32), counts)]
+def _telling_words(positive: pa.ListArray, negative: pa.ListArray) -> np.ndarray:
+    """The words that are several times as common in positive texts, and not by chance.
 
-
-def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's distinct runs of letters and digits, in lower case, and how many each text has."""
+    By Chernoff's bound, chance lets less than one of all the words tried pass. Any more would get small weights, which
+    add up to a false alarm in a long text.
+    """
+    words, hits = np.unique(positive.flatten(), return_counts=True)
+    elsewhere = np.sort(negative.flatten())
+    misses = np.searchsorted(elsewhere, words, "right") - np.searchsorted(elsewhere, words)
+    rate = (hits + misses) / max(len(positive) + len(negative), 1)
+    surprise = sum(
+        count * np.log(np.maximum(count, 1) / (rate * max(len(texts), 1)))
+        for count, texts in ((hits, positive), (misses, negative))
+    )
+    is_typical = hits * len(negative) >= _LEAST_LIFT * misses * len(positive)
+    return words[is_typical & (surprise > np.log1p(len(words)))]
+
+
+def _distinct_words(texts: pa.Array) -> pa.ListArray:
+    """For each text, the hashes of its distinct runs of letters and digits, in lower case."""
     data, offsets = arrays.utf8(pc.utf8_lower(arrays.filled(texts)))
     in_word = _IS_LETTER[data]
     # Characters that start with these bytes are quotes, dashes, spaces and symbols.
     for first_byte, length in ((0xC2, 2), (0xE2, 3)):
         in_word[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = False
     starts, ends, counts = arrays.word_spans(in_word, offsets)
-    return arrays.distinct_per_run(arrays.span_hashes(data, starts, ends), counts)
+    hashes, distinct = arrays.distinct_per_run(arrays.span_hashes(data, starts, ends), counts)
+    return arrays.lists(hashes.view(np.int32), distinct)
