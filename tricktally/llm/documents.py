@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tricktally.functions.expressions import named
 from tricktally.llm.arrays import portions
+from tricktally.sources.scratch import measured_checkpoint
 
 # How much text a task works on at a time. Its working arrays are some dozen times as large.
 PORTION_BYTES = 1 << 19
@@ -55,12 +56,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, seed: int) ->
     Label rows that hold a null are ignored. Of several labels or texts under one id, the greatest counts.
     """
     names = [name for name in labels.columns if name != "doc_id"]
-    known = labels.dropna().groupBy("doc_id").agg(*(F.max(name).alias(name) for name in names))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id")
-    # Thinning first keeps the final choice small however many partitions there are.
+    labels = labels.withColumn("doc_id", F.col("doc_id").cast(docs.select("doc_id").schema[0].dataType)).dropna()
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
-    thinned = known.where(draw < (2 * rows + 100) / max(known.count(), 1))
-    chosen = thinned.orderBy(draw, "doc_id").limit(rows)
+    # Only the lowest draws are shuffled. More are needed only if most labels have no document.
+    share = (2 * rows + 100) / max(labels.count(), 1)
+    while True:
+        known = labels.where(draw < share).groupBy("doc_id").agg(*(F.max(name).alias(name) for name in names))
+        known = known.join(docs.where(draw < share).select("doc_id").distinct(), "doc_id")
+        chosen, found = measured_checkpoint(known.orderBy(draw, "doc_id").limit(rows), rows="count(*)")
+        if found["rows"] == rows or share >= 1:
+            break
+        share *= 8
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", *names).agg(F.coalesce(F.max("text"), F.lit("")).alias("text")).drop("doc_id")
 
