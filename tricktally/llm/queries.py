@@ -15,6 +15,7 @@ from tricktally.llm.quality import fit_quality
 from tricktally.llm.top_k import quantise, top_inner_products
 from tricktally.llm.toxicity import fit_chain_from_verdicts
 from tricktally.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from tricktally.operators.parallelism import spread
 from tricktally.sources.tables import table_path
 
 URL_RULES = (
@@ -32,8 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of each toxicity category, and whether it is toxic."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return fit_chain_from_verdicts(docs, read_table(spark, data_dir, "labels")).score(docs).drop("text")
+    docs = read_table(spark, data_dir, "documents")
+    return fit_chain_from_verdicts(docs, read_table(spark, data_dir, "labels")).score(_on_all_cores(docs)).drop("text")
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, from a model that has not seen the labels of the held-out third."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "good_share")
+    scored = model.score(_on_all_cores(docs))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "good_share")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +57,14 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the same text."""
-    return PieceModel.load().encode(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return PieceModel.load().encode(_on_all_cores(read_table(spark, data_dir, "documents"))).drop("text")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from a network that has not seen the held-out quarter."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     model = fit_languages(docs.where(~held_out))
-    return model.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return model.predict(_on_all_cores(docs)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +90,10 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def _on_all_cores(docs: DataFrame) -> DataFrame:
+    """Ids and texts. A table of too few partitions to keep all cores busy is dealt out; a larger one is left alone."""
+    return spread(docs.select("doc_id", "text"), "doc_id")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
