@@ -27,8 +27,6 @@ from tricktally.llm.documents import annotate
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE, _SPACE_MARK = ord(" "), "▁"
-# Larger than usual, since the more text a batch holds, the more of its words are repeats.
-_PORTION_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -128,7 +126,7 @@ class PieceModel:
             return [pc.if_else(texts.is_valid(), arrays.lists(ids, counts), None), counts, lossless]
 
         inputs = ["text", F.xxhash64(F.lit(seed), *key)]
-        return annotate(docs, encoded, inputs, "piece_ids array<int>, n_pieces long, lossless boolean", _PORTION_BYTES)
+        return annotate(docs, encoded, inputs, "piece_ids array<int>, n_pieces long, lossless boolean")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the ``text`` that ``piece_ids`` spell; null for null.
