@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, odd_documents, prose, table, with_clashes
-from tricktally.llm import queries
+from tricktally.llm import queries, toxicity
 from tricktally.llm.toxicity import fit_chain, fit_chain_from_verdicts
 
 # Made-up stand-ins for offensive words.
@@ -41,12 +41,19 @@ def test_length_neither_hides_nor_makes_toxicity(spark, chain):
     assert [row.doc_id for row in chain.drop_toxic(docs).collect()] == [1]
 
 
-def test_a_later_model_does_not_trust_what_an_earlier_one_only_memorised(spark):
-    # Each word is in just two texts, so no fold sees it twice without holding both.
-    rows = [(n, f"w{n // 2} only{n}") for n in range(400)]
-    labels = [(n, *[int(n // 2 % 4 == 0)] * 3) for n in range(400)]
-    first, last = fit_chain(table(spark, rows), table(spark, labels, LABELS), ["rude", "toxic"]).links
-    assert first.word_weights.max() > 3 and last.chain_weights[0] < 1
+def test_a_later_model_is_fitted_to_predictions_for_rows_that_the_earlier_one_has_not_seen(spark, monkeypatch):
+    def watched(texts, earlier, truth, among, fit=toxicity._fit_link):
+        fits.append((texts, earlier, among, fit(texts, earlier, truth, among)))
+        return fits[-1][-1]
+
+    fits, rows = [], [(n, f"w{n // 10} only{n}") for n in range(400)]
+    monkeypatch.setattr(toxicity, "_fit_link", watched)
+    labels = [(n, *[int(n // 10 % 4 == 0)] * 3) for n in range(400)]
+    fit_chain(table(spark, rows), table(spark, labels, LABELS), ["rude", "toxic"], folds=4)
+    _, *by_fold, (_, passed_on, _, _) = fits
+    assert len(by_fold) == 4 and (sum(~among for _, _, among, _ in by_fold) == 1).all()
+    for texts, earlier, among, link in by_fold:
+        assert (passed_on[~among, 0] == link.predict(texts, earlier)[~among]).all()
 
 
 def test_odd_rows_are_clean_and_keep_their_columns(spark, chain):
