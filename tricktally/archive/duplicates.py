@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tricktally.functions.cards import card_mask
 from tricktally.functions.expressions import derive, named
-from tricktally.functions.masks import set_number
+from tricktally.functions.masks import exact_set, set_number
 from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import complete_rounds
 from tricktally.schemas import ROUND_KEY
@@ -18,14 +18,23 @@ _DEALT = ("gr_cards", "extra_cards")
 def repeated_deals(rounds: DataFrame) -> DataFrame:
     """Each round whose deal first occurred in another game, with that original and whether the players match.
 
-    A deal is four numbers, one per seat's set of cards, and names are 64-bit hashes. Every round is compared with its
-    original only, so a deal that is stored a million times costs a million rows, not their square.
+    The archive is searched with four numbers per deal, and the rounds found are then compared by their real codes and
+    names. Every round is compared with its original only, so a deal that is stored a million times costs a million
+    rows, not their square.
     """
-    hands = derive(rounds, mask=card_mask(*_DEALT))
-    deals = checkpoint(complete_rounds(hands, deal=set_number("mask", *_DEALT), names="xxhash64(player)"))
+    hands = derive(lookup_computed(rounds, _suspects(rounds), ROUND_KEY, "left_semi"), mask=card_mask(*_DEALT))
+    deals = checkpoint(complete_rounds(hands, deal=exact_set("mask", *_DEALT), names="player"))
     ends = named(original="min(struct(game_id, round, names))", last_game="max(game_id)")
     copied = deals.groupBy("deal").agg(*ends).where("last_game != original.game_id").drop("last_game")
     copies = lookup_computed(deals, copied, "deal", "inner").where("game_id != original.game_id")
     return derive(
         copies, first_game_id="original.game_id", first_round="original.round", same_players="names = original.names"
     ).select(*ROUND_KEY, "first_game_id", "first_round", "same_players")
+
+
+def _suspects(rounds: DataFrame) -> DataFrame:
+    """The rounds whose four ``set_number`` values also occur in another game."""
+    hands = derive(rounds, mask=card_mask(*_DEALT))
+    deals = checkpoint(complete_rounds(hands, deal=set_number("mask", *_DEALT)))
+    shared = deals.groupBy("deal").agg(*named(is_shared="min(game_id) != max(game_id)")).where("is_shared")
+    return lookup_computed(deals, shared.select("deal"), "deal", "left_semi").select(*ROUND_KEY)

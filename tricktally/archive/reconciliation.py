@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tricktally.functions.cards import card_mask
 from tricktally.functions.expressions import derive, named
-from tricktally.functions.masks import set_number
+from tricktally.functions.masks import exact_set
 from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.seats import distinct_seats, distinct_turns
 from tricktally.play.tricks import GOES_OUT
@@ -21,13 +21,13 @@ def reconcile_turns_rounds(turns: DataFrame, rounds: DataFrame) -> DataFrame:
     """
     masked = derive(turns, mask=card_mask("cards"))
     played = (
-        distinct_turns(masked, "seat", hand=set_number("mask", "cards"), goes_out=GOES_OUT)
+        distinct_turns(masked, "seat", hand=exact_set("mask", "cards"), goes_out=GOES_OUT)
         .groupBy(*SEAT_KEY)
         .agg(*named(turns="count(*)", first_hand="min_by(hand, turn)", out_turn="min(if(goes_out, turn, NULL))"))
     )
     with_turns = lookup_computed(rounds, turns.select("game_id").distinct(), "game_id", "left_semi")
     with_turns = derive(with_turns, mask=card_mask("start_cards"))
-    archived = distinct_seats(with_turns, "out_pos", start_hand=set_number("mask", "start_cards"))
+    archived = distinct_seats(with_turns, "out_pos", start_hand=exact_set("mask", "start_cards"))
     compared = played.join(archived, SEAT_KEY, "full").groupBy(*ROUND_KEY)
     return compared.agg(
         *named(

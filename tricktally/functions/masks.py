@@ -30,6 +30,13 @@ def set_number(mask: str, *lists: str) -> str:
                   {mask}, xxhash64(to_json(sort_array(array_distinct({codes})))) | shiftleft(1L, 63))"""
 
 
+def exact_set(mask: str, *lists: str) -> str:
+    """A value that is equal only for equal sets of codes: the lists' mask, and their codes outside the deck, sorted."""
+    codes = f"concat({', '.join(lists)})"
+    foreign = f"sort_array(array_except({codes}, array({quoted(DECK)})))"
+    return f"named_struct('mask', {mask}, 'foreign', if(bit_count({mask}) = size({codes}), array(), {foreign}))"
+
+
 def count_in_mask(mask: str, cards: Iterable[str]) -> str:
     """How many of ``cards`` a mask holds."""
     return f"bit_count({mask} & {mask_of(cards)}L)"
