@@ -2,10 +2,12 @@
 
 1. Every text is signed, and identical texts become one node.
 2. The prefix that must match is shortened until the target recall is reached on this corpus.
-3. Each subtree below such a prefix is cut into blocks, and every two blocks form a *tile*. A crowded subtree thus
-   becomes many tasks of bounded size, and nothing is capped.
-4. Tiles are searched on signatures alone, and only texts that have a candidate are fetched.
-5. Candidates are verified on their real shingles. Pairs never leave the task: a tile reports each text's number of
+3. The texts of crowded subtrees are verified against their crowd's centre. Those close to it form a *core*, whose
+   links are proved and counted in linear time (``crowds``).
+4. Each subtree is cut into blocks, and every two blocks that are not of one core form a *tile*. What is left of a
+   crowd thus becomes many tasks of bounded size, and nothing is capped.
+5. Tiles are searched on signatures alone, and only texts that have a candidate are fetched.
+6. Candidates are verified on their real shingles. Pairs never leave the task: a tile reports each text's number of
    links and a spanning forest of them, from which the classes follow as connected components.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import derive, named
 from tricktally.llm import arrays
+from tricktally.llm.crowds import find_cores
 from tricktally.llm.documents import annotate, document_key, one_per_key, select_documents
 from tricktally.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
 from tricktally.operators.graph import connected_components
@@ -30,10 +33,13 @@ BLOCK_TEXTS = 256
 
 # A text with more shingles than this counts as several when blocks are filled.
 _SHINGLES_PER_TEXT = 1_000
-_TILE = ["tree", "prefix", "low", "high"]
+_SUBTREE = ["tree", "prefix"]
+_TILE = [*_SUBTREE, "low", "high"]
 _PAIRS_AT_ONCE = 4_096
 _MATRIX_CELLS = 4 << 20
 
+_Spill = Callable[[DataFrame], DataFrame]
+
 
 def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``class_id``, ``n_links``, ``is_first`` and its ``key``.
@@ -51,9 +57,11 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
         nodes = spill(derive(distinct, node="monotonically_increasing_id()"))
 
         depth = forest.search_depth(dict(nodes.groupBy("probe_depth").count().collect()))
-        candidates = _with_candidates(_tiles(nodes, depth, block_texts, spill), forest)
+        members = spill(_sharing_subtrees(nodes, depth, spill))
+        cores = spill(find_cores(members.where(F.col("texts") > block_texts), nodes, keyed, forest))
+        candidates = _with_candidates(_tiles(members, cores, nodes, block_texts, spill), forest)
         texts = one_per_key(keyed, candidates, text="first(text)")
-        linked = spill(_verify(candidates.join(texts, "key"), forest))
+        linked = spill(_verify(candidates.join(texts, "key"), forest)).union(cores.select("key", "root", "links"))
 
         components = connected_components(linked.selectExpr("key AS src", "root AS dst"))
         classes = (
@@ -71,21 +79,41 @@ def drop_near_copies(docs: DataFrame, forest: Forest = Forest(), block_texts: in
     return select_documents(docs, derive(firsts, copies="1"), document_key())
 
 
-def _tiles(nodes: DataFrame, depth: int, block_texts: int, spill: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each text that shares a subtree, once for every tile (``low``, ``high``) that its ``block`` is part of."""
-    leaves = nodes.selectExpr("node", "shingles", "posexplode(paths) AS (tree, path)")
-    leaves = derive(leaves, prefix=f"shiftright(path, {DIGIT_BITS * (DEPTH - depth)})")
-    load = f"sum(greatest(shingles, {_SHINGLES_PER_TEXT}))"
-    subtrees = leaves.groupBy("tree", "prefix").agg(
-        *named(texts="count(*)", blocks=f"int(least(count(*), ceil({load} / {block_texts * _SHINGLES_PER_TEXT})))")
-    )
+def _sharing_subtrees(nodes: DataFrame, depth: int, spill: _Spill) -> DataFrame:
+    """Each ``node`` once for every subtree in which it is not alone, with the number of ``texts`` there."""
+    leaves = nodes.selectExpr("node", "posexplode(paths) AS (tree, path)")
+    leaves = derive(leaves, prefix=f"shiftright(path, {DIGIT_BITS * (DEPTH - depth)})").drop("path")
     # Joined as a stored table, so that Spark is free to split the partition of a crowded subtree.
-    crowded = spill(subtrees.where("texts > 1").drop("texts"))
-    members = leaves.select("tree", "prefix", "node").join(crowded, ["tree", "prefix"])
-    members = derive(members.join(nodes, "node"), block="int(pmod(xxhash64(key), blocks))")
-    paired = derive(members, other="explode(sequence(0, blocks - 1))")
+    shared = spill(leaves.groupBy(*_SUBTREE).agg(*named(texts="count(*)")).where("texts > 1"))
+    return leaves.join(shared, _SUBTREE)
+
+
+def _tiles(members: DataFrame, cores: DataFrame, nodes: DataFrame, block_texts: int, spill: _Spill) -> DataFrame:
+    """Each member of a subtree, once for every tile (``low``, ``high``) that its ``block`` is part of.
+
+    The subtree's largest core fills the last blocks, which meet only the ``loose`` blocks before them.
+    """
+    nodes = derive(nodes.join(cores.select("node", "core"), "node", "left"), core="coalesce(core, node)")
+    capacity = block_texts * _SHINGLES_PER_TEXT
+    load = f"sum(least(greatest(shingles, {_SHINGLES_PER_TEXT}), {capacity}))"
+    parts = members.join(nodes, "node").groupBy(*_SUBTREE, "core").agg(*named(texts="count(*)", load=load))
+    subtrees = parts.groupBy(*_SUBTREE).agg(
+        *named(load="sum(load)", largest="max(if(texts > 1, struct(load, core), NULL))")
+    )
+    layouts = derive(
+        subtrees,
+        largest_core="largest.core",
+        loose=f"int(ceil((load - coalesce(largest.load, 0)) / {capacity}))",
+        proved=f"int(ceil(coalesce(largest.load, 0) / {capacity}))",
+    )
+    placed = derive(
+        members.join(spill(layouts.where("loose > 0").drop("load", "largest")), _SUBTREE).join(nodes, "node"),
+        block="int(if(core = largest_core, loose + pmod(xxhash64(key), proved), pmod(xxhash64(key), loose)))",
+        partners="if(core = largest_core, loose, loose + proved)",
+    )
+    paired = derive(placed, other="explode(sequence(0, partners - 1))")
     tiled = derive(paired, low="least(block, other)", high="greatest(block, other)")
-    return tiled.select(*_TILE, "block", "paths", "key", "copies")
+    return tiled.select(*_TILE, "block", "core", "paths", "key", "copies")
 
 
 def _by_tile(members: DataFrame, order: str) -> DataFrame:
@@ -139,8 +167,8 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 
 def _candidate_pairs(batch: pa.RecordBatch, sizes: np.ndarray, forest: Forest) -> Iterator[np.ndarray]:
-    """The row numbers of the candidates within each tile, a bounded number of pairs at a time, as two rows."""
-    tree, low, high, block = (batch[name].to_numpy() for name in ("tree", "low", "high", "block"))
+    """The row numbers of each tile's candidates that no core has settled, a bounded number at a time, as two rows."""
+    tree, low, high, block, core = (batch[name].to_numpy() for name in ("tree", "low", "high", "block", "core"))
     paths = batch["paths"].flatten().to_numpy().reshape(len(batch), -1)
     rows, offsets = np.arange(len(batch)), arrays.offsets_of(sizes)
     ends = np.repeat(offsets[1:], sizes)
@@ -150,6 +178,7 @@ def _candidate_pairs(batch: pa.RecordBatch, sizes: np.ndarray, forest: Forest) -
     for some in arrays.portions(partners, _PAIRS_AT_ONCE):
         left = np.repeat(rows[some], partners[some])
         right = ends[left] - 1 - arrays.places_in(partners[some])
+        left, right = np.array([left, right])[:, core[left] != core[right]]
         yield np.array([left, right])[:, forest.are_candidates(paths[left], paths[right], tree[left])]
 
 
