@@ -13,16 +13,15 @@ from collections import Counter
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tricktally.functions.expressions import derive, named
+from tricktally.functions.expressions import named
 from tricktally.llm.documents import annotate
 from tricktally.llm.lsh_forest import Forest
 from tricktally.operators.lookup import lookup_computed
 from tricktally.sources.scratch import checkpoint
 
-# A crowd's centre is the shingles that most of this many of its texts have.
+# A crowd's centre is the shingles that most of up to this many of its texts have.
 _WITNESSES = 15
 
 
@@ -71,8 +70,8 @@ def _centres(texts: DataFrame, forest: Forest) -> DataFrame:
     def vote(crowds: pa.ListArray) -> list:
         return [[majority(crowd.values) for crowd in crowds]]
 
-    # Spark applies a limit on the rank before it shuffles, so no task receives a whole crowd.
-    rank = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("key"), "node"))
-    witnesses = derive(texts, rank=rank).where(F.col("rank") <= _WITNESSES)
+    # Each witness is the lowest draw of its own part of the crowd, and is chosen before the shuffle.
+    parts = texts.groupBy("crowd", *named(part=f"pmod(xxhash64(key), {_WITNESSES})"))
+    witnesses = parts.agg(*named(text="min_by(text, xxhash64(key))"))
     gathered = witnesses.groupBy("crowd").agg(*named(witnesses="collect_list(coalesce(text, ''))"))
     return annotate(gathered, vote, ["witnesses"], "centre binary").select("crowd", "centre")
