@@ -59,6 +59,15 @@ def test_a_passage_goes_wherever_it_stands_and_its_surroundings_stay(spark):
         assert set(text.split("\n")) - set(cleaned[n].text.split("\n")) <= set(PASSAGE.split("\n"))
 
 
+@pytest.mark.parametrize("radius, period", [(1, 1), (1, 2), (3, 1), (3, 2), (3, 3)])
+def test_a_text_that_repeats_itself_loses_all_but_a_few_of_the_repeats(spark, radius, period):
+    before, loop, after = prose(3, seed=1), prose(period, seed=2), prose(3, seed=3)
+    text = "\n".join([before, *[loop] * 500, after])
+    left = drop_repeated_chunks(table(spark, [(1, text)]), radius=radius).first().text
+    assert left.startswith(f"{before}\n{loop}") and left.endswith(after)
+    assert left.count("\n") < 25
+
+
 @pytest.mark.parametrize("radius", [1, 3])
 def test_boundaries_resist_shifts_and_keep_their_distance(radius):
     lines = prose(2_000, seed=1).encode().split(b"\n")

@@ -2,7 +2,8 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk ends wherever it is lower than at the lines nearby
 (Bjørner, Blass and Gurevich, 2010). Boundaries depend only on the lines around them, so a passage is cut the same way
-wherever it stands, apart from its edges.
+wherever it stands, apart from its edges. Where the lowest hashes tie, as in a run of equal lines, chunks are as short
+as they may be, so that the run repeats itself and goes too.
 
 Chunks first travel as hashes. Only those whose hash repeats are cut out of their texts and compared byte by byte.
 """
@@ -78,12 +79,11 @@ def chunk_boundaries(lines: list[bytes], window: int, radius: int) -> list[int]:
     for entering, left in zip(hashes, [0] * window + hashes):
         state = (state * _ROLLING_BASE + entering - left * leaving) % _MODULUS
         rolled.append(state)
-    lowest = (
-        line + 1
-        for line in range(radius, len(lines) - radius - 1)
-        if rolled[line] < min(rolled[line - radius : line] + rolled[line + 1 : line + radius + 1])
-    )
-    return [0, *lowest, len(lines)]
+    cuts = [0]
+    for line in range(radius, len(lines) - radius - 1):
+        if line >= cuts[-1] + radius and rolled[line] == min(rolled[line - radius : line + radius + 1]):
+            cuts.append(line + 1)
+    return [*cuts, len(lines)]
 
 
 def _removable_chunks(text: bytes, window: int, radius: int) -> Iterator[dict]:
