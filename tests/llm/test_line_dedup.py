@@ -45,6 +45,12 @@ def test_odd_rows(spark, rows):
     assert_same_rows(drop_repeated_chunks(with_clashes(table(spark, rows))), by_one_pass(rows))
 
 
+def test_a_text_of_many_megabytes_is_cut_in_very_many_places(spark):
+    lines = [f"line {n} of a very long table of figures" for n in range(100_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(line if n % 10 else f"new {n}" for n, line in enumerate(lines)))]
+    assert_same_rows(drop_repeated_chunks(table(spark, rows)), by_one_pass(rows))
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_chunk_hash", lambda chunk: len(chunk) % 3)
     assert_same_rows(drop_repeated_chunks(table(spark, REPEATS[:-1])), by_one_pass(REPEATS[:-1]))

@@ -65,7 +65,7 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> D
     return derive(texts, size="length(bytes)").join(cuts, "key", "left").select(
         *named(
             doc_id="key.id",
-            text=f"if(cuts IS NULL, string(bytes), {_REMAINDER})",
+            text=f"if(cuts IS NULL, string(bytes), {_reading_bytes_once(_REMAINDER)})",
             removed_chunks="coalesce(n, 0)",
             removed_lines="coalesce(lines, 0)",
         )
@@ -99,10 +99,15 @@ def _chunk_hash(chunk: bytes) -> int:
     return xxhash.xxh3_64_intdigest(chunk) >> 1
 
 
+def _reading_bytes_once(expression: str) -> str:
+    """Bind ``bytes`` to a variable. Each use of the column copies the whole text, which is quadratic for a long one."""
+    return f"transform(array(bytes), bytes -> {expression})[0]"
+
+
 def _later_occurrences(suspects: DataFrame) -> DataFrame:
     """The chunks that have the same bytes as an earlier one."""
     content = "substring(bytes, c.start + 1, c.stop - c.start)"
     cut_out = f"c -> struct(c.start, c.stop, c.lines, c.hash, {content} AS content)"
-    chunks = suspects.selectExpr("key", f"inline(transform(chunks, {cut_out}))")
+    chunks = suspects.select("key", F.inline(F.expr(_reading_bytes_once(f"transform(chunks, {cut_out})"))))
     firsts = chunks.groupBy("content").agg(*named(hash="min(hash)", first="min(struct(key, start))"))
     return chunks.join(firsts, ["hash", "content"]).where("struct(key, start) != first")
