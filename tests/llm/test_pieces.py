@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import os
+import random
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -75,6 +79,25 @@ def test_every_character_and_marker_survives_the_round_trip(spark, model):
     assert [row.text for row in decoded.collect()] == texts
 
 
+def unspaced_texts(length: int) -> list[str]:
+    draw = random.Random(0)
+    ideographs = "".join(chr(0x4E00 + draw.randrange(3_000)) for _ in range(length))
+    return [ideographs, base64.b64encode(draw.randbytes(length)).decode()]
+
+
+def test_cutting_the_lattice_into_words_changes_no_draw(spark, model):
+    docs = table(spark, list(enumerate([prose(5, seed=1), "a  b,\n\n    (größe) ====", *unspaced_texts(200)])))
+    uncut = replace(model, apart=np.zeros_like(model.apart))
+    assert model.encode(docs).collect() == uncut.encode(docs).collect()
+
+
+def test_very_long_texts_without_spaces_fall_into_short_words(spark, model):
+    texts = unspaced_texts(500_000)
+    for data in (np.frombuffer(text.encode(), np.uint8).astype(int) for text in texts):
+        assert np.diff(np.flatnonzero(model.apart[256 * data[:-1] + data[1:]])).max() < 100
+    assert model.encode(table(spark, list(enumerate(texts)))).where("lossless").count() == len(texts)
+
+
 def test_ids_that_spell_nothing(spark, model, library):
     ids = [library.bos_id(), *library.encode("so"), None, -5, 10**6, library.piece_to_id("<0xFF>")]
     assert model.decode(table(spark, [(ids,)], "piece_ids array<int>")).first().text == "so\ufffd"

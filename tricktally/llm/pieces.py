@@ -4,8 +4,9 @@ All ways to spell a text in the vocabulary form a lattice. Forward filtering sum
 each position, and backward sampling walks from the end, drawing each piece in proportion to the paths through it.
 That draws a whole segmentation exactly in proportion to its probability to the power ``alpha``.
 
-No piece reaches from one word into the next, so the lattice is filtered once per distinct word of a batch, and all
-occurrences are then sampled side by side. Each draw is a hash of the row's key and the position in its text.
+Every path passes between two bytes that no piece has side by side. Such places cut a text into independent *words*,
+also in scripts without spaces. The lattice is filtered once per distinct word of a batch, and all occurrences are then
+sampled side by side. Each draw is a hash of the row's key and the position in its text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from tricktally.llm.documents import annotate
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SPACE, _SPACE_MARK = ord(" "), "▁"
+_SPACE_MARK = "▁"
 
 
 @dataclass(frozen=True)
@@ -79,11 +81,12 @@ class _Trie:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A SentencePiece vocabulary with byte fallback. Its arrays are indexed by piece id."""
+    """A SentencePiece vocabulary with byte fallback. ``apart[256 * a + b]`` says that no piece has byte b after a."""
 
     spellings: pa.LargeBinaryArray
     log_probabilities: np.ndarray
     byte_ids: np.ndarray
+    apart: np.ndarray
     trie: _Trie
 
     @classmethod
@@ -110,7 +113,9 @@ class PieceModel:
             weights = 1 / np.arange(1, len(ids) + 1)
             scores = np.log(weights / weights.sum())
         spellings = pa.array([spelled.get(piece, b"") for piece in ids], pa.large_binary())
-        return cls(spellings, scores, np.array(byte_ids, np.int32), _Trie.of(ordinary))
+        apart = np.ones(256 * 256, bool)
+        apart[[256 * a + b for spelling in ordinary for a, b in pairwise(spelling)]] = False
+        return cls(spellings, scores, np.array(byte_ids, np.int32), apart, _Trie.of(ordinary))
 
     def encode(self, docs: DataFrame, alpha: float = 0.5, seed: int = 0, key: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Add a sampled segmentation ``piece_ids``, its length ``n_pieces``, and ``lossless``: whether it decodes back.
@@ -150,8 +155,7 @@ class PieceModel:
     def _sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
         """The drawn pieces of all texts end to end, and how many each text has."""
         data, offsets = arrays.utf8(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
-        # A word is a run of spaces and all that follows up to the next space.
-        opens_word = np.append((data == _SPACE) & (np.roll(data, 1) != _SPACE), True)
+        opens_word = np.append(self.apart.take(np.roll(data, 1).astype(np.uint16) << 8 | data), True)
         opens_word[offsets] = True
         cuts = np.flatnonzero(opens_word)
         words = arrays.binaries(data, cuts).dictionary_encode()
