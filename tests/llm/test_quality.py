@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import odd_documents, prose, table, with_clashes, words
-from tricktally.llm import queries
+from tricktally.llm import quality, queries
 from tricktally.llm.quality import fit_quality, line_marginals
 
 
@@ -67,3 +67,25 @@ def test_held_out_accuracy(spark, sample_dir):
     scored = queries.quality(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
     by_label = scored.where("held_out").groupBy("quality").avg("predicted")
     assert dict(by_label.collect()) == pytest.approx({0: 0, 1: 1}, abs=0.1)
+
+
+@pytest.mark.parametrize("stickiness", [0.5, 30.0], ids=["forgetful", "never_forgetting"])
+def test_the_stretches_of_long_chains_give_the_marginals_of_one_pass(stickiness):
+    def one_pass(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        beliefs = [np.array([1, np.exp(scores[0])])]
+        for score in scores[1:]:
+            beliefs.append(beliefs[-1] / beliefs[-1].sum() @ steps * [1, np.exp(score)])
+        return np.diff(np.log(beliefs))[:, 0]
+
+    counts, transitions = np.array([1_500, 1, 256, 257]), np.array([[stickiness, -0.3], [0.2, stickiness]])
+    emissions, steps = np.random.default_rng(0).normal(0, 0.2, counts.sum()), np.exp(transitions)
+    chains = np.split(emissions, counts.cumsum()[:-1])
+    odds = np.concatenate([one_pass(own, steps) + one_pass(own[::-1], steps.T)[::-1] - own for own in chains])
+    assert line_marginals(emissions, transitions, counts) == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-10)
+
+
+def test_scoring_weighs_the_same_features_as_training():
+    generator, counts = np.random.default_rng(0), np.array([1, 4, 2, 1])
+    features, weights = generator.normal(size=(8, 5)), generator.normal(size=18)
+    expected = quality._in_context(features, counts) @ weights
+    assert quality._emissions(features, weights, counts) == pytest.approx(expected)

@@ -4,7 +4,8 @@ Each line is good or bad. The field scores a line by its own shape and that of t
 scores each two neighbouring labels. Forward-backward gives every line's chance of being good; their mean, weighted
 by the lines' lengths and then calibrated, is the quality of the document.
 
-With two labels every message is one number, the log-odds of good, so many chains advance together as arrays.
+With two labels every message is one number, the log-odds of good, so many chains advance together as arrays, and so do
+the stretches of a very long one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ _SHORT_WORD = 3
 # Training cuts longer documents into chains of this many lines, which keeps its steps short. Scoring never does.
 _TRAINING_CHAIN = 64
 _RIDGE = 1.0
+# Messages start out every so many lines, and two of them count as equal if they differ by no more than rounding.
+_STRETCH_LINES, _ROUNDING = 256, 1e-12
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class QualityModel:
 
     def _score(self, texts: pa.Array) -> list:
         features, lengths, counts = _describe_lines(texts)
-        emissions = (_in_context((features - self.centre) / self.scale, counts) * self.weights).sum(axis=1)
+        emissions = _emissions((features - self.centre) / self.scale, self.weights, counts)
         marginals = line_marginals(emissions, self.transitions, counts)
         shares, has_text = _weighted_means(marginals, lengths, counts)
         scores = sigmoid(self.calibration[0] * shares + self.calibration[1]) * has_text
@@ -92,17 +95,24 @@ def line_marginals(emissions: np.ndarray, transitions: np.ndarray, counts: np.nd
 
 def _messages(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log-odds of good for each line from the lines up to it, and from the lines after it."""
+    from_behind = _forward(emissions[::-1], transitions.T, counts[::-1])[::-1]
+    return _forward(emissions, transitions, counts), from_behind - emissions
 
-    def passed_on(odds: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        return np.logaddexp(scores[0, 1], odds + scores[1, 1]) - np.logaddexp(scores[0, 0], odds + scores[1, 0])
 
-    forward, backward = emissions.copy(), np.zeros(len(emissions))
-    followers = list(arrays.by_place(counts))[1:]
-    for lines in followers:
-        forward[lines] += passed_on(forward[lines - 1], transitions)
-    for lines in reversed(followers):
-        backward[lines - 1] = passed_on(backward[lines] + emissions[lines], transitions.T)
-    return forward, backward
+def _forward(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Pass messages along all stretches at once, each from a guess.
+
+    A stretch's message then runs on into the next and corrects it, until the two agree. Chains forget, so that is soon.
+    """
+    places = arrays.places_in(counts)
+    starts, continues = places % _STRETCH_LINES == 0, np.append(places > 0, False)
+    odds, lines = np.where(starts, emissions, np.inf), np.flatnonzero(starts)
+    while len(lines := lines[continues[lines + 1]] + 1):
+        before = odds[lines - 1]
+        bad, good = (np.logaddexp(after_bad, before + after_good) for after_bad, after_good in transitions.T)
+        guessed, odds[lines] = odds[lines], emissions[lines] + good - bad
+        lines = lines[np.abs(odds[lines] - guessed) > _ROUNDING]
+    return odds
 
 
 def _fit_field(context: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,6 +164,14 @@ def _in_context(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return _with_bias(np.column_stack([features, previous, following, is_first, np.roll(is_first, -1)]))
 
 
+def _emissions(features: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``_in_context`` times the weights, without its matrix, which would be huge for a text of many short lines."""
+    own, for_next, for_previous = ((features * part).sum(axis=1) for part in weights[:-3].reshape(3, -1))
+    is_first, (at_start, at_end, bias) = arrays.places_in(counts) == 0, weights[-3:]
+    from_previous = np.where(is_first, at_start, np.roll(for_next, 1))
+    return own + from_previous + np.roll(np.where(is_first, at_end, for_previous), -1) + bias
+
+
 def _with_bias(features: np.ndarray) -> np.ndarray:
     return np.column_stack([features, np.ones(len(features))])
 
