@@ -47,6 +47,16 @@ def test_a_search_stops_early_when_it_has_its_proof():
     assert postings_read <= vectors.size / 2
 
 
+def test_a_search_among_dense_signed_vectors_leaves_a_third_of_the_postings_unread():
+    vectors = np.floor(128 * np.random.default_rng(0).normal(size=(5_000, 64))).astype(np.int64)
+    index = ImpactIndex(np.arange(5_000), vectors)
+    for own in range(20):
+        found, scores, postings_read = index.search(vectors[own], 10, excluded=own)
+        assert scores.tolist() == sorted(np.delete(vectors @ vectors[own], own), reverse=True)[:10]
+        assert (vectors[found] @ vectors[own] == scores).all()
+        assert postings_read <= vectors.size * 2 / 3
+
+
 def test_odd_rows_in_many_shards_and_blocks(spark):
     sound = [(n, [n % 7 / 4, -(n % 3) / 2]) for n in range(60)] + [(60, []), (61, [-0.0001]), (-62, [1.0, 2.0, 3.0])]
     unsound = [(70, None), (71, [None, 1.0]), (72, [math.nan]), (73, [-math.inf, 1.0]), (None, [9.0, 9.0])]

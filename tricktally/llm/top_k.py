@@ -3,8 +3,9 @@
 The vectors are dealt into shards and the queries into blocks, and one task searches one shard for one block. In a
 shard's index each dimension lists its vectors in *segments* of equal quantised magnitude. A query takes segments in
 descending order of impact, which is that magnitude times its own weight, and adds them to the vectors' accumulators.
-It stops once the bounds on all that is left prove that only a few vectors can still be among the best, and scores
-those exactly. The shards' winners are then merged.
+A vector has one posting per dimension, so the number that it still lacks bounds what it can gain. The search stops once
+these bounds prove that only a few vectors can still be among the best, and scores those exactly. The shards' winners
+are then merged.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tricktally.sources.scratch import measured_checkpoint
 
 _LEVELS = 127
 # The shares of a query's postings after which it tries to prove that it may stop.
-_ATTEMPTS = np.array([0.5, 0.75, 0.9, 1.0])
+_ATTEMPTS = np.array([0.5, 0.65, 0.8, 1.0])
 # A search stops when at most this many vectors per wanted result are still possible.
 _POSSIBLE_PER_RESULT = 16
 _LONG_RANGE = (-(1 << 63) + 1, (1 << 63) - 1)
@@ -84,6 +85,7 @@ class ImpactIndex:
         self._step = math.ceil(self._largest / _LEVELS)
         levels = np.rint(components / self._step).astype(np.int8)
         self._postings = np.argsort(-np.abs(levels), axis=1, kind="stable")
+        self._postings_per_vector = np.count_nonzero(levels, axis=0)
         self._levels = np.take_along_axis(levels, self._postings, axis=1).astype(np.float64)
         sizes = np.array([np.bincount(np.abs(row), minlength=_LEVELS + 1) for row in levels])
         sizes[:, 0] = 0
@@ -101,15 +103,18 @@ class ImpactIndex:
 
         eligible = np.flatnonzero(self._ids != excluded)
         accumulators, read = np.zeros(len(self._ids)), np.zeros(len(query), np.int64)
+        lacking = np.minimum(self._postings_per_vector, np.count_nonzero(query))
         for taken in np.searchsorted(np.cumsum(sizes), _ATTEMPTS * sizes.sum(), "right"):
             reach = np.bincount(dimensions[:taken], sizes[:taken], len(query)).astype(np.int64)
             for dimension in np.flatnonzero(reach > read).tolist():
                 span = dimension, slice(read[dimension], reach[dimension])
                 np.add.at(accumulators, self._postings[span], self._levels[span] * weights[dimension])
+                np.subtract.at(lacking, self._postings[span], 1)
             read, unread = reach, np.zeros(len(query))
-            # A vector has one posting per dimension, worth at most the impact of that dimension's next segment.
+            # An unread posting is worth at most the impact of its dimension's next segment.
             np.maximum.at(unread, dimensions[taken:], impacts[taken:])
-            eligible = self._possible(eligible, accumulators[eligible], unread.sum() + rounding, query, k)
+            gains = np.append(0, np.sort(unread)[::-1].cumsum())
+            eligible = self._possible(eligible, accumulators[eligible], gains[lacking[eligible]] + rounding, query, k)
             if len(eligible) <= _POSSIBLE_PER_RESULT * k:
                 break
 
@@ -117,7 +122,7 @@ class ImpactIndex:
         best = np.lexsort((ids, -scores))[:k]
         return ids[best], scores[best], int(read.sum())
 
-    def _possible(self, rows: np.ndarray, sums: np.ndarray, slack: float, query: np.ndarray, k: int) -> np.ndarray:
+    def _possible(self, rows: np.ndarray, sums: np.ndarray, slack: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
         """The rows whose upper bound reaches a score that ``k`` rows are known to have."""
         if len(rows) <= k:
             return rows
