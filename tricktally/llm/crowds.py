@@ -9,8 +9,10 @@ The proof holds for every centre. A poor one only leaves more texts outside the
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from fractions import Fraction
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +37,7 @@ def find_cores(crowded: DataFrame, nodes: DataFrame, keyed: DataFrame, forest: F
         return nodes.where("false").selectExpr("node", "node AS core", "key", "key AS root", "copies AS links")
 
     def test(texts: pa.Array, centres: pa.Array) -> list:
-        unpacked = ({tuple(line.split()) for line in centre.as_py().split(b"\n")} for centre in centres)
+        unpacked = map(lru_cache(maxsize=4)(_unpack), (centre.as_py() for centre in centres))
         return [[is_in_core(*sets, forest.threshold) for sets in zip(forest.shingles(texts), unpacked)]]
 
     texts = checkpoint(lookup_computed(keyed, _crowds(crowded, nodes), "key", "inner").dropDuplicates(["node"]))
@@ -61,11 +63,11 @@ def _crowds(crowded: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _centres(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each crowd's ``centre``, as one shingle per line."""
+    """Each crowd's packed ``centre``."""
 
     def majority(witnesses: pa.Array) -> bytes:
         votes = Counter(shingle for shingles in forest.shingles(witnesses) for shingle in shingles)
-        return b"\n".join(b" ".join(shingle) for shingle, count in votes.items() if 2 * count > len(witnesses))
+        return _pack({shingle for shingle, count in votes.items() if 2 * count > len(witnesses)})
 
     def vote(crowds: pa.ListArray) -> list:
         return [[majority(crowd.values) for crowd in crowds]]
@@ -75,3 +77,12 @@ def _centres(texts: DataFrame, forest: Forest) -> DataFrame:
     witnesses = parts.agg(*named(text="min_by(text, xxhash64(key))"))
     gathered = witnesses.groupBy("crowd").agg(*named(witnesses="collect_list(coalesce(text, ''))"))
     return annotate(gathered, vote, ["witnesses"], "centre binary").select("crowd", "centre")
+
+
+def _pack(shingles: set[tuple[bytes, ...]]) -> bytes:
+    """One shingle per line, compressed: shingles repeat every word several times, and travel with each text."""
+    return zlib.compress(b"\n".join(sorted(map(b" ".join, shingles))))
+
+
+def _unpack(packed: bytes) -> set[tuple[bytes, ...]]:
+    return {tuple(line.split()) for line in zlib.decompress(packed).split(b"\n")}
