@@ -40,6 +40,8 @@ def find_copies(docs: DataFrame, ignored: bytes = arrays.WHITESPACE, bucket_byte
     texts the one with the most characters is kept, then the one with the smallest id, nulls last. Repeated rows each
     count, and exactly one row of a group is kept. ``text_sha256`` is the digest of what was compared. A task holds
     about ``bucket_bytes`` of text at a time, or two texts if they are longer.
+
+    Texts of any length count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     spark, id_type = docs.sparkSession, docs.select("doc_id").dtypes[0][1]
     schema = f"""record long, doc_id {id_type}, fingerprint long, chars long, digest binary, size long,

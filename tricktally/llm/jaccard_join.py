@@ -47,6 +47,8 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
     Two rows are linked if their similarity reaches the forest's threshold, and ``n_links`` counts the other rows that
     a row is linked to, copies and repeated rows included. A class is all that links connect. It is named after its
     first document, the one with the smallest id, nulls last. Null and blank texts form one class.
+
+    Texts of any length count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     keyed = docs.select(document_key().alias("key"), "text")
     signed = annotate(keyed, forest.sign, ["text"], "paths array<long>, shingles long, probe_depth int")

@@ -47,6 +47,8 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
         Every row is scored by itself, without a shuffle.
+
+        Texts of any length count whole, columns with the added names are replaced, and an empty table stays empty.
         """
         return annotate(docs, self._predict, ["text"], "lang_pred string, score double")
 

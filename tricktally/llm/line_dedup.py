@@ -44,6 +44,8 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> D
     ``window`` lines, and chunks have more than ``radius`` lines, on average ``2 * radius + 1``. A text of one line and
     chunks of only white space are never removed. A null text stays null, and a text that loses all chunks is empty.
     Rows with the same id and text are one document.
+
+    Texts of any length count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
 
     def chunked(texts: pa.Array) -> list:

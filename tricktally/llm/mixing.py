@@ -69,7 +69,7 @@ def mix_sources(
     without a positive weight is left out. No target exceeds ``max_epochs`` times its source's size, and what is cut
     off goes to the other sources by weight. Each source gives its target rounded to a whole word, so its last block
     may be short. Texts without words are never taken, and repeated rows each count. The same ``seed`` gives the same
-    mix.
+    mix. A null text has no words, a long one counts whole, other columns are ignored, and no rows give an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = checkpoint(docs.select(*named(key=document_key("source"), source="source", size=size)))

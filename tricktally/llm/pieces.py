@@ -123,6 +123,7 @@ class PieceModel:
         ``alpha`` 0 makes all segmentations equally likely, and a large one picks the best. The same ``key`` columns,
         text and ``seed`` always give the same pieces, also for null keys and repeated rows. A space is put before the
         text, and nothing is normalised. An empty text has no pieces; a null text has null ``piece_ids``, counted as 0.
+        Texts of any length count whole, columns with the added names are replaced, and an empty table stays empty.
         """
 
         def encoded(texts: pa.Array, seeds: pa.Array) -> list:

@@ -51,6 +51,8 @@ class QualityModel:
 
         Lines end at line feeds and weigh as much as they have visible bytes. ``predicted`` is 1 from a score of 0.5.
         A null, empty or blank text scores 0. Every row is scored by itself, without a shuffle.
+
+        Texts of any length count whole, columns with the added names are replaced, and an empty table stays empty.
         """
         scored = annotate(docs, self._score, ["text"], "line_scores array<double>, good_share double, score double")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

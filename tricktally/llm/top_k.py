@@ -48,6 +48,7 @@ def top_inner_products(
     Both tables have an integer ``vec_id`` and an integer ``vector``. A query never finds the vector with its own id,
     and ties go to the smaller id. Rows with a null id, vector or component take no part, and of rows that share an id
     the greatest vector counts. Missing components of a shorter vector are zeros. Scores saturate at 64 bits.
+    Other columns are ignored whatever their names, and if either table is empty there are no rows.
     """
     spark = vectors.sparkSession
     (vectors, n_vectors), (queries, n_queries) = _one_per_id(vectors), _one_per_id(queries)

@@ -82,6 +82,8 @@ class ToxicityChain:
 
         Every row is scored by itself on its whole text, without a shuffle, so repeated rows agree. A null or empty
         text has no words and gets the probabilities of any text without evidence.
+
+        Texts of any length count whole, columns with the added names are replaced, and an empty table stays empty.
         """
         outputs = ", ".join(f"`p_{category}` double" for category in self.categories)
         scored = annotate(docs, self._probabilities, ["text"], outputs)

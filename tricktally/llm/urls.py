@@ -52,7 +52,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 4, threshol
     The longest rule that fits decides, the first of equally long ones. Without one, a URL is blocked if its
     probability exceeds ``threshold``; if the rules leave either model without examples, that is 0. The models read
     whole URLs in runs of up to ``order`` characters, and count a repeated URL once. A null URL counts as an empty
-    one, and without ``://`` host and path are empty.
+    one, and without ``://`` host and path are empty. Repeated rows each get their verdict, columns with the added
+    names are replaced, and an empty table stays empty.
     """
     url, key = F.coalesce("url", F.lit("")), unused_name(pages)
     # A URL becomes a row per character, so its partitions must not be merged for looking small.
