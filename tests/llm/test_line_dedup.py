@@ -1,4 +1,4 @@
-"""Content-defined chunks of lines, and their removal against a single pass with a set."""
+"""Content-defined chunks and pairs of lines, and their removal against a single pass with sets."""
 
 from __future__ import annotations
 
@@ -21,16 +21,25 @@ REPEATS = [
 ]
 
 
+def repeats(lines: list[bytes], spans, seen: set) -> list[range]:
+    found = []
+    for first, last in spans:
+        span = tuple(lines[first:last])
+        if span in seen and len(span) > 1 and b"".join(span).strip():
+            found.append(range(first, last))
+        seen.add(span)
+    return found
+
+
 def by_one_pass(rows: list[tuple]) -> list[dict]:
-    seen, results = set(), []
+    seen_chunks, seen_pairs, results = set(), set(), []
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        lines, kept, removed = (text or "").encode().split(b"\n"), [], []
-        for first, last in pairwise(chunk_boundaries(lines, window=2, radius=1)):
-            chunk = tuple(lines[first:last])
-            (removed if chunk in seen and len(chunk) > 1 and b"".join(chunk).strip() else kept).append(chunk)
-            seen.add(chunk)
-        left = text and b"\n".join(line for chunk in kept for line in chunk).decode()
-        counts = {"removed_chunks": len(removed), "removed_lines": sum(map(len, removed))}
+        lines = (text or "").encode().split(b"\n")
+        chunks = repeats(lines, pairwise(chunk_boundaries(lines, window=2, radius=1)), seen_chunks)
+        pairs = repeats(lines, ((n, n + 2) for n in range(len(lines) - 1)), seen_pairs)
+        removed = {n for span in chunks + pairs for n in span}
+        left = text and b"\n".join(line for n, line in enumerate(lines) if n not in removed).decode()
+        counts = {"removed_chunks": len(chunks), "removed_lines": len(removed)}
         results.append({"doc_id": doc_id, "text": left, **counts})
     return results
 
@@ -61,10 +70,38 @@ def test_a_passage_goes_wherever_it_stands_and_its_surroundings_stay(spark):
     cleaned = {row.doc_id: row for row in drop_repeated_chunks(table(spark, rows)).collect()}
     assert cleaned[0].text == rows[0][1]
     for n, text in rows[1:]:
-        assert cleaned[n].removed_lines >= 20
+        assert cleaned[n].removed_lines == 30
         assert set(text.split("\n")) - set(cleaned[n].text.split("\n")) <= set(PASSAGE.split("\n"))
 
 
+@pytest.mark.parametrize("length", range(2, 7))
+def test_a_short_passage_goes_whole_in_any_surroundings(spark, length):
+    passage, rows, expected = prose(length, seed=78).splitlines(), [], []
+    for n in range(25):
+        before, after = prose((n + 2) % 5, n).splitlines(), prose((n // 5 + 2) % 5, 100 + n).splitlines()
+        rows.append((n, "\n".join(before + passage + after)))
+        kept = before + after if n else before + passage + after
+        expected.append({"doc_id": n, "text": "\n".join(kept), "removed_lines": length if n else 0})
+    assert_same_rows(drop_repeated_chunks(table(spark, rows)).drop("removed_chunks"), expected)
+
+
+def test_cuts_that_overlap_or_touch_remove_each_line_once(spark):
+    cases = [
+        ("a\nb\nc\nd\né", "a\nb\nc\nd\né", 0),
+        ("p\nb\nc\nd\nq", "p\nq", 3),
+        ("d\né\na\nb", "", 4),
+        ("a\nb\n\nd\né\nr", "\nr", 4),
+        ("s\nc\nt", "s\nc\nt", 0),
+        ("u\nv\nw\nu\nv", "u\nv\nw", 2),
+        ("x\nx\nx", "x", 2),
+        ("y\n \n \nz", "y\n \n \nz", 0),
+        ("z\n \n \ny", "z\n \n \ny", 0),
+    ]
+    docs = table(spark, [(n, text) for n, (text, _, _) in enumerate(cases)])
+    expected = [{"doc_id": n, "text": left, "removed_lines": lines} for n, (_, left, lines) in enumerate(cases)]
+    assert_same_rows(drop_repeated_chunks(docs).drop("removed_chunks"), expected)
+
+
 @pytest.mark.parametrize("radius, period", [(1, 1), (1, 2), (3, 1), (3, 2), (3, 3)])
 def test_a_text_that_repeats_itself_loses_all_but_a_few_of_the_repeats(spark, radius, period):
     before, loop, after = prose(3, seed=1), prose(period, seed=2), prose(3, seed=3)

@@ -1,11 +1,14 @@
-"""Removal of repeated runs of lines, found as content-defined chunks.
+"""Removal of repeated runs of lines, found as content-defined chunks and as pairs of adjacent lines.
 
 A hash rolls over the hashes of a text's lines, and a chunk ends wherever it is lower than at the lines nearby
 (Bjørner, Blass and Gurevich, 2010). Boundaries depend only on the lines around them, so a passage is cut the same way
 wherever it stands, apart from its edges. Where the lowest hashes tie, as in a run of equal lines, chunks are as short
 as they may be, so that the run repeats itself and goes too.
 
-Chunks first travel as hashes. Only those whose hash repeats are cut out of their texts and compared byte by byte.
+Short passages, and the edges of long ones, share no chunk with their earlier copy. So every two adjacent lines are
+compared as well: these pairs cover a repeated passage wherever its chunks end.
+
+Both kinds of span first travel as hashes. Only those whose hash repeats are cut out and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -24,52 +27,66 @@ from tricktally.llm.documents import annotate, document_key, one_per_key
 from tricktally.sources.scratch import checkpoint, spill_files
 
 _ROLLING_BASE, _MODULUS = 0x100000001B3, 1 << 64
-_CHUNKS = "chunks array<struct<start: long, stop: long, lines: long, hash: long>>"
+_SPANS = "spans array<struct<start: long, stop: long, line: long, lines: long, is_chunk: boolean, hash: long>>"
 
-# The stretches of ``bytes`` before, between and after the ``cuts``, without the line feeds that border on a cut.
+# The stretches of ``bytes`` before, between and after the cuts, without the line feeds that border on a cut.
 _REMAINDER = """array_join(
     transform(
         filter(
-            transform(sequence(0, size(cuts)), n -> struct(
-                coalesce(get(cuts, n - 1).stop + 1, 0) AS start, coalesce(get(cuts, n).start - 1, size) AS stop)),
+            transform(sequence(0, size(starts)), n -> struct(
+                coalesce(get(stops, n - 1).stop + 1, 0) AS start, coalesce(get(starts, n).start - 1, size) AS stop)),
             gap -> gap.start <= gap.stop),
         gap -> string(substring(bytes, gap.start + 1, gap.stop - gap.start))),
     '\\n')"""
+# Each cut counts the lines that the one before it has not reached.
+_LINES_CUT = """aggregate(
+    transform(starts, (cut, n) -> stops[n].line - greatest(cut.line, get(stops, n - 1).line)),
+    0L, (total, lines) -> total + lines)"""
 
 
 def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """One row per document: ``doc_id``, its ``text`` without repeated chunks, ``removed_chunks``, ``removed_lines``.
+    """One row per document: ``doc_id``, its ``text`` without repeated passages, ``removed_chunks``, ``removed_lines``.
+
+    A run of two or more lines goes if it also starts earlier in the corpus, by id (nulls last) and then by position.
+    A line that repeats without its neighbours stays, and a chunk or pair of only white space never counts as repeated.
+    ``removed_lines`` counts all lines that go, ``removed_chunks`` only the chunks that equal an earlier chunk.
 
-    Of equal chunks anywhere in the corpus the first stays, by id (nulls last) and then by position. The hash rolls over
-    ``window`` lines, and chunks have more than ``radius`` lines, on average ``2 * radius + 1``. A text of one line and
-    chunks of only white space are never removed. A null text stays null, and a text that loses all chunks is empty.
-    Rows with the same id and text are one document.
+    The hash rolls over ``window`` lines, and chunks have more than ``radius`` lines, on average ``2 * radius + 1``.
+    A null text stays null, and a text that loses all lines is empty. Rows with the same id and text are one document.
 
     Texts of any length count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
 
-    def chunked(texts: pa.Array) -> list:
+    def spans_of(texts: pa.Array) -> list:
         encoded = arrays.filled(texts).cast(pa.large_binary()).to_pylist()
-        return [[list(_removable_chunks(text, window, radius)) for text in encoded]]
+        return [[list(_removable_spans(text, window, radius)) for text in encoded]]
 
     keyed = docs.select(document_key().alias("key"), "text")
     with spill_files(docs.sparkSession, "chunks") as spill:
-        chunks = spill(annotate(keyed, chunked, ["text"], _CHUNKS).select("key", F.inline("chunks")))
-        # Joined as a stored table, so that Spark is free to split the partition of a very frequent chunk.
-        repeated = spill(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-        suspects = chunks.join(repeated, "hash").groupBy("key")
-        suspects = checkpoint(suspects.agg(*named(chunks="collect_set(struct(start, stop, lines, hash))")))
+        spans = spill(annotate(keyed, spans_of, ["text"], _SPANS).select("key", F.inline("spans")))
+        # Joined as a stored table, so that Spark is free to split the partition of a very frequent span.
+        repeated = spill(spans.groupBy("hash").count().where("count > 1").select("hash"))
+        suspects = spans.join(repeated, "hash").groupBy("key")
+        suspects = suspects.agg(*named(spans="collect_set(struct(start, stop, line, lines, is_chunk, hash))"))
+        suspects = checkpoint(suspects)
 
     # Both uses of the texts read the same shuffle.
     texts = one_per_key(keyed, suspects, bytes="first(binary(text))")
     cuts = _later_occurrences(texts.join(suspects, "key")).groupBy("key")
-    cuts = cuts.agg(*named(cuts="sort_array(collect_list(struct(start, stop)))", lines="sum(lines)", n="count(*)"))
+    # Sorting starts and stops separately gives cuts that cover the same lines but never lie within each other.
+    cuts = cuts.agg(
+        *named(
+            starts="sort_array(collect_list(struct(start, line)))",
+            stops="sort_array(collect_list(struct(stop, line + lines AS line)))",
+            chunks="count_if(is_chunk AND struct(key, start) != first_chunk)",
+        )
+    )
     return derive(texts, size="length(bytes)").join(cuts, "key", "left").select(
         *named(
             doc_id="key.id",
-            text=f"if(cuts IS NULL, string(bytes), {_reading_bytes_once(_REMAINDER)})",
-            removed_chunks="coalesce(n, 0)",
-            removed_lines="coalesce(lines, 0)",
+            text=f"if(starts IS NULL, string(bytes), {_reading_bytes_once(_REMAINDER)})",
+            removed_chunks="coalesce(chunks, 0)",
+            removed_lines=f"coalesce({_LINES_CUT}, 0)",
         )
     )
 
@@ -88,13 +105,22 @@ def chunk_boundaries(lines: list[bytes], window: int, radius: int) -> list[int]:
     return [*cuts, len(lines)]
 
 
-def _removable_chunks(text: bytes, window: int, radius: int) -> Iterator[dict]:
+def _removable_spans(text: bytes, window: int, radius: int) -> Iterator[dict]:
+    """The chunks and the pairs of adjacent lines. A chunk of two lines serves as both."""
     lines = text.split(b"\n")
     offsets = [0, *accumulate(len(line) + 1 for line in lines)]
-    for first, last in pairwise(chunk_boundaries(lines, window, radius)):
+    chunks = set(pairwise(chunk_boundaries(lines, window, radius)))
+    for first, last in sorted(chunks.union((line, line + 2) for line in range(len(lines) - 1))):
         start, stop = offsets[first], offsets[last] - 1
-        if last - first > 1 and not (chunk := text[start:stop]).isspace():
-            yield {"start": start, "stop": stop, "lines": last - first, "hash": _chunk_hash(chunk)}
+        if last - first > 1 and not (content := text[start:stop]).isspace():
+            yield {
+                "start": start,
+                "stop": stop,
+                "line": first,
+                "lines": last - first,
+                "is_chunk": (first, last) in chunks,
+                "hash": _chunk_hash(content),
+            }
 
 
 def _chunk_hash(chunk: bytes) -> int:
@@ -107,9 +133,10 @@ def _reading_bytes_once(expression: str) -> str:
 
 
 def _later_occurrences(suspects: DataFrame) -> DataFrame:
-    """The chunks that have the same bytes as an earlier one."""
-    content = "substring(bytes, c.start + 1, c.stop - c.start)"
-    cut_out = f"c -> struct(c.start, c.stop, c.lines, c.hash, {content} AS content)"
-    chunks = suspects.select("key", F.inline(F.expr(_reading_bytes_once(f"transform(chunks, {cut_out})"))))
-    firsts = chunks.groupBy("content").agg(*named(hash="min(hash)", first="min(struct(key, start))"))
-    return chunks.join(firsts, ["hash", "content"]).where("struct(key, start) != first")
+    """The spans that have the same bytes as an earlier one, and as ``first_chunk`` where these first form a chunk."""
+    content = "substring(bytes, s.start + 1, s.stop - s.start)"
+    cut_out = f"s -> struct(s.start, s.stop, s.line, s.lines, s.is_chunk, s.hash, {content} AS content)"
+    spans = suspects.select("key", F.inline(F.expr(_reading_bytes_once(f"transform(spans, {cut_out})"))))
+    places = named(first="min(struct(key, start))", first_chunk="min(if(is_chunk, struct(key, start), NULL))")
+    firsts = spans.groupBy("content").agg(*named(hash="min(hash)"), *places)
+    return spans.join(firsts, ["hash", "content"]).where("struct(key, start) != first")
