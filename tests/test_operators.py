@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, physical_plan, records, settings
+from tricktally.operators.blocks import cut_evenly
 from tricktally.operators.discoveries import with_q_value
 from tricktally.operators.graph import connected_components
 from tricktally.operators.lookup import broadcast_limit, lookup, lookup_computed, measure
@@ -113,3 +114,11 @@ def test_conditional_rates_are_null_without_rows(spark):
             {"name": "negative", "total": 0, "matched": 0, "rate": None},
         ],
     )
+
+
+def test_groups_are_cut_into_equal_blocks_by_rank(spark):
+    rows = spark.range(100).selectExpr("CASE WHEN id < 90 THEN 'hot' WHEN id = 90 THEN 'lone' END AS name", "-id AS at")
+    cut, n_blocks = cut_evenly(rows.repartition(5), ["name"], ["at"], "greatest(n_rows div 30, 2)")
+    expected = [0] * 5 + [1] * 4 + [2] * 30 + [3] * 30 + [4] * 30 + [5]
+    assert ([row.block for row in cut.orderBy("name", "at").collect()], n_blocks) == (expected, 6)
+    assert cut_evenly(rows.limit(0), [], ["at"], "2")[1] == 0

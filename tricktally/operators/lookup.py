@@ -8,7 +8,6 @@ is not enough here, since it stands down when a side is aggregated or the result
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tricktally.operators.parallelism import shuffle_partitions
+from tricktally.settings import bytes_of
 from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
 # A frequent key is cut into pieces of which this many fill an average partition.
@@ -58,20 +58,29 @@ def lookup_computed(facts: DataFrame, table: DataFrame, key: str | Sequence[str]
 
 def sized_checkpoint(table: DataFrame) -> tuple[DataFrame, int]:
     """A checkpoint of the table, and the size of its rows in bytes."""
-    stored, found = measured_checkpoint(table, size=_total_bytes(table))
+    stored, found = measured_checkpoint(table, size=total_bytes(table))
     return stored, found["size"]
 
 
 def measure(table: DataFrame) -> int:
     """The size of the table's rows in bytes, from reading them."""
-    return table.selectExpr(_total_bytes(table)).first()[0]
+    return table.selectExpr(total_bytes(table)).first()[0]
+
+
+def total_bytes(table: DataFrame) -> str:
+    """SQL for the aggregate that gives the size of the table's rows in bytes."""
+    sizes = (
+        f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
+        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+        else "8L"
+        for field in table.schema
+    )
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return bytes_of(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _frequent_keys(facts: DataFrame, key: list[str]) -> DataFrame:
@@ -81,13 +90,3 @@ def _frequent_keys(facts: DataFrame, key: list[str]) -> DataFrame:
     counts, found = measured_checkpoint(counts, total="coalesce(sum(_rows), 1)")
     shares = counts.selectExpr(*key, f"int(ceil(_rows / {found['total']} * {pieces})) AS _pieces")
     return checkpoint(shares.where("_pieces > 1"))
-
-
-def _total_bytes(table: DataFrame) -> str:
-    sizes = (
-        f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
-        else "8L"
-        for field in table.schema
-    )
-    return f"coalesce(sum({' + '.join(sizes)}), 0)"

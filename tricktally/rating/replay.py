@@ -3,26 +3,26 @@
 Each game depends on the earlier games of its players, and the house bot ties nearly all games into one chain. So
 neither groups of players nor waves of independent games give any parallelism. Instead the work is parallel in time:
 
-1. The ordered games are cut into several blocks of bounded size, which stay cached where they are played.
+1. Each league's games are cut by their exact rank into equal blocks of bounded size, cached where they are played.
 2. All blocks are played at once, each from a guess of the ratings with which its players enter it.
 3. A window per player hands each block's leaving rating to the next block as the new guess. Corrections from
    further back are passed along too, shrunk by how much of an error the player's games in between wash out.
-4. Steps 2 and 3 repeat until every block starts where its predecessors ended.
+4. A block is *settled* while the new guess is the one it was played from. It keeps its result, and a *sweep* plays
+   only the others again, until every block starts where its predecessors ended.
 
-That state is the game-by-game result. After n sweeps the first n + 1 blocks are exact, so the loop always ends. But
-Elo forgets, so it usually ends after about thirty sweeps, however many blocks there are. The scheme is the parareal
-method of Lions, Maday and Turinici (2001) with a diagonal linear model as its coarse solver.
+That state is the game-by-game result. Each sweep settles one more block of every league for good, so the loop always
+ends. But Elo forgets, so it usually ends after about thirty sweeps, however many blocks there are. The scheme is the
+parareal method of Lions, Maday and Turinici (2001) with a diagonal linear model as its coarse solver.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -30,11 +30,12 @@ from tricktally import settings
 from tricktally.functions.elo import K_FACTOR, winners_score
 from tricktally.functions.expressions import derive, named
 from tricktally.games.results import ratable
+from tricktally.operators.blocks import cut_evenly
 from tricktally.rating import block
 from tricktally.rating.block import PlayedBlock
 from tricktally.schemas import DOUBLE, LONG, RATINGS, TEXT, declare
 from tricktally.sources.literals import empty
-from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint
+from tricktally.sources.scratch import cached, measured_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -42,19 +43,22 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(block)
 
 DELIVERY_ORDER = ("split_no", "game_id")
-# Rating points by which two blocks may disagree: a few hundred times the rounding error of one update.
-TOLERANCE = 1e-10
+# Rating points by which two blocks may disagree: about a hundred times the rounding error of one update.
+TOLERANCE = 2e-11
 # Corrections are weighted by exp(damping so far); starting afresh at this much damping keeps that finite.
 _DAMPING_SPAN = 500
-# Games that are worth a core of their own, and the fewest blocks for a league of average size.
-_GAMES_PER_CORE, _FEWEST_BLOCKS = 10_000, 3
+# Games that are worth a core of their own, given that a block may cost a sweep, and the fewest blocks of a league.
+_GAMES_PER_CORE, _FEWEST_BLOCKS = 100_000, 2
+# A *stay* is what one player did in one block.
+_STAY = {"player_id": TEXT, "elo_in": DOUBLE, "elo_out": DOUBLE, "peak_elo": DOUBLE, "n_games": LONG, "damping": DOUBLE}
 
 
 class Replay:
     """Elo applied to ``games`` in ``order``, which must be unique but for exact copies. Copies apply each time.
 
     Games without two sides are skipped. Players start from ``saved`` (``player_id``, ``elo``) or else from 1500.
-    Each combination of the ``league`` columns is rated on its own. ``k_factor`` is a number or a column name.
+    Each combination of the ``league`` columns is rated on its own, from its own saved ratings if ``saved`` has such
+    columns. ``k_factor`` is a number or a column name.
     """
 
     def __init__(
@@ -71,54 +75,58 @@ class Replay:
             names="concat(winners, losers)", n_winners="size(winners)", score=winners_score(), k=f"double({k_factor})"
         )
         rows = ratable(games).select(*league, *order, *terms)
-        self.blocks, self.n_blocks = _cut_into_blocks(rows, self._league, self._order)
+        self.blocks, self.n_blocks = cut_evenly(rows, league, order, _blocks_per_league(spark))
         self.sweeps = 0
-        # A *stay* is what one player did in one block; ``entering`` is what the player brought into it.
-        self._entering = self._settle(self._first_guess(empty(spark, RATINGS) if saved is None else saved))
+        self._stays = self._settle(empty(spark, RATINGS) if saved is None else saved)
 
     def ratings(self) -> DataFrame:
         """Per league and player of an applied game: the final ``elo``, ``peak_elo`` and ``n_games``."""
         totals = named(elo="max_by(elo_out, block)", peak_elo="max(peak_elo)", n_games="sum(n_games)")
-        stays = self._stays_in(self._by_block(self.blocks), self._entering)
-        return stays.groupBy(*self._league, "player_id").agg(*totals)
+        return self._stays.groupBy(*self._league, "player_id").agg(*totals)
 
     def history(self) -> DataFrame:
         """Per applied game and player: ``game_no`` from 1, the order columns, ``elo_before`` and ``elo_after``."""
         order = {name: self.blocks.schema[name].dataType for name in self._order}
         columns = {"player_id": TEXT, "game_no": LONG, **order, "elo_before": DOUBLE, "elo_after": DOUBLE}
-        return self._play(self._by_block(self.blocks), self._entering, PlayedBlock.history, columns).drop("block")
+        return self._play(self._by_block(self.blocks), self._stays, PlayedBlock.history, columns).drop("block")
 
     def forecasts(self) -> DataFrame:
         """Per applied game: the winners' ``score``, and what the ratings before the game ``expected``."""
         columns = {"score": DOUBLE, "expected": DOUBLE}
-        return self._play(self._by_block(self.blocks), self._entering, PlayedBlock.forecasts, columns).drop("block")
+        return self._play(self._by_block(self.blocks), self._stays, PlayedBlock.forecasts, columns).drop("block")
 
-    def _settle(self, entering: DataFrame) -> DataFrame:
-        """Sweep until the ratings with which the players enter each block are right."""
-        gap = math.inf
+    def _settle(self, saved: DataFrame) -> DataFrame:
+        """Play all blocks, and then sweep over the unsettled ones until none is left. Returns the stays."""
         with cached(self._by_block(self.blocks).sortWithinPartitions(*self._league, "block", *self._order)) as games:
-            while self.sweeps < self.n_blocks - 1 and gap > TOLERANCE:
-                guess = self._hand_over(self._stays_in(games, entering))
-                entering, found = measured_checkpoint(guess, gap="coalesce(max(abs(gap)), 0)")
-                self.sweeps, gap = self.sweeps + 1, found["gap"]
-                log.info("sweep %d over %d blocks: largest gap %.3g", self.sweeps, self.n_blocks, gap)
-        return entering
+            stays = self._play(games, self._first_guess(games, saved), PlayedBlock.players, _STAY)
+            while True:
+                handed, found = measured_checkpoint(
+                    self._hand_over(stays),
+                    unsettled="collect_set(if(gap != 0 OR elo_guess != elo_handed, block, NULL))",
+                    gap="max(abs(gap))",
+                )
+                # The second condition only ever decides for ratings that are not finite.
+                if not found["unsettled"] or self.sweeps == self.n_blocks - 1:
+                    return handed
+                self.sweeps += 1
+                progress = self.sweeps, len(found["unsettled"]), self.n_blocks, found["gap"]
+                log.info("sweep %d over %d of %d blocks: largest gap %.3g", *progress)
+                unsettled = F.expr(f"block IN ({', '.join(map(str, found['unsettled']))})")
+                guess = derive(handed.where(unsettled), elo_in="elo_guess")
+                played = self._play(games.where(unsettled), guess, PlayedBlock.players, _STAY)
+                stays = played.union(handed.where(~unsettled).select(*played.columns))
 
     def _by_block(self, df: DataFrame) -> DataFrame:
         """One task per block. Hashing would give some tasks several blocks and others none."""
-        return df.repartitionById(self.n_blocks, "block")
+        return df.repartitionById(max(self.n_blocks, 1), "block")
 
-    def _first_guess(self, saved: DataFrame) -> DataFrame:
+    def _first_guess(self, games: DataFrame, saved: DataFrame) -> DataFrame:
         """Every block starts from the saved ratings of its own players. Those without one are left out."""
-        present = self.blocks.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
-        known = present.join(saved.select("player_id", "elo"), "player_id")
+        key = [*(name for name in self._league if name in saved.columns), "player_id"]
+        present = games.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
+        known = present.join(saved.select(*key, "elo"), key)
         return derive(known, elo_in="elo", elo_handed="elo", games_before="0L").drop("elo")
 
-    def _stays_in(self, games: DataFrame, entering: DataFrame) -> DataFrame:
-        ratings = {"elo_in": DOUBLE, "elo_out": DOUBLE, "peak_elo": DOUBLE}
-        columns = {"player_id": TEXT, **ratings, "n_games": LONG, "damping": DOUBLE}
-        return self._play(games, entering, PlayedBlock.players, columns)
-
     def _play(
         self, games: DataFrame, entering: DataFrame, view: Callable[[PlayedBlock], dict], columns: dict[str, DataType]
     ) -> DataFrame:
@@ -139,7 +147,7 @@ class Replay:
         return games.groupBy(*keys).cogroup(self._by_block(players).groupBy(*keys)).applyInArrow(play, schema)
 
     def _hand_over(self, stays: DataFrame) -> DataFrame:
-        """The next guess. A player's window has one row per block, however many games the player has."""
+        """Add the next ``elo_guess``. A player's window has one row per block, however many games the player has."""
         career = Window.partitionBy(*self._league, "player_id").orderBy("block")
         earlier = career.rowsBetween(Window.unboundedPreceding, -1)
         handed = derive(
@@ -150,28 +158,17 @@ class Replay:
         )
         handed = derive(
             handed,
-            gap="elo_handed - elo_in",
+            gap=f"if(abs(elo_handed - elo_in) > {TOLERANCE}, elo_handed - elo_in, 0)",
             span=f"floor(damped / {_DAMPING_SPAN})",
             weight=f"exp(damped % {_DAMPING_SPAN})",
         )
         in_span = Window.partitionBy(*self._league, "player_id", "span").orderBy("block")
         corrections = F.expr("sum(gap * weight)").over(in_span.rowsBetween(Window.unboundedPreceding, -1))
-        guess = derive(handed, elo_in=F.col("elo_handed") + F.coalesce(corrections / F.col("weight"), F.lit(0.0)))
-        return guess.select(*self._league, "block", "player_id", "elo_in", "elo_handed", "games_before", "gap")
-
-
-def _cut_into_blocks(rows: DataFrame, league: list[str], order: list[str]) -> tuple[DataFrame, int]:
-    """Add a ``block`` number that rises along the leagues and their order; also return how many there may be."""
-    # The row id lets the copies of one game spread over several blocks. It and the sampled block limits would
-    # come out differently if they were computed again, so both are fixed by checkpoints.
-    numbered, found = measured_checkpoint(
-        rows.withColumn("_row", F.monotonically_increasing_id()),
-        games="count(*)",
-        leagues=f"approx_count_distinct(xxhash64({', '.join(['0', *league])}))",
-    )
-    spark, leagues = rows.sparkSession, max(found["leagues"], 1)
-    games = found["games"] / leagues
-    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(games / _GAMES_PER_CORE))
-    n_blocks = leagues * max(math.ceil(games / settings.ELO_BLOCK_GAMES.get(spark)), for_cores, _FEWEST_BLOCKS)
-    ranged = numbered.repartitionByRange(n_blocks, *league, *order, "_row")
-    return checkpoint(ranged.withColumn("block", F.spark_partition_id()).drop("_row")), n_blocks
+        guess = F.col("elo_handed") + F.coalesce(corrections / F.col("weight"), F.lit(0.0))
+        return derive(handed, elo_guess=guess).drop("damped", "span", "weight")
+
+
+def _blocks_per_league(spark: SparkSession) -> str:
+    """SQL for how many blocks a league of ``n_rows`` games needs to keep them small and the cores busy."""
+    for_cores = f"least({spark.sparkContext.defaultParallelism}, ceil(n_rows / {_GAMES_PER_CORE}))"
+    return f"greatest(ceil(n_rows / {settings.ELO_BLOCK_GAMES.get(spark)}), {for_cores}, {_FEWEST_BLOCKS})"

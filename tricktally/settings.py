@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,12 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+def bytes_of(spark: SparkSession, key: str) -> int:
+    """One of Spark's own size options, such as '10MB', in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 # The most rows of one group that a window sorts in one task.
 STRETCH_ROWS = Setting("spark.tricktally.stretchRows", 1_000_000)
 # The most games that one task rates at a time; it needs about a kilobyte of memory for each.
