@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tricktally.ingest.verdicts import Ingested
 from tricktally.plans import archive, games, ingest, ratings, reports
+from tricktally.rating.ledger import SplitOrderError
 from tricktally.schemas import SchemaError
 from tricktally.session import build_session
 from tricktally.sources.tables import save
@@ -61,6 +62,7 @@ JOBS = {
     "rate-outcomes": ratings.rate_outcomes,
     "rate-archive": ratings.rate_archive,
     "resume-ratings": ratings.resume_ratings,
+    "rerate-late-games": ratings.rerate_late_games,
     "full-report": reports.full_report,
     "special-cards-report": reports.special_cards_report,
     "top-cards-report": reports.top_cards_report,
@@ -110,7 +112,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tricktally").setLevel(logging.INFO)
     try:
         result = JOBS[job](build_session(f"tricktally {job}"), **options)
-    except (AnalysisException, FileNotFoundError, SchemaError) as bad_input:
+    except (AnalysisException, FileNotFoundError, SchemaError, SplitOrderError) as bad_input:
         raise SystemExit(f"tricktally {job}: {bad_input}") from None
     rows = result.rows if isinstance(result, Ingested) else result
     if save_at:

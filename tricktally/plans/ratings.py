@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tricktally import schemas
 from tricktally.functions.elo import MIN_GAMES
 from tricktally.functions.expressions import named
+from tricktally.games.fingerprints import by_split, fingerprints
 from tricktally.games.results import appearances, games_played, ratable
 from tricktally.plans.games import write_outcomes
 from tricktally.rating.elo import continued_ratings, established
-from tricktally.rating.ledger import SplitLedger
+from tricktally.rating.ledger import RatingLedger
 from tricktally.rating.replay import Replay
+from tricktally.rating.standings import Standings
 from tricktally.sources import files
 from tricktally.sources.deliveries import read_deliveries
 from tricktally.sources.tables import read_checked, read_optional, save
@@ -64,20 +66,47 @@ def rate_archive(spark: SparkSession, rounds: str, output: str, min_games: int =
 
 
 def resume_ratings(
-    spark: SparkSession, games: str, output: str, saved: str | None = None, splits_at_once: int = 12
+    spark: SparkSession,
+    games: str,
+    output: str,
+    saved: str | None = None,
+    splits_at_once: int = 12,
+    rerate: bool = False,
 ) -> DataFrame:
-    """Apply the splits that the ratings stored at ``output`` lack; return what each split changed.
+    """Apply the games that the ratings stored at ``output`` lack; return what each split changed.
 
     The table starts from ``saved`` and is updated after each split. The job may stop at any point: it goes on after
     the last stored split. A backlog is rated ``splits_at_once`` at a time, which is the most work a stop can cost.
-    An unreadable dataset stops the job, and so does a split that arrives after a later one was rated, since a split
-    that is passed over can never be applied in its place.
+    If the newest rated split has grown, it is rated again. Any other change to rated splits, or a split that arrives
+    after a later one, stops the job, unless ``rerate`` lets it rate again from there. So does an unreadable dataset.
     """
-    delivered = read_deliveries(spark, games)
-    if delivered.skipped:
-        raise ValueError(f"unreadable game results: {', '.join(delivered.skipped)}")
-    ledger = SplitLedger(spark, output, read_optional(spark, saved, schemas.RATINGS))
-    splits = ledger.pending_splits(ratable(delivered.games))
-    for first in range(0, len(splits), splits_at_once):
-        ledger.advance_by_splits(delivered.games, splits[first : first + splits_at_once])
+    results = _all_games(spark, games)
+    ledger = RatingLedger(spark, output, read_optional(spark, saved, schemas.RATINGS), rerate)
+    pending = list(ledger.make_way(by_split(fingerprints(results))).items())
+    for first in range(0, len(pending), splits_at_once):
+        ledger.advance(results, dict(pending[first : first + splits_at_once]))
     return ledger.history.read().select("split_no", "player_id", "elo", "inserted")
+
+
+def rerate_late_games(
+    spark: SparkSession, games: str, output: str, saved: str | None = None, splits_at_once: int = 12
+) -> DataFrame:
+    """Keep ratings in the order of play while results come late or are corrected; return them after each delivery.
+
+    Every game counts once, by its newest result that has both sides. ``games`` must hold all deliveries so far, but
+    only the games from the earliest change on are played again, also when a rated split has changed. The job may stop
+    at any point, which costs at most ``splits_at_once`` deliveries. ``output``/ratings gets the newest ratings.
+    """
+    results = _all_games(spark, games)
+    standings = Standings(spark, output, read_optional(spark, saved, schemas.RATINGS))
+    standings.update(results, splits_at_once)
+    save(standings.current(), files.join(output, "ratings"))
+    return standings.by_delivery()
+
+
+def _all_games(spark: SparkSession, folder: str) -> DataFrame:
+    """For ratings that are stored: to skip a dataset would look as if its games had been withdrawn."""
+    delivered = read_deliveries(spark, folder)
+    if delivered.skipped:
+        raise schemas.SchemaError(f"unreadable game results: {', '.join(delivered.skipped)}")
+    return delivered.games

@@ -1,89 +1,126 @@
-"""A stored ratings table that advances by whole splits and remembers how far it has come."""
+"""A stored ratings table that advances by splits, knows exactly which games it has applied, and can take them back.
+
+Beside the current ratings lies a ``history`` with one row per applied split and player of it. That row holds the rating
+after the split, the rating before it, and the split's fingerprint. The fingerprint tells whether a split has gained or
+lost games since, and the rating before it is all that is needed to undo the split and rate it again.
+
+Every change is written to the history first and counts from then on. If the job stopped right there, the ratings catch
+up from the history when the ledger is next opened.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tricktally.functions.expressions import derive, named
+from tricktally.games.fingerprints import FINGERPRINT, Fingerprint, as_table, by_split
+from tricktally.operators.lookup import lookup
 from tricktally.rating.replay import Replay
 from tricktally.schemas import DOUBLE, INT, LONG, TEXT, declare
 from tricktally.sources import files
+from tricktally.sources.literals import empty
 from tricktally.sources.scratch import checkpoint
 from tricktally.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
-# split_no is the last split that had been applied when the row was written, and is null for saved ratings.
-# Since it is stored with the ratings, the two can never disagree after a crash.
-LEDGER = declare(
-    {"player_id": TEXT, "elo": DOUBLE, "n_games": LONG, "split_no": INT, "inserted": BooleanType()},
-    optional=["split_no"],
-)
+_STANDING = {"player_id": TEXT, "elo": DOUBLE, "n_games": LONG}
+_UNDO = {"elo_before": DOUBLE, "games_before": LONG, "inserted": BooleanType()}
+_HISTORY = declare({"split_no": INT, **_STANDING, **_UNDO, "fingerprint": FINGERPRINT})
 
 
-class RatingLedger:
-    """Step 0 holds the saved ratings, and each later step the players of some further splits."""
-
-    def __init__(self, spark: SparkSession, path: str, saved: DataFrame):
-        self.table = StoredTable(spark, path, LEDGER, key=["player_id"])
-        if not self.table.steps():
-            self.table.write(0, derive(saved, n_games="0L", split_no="int(NULL)", inserted="false"))
+class SplitOrderError(ValueError):
+    """The delivered games cannot be applied without taking back a split that is closed."""
 
-    def last_split(self, before: int | None = None) -> int | None:
-        """The highest split that has been applied, if any."""
-        return self.table.read(before).agg(F.max("split_no")).first()[0]
 
-    def advance(self, step: int, games: DataFrame, last_split: int) -> None:
-        """Apply games that come after all earlier ones in one step: update known players and insert new ones."""
-        if step not in self.table.steps():
-            known = self.table.read()
-            played = derive(Replay(games, saved=known).ratings(), split_no=F.lit(last_split))
-            self.table.write(step, _on_top_of(known, derive(played, is_first="true")))
-
-
-class SplitLedger(RatingLedger):
-    """A ledger with a step per split, and a ``history`` of all those steps that is only ever appended to.
+class RatingLedger:
+    """The ratings at ``path``, which start from ``saved``.
 
-    A split counts as applied once it is in the history. If the job stopped right then, the ratings catch up from it.
+    The newest applied split stays *open*: when more of its games arrive, it is taken back and rated again. Any other
+    change to applied splits alters ratings that others may rely on, and is refused unless ``rerate`` allows it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, saved: DataFrame):
-        super().__init__(spark, path, saved)
-        self.history = StoredTable(spark, files.join(path, "history"), LEDGER)
+    def __init__(self, spark: SparkSession, path: str, saved: DataFrame, rerate: bool = False):
+        self._spark, self._rerate = spark, rerate
+        self.table = StoredTable(spark, path, declare(_STANDING), key=["player_id"])
+        self.history = StoredTable(spark, files.join(path, "history"), _HISTORY, key=["split_no"], part="split_no")
+        self.applied = by_split(self.history.read())
+        if not self.table.steps():
+            self.table.write(0, derive(saved, n_games="0L"))
         if (step := self.table.next_step()) in self.history.steps():
-            self.table.write(step, self.history.written(step))
-
-    def pending_splits(self, games: DataFrame) -> list[int]:
-        """The splits of ``games`` that are not applied, ascending. Raises if one of them has been passed over."""
-        applied = _splits_of(self.history.read())
-        pending = sorted(_splits_of(games) - applied)
-        if pending and applied and pending[0] < max(applied):
-            raise ValueError(f"split {pending[0]} arrived after split {max(applied)} was rated; rate into a new output")
-        return pending
-
-    def advance_by_splits(self, games: DataFrame, splits: Sequence[int]) -> None:
-        """Like ``advance``, with a step for each of the ascending ``splits``. One replay serves them all."""
-        known = self.table.read()
+            self._follow_history(step, by_split(self.history.read(before=step)))
+
+    def check_arrival(self, split_no: int) -> None:
+        """Raise ``SplitOrderError`` unless new games of this split may still be applied."""
+        if not self._rerate and split_no < (newest := max(self.applied, default=split_no)):
+            raise SplitOrderError(
+                f"games of split {split_no} arrived after split {newest} was rated; use rerate to rate again from there"
+            )
+
+    def make_way(self, delivered: Mapping[int, Fingerprint]) -> dict[int, Fingerprint]:
+        """Take back the applied splits from the first delivered one that differs, and return those now to apply.
+
+        An applied split that is no longer delivered stays as it is, so nothing before it can be rated again.
+        """
+        rated = {number: found for number, found in delivered.items() if found.n_rows}
+        differing = [number for number in delivered if rated.get(number) != self.applied.get(number)]
+        if not differing:
+            return {}
+        first = min(differing)
+        if first in self.applied and delivered[first].n_rows <= self.applied[first].n_rows and not self._rerate:
+            raise SplitOrderError(f"rated games of split {first} have changed or gone; use rerate to rate it again")
+        self.check_arrival(first)
+
+        undone = {number: found for number, found in self.applied.items() if number >= first}
+        if missing := [number for number in undone if number not in delivered]:
+            raise SplitOrderError(f"rating again from split {first} needs the games of splits {missing}")
+        if undone:
+            log.warning("split %d has changed; taking back splits %s", first, list(undone))
+            kept = {number: found for number, found in self.applied.items() if number < first}
+            self._record(kept, empty(self._spark, _HISTORY), as_table(self._spark, undone))
+        return {number: rated[number] for number in sorted(rated) if number >= first}
+
+    def advance(self, games: DataFrame, splits: Mapping[int, Fingerprint], step_per_split: bool = True) -> None:
+        """Apply those ``splits`` of ``games``, which follow all applied ones. One replay serves them all."""
+        known = checkpoint(self.table.read())
         history = Replay(games.where(F.col("split_no").isin(*splits)), saved=known).history()
         played = history.groupBy("split_no", "player_id").agg(
-            *named(elo="max_by(elo_after, game_no)", n_games="max(game_no)", is_first="min(game_no) = 1")
+            *named(
+                elo="max_by(elo_after, game_no)",
+                n_games="max(game_no)",
+                elo_before="min_by(elo_before, game_no)",
+                games_before="min(game_no) - 1",
+            )
         )
-        standings = checkpoint(_on_top_of(known, played))
-        for step, split_no in enumerate(splits, start=self.table.next_step()):
-            for table in (self.history, self.table):
-                table.write(step, standings.where(F.col("split_no") == split_no))
-            log.info("applied split %d", split_no)
-
-
-def _splits_of(rows: DataFrame) -> set[int]:
-    return {row.split_no for row in rows.select("split_no").distinct().collect()}
-
-
-def _on_top_of(known: DataFrame, played: DataFrame) -> DataFrame:
-    merged = played.join(known.selectExpr("player_id", "n_games AS known_games"), "player_id", "left")
-    return derive(merged, n_games="n_games + coalesce(known_games, 0)", inserted="is_first AND known_games IS NULL")
+        standings = derive(
+            played.join(known.selectExpr("player_id", "n_games AS known_games"), "player_id", "left"),
+            n_games="n_games + coalesce(known_games, 0)",
+            games_before="games_before + coalesce(known_games, 0)",
+            inserted="games_before = 0 AND known_games IS NULL",
+        )
+        standings = lookup(checkpoint(standings), as_table(self._spark, splits), "split_no")
+        for group in [{number: splits[number]} for number in sorted(splits)] if step_per_split else [splits]:
+            self._record(self.applied | group, standings.where(F.col("split_no").isin(*group)))
+            log.info("applied splits %s", list(group))
+
+    def _record(self, applied: dict[int, Fingerprint], rows: DataFrame, removed: DataFrame | None = None) -> None:
+        step, before = self.table.next_step(), self.applied
+        self.history.write(step, rows, removed)
+        self.applied = applied
+        self._follow_history(step, before)
+
+    def _follow_history(self, step: int, before: Mapping[int, Fingerprint]) -> None:
+        """Bring the ratings in line with a step of the history, which either added splits or took some back."""
+        undone = {number: found for number, found in before.items() if number not in self.applied}
+        if not undone:
+            self.table.write(step, self.history.written(step))
+            return
+        rows = self.history.rows_of(as_table(self._spark, undone).select("split_no"), before=step)
+        earliest = named(undo="min_by(struct(elo_before AS elo, games_before AS n_games, inserted), split_no)")
+        restored = rows.groupBy("player_id").agg(*earliest).select("player_id", "undo.*")
+        self.table.write(step, restored.where("NOT inserted"), restored.where("inserted"))

@@ -32,6 +32,12 @@ def elo_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.resume_ratings(spark, games, new_folder(spark, "ratings"), saved_ratings)
 
 
+def rerate_late_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings after each delivery, with late and corrected games put in their order of play."""
+    games, saved_ratings = table_path(data_dir, "games"), table_path(data_dir, "ratings")
+    return ratings.rerate_late_games(spark, games, new_folder(spark, "ratings"), saved_ratings)
+
+
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's rating from nothing, game by game in delivery order."""
     return elo.elo_ratings(load(spark, data_dir, "games"))

@@ -8,11 +8,12 @@ from pyspark.sql.types import ArrayType, DateType, StructField, StructType
 
 from tricktally import schemas
 from tricktally.functions.expressions import derive, named
+from tricktally.games.fingerprints import SPLIT_FINGERPRINTS, as_table, by_split, combined, fingerprints
 from tricktally.games.results import HAS_BOTH_SIDES, appearances, ratable
 from tricktally.rating.ledger import RatingLedger
 from tricktally.schemas import INT, LONG, TEXT, TIME, declare
 from tricktally.sources import files
-from tricktally.sources.scratch import checkpoint
+from tricktally.sources.scratch import checkpoint, measured_checkpoint
 from tricktally.sources.stored import GAME_RANGE, StoredTable, week_of
 from tricktally.sources.tables import read_optional
 from tricktally.streaming.feeds import DRAIN, Pace, run, table_feed
@@ -28,27 +29,36 @@ _SESSIONS = declare({"week": LONG, "player_id": TEXT, "started_at": TIME, "ended
 
 
 def keep_ratings(
-    spark: SparkSession, games: str, output: str, saved: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession, games: str, output: str, saved: str | None = None, rerate: bool = False, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep Elo ratings in ``output``/ratings as splits arrive, starting from ``saved``; return them.
 
-    Splits must arrive whole and in ascending order. One that does not stops the stream, since ratings depend on
-    the order of games and cannot be put right afterwards.
+    A split may come in any number of files and batches: its games are kept in ``output``/games, and when the newest
+    split grows it is rated again. Games of an earlier split stop the stream, unless ``rerate`` lets it rate again from
+    there. A backlog that is drained in limited batches is rated once, after the last of them.
     """
-    ledger = RatingLedger(spark, files.join(output, "ratings"), read_optional(spark, saved, schemas.RATINGS))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        step = batch_id + 1
-        lowest, highest = ratable(batch).agg(F.min("split_no"), F.max("split_no")).first()
-        if lowest is None:
-            return
-        applied = ledger.last_split(before=step)
-        if applied is not None and lowest <= applied:
-            raise ValueError(f"games of split {lowest} arrived after split {applied} was rated")
-        ledger.advance(step, batch, highest)
+    ledger = RatingLedger(spark, files.join(output, "ratings"), read_optional(spark, saved, schemas.RATINGS), rerate)
+    admitted = StoredTable(spark, files.join(output, "games"), schemas.GAMES, part="split_no")
+    arrivals = StoredTable(spark, files.join(output, "arrivals"), SPLIT_FINGERPRINTS)
+
+    def rate() -> None:
+        if pending := ledger.make_way(by_split(combined(arrivals.read()))):
+            whole_splits = admitted.rows_of(as_table(spark, pending).select("split_no"))
+            ledger.advance(whole_splits, pending, step_per_split=False)
+
+    def apply(batch: DataFrame, step: int) -> None:
+        if step not in arrivals.steps():
+            arrived, found = measured_checkpoint(fingerprints(ratable(batch)), lowest="min(split_no)")
+            if found["lowest"] is not None:
+                ledger.check_arrival(found["lowest"])
+                admitted.write(step, ratable(batch))
+                arrivals.write(step, arrived)
+        if pace.interval or not pace.files_per_batch:
+            rate()
 
     run(table_feed(spark, games, schemas.GAMES, pace), output, pace, apply)
-    return ledger.table.read().select("player_id", "elo", "n_games")
+    rate()
+    return ledger.table.read()
 
 
 def keep_latest_games(spark: SparkSession, games: str, output: str, pace: Pace = DRAIN) -> DataFrame:
