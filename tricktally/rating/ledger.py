@@ -118,7 +118,8 @@ class RatingLedger:
         """Bring the ratings in line with a step of the history, which either added splits or took some back."""
         undone = {number: found for number, found in before.items() if number not in self.applied}
         if not undone:
-            self.table.write(step, self.history.written(step))
+            newest = named(elo="max_by(elo, split_no)", n_games="max(n_games)")
+            self.table.write(step, self.history.written(step).groupBy("player_id").agg(*newest))
             return
         rows = self.history.rows_of(as_table(self._spark, undone).select("split_no"), before=step)
         earliest = named(undo="min_by(struct(elo_before AS elo, games_before AS n_games, inserted), split_no)")

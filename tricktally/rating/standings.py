@@ -50,7 +50,7 @@ class Standings:
         if not files.is_finished(spark, start):
             save(saved, start)
         self._saved = derive(read_back(spark, start, schemas.RATINGS), n_games="0L")
-        self._table = StoredTable(spark, files.join(path, "standings"), _STORED, key=["split_no"], part="split_no")
+        self._table = StoredTable(spark, files.join(path, "standings"), _STORED, _STORED.names[:2], part="split_no")
         self._applied = by_split(self._table.read())
 
     def by_delivery(self) -> DataFrame:
@@ -93,7 +93,8 @@ class Standings:
             unsettled = unsettled.where(F.col("game_id") > horizons[base])
         standings = checkpoint(_replay(checkpoint(_versions(unsettled)), self._at_horizon(base), renewed, forks))
         stamped = lookup(standings, as_table(self._spark, known), "split_no")
-        self._table.write(self._table.next_step(), stamped, as_table(self._spark, outdated))
+        removed = derive(as_table(self._spark, outdated), hindsight="explode(array(false, true))")
+        self._table.write(self._table.next_step(), stamped, removed)
         self._applied = {number: known[number] for number in horizons}
         log.info("took in splits %s, playing the games after id %s", splits, horizons.get(base, "none"))
 
