@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import odd_tables
+from tests.support.stores import behind_hadoop
 from tests.support.tables import settings, write_tables
 from tricktally import schemas
 from tricktally.session import build_session
@@ -73,3 +74,10 @@ def data_dir(request) -> str:
     if request.param.endswith("as_if_large"):
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param.partition("_")[0] + "_dir")
+
+
+@pytest.fixture(params=["mounted", "hadoop_only"])
+def store(request, spark, tmp_path):
+    """The test's folder by its plain path, and again by a URI that only the session's Hadoop client can open."""
+    with behind_hadoop(spark, tmp_path) as uri:
+        yield str(tmp_path) if request.param == "mounted" else uri

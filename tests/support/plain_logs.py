@@ -67,8 +67,8 @@ def read_move(line: str) -> dict:
     }
 
 
-def read_head(head: str) -> tuple[list[Seat], bool]:
-    """The seats after the gives, and whether every give was of a card held."""
+def read_head(head: str) -> tuple[list[Seat], int]:
+    """The seats after the gives, and the fewest gives of any seat that took effect."""
     lines = head.split("\n")
 
     def take(form: str, seat: int | None = None) -> re.Match:
@@ -91,22 +91,22 @@ def read_head(head: str) -> tuple[list[Seat], bool]:
             seats[int(tag[1])].bomb = True
     require(lines == [""], "bad_head")
 
-    stuck = set()
+    stuck = {}
     for number, step in ((number, step) for number in range(4) for step in range(3)):
         card = seats[number].gives[step]
         if number in stuck or card not in seats[number].hand:
-            stuck.add(number)
+            stuck.setdefault(number, step)
         else:
             seats[number].hand -= {card}
             seats[(number + step + 1) % 4].hand |= {card}
-    return seats, not stuck
+    return seats, min(stuck.values(), default=3)
 
 
-def seat_rows(text: str) -> list[dict]:
+def seat_rows(text: str, needed_gives: int = 3) -> list[dict]:
     head, body = halves(text)
-    seats, gives_sound = read_head(head)
+    seats, fewest_gives = read_head(head)
     scores = require(re.fullmatch(r"Ergebnis: (-?[0-9]{1,9}) - (-?[0-9]{1,9}) *", body[-1]), "bad_score").groups()
-    require(gives_sound, "bad_pass")
+    require(fewest_gives >= needed_gives, "bad_pass")
     left, out, seen = [seat.hand for seat in seats], [], []
     for move in map(read_move, body[:-1]):
         require(move["kind"] != "blank", "blank_line")

@@ -43,10 +43,12 @@ def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 
 JOBS = {
+    "list-logs": ingest.list_logs,
     "pack-logs": ingest.pack_logs,
     "ingest-rounds": ingest.ingest_rounds,
     "ingest-turns": ingest.ingest_turns,
     "ingest-bundles": ingest.ingest_bundles,
+    "rebuild-legacy-archive": ingest.rebuild_legacy_archive,
     "quarantine-logs": ingest.quarantine_logs,
     "validate-rounds": archive.validate_rounds,
     "migrate-rounds": archive.migrate_rounds,
@@ -82,7 +84,11 @@ JOBS = {
 }
 
 # How the annotation of a job's parameter becomes an option; any other parameter takes text.
-_OPTION_KINDS = {"int": {"type": int}, "bool": {"action": "store_true"}, "Sequence[str]": {"nargs": "+"}}
+_OPTION_KINDS = {
+    "int": {"type": int},
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "Sequence[str]": {"nargs": "+"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -13,6 +13,8 @@ from tricktally.ingest import layout
 from tricktally.operators.parallelism import spread
 
 WHOLE_FILE = -1
+# The reason for a raw file that could not be read, and so has a null text.
+UNREADABLE = "unreadable_file"
 
 _STORAGE_ORDER = ("split_no", "file_path", "game_id", "round")
 # Looking for a NUL is many times faster than replacing none.
@@ -27,7 +29,7 @@ def describe_files(logs: DataFrame) -> DataFrame:
     return derive(
         files,
         game_id=f"if(stem RLIKE r'{layout.GAME_ID}', try_cast(stem AS bigint), NULL)",
-        complete=rf"contains(text, '{layout.SCORE_WORD}') AND NOT contains({after_last_score}, '\n')",
+        complete=rf"(contains(text, '{layout.SCORE_WORD}') AND NOT contains({after_last_score}, '\n')) IS TRUE",
     ).drop("stem")
 
 
@@ -36,6 +38,7 @@ def rounds_of_logs(logs: DataFrame) -> DataFrame:
     files = derive(
         describe_files(logs),
         file_fault=f"""CASE WHEN game_id IS NULL THEN 'bad_name'
+                            WHEN text IS NULL THEN '{UNREADABLE}'
                             WHEN NOT complete THEN 'incomplete_file'
                             WHEN NOT contains(text, '{layout.ROUND_MARKER}') THEN 'no_rounds' END""",
     )
@@ -43,11 +46,17 @@ def rounds_of_logs(logs: DataFrame) -> DataFrame:
 
 
 def rounds_of_bundles(bundles: DataFrame) -> DataFrame:
-    """The rounds of files that hold many games. ``game_id`` is the file name and the game's place in the file."""
-    games = bundles.selectExpr(
-        "file_path", f"posexplode(split({_WITHOUT_NULS}, '{layout.GAME_SEPARATOR}')) AS (place, text)"
+    """The rounds of files that hold many games. ``game_id`` is the file name and the game's place in the file.
+
+    A row is a whole file, or with a ``first_place`` a run of its games that starts there.
+    """
+    first_place = "first_place" if "first_place" in bundles.columns else "0 AS first_place"
+    pieces = f"posexplode_outer(split({_WITHOUT_NULS}, '{layout.GAME_SEPARATOR}')) AS (place, text)"
+    games = derive(
+        bundles.selectExpr("file_path", first_place, pieces),
+        game_id=f"concat({_FILE_NAME}, '_', first_place + place)",
+        file_fault=f"if(text IS NULL, '{UNREADABLE}', NULL)",
     )
-    games = derive(games, game_id=f"concat({_FILE_NAME}, '_', place)", file_fault="string(NULL)")
     return _cut(games, ["file_path", "game_id"])
 
 

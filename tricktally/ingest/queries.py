@@ -47,6 +47,11 @@ def ingest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_bundles(spark, table_path(data_dir, "log_bundles"), new_folder(spark, "ingest")).rows
 
 
+def rebuild_legacy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seat of the legacy archive as rebuilt from the logs, and every round or file that it leaves out."""
+    return ingest.rebuild_legacy_archive(spark, table_path(data_dir, "game_logs"), new_folder(spark, "legacy"))
+
+
 def log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per logged move."""
     return events.log_events(load(spark, data_dir, "game_logs"))

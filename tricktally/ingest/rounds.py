@@ -18,29 +18,33 @@ from tricktally.operators.seats import SEATS
 
 # A position after any real one, for what never happens.
 _NEVER = 2**31 - 1
-_ALL_GIVES = 12
 
 _FAULT = rf"""CASE {LAYOUT_FAULTS}
     WHEN NOT score_line RLIKE r'{layout.SCORE_LINE}' THEN 'bad_score'
-    WHEN size(flatten(given)) < {_ALL_GIVES} THEN 'bad_pass'
+    WHEN fewest_gives < needed_gives THEN 'bad_pass'
     WHEN exists(before_wishes, line -> NOT line RLIKE r'\A(?:{layout.PLAY}|{layout.PASS})\z') THEN 'bad_wish'
     WHEN blank_at <= least(end_at, bad_play_at) THEN 'blank_line'
     WHEN bad_play_at <= end_at THEN 'bad_play'
     WHEN end_at = {_NEVER} THEN 'unfinished_round' END"""
 
 
-def parse_rounds(round_texts: DataFrame) -> DataFrame:
+def parse_rounds(round_texts: DataFrame, strict: bool = True) -> DataFrame:
     """Parse cut rounds; ``verdicts.accepted`` and ``verdicts.rejected`` give the two sides of the result.
 
     The first of these reasons rejects a round: no_body, bad_head, bad_score, bad_pass, then the earliest of
     blank_line, bad_wish and bad_play up to the round's end, and last unfinished_round. Moves after the end and
     lines of unknown form are ignored.
+
+    Unless ``strict``, a seat's third give may be of a card that it lacks, as in the legacy archive. No card moves then,
+    the round goes on with hands of unequal size, and the added column ``bad_give`` marks all its rows.
     """
     rounds = derive(
         _with_wishes(_with_course(_with_plays(with_exchange(with_deal(with_sections(round_texts)))))),
         score_line=r"substring_index(body, '\n', -1)",
         call_seats=rf"regexp_extract_all(course, r'\n{layout.CALL}(?=\n|\z)')",
         finishes="sort_array(out_at)",
+        fewest_gives="array_min(transform(given, cards -> size(cards)))",
+        needed_gives="3" if strict else "2",
     )
     seats = derive(derive(rounds, fault=_FAULT), seat="explode_outer(if(fault IS NULL, array(0, 1, 2, 3), NULL))")
     return as_parse(
@@ -60,6 +64,7 @@ def parse_rounds(round_texts: DataFrame) -> DataFrame:
         tichu="int(array_contains(call_seats, string(seat)))",
         score=f"int(regexp_extract(score_line, r'{layout.SCORE_LINE}', 1 + seat % 2))",
         bomb_received="int(contains(bomb_line, concat(' (', seat, ')')))",
+        **({} if strict else {"bad_give": "fewest_gives < 3"}),
     )
 
 
@@ -78,9 +83,13 @@ def _with_plays(rounds: DataFrame) -> DataFrame:
     # The intersection keeps the first mention of each held card, in order, so it parts from the list at a bad card.
     first_bad_cards = """zip_with(laid, hands, (cards, hand) ->
         int(array_position(zip_with(cards, array_intersect(cards, hand), (card, sound) -> card <=> sound), false)))"""
+    # A hand that the gives have left empty is out before the first move, in the order of the seats.
+    out_at = f"""CASE WHEN size(hand) = 0 THEN s - 4
+                      WHEN size(laid[s]) >= size(hand) THEN {position("size(hand)")}
+                      ELSE {_NEVER} END"""
     return derive(
         rounds,
-        out_at=f"transform(hands, (hand, s) -> if(size(laid[s]) >= size(hand), {position('size(hand)')}, {_NEVER}))",
+        out_at=f"transform(hands, (hand, s) -> {out_at})",
         bad_play_at=f"array_min(transform({first_bad_cards}, (n, s) -> if(n > 0, {position('n')}, NULL)))",
     )
 

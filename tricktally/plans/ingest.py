@@ -8,9 +8,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tricktally import schemas
-from tricktally.functions.expressions import named
+from tricktally.functions.expressions import derive, named
 from tricktally.ingest.cutting import rounds_of_bundles, rounds_of_logs
 from tricktally.ingest.deliveries import best_logs_only
 from tricktally.ingest.rounds import parse_rounds
@@ -18,32 +19,79 @@ from tricktally.ingest.turns import parse_turns
 from tricktally.ingest.verdicts import Ingested, rejected, storable
 from tricktally.schemas import ACCEPTED, QUARANTINED
 from tricktally.sources import files
-from tricktally.sources.literals import empty
-from tricktally.sources.logs import read_log_folder, read_logs
-from tricktally.sources.tables import read_back, save
+from tricktally.sources.bundles import read_bundles
+from tricktally.sources.legacy import ROUND_NAMES
+from tricktally.sources.listing import list_tree
+from tricktally.sources.logs import as_log_table, find_logs, read_logs
+from tricktally.sources.scratch import spill_files
+from tricktally.sources.tables import empty_splits, read_back, replace_splits, save
+from tricktally.sources.trees import read_files
 
 log = logging.getLogger(__name__)
 
 
+def list_logs(spark: SparkSession, logs: str, output: str) -> DataFrame:
+    """Write a manifest of a folder of log files, which the other jobs take in its place without listing it again."""
+    return save(list_tree(spark, logs), output)
+
+
 def pack_logs(spark: SparkSession, logs: str, output: str) -> DataFrame:
     """Store a folder of log files as a Parquet table, so that later jobs need not list and open millions of files.
 
-    Only the splits that are in ``logs`` are replaced.
+    Texts are kept byte for byte, also those of empty and hidden files, and paths are relative to the folder. Only the
+    splits that are in ``logs`` are replaced. ``output``/_faults reports each file that cannot be read, and each that is
+    not UTF-8; the latter is packed with replacement characters, and its report keeps the original bytes.
     """
-    writer = read_log_folder(spark, logs).hint("rebalance", "split_no").write.option("compression", "zstd")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(output, mode="overwrite", partitionBy="split_no")
-    return read_back(spark, output, schemas.GAME_LOGS)
-
-
-def ingest_rounds(spark: SparkSession, logs: str, output: str, best_only: bool = False) -> Ingested:
+    listing = find_logs(spark, logs, schemas.MANIFEST, with_hidden=True)
+    root, path = files.join(files.qualified(spark, logs), ""), F.col("file_path")
+    packed = derive(
+        as_log_table(read_files(listing), "content", "fault"),
+        file_path=F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path),
+        fault="coalesce(fault, if(is_valid_utf8(string(content)), NULL, 'not_utf8'))",
+        content="if(is_valid_utf8(string(content)), NULL, content)",
+    )
+    with spill_files(spark, "pack") as spill:
+        packed = spill(packed)
+        faults = dict(packed.groupBy("split_no").agg(F.count("fault")).collect())
+        table = packed.where("log_text IS NOT NULL").select(*schemas.GAME_LOGS.names)
+        stored = replace_splits(table.hint("rebalance", "split_no"), output, faults, compression="zstd")
+        report = files.join(output, "_faults")
+        replace_splits(packed.where("fault IS NOT NULL").drop("log_text"), report, faults)
+    if any(faults.values()):
+        log.warning("%d files are unreadable or not UTF-8; see %s", sum(faults.values()), report)
+    return stored
+
+
+def ingest_rounds(
+    spark: SparkSession, logs: str, output: str, best_only: bool = False, strict: bool = True
+) -> Ingested:
     """Parse one-game logs into a table of rounds and its quarantine, with one folder per split.
 
     Only the splits that are in ``logs`` are replaced. A game that is in several of the files gets rows from each,
-    or with ``best_only`` from the best of them.
+    or with ``best_only`` from the best of them. Unless ``strict``, a round is kept despite a faulty third give.
     """
     delivered = read_logs(spark, logs)
-    parsed = parse_rounds(rounds_of_logs(best_logs_only(delivered) if best_only else delivered))
-    return _replace_splits(storable(parsed, schemas.ROUNDS), output)
+    parsed = parse_rounds(rounds_of_logs(best_logs_only(delivered) if best_only else delivered), strict)
+    return _store_by_split(storable(parsed.drop("bad_give"), schemas.ROUNDS), output)[0]
+
+
+def rebuild_legacy_archive(spark: SparkSession, logs: str, output: str) -> DataFrame:
+    """Rebuild the round archive in its legacy layout, with the rounds that it kept despite a faulty third give.
+
+    ``output``/archive gets one dataset per split, and ``output``/parsed the same rounds with their files and the
+    quarantine. Only the splits that are in ``logs`` are replaced. Returns every seat with the ``status`` kept or
+    kept_bad_give, and every rejected round or file with seat -1 and its reason as the status.
+    """
+    parsed = parse_rounds(rounds_of_logs(read_logs(spark, logs)), strict=False)
+    stored, splits = _store_by_split(storable(parsed, schemas.ROUNDS), files.join(output, "parsed"))
+    legacy = (F.col(name).alias(old_name) for old_name, name in ROUND_NAMES.items())
+    rebuilt = stored.rows.where(F.col("split_no").isin(*splits)).select(*legacy, "split_no")
+    replace_splits(rebuilt, files.join(output, "archive"), splits)
+
+    status = named(status="if(bad_give, 'kept_bad_give', 'kept')")
+    kept = stored.rows.select("file_path", "split_no", *schemas.ROUNDS.names, *status)
+    rejects = stored.quarantine.selectExpr("file_path", "split_no", "round", "-1 AS seat", "reason AS status")
+    return kept.unionByName(rejects, allowMissingColumns=True)
 
 
 def ingest_turns(spark: SparkSession, logs: str, output: str, gift_on_dragon_turn: bool = False) -> Ingested:
@@ -53,12 +101,15 @@ def ingest_turns(spark: SparkSession, logs: str, output: str, gift_on_dragon_tur
     the Dragon's own turn instead of the next one.
     """
     parsed = parse_turns(rounds_of_logs(read_logs(spark, logs)), gift_on_dragon_turn)
-    return _replace_splits(storable(parsed, schemas.TURNS), output)
+    return _store_by_split(storable(parsed, schemas.TURNS), output)[0]
 
 
 def ingest_bundles(spark: SparkSession, bundles: str, output: str) -> Ingested:
-    """Parse files of many games into a table of rounds and its quarantine, replacing earlier output."""
-    parsed = parse_rounds(rounds_of_bundles(read_logs(spark, bundles, schemas.LOG_BUNDLES)))
+    """Parse files of many games into a table of rounds and its quarantine, replacing earlier output.
+
+    A file may be of any size, since a large one is shared among tasks.
+    """
+    parsed = parse_rounds(rounds_of_bundles(read_bundles(spark, bundles)))
     return Ingested.of(save(storable(parsed, schemas.TEXT_ID_ROUNDS), output, partition_by=["verdict"]))
 
 
@@ -67,7 +118,8 @@ def quarantine_logs(spark: SparkSession, logs: str, output: str) -> DataFrame:
     return save(rejected(parse_rounds(rounds_of_logs(read_logs(spark, logs)))), output)
 
 
-def _replace_splits(parsed: DataFrame, path: str) -> Ingested:
+def _store_by_split(parsed: DataFrame, path: str) -> tuple[Ingested, set[int]]:
+    """All that is stored once the splits of ``parsed`` are replaced, and which splits those are."""
     spark, tally = parsed.sparkSession, Observation()
     splits = {side: f"collect_set(if(verdict = '{side}', split_no, NULL))" for side in (ACCEPTED, QUARANTINED)}
     counted = parsed.observe(tally, *named(rows="count(seat)", rejects="count(reason)", **splits))
@@ -77,10 +129,7 @@ def _replace_splits(parsed: DataFrame, path: str) -> Ingested:
     found = tally.get
     delivered = {*found[ACCEPTED], *found[QUARANTINED]}
     log.info("splits %s: %d rows, %d files or rounds quarantined", sorted(delivered), found["rows"], found["rejects"])
-    # Spark replaces only the folders that it writes to, so a side that a split no longer has must be emptied.
     for side in (ACCEPTED, QUARANTINED):
-        for split_no in delivered.difference(found[side]):
-            folder = files.join(path, f"verdict={side}", f"split_no={split_no}")
-            if files.exists(spark, folder):
-                save(empty(spark, parsed.schema).drop("verdict", "split_no"), folder)
-    return Ingested.of(read_back(spark, path, parsed.schema))
+        folder = files.join(path, f"verdict={side}")
+        empty_splits(parsed.drop("verdict", "split_no"), folder, delivered.difference(found[side]))
+    return Ingested.of(read_back(spark, path, parsed.schema)), delivered

@@ -85,6 +85,8 @@ GAMES = declare({**_OUTCOME_COLUMNS, "split_no": INT, "played_at": TIME}, option
 
 GAME_LOGS = declare({"file_path": TEXT, "split_no": INT, "modified_at": TIME, "log_text": TEXT})
 LOG_BUNDLES = declare({"file_path": TEXT, "modified_at": TIME, "log_text": TEXT})
+# A listing of files: each one's URI without escapes, its size in bytes and the time of its last change.
+MANIFEST = declare({"file_path": TEXT, "size": LONG, "modified_at": TIME})
 # The values of the partition column ``verdict`` in the output of an ingest.
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 QUARANTINE = declare({"file_path": TEXT, "round": INT, "reason": TEXT, "text": TEXT})

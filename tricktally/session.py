@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Logs are tiny files and card tables compress very well, so a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Spark would otherwise start a task for every single file of a page, just to ask for its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # Lets an ingest task write both verdicts of one or two splits directly, instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "5",
     # The JVM does not compile longer methods, and Spark's unfused operators beat interpreted byte code.

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+DIRECT_FILE_SYSTEMS = "spark.tricktally.directFileSystems"
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -26,7 +28,16 @@ def bytes_of(spark: SparkSession, key: str) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def direct_file_systems(spark: SparkSession) -> list[str]:
+    """The schemes whose files tasks open through PyArrow. Name only those for which PyArrow has the credentials."""
+    return [scheme.strip() for scheme in spark.conf.get(DIRECT_FILE_SYSTEMS, "file").split(",")]
+
+
 # The most rows of one group that a window sorts in one task.
 STRETCH_ROWS = Setting("spark.tricktally.stretchRows", 1_000_000)
 # The most games that one task rates at a time; it needs about a kilobyte of memory for each.
 ELO_BLOCK_GAMES = Setting("spark.tricktally.eloBlockGames", 500_000)
+# The most names of files that one process holds while it lists or reads a folder.
+PAGE_FILES = Setting("spark.tricktally.pageFiles", 20_000)
+# The rows in one range of a stored table, which is what looking up a single key has to read in each of its folders.
+PART_ROWS = Setting("spark.tricktally.partRows", 2_000_000)

@@ -5,13 +5,18 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 # Options for a writer whose output ``is_finished`` must recognise, even on a cluster that has the marker turned off.
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Options for a writer whose output counts only after ``mark_finished``.
+LEAVE_UNMARKED = dict.fromkeys(MARK_WHEN_FINISHED, "false")
+# SQL for the file that a row of a scan comes from, written as ``qualified`` writes it.
+SCANNED_PATH = "regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^([^/]+:)///', '$1/')"
 
 
 def join(folder: str, *names: str) -> str:
@@ -19,6 +24,17 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, such as ``hdfs://host/logs`` or ``file:/logs``, and without escapes."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def decoded(uri: str) -> str:
+    """One of the ``inputFiles`` of a scan, written as ``qualified`` writes it."""
+    return re.sub("^([^/]+:)///", r"\1/", unquote(uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -36,6 +52,25 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, _COMMIT_MARKER))
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Make ``is_finished`` hold for a folder."""
+    write_bytes(spark, join(path, _COMMIT_MARKER), b"")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if the folder does not exist."""
     system, location = _locate(spark, folder)
@@ -47,15 +82,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def finished_children(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """The names of the matching subfolders in which a Spark job has committed its output."""
-    system, pattern = _locate(spark, join(_escape(folder), glob, _COMMIT_MARKER))
+    system, pattern = _locate(spark, join(escape(folder), glob, _COMMIT_MARKER))
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
 
 
-def matches(spark: SparkSession, glob: str) -> list[tuple[str, str]]:
-    """What a path or glob names, each as its file system, such as ``hdfs://host``, and its path there."""
+def matches(spark: SparkSession, glob: str) -> list[tuple[str, int | None, int]]:
+    """What a path or glob names: the qualified path, the size or None for a folder, and the time in microseconds."""
     system, pattern = _locate(spark, glob)
-    found = (status.getPath().toUri() for status in system.globStatus(pattern) or [])
-    return [(f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()) for uri in found]
+    return [_entry(status) for status in system.globStatus(pattern) or []]
+
+
+def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, int | None, int]]:
+    """The same for everything directly in a folder, fetched from the file system only as it is needed."""
+    system, location = _locate(spark, folder)
+    remaining = system.listStatusIterator(location)
+    while remaining.hasNext():
+        yield _entry(remaining.next())
 
 
 def first_file_name(spark: SparkSession, path: str) -> str | None:
@@ -82,14 +124,20 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator
 
 def as_glob(path: str) -> str:
     """A glob that matches exactly the given file."""
-    folder, slash, name = _escape(path).rpartition("/")
+    folder, slash, name = escape(path).rpartition("/")
     return f"{folder}{slash}{{{name}}}"
 
 
-def _escape(path: str) -> str:
+def escape(path: str) -> str:
+    """The path with none of its characters taken as part of a glob."""
     return re.sub(r"([\\{}\[\]*?,])", r"\\\1", str(path))
 
 
+def _entry(status) -> tuple[str, int | None, int]:
+    size = None if status.isDirectory() else status.getLen()
+    return status.getPath().toString(), size, 1000 * status.getModificationTime()
+
+
 def _first_file_name(system, status) -> str | None:
     if status.isFile():
         return status.getPath().getName()
@@ -108,4 +156,4 @@ def _is_hidden(name: str) -> bool:
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,4 +1,4 @@
-"""Raw logs, from a Parquet table of whole files or from a folder of the files themselves."""
+"""Raw logs, from a Parquet table of whole files, from a folder of the files themselves, or from a manifest of them."""
 
 from __future__ import annotations
 
@@ -6,47 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tricktally import schemas
-from tricktally.functions.expressions import named
+from tricktally.functions.expressions import derive, named
 from tricktally.sources import files
-from tricktally.sources.tables import read_checked
-from tricktally.sources.trees import read_tree
+from tricktally.sources.listing import list_tree
+from tricktally.sources.tables import checked, read_dataset
+from tricktally.sources.trees import read_files
 
 
-def read_logs(spark: SparkSession, path: str, schema: StructType = schemas.GAME_LOGS) -> DataFrame:
-    """One row per log file, with the columns of ``schemas.GAME_LOGS`` or ``schemas.LOG_BUNDLES``."""
-    if holds_parquet(spark, path):
-        return read_checked(spark, path, schema)
-    return read_log_folder(spark, path).select(*schema.names)
+def read_logs(spark: SparkSession, path: str) -> DataFrame:
+    """One row per log file, as ``schemas.GAME_LOGS``. A raw file that is empty or unreadable gets a row too."""
+    found = find_logs(spark, path, schemas.GAME_LOGS)
+    return as_log_table(read_files(found)) if is_listing(found) else found
 
 
-def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Tell a Parquet table from a folder of text files by its name or that of its first file."""
-    return path.rstrip("/").endswith(".parquet") or (files.first_file_name(spark, path) or "").endswith(".parquet")
+def find_logs(spark: SparkSession, path: str, schema: StructType, with_hidden: bool = False) -> DataFrame:
+    """The table of that schema at ``path``, or else a listing of the raw files that it holds or names."""
+    if not holds_parquet(spark, path):
+        return list_tree(spark, path, with_hidden)
+    stored = read_dataset(spark, path)
+    if not is_listing(stored):
+        return checked(stored, schema)
+    # Hadoop writes a URI without a host with a single slash.
+    manifest = schemas.enforce(checked(stored, schemas.MANIFEST), schemas.MANIFEST)
+    with_scheme = "if(file_path RLIKE '^[^/]+:/', file_path, raise_error('not a URI in the manifest: ' || file_path))"
+    return derive(manifest, file_path=f"regexp_replace({with_scheme}, '^([^/]+:)///', '$1/')")
 
 
-def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file below a folder whole. One of zero bytes gets a row too, and so reaches the quarantine."""
-    return _describe_files(read_tree(spark, path).selectExpr("file_path", "modified", "string(content) AS value"))
+def is_listing(found: DataFrame) -> bool:
+    """Whether a table only names files, rather than holding their text."""
+    return "size" in found.columns and "log_text" not in found.columns
 
 
-def as_log_table(texts: DataFrame) -> DataFrame:
-    """Give a batch or stream of whole text files the columns of ``schemas.GAME_LOGS``.
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Tell a Parquet table from a folder of text files by its name or that of its first file."""
+    return path.rstrip("/").endswith(".parquet") or (files.first_file_name(spark, path) or "").endswith(".parquet")
 
-    The split is the number of the nearest enclosing folder named ``split_N``, or 0 if there is none.
-    """
-    origin = named(
-        file_path="url_decode(replace(_metadata.file_path, '+', '%2B'))",
-        modified="unix_millis(_metadata.file_modification_time)",
-    )
-    return _describe_files(texts.select(*origin, "value"))
 
+def as_log_table(contents: DataFrame, *kept: str) -> DataFrame:
+    """Give read files the columns of ``schemas.GAME_LOGS``. The text of one that could not be read is null.
 
-def _describe_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        *named(
-            file_path="file_path",
-            split_no="coalesce(try_cast(regexp_extract(file_path, '.*/split_([0-9]+)/') AS int), 0)",
-            modified_at="timestampadd(MILLISECOND, modified, TIMESTAMP_NTZ '1970-01-01')",
-            log_text="make_valid_utf8(value)",
-        )
+    The split is the number of the nearest enclosing folder named ``split_N``, or 0 if there is none. Bytes that are
+    not UTF-8 become replacement characters.
+    """
+    columns = named(
+        file_path="file_path",
+        split_no="coalesce(try_cast(regexp_extract(file_path, '(?s).*/split_(-?[0-9]+)/') AS int), 0)",
+        modified_at="modified_at",
+        log_text="make_valid_utf8(string(content))",
     )
+    return contents.select(*columns, *kept)

@@ -9,13 +9,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from tricktally.functions.expressions import named
 from tricktally.sources import files
+from tricktally.sources.literals import empty
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +55,14 @@ def measured_checkpoint(df: DataFrame, **aggregates: str) -> tuple[DataFrame, di
     return stored, observation.get
 
 
+def stored_pages(spark: SparkSession, pages: Iterable[DataFrame], schema: StructType, purpose: str) -> DataFrame:
+    """Tables that are made one after another, as one table in the shared folder. Each is stored before the next."""
+    folder = new_folder(spark, purpose)
+    for page in pages:
+        page.select(*schema.names).write.parquet(folder, mode="append")
+    return spark.read.schema(schema).parquet(folder) if files.exists(spark, folder) else empty(spark, schema)
+
+
 @contextmanager
 def spill_files(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that writes a table to the shared folder and reads it back. The files go on leaving.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tricktally import schemas
@@ -42,7 +43,11 @@ def without_quarantine(df: DataFrame) -> DataFrame:
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a dataset; raises ``SchemaError`` if one is missing or has another type."""
-    stored = read_dataset(spark, path)
+    return checked(read_dataset(spark, path), schema)
+
+
+def checked(stored: DataFrame, schema: StructType) -> DataFrame:
+    """``read_checked`` for a dataset that is already open."""
     schemas.check_columns(stored, schema)
     return stored.selectExpr(*(f"`{name}` AS `{name}`" for name in schema.names))
 
@@ -61,6 +66,22 @@ def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFram
     return read_back(df.sparkSession, path, df.schema)
 
 
+def replace_splits(df: DataFrame, path: str, splits: Collection[int], **options: str) -> DataFrame:
+    """Write ``df`` with a folder per split, in place of those ``splits`` only; return all that is stored there."""
+    spark, tally = df.sparkSession, Observation()
+    writer = df.observe(tally, F.collect_set("split_no").alias("splits")).write
+    writer.options(partitionOverwriteMode="dynamic", **options).parquet(path, mode="overwrite", partitionBy="split_no")
+    empty_splits(df.drop("split_no"), path, set(splits).difference(tally.get["splits"]))
+    return read_back(spark, path, df.schema)
+
+
+def empty_splits(like: DataFrame, path: str, splits: Collection[int]) -> None:
+    """Spark replaces only the folders that it writes rows to, so a split that has none now must be emptied."""
+    for split_no in splits:
+        if files.exists(like.sparkSession, folder := files.join(path, f"split_no={split_no}")):
+            save(empty(like.sparkSession, like.schema), folder)
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """What a job wrote with this schema, with any partition columns in their old places."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -1,83 +1,137 @@
-"""Folders with very many small files, listed and read by tasks.
+"""Reading very many small files whole, from a listing of them.
 
-Spark's own file sources hold every file's name in one process and pass over files of zero bytes. Here the listing is
-a table that grows one folder level at a time. Tasks reach the files through PyArrow, so the folder must be on a file
-system that it supports, such as a shared mount, HDFS, S3 or GCS.
+Tasks open the files of a *direct* file system themselves, through PyArrow, so no name passes through Spark's driver.
+All others go through Spark's own reader a page at a time, and so through the session's Hadoop settings and credentials.
+Both ways give the same rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import cache, reduce
+import sys
+from collections.abc import Iterable, Iterator
+from functools import cache
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.errors import AnalysisException, IllegalArgumentException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BinaryType
 
-from tricktally.schemas import LONG, TEXT, declare
+from tricktally import schemas
+from tricktally.functions.expressions import named
+from tricktally.schemas import TEXT, TIME, declare
+from tricktally.settings import PAGE_FILES, bytes_of, direct_file_systems
 from tricktally.sources import files
+from tricktally.sources.listing import in_pages
 from tricktally.sources.literals import small_table
-from tricktally.sources.scratch import measured_checkpoint
-
-# A file or folder, with its size in bytes and the time of its last change in milliseconds since 1970.
-_ENTRY = declare({"system": TEXT, "path": TEXT, "is_file": BooleanType(), "size": LONG, "modified": LONG}).toNullable()
-# What one task reads, and what opening a file counts for in that.
-_TASK_BYTES, _OPENING_BYTES = 128 << 20, 32 << 10
-_FILES_PER_BATCH = 64
-
-
-def read_tree(spark: SparkSession, glob: str) -> DataFrame:
-    """The ``file_path``, time ``modified`` and binary ``content`` of every visible file at or below a path or glob."""
-    roots = files.matches(spark, glob)
-    if not roots:
-        raise FileNotFoundError(f"nothing at {glob}")
-    entry_schema = to_arrow_schema(_ENTRY)
-
-    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, FileSystem, str]]:
-        connect = cache(lambda system: FileSystem.from_uri(f"{system}/".replace("s3a://", "s3://")))
-        for entry in (row for batch in batches for row in batch.to_pylist()):
-            system, base = connect(entry["system"])
-            yield entry, system, base.rstrip("/") + entry["path"]
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry, system, path in located(batches):
-            found = {entry["path"]: system.get_file_info(path)}
-            if not found[entry["path"]].is_file:
-                visible = (info for info in system.get_file_info(FileSelector(path)) if info.base_name[0] not in "_.")
-                found = {f"{entry['path'].rstrip('/')}/{info.base_name}": info for info in visible}
-            rows = [
-                dict(entry, path=name, is_file=info.is_file, size=info.size, modified=(info.mtime_ns or 0) // 10**6)
-                for name, info in found.items()
-            ]
-            yield from pa.Table.from_pylist(rows, entry_schema).to_batches(max_chunksize=10_000)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for entry, system, path in located(batches):
-            with system.open_input_stream(path) as stream:
-                file_path = entry["system"].removesuffix("//") + entry["path"]
-                rows.append({"file_path": file_path, "modified": entry["modified"], "content": stream.read()})
-            if len(rows) == _FILES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    folders = small_table(spark, [(*root, None, None, None) for root in roots], _ENTRY)
-    levels, size, found = [], 0, None
-    while found is None or found["folders"]:
-        level, found = measured_checkpoint(
-            folders.mapInArrow(expand, _ENTRY),
-            folders="count_if(NOT is_file)",
-            size=f"coalesce(sum(size + {_OPENING_BYTES}), 0)",
-        )
-        levels.append(level.where("is_file"))
-        folders = level.where("NOT is_file").repartition(spark.sparkContext.defaultParallelism, "path")
-        size += found["size"]
+from tricktally.sources.scratch import spill_files, stored_pages
+
+# The reading code travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CONTENTS = declare({"file_path": TEXT, "modified_at": TIME, "content": BinaryType(), "fault": TEXT}).toNullable()
+_ARROW_SCHEMA = to_arrow_schema(_CONTENTS)
+# What opening a file counts for in a task's share of bytes, and how many bytes are handed on at a time.
+_OPENING_BYTES, _BATCH_BYTES = 32 << 10, 8 << 20
+# Errors that are the file's own, with what they say about it. Any other, such as a lost connection, fails the read.
+_PYTHON_FAULTS = {FileNotFoundError: "missing", PermissionError: "no_access"}
+_JAVA_FAULTS = {
+    "Permission denied": "no_access",
+    "AccessDeniedException": "no_access",
+    "FileNotFoundException": "missing",
+    "ChecksumException": "damaged",
+    "BlockMissingException": "damaged",
+    "URISyntaxException": "unusable_name",
+}
+
+
+def read_files(listing: DataFrame) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and binary ``content`` of every listed file, or else its ``fault``.
+
+    A file that is compressed as its name says, such as ``.gz``, is unpacked. Nothing else is changed.
+    """
+    spark = listing.sparkSession
+    is_direct = F.substring_index("file_path", ":", 1).isin(*direct_file_systems(spark))
+    direct_bytes = F.sum(F.when(is_direct, F.col("size") + _OPENING_BYTES))
+    load, n_others = listing.agg(direct_bytes, F.count_if(~is_direct)).first()
+
     # Ranges of paths keep the files of a split together, so that a task writes to few output folders.
-    tasks = max(math.ceil(size / _TASK_BYTES), 2 * spark.sparkContext.defaultParallelism)
-    listing = reduce(DataFrame.union, levels).repartitionByRange(tasks, "path")
-    return listing.mapInArrow(read, "file_path string, modified long, content binary")
+    by_size = math.ceil((load or 0) / bytes_of(spark, "spark.sql.files.maxPartitionBytes"))
+    tasks = max(by_size, 2 * spark.sparkContext.defaultParallelism)
+    contents = listing.where(is_direct).repartitionByRange(tasks, "file_path").mapInArrow(_read_directly, _CONTENTS)
+    if not n_others:
+        return contents
+    page_files = PAGE_FILES.get(spark)
+    others = listing.where(~is_direct).repartitionByRange(math.ceil(n_others / page_files), "file_path")
+    parts = (part for page in in_pages(others.toLocalIterator(), page_files) for part in _read_by_spark(spark, page))
+    return contents.union(stored_pages(spark, parts, _CONTENTS, "contents"))
+
+
+def in_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Read files in batches that are bounded by their bytes, not by their number."""
+    batch, load = [], 0
+    for row in rows:
+        batch.append(dict(zip(_ARROW_SCHEMA.names, row)))
+        load += len(batch[-1]["content"] or b"") + _OPENING_BYTES
+        if load >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, _ARROW_SCHEMA)
+            batch, load = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, _ARROW_SCHEMA)
+
+
+def _read_directly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    connect = cache(lambda scheme, host: FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/"))
+
+    def read(file_path: str) -> tuple[bytes | None, str | None]:
+        scheme, host = urlsplit(file_path)[:2]
+        system, base = connect(scheme, host)
+        path = file_path.partition(":")[2].removeprefix(f"//{host}")
+        try:
+            with system.open_input_stream(base.rstrip("/") + path, compression=None) as stream:
+                return _unpacked(path, stream.read()), None
+        except tuple(_PYTHON_FAULTS) as error:
+            return None, _PYTHON_FAULTS[type(error)]
+
+    listed = (file for batch in batches for file in batch.to_pylist())
+    yield from in_batches((file["file_path"], file["modified_at"], *read(file["file_path"])) for file in listed)
+
+
+def _read_by_spark(spark: SparkSession, page: list[Row]) -> Iterator[DataFrame]:
+    """Spark's reader passes over empty, hidden and unreadable files. Those few are then opened one by one."""
+    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, recursiveFileLookup=True)
+    paths = {file.file_path for file in page if file.size}
+    try:
+        texts = reader.text([*map(files.escape, paths)], wholetext=True)
+    except AnalysisException:
+        texts = reader.text([files.escape(path) for path in paths if files.exists(spark, path)], wholetext=True)
+    with spill_files(spark, "page") as spill:
+        read = spill(texts.select(*named(file_path=files.SCANNED_PATH, content="binary(value)", fault="string(NULL)")))
+        yield read.join(F.broadcast(small_table(spark, page, schemas.MANIFEST)), "file_path")
+        done = {file_path for (file_path,) in read.select("file_path").collect()}
+    for batch in in_batches((path, time, *_read_alone(spark, path)) for path, _, time in page if path not in done):
+        yield spark.createDataFrame(pa.Table.from_batches([batch]), _CONTENTS)
+
+
+def _read_alone(spark: SparkSession, file_path: str) -> tuple[bytes | None, str | None]:
+    try:
+        return _unpacked(file_path, files.read_bytes(spark, file_path)), None
+    except (Py4JJavaError, IllegalArgumentException) as error:
+        for sign, fault in _JAVA_FAULTS.items():
+            if sign in str(error):
+                return None, fault
+        raise
+
+
+def _unpacked(path: str, content: bytes) -> bytes:
+    """The content as it is if the name suggests no compression, or suggests one wrongly."""
+    try:
+        return pa.input_stream(pa.py_buffer(content), compression=pa.Codec.detect(path).name).read()
+    except (OSError, TypeError, ValueError):
+        return content

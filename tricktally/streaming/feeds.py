@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from tricktally import schemas
 from tricktally.sources import files
-from tricktally.sources.logs import as_log_table
 from tricktally.sources.tables import without_quarantine
+from tricktally.streaming.inbox import Inbox
 
 # By default Spark ignores a file that is more than a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -38,11 +40,24 @@ def table_feed(spark: SparkSession, path: str, schema: StructType, pace: Pace) -
     return without_quarantine(_reader(spark, pace).schema(schema).parquet(source)).select(*schema.names)
 
 
-def log_feed(spark: SparkSession, path: str, raw_files: bool, pace: Pace) -> DataFrame:
-    """Arriving logs as ``schemas.GAME_LOGS``: Parquet files of such rows, or with ``raw_files`` the logs themselves."""
+def log_feeds(
+    spark: SparkSession, path: str, output: str, raw_files: bool, pace: Pace
+) -> Iterator[tuple[DataFrame, Pace]]:
+    """Arriving logs as streams of ``schemas.GAME_LOGS``, each with the pace at which to run it before the next.
+
+    Parquet files of such rows are a single stream. With ``raw_files`` the logs themselves arrive, and pass through
+    ``output``/inbox, which is to be drained at first and after every later look that has found new files.
+    """
     if not raw_files:
-        return table_feed(spark, path, schemas.GAME_LOGS, pace)
-    return as_log_table(_reader(spark, pace).text(path, wholetext=True, recursiveFileLookup=True))
+        yield table_feed(spark, path, schemas.GAME_LOGS, pace), pace
+        return
+    inbox, drain = Inbox(spark, files.join(output, "inbox")), Pace(files_per_batch=pace.files_per_batch and 1)
+    for look in itertools.count():
+        if inbox.admit(path, pace.files_per_batch) or look == 0:
+            yield table_feed(spark, inbox.parcels, schemas.GAME_LOGS, drain), drain
+        if not pace.interval:
+            return
+        time.sleep(spark.sql(f"SELECT INTERVAL '{pace.interval}'").first()[0].total_seconds())
 
 
 def run(stream: DataFrame, output: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:

@@ -16,7 +16,7 @@ from tricktally.sources import files
 from tricktally.sources.scratch import checkpoint
 from tricktally.sources.stored import GAME_RANGE, StoredTable
 from tricktally.sources.tables import read_back
-from tricktally.streaming.feeds import DRAIN, Pace, log_feed, run, run_writer
+from tricktally.streaming.feeds import DRAIN, Pace, log_feeds, run, run_writer
 
 _SOURCE_FILES = schemas.declare({"game_id": schemas.LONG, "modified_at": schemas.TIME, "file_path": schemas.TEXT})
 _TURNS = StructType([StructField("file_path", schemas.TEXT, nullable=False), *schemas.TURNS.fields])
@@ -28,8 +28,9 @@ def keep_rounds(spark: SparkSession, logs: str, output: str, raw_files: bool = F
     Spark's file sink records there which files are complete, so read the table from that folder, not from below it.
     """
     path = files.join(output, "rounds")
-    parsed = storable(parse_rounds(rounds_of_logs(log_feed(spark, logs, raw_files, pace))), schemas.ROUNDS)
-    run_writer(parsed.writeStream.format("parquet").partitionBy("verdict").option("path", path), output, pace)
+    for feed, its_pace in log_feeds(spark, logs, output, raw_files, pace):
+        parsed = storable(parse_rounds(rounds_of_logs(feed)), schemas.ROUNDS)
+        run_writer(parsed.writeStream.format("parquet").partitionBy("verdict").option("path", path), output, its_pace)
     return Ingested.of(read_back(spark, path, parsed.schema))
 
 
@@ -55,5 +56,6 @@ def keep_turns(spark: SparkSession, logs: str, output: str, raw_files: bool = Fa
         current = parse_turns(rounds_of_logs(lookup_computed(batch, outdated, "file_path", "left_anti")))
         turns.write(step, schemas.enforce(accepted(current), schemas.TURNS))
 
-    run(log_feed(spark, logs, raw_files, pace), output, pace, apply)
+    for feed, its_pace in log_feeds(spark, logs, output, raw_files, pace):
+        run(feed, output, its_pace, apply)
     return turns.read()
