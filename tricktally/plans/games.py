@@ -32,11 +32,12 @@ def write_games_played(spark: SparkSession, games: str, output: str) -> DataFram
 def combine_splits(spark: SparkSession, deliveries: str, output: str) -> DataFrame:
     """Combine a folder of per-split game datasets into ``output``/games and account for each split.
 
-    Datasets that cannot be read are skipped and listed in ``output``/skipped. If that is all of them, earlier
-    combined games are left alone.
+    Datasets that cannot be read are skipped and listed in ``output``/skipped, and ``output``/files has the verdict on
+    every single file. If all datasets are skipped, earlier combined games are left alone.
     """
     delivered = read_deliveries(spark, deliveries)
     save(delivered.skipped_table(), files.join(output, "skipped"))
+    save(delivered.verdicts, files.join(output, "files"))
     combined = delivered.games if delivered.all_skipped else save(delivered.games, files.join(output, "games"))
     return split_summary(combined)
 

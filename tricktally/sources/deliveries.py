@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tricktally import schemas
+from tricktally.functions.expressions import derive, named
+from tricktally.operators.lookup import lookup
 from tricktally.sources import files
+from tricktally.sources.inspection import LACKS_VALUES, VERDICTS, inspect_files
 from tricktally.sources.legacy import as_games, with_current_names
 from tricktally.sources.literals import empty, small_table
 from tricktally.sources.stored import StoredTable
@@ -20,21 +24,18 @@ from tricktally.sources.tables import save
 
 log = logging.getLogger(__name__)
 
-# Spark's error conditions for broken or absent files and for a missing required value. Any other failure, such as a
-# lost cluster, says nothing about the dataset and must not lead to skipping it.
-_DAMAGE = {
-    "FAILED_READ_FILE": "not readable as Parquet game results",
-    "UNABLE_TO_INFER_SCHEMA": "holds no data files",
-    "USER_RAISED_EXCEPTION": "lacks required values",
-}
+# The name of the dataset that the folder itself is, as a single file or by its loose part files.
+_ITSELF = ""
+_PLACES = schemas.declare({"dataset": schemas.TEXT, "split_no": schemas.INT})
 _SKIPPED = schemas.declare({"path": schemas.TEXT, "reason": schemas.TEXT})
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The readable games of a folder, and for each dataset that was skipped the reason."""
+    """The readable games of a folder, the verdict on each of its files, and for each skipped dataset the reason."""
 
     games: DataFrame
+    verdicts: DataFrame
     skipped: dict[str, str]
     all_skipped: bool = False
 
@@ -60,86 +61,82 @@ def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     A dataset counts whole or not at all, since half a split would give ratings that look right and are not. Datasets
     of bare outcomes, current or legacy, become splits 1, 2, ... in the order of their names. Raises ``SchemaError``
     for a readable dataset of something else, and for outcomes beside numbered splits.
+
+    All files are checked in one pass, and all sound datasets of one layout are read by one scan.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"no game results at {folder}")
     if stored := StoredTable.find(spark, folder):
-        return Deliveries(as_games(stored.read(), 1, folder), {})
-
-    def read_splits(paths: list[str]) -> DataFrame:
-        return _strict_reader(spark).schema(schemas.GAMES).option("basePath", folder).parquet(*paths)
+        return Deliveries(as_games(stored.read(), 1, folder), empty(spark, VERDICTS), {})
 
-    def read_others(paths: list[str]) -> DataFrame:
-        return reduce(DataFrame.union, (others[path] for path in paths))
-
-    splits, parts = _list_datasets(spark, folder)
-    others, skipped = _open_datasets(spark, parts, beside_splits=bool(splits))
-    readable = []
-    for read, paths in ((read_splits, splits), (read_others, list(others))):
-        skipped |= _find_damaged(read, paths)
-        if sound := [path for path in paths if path not in skipped]:
-            readable.append(read(sound))
+    verdicts = inspect_files(spark, folder, schemas.GAMES)
+    datasets = _datasets(verdicts, folder)
+    skipped = {_path_of(folder, name): reason for name, found in datasets.items() if (reason := _objection(found))}
     for path, reason in skipped.items():
         log.warning("skipping %s: %s", path, reason)
-    games = reduce(DataFrame.unionByName, readable, empty(spark, schemas.GAMES))
-    return Deliveries(games, skipped, all_skipped=bool(skipped) and not readable)
-
-
-def _list_datasets(spark: SparkSession, folder: str) -> tuple[list[str], dict[str, list[str]]]:
-    """The folders named split_no=N, and what each other dataset consists of. Loose part files are one dataset."""
-    splits, parts = [], {folder: [folder]} if files.is_file(spark, folder) else {}
-    for name in files.children(spark, folder):
-        path = files.join(folder, name)
-        if name.startswith("split_no="):
-            splits.append(path)
-        else:
-            is_loose_part = name.startswith("part-") and files.is_file(spark, path)
-            parts.setdefault(folder if is_loose_part else path, []).append(path)
-    return splits, parts
-
-
-def _open_datasets(
-    spark: SparkSession, parts: dict[str, list[str]], beside_splits: bool
-) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """The datasets whose stored schema can be read, as games, and the reason for each of the others."""
-    opened, skipped, numbered = {}, {}, {True} if beside_splits else set()
-    for place, (path, members) in enumerate(parts.items(), start=1):
-        try:
-            stored = with_current_names(_strict_reader(spark).parquet(*members))
-        except (Py4JJavaError, PySparkException) as error:
-            skipped[path] = _damage(error)
-        else:
-            opened[path] = as_games(stored, place, path)
-            numbered.add("split_no" in stored.columns)
+
+    alike = defaultdict(list)
+    for found in datasets.values():
+        if not _objection(found):
+            alike[found.layouts[0], found.in_split_folders].append(found)
+    scans = {_path_of(folder, group[0].dataset): _scan(spark, folder, group, len(datasets)) for group in alike.values()}
+    numbered = {"split_no" in scan.columns for scan in scans.values()}
+    if numbered == {False}:
+        places = small_table(spark, ((name, place) for place, name in enumerate(datasets, start=1)), _PLACES)
+        scans = {path: lookup(scan, places, "dataset") for path, scan in scans.items()}
+    readable = [as_games(scan, 1, path) for path, scan in scans.items()]
     if len(numbered) > 1:
         raise schemas.SchemaError("outcomes without a split_no lie beside numbered splits, so their order is unknown")
-    return opened, skipped
-
-
-def _strict_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that fails on damage whatever the session says, rather than give half a dataset."""
-    return spark.read.option("ignoreCorruptFiles", False)
-
-
-def _find_damaged(read: Callable[[list[str]], DataFrame], paths: list[str]) -> dict[str, str]:
-    """Scan the datasets together, and halve the list only if that fails: sound data is checked in one job."""
-    if not paths:
-        return {}
-    try:
-        schemas.enforce(read(paths), schemas.GAMES).write.format("noop").mode("overwrite").save()
-    except (Py4JJavaError, PySparkException) as error:
-        reason = _damage(error)
-    else:
-        return {}
-    if len(paths) == 1:
-        return {paths[0]: reason}
-    middle = len(paths) // 2
-    return _find_damaged(read, paths[:middle]) | _find_damaged(read, paths[middle:])
-
-
-def _damage(error: Exception) -> str:
-    """What an error says is wrong with a dataset. It is raised again if it says nothing of the kind."""
-    for condition, reason in _DAMAGE.items():
-        if condition in str(error):
-            return reason
-    raise error
+    games = reduce(DataFrame.union, readable, empty(spark, schemas.GAMES))
+    return Deliveries(games, verdicts, skipped, all_skipped=bool(skipped) and not readable)
+
+
+def _datasets(verdicts: DataFrame, folder: str) -> dict[str, Row | None]:
+    """What the verdicts say of each dataset, in the order of the names; None for one that has no file."""
+    spark = verdicts.sparkSession
+    placed = verdicts.select("*", *_whereabouts(spark, folder, "file_path"))
+    unnumbered = f"if(contains(below, '/split_no=') AND folder_split IS NULL, '{LACKS_VALUES}', NULL)"
+    summaries = placed.groupBy("dataset").agg(
+        *named(
+            entries="collect_set(entry)",
+            layouts="collect_set(layout)",
+            in_split_folders="bool_and(folder_split IS NOT NULL)",
+            fault=f"min(substring_index(file_path, '/', -1) || ' ' || coalesce(fault, {unnumbered}))",
+        )
+    )
+    by_entry = {entry: found for found in summaries.collect() for entry in found.entries}
+    entries = sorted({*files.children(spark, folder), *by_entry})
+    return {by_entry[entry].dataset if entry in by_entry else entry: by_entry.get(entry) for entry in entries}
+
+
+def _objection(found: Row | None) -> str | None:
+    if found is None:
+        return "holds no data files"
+    return found.fault or ("its files differ in their columns" if len(found.layouts) > 1 else None)
+
+
+def _scan(spark: SparkSession, folder: str, group: list[Row], n_datasets: int) -> DataFrame:
+    """Some datasets of one layout under current names, with each row's ``dataset`` and any split that its path has."""
+    entries = [_ITSELF] if len(group) == n_datasets else [entry for found in group for entry in found.entries]
+    reader = spark.read.schema(StructType.fromJson(json.loads(group[0].layouts[0])))
+    # Damage that arises after the check must fail the job, whatever the session says, rather than give half a dataset.
+    reader = reader.options(ignoreCorruptFiles=False, recursiveFileLookup=True)
+    stored = reader.parquet(*(files.escape(_path_of(folder, entry)) for entry in entries))
+    rows = with_current_names(stored.select("*", *_whereabouts(spark, folder, files.SCANNED_PATH)))
+    return derive(rows, split_no="folder_split") if group[0].in_split_folders else rows
+
+
+def _whereabouts(spark: SparkSession, folder: str, file_path: str) -> list[Column]:
+    """A file's path ``below`` the folder, the ``entry`` and ``dataset`` there, and the split that its path names."""
+    below = f"substr({file_path}, {len(files.qualified(spark, folder).rstrip('/')) + 1})"
+    entry = f"split_part({below}, '/', 2)"
+    return named(
+        below=below,
+        entry=entry,
+        dataset=f"if({below} RLIKE '^/part-[^/]*$', '{_ITSELF}', {entry})",
+        folder_split=f"try_cast(regexp_extract({below}, '/split_no=(-?[0-9]+)/') AS int)",
+    )
+
+
+def _path_of(folder: str, name: str) -> str:
+    return folder if name == _ITSELF else files.join(folder, name)
