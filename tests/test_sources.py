@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 from datetime import datetime, timezone
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -16,16 +17,18 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tests.support.made_up import game_row, round_rows
-from tests.support.tables import assert_same_rows, frame, records, settings, write_table
+from tests.support.stores import counting_jobs
+from tests.support.tables import assert_same_rows, frame, physical_plan, records, settings, write_table
 from tricktally import schemas
 from tricktally.schemas import INT, TEXT, SchemaError, declare
-from tricktally.sources import files, scratch
+from tricktally.settings import PART_ROWS
+from tricktally.sources import files, inspection, scratch
 from tricktally.sources.csv_files import read_csv, write_csv
 from tricktally.sources.deliveries import read_deliveries, write_deliveries
 from tricktally.sources.legacy import ROUND_NAMES, read_rounds
 from tricktally.sources.literals import small_table
 from tricktally.sources.logs import read_logs
-from tricktally.sources.stored import StoredTable
+from tricktally.sources.stored import Ranges, StoredTable
 from tricktally.sources.tables import read_checked, read_optional
 
 NOTES = declare({"id": INT, "note": TEXT}, optional=["note"])
@@ -115,6 +118,62 @@ def test_one_damaged_part_file_rejects_the_whole_folder_of_parts(spark, tmp_path
         read_deliveries(spark, str(tmp_path / "games")).usable_games()
 
 
+def test_every_file_gets_its_own_verdict(spark, tmp_path, store):
+    def written(name: str, rows: list[dict]):
+        write_table(tmp_path / "games" / name, "games", rows)
+        return tmp_path / "games" / name
+
+    games = [game_row(number, [f"player{number}"], ["bob"]) for number in range(500)]
+    sound = written("a/sound.parquet", games).read_bytes()
+    written("a/no_rows.parquet", [])
+    written("b/page.parquet", games).write_bytes(sound[:4] + bytes(200) + sound[204:])
+    written("b/footer.parquet", games).write_bytes(sound[:-20])
+    written("c/zero.parquet", games).write_bytes(b"")
+    written("c/rest.parquet", games)
+    written("d/null.parquet", [game_row(1, ["ann"], ["bob"], draw=None)])
+    (tmp_path / "games" / "e").mkdir()
+    delivered = read_deliveries(spark, f"{store}/games")
+    assert {row.file_path.rpartition("/")[2]: (row.n_rows, row.fault) for row in delivered.verdicts.collect()} == {
+        "sound.parquet": (500, None),
+        "no_rows.parquet": (0, None),
+        "page.parquet": (500, inspection.BAD_PAGE),
+        "footer.parquet": (None, inspection.BAD_FOOTER),
+        "zero.parquet": (None, inspection.NO_CONTENT),
+        "rest.parquet": (500, None),
+        "null.parquet": (1, inspection.LACKS_VALUES),
+    }
+    assert sorted(delivered.skipped) == [f"{store}/games/{name}" for name in "bcde"]
+    assert_same_rows(delivered.games, games)
+
+
+def test_a_file_that_fails_its_checksums_rejects_its_split(spark, tmp_path, store):
+    games = [game_row(number, [f"player{number}"], ["bob"], split_no=number % 2) for number in range(400)]
+    write_deliveries(frame(spark, "games", games), str(tmp_path / "games"))
+    content = bytearray((part := max((tmp_path / "games" / "split_no=1").glob("part-*"))).read_bytes())
+    content[100] ^= 1
+    part.write_bytes(content)
+    assert_same_rows(read_deliveries(spark, f"{store}/games").games, games[::2])
+
+
+def test_the_jobs_and_scans_grow_neither_with_the_datasets_nor_with_the_damage(spark, tmp_path):
+    def work(n_datasets: int) -> tuple[int, int]:
+        folder, sound = tmp_path / str(n_datasets), [number for number in range(n_datasets) if number % 3]
+        for number in range(n_datasets):
+            (folder / f"games_{number:03d}").mkdir(parents=True)
+            id_column = "game-id" if number % 2 else "game_id"
+            outcome = {id_column: [number], "winners": [["ann"]], "losers": [["bob"]], "draw": pa.array([0], "int32")}
+            pq.write_table(pa.table(outcome), folder / f"games_{number:03d}" / "part-0.parquet")
+            if number not in sound:
+                (folder / f"games_{number:03d}" / "part-1.parquet").write_text("cut off")
+        with counting_jobs(spark) as jobs:
+            games = read_deliveries(spark, str(folder)).games
+            assert sorted(games.select("game_id", "split_no").collect()) == [(n, n + 1) for n in sound]
+            return jobs(), physical_plan(games).count(") Scan parquet")
+
+    # Beyond 32 paths, Spark lists them in one job of its own.
+    assert work(3) == work(30) and work(120) == work(240)
+
+
 def test_datasets_of_something_else_or_of_unknown_order_are_refused(spark, tmp_path):
     write_table(tmp_path / "wrong" / "a.parquet", "ratings", [{"player_id": "ann", "elo": 1.0}])
     with pytest.raises(SchemaError, match="a.parquet: column game_id is missing"):
@@ -126,7 +185,7 @@ def test_datasets_of_something_else_or_of_unknown_order_are_refused(spark, tmp_p
         read_deliveries(spark, str(tmp_path / "mixed"))
 
 
-@pytest.mark.parametrize(("folders_per_merge", "part"), [(2, None), (3, "id div 2"), (16, None)])
+@pytest.mark.parametrize(("folders_per_merge", "part"), [(2, None), (3, "id div 2"), (3, Ranges("id")), (16, None)])
 def test_a_stored_table_replaces_and_removes_by_key(spark, tmp_path, folders_per_merge, part):
     table = StoredTable(spark, str(tmp_path), NOTES, ["id"], folders_per_merge, part)
     steps = [
@@ -166,6 +225,22 @@ def test_merged_folders_keep_the_table_and_make_older_ones_obsolete(spark, tmp_p
     assert sorted(table.written(11).collect()) == sorted(rows)
 
 
+@pytest.mark.parametrize("ids", ["id + 1", "shiftleft(id, 30)", "if(id < 99990, id, shiftleft(id, 40))"])
+def test_ranges_are_even_and_prune_whatever_the_ids_look_like(spark, tmp_path, ids):
+    def table() -> StoredTable:
+        return StoredTable(spark, str(tmp_path), declare({"id": schemas.LONG}), ["id"], part=Ranges("id"))
+
+    with settings(spark, {PART_ROWS.key: "2500"}):
+        table().write(0, spark.range(100_000).selectExpr(f"{ids} AS id"))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*/part=*/*.parquet")]
+    assert len(sizes) == 40 and max(sizes) <= 3_000
+
+    old = spark.range(100_000).where("id IN (0, 1, 61000)").selectExpr(f"{ids} AS id")
+    found = table().rows_of(old.union(spark.range(1).selectExpr("shiftleft(1L, 62)")))
+    assert_same_rows(found, records(old))
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"part=0", "part=24"}
+
+
 def test_a_stored_table_ignores_unfinished_and_repeated_steps(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), NOTES, ["id"])
     with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):

@@ -135,20 +135,22 @@ def test_whole_tables_as_streams(spark, input_dir):
     assert_same_rows(queries.stream_elo(spark, input_dir), plain.ratings())
 
 
-def test_a_batch_with_an_old_and_a_new_game_reads_only_their_parts(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("spacing", [1 << 30, 20_000])
+def test_a_batch_with_an_old_and_a_new_game_reads_only_their_parts(spark, tmp_path, monkeypatch, spacing):
     def watched_scan(*arguments, scan=StoredTable._scan):
         scanned.append(scan(*arguments))
         return scanned[-1]
 
-    history = [row for part in range(6) for row in round_rows(part << 30)]
+    history = [row for part in range(6) for row in round_rows(part * spacing)]
     write_table(tmp_path / "in" / "a.parquet", "rounds", history)
     rounds.keep_outcomes(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    write_table(tmp_path / "in" / "b.parquet", "rounds", round_rows(0, 1, (0, 200)) + round_rows((5 << 30) + 1))
+    write_table(tmp_path / "in" / "b.parquet", "rounds", round_rows(0, 1, (0, 200)) + round_rows(5 * spacing + 1))
     scanned = []
     monkeypatch.setattr(StoredTable, "_scan", watched_scan)
     outcomes = rounds.keep_outcomes(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     by_the_batch = {Path(file).parent.name for scan in scanned[:-2] for file in scan.inputFiles()}
-    assert by_the_batch == {"part=0", "part=5"}
+    # The new game lies beyond the last stored limit, so nothing at all is read for it.
+    assert by_the_batch == {"part=0"}
     assert [row.winners[0] for row in outcomes.orderBy("game_id").collect()] == ["bob"] + ["ann"] * 6
 
 

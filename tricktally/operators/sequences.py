@@ -16,12 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import Expression, column, derive
+from tricktally.operators.quantiles import range_of, upper_limits
 from tricktally.settings import STRETCH_ROWS
 
-# Keeps the list of cut points small enough to be a constant in the plan; beyond it the stretches grow instead.
-_MOST_STRETCHES = 10_000
-_QUANTILE_STEPS_PER_STRETCH = 10
-
 
 @dataclass(frozen=True)
 class Sequences:
@@ -44,12 +41,8 @@ class Sequences:
     @classmethod
     def by_quantiles(cls, source: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sequences:
         """Groups ordered by any numbers, cut at quantiles of the first order column in ``source``."""
-        stretches = min(math.ceil(source.count() / STRETCH_ROWS.get(source.sparkSession)), _MOST_STRETCHES)
-        if stretches <= 1:
-            return cls(by, order, None)
-        shares = [step / stretches for step in range(1, stretches)]
-        cuts = source.approxQuantile(order[0], shares, 1 / (_QUANTILE_STEPS_PER_STRETCH * stretches))
-        return cls(by, order, _cuts_below(order[0], sorted(set(cuts))))
+        stretches = math.ceil(source.count() / STRETCH_ROWS.get(source.sparkSession))
+        return cls(by, order, range_of(order[0], upper_limits(source, order[0], stretches)) if stretches > 1 else None)
 
     def within(self, *columns: str) -> Sequences:
         """The same order in groups that are divided further by ``columns``."""
@@ -97,13 +90,3 @@ def _look_back(df: DataFrame, window: WindowSpec, sums: Iterable[str], latest: I
         **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums},
         **{name: F.last(name, ignorenulls=True).over(earlier) for name in latest},
     )
-
-
-def _cuts_below(value: str, cuts: list[float]) -> Column:
-    """How many of the sorted cut points lie below a value, by binary search."""
-    points = ", ".join(f"{cut!r}D" for cut in cuts)
-    strides = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
-    return F.expr(
-        f"""aggregate(array({strides}), 0,
-                      (_n, _stride) -> if(get(array({points}), _n + _stride - 1) < {value}, _n + _stride, _n))"""
-    )

@@ -10,31 +10,47 @@ rewritten only a few times ever, and a reader opens only a few dozen folders. Th
 
 A large table is divided into *parts*, such as ranges of game ids, with a subfolder for each. Looking rows up lists
 and reads only the parts that they fall in, so a batch costs what it touches however long the history is.
+Each folder takes the limits of its ranges from its own rows and keeps them in a file, so the parts are even whatever
+the ids look like, and a merge of folders evens them out anew.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tricktally.functions.expressions import derive
 from tricktally.operators.lookup import lookup, lookup_computed
+from tricktally.operators.quantiles import range_of, upper_limits
 from tricktally.schemas import LONG, declare
+from tricktally.settings import PART_ROWS
 from tricktally.sources import files
 from tricktally.sources.literals import empty
-from tricktally.sources.scratch import checkpoint
+from tricktally.sources.scratch import checkpoint, spill_files
 
 # The step of a row's folder, whether the row only marks its key as removed, and whether an earlier step wrote it.
 _BOOKKEEPING = declare({"_step": LONG, "_removed": BooleanType(), "_carried": BooleanType()})
+_LIMITS_FILE = "_limits.json"
+_FEWEST_RANGES = 16
 
-# Game ids rise with time, and a range of this many holds about two weeks of games.
-GAME_RANGE = "shiftright(game_id, 30)"
+
+@dataclass(frozen=True)
+class Ranges:
+    """Parts that are ranges of a numeric column, with limits taken from the data."""
+
+    column: str
+
+
+# Game ids rise with time, so the games of one batch mostly lie close together.
+GAME_RANGE = Ranges("game_id")
 
 
 def week_of(time: str) -> str:
@@ -54,7 +70,7 @@ class _Folder(NamedTuple):
 class StoredTable:
     """With a ``key``, the rows of a step replace all earlier rows of their keys; without, steps only append.
 
-    ``part`` is SQL for a row's part, a whole number. It must follow from the key, and stay the same for good.
+    ``part`` is ``Ranges``, or SQL for a row's part as a whole number. It must follow from the key and never change.
     """
 
     spark: SparkSession
@@ -62,7 +78,7 @@ class StoredTable:
     schema: StructType
     key: Sequence[str] = ()
     folders_per_merge: int = 16
-    part: str | None = None
+    part: Ranges | str | None = None
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> StoredTable | None:
@@ -141,23 +157,45 @@ class StoredTable:
         return self.written(step)
 
     def _store(self, content: DataFrame, folder: str) -> None:
-        if self.part:
-            writer = derive(content, part=self.part).hint("rebalance", "part").write.partitionBy("part")
-            writer.options(**files.MARK_WHEN_FINISHED).parquet(folder, mode="overwrite")
-            if not files.children(self.spark, folder):
-                # Without rows Spark writes no file, and ``find`` needs one to learn the schema.
-                content.limit(0).write.parquet(folder, mode="append")
-        else:
+        if self.part is None:
             content.write.options(**files.MARK_WHEN_FINISHED).parquet(folder, mode="overwrite")
+            return
+        if isinstance(self.part, Ranges):
+            with spill_files(self.spark, "step") as spill:
+                rows = spill(content)
+                ranges = max(math.ceil(rows.count() / PART_ROWS.get(self.spark)), _FEWEST_RANGES)
+                limits = upper_limits(rows, self.part.column, ranges)
+                self._store_parts(rows, range_of(self.part.column, limits), folder)
+            files.write_bytes(self.spark, files.join(folder, _LIMITS_FILE), json.dumps(limits).encode())
+        else:
+            self._store_parts(content, F.expr(self.part), folder)
+        files.mark_finished(self.spark, folder)
+
+    def _store_parts(self, content: DataFrame, part: Column, folder: str) -> None:
+        writer = derive(content, part=part).hint("rebalance", "part").write.partitionBy("part")
+        writer.options(**files.LEAVE_UNMARKED).parquet(folder, mode="overwrite")
+        if not files.children(self.spark, folder):
+            # Without rows Spark writes no file, and ``find`` needs one to learn the schema.
+            content.limit(0).write.options(**files.LEAVE_UNMARKED).parquet(folder, mode="append")
 
     def _near(self, live: list[_Folder], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows of the parts that ``wanted`` touches, and the distinct wanted rows."""
-        distinct, parts = checkpoint(wanted.distinct()), None
-        if self.part:
-            parts = {f"part={number}" for (number,) in distinct.selectExpr(self.part).distinct().collect()}
+        distinct, parts = checkpoint(wanted.distinct()), {}
+        if divided := {folder: part for folder in live if (part := self._part_in(folder)) is not None}:
+            touched = distinct.agg(*(F.collect_set(part).alias("parts") for part in divided.values())).first()
+            parts = {folder: {f"part={number}" for number in numbers} for folder, numbers in zip(divided, touched)}
         return self._rows(self._newest(live, parts)), distinct
 
-    def _newest(self, folders: list[_Folder], parts: set[str] | None = None) -> DataFrame:
+    def _part_in(self, folder: _Folder) -> Column | None:
+        """A row's part in a folder. None if that is unknown, so that the whole folder must be read."""
+        if not isinstance(self.part, Ranges):
+            return None if self.part is None else F.expr(self.part)
+        path = files.join(folder.under(self.path), _LIMITS_FILE)
+        if not files.exists(self.spark, path):
+            return None
+        return range_of(self.part.column, json.loads(files.read_bytes(self.spark, path)))
+
+    def _newest(self, folders: list[_Folder], parts: Mapping[_Folder, set[str]] | None = None) -> DataFrame:
         """What the last of the folders that has a key says about it. The oldest is the largest and is read once."""
         if not self.key or len(folders) <= 1:
             return self._scan(folders, parts)
@@ -170,12 +208,14 @@ class StoredTable:
     def _rows(self, stored: DataFrame) -> DataFrame:
         return stored.where("NOT _removed").select(*self.schema.names)
 
-    def _scan(self, folders: list[_Folder], parts: set[str] | None = None) -> DataFrame:
-        stored = StructType([*self.schema.fields, *_BOOKKEEPING.fields])
-        paths = [folder.under(self.path) for folder in folders]
-        if parts is not None:
-            present = ((path, name) for path in paths for name in files.children(self.spark, path))
-            paths = [files.join(path, name) for path, name in present if name in parts]
+    def _scan(self, folders: list[_Folder], parts: Mapping[_Folder, set[str]] | None = None) -> DataFrame:
+        stored, paths = StructType([*self.schema.fields, *_BOOKKEEPING.fields]), []
+        for folder in folders:
+            path = folder.under(self.path)
+            if parts and folder in parts:
+                paths += [files.join(path, name) for name in parts[folder] & {*files.children(self.spark, path)}]
+            else:
+                paths.append(path)
         if not paths:
             return empty(self.spark, stored)
         return self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
