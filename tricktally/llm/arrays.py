@@ -106,3 +106,13 @@ def distinct_per_run(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray
     keys = np.sort(owners_of(counts).astype(np.uint64) << 32 | hashes >> 32)
     keys = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
     return keys.astype(np.uint32), np.bincount((keys >> 32).astype(np.int64), minlength=len(counts))
+
+
+def lowest_connected(size: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of ``size`` items, the lowest one that the pairs, given as two rows, connect it with."""
+    labels = np.arange(size)
+    while ((ends := labels[pairs])[0] != ends[1]).any():
+        np.minimum.at(labels, ends.max(axis=0), ends.min(axis=0))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels

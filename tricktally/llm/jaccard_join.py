@@ -147,7 +147,7 @@ def _verify(members: DataFrame, forest: Forest) -> DataFrame:
                 pairs = np.concatenate(list(_candidate_pairs(tile, np.array([size]), forest)), axis=1)
                 pairs = pairs[:, _similarities(tile["text"], *pairs, forest) >= forest.threshold]
                 np.add.at(links, start + pairs.ravel(), copies[start + pairs[::-1].ravel()])
-                roots[start : start + size] = start + _lowest_connected(size, pairs)
+                roots[start : start + size] = start + arrays.lowest_connected(size, pairs)
             found = pa.record_batch({"key": batch["key"], "root": batch["key"].take(roots), "links": links})
             yield found.filter(links > 0)
 
@@ -201,13 +201,3 @@ def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, forest:
         matrix[rows[inside], columns[inside] - first] = 1
         common += (matrix @ matrix.T)[left, right].astype(np.int64)
     return common / (sizes[left] + sizes[right] - common)
-
-
-def _lowest_connected(size: int, pairs: np.ndarray) -> np.ndarray:
-    """For each of a tile's rows, the lowest row that the pairs connect it with."""
-    labels = np.arange(size)
-    while ((ends := labels[pairs])[0] != ends[1]).any():
-        np.minimum.at(labels, ends.max(axis=0), ends.min(axis=0))
-        while (labels[labels] != labels).any():
-            labels = labels[labels]
-    return labels
