@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tricktally.llm.collocations import mine_collocations
+from tricktally.llm.embedding_dedup import embedding_components
 from tricktally.llm.exact_dedup import find_copies
 from tricktally.llm.jaccard_join import jaccard_classes
 from tricktally.llm.language import fit_languages
@@ -27,7 +29,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: ``documents``, ``labels``, ``pages`` or ``embeddings``."""
+    """One of the corpus tables: ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -90,6 +92,16 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's component of near copies at a cosine of 0.9, and the number of vectors that it is linked to."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of two or three words in each language."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def _on_all_cores(docs: DataFrame) -> DataFrame:
     """Ids and texts. A table of too few partitions to keep all cores busy is dealt out; a larger one is left alone."""
     return spread(docs.select("doc_id", "text"), "doc_id")
