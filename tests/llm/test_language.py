@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import odd_documents, prose, table, with_clashes
-from tricktally.llm import queries
+from tests.support.tables import assert_same_rows, records
+from tricktally.llm import language, queries
 from tricktally.llm.language import WINDOW_BYTES, LanguageModel, fit_languages
 
 COLUMNS = "doc_id long, text string, lang string"
@@ -69,3 +71,38 @@ def test_without_examples_everything_is_undetermined(spark):
 def test_held_out_accuracy(spark, sample_dir):
     found = queries.language_id(spark, sample_dir).join(queries.read_table(spark, sample_dir, "documents"), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
+
+
+def by_loops(model: LanguageModel, text: str) -> tuple[str, float]:
+    data, votes = text.lower().encode(), np.zeros(len(model.languages))
+    for start in range(0, len(data), WINDOW_BYTES):
+        window = data[start : start + WINDOW_BYTES]
+        padded = list(window.ljust(WINDOW_BYTES + 3, b"\xff"))
+        responses = [model.embeddings[padded[at : at + 4]].ravel() @ model.filters for at in range(WINDOW_BYTES)]
+        hidden = np.maximum(np.max(responses, axis=0) + model.filter_bias, 0)
+        weights = np.exp((hidden @ model.output + model.output_bias).astype(float))
+        votes += len(window) * weights / weights.sum()
+    return model.languages[votes.argmax()], votes.max() / len(data)
+
+
+def test_predictions_match_plain_loops_over_windows_and_filters(spark, model):
+    texts = ["x", "Ka", "größe 語 🙂", "a" * WINDOW_BYTES, prose(5, 0)[: WINDOW_BYTES + 1]]
+    texts += [prose(n, n) + LANGUAGES["mirrored"](prose(9 - n, n)) for n in range(9)]
+    for row in model.predict(table(spark, list(enumerate(texts)))).collect():
+        name, score = by_loops(model, row.text)
+        assert (row.lang_pred, row.score) == (name, pytest.approx(score, abs=1e-4))
+
+
+def test_training_can_draw_every_window_of_a_long_text():
+    text = "".join(f"window {n}".ljust(WINDOW_BYTES) for n in range(300))
+    drawn = language._drawn_windows(pa.array([None, text, "12"]), pa.array([1, -2, 3]), draws=6_000).to_pylist()
+    assert [len(windows) // WINDOW_BYTES for windows in drawn] == [0, 6_000, 0]
+    assert {int(number) for number in drawn[1].split()[1::2]} == set(range(300))
+
+
+def test_the_languages_of_held_out_documents_change_no_prediction(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    relabelled = "if(crc32(binary(string(doc_id))) % 4 = 2, 'xx', lang) AS lang"
+    docs = queries.read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", relabelled)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(queries.language_id(spark, str(tmp_path)), records(queries.language_id(spark, data_dir)))

@@ -7,6 +7,7 @@ whole text then vote with their probabilities, in proportion to the bytes that t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tricktally.llm import arrays
 from tricktally.llm.documents import annotate, collect_examples, labelled_sample
@@ -28,7 +30,7 @@ _PADDING = 0xFF
 _EMBEDDING_SIZE = 8
 # Windows per matrix product: few enough for the responses to stay in the processor's cache.
 _BATCH_WINDOWS = 32
-_TRAINING_WINDOWS_PER_TEXT, _WINDOWS_PER_STEP = 4, 96
+_WINDOWS_PER_STEP = 96
 
 
 @dataclass(frozen=True)
@@ -111,9 +113,16 @@ def fit_languages(
     steps: int = 600,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on windows spread over the texts of at most ``sample_rows`` documents that have a ``lang`` and an id."""
+    """Train on the whole texts of at most ``sample_rows`` documents that have a ``lang`` and an id.
+
+    Every step takes fresh windows, each from any place in any of those texts, and a text weighs the same however long
+    it is. Tasks make these draws, so the driver holds only the windows that the steps use. Texts without a letter
+    teach nothing, and without examples no language is learned.
+    """
     sample = labelled_sample(docs, docs.select("doc_id", "lang"), sample_rows, seed)
-    described = annotate(sample, _training_windows, ["text"], "windows binary")
+    draws = math.ceil(steps * _WINDOWS_PER_STEP / max(sample.count(), 1))
+    inputs = ["text", F.xxhash64(F.lit(seed), "text")]
+    described = annotate(sample, lambda texts, salts: [_drawn_windows(texts, salts, draws)], inputs, "windows binary")
     table = collect_examples(described.where("length(windows) > 0"), "lang", "windows")
     windows = np.frombuffer(b"".join(table["windows"].to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES)
     languages, numbers = np.unique(table["lang"].to_numpy(), return_inverse=True)
@@ -129,9 +138,10 @@ def fit_languages(
         np.zeros(len(languages)),
     ]
     model = LanguageModel(tuple(languages), *(values.astype(np.float32) for values in start))
+    batches = iter(np.resize(random.permutation(len(windows)), (steps, _WINDOWS_PER_STEP)))
 
     def gradients() -> list[np.ndarray]:
-        drawn = random.integers(len(windows), size=_WINDOWS_PER_STEP)
+        drawn = next(batches)
         # Half of the windows are cut short, as those of short texts are.
         lengths = random.integers(8, 2 * WINDOW_BYTES, size=(_WINDOWS_PER_STEP, 1))
         shortened = np.where(np.arange(WINDOW_BYTES) < lengths, windows[drawn], _PADDING)
@@ -159,10 +169,11 @@ def _spans(windows: np.ndarray, width: int) -> np.ndarray:
     return sliding_window_view(padded, width, axis=0)
 
 
-def _training_windows(texts: pa.Array) -> list[pa.Array]:
+def _drawn_windows(texts: pa.Array, salts: pa.Array, draws: int) -> pa.Array:
+    """So many windows of each text that has any, end to end, each drawn evenly from all of them."""
     windows, counts = _windows(texts)
-    taken = np.minimum(counts, _TRAINING_WINDOWS_PER_TEXT)
+    taken = draws * (counts > 0)
     owners = arrays.owners_of(taken)
-    places = (2 * arrays.places_in(taken) + 1) * counts[owners] // (2 * taken[owners])
-    chosen = windows[arrays.offsets_of(counts)[owners] + places]
-    return [arrays.binaries(chosen.ravel(), arrays.offsets_of(taken * WINDOW_BYTES))]
+    hashes = arrays.scramble((salts.to_numpy()[owners] + arrays.places_in(taken)).view(np.uint64))
+    chosen = windows[arrays.offsets_of(counts)[owners] + (hashes >> 1).view(np.int64) % counts[owners]]
+    return arrays.binaries(chosen.ravel(), arrays.offsets_of(taken * WINDOW_BYTES))
