@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import product
+import math
+import string
+import tracemalloc
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import odd_documents, prose, table, with_clashes, words
+from tests.support.tables import assert_same_rows, records
 from tricktally.llm import quality, queries
 from tricktally.llm.quality import fit_quality, line_marginals
 
@@ -89,3 +93,68 @@ def test_scoring_weighs_the_same_features_as_training():
     features, weights = generator.normal(size=(8, 5)), generator.normal(size=18)
     expected = quality._in_context(features, counts) @ weights
     assert quality._emissions(features, weights, counts) == pytest.approx(expected)
+
+
+def plain_features(line: bytes, lines: list[bytes]) -> list[float]:
+    marks = "".join(mark for mark in string.punctuation if mark not in ".?,;:!")
+    kinds = (string.whitespace, string.ascii_uppercase, string.digits, ".?", ",;:", "!", marks)
+    split, per_word = line.split(), 1 / max(len(line.split()), 1)
+    return [
+        *(math.sqrt(sum(byte in kind.encode() for byte in line) / max(len(line), 1)) for kind in kinds),
+        not line,
+        math.log1p(len(split)),
+        math.log1p(len(b"".join(split)) * per_word),
+        sum(len(word) <= 3 for word in split) * per_word,
+        sum(word == following for word, following in pairwise(split)) * per_word,
+        (len(split) - len(set(split))) * per_word,
+        bool(line) and lines.count(line) > 1,
+        line[:1].isupper(),
+        line.endswith((b".", b"?")),
+    ]
+
+
+def by_all_labellings(model: quality.QualityModel, text: str) -> float:
+    lines = [line.strip() for line in text.encode().split(b"\n")]
+    own = [(np.array(plain_features(line, lines)) - model.centre) / model.scale for line in lines]
+    padded = [0 * own[0], *own, 0 * own[0]]
+    rows = [[*line, *padded[n], *padded[n + 2], n == 0, n == len(own) - 1, 1] for n, line in enumerate(own)]
+    emissions = np.array(rows) @ model.weights
+    labellings = np.array(list(product([0, 1], repeat=len(lines))))
+    weights = np.exp(labellings @ emissions + model.transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1))
+    share = np.average(weights @ labellings / weights.sum(), weights=[len(b"".join(line.split())) for line in lines])
+    return 1 / (1 + math.exp(-model.calibration @ [share, 1]))
+
+
+def test_scores_match_plain_features_and_a_sum_over_all_labellings(spark, model):
+    texts = ["x", "Größe 12, 語?\n\n  go go go; (a) \r\nGröße 12, 語?", "Ka lo!\tmi: NU.\nka\nka"]
+    texts += [f"{prose(n, n)}\n{junk(5 - n, n)}" for n in range(6)]
+    for row in model.score(table(spark, list(enumerate(texts)))).collect():
+        assert row.score == pytest.approx(by_all_labellings(model, row.text))
+
+
+def test_the_gradient_covers_whole_chains_of_any_length():
+    generator, counts = np.random.default_rng(0), np.array([1, 25_000, 3])
+    chains = quality._Chains(generator.normal(size=(counts.sum(), 2)), counts, np.array([True, False, False]))
+    parameters, nudge, line_model = generator.normal(size=13), generator.normal(0, 1e-6, 13), generator.normal(size=3)
+    lower, middle, upper = (quality._field_loss(chains, parameters + n * nudge, line_model) for n in (-1, 0, 1))
+    assert (upper[0] - lower[0]) / 2 == pytest.approx(middle[1] @ nudge, rel=1e-5)
+
+
+def test_long_labelled_texts_never_reach_the_driver(spark):
+    rows = [(n, f"{(prose if n % 2 else junk)(20, n)}\n" * 500) for n in range(8)]
+    docs, labels = table(spark, rows), table(spark, [(n, n % 2) for n, _ in rows], "doc_id long, quality int")
+    tracemalloc.start()
+    model = fit_quality(docs, labels)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # The features of these 80,000 lines alone take 10 MB.
+    assert peak < 5 << 20
+    assert [row.predicted for row in model.score(docs).select("predicted").collect()] == [0, 1] * 4
+
+
+def test_the_labels_of_held_out_documents_change_no_score(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    flipped = "if(crc32(binary(string(doc_id))) % 3 = 1, 1 - quality, quality) AS quality"
+    for name, columns in (("documents", ["doc_id", "text"]), ("labels", ["doc_id", flipped])):
+        queries.read_table(spark, data_dir, name).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(queries.quality(spark, str(tmp_path)), records(queries.quality(spark, data_dir)))

@@ -6,6 +6,9 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+# The share of the loss below which a further step of Newton's method is not worth a pass.
+_NEGLIGIBLE_GAIN = 0.01
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
@@ -45,3 +48,27 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float, steps:
         curvature = (features.T * (chances * (1 - chances))) @ features + ridge * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, features.T @ (chances - labels) + ridge * weights)
     return weights
+
+
+def log_loss(logits: np.ndarray, labels: np.ndarray) -> float:
+    """How surprising all the 0/1 labels are under these log-odds."""
+    return np.logaddexp(0, np.where(labels, -logits, logits)).sum()
+
+
+def newton(objective: Callable[[np.ndarray], Sequence], size: int, ridge: float, passes: int = 25) -> np.ndarray:
+    """Minimise a convex loss plus a ridge penalty in few calls of ``objective``, for when each is a pass over a table.
+
+    It gives the loss, its gradient and its curvature. That may be rough, since a step that does not help is halved.
+    """
+    point, step, lowest = np.zeros(size), np.zeros(size), np.inf
+    for _ in range(passes):
+        trial = point + step
+        loss, gradient, curvature = objective(trial)
+        loss, gradient = loss + ridge * trial @ trial / 2, gradient + ridge * trial
+        if loss >= lowest:
+            step = step / 2
+            continue
+        point, lowest, step = trial, loss, -np.linalg.solve(curvature + ridge * np.eye(size), gradient)
+        if -step @ gradient <= _NEGLIGIBLE_GAIN * loss:
+            break
+    return point

@@ -6,12 +6,19 @@ by the lines' lengths and then calibrated, is the quality of the document.
 
 With two labels every message is one number, the log-odds of good, so many chains advance together as arrays, and so do
 the stretches of a very long one.
+
+Fitting keeps the lines of the labelled documents in a table. Tasks sum losses and gradients over whole chains, and the
+driver sees only those sums.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +27,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricktally.llm import arrays
-from tricktally.llm.documents import annotate, collect_examples, labelled_sample
-from tricktally.llm.fitting import descend, fit_logistic, sigmoid, softmax
+from tricktally.llm.documents import annotate, labelled_sample
+from tricktally.llm.fitting import fit_logistic, log_loss, newton, sigmoid
+from tricktally.sources.scratch import checkpoint
 
 # Kinds of bytes whose shares describe a line. Bytes of none of them are small letters or lie beyond ASCII.
 _KINDS = (string.whitespace, string.ascii_uppercase, string.digits, ".?", ",;:", "!", string.punctuation)
 _SPACE, _CAPITAL, _FULL_STOP = 0, 1, 3
 _KIND_OF = np.array([next((k for k, kind in enumerate(_KINDS) if chr(b) in kind), len(_KINDS)) for b in range(256)])
 _N_FEATURES = len(_KINDS) + 9
+_N_WEIGHTS = 3 * _N_FEATURES + 3
 _SHORT_WORD = 3
-# Training cuts longer documents into chains of this many lines, which keeps its steps short. Scoring never does.
-_TRAINING_CHAIN = 64
+_TEXTS_PER_TASK, _LINES_AT_ONCE = 1_000, 20_000
 _RIDGE = 1.0
 # Messages start out every so many lines, and two of them count as equal if they differ by no more than rounding.
 _STRETCH_LINES, _ROUNDING = 256, 1e-12
@@ -58,7 +66,9 @@ class QualityModel:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def _score(self, texts: pa.Array) -> list:
-        features, lengths, counts = _describe_lines(texts)
+        return self._score_lines(*_describe_lines(texts))
+
+    def _score_lines(self, features: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> list:
         emissions = _emissions((features - self.centre) / self.scale, self.weights, counts)
         marginals = line_marginals(emissions, self.transitions, counts)
         shares, has_text = _weighted_means(marginals, lengths, counts)
@@ -66,43 +76,49 @@ class QualityModel:
         return [arrays.lists(marginals, counts), shares, scores]
 
 
+class _Chains(NamedTuple):
+    """Some labelled documents: the features of all their lines, how many lines each has, and whether it is good."""
+
+    features: np.ndarray
+    counts: np.ndarray
+    good: np.ndarray
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000, seed: int = 0) -> QualityModel:
     """Fit the field to at most ``sample_rows`` documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
-    Null labels are ignored. Without any labels, every text that is not blank scores 0.5.
+    A text of any length is one whole chain, and the driver's memory does not grow with it. Null labels are ignored.
+    Without any labels, every text that is not blank scores 0.5.
     """
     sample = labelled_sample(docs, labels.select("doc_id", "quality"), sample_rows, seed)
-    described = annotate(sample, _line_lists, ["text"], "features array<double>, lengths array<bigint>")
-    table = collect_examples(described, "quality", "features", "lengths")
-    features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, _N_FEATURES)
-    lengths, counts = pc.list_flatten(table["lengths"]).to_numpy(), pc.list_value_length(table["lengths"]).to_numpy()
-    good = table["quality"].to_numpy() != 0
+    # Dealt and sorted by content, so that the same sample always gives the same sums.
+    dealt = sample.repartition(math.ceil(sample_rows / _TEXTS_PER_TASK), "text").sortWithinPartitions("text", "quality")
+    described = annotate(dealt, _line_lists, ["text"], "features array<double>, lengths array<bigint>")
+    examples = checkpoint(described.selectExpr("features", "lengths", "boolean(quality) AS good"))
 
-    centre = features.sum(axis=0) / max(len(features), 1)
-    scale = np.sqrt(np.square(features - centre).sum(axis=0) / max(len(features), 1)) + 0.01
-    features = (features - centre) / scale
-    context = _in_context(features, counts)
-    weights, transitions = _fit_field(context, _line_labels(features, counts, good), counts)
+    lines, sums, squares = _total(examples, _moments)
+    centre = sums / max(lines, 1)
+    scale = np.sqrt(np.maximum(squares / max(lines, 1) - centre**2, 0)) + 0.01
 
-    shares, has_text = _weighted_means(line_marginals(context @ weights, transitions, counts), lengths, counts)
-    calibration = fit_logistic(_with_bias(shares[has_text]), good[has_text], ridge=0.01)
-    return QualityModel(centre, scale, weights, transitions, calibration)
+    def minimum(loss: Callable[[_Chains, np.ndarray], Sequence], size: int) -> np.ndarray:
+        def at(point: np.ndarray, chains: _Chains) -> Sequence:
+            return loss(chains._replace(features=(chains.features - centre) / scale), point)
 
+        return newton(lambda point: _total(examples, partial(at, point)), size, _RIDGE)
 
-def line_marginals(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The chance that each line is good, for consecutive chains of ``counts`` lines with these scores for good."""
-    forward, backward = _messages(emissions, transitions, counts)
-    return sigmoid(forward + backward)
+    line_model = minimum(_line_loss, _N_FEATURES + 1)
+    weights, transitions = _unpacked(minimum(partial(_field_loss, line_model=line_model), _N_WEIGHTS + 4))
+    return _calibrated(QualityModel(centre, scale, weights, transitions, np.zeros(2)), examples)
 
 
-def _messages(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds of good for each line from the lines up to it, and from the lines after it."""
+def line_marginals(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The chance that each line is good, for consecutive chains of ``counts`` lines with these scores for good."""
     from_behind = _forward(emissions[::-1], transitions.T, counts[::-1])[::-1]
-    return _forward(emissions, transitions, counts), from_behind - emissions
+    return sigmoid(_forward(emissions, transitions, counts) + from_behind - emissions)
 
 
 def _forward(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Pass messages along all stretches at once, each from a guess.
+    """The log-odds of good for each line from the lines up to it. All stretches start at once, each from a guess.
 
     A stretch's message then runs on into the next and corrects it, until the two agree. Chains forget, so that is soon.
     """
@@ -117,36 +133,94 @@ def _forward(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray)
     return odds
 
 
-def _fit_field(context: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and transitions under which the line labels are most likely."""
-    opens_chain = arrays.places_in(counts) % _TRAINING_CHAIN == 0
-    chains = np.diff(np.append(np.flatnonzero(opens_chain), len(labels)))
-    later = np.flatnonzero(~opens_chain)
-    observed = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
-    weights, transitions = np.zeros(context.shape[1]), np.zeros((2, 2))
+def _total(examples: DataFrame, function: Callable[[_Chains], Sequence]) -> list[np.ndarray]:
+    """The sums over all examples of the arrays that ``function`` gives for some of them. Each task reports one row."""
+    zeros = list(map(np.asarray, function(_Chains(np.empty((0, _N_FEATURES)), np.empty(0, int), np.empty(0, bool)))))
+    *cuts, size = np.cumsum([part.size for part in zeros])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            for rows in arrays.portions(batch["lengths"].value_lengths().to_numpy(), _LINES_AT_ONCE):
+                features, _, counts = _from_lists(batch["features"][rows], batch["lengths"][rows])
+                parts = function(_Chains(features, counts, batch["good"][rows].to_numpy(zero_copy_only=False)))
+                sums += np.concatenate(parts, axis=None)
+        yield pa.record_batch({"sums": [sums]})
+
+    sums = sum((row.sums for row in examples.mapInArrow(add_up, "sums array<double>").collect()), np.zeros(size))
+    return [part.reshape(zero.shape) for part, zero in zip(np.split(sums, cuts), zeros)]
+
+
+def _moments(chains: _Chains) -> list:
+    return [len(chains.features), chains.features.sum(axis=0), np.square(chains.features).sum(axis=0)]
+
 
-    def gradients() -> list[np.ndarray]:
-        emissions = context @ weights
-        forward, backward = _messages(emissions, transitions, chains)
-        before, after = forward[later - 1], (emissions + backward)[later]
-        pairs = softmax(np.array([np.zeros(len(later)), after, before, before + after]).T + transitions.ravel())
-        return [
-            (sigmoid(forward + backward) - labels) @ context + _RIDGE * weights,
-            (pairs.sum(axis=0) - observed).reshape(2, 2) + _RIDGE * transitions,
-        ]
+def _line_loss(chains: _Chains, line_model: np.ndarray) -> list:
+    """Loss, gradient and curvature of a logistic model that tells from one line whether its document is good."""
+    design, labels = _with_bias(chains.features), np.repeat(chains.good, chains.counts)
+    chances = sigmoid(odds := design @ line_model)
+    return [log_loss(odds, labels), (chances - labels) @ design, (design.T * (chances * (1 - chances))) @ design]
 
-    descend([weights, transitions], gradients, steps=100, rate=0.2)
-    return weights, transitions
 
+def _field_loss(chains: _Chains, parameters: np.ndarray, line_model: np.ndarray) -> list:
+    """How unlikely the line labels are, with the gradient and the Gauss-Newton curvature of that.
 
-def _line_labels(features: np.ndarray, counts: np.ndarray, good: np.ndarray) -> np.ndarray:
+    A labelling is as likely as all its labels, each given the one before it. So this is the loss of a logistic model
+    whose log-odds hold the backward message, and whose design is how those change with the parameters.
+    """
+    (features, counts, good), (weights, transitions) = chains, _unpacked(parameters)
+    labels, continues = _line_labels(features, counts, good, line_model), arrays.places_in(counts) > 0
+    after = _forward(_emissions(features, weights, counts)[::-1], transitions.T, counts[::-1])[::-1]
+    entering = np.array([[-1, 1, 0, 0], [0, 0, -1, 1]])[np.roll(labels, 1)] * continues[:, None]
+    chances = sigmoid(odds := after + entering @ transitions.ravel())
+    # The chance that the next line is good, if this one is bad and if it is good.
+    if_bad, if_good = sigmoid(np.roll(after, -1) + np.diff(transitions))
+    has_next = np.roll(continues, -1)
+    leaving = np.column_stack([if_bad - 1, -if_bad, 1 - if_good, if_good]) * has_next[:, None]
+
+    gradient, curvature, behind = np.zeros(len(parameters)), np.zeros((len(parameters), len(parameters))), 0
+    for lines in (slice(start, start + _LINES_AT_ONCE) for start in reversed(range(0, len(labels), _LINES_AT_ONCE))):
+        own = np.column_stack([_in_context(features, counts, lines), leaving[lines]])
+        design = _carried_back(own, (if_good[lines] - if_bad[lines]) * has_next[lines], behind)
+        behind = design[0].copy()
+        design[:, -4:] += entering[lines]
+        gradient += (chances[lines] - labels[lines]) @ design
+        curvature += (design.T * (chances[lines] * (1 - chances[lines]))) @ design
+    return [log_loss(odds, labels), gradient, curvature]
+
+
+def _carried_back(rows: np.ndarray, shares: np.ndarray, behind: np.ndarray | int) -> np.ndarray:
+    """Add to each row its share of the finished next one, or of what lies ``behind`` the last, in doubling strides."""
+    rows[-1] += shares[-1] * behind
+    shares, stride = shares[:-1], 1
+    while (np.abs(shares) > _ROUNDING).any():
+        rows[:-stride] += shares[:, None] * rows[stride:]
+        shares, stride = shares[:-stride] * shares[stride:], 2 * stride
+    return rows
+
+
+def _unpacked(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return parameters[:-4], parameters[-4:].reshape(2, 2)
+
+
+def _calibrated(model: QualityModel, examples: DataFrame) -> QualityModel:
+    """The model with the curve that best turns the good shares of the examples that are not blank into their labels."""
+
+    def shares(features: pa.Array, lengths: pa.Array) -> list:
+        return model._score_lines(*_from_lists(features, lengths))[1:2]
+
+    scored = annotate(examples.where("array_max(lengths) > 0"), shares, ["features", "lengths"], "share double")
+    share, good = (column.to_numpy() for column in scored.select("share", "good").toArrow().columns)
+    return replace(model, calibration=fit_logistic(_with_bias(share), good, ridge=0.01))
+
+
+def _line_labels(features: np.ndarray, counts: np.ndarray, good: np.ndarray, line_model: np.ndarray) -> np.ndarray:
     """Labels for lines from those of their documents.
 
     A good document has only good lines. A bad one often holds some sound lines too, so only its worst line is bad
     for certain, and the others are bad if they look more like the lines of bad documents than like those of good ones.
     """
-    owners, features = arrays.owners_of(counts), _with_bias(features)
-    odds = features @ fit_logistic(features, good[owners], _RIDGE)
+    owners, odds = arrays.owners_of(counts), features @ line_model[:-1] + line_model[-1]
     worst = np.full(len(counts), np.inf)
     np.minimum.at(worst, owners, odds)
     return (good[owners] | (odds > np.maximum(worst[owners], 0))).astype(np.int64)
@@ -158,12 +232,13 @@ def _weighted_means(marginals: np.ndarray, lengths: np.ndarray, counts: np.ndarr
     return np.bincount(owners, marginals * lengths, len(counts)) / np.maximum(totals, 1), totals > 0
 
 
-def _in_context(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each line's features beside those of its neighbours, which are zeros at the ends of a document."""
-    is_first = (arrays.places_in(counts) == 0)[:, None]
-    previous = np.where(is_first, 0, np.roll(features, 1, axis=0))
-    following = np.roll(np.where(is_first, 0, features), -1, axis=0)
-    return _with_bias(np.column_stack([features, previous, following, is_first, np.roll(is_first, -1)]))
+def _in_context(features: np.ndarray, counts: np.ndarray, lines: slice = slice(None)) -> np.ndarray:
+    """The features of some lines beside those of their neighbours, which are zeros at the ends of a document."""
+    at, opens_text = np.arange(len(features))[lines], np.append(arrays.places_in(counts) == 0, True)
+    is_first, is_last = opens_text[at, None], opens_text[at + 1, None]
+    previous = np.where(is_first, 0, features[at - 1])
+    following = np.where(is_last, 0, features.take(at + 1, axis=0, mode="wrap"))
+    return _with_bias(np.column_stack([features[at], previous, following, is_first, is_last]))
 
 
 def _emissions(features: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -183,6 +258,11 @@ def _line_lists(texts: pa.Array) -> list[pa.Array]:
     return [arrays.lists(features.ravel(), counts * _N_FEATURES), arrays.lists(lengths, counts)]
 
 
+def _from_lists(features: pa.ListArray, lengths: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    counts = lengths.value_lengths().to_numpy()
+    return features.flatten().to_numpy().reshape(-1, _N_FEATURES), lengths.flatten().to_numpy(), counts
+
+
 def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features and the number of visible bytes of every line, and how many lines each text has."""
     split = pc.split_pattern(arrays.filled(texts), "\n")
