@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from statistics import NormalDist, fmean, pvariance
 
 import pytest
 
@@ -67,14 +68,29 @@ def test_log_ratios_match_plain_models_and_separate_unruled_urls(spark, broadcas
     urls = some("good.test", "lexicon/äö🙂", 0) + some("bad.test", "win-cash-77", 30)
     urls += some("other.test", "lexicon/äö🙂", 60) + some("other.test", "win-cash-77", 90)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        rows = judge_urls(pages(spark, urls), RULES).selectExpr("*", "pmod(xxhash64(url), 5) != 0 AS counted").collect()
-    good, bad = ([row.url for row in rows if row.counted and row.rule == f"{rule.host}/"] for rule in RULES)
+        rows = judge_urls(pages(spark, urls), RULES).selectExpr("*", "pmod(xxhash64(url), 3) AS fold").collect()
+    by_rule = [[row for row in rows if row.rule == f"{rule.host}/"] for rule in RULES]
     for row in rows:
+        good, bad = ([seen.url for seen in ruled if not row.rule or seen.fold != row.fold] for ruled in by_rule)
         expected = mean_log_likelihood(row.url, bad) - mean_log_likelihood(row.url, good)
         assert row.log_ratio == pytest.approx(expected, abs=1e-8)
         assert row.verdict == (BLOCK if "cash" in row.url else ALLOW)
 
 
+@pytest.mark.parametrize("ruled", [12, 150])
+def test_probabilities_follow_from_the_held_out_scores_at_every_size(spark, ruled):
+    # The rules differ in one letter, so the two classes overlap and no probability is near 0 or 1.
+    rules = [Rule(ALLOW, "a.test"), Rule(BLOCK, "e.test")]
+    urls = [f"x://{'aeo'[n % 3]}.test/{'-'.join(words(6, n))}" for n in range(3 * ruled)]
+    rows = judge_urls(pages(spark, urls), rules).collect()
+    good, bad = ([row.log_ratio for row in rows if row.host == rule.host] for rule in rules)
+    spread = math.sqrt(fmean((pvariance(ratios) * ruled + 0.1**2) / (ruled + 1) for ratios in (good, bad)))
+    allowed, blocked = NormalDist(fmean([*good, -0.1]), spread), NormalDist(fmean([*bad, 0.1]), spread)
+    for row in rows:
+        expected = 1 / (1 + allowed.pdf(row.log_ratio) / blocked.pdf(row.log_ratio))
+        assert row.block_probability == pytest.approx(expected, abs=1e-4)
+
+
 @pytest.mark.parametrize(
     ("urls", "verdicts"),
     [
@@ -87,8 +103,10 @@ def test_few_examples(spark, urls, verdicts):
     assert [row.verdict for row in judge_urls(pages(spark, urls), RULES).orderBy("page_id").collect()] == verdicts
 
 
-def test_the_models_agree_with_the_rules_without_python(spark, sample_dir):
+def test_the_models_agree_with_the_rules_on_unseen_urls_without_python(spark, sample_dir):
     judged = queries.url_filter(spark, sample_dir)
-    agreement = judged.where("rule IS NOT NULL").selectExpr("avg(int((block_probability > 0.5) = (verdict = 'block')))")
-    assert agreement.first()[0] > 0.9
+    of_truth = "if(verdict = 'block', block_probability, 1 - block_probability)"
+    measures = [f"avg(int({of_truth} > 0.5))", f"avg(-ln(greatest({of_truth}, 1e-15)))"]
+    accuracy, log_loss = judged.where("rule IS NOT NULL").selectExpr(*measures).first()
+    assert accuracy > 0.9 and log_loss < 0.25
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(judged))

@@ -2,8 +2,11 @@
 
 Rules decide the URLs that they fit, and those URLs train the models: one variable-order Markov model for the accepted
 and one for the rejected, with Witten-Bell smoothing, which leans on the longest context that has been seen often
-enough. Any other URL is judged by the difference of its log-likelihoods per character, calibrated on held-out URLs.
-The counts cover every ruled URL and stay tables throughout.
+enough. Any other URL is judged by the difference of its log-likelihoods per character, from counts that cover every
+ruled URL and stay tables throughout.
+
+That difference is calibrated by cross-fitting: the ruled URLs are dealt into folds, and each fold is scored with the
+counts of the others.
 """
 
 from __future__ import annotations
@@ -24,13 +27,15 @@ from tricktally.sources.scratch import checkpoint, measured_checkpoint
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
 _START, _END = "\x02", "\x03"
-# One ruled URL in this many is kept out of the counts, to calibrate on.
-_HELD_OUT_ONE_IN = 5
+# Each pair of models leaves out the fold of its number. Unruled URLs have the last number, so theirs leave out nothing.
+_FOLDS = 3
+_MODELS = {f"{verdict}_{fold}": (verdict, fold) for verdict in VERDICTS for fold in range(_FOLDS + 1)}
 # The chance of a character that a model has never seen, before smoothing discounts it.
 _UNSEEN = 1 / 256
 # Log ratios are summed as whole multiples of this, so that the order of the sum cannot change a verdict.
 _LOG_UNIT = 1e-9
-_LEAST_VARIANCE = 1e-4
+# The calibration counts one imagined URL of each verdict, whose log ratio lies about this far to its side.
+_PRIOR_RATIO = 0.1
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 4, threshol
     """Add ``host``, ``path``, ``rule``, ``log_ratio``, ``block_probability`` and ``verdict`` for the column ``url``.
 
     The longest rule that fits decides, the first of equally long ones. Without one, a URL is blocked if its
-    probability exceeds ``threshold``; if the rules leave either model without examples, that is 0. The models read
-    whole URLs in runs of up to ``order`` characters, and count a repeated URL once. A null URL counts as an empty
-    one, and without ``://`` host and path are empty. Repeated rows each get their verdict, columns with the added
-    names are replaced, and an empty table stays empty.
+    probability exceeds ``threshold``; if the rules leave either model without examples, that is 0. A ruled URL is
+    scored by models that have not seen it, so its probability shows how well they do. The models read whole URLs in
+    runs of up to ``order`` characters, and count a repeated URL once. A null URL counts as an empty one, and without
+    ``://`` host and path are empty. Repeated rows each get their verdict, columns with the added names are replaced,
+    and an empty table stays empty.
     """
     url, key = F.coalesce("url", F.lit("")), unused_name(pages)
     # A URL becomes a row per character, so its partitions must not be merged for looking small.
@@ -66,22 +72,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 4, threshol
 
 
 def _examples(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Give each URL a ``number``, its rule's ``label``, and whether it is ``counted`` or ``calibrates``.
+    """Give each URL a ``number``, its rule's ``label`` and its ``fold``.
 
-    If a verdict has too few URLs for both parts to get one, all URLs serve both purposes.
+    A fold ``calibrates`` if the others leave neither model without examples, since its scores mean nothing otherwise.
     """
     columns = named(
         number="monotonically_increasing_id()",
         label="verdict",
-        held_out=f"pmod(xxhash64(url), {_HELD_OUT_ONE_IN}) = 0",
-    )
-    parts = (f"count_if(label = '{verdict}' AND held_out = {part})" for verdict in VERDICTS for part in (True, False))
-    examples, found = measured_checkpoint(
-        _apply_rules(urls, rules).select("url", *columns), smallest_part=f"least({', '.join(parts)})"
+        fold=f"if(verdict IS NULL, {_FOLDS}, int(pmod(xxhash64(url), {_FOLDS})))",
     )
-    if found["smallest_part"]:
-        return derive(examples, counted="NOT held_out", calibrates="held_out")
-    return derive(examples, counted="true", calibrates="true")
+    examples, sizes = measured_checkpoint(_apply_rules(urls, rules).select("url", *columns), **_counts())
+    trained = [all(sizes[f"{verdict}_{fold}"] for verdict in VERDICTS) for fold in range(_FOLDS + 1)]
+    return derive(examples, calibrates=F.lit(trained)[F.col("fold")])
+
+
+def _counts() -> dict[str, str]:
+    """SQL for the number of rows that each model learns from."""
+    return {name: f"count_if(label = '{verdict}' AND fold != {fold})" for name, (verdict, fold) in _MODELS.items()}
 
 
 def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -106,50 +113,55 @@ def _log_ratios(urls: DataFrame, order: int) -> DataFrame:
     """Add each URL's mean ``log_ratio`` per character: how much likelier it is among the rejected."""
     padded = F.concat(F.lit(_START * (order - 1)), "url", F.lit(_END))
     grams = urls.withColumn("gram", F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order}}}))."))))
-    counted = named(**{verdict: f"count_if(label = '{verdict}' AND counted)" for verdict in VERDICTS})
-    ratios = _gram_ratios(checkpoint(grams.groupBy("gram").agg(*counted)), order)
-    scored = lookup_computed(grams.select("number", "gram"), ratios, "gram")
+    ratios = _gram_ratios(checkpoint(grams.groupBy("gram").agg(*named(**_counts()))), order)
+    of_own_fold = F.array(*(f"units_{fold}" for fold in range(_FOLDS + 1)))[F.col("fold")]
+    scored = derive(lookup_computed(grams.select("number", "fold", "gram"), ratios, "gram"), units=of_own_fold)
     return urls.join(scored.groupBy("number").agg(*named(log_ratio=f"sum(units) * {_LOG_UNIT}D / count(*)")), "number")
 
 
 def _gram_ratios(counts: DataFrame, order: int) -> DataFrame:
-    """For each ``gram``, the log ratio of the two models' chances for its last character, in ``units``.
+    """For each ``gram`` and fold, the log ratio of the two models' chances for its last character, in ``units``.
 
     In each model P(c | h) = (n(hc) + t(h) P(c | h less its first character)) / (n(h) + t(h)), where t(h) is the number
     of different characters seen after h.
     """
     suffixes = derive(counts, suffix=f"explode(transform(sequence(1, {order}), n -> right(gram, n)))")
-    totals = suffixes.groupBy("suffix").agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
+    totals = suffixes.groupBy("suffix").agg(*(F.sum(model).alias(model) for model in _MODELS))
     # A context has at most one row for each character there is.
-    context = Window.partitionBy(F.expr("left(suffix, length(suffix) - 1)"))
-
-    def step(verdict: str) -> Column:
-        kinds = F.count_if(F.col(verdict) > 0).over(context)
-        mass = F.sum(verdict).over(context) + kinds
-        own, passed_on = F.try_divide(verdict, mass), F.try_divide(kinds, mass)
-        parts = named(n="length(suffix)", own=F.coalesce(own, F.lit(0.0)), passed_on=F.coalesce(passed_on, F.lit(1.0)))
-        return F.struct(*parts).alias(verdict)
-
-    steps = lookup_computed(suffixes.select("gram", "suffix"), totals.select("suffix", *map(step, VERDICTS)), "suffix")
-    allowed, blocked = (
-        f"aggregate(sort_array(collect_list({verdict})), {_UNSEEN}D, (shorter, s) -> s.own + s.passed_on * shorter)"
-        for verdict in VERDICTS
-    )
-    return steps.groupBy("gram").agg(*named(units=f"bigint(round(ln({blocked} / {allowed}) / {_LOG_UNIT}D))"))
+    context = Window.partitionBy("context")
+
+    def step(model: str) -> Column:
+        kinds = F.count_if(F.col(model) > 0).over(context)
+        mass = F.sum(model).over(context) + kinds
+        own, passed_on = F.try_divide(model, mass), F.try_divide(kinds, mass)
+        parts = named(own=F.coalesce(own, F.lit(0.0)), passed_on=F.coalesce(passed_on, F.lit(1.0)))
+        return F.struct(*parts).alias(model)
+
+    def chance(model: str) -> str:
+        return f"aggregate(steps.{model}, {_UNSEEN}D, (shorter, step) -> step.own + step.passed_on * shorter)"
+
+    steps = derive(totals, context="left(suffix, length(suffix) - 1)").select("suffix", *map(step, _MODELS))
+    ladders = lookup_computed(suffixes.select("gram", "suffix"), steps, "suffix").groupBy("gram")
+    ladders = ladders.agg(*named(steps=f"sort_array(collect_list(struct(length(suffix), {', '.join(_MODELS)})))"))
+    ratios = (f"{chance(f'{BLOCK}_{fold}')} / {chance(f'{ALLOW}_{fold}')}" for fold in range(_FOLDS + 1))
+    units = (f"bigint(round(ln({ratio}) / {_LOG_UNIT}D)) AS units_{fold}" for fold, ratio in enumerate(ratios))
+    return ladders.selectExpr("gram", *units)
 
 
 def _calibrated(scores: DataFrame) -> DataFrame:
     """Add ``block_probability``: a log ratio's posterior under two equally likely, equally wide normal classes."""
-    moments = {
-        f"{name}_{verdict}": f"{name}(if(label = '{verdict}' AND calibrates, log_ratio, NULL))"
-        for name in ("avg", "var_pop")
-        for verdict in VERDICTS
-    }
+    moments = {}
+    for verdict, prior in ((ALLOW, -_PRIOR_RATIO), (BLOCK, _PRIOR_RATIO)):
+        ratio = f"if(label = '{verdict}' AND calibrates, log_ratio, NULL)"
+        scatter = f"coalesce(var_pop({ratio}), 0) * count({ratio})"
+        moments[f"n_{verdict}"] = f"count_if(label = '{verdict}')"
+        moments[f"mean_{verdict}"] = f"(coalesce(sum({ratio}), 0) + {prior}D) / (count({ratio}) + 1)"
+        moments[f"variance_{verdict}"] = f"({scatter} + {prior**2}D) / (count({ratio}) + 1)"
     scores, found = measured_checkpoint(scores, **moments)
     probability = F.lit(0.0)
-    if None not in found.values():
-        variance = max((found["var_pop_allow"] + found["var_pop_block"]) / 2, _LEAST_VARIANCE)
-        slope = round(max(found["avg_block"] - found["avg_allow"], 0) / variance, 6)
-        middle = round((found["avg_block"] + found["avg_allow"]) / 2, 6)
+    if found["n_allow"] and found["n_block"]:
+        variance = (found["variance_allow"] + found["variance_block"]) / 2
+        slope = round(max(found["mean_block"] - found["mean_allow"], 0) / variance, 6)
+        middle = round((found["mean_block"] + found["mean_allow"]) / 2, 6)
         probability = 1 / (1 + F.exp(slope * (middle - F.col("log_ratio"))))
     return scores.select("url", "log_ratio", probability.alias("block_probability"))
