@@ -39,7 +39,8 @@ def by_one_pass(rows: list[tuple]) -> list[dict]:
         pairs = repeats(lines, ((n, n + 2) for n in range(len(lines) - 1)), seen_pairs)
         removed = {n for span in chunks + pairs for n in span}
         left = text and b"\n".join(line for n, line in enumerate(lines) if n not in removed).decode()
-        counts = {"removed_chunks": len(chunks), "removed_lines": len(removed)}
+        counts = {"removed_chunks": len(chunks), "removed_lines": len(removed), "chunk_lines": sum(map(len, chunks))}
+        counts["pair_lines"] = len(removed.difference(*chunks))
         results.append({"doc_id": doc_id, "text": left, **counts})
     return results
 
@@ -74,6 +75,21 @@ def test_a_passage_goes_wherever_it_stands_and_its_surroundings_stay(spark):
         assert set(text.split("\n")) - set(cleaned[n].text.split("\n")) <= set(PASSAGE.split("\n"))
 
 
+def test_chunks_remove_the_middle_of_a_long_passage_and_their_pairs_are_never_compared(spark, monkeypatch):
+    def watched(suspects, texts, compare=line_dedup._later_occurrences):
+        compared.append({row.line for row in suspects.where("key.id = 2").collect()})
+        return compare(suspects, texts)
+
+    compared, passage = [], prose(200, seed=79)
+    monkeypatch.setattr(line_dedup, "_later_occurrences", watched)
+    rows = [(n, f"{prose(n, n)}\n{passage}\n{prose(3, 100 + n)}") for n in (1, 2)]
+    row = drop_repeated_chunks(table(spark, rows)).where("doc_id = 2").first()
+    assert row.removed_lines == 200 and row.chunk_lines >= 188 and row.pair_lines == 200 - row.chunk_lines
+    chunk_starts, pair_starts = compared
+    assert len(chunk_starts) == row.removed_chunks and not chunk_starts & pair_starts
+    assert len(pair_starts) == 199 - (row.chunk_lines - row.removed_chunks)
+
+
 @pytest.mark.parametrize("length", range(2, 7))
 def test_a_short_passage_goes_whole_in_any_surroundings(spark, length):
     passage, rows, expected = prose(length, seed=78).splitlines(), [], []
@@ -82,7 +98,7 @@ def test_a_short_passage_goes_whole_in_any_surroundings(spark, length):
         rows.append((n, "\n".join(before + passage + after)))
         kept = before + after if n else before + passage + after
         expected.append({"doc_id": n, "text": "\n".join(kept), "removed_lines": length if n else 0})
-    assert_same_rows(drop_repeated_chunks(table(spark, rows)).drop("removed_chunks"), expected)
+    assert_same_rows(drop_repeated_chunks(table(spark, rows)).select(*expected[0]), expected)
 
 
 def test_cuts_that_overlap_or_touch_remove_each_line_once(spark):
@@ -99,7 +115,7 @@ def test_cuts_that_overlap_or_touch_remove_each_line_once(spark):
     ]
     docs = table(spark, [(n, text) for n, (text, _, _) in enumerate(cases)])
     expected = [{"doc_id": n, "text": left, "removed_lines": lines} for n, (_, left, lines) in enumerate(cases)]
-    assert_same_rows(drop_repeated_chunks(docs).drop("removed_chunks"), expected)
+    assert_same_rows(drop_repeated_chunks(docs).select(*expected[0]), expected)
 
 
 @pytest.mark.parametrize("radius, period", [(1, 1), (1, 2), (3, 1), (3, 2), (3, 3)])

@@ -5,8 +5,9 @@ A hash rolls over the hashes of a text's lines, and a chunk ends wherever it is
 wherever it stands, apart from its edges. Where the lowest hashes tie, as in a run of equal lines, chunks are as short
 as they may be, so that the run repeats itself and goes too.
 
-Short passages, and the edges of long ones, share no chunk with their earlier copy. So every two adjacent lines are
-compared as well: these pairs cover a repeated passage wherever its chunks end.
+Repeated chunks are removed first. Short passages, and the edges of long ones, share no chunk with their earlier copy.
+So the pairs of adjacent lines that lie in no removed chunk are compared afterwards. The first occurrence of a pair is
+always among them, since all that a removed chunk holds also stands earlier.
 
 Both kinds of span first travel as hashes. Only those whose hash repeats are cut out and compared byte by byte.
 """
@@ -27,7 +28,7 @@ from tricktally.llm.documents import annotate, document_key, one_per_key
 from tricktally.sources.scratch import checkpoint, spill_files
 
 _ROLLING_BASE, _MODULUS = 0x100000001B3, 1 << 64
-_SPANS = "spans array<struct<start: long, stop: long, line: long, lines: long, is_chunk: boolean, hash: long>>"
+_SPAN = "start: long, stop: long, line: long, lines: long, hash: long, is_chunk: boolean, chunk: long"
 
 # The stretches of ``bytes`` before, between and after the cuts, without the line feeds that border on a cut.
 _REMAINDER = """array_join(
@@ -45,11 +46,11 @@ _LINES_CUT = """aggregate(
 
 
 def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """One row per document: ``doc_id``, its ``text`` without repeated passages, ``removed_chunks``, ``removed_lines``.
+    """One row per document: ``doc_id``, its ``text`` without repeated passages, and counts of what was removed.
 
     A run of two or more lines goes if it also starts earlier in the corpus, by id (nulls last) and then by position.
     A line that repeats without its neighbours stays, and a chunk or pair of only white space never counts as repeated.
-    ``removed_lines`` counts all lines that go, ``removed_chunks`` only the chunks that equal an earlier chunk.
+    Of the ``removed_lines``, ``chunk_lines`` went in ``removed_chunks`` and ``pair_lines`` in the pairs left over.
 
     The hash rolls over ``window`` lines, and chunks have more than ``radius`` lines, on average ``2 * radius + 1``.
     A null text stays null, and a text that loses all lines is empty. Rows with the same id and text are one document.
@@ -63,32 +64,37 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> D
 
     keyed = docs.select(document_key().alias("key"), "text")
     with spill_files(docs.sparkSession, "chunks") as spill:
-        spans = spill(annotate(keyed, spans_of, ["text"], _SPANS).select("key", F.inline("spans")))
+        listed = annotate(keyed, spans_of, ["text"], f"spans array<struct<{_SPAN}>>")
+        spans = spill(listed.select("key", F.inline("spans")))
         # Joined as a stored table, so that Spark is free to split the partition of a very frequent span.
-        repeated = spill(spans.groupBy("hash").count().where("count > 1").select("hash"))
-        suspects = spans.join(repeated, "hash").groupBy("key")
-        suspects = suspects.agg(*named(spans="collect_set(struct(start, stop, line, lines, is_chunk, hash))"))
-        suspects = checkpoint(suspects)
+        repeated = spill(spans.groupBy("hash", "is_chunk").count().where("count > 1").drop("count"))
+        suspects = checkpoint(spans.join(repeated, ["hash", "is_chunk"]))
 
-    # Both uses of the texts read the same shuffle.
+    # All uses of the texts read the same shuffle.
     texts = one_per_key(keyed, suspects, bytes="first(binary(text))")
-    cuts = _later_occurrences(texts.join(suspects, "key")).groupBy("key")
+    chunks = _later_occurrences(suspects.where("is_chunk"), texts)
+    left_over = suspects.where("NOT is_chunk").join(derive(chunks, chunk="line"), ["key", "chunk"], "left_anti")
+    pairs = _later_occurrences(left_over, texts)
+    cuts = derive(chunks, is_chunk="true").union(derive(pairs, is_chunk="false")).groupBy("key")
     # Sorting starts and stops separately gives cuts that cover the same lines but never lie within each other.
     cuts = cuts.agg(
         *named(
             starts="sort_array(collect_list(struct(start, line)))",
             stops="sort_array(collect_list(struct(stop, line + lines AS line)))",
-            chunks="count_if(is_chunk AND struct(key, start) != first_chunk)",
+            chunks="count_if(is_chunk)",
+            chunk_lines="sum(if(is_chunk, lines, 0))",
         )
     )
-    return derive(texts, size="length(bytes)").join(cuts, "key", "left").select(
+    cleaned = derive(texts, size="length(bytes)").join(cuts, "key", "left").select(
         *named(
             doc_id="key.id",
             text=f"if(starts IS NULL, string(bytes), {_reading_bytes_once(_REMAINDER)})",
             removed_chunks="coalesce(chunks, 0)",
             removed_lines=f"coalesce({_LINES_CUT}, 0)",
+            chunk_lines="coalesce(chunk_lines, 0)",
         )
     )
+    return derive(cleaned, pair_lines="removed_lines - chunk_lines")
 
 
 def chunk_boundaries(lines: list[bytes], window: int, radius: int) -> list[int]:
@@ -106,21 +112,23 @@ def chunk_boundaries(lines: list[bytes], window: int, radius: int) -> list[int]:
 
 
 def _removable_spans(text: bytes, window: int, radius: int) -> Iterator[dict]:
-    """The chunks and the pairs of adjacent lines. A chunk of two lines serves as both."""
+    """The chunks and the pairs of adjacent lines, each with the first line of the ``chunk`` that holds it whole."""
     lines = text.split(b"\n")
     offsets = [0, *accumulate(len(line) + 1 for line in lines)]
-    chunks = set(pairwise(chunk_boundaries(lines, window, radius)))
-    for first, last in sorted(chunks.union((line, line + 2) for line in range(len(lines) - 1))):
-        start, stop = offsets[first], offsets[last] - 1
-        if last - first > 1 and not (content := text[start:stop]).isspace():
-            yield {
-                "start": start,
-                "stop": stop,
-                "line": first,
-                "lines": last - first,
-                "is_chunk": (first, last) in chunks,
-                "hash": _chunk_hash(content),
-            }
+    for opening, end in pairwise(chunk_boundaries(lines, window, radius)):
+        pairs = ((line, line + 2, False) for line in range(opening, min(end, len(lines) - 1)))
+        for first, last, is_chunk in [(opening, end, True), *pairs]:
+            start, stop = offsets[first], offsets[last] - 1
+            if last - first > 1 and not (content := text[start:stop]).isspace():
+                yield {
+                    "start": start,
+                    "stop": stop,
+                    "line": first,
+                    "lines": last - first,
+                    "hash": _chunk_hash(content),
+                    "is_chunk": is_chunk,
+                    "chunk": opening if last <= end else None,
+                }
 
 
 def _chunk_hash(chunk: bytes) -> int:
@@ -132,11 +140,12 @@ def _reading_bytes_once(expression: str) -> str:
     return f"transform(array(bytes), bytes -> {expression})[0]"
 
 
-def _later_occurrences(suspects: DataFrame) -> DataFrame:
-    """The spans that have the same bytes as an earlier one, and as ``first_chunk`` where these first form a chunk."""
+def _later_occurrences(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The key and the place of those suspected spans that have the same bytes as an earlier one."""
+    by_text = suspects.groupBy("key").agg(*named(spans="collect_set(struct(start, stop, line, lines, hash))"))
     content = "substring(bytes, s.start + 1, s.stop - s.start)"
-    cut_out = f"s -> struct(s.start, s.stop, s.line, s.lines, s.is_chunk, s.hash, {content} AS content)"
-    spans = suspects.select("key", F.inline(F.expr(_reading_bytes_once(f"transform(spans, {cut_out})"))))
-    places = named(first="min(struct(key, start))", first_chunk="min(if(is_chunk, struct(key, start), NULL))")
-    firsts = spans.groupBy("content").agg(*named(hash="min(hash)"), *places)
-    return spans.join(firsts, ["hash", "content"]).where("struct(key, start) != first")
+    cut_out = f"transform(spans, s -> struct(s.start, s.stop, s.line, s.lines, s.hash, {content} AS content))"
+    spans = texts.join(by_text, "key").select("key", F.inline(F.expr(_reading_bytes_once(cut_out))))
+    firsts = spans.groupBy("content").agg(*named(hash="min(hash)", first="min(struct(key, start))"))
+    later = spans.join(firsts, ["hash", "content"]).where("struct(key, start) != first")
+    return later.select("key", "start", "stop", "line", "lines")
