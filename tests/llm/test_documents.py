@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import pyarrow.compute as pc
+import pytest
 
 from tests.llm.corpus import ODD_ROWS, odd_documents, table
-from tests.support.tables import physical_plan
-from tricktally.llm.documents import annotate, document_key, labelled_sample, select_documents
+from tests.support.tables import physical_plan, settings
+from tricktally.llm.documents import (
+    annotate,
+    document_key,
+    keep_documents,
+    labelled_sample,
+    select_documents,
+    with_positions,
+)
 
 
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
@@ -30,3 +38,27 @@ def test_a_filter_on_an_annotation_does_not_compute_it_twice(spark):
     measured = annotate(odd_documents(spark), lambda texts: [pc.utf8_length(texts)], ["text"], "size long", 100)
     assert [row.size for row in measured.collect()] == [None if text is None else len(text) for _, text in ODD_ROWS]
     assert physical_plan(measured.where("size > 3")).count(") ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_kept_documents_come_back_once_whether_or_not_the_others_are_broadcast(spark, broadcast_limit):
+    docs, is_kept = odd_documents(spark), "NOT doc_id <=> 3 AND text IS NOT NULL"
+    verdicts = docs.withColumn("key", document_key()).selectExpr("key", f"{is_kept} AS kept")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = keep_documents(docs, verdicts)
+        assert kept.dtypes == docs.dtypes
+        assert sorted(map(repr, kept.collect())) == sorted(set(map(repr, docs.where(is_kept).collect())))
+
+
+def test_dropping_a_few_documents_shuffles_none(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    verdicts = docs.withColumn("key", document_key()).selectExpr("key", "doc_id % 9 > 0 AS kept")
+    assert ") Exchange" not in physical_plan(keep_documents(docs, verdicts))
+
+
+def test_positions_follow_the_files_however_they_are_split(spark, tmp_path):
+    numbers = spark.range(0, 5_000, numPartitions=12).selectExpr("id", "'mine' AS position", "'mine' AS _metadata")
+    numbers.write.parquet(str(tmp_path / "numbers"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        rows = with_positions(spark.read.parquet(str(tmp_path / "numbers"))).collect()
+    assert sorted(map(tuple, rows)) == [(n, n, "mine") for n in range(5_000)]

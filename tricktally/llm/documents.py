@@ -6,19 +6,24 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tricktally.functions.expressions import named
+from tricktally.functions.expressions import derive, named
 from tricktally.llm.arrays import portions
-from tricktally.sources.scratch import measured_checkpoint
+from tricktally.operators.lookup import broadcast_limit, lookup_computed, sized_checkpoint, total_bytes
+from tricktally.operators.sequences import Sequences
+from tricktally.sources.scratch import measured_checkpoint, new_folder
 
 # How much text a task works on at a time. Its working arrays are some dozen times as large.
 PORTION_BYTES = 1 << 19
 # What a row counts for besides its text, so that a portion of tiny texts stays bounded too.
 _ROW_BYTES = 64
+# One row of a group, the same on every run, whatever the types of its columns.
+_ANY_ROW = "min_by(row, xxhash64(string(row)))"
 
 
 def document_key(*more: str) -> Column:
@@ -39,17 +44,66 @@ def one_per_key(keyed: DataFrame, partner: DataFrame, **aggregates: str) -> Data
     return typed.groupBy("key").agg(*named(**aggregates))
 
 
+def narrowed_to(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Ahead of a join on ``key``, drop the rows that ``wanted`` lacks, if its keys are few enough to be broadcast."""
+    keys, size = sized_checkpoint(wanted.select("key").distinct())
+    return keyed.join(F.broadcast(keys), "key", "left_semi") if size <= broadcast_limit(keys.sparkSession) else keyed
+
+
+def with_documents(chosen: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """Add the whole ``row`` of ``docs`` that each ``key`` names. Of rows that share a key, one stands for all."""
+    return one_per_key(_packed(docs, key), chosen, row=_ANY_ROW).join(chosen, "key")
+
+
 def select_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
     """Each chosen document with all its columns, as often as asked for.
 
     ``chosen`` has one row per ``key`` with its number of ``copies``. Of rows that share a key, one stands for all.
     """
-    packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    single = one_per_key(packed, chosen, row="min_by(row, xxhash64(string(row)))")
-    wanted = single.join(chosen.select("key", "copies"), "key")
+    wanted = with_documents(chosen.select("key", "copies"), docs, key)
     return wanted.selectExpr("row", "explode(array_repeat(true, int(copies)))").select("row.*")
 
 
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row for each kept document. ``verdicts`` has every row's ``key``, and whether that row is ``kept``.
+
+    Most rows simply stay. If the keys of the others are few enough to be broadcast, no other text is shuffled.
+    """
+    by_key = verdicts.groupBy("key").agg(*named(kept="max(kept)", rows="count(*)"))
+    exceptions = by_key.where("rows > 1 OR NOT kept").drop("rows")
+    exceptions, found = measured_checkpoint(exceptions, size=total_bytes(exceptions), repeated="count_if(kept)")
+    if found["size"] > broadcast_limit(docs.sparkSession):
+        return select_documents(docs, derive(by_key.where("kept"), copies="1"), document_key())
+    marked = _packed(docs, document_key()).join(F.broadcast(exceptions), "key", "left")
+    rows = marked.where("kept IS NULL").select("row")
+    if found["repeated"]:
+        rows = rows.union(marked.where("kept").groupBy("key").agg(*named(row=_ANY_ROW)).select("row"))
+    return rows.select("row.*")
+
+
+def with_positions(docs: DataFrame) -> DataFrame:
+    """Add each row's ``position`` in a Parquet table, counted from 0 through its files in the order of their names.
+
+    Only one row per file is shuffled. A table that is not read from files is stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs.write.parquet(folder := new_folder(docs.sparkSession, "numbered"))
+        docs = docs.sparkSession.read.schema(docs.schema).parquet(folder)
+        place = docs.metadataColumn("_metadata")
+    columns = named(row=F.struct("*"), file=F.xxhash64(place.file_path), path=place.file_path, index=place.row_index)
+    rows = docs.select(*columns)
+    sizes = rows.groupBy("file").agg(*named(path="min(path)", rows="max(index) + 1"))
+    offsets = Sequences([], ["length(path)", "path"], None).scan(sizes, sums={"offset": "rows"})
+    placed = lookup_computed(rows, offsets.select("file", "offset"), "file")
+    return placed.select(F.col("row").withField("position", F.expr("offset + index")).alias("row")).select("row.*")
+
+
+def _packed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, seed: int) -> DataFrame:
     """The ``text`` and the label columns of at most ``rows`` documents, drawn by a hash of their ``doc_id``.
 

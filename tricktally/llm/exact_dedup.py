@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricktally.llm import arrays
-from tricktally.llm.documents import PORTION_BYTES, document_key, select_documents
+from tricktally.llm.documents import PORTION_BYTES, document_key, keep_documents
 from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.sources.scratch import checkpoint, spill_files
 
@@ -83,8 +83,7 @@ def find_copies(docs: DataFrame, ignored: bytes = arrays.WHITESPACE, bucket_byte
 
 def drop_copies(docs: DataFrame, ignored: bytes = arrays.WHITESPACE, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The rows that ``find_copies`` keeps, with exactly the columns that they came with."""
-    kept = find_copies(docs, ignored, bucket_bytes).where("kept").selectExpr("key", "1 AS copies")
-    return select_documents(docs, kept, document_key())
+    return keep_documents(docs, find_copies(docs, ignored, bucket_bytes))
 
 
 def first_equal(contents: list[bytes], hashes: list[int], order: Iterable[int]) -> np.ndarray:
