@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -83,7 +84,8 @@ def test_one_whole_row_of_each_class_stays(spark):
 
 def test_prefixes_match_as_often_as_theory_says():
     pairs = [[f"w{n}-{at}" for at in range(104)] for n in range(500)]
-    paths, sizes, probe_depths = Forest().sign(pa.array([" ".join(text[:cut]) for text in pairs for cut in (104, 84)]))
+    texts = pa.array([" ".join(text[:cut]) for text in pairs for cut in (104, 84)])
+    paths, sizes, probe_depths, _ = Forest().sign(texts)
     assert sizes.tolist() == [100, 80] * 500
     whole, part = paths.flatten().to_numpy().reshape(500, 2, -1).swapaxes(0, 1)
     for depth in range(1, DEPTH + 1):
@@ -96,3 +98,16 @@ def test_prefixes_are_shortened_until_the_target_recall():
     assert Forest(target_recall=0.99).search_depth({7: 950, 4: 45, 1: 5}) == 4
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(threshold=0.1, trees=4)
+
+
+def test_each_text_climbs_as_far_as_its_own_recall_needs(spark):
+    forest, pages = Forest(target_recall=0.8, trees=4), [[f"w{n}-{at}" for at in range(104)] for n in range(1_000)]
+    rows = list(enumerate(" ".join(page[:cut]) for page in pages for cut in (104, 84)))
+    paths, _, probe_depths, steps = forest.sign(pa.array([text for _, text in rows]))
+    assert len(set(steps)) > 5
+    highest = DIGIT_BITS * (DEPTH - forest.search_depth(Counter(probe_depths)))
+    ignored = forest.ignored_bits(steps.reshape(-1, 2).max(axis=1, keepdims=True), np.arange(4))
+    whole, part = paths.flatten().to_numpy().reshape(-1, 2, 4).swapaxes(0, 1)
+    met = ((whole ^ part) >> np.minimum(ignored, highest) == 0).any(axis=1)
+    linked = classes_of(spark, rows, forest=forest).where("n_links > 0").collect()
+    assert {row.doc_id // 2 for row in linked} == set(np.flatnonzero(met)) and 0.8 < met.mean() < 0.95

@@ -27,25 +27,30 @@ from tricktally.sources.scratch import checkpoint
 _WITNESSES = 15
 
 
-def find_cores(crowded: DataFrame, nodes: DataFrame, keyed: DataFrame, forest: Forest) -> DataFrame:
+def crowded_texts(crowded: DataFrame, nodes: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The ``node``, ``key``, ``copies``, ``crowd`` and ``text`` of the texts in large subtrees.
+
+    ``crowded`` has their ``tree``, ``prefix`` and ``node``, ``nodes`` their keys and copies, and ``keyed`` the texts.
+    """
+    return checkpoint(lookup_computed(keyed, _crowds(crowded, nodes), "key", "inner").dropDuplicates(["node"]))
+
+
+def find_cores(texts: DataFrame, forest: Forest) -> DataFrame:
     """Each ``node`` and ``key`` in a core, with the rows that it ``links`` to there and the core's ``root`` key.
 
-    ``crowded`` has the ``tree``, ``prefix`` and ``node`` of the texts in large subtrees, ``nodes`` their ``key`` and
-    ``copies``, and ``keyed`` their ``text``. A text is in at most one ``core``, which is named after its lowest node.
+    Each of the crowded ``texts`` is in at most one ``core``, which has several and is named after its lowest node.
     """
-    if crowded.isEmpty():
-        return nodes.where("false").selectExpr("node", "node AS core", "key", "key AS root", "copies AS links")
 
     def test(texts: pa.Array, centres: pa.Array) -> list:
         unpacked = map(lru_cache(maxsize=4)(_unpack), (centre.as_py() for centre in centres))
         return [[is_in_core(*sets, forest.threshold) for sets in zip(forest.shingles(texts), unpacked)]]
 
-    texts = checkpoint(lookup_computed(keyed, _crowds(crowded, nodes), "key", "inner").dropDuplicates(["node"]))
     centred = lookup_computed(texts, _centres(texts, forest), "crowd", "inner")
     tested = annotate(centred, test, ["text", "centre"], "inside boolean")
     inside = checkpoint(tested.where("inside").select("crowd", "node", "key", "copies"))
     cores = inside.groupBy("crowd").agg(*named(core="min(node)", root="min(key)", size="sum(copies)"))
-    return lookup_computed(inside, cores, "crowd").selectExpr("node", "core", "key", "root", "size - copies AS links")
+    placed = lookup_computed(inside, cores, "crowd").where("size > copies")
+    return placed.selectExpr("node", "core", "key", "root", "size - copies AS links")
 
 
 def is_in_core(shingles: set, centre: set, threshold: float) -> bool:

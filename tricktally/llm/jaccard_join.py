@@ -1,12 +1,14 @@
 """The self-join of documents on the Jaccard similarity of their word shingles, through an LSH forest.
 
 1. Every text is signed, and identical texts become one node.
-2. The prefix that must match is shortened until the target recall is reached on this corpus.
+2. The tries are cut into subtrees at the depth that the target recall calls for on this corpus.
 3. The texts of crowded subtrees are verified against their crowd's centre. Those close to it form a *core*, whose
-   links are proved and counted in linear time (``crowds``).
-4. Each subtree is cut into blocks, and every two blocks that are not of one core form a *tile*. What is left of a
+   links are proved and counted in linear time (``crowds``). Those that share only a template are *aloof*, and proved
+   to be linked to no other aloof text outside their small clan (``templates``).
+4. Each subtree is cut into blocks, and every two blocks that neither proof settles form a *tile*. What is left of a
    crowd thus becomes many tasks of bounded size, and nothing is capped.
-5. Tiles are searched on signatures alone, and only texts that have a candidate are fetched.
+5. A tile's sorted paths are its trie, in which each text climbs from its leaf as far as its own recall needs. That
+   takes signatures alone, and only texts that have a candidate are fetched.
 6. Candidates are verified on their real shingles. Pairs never leave the task: a tile reports each text's number of
    links and a spanning forest of them, from which the classes follow as connected components.
 """
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import derive, named
 from tricktally.llm import arrays
-from tricktally.llm.crowds import find_cores
-from tricktally.llm.documents import annotate, document_key, one_per_key, select_documents
+from tricktally.llm.crowds import crowded_texts, find_cores
+from tricktally.llm.documents import annotate, document_key, keep_documents, narrowed_to, one_per_key
 from tricktally.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
+from tricktally.llm.templates import find_aloof
 from tricktally.operators.graph import connected_components
 from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.sources.scratch import checkpoint, spill_files
@@ -34,7 +37,9 @@ BLOCK_TEXTS = 256
 # A text with more shingles than this counts as several when blocks are filled.
 _SHINGLES_PER_TEXT = 1_000
 _SUBTREE = ["tree", "prefix"]
-_TILE = [*_SUBTREE, "low", "high"]
+# All texts of a subtree meet as the clan -1, and those of a real clan once more among themselves.
+_MEETING = [*_SUBTREE, "clan"]
+_TILE = [*_MEETING, "low", "high"]
 _PAIRS_AT_ONCE = 4_096
 _MATRIX_CELLS = 4 << 20
 
@@ -51,18 +56,18 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
     Texts of any length count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     keyed = docs.select(document_key().alias("key"), "text")
-    signed = annotate(keyed, forest.sign, ["text"], "paths array<long>, shingles long, probe_depth int")
+    signed = annotate(keyed, forest.sign, ["text"], "paths array<long>, shingles long, probe_depth int, steps int")
     with spill_files(docs.sparkSession, "jaccard") as spill:
         rows = spill(derive(signed, digest="unhex(sha2(coalesce(text, ''), 256))").drop("text"))
-        shared = (F.first(name).alias(name) for name in ("paths", "shingles", "probe_depth"))
+        shared = (F.first(name).alias(name) for name in ("paths", "shingles", "probe_depth", "steps"))
         distinct = rows.groupBy("digest").agg(*named(key="min(key)", copies="count(*)"), *shared)
         nodes = spill(derive(distinct, node="monotonically_increasing_id()"))
 
         depth = forest.search_depth(dict(nodes.groupBy("probe_depth").count().collect()))
         members = spill(_sharing_subtrees(nodes, depth, spill))
-        cores = spill(find_cores(members.where(F.col("texts") > block_texts), nodes, keyed, forest))
-        candidates = _with_candidates(_tiles(members, cores, nodes, block_texts, spill), forest)
-        texts = one_per_key(keyed, candidates, text="first(text)")
+        cores, aloof = _proofs(members.where(F.col("texts") > block_texts), nodes, keyed, forest, block_texts, spill)
+        candidates = spill(_with_candidates(_tiles(members, nodes, cores, aloof, block_texts, spill), forest))
+        texts = one_per_key(narrowed_to(keyed, candidates), candidates, text="first(text)")
         linked = spill(_verify(candidates.join(texts, "key"), forest)).union(cores.select("key", "root", "links"))
 
         components = connected_components(linked.selectExpr("key AS src", "root AS dst"))
@@ -77,8 +82,7 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """One row for the first document of each class, with exactly the columns that it came with."""
-    firsts = jaccard_classes(docs, forest, block_texts).where("is_first").select("key").distinct()
-    return select_documents(docs, derive(firsts, copies="1"), document_key())
+    return keep_documents(docs, derive(jaccard_classes(docs, forest, block_texts), kept="is_first"))
 
 
 def _sharing_subtrees(nodes: DataFrame, depth: int, spill: _Spill) -> DataFrame:
@@ -90,37 +94,70 @@ def _sharing_subtrees(nodes: DataFrame, depth: int, spill: _Spill) -> DataFrame:
     return leaves.join(shared, _SUBTREE)
 
 
-def _tiles(members: DataFrame, cores: DataFrame, nodes: DataFrame, block_texts: int, spill: _Spill) -> DataFrame:
+def _proofs(
+    crowded: DataFrame, nodes: DataFrame, keyed: DataFrame, forest: Forest, block_texts: int, spill: _Spill
+) -> tuple[DataFrame, DataFrame]:
+    """The cores among the texts of crowded subtrees, and the aloof texts among the rest of them."""
+    nothing = derive(nodes.where("false"), core="node", root="key", links="copies", clan="node")
+    cores, aloof = nothing.select("node", "core", "key", "root", "links"), nothing.select("node", "clan")
+    if not crowded.isEmpty():
+        texts = crowded_texts(crowded, nodes, keyed)
+        cores = spill(find_cores(texts, forest))
+        aloof = find_aloof(texts.join(cores, "node", "left_anti"), forest, block_texts, spill)
+    return cores, aloof
+
+
+def _tiles(
+    members: DataFrame, nodes: DataFrame, cores: DataFrame, aloof: DataFrame, block_texts: int, spill: _Spill
+) -> DataFrame:
     """Each member of a subtree, once for every tile (``low``, ``high``) that its ``block`` is part of.
 
-    The subtree's largest core fills the last blocks, which meet only the ``loose`` blocks before them.
+    The ``loose`` blocks come first and meet all. The ``proved`` ones of the largest core follow, and then the aloof
+    texts, ``apart``. Blocks of these two kinds meet all but their own kind.
     """
-    nodes = derive(nodes.join(cores.select("node", "core"), "node", "left"), core="coalesce(core, node)")
+    nodes = nodes.join(cores.select("node", "core"), "node", "left").join(derive(aloof, aloof="true"), "node", "left")
+    met = derive(members.join(nodes, "node"), core="coalesce(core, node)")
+    met = derive(met, clan="explode(array_compact(array(-1L, clan)))")
+    met = derive(met, aloof="aloof IS NOT NULL AND clan < 0")
+
     capacity = block_texts * _SHINGLES_PER_TEXT
     load = f"sum(least(greatest(shingles, {_SHINGLES_PER_TEXT}), {capacity}))"
-    parts = members.join(nodes, "node").groupBy(*_SUBTREE, "core").agg(*named(texts="count(*)", load=load))
-    subtrees = parts.groupBy(*_SUBTREE).agg(
-        *named(load="sum(load)", largest="max(if(texts > 1, struct(load, core), NULL))")
+    parts = met.groupBy(*_MEETING, "core", "aloof").agg(*named(texts="count(*)", load=load))
+    meetings = parts.groupBy(*_MEETING).agg(
+        *named(
+            load="sum(if(aloof, 0, load))",
+            apart=f"int(ceil(sum(if(aloof, load, 0)) / {capacity}))",
+            largest="max(if(texts > 1, struct(load, core), NULL))",
+            texts="sum(texts)",
+        )
     )
-    layouts = derive(
-        subtrees,
-        largest_core="largest.core",
-        loose=f"int(ceil((load - coalesce(largest.load, 0)) / {capacity}))",
-        proved=f"int(ceil(coalesce(largest.load, 0) / {capacity}))",
+    layouts = meetings.where("texts > 1").select(
+        *_MEETING,
+        "apart",
+        *named(
+            largest_core="largest.core",
+            loose=f"int(ceil((load - coalesce(largest.load, 0)) / {capacity}))",
+            proved=f"int(ceil(coalesce(largest.load, 0) / {capacity}))",
+        ),
     )
     placed = derive(
-        members.join(spill(layouts.where("loose > 0").drop("load", "largest")), _SUBTREE).join(nodes, "node"),
-        block="int(if(core = largest_core, loose + pmod(xxhash64(key), proved), pmod(xxhash64(key), loose)))",
-        partners="if(core = largest_core, loose, loose + proved)",
+        met.join(spill(layouts.where("loose > 0 OR proved > 0 AND apart > 0")), _MEETING),
+        first="CASE WHEN aloof THEN loose + proved WHEN core = largest_core THEN loose ELSE 0 END",
+        skipped="CASE WHEN aloof THEN apart WHEN core = largest_core THEN proved ELSE 0 END",
+    )
+    paired = derive(placed, other="explode(sequence(0, loose + proved + apart - skipped - 1))")
+    paired = derive(
+        paired,
+        block="int(first + pmod(xxhash64(key), if(skipped > 0, skipped, loose)))",
+        other="if(other < first, other, other + skipped)",
     )
-    paired = derive(placed, other="explode(sequence(0, partners - 1))")
     tiled = derive(paired, low="least(block, other)", high="greatest(block, other)")
-    return tiled.select(*_TILE, "block", "core", "paths", "key", "copies")
+    return tiled.select(*_TILE, "block", "core", "paths", "steps", "key", "copies")
 
 
-def _by_tile(members: DataFrame, order: str) -> DataFrame:
+def _by_tile(members: DataFrame) -> DataFrame:
     dealt = members.repartition(shuffle_partitions(members.sparkSession), *_TILE)
-    return dealt.sortWithinPartitions(*_TILE, "block", F.expr(order))
+    return dealt.sortWithinPartitions(*_TILE, F.expr("paths[tree]"), "key")
 
 
 def _with_candidates(members: DataFrame, forest: Forest) -> DataFrame:
@@ -133,7 +170,7 @@ def _with_candidates(members: DataFrame, forest: Forest) -> DataFrame:
                 wanted[pairs] = True
             yield batch.filter(wanted)
 
-    return _by_tile(members, "paths[tree]").mapInArrow(search, members.schema)
+    return _by_tile(members).mapInArrow(search, members.schema)
 
 
 def _verify(members: DataFrame, forest: Forest) -> DataFrame:
@@ -152,7 +189,7 @@ def _verify(members: DataFrame, forest: Forest) -> DataFrame:
             yield found.filter(links > 0)
 
     schema = members.selectExpr("key", "key AS root", "copies AS links").schema
-    return _by_tile(members, "key").mapInArrow(verify, schema)
+    return _by_tile(members).mapInArrow(verify, schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -170,18 +207,20 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 def _candidate_pairs(batch: pa.RecordBatch, sizes: np.ndarray, forest: Forest) -> Iterator[np.ndarray]:
     """The row numbers of each tile's candidates that no core has settled, a bounded number at a time, as two rows."""
-    tree, low, high, block, core = (batch[name].to_numpy() for name in ("tree", "low", "high", "block", "core"))
+    columns = ("tree", "low", "high", "block", "core", "steps")
+    tree, low, high, block, core, steps = (batch[name].to_numpy() for name in columns)
     paths = batch["paths"].flatten().to_numpy().reshape(len(batch), -1)
-    rows, offsets = np.arange(len(batch)), arrays.offsets_of(sizes)
-    ends = np.repeat(offsets[1:], sizes)
-    in_high = np.repeat(np.add.reduceat(block == high, offsets[:-1]), sizes)
-    # A row meets the last rows of its tile: all after it within one block, else the whole of the high block.
-    partners = np.where(low == high, ends - rows - 1, np.where(block == low, in_high, 0))
+    rows, starts = np.arange(len(batch)), arrays.offsets_of(sizes)[:-1]
+    # The highest nodes that a tile's texts climb to are runs of its sorted paths. A row meets the rest of its run.
+    prefixes = paths[rows, tree] >> forest.ignored_bits(np.repeat(np.maximum.reduceat(steps, starts), sizes), tree)
+    limits = np.union1d(starts, np.flatnonzero(np.diff(prefixes, append=-1)) + 1)
+    partners = limits[np.searchsorted(limits, rows, "right")] - rows - 1
     for some in arrays.portions(partners, _PAIRS_AT_ONCE):
         left = np.repeat(rows[some], partners[some])
-        right = ends[left] - 1 - arrays.places_in(partners[some])
-        left, right = np.array([left, right])[:, core[left] != core[right]]
-        yield np.array([left, right])[:, forest.are_candidates(paths[left], paths[right], tree[left])]
+        right = left + 1 + arrays.places_in(partners[some])
+        in_tile = (low[left] == high[left]) | (block[left] != block[right])
+        left, right = pairs = np.array([left, right])[:, in_tile & (core[left] != core[right])]
+        yield pairs[:, forest.are_candidates(paths[left], paths[right], tree[left], steps[pairs].max(axis=0))]
 
 
 def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, forest: Forest) -> np.ndarray:

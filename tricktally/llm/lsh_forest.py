@@ -3,6 +3,9 @@
 In each tree a text is a *path*: seven MinHash digits of nine bits, packed into one number with the first digit on
 top. Sorted paths therefore are the tree's prefix trie, a node is a range of them, and the smaller the XOR of two
 paths, the longer the prefix that they share. Texts with Jaccard similarity s share a given digit with chance s.
+
+A text's search starts at its leaves. Each *step* shortens the prefix that must match in one tree, tree after tree, and
+the text takes as many steps as it needs for the target recall.
 """
 
 from __future__ import annotations
@@ -54,9 +57,10 @@ class Forest:
             yield set(zip(*(words[skip:] for skip in range(self.shingle_words)))) or {tuple(words)}
 
     def sign(self, texts: pa.Array) -> list:
-        """For each text its paths, its number of distinct shingles, and the depth at which it meets its *probe*.
+        """For each text its paths, its number of shingles, the depth at which it meets its *probe*, and its steps.
 
         The probe is the text less as many shingles as the threshold allows: the hardest neighbour that must be found.
+        A text takes steps until the target recall holds in theory and it has met its own probe.
         """
         hashes, sizes = self._shingle_hashes(texts)
         starts = arrays.offsets_of(sizes)[:-1]
@@ -68,11 +72,16 @@ class Forest:
 
         digits = np.minimum(left_out, in_probe) >> 1 & (1 << DIGIT_BITS) - 1
         paths = (digits.astype(np.int64) << _SHIFTS).sum(axis=2)
-        probe_depths = np.logical_and.accumulate(in_probe <= left_out, axis=2).sum(axis=2).max(axis=1)
-        return [arrays.lists(paths.ravel(), np.full(len(texts), self.trees)), sizes, probe_depths]
+        matched = np.logical_and.accumulate(in_probe <= left_out, axis=2).sum(axis=2)
+        steps = np.maximum(self._step_to(matched, np.arange(self.trees)).min(axis=1), self._fewest_steps)
+        return [arrays.lists(paths.ravel(), np.full(len(texts), self.trees)), sizes, matched.max(axis=1), steps]
+
+    def ignored_bits(self, steps: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        """How many of the last bits of a path in that tree need not match after so many steps."""
+        return DIGIT_BITS * ((steps + self.trees - 1 - tree) // self.trees)
 
     def search_depth(self, probes_by_depth: Mapping[int, int]) -> int:
-        """Shorten the prefix that must match until the target recall holds, both in theory and for these probes."""
+        """The depth above which no search needs to climb for the target recall, in theory and for these probes."""
         probes = max(sum(probes_by_depth.values()), 1)
         for depth in range(DEPTH, 1, -1):
             missed = sum(count for reached, count in probes_by_depth.items() if reached < depth)
@@ -80,14 +89,16 @@ class Forest:
                 return depth
         return 1
 
-    def are_candidates(self, left: np.ndarray, right: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    def are_candidates(self, left: np.ndarray, right: np.ndarray, tree: np.ndarray, steps: np.ndarray) -> np.ndarray:
         """Which pairs of signatures are to be verified in the ``tree`` in which they have met.
 
-        A pair belongs to the one tree in which it matches deepest. It is dismissed if so few of all its digits agree
-        that Hoeffding's bound all but rules out the threshold.
+        A pair belongs to the first tree in which it matches deepest, if its ``steps`` reach that far. It is dismissed
+        if so few of all its digits agree that Hoeffding's bound all but rules out the threshold.
         """
         differences = left ^ right
-        owned = differences.argmin(axis=1) == tree
+        unmatched = np.searchsorted(1 << _SHIFTS[::-1], differences.min(axis=1), "right")
+        first_met = (differences >> DIGIT_BITS * unmatched[:, None]).argmin(axis=1)
+        owned = (first_met == tree) & (self._step_to(DEPTH - unmatched, tree) <= steps)
         differences = differences[owned]
         unequal = np.bitwise_count(((differences & _OTHER_BITS) + _OTHER_BITS | differences) & _TOP_BITS).sum(axis=1)
         digits = self.trees * DEPTH
@@ -99,6 +110,14 @@ class Forest:
     def _allowed_misses(self) -> float:
         return (1 - _DISMISSAL_SHARE) * (1 - self.target_recall)
 
+    @property
+    def _fewest_steps(self) -> int:
+        depths = DEPTH - self.ignored_bits(np.arange(DEPTH * self.trees)[:, None], np.arange(self.trees)) // DIGIT_BITS
+        return int(np.argmax((1 - self.threshold**depths).prod(axis=1) <= self._allowed_misses))
+
+    def _step_to(self, depth: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        return (DEPTH - depth - 1) * self.trees + tree + 1
+
     def _expected_misses(self, depth: int) -> float:
         return (1 - self.threshold**depth) ** self.trees
 
