@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, table, with_clashes, words
 from tests.support.tables import physical_plan, read_rows, settings
-from tricktally.llm import queries
+from tricktally.llm import mixing, queries
 from tricktally.llm.mixing import cyclic_weights, golden_stride, mix_sources
 
 COLUMNS = "doc_id long, text string, source string"
@@ -98,6 +99,20 @@ def test_whole_documents_repeat_as_often_as_they_are_taken(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == expected and set(expected.values()) == {0, 1, 2, 3}
 
 
+@pytest.mark.parametrize(("stride", "is_even"), [(golden_stride, True), (lambda slots: 1, False)])
+def test_whole_documents_come_in_an_order_that_keeps_the_sources_even(spark, monkeypatch, stride, is_even):
+    monkeypatch.setattr(mixing, "golden_stride", stride)
+    docs = table(spark, SKEWED, COLUMNS)
+    mix = mix_sources(docs, cyclic_weights(docs), block_words=16)
+    rows = mix.whole_documents(docs).collect()
+    first_slots = dict(mix.usage().select("doc_id", "first_slot").collect())
+    slots = [first_slots[doc_id] for doc_id in dict.fromkeys(row.doc_id for row in rows)]
+    assert slots == sorted(slots)
+    sizes = np.array([len(row.text.split()) for row in rows])
+    hot = np.cumsum(sizes * [row.source == "hot" for row in rows])
+    assert (np.abs(hot - sizes.cumsum() * hot[-1] / sizes.sum()).max() < 120) == is_even
+
+
 def test_the_golden_walk_visits_every_point():
     for slots in range(300):
         stride = golden_stride(slots)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import derive, named
-from tricktally.llm.documents import document_key, select_documents
+from tricktally.llm.documents import document_key, with_documents
 from tricktally.operators.lookup import lookup
 from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.operators.sequences import Sequences
@@ -34,25 +34,34 @@ class Mix:
     """A planned mix.
 
     ``placed`` has one row per input ``row``: its ``key``, ``source``, ``size``, ``source_size`` and ``target``.
-    ``schedule`` says what to read: at ``position`` of ``slot`` come ``words`` words of ``doc_id`` from ``first_word``.
+    ``schedule`` says what to read: at ``position`` of ``slot`` come ``words`` words of ``doc_id`` from ``first_word``,
+    in pass number ``epoch`` over its source. There are ``slots`` slots.
     """
 
     placed: DataFrame
     schedule: DataFrame
+    slots: int
 
     def usage(self) -> DataFrame:
-        """Each input row with the number of its words that the mix has ``taken``, repeats counted."""
-        taken = self.schedule.groupBy("row").agg(*named(taken="sum(words)"))
-        columns = ["key.id AS doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source", "key"]
-        return self.placed.join(taken, "row", "left").selectExpr(*columns)
+        """Each input row with the words that the mix has ``taken``, repeats counted, and its ``first_slot`` or null."""
+        taken = self.schedule.groupBy("row").agg(*named(taken="sum(words)", first_slot="min(slot)"))
+        columns = ["key.id AS doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken"]
+        return self.placed.join(taken, "row", "left").selectExpr(*columns, "source", "first_slot", "key")
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs``, each as often as it is taken, with exactly the columns that they came with.
 
+        They come in the order in which the schedule starts on them, so written files keep that order by their names.
         The one document at which a source's target ends counts that last time if at least half of it is taken.
         """
-        copies = self.usage().where("taken > 0").groupBy("key").agg(*named(copies="sum(round(taken / size))"))
-        return select_documents(docs, copies, document_key("source"))
+        extent = named(at="min(struct(slot, position))", words="sum(words)")
+        readings = self.schedule.groupBy("row", "epoch").agg(*extent)
+        wanted = readings.join(self.placed, "row").where("2 * words >= size").select("key", "at")
+        # Slots hold equally many words, so equal ranges of them make even partitions without a sampling pass.
+        tasks = shuffle_partitions(docs.sparkSession)
+        part = F.expr(f"int(at.slot * {tasks} div {max(self.slots, 1)})")
+        rows = with_documents(wanted, docs, document_key("source"))
+        return rows.repartitionById(tasks, part).sortWithinPartitions("at").select("row.*")
 
 
 def mix_sources(
@@ -87,7 +96,8 @@ def mix_sources(
 
     slots = _ranked_slots(sources, found["slots"], stretches, cells=max(found["sources"], stretches))
     schedule = _cut_into_blocks(placed, block_words).join(slots, ["first_point", "block"])
-    return Mix(placed, schedule.select("slot", "position", "source", "doc_id", "first_word", "words", "row"))
+    columns = ["slot", "position", "source", "doc_id", "first_word", "words", "epoch", "row"]
+    return Mix(placed, schedule.select(*columns), found["slots"])
 
 
 def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
@@ -170,5 +180,6 @@ def _cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
         doc_id="key.id",
         position=f"begin % {block_words}",
         first_word="begin - start",
+        epoch="start div source_size",
         words=f"least(stop, (block + 1) * {block_words}) - begin",
     )
