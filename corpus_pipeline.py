@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop toxic ones, copies and near copies, mix the sources, and tokenize.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-rows of their input unchanged, whatever other columns these have. A null text counts as an empty one, null ids and
-sources are values like any other, and an empty table stays empty.
+rows of their input unchanged, whatever other columns these have. Every stage reads a text whole, however long it is. A
+null text counts as an empty one, null ids and sources are values like any other, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tricktally.llm.documents import with_positions
 from tricktally.llm.exact_dedup import drop_copies
 from tricktally.llm.jaccard_join import drop_near_copies
 from tricktally.llm.mixing import cyclic_weights, mix_sources
@@ -39,13 +40,20 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, so that the sources' words weigh 1, 2, 3, 1, ... Texts without words go."""
+    """Take each row up to three times, so that the sources' words weigh 1, 2, 3, 1, ... Texts without words go.
+
+    The rows come in the order of the mix, in which every stretch holds the sources in nearly those shares.
+    """
     return mix_sources(docs, cyclic_weights(docs)).whole_documents(docs)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``piece_ids``, ``n_pieces`` and ``lossless`` in the place of each text. Repeated rows get the same pieces."""
-    return PieceModel.load().encode(docs).drop("text")
+    """Put ``piece_ids``, ``n_pieces`` and ``lossless`` in the place of each text, and add the row's ``position``.
+
+    Reading by position gives the order of the mix. It also seeds the draw, so each repeat of a document is cut into
+    pieces of its own. A null text has null ``piece_ids``, and columns with the added names are replaced.
+    """
+    return PieceModel.load().encode(with_positions(docs), key=["doc_id", "position"]).drop("text")
 
 
 STAGES = [
