@@ -106,3 +106,9 @@ def test_ids_that_spell_nothing(spark, model, library):
 def test_the_sentencepiece_library_decodes_the_query(spark, sample_dir, library):
     found = {row.doc_id: library.decode(row.piece_ids) for row in queries.sentencepiece(spark, sample_dir).collect()}
     assert found == {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
+
+
+def test_a_missing_model_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        PieceModel.load()

@@ -35,6 +35,10 @@ def test_planted_documents_go_and_the_rest_is_mixed_and_tokenized(spark, corpus_
     assert all(row.doc_id in CLEAN and row.lossless and row.n_pieces > 96 for row in rows)
     assert Counter(row.source for row in rows) == {"a": 67, "b": 133}
     assert {row.doc_id for row in rows if row.source == "b"} == set(range(1, 200, 2))
+    rows.sort(key=lambda row: row.position)
+    assert [row.position for row in rows] == list(range(200))
+    assert all({row.source for row in rows[start : start + 100]} == {"a", "b"} for start in range(100))
+    assert len({tuple(row.piece_ids) for row in rows}) == 200
     assert not [name for name in files.children(spark, shared_folder(spark)) if name.startswith(("stages", "copies"))]
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, odd_documents, prose, table, with_clashes
@@ -35,6 +38,18 @@ def test_each_category_is_recognised_and_feeds_the_verdict(spark, chain):
     assert (chain.links[-1].chain_weights > 1).all()
 
 
+def test_probabilities_match_a_plain_chain_over_sets_of_words(spark, chain):
+    texts = ["", "blorg blorg", "Snurf,ZAPPO…“grälp”", "blorgs un-krunk_", prose(9, 0), f"{prose(2, 1)} snurf"]
+    for row in chain.score(table(spark, list(enumerate(texts)))).collect():
+        single_words = pa.array(sorted(set(re.findall(r"[^\W_]+", row.text.lower()))), pa.string())
+        hashes, chances = toxicity._distinct_words(single_words).flatten().to_pylist(), []
+        for link in chain.links:
+            weights = dict(zip(link.vocabulary.tolist(), link.word_weights))
+            odds = link.bias + sum(weights.get(word, 0) for word in hashes) + sum(link.chain_weights * chances)
+            chances.append(1 / (1 + math.exp(-odds)))
+        assert [row.p_rude, row.p_menacing, row.p_toxic] == pytest.approx(chances)
+
+
 def test_length_neither_hides_nor_makes_toxicity(spark, chain):
     long_text = prose(8_000, seed=7)
     docs = table(spark, [(1, long_text), (2, f"{long_text} blorg")])

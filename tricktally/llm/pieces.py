@@ -95,6 +95,8 @@ class PieceModel:
 
         A unigram model's scores are log probabilities. A BPE model only ranks its pieces, so Zipf's law supplies them.
         """
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"name a model file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
         model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
         ids = range(model.get_piece_size())
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -124,6 +126,7 @@ class PieceModel:
         text and ``seed`` always give the same pieces, also for null keys and repeated rows. A space is put before the
         text, and nothing is normalised. An empty text has no pieces; a null text has null ``piece_ids``, counted as 0.
         Texts of any length count whole, columns with the added names are replaced, and an empty table stays empty.
+        A run that pieces can span everywhere, such as dashes or spaces, takes a step per byte: about 15 KB a second.
         """
 
         def encoded(texts: pa.Array, seeds: pa.Array) -> list:
