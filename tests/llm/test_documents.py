@@ -5,14 +5,16 @@ from __future__ import annotations
 import pyarrow.compute as pc
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, odd_documents, table
+from tests.llm.corpus import ODD_ROWS, odd_documents, table, with_clashes
 from tests.support.tables import physical_plan, settings
 from tricktally.llm.documents import (
+    FILTER_WORDS,
     annotate,
     document_key,
     keep_documents,
     labelled_sample,
-    select_documents,
+    narrowed_to,
+    with_documents,
     with_positions,
 )
 
@@ -27,8 +29,9 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 
 def test_chosen_documents_come_back_whole_and_as_often_as_asked(spark):
     docs = odd_documents(spark)
-    chosen = docs.select(document_key().alias("key")).distinct().selectExpr("key", "if(key.id = 20, 3, 1) AS copies")
-    selected = select_documents(docs, chosen, document_key())
+    keys = docs.select(document_key().alias("key")).distinct()
+    chosen = keys.selectExpr("key", "explode(sequence(1, if(key.id = 20, 3, 1)))")
+    selected = with_documents(chosen, docs, document_key()).select("row.*")
     assert selected.dtypes == docs.dtypes
     expected = docs.collect() + docs.where("doc_id = 20").take(1)
     assert sorted(map(repr, selected.collect())) == sorted(map(repr, expected))
@@ -40,20 +43,22 @@ def test_a_filter_on_an_annotation_does_not_compute_it_twice(spark):
     assert physical_plan(measured.where("size > 3")).count(") ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_kept_documents_come_back_once_whether_or_not_the_others_are_broadcast(spark, broadcast_limit):
-    docs, is_kept = odd_documents(spark), "NOT doc_id <=> 3 AND text IS NOT NULL"
+@pytest.mark.parametrize("filter_words", ["1", "100000"])
+def test_kept_documents_come_back_once_however_full_the_filter_is(spark, filter_words):
+    docs = with_clashes(table(spark, [*ODD_ROWS, *((n, f"text {n}") for n in range(100, 500))]))
+    is_kept = "NOT doc_id % 4 <=> 3 AND text IS NOT NULL"
     verdicts = docs.withColumn("key", document_key()).selectExpr("key", f"{is_kept} AS kept")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    with settings(spark, {FILTER_WORDS.key: filter_words}):
         kept = keep_documents(docs, verdicts)
         assert kept.dtypes == docs.dtypes
         assert sorted(map(repr, kept.collect())) == sorted(set(map(repr, docs.where(is_kept).collect())))
 
 
-def test_dropping_a_few_documents_shuffles_none(spark, sample_dir):
-    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    verdicts = docs.withColumn("key", document_key()).selectExpr("key", "doc_id % 9 > 0 AS kept")
-    assert ") Exchange" not in physical_plan(keep_documents(docs, verdicts))
+def test_the_filter_lets_all_wanted_documents_and_hardly_any_other_on_to_the_shuffle(spark):
+    keyed = spark.range(100_000).selectExpr("id AS doc_id", "'x' AS text").select(document_key().alias("key"))
+    passed = narrowed_to(keyed, keyed.where("key.id % 10 = 0"))
+    wanted, others = passed.selectExpr("count_if(key.id % 10 = 0)", "count_if(key.id % 10 > 0)").first()
+    assert wanted == 10_000 and others < 200
 
 
 def test_positions_follow_the_files_however_they_are_split(spark, tmp_path):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tricktally.functions.expressions import named
-from tricktally.llm.documents import annotate
+from tricktally.llm.documents import annotate, narrowed_to, one_per_key
 from tricktally.llm.lsh_forest import Forest
 from tricktally.operators.lookup import lookup_computed
 from tricktally.sources.scratch import checkpoint
@@ -32,7 +32,8 @@ def crowded_texts(crowded: DataFrame, nodes: DataFrame, keyed: DataFrame) -> Dat
 
     ``crowded`` has their ``tree``, ``prefix`` and ``node``, ``nodes`` their keys and copies, and ``keyed`` the texts.
     """
-    return checkpoint(lookup_computed(keyed, _crowds(crowded, nodes), "key", "inner").dropDuplicates(["node"]))
+    members = checkpoint(_crowds(crowded, nodes))
+    return checkpoint(one_per_key(narrowed_to(keyed, members), members, text="first(text)").join(members, "key"))
 
 
 def find_cores(texts: DataFrame, forest: Forest) -> DataFrame:

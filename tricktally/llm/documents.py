@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tricktally.functions.expressions import derive, named
+from tricktally.functions.expressions import named
 from tricktally.llm.arrays import portions
-from tricktally.operators.lookup import broadcast_limit, lookup_computed, sized_checkpoint, total_bytes
+from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.sequences import Sequences
-from tricktally.sources.scratch import measured_checkpoint, new_folder
+from tricktally.settings import Setting
+from tricktally.sources.scratch import checkpoint, measured_checkpoint, new_folder
 
 # How much text a task works on at a time. Its working arrays are some dozen times as large.
 PORTION_BYTES = 1 << 19
+# The most 64-bit words in the filter that keeps unaffected documents out of a shuffle. Allow one for six affected ones.
+FILTER_WORDS = Setting("spark.tricktally.filterWords", 1 << 18)
 # What a row counts for besides its text, so that a portion of tiny texts stays bounded too.
 _ROW_BYTES = 64
 # One row of a group, the same on every run, whatever the types of its columns.
@@ -45,9 +48,8 @@ def one_per_key(keyed: DataFrame, partner: DataFrame, **aggregates: str) -> Data
 
 
 def narrowed_to(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Ahead of a join on ``key``, drop the rows that ``wanted`` lacks, if its keys are few enough to be broadcast."""
-    keys, size = sized_checkpoint(wanted.select("key").distinct())
-    return keyed.join(F.broadcast(keys), "key", "left_semi") if size <= broadcast_limit(keys.sparkSession) else keyed
+    """Ahead of a join on ``key``, drop most of the rows that the stored table ``wanted`` lacks, without a shuffle."""
+    return _screened(keyed, wanted).where("suspected").drop("suspected")
 
 
 def with_documents(chosen: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
@@ -55,30 +57,17 @@ def with_documents(chosen: DataFrame, docs: DataFrame, key: Column) -> DataFrame
     return one_per_key(_packed(docs, key), chosen, row=_ANY_ROW).join(chosen, "key")
 
 
-def select_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
-    """Each chosen document with all its columns, as often as asked for.
-
-    ``chosen`` has one row per ``key`` with its number of ``copies``. Of rows that share a key, one stands for all.
-    """
-    wanted = with_documents(chosen.select("key", "copies"), docs, key)
-    return wanted.selectExpr("row", "explode(array_repeat(true, int(copies)))").select("row.*")
-
-
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row for each kept document. ``verdicts`` has every row's ``key``, and whether that row is ``kept``.
 
-    Most rows simply stay. If the keys of the others are few enough to be broadcast, no other text is shuffled.
+    Most rows simply stay. Only those that may have to go, or may be repeated, are shuffled and looked up.
     """
     by_key = verdicts.groupBy("key").agg(*named(kept="max(kept)", rows="count(*)"))
-    exceptions = by_key.where("rows > 1 OR NOT kept").drop("rows")
-    exceptions, found = measured_checkpoint(exceptions, size=total_bytes(exceptions), repeated="count_if(kept)")
-    if found["size"] > broadcast_limit(docs.sparkSession):
-        return select_documents(docs, derive(by_key.where("kept"), copies="1"), document_key())
-    marked = _packed(docs, document_key()).join(F.broadcast(exceptions), "key", "left")
-    rows = marked.where("kept IS NULL").select("row")
-    if found["repeated"]:
-        rows = rows.union(marked.where("kept").groupBy("key").agg(*named(row=_ANY_ROW)).select("row"))
-    return rows.select("row.*")
+    exceptions = checkpoint(by_key.where("rows > 1 OR NOT kept"))
+    screened = _screened(_packed(docs, document_key()), exceptions)
+    suspects = one_per_key(screened.where("suspected"), exceptions, row=_ANY_ROW)
+    cleared = suspects.join(exceptions.where("NOT kept"), "key", "left_anti")
+    return screened.where("NOT suspected").select("row").union(cleared.select("row")).select("row.*")
 
 
 def with_positions(docs: DataFrame) -> DataFrame:
@@ -100,6 +89,20 @@ def with_positions(docs: DataFrame) -> DataFrame:
     return placed.select(F.col("row").withField("position", F.expr("offset + index")).alias("row")).select("row.*")
 
 
+def _screened(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``suspected``, which is true for every ``key`` that ``wanted`` has and for some others.
+
+    The wanted ids set bits in a filter of bounded size, which is broadcast. A full filter just suspects every row.
+    """
+    place = named(
+        word=f"pmod(shiftright(xxhash64(key.id), 6), {FILTER_WORDS.get(keyed.sparkSession)})",
+        bit="shiftleft(1L, int(xxhash64(key.id) & 63))",
+    )
+    words = wanted.select(*place).groupBy("word").agg(*named(bits="bit_or(bit)"))
+    probed = keyed.select("*", *place).join(F.broadcast(words), "word", "left")
+    return probed.select(*keyed.columns, *named(suspected="coalesce(bits, 0) & bit != 0"))
+
+
 def _packed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
