@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tricktally.llm.documents import with_positions
@@ -26,6 +27,8 @@ from tricktally.sources.tables import save
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain rejects that was fitted to the folder's labelled documents. Repeated rows stay."""
     chain = fit_chain_from_verdicts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    # Arrow would otherwise hold on to the memory of the training sample through all later stages.
+    pa.default_memory_pool().release_unused()
     return chain.drop_toxic(docs)
 
 
