@@ -148,9 +148,9 @@ def test_a_batch_with_an_old_and_a_new_game_reads_only_their_parts(spark, tmp_pa
     scanned = []
     monkeypatch.setattr(StoredTable, "_scan", watched_scan)
     outcomes = rounds.keep_outcomes(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    by_the_batch = {Path(file).parent.name for scan in scanned[:-2] for file in scan.inputFiles()}
-    # The new game lies beyond the last stored limit, so nothing at all is read for it.
-    assert by_the_batch == {"part=0"}
+    by_the_batch = {"/".join(Path(file).parts[-3:-1]) for scan in scanned[:-2] for file in scan.inputFiles()}
+    # The new game lies beyond the last limit of the history. The batch's own step has a part for each of its games.
+    assert by_the_batch == {"step-000000-level-0/part=0", "step-000001-level-0/part=0", "step-000001-level-0/part=1"}
     assert [row.winners[0] for row in outcomes.orderBy("game_id").collect()] == ["bob"] + ["ann"] * 6
 
 
