@@ -90,9 +90,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000, se
     A text of any length is one whole chain, and the driver's memory does not grow with it. Null labels are ignored.
     Without any labels, every text that is not blank scores 0.5.
     """
-    sample = labelled_sample(docs, labels.select("doc_id", "quality"), sample_rows, seed)
-    # Dealt and sorted by content, so that the same sample always gives the same sums.
-    dealt = sample.repartition(math.ceil(sample_rows / _TEXTS_PER_TASK), "text").sortWithinPartitions("text", "quality")
+    # Dealt and sorted by a hash of the id, so that copies of a text spread out and every run gives the same sums.
+    lots = labels.select("doc_id", "quality", F.xxhash64("doc_id").alias("lot"))
+    sample = labelled_sample(docs, lots, sample_rows, seed)
+    dealt = sample.repartition(math.ceil(sample_rows / _TEXTS_PER_TASK), "lot").sortWithinPartitions("lot")
     described = annotate(dealt, _line_lists, ["text"], "features array<double>, lengths array<bigint>")
     examples = checkpoint(described.selectExpr("features", "lengths", "boolean(quality) AS good"))
 
