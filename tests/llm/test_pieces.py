@@ -10,6 +10,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -98,6 +99,24 @@ def test_very_long_texts_without_spaces_fall_into_short_words(spark, model):
     assert model.encode(table(spark, list(enumerate(texts)))).where("lossless").count() == len(texts)
 
 
+@pytest.mark.parametrize("alpha", [0, 0.5, 40])
+def test_long_words_get_the_pieces_that_shared_steps_would_give_them(model, monkeypatch, alpha):
+    def drawn(shared_steps: int) -> list:
+        monkeypatch.setattr("tricktally.llm.pieces._SHARED_STEPS", shared_steps)
+        return [part.tolist() for part in model._sample(texts, np.arange(len(texts), dtype=np.uint64), alpha)]
+
+    runs = ["-" * 900, "-" * 900, "", f"a{' ' * 700}b", "ha" * 400, "─" * 300, prose(3, seed=1)]
+    texts = pa.array(runs, pa.large_string())
+    monkeypatch.setattr("tricktally.llm.pieces._STRETCH_BYTES", 250)
+    assert drawn(10_000) == drawn(128) == drawn(1)
+
+
+def test_very_long_runs_survive_the_round_trip(spark, model):
+    texts = ["-" * 100_000, " " * 100_000]
+    encoded = model.encode(table(spark, list(enumerate(texts))))
+    assert [row.text for row in model.decode(encoded.drop("text")).collect()] == texts
+
+
 def test_ids_that_spell_nothing(spark, model, library):
     ids = [library.bos_id(), *library.encode("so"), None, -5, 10**6, library.piece_to_id("<0xFF>")]
     assert model.decode(table(spark, [(ids,)], "piece_ids array<int>")).first().text == "so\ufffd"

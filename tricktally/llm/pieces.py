@@ -7,6 +7,9 @@ That draws a whole segmentation exactly in proportion to its probability to the
 Every path passes between two bytes that no piece has side by side. Such places cut a text into independent *words*,
 also in scripts without spaces. The lattice is filtered once per distinct word of a batch, and all occurrences are then
 sampled side by side. Each draw is a hash of the row's key and the position in its text.
+
+A run of dashes or spaces is one long word, which has no others to share its steps with. Only its weights are computed
+in turn. Its shares and draws are computed for all bytes at once, and the walk back merely follows those draws.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from tricktally.llm.documents import annotate
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
+# The steps that all words take side by side, and how many bytes of the longer ones are then filtered at a time.
+_SHARED_STEPS, _STRETCH_BYTES = 128, 1 << 14
 
 
 @dataclass(frozen=True)
@@ -126,7 +131,6 @@ class PieceModel:
         text and ``seed`` always give the same pieces, also for null keys and repeated rows. A space is put before the
         text, and nothing is normalised. An empty text has no pieces; a null text has null ``piece_ids``, counted as 0.
         Texts of any length count whole, columns with the added names are replaced, and an empty table stays empty.
-        A run that pieces can span everywhere, such as dashes or spaces, takes a step per byte: about 15 KB a second.
         """
 
         def encoded(texts: pa.Array, seeds: pa.Array) -> list:
@@ -167,20 +171,27 @@ class PieceModel:
         lengths = pc.binary_length(self.spellings).to_numpy()
         pieces, thresholds = self._filter_forward(word_data, word_offsets, lengths, alpha)
 
+        def draw(at: np.ndarray, shift: np.ndarray, salt: np.ndarray) -> np.ndarray:
+            draws = (arrays.scramble(salt + at.view(np.uint64)) >> 40).astype(np.float32) / (1 << 24)
+            columns, choices = at + shift, np.zeros(len(at), np.int16)
+            for row in thresholds[:-1]:
+                choices += row.take(columns) <= draws
+            return pieces[choices, columns]
+
         # Each occurrence walks back from its last byte, which is ``at`` in the text and ``at + shift`` in the lattice.
         first, at = cuts[:-1], cuts[1:] - 1
         shift = word_offsets[words.indices.to_numpy()] - first
         salt = np.repeat(seeds - offsets[:-1].view(np.uint64), np.diff(np.searchsorted(cuts, offsets)))
         drawn = np.full(len(data), -1, np.int32)
-        while len(at):
-            draws = (arrays.scramble(salt + at.view(np.uint64)) >> 40).astype(np.float32) / (1 << 24)
-            columns, choices = at + shift, np.zeros(len(at), np.int16)
-            for row in thresholds[:-1]:
-                choices += row.take(columns) <= draws
-            drawn[at] = chosen = pieces[choices, columns]
+        for _ in range(min(np.diff(word_offsets).max(initial=0), _SHARED_STEPS)):
+            drawn[at] = chosen = draw(at, shift, salt)
             at = at - lengths.take(chosen)
             going = np.flatnonzero(at >= first)
             first, at, shift, salt = (values.take(going) for values in (first, at, shift, salt))
+        for word, rest in enumerate(map(np.arange, first, at + 1)):
+            chosen = draw(rest, shift[word], salt[word])
+            path = _walk_back(lengths.take(chosen).tolist())
+            drawn[rest[path]] = chosen[path]
         ends = np.flatnonzero(drawn >= 0)
         return drawn[ends], np.diff(np.searchsorted(ends, offsets))
 
@@ -196,13 +207,35 @@ class PieceModel:
         # Each word has one more position than bytes: the start, where the log weight is 0.
         position_after = np.arange(1, len(data) + 1) + arrays.owners_of(sizes)
         log_weights, thresholds = np.zeros(len(data) + len(sizes)), np.ones(pieces.shape, np.float32)
-        for place, at in enumerate(arrays.by_place(sizes)):
+        for place, at in enumerate(islice(arrays.by_place(sizes), _SHARED_STEPS)):
             options, positions = pieces[: place + 1].take(at, axis=1), position_after.take(at)
             paths = log_weights.take(positions - lengths.take(options)) + scores.take(options)
-            best = paths.max(axis=0)
-            sums = np.exp(paths - best)
-            for row in range(1, len(sums)):
-                sums[row] += sums[row - 1]
-            log_weights[positions] = best + np.log(sums[-1])
-            thresholds[: place + 1, at] = sums / sums[-1]
+            log_weights[positions], thresholds[: place + 1, at] = _total_and_shares(paths)
+
+        beyond = np.flatnonzero(arrays.places_in(sizes) >= _SHARED_STEPS)
+        for start in range(0, len(beyond), _STRETCH_BYTES):
+            at = beyond[start : start + _STRETCH_BYTES]
+            options, positions = pieces.take(at, axis=1), position_after.take(at)
+            origins, gains = positions - lengths.take(options), scores.take(options)
+            for position, own_origins, own_gains in zip(positions.tolist(), origins.T, gains.T):
+                log_weights[position] = np.logaddexp.reduce(log_weights[own_origins] + own_gains)
+            _, thresholds[:, at] = _total_and_shares(log_weights.take(origins) + gains)
         return pieces, thresholds
+
+
+def _total_and_shares(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each column of log weights, the log of their sum and their cumulative shares of it."""
+    best = paths.max(axis=0)
+    sums = np.exp(paths - best)
+    for row in range(1, len(sums)):
+        sums[row] += sums[row - 1]
+    return best + np.log(sums[-1]), sums / sums[-1]
+
+
+def _walk_back(steps: list[int]) -> list[int]:
+    """The places that a walk from the last one visits, if it goes back by ``steps[place]`` from each."""
+    path, place = [], len(steps) - 1
+    while place >= 0:
+        path.append(place)
+        place -= steps[place]
+    return path
