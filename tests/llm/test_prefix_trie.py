@@ -13,6 +13,7 @@ from tests.support.tables import dying_once
 from tricktally.llm.prefix_trie import prefix_trie
 from tricktally.llm.spilling_queue import SpillingQueue
 from tricktally.llm.time_forward import TimeForward
+from tricktally.llm.trie_report import trie_report
 
 COLUMNS = "conv_id long, turn int, role string, text string"
 
@@ -41,6 +42,15 @@ def turns_of(spark, conversations: dict):
     return table(spark, Random(0).sample(rows, len(rows)), COLUMNS)
 
 
+def spelled_out(trie, turns) -> dict[int, list[tuple[str, str]]]:
+    nodes = {row.node: row for row in trie.with_turns(turns).collect()}
+
+    def path(node) -> list:
+        return [] if node.parent is None else [*path(nodes[node.parent]), (node.role, node.text)]
+
+    return {conv_id: path(nodes[node]) for conv_id, node in trie.ends.collect()}
+
+
 def test_the_queue_gives_every_message_when_it_is_due_and_spills_the_rest(tmp_path):
     random, kind = np.random.default_rng(1), np.dtype([("key", "S2"), ("value", np.int64)])
     queue, waiting = SpillingQueue(kind, capacity=130, folder=str(tmp_path)), []
@@ -58,7 +68,7 @@ def test_the_queue_gives_every_message_when_it_is_due_and_spills_the_rest(tmp_pa
 def test_a_small_trie_by_hand(spark):
     hello, yes = ("user", "héllo"), ("assistant", "yes")
     conversations = {10: [hello, yes], 9: [hello, yes], 7: [hello], 3: [hello, ("user", "yes")], 4: [yes]}
-    trie = sorted(prefix_trie(turns_of(spark, conversations)).collect())
+    trie = sorted(trie_report(prefix_trie(turns_of(spark, conversations))).collect())
     assert [row[:7] for row in trie] == [
         (3, 0, None, 5, 2, 3, 21),
         (3, 1, 3, 4, 2, 2, 21),
@@ -85,7 +95,8 @@ def test_popular_and_long_conversations_are_cut_into_small_pieces(spark, as_if_l
     ids = table(spark, [(conv_id,) for conv_id in conversations], "conv_id long")
     turns = turns_of(spark, conversations | {5: prompt})
     trie = prefix_trie(dying_once(turns), ids, piece_span=4, queue_messages=3)
-    assert sorted(trie.collect()) == plain_trie(conversations)
+    assert sorted(trie_report(trie).collect()) == plain_trie(conversations)
+    assert spelled_out(trie, turns) == conversations
     assert max(piece_sizes) <= 16
 
 
@@ -99,10 +110,16 @@ def test_odd_rows(spark):
     rows += [(30, 0, "x", "y"), (30, 0, "x", "z"), (31, 7, "x", "z"), (31, 7, "x", "y")]
     expected |= dict.fromkeys([30, 31], [("x", "y"), ("x", "z")])
     turns = with_clashes(table(spark, rows, COLUMNS)).selectExpr("*", "'mine' AS node", "'mine' AS depth")
-    assert sorted(prefix_trie(turns).collect()) == plain_trie(expected)
+    trie = prefix_trie(turns)
+    assert sorted(trie_report(trie).collect()) == plain_trie(expected)
+    restored = spelled_out(trie, turns)
+    assert restored[30] == restored[31]
+    assert restored | dict.fromkeys([30, 31], sorted(restored[30])) == expected
 
 
 def test_no_conversations_give_no_nodes_and_turnless_ones_only_the_root(spark):
     nothing = table(spark, [], COLUMNS)
-    assert prefix_trie(nothing).collect() == []
-    assert prefix_trie(nothing, table(spark, [(8,), (2,)], "conv_id long")).collect() == plain_trie({8: [], 2: []})
+    bare, turnless = prefix_trie(nothing), prefix_trie(nothing, table(spark, [(8,), (2,)], "conv_id long"))
+    assert trie_report(bare).collect() == bare.with_turns(nothing).collect() == []
+    assert trie_report(turnless).collect() == plain_trie({8: [], 2: []})
+    assert spelled_out(turnless, nothing) == {8: [], 2: []}

@@ -10,13 +10,8 @@ and at regular depths. So neither a popular beginning nor a very long conversati
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-from dataclasses import replace
-from itertools import groupby, islice
-from operator import itemgetter
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tricktally.functions.expressions import derive, named
@@ -28,20 +23,41 @@ from tricktally.sources.scratch import checkpoint, shared_folder, spill_files
 
 _ROOT = f"X'{'FF' * KEY_BYTES}'"
 _SUMS = [f"sum_{number}" for number in range(4)]
-# The members that end at a node are joined into texts in stretches of 2 to the power of this many ids.
-_STRETCH_BITS = 12
-_DIGESTS_PER_BATCH = 10_000
+_ROLE, _TEXT = "coalesce(role, '')", "coalesce(text, '')"
+
+
+@dataclass(frozen=True)
+class PrefixTrie:
+    """A trie as two tables.
+
+    ``nodes`` has the keys ``node`` and ``parent``, ``conv_id`` (the smallest member), ``depth``, ``parent_conv_id``,
+    ``n_convs``, ``n_children``, ``n_leaves`` (the childless nodes of its subtree), ``saved_tokens`` (over its subtree,
+    each node's further members times the UTF-8 bytes of its last text) and ``n_ends`` (the members that end here).
+    Both parent columns are null at the root. ``ends`` has each ``conv_id`` with the ``node`` at which it ends.
+    """
+
+    nodes: DataFrame
+    ends: DataFrame
+
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """``nodes`` with the ``role`` and ``text`` of their own turn, from the ``turns`` that the trie was built of.
+
+        That stores every shared beginning once: the path from the root to a conversation's end spells all its turns.
+        The root has null in both columns, and a turn's null role or text comes back empty.
+        """
+        with spill_files(turns.sparkSession, "trie") as spill:
+            digests = spill(_digests(turns))
+            numbered = _in_order(digests).scan(digests, sums={"before": "1L"})
+            own = numbered.selectExpr("conv_id", "before + 1 AS depth", "digest")
+            nodes = checkpoint(self.nodes.join(own, ["conv_id", "depth"], "left"))
+        texts = _digests(turns, role=_ROLE, text=_TEXT).select("conv_id", "digest", "role", "text").distinct()
+        return lookup_computed(nodes, texts, ["conv_id", "digest"]).select(*self.nodes.columns, "role", "text")
 
 
 def prefix_trie(
     turns: DataFrame, conversations: DataFrame | None = None, piece_span: int = 4_096, queue_messages: int = 1 << 20
-) -> DataFrame:
-    """One row per node of the trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), from the textless root.
-
-    The columns are ``conv_id`` (the smallest member), ``depth``, ``parent_conv_id`` (null at the root), ``n_convs``,
-    ``n_children``, ``n_leaves`` (the childless nodes of its subtree), ``saved_tokens`` (over its subtree, each node's
-    further members times the UTF-8 bytes of its last text), ``n_ends`` (the members that end here) and ``ends_sha256``
-    (of their ascending ids, joined by commas). A node's own turn is turn number ``depth`` of conversation ``conv_id``.
+) -> PrefixTrie:
+    """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), from the textless root.
 
     ``conversations`` lists the ids that count, which may have no turn at all; by default those in ``turns`` do. Turns
     are ordered by ``turn``, nulls first, and tied ones by their digest. A repeated row is a further turn. A null role
@@ -56,30 +72,34 @@ def prefix_trie(
         digests = spill(_digests(turns))
         ids = (digests if conversations is None else conversations).selectExpr("bigint(conv_id) AS conv_id")
         ids = spill(ids.dropna().distinct())
-        in_order = Sequences.by_quantiles(digests, ["conv_id"], ["place", "kind", "digest"])
+        in_order = _in_order(digests)
         steps = spill(_steps(lookup(digests, ids, "conv_id", "left_semi"), ids, in_order))
 
         by_depth = replace(in_order, order=["depth"])
         visits = _with_pieces(steps.where("node IS NOT NULL"), by_depth, piece_span)
-        nodes = spill(_nodes(visits, ids, _ends(steps.where("node IS NULL"))))
+        ends = checkpoint(steps.where("node IS NULL").selectExpr("conv_id", "parent AS node"))
+        nodes = spill(_nodes(visits, ids, ends))
         totals = TimeForward(["n_leaves", "saved_tokens"], queue_messages, folder).subtree_totals(nodes, spill)
-        described = checkpoint(_with_relatives(totals, spill(_forks(nodes))))
-    return derive(described, ends_sha256="coalesce(lower(hex(ends_sha256)), sha2('', 256))")
+        return PrefixTrie(checkpoint(_with_relatives(totals, spill(_forks(nodes)))), ends)
 
 
-def _digests(turns: DataFrame) -> DataFrame:
-    """Each turn without its text. ``place`` and ``kind`` put a null turn before all others."""
-    role, text = "coalesce(role, '')", "coalesce(text, '')"
+def _digests(turns: DataFrame, **more: str) -> DataFrame:
+    """Each turn as a digest, with any ``more`` columns. ``place`` and ``kind`` put a null turn before all others."""
     columns = named(
         conv_id="bigint(conv_id)",
         place=f"coalesce(bigint(turn), {-(1 << 63)}L)",
         kind="int(turn IS NOT NULL)",
-        digest=f"unhex(left(sha2(concat(octet_length({role}), ':', {role}, {text}), 256), 32))",
-        n_bytes=f"octet_length({text})",
+        digest=f"unhex(left(sha2(concat(octet_length({_ROLE}), ':', {_ROLE}, {_TEXT}), 256), 32))",
+        n_bytes=f"octet_length({_TEXT})",
+        **more,
     )
     return turns.where("conv_id IS NOT NULL").select(*columns)
 
 
+def _in_order(digests: DataFrame) -> Sequences:
+    return Sequences.by_quantiles(digests, ["conv_id"], ["place", "kind", "digest"])
+
+
 def _steps(digests: DataFrame, ids: DataFrame, in_order: Sequences) -> DataFrame:
     """Each turn as a step from a ``parent`` to a ``node``, and for each conversation a last step to no node."""
     endings = ids.select("conv_id", *named(place=f"{(1 << 63) - 1}L", kind="2", digest="X''"))
@@ -116,38 +136,11 @@ def _nodes(visits: DataFrame, ids: DataFrame, ends: DataFrame) -> DataFrame:
         .groupBy("node", "parent", "piece", "parent_piece", "depth", "n_bytes")
         .agg(*named(conv_id="min(conv_id)", n_convs="count(*)"))
     )
-    nodes = derive(nodes.join(ends, "node", "left"), n_ends="coalesce(n_ends, 0)")
+    ending = ends.groupBy("node").agg(*named(n_ends="count(*)"))
+    nodes = derive(nodes.join(ending, "node", "left"), n_ends="coalesce(n_ends, 0)")
     return derive(nodes, n_leaves="bigint(n_ends = n_convs)", saved_tokens="(n_convs - 1) * n_bytes").drop("n_bytes")
 
 
-def _ends(last_steps: DataFrame) -> DataFrame:
-    """The number and the digest of the members that end at each ``node``.
-
-    A digest cannot be computed in parts. So the ids are joined into texts of bounded length by many tasks, and those
-    then stream past the hash function in order.
-    """
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for node, stretches in groupby(rows, itemgetter(0)):
-            digest, n_ends = hashlib.sha256(), 0
-            for _, count, listed in stretches:
-                digest.update(b"," + listed if n_ends else listed)
-                n_ends += count
-            yield {"node": node, "n_ends": n_ends, "ends_sha256": digest.digest()}
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = digests(batches)
-        while rows := list(islice(remaining, _DIGESTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows)
-
-    stretches = last_steps.groupBy("parent", *named(stretch=f"shiftright(conv_id, {_STRETCH_BITS})")).agg(
-        *named(count="count(*)", listed="binary(array_join(sort_array(collect_list(conv_id)), ','))")
-    )
-    in_order = stretches.repartition("parent").sortWithinPartitions("parent", "stretch").drop("stretch")
-    return in_order.mapInArrow(in_batches, "node binary, n_ends long, ends_sha256 binary")
-
-
 def _forks(nodes: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_children`` of the parents that have several members. Any other shares all with its child."""
     shared = nodes.where("n_convs > 1").selectExpr("node AS parent", "conv_id")
@@ -158,6 +151,8 @@ def _with_relatives(nodes: DataFrame, forks: DataFrame) -> DataFrame:
     as_parent = lookup(nodes, forks.selectExpr("parent AS node", "n_children"), "node")
     as_child = lookup(as_parent, forks.selectExpr("parent", "conv_id AS parent_conv_id"), "parent")
     return as_child.selectExpr(
+        "node",
+        "parent",
         "conv_id",
         "depth",
         "if(depth = 0, NULL, coalesce(parent_conv_id, conv_id)) AS parent_conv_id",
@@ -165,6 +160,5 @@ def _with_relatives(nodes: DataFrame, forks: DataFrame) -> DataFrame:
         "coalesce(n_children, n_convs - n_ends) AS n_children",
         "n_leaves",
         "saved_tokens",
-        "ends_sha256",
         "n_ends",
     )
