@@ -17,10 +17,10 @@ from tests.support.tables import assert_same_rows, physical_plan, records, setti
 from tricktally.plans import ingest
 from tricktally.settings import PAGE_FILES
 from tricktally.sources.bundles import read_bundles
-from tricktally.sources.listing import list_tree, mounted_pages
+from tricktally.sources.listing import list_names, list_tree, mounted_pages, with_details
 from tricktally.sources.stored import StoredTable
 from tricktally.sources.trees import in_batches
-from tricktally.streaming import feeds
+from tricktally.streaming import feeds, inbox
 from tricktally.streaming.feeds import Pace
 from tricktally.streaming.logs import keep_rounds, keep_turns
 
@@ -62,6 +62,29 @@ def test_a_flat_folder_is_listed_completely_in_pages(spark, tmp_path, store):
     assert list_tree(spark, f"{store}/bare").isEmpty()
 
 
+def test_the_details_of_a_flat_folder_are_shared_among_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{number}.txt": "x" * number for number in range(40)})
+    (tmp_path / "nowhere.txt").symlink_to(tmp_path / "absent")
+    os.mkfifo(tmp_path / "pipe")
+    assert list_names(spark, folder).where("modified_at IS NULL").count() == 41
+    with settings(spark, {PAGE_FILES.key: "10"}):
+        listed = list_tree(spark, folder).selectExpr("size", "spark_partition_id() AS task").collect()
+    assert sorted(row.size for row in listed) == [0, *range(40)]
+    assert len({row.task for row in listed}) >= 3
+
+
+def test_a_further_look_at_a_folder_asks_only_about_its_new_files(spark, tmp_path, monkeypatch):
+    def counted(names):
+        asked.append(names.count())
+        return with_details(names)
+
+    asked, waiting = [], inbox.Inbox(spark, str(tmp_path / "inbox"))
+    monkeypatch.setattr(inbox, "with_details", counted)
+    for numbers in (range(9), range(0), range(9, 11)):
+        assert waiting.admit(write_files(tmp_path / "in", {f"{n}.txt": "größe" for n in numbers})) == len(numbers)
+    assert asked == [9, 2]
+
+
 def test_read_files_are_batched_by_their_bytes():
     large, small = ([("name", None, bytes(size), None)] * 100 for size in (1 << 20, 100))
     assert max(map(len, in_batches(large))) <= 8

@@ -1,12 +1,16 @@
 """The files below a folder as a table, listed a page at a time so that no process ever holds a whole folder.
 
 Spark's own file sources keep every name in one process and pass over files of zero bytes. Here tasks list a mounted
-folder, one level of subfolders at a time. Any other file system is paged through with the session's Hadoop client, and
-so with its settings and credentials. A stored listing, a *manifest*, spares later jobs this work altogether.
+folder, one level of subfolders at a time. A folder's names can only be read in turn, but they come in bulk. A file's
+size and time take a request of their own, so those are shared among tasks however flat the folder is.
+
+Any other file system is paged through with the session's Hadoop client, and so with its settings and credentials.
+A stored listing, a *manifest*, spares later jobs this work altogether.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import sys
@@ -23,7 +27,7 @@ from tricktally import schemas
 from tricktally.settings import PAGE_FILES
 from tricktally.sources import files
 from tricktally.sources.literals import small_table
-from tricktally.sources.scratch import measured_checkpoint, stored_pages
+from tricktally.sources.scratch import checkpoint, measured_checkpoint, stored_pages
 
 # The listing code travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,8 +38,9 @@ _ARROW_SCHEMA = to_arrow_schema(schemas.MANIFEST.toNullable())
 # What Hadoop writes beside the data: checksums and the mark of a finished job.
 _BOOKKEEPING = re.compile(r"\..*\.crc|_SUCCESS", re.DOTALL)
 
-# A row of a manifest, with the time in microseconds since 1970. While listing, a folder is one without a size.
-Entry = tuple[str, int | None, int]
+# A row of a manifest, with the time in microseconds since 1970. While listing, a folder is one without a size, and a
+# file of which only the name is known is one without a time.
+Entry = tuple[str, int | None, int | None]
 
 
 def list_tree(spark: SparkSession, glob: str, with_hidden: bool = False) -> DataFrame:
@@ -44,6 +49,11 @@ def list_tree(spark: SparkSession, glob: str, with_hidden: bool = False) -> Data
     Names that start with a dot or an underscore are hidden. ``with_hidden`` lists such files all the same, but
     never Hadoop's bookkeeping or the content of a hidden folder.
     """
+    return with_details(list_names(spark, glob, with_hidden))
+
+
+def list_names(spark: SparkSession, glob: str, with_hidden: bool = False) -> DataFrame:
+    """``list_tree`` without the sizes and times that cost extra. Choose among the files, then call ``with_details``."""
     roots = files.matches(spark, glob)
     if not roots:
         raise FileNotFoundError(f"nothing at {glob}")
@@ -61,11 +71,20 @@ def list_tree(spark: SparkSession, glob: str, with_hidden: bool = False) -> Data
     return stored_pages(spark, pages, schemas.MANIFEST, "listing")
 
 
+def with_details(names: DataFrame) -> DataFrame:
+    """Fill in the sizes and times that ``list_names`` left open, with about a page of files to a task."""
+    bare = names.where("modified_at IS NULL")
+    tasks = math.ceil(bare.count() / PAGE_FILES.get(names.sparkSession))
+    if not tasks:
+        return names
+    detailed = checkpoint(bare.repartition(tasks, "file_path").mapInArrow(_detailed_pages, bare.schema))
+    return detailed.union(names.where("modified_at IS NOT NULL"))
+
+
 def mounted_pages(folders: Iterable[str], page_files: int, with_hidden: bool = False) -> Iterator[pa.RecordBatch]:
-    """The entries directly in some mounted folders. Only the page at hand is ever in memory."""
+    """The names directly in some mounted folders. Only the page at hand is ever in memory."""
     entries = (entry for folder in folders for entry in _scan(folder) if _is_listed(entry, with_hidden))
-    for page in in_pages(entries, page_files):
-        yield pa.record_batch([list(column) for column in zip(*page)], _ARROW_SCHEMA)
+    return map(_as_batch, in_pages(entries, page_files))
 
 
 def in_pages(items: Iterable, size: int) -> Iterator[list]:
@@ -96,13 +115,27 @@ def _scan(folder: str) -> Iterator[Entry]:
     with os.scandir(os.fsencode(folder.removeprefix(MOUNTED))) as found:
         for item in found:
             path = f"{folder.rstrip('/')}/{item.name.decode(errors='replace')}"
-            try:
-                status = item.stat()
-            except FileNotFoundError:
-                yield path, 0, 0
-            else:
-                if item.is_dir() or item.is_file():
-                    yield path, None if item.is_dir() else status.st_size, status.st_mtime_ns // 1000
+            if item.is_dir():
+                yield path, None, None
+            elif item.is_file() or not os.path.exists(item):
+                yield path, 0, None
+
+
+def _detailed_pages(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for page in filter(len, pages):
+        yield _as_batch([_details(path) for path in page["file_path"].to_pylist()])
+
+
+def _details(path: str) -> Entry:
+    try:
+        status = os.stat(path.removeprefix(MOUNTED).encode())
+    except FileNotFoundError:
+        return path, 0, 0
+    return path, status.st_size, status.st_mtime_ns // 1000
+
+
+def _as_batch(page: list[Entry]) -> pa.RecordBatch:
+    return pa.record_batch([list(column) for column in zip(*page)], _ARROW_SCHEMA)
 
 
 def _is_listed(entry: Entry, with_hidden: bool) -> bool:

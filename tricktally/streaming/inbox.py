@@ -1,7 +1,7 @@
 """Raw log files as a stream that misses none of them.
 
 Spark's file source never sees a file of zero bytes, and keeps the name of every file that it has seen in one process.
-So raw files reach a stream through an *inbox* with offsets of its own: each look at the folder lists it as a table,
+So raw files reach a stream through an *inbox* with offsets of its own: each look at the folder lists its names,
 subtracts the files admitted before, and packs the others into the next numbered *parcel*, a Parquet table of logs.
 The stream reads parcels. A batch that runs again thus sees the same texts, even if the raw files have gone since.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tricktally import schemas
 from tricktally.sources import files
-from tricktally.sources.listing import list_tree
+from tricktally.sources.listing import list_names, with_details
 from tricktally.sources.logs import as_log_table
 from tricktally.sources.scratch import measured_checkpoint
 from tricktally.sources.stored import StoredTable
@@ -46,10 +46,10 @@ class Inbox:
         """
         if files.is_finished(self._spark, self._next_parcel()):
             self._record_parcel()
-        unseen = list_tree(self._spark, folder).join(self._admitted.read(), "file_path", "left_anti")
+        unseen = list_names(self._spark, folder).join(self._admitted.read(), "file_path", "left_anti")
         new, found = measured_checkpoint(unseen, files="count(*)")
         if found["files"] or files.exists(self._spark, self._next_parcel()):
-            logs = as_log_table(read_files(new))
+            logs = as_log_table(read_files(with_details(new)))
             if logs_per_file:
                 logs = logs.repartition(max(math.ceil(found["files"] / logs_per_file), 1), "file_path")
             writer = logs.write.options(maxRecordsPerFile=logs_per_file or 0, **files.MARK_WHEN_FINISHED)
