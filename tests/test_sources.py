@@ -118,7 +118,14 @@ def test_one_damaged_part_file_rejects_the_whole_folder_of_parts(spark, tmp_path
         read_deliveries(spark, str(tmp_path / "games")).usable_games()
 
 
-def test_every_file_gets_its_own_verdict(spark, tmp_path, store):
+@pytest.fixture(params=["whole", "in_parts"])
+def any_file_size(request, spark):
+    """Once as usual, and once with tasks so small that every Parquet file is shared among several."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "600"} if request.param == "in_parts" else {}):
+        yield
+
+
+def test_every_file_gets_its_own_verdict(spark, tmp_path, store, any_file_size):
     def written(name: str, rows: list[dict]):
         write_table(tmp_path / "games" / name, "games", rows)
         return tmp_path / "games" / name
@@ -146,7 +153,7 @@ def test_every_file_gets_its_own_verdict(spark, tmp_path, store):
     assert_same_rows(delivered.games, games)
 
 
-def test_a_file_that_fails_its_checksums_rejects_its_split(spark, tmp_path, store):
+def test_a_file_that_fails_its_checksums_rejects_its_split(spark, tmp_path, store, any_file_size):
     games = [game_row(number, [f"player{number}"], ["bob"], split_no=number % 2) for number in range(400)]
     write_deliveries(frame(spark, "games", games), str(tmp_path / "games"))
     content = bytearray((part := max((tmp_path / "games" / "split_no=1").glob("part-*"))).read_bytes())
@@ -155,6 +162,28 @@ def test_a_file_that_fails_its_checksums_rejects_its_split(spark, tmp_path, stor
     assert_same_rows(read_deliveries(spark, f"{store}/games").games, games[::2])
 
 
+def test_a_file_too_large_to_fetch_whole_is_judged_row_group_by_row_group(spark, tmp_path, store):
+    games = [game_row(number, [f"player{number}"], ["bob"]) for number in range(3_000)]
+    table, folder = pq.read_table(write_table(tmp_path / "all.parquet", "games", games)), tmp_path / "games"
+    folder.mkdir()
+    pq.write_table(table, folder / "sound [1].parquet", row_group_size=300)
+    pq.write_table(pa.table({"note": table["game_id"]}), folder / "other.parquet")
+    content = bytearray((folder / "sound [1].parquet").read_bytes())
+    start = pq.read_metadata(folder / "sound [1].parquet").row_group(6).column(1).dictionary_page_offset
+    content[start : start + 50] = bytes(50)
+    (folder / "page.parquet").write_bytes(content)
+    (folder / "length.parquet").write_bytes(content[:-8] + b"\xff\xff\xff\x7fPAR1")
+    limits = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength"], "9000")
+    with settings(spark, limits):
+        verdicts = inspection.inspect_files(spark, f"{store}/games", schemas.GAMES).collect()
+    assert {row.file_path.rpartition("/")[2]: (row.n_rows, row.fault) for row in verdicts} == {
+        "sound [1].parquet": (3_000, None),
+        "other.parquet": (3_000, None),
+        "page.parquet": (3_000, inspection.BAD_PAGE),
+        "length.parquet": (None, inspection.BAD_FOOTER),
+    }
+
+
 def test_the_jobs_and_scans_grow_neither_with_the_datasets_nor_with_the_damage(spark, tmp_path):
     def work(n_datasets: int) -> tuple[int, int]:
         folder, sound = tmp_path / str(n_datasets), [number for number in range(n_datasets) if number % 3]

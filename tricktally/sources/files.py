@@ -64,6 +64,14 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def read_tail(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The last bytes of a file of any size; all of them if it has fewer."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        stream.seek(max(system.getFileStatus(location).getLen() - n_bytes, 0))
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
     system, location = _locate(spark, path)

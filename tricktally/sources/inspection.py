@@ -2,11 +2,16 @@
 
 A scan fails at the first broken file and says nothing of the others. Here damage is a result like any other, so the
 work is one pass however many files there are and however many of them are broken.
+
+A file that is larger than one task should read is shared among tasks by Spark's own reader, on any file system. It is
+sound if they decode as many rows as its footer promises. Damage to such files costs one more pass for all of them.
 """
 
 from __future__ import annotations
 
+import json
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -15,15 +20,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tricktally.functions.expressions import derive, named
 from tricktally.schemas import LONG, TEXT, declare
+from tricktally.settings import bytes_of
 from tricktally.sources import files
 from tricktally.sources.listing import MOUNTED
 from tricktally.sources.literals import small_table
 from tricktally.sources.scratch import checkpoint
+from tricktally.sources.trees import own_fault
 
 # The checking code travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,13 +43,17 @@ LACKS_VALUES = "lacks required values"
 
 VERDICTS = declare({"file_path": TEXT, "layout": TEXT, "n_rows": LONG, "fault": TEXT}).toNullable()
 _ARROW_SCHEMA = to_arrow_schema(VERDICTS)
+# A Parquet file ends with its footer, then the footer's length in four bytes, then this mark.
+_END_MARK, _TRAILER_BYTES = b"PAR1", 8
+# The most bytes that are fetched in one piece, as a whole file or as a footer whose length may be garbled.
+_LARGEST_FETCH = 128 << 20
 
 
 def inspect_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Per visible file at or below ``folder``: ``file_path``, ``layout``, ``n_rows``, and a ``fault`` or null.
 
     The layout is the stored schema, as JSON, of those columns that ``schema`` declares under any spelling, and only
-    they are decoded. A mounted file is streamed. Any other reaches its task whole, and must be smaller than 2 GB.
+    they are decoded. Files may be of any size.
     """
     try:
         return _verdicts(spark, folder, schema, pass_over_unreadable=False)
@@ -66,7 +78,10 @@ def _verdicts(spark: SparkSession, folder: str, schema: StructType, pass_over_un
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=pass_over_unreadable)
     scan = reader.load(files.escape(folder))
     content = "binary(NULL)" if files.qualified(spark, folder).startswith(MOUNTED) else "content"
-    judged = scan.select(*named(file_path=files.SCANNED_PATH, content=content)).mapInArrow(judge, VERDICTS)
+    is_large = F.col("length") > min(bytes_of(spark, "spark.sql.files.maxPartitionBytes"), _LARGEST_FETCH)
+    small = scan.where(~is_large).select(*named(file_path=files.SCANNED_PATH, content=content))
+    large = [path for (path,) in scan.where(is_large).selectExpr(files.SCANNED_PATH).collect()]
+    judged = small.mapInArrow(judge, VERDICTS).union(_judge_large(spark, large, may_be_null, pass_over_unreadable))
 
     # The scan lists a file of zero bytes, but gives no row for it.
     listed = small_table(spark, ([files.decoded(uri), None, None, NO_CONTENT] for uri in scan.inputFiles()), VERDICTS)
@@ -75,6 +90,41 @@ def _verdicts(spark: SparkSession, folder: str, schema: StructType, pass_over_un
     return checkpoint(final.select("file_path", "verdict.*"))
 
 
+def _judge_large(
+    spark: SparkSession, paths: list[str], may_be_null: Mapping[str, bool], pass_over_unreadable: bool
+) -> DataFrame:
+    """Verdicts from the files' footers and from one scan for each layout among them."""
+    verdicts, alike = {}, defaultdict(list)
+    for path in paths:
+        verdicts[path] = _judge_file(pa.BufferReader(_footer(spark, path)), may_be_null, only_footer=True)
+        if verdicts[path].get("n_rows"):
+            alike[verdicts[path]["layout"]].append(files.escape(path))
+
+    options = {"ignoreCorruptFiles": pass_over_unreadable, "parquet.page.verify-checksum.enabled": True}
+    for layout, group in alike.items():
+        stored = StructType.fromJson(json.loads(layout))
+        rows = spark.read.schema(stored).options(**options).parquet(*group, recursiveFileLookup=True)
+        lacking = " OR ".join(f"`{name}` IS NULL" for name in stored.names if not may_be_null[_plain(name)]) or "false"
+        # The hash is asked for only so that Spark has to decode every column.
+        content = F.max(F.hash(F.lit(0), *stored.names))
+        tallies = named(decoded="count(*)", lacking=f"count_if({lacking})", content=content)
+        for path, decoded, nulls, _ in rows.groupBy(F.expr(files.SCANNED_PATH)).agg(*tallies).collect():
+            verdicts[path]["fault"] = _fault_of_pages(verdicts[path]["n_rows"], decoded, nulls)
+    listed = ([path, found.get("layout"), found.get("n_rows"), found["fault"]] for path, found in verdicts.items())
+    return small_table(spark, listed, VERDICTS)
+
+
+def _footer(spark: SparkSession, path: str) -> bytes:
+    """The end of a file from its footer on, if it has one. A file that may not be read counts as empty."""
+    try:
+        trailer = files.read_tail(spark, path, _TRAILER_BYTES)
+        length = int.from_bytes(trailer.removesuffix(_END_MARK), "little") if trailer.endswith(_END_MARK) else 0
+        return files.read_tail(spark, path, min(length + _TRAILER_BYTES, _LARGEST_FETCH))
+    except Py4JJavaError as error:
+        own_fault(error)
+        return b""
+
+
 def _open_mounted(path: str) -> pa.NativeFile:
     """A file that may not be read counts as empty."""
     try:
@@ -83,7 +133,8 @@ def _open_mounted(path: str) -> pa.NativeFile:
         return pa.BufferReader(b"")
 
 
-def _judge_file(source: pa.NativeFile, may_be_null: Mapping[str, bool]) -> dict:
+def _judge_file(source: pa.NativeFile, may_be_null: Mapping[str, bool], only_footer: bool = False) -> dict:
+    """Pages count as damaged until they have been decoded, which ``only_footer`` leaves to the caller."""
     verdict = {"fault": BAD_FOOTER if source.size() else NO_CONTENT}
     try:
         file = pq.ParquetFile(source, page_checksum_verification=True)
@@ -91,11 +142,11 @@ def _judge_file(source: pa.NativeFile, may_be_null: Mapping[str, bool]) -> dict:
         layout = from_arrow_schema(pa.schema(declared.values()), prefer_timestamp_ntz=True).toNullable()
         verdict = {"layout": layout.json(), "n_rows": file.metadata.num_rows, "fault": BAD_PAGE}
         required, decoded, nulls = [name for name in declared if not may_be_null[_plain(name)]], 0, 0
-        for batch in file.iter_batches(columns=list(declared), use_threads=False) if file.num_row_groups else []:
+        has_pages = file.num_row_groups and not only_footer
+        for batch in file.iter_batches(columns=list(declared), use_threads=False) if has_pages else []:
             decoded += len(batch)
             nulls += sum(batch[name].null_count for name in required)
-        if decoded == verdict["n_rows"]:
-            verdict["fault"] = LACKS_VALUES if nulls else None
+        verdict["fault"] = _fault_of_pages(verdict["n_rows"], decoded, nulls)
     except (OSError, UnicodeDecodeError, pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
         # An error of the operating system says nothing about the file.
         if getattr(error, "errno", None):
@@ -103,5 +154,11 @@ def _judge_file(source: pa.NativeFile, may_be_null: Mapping[str, bool]) -> dict:
     return verdict
 
 
+def _fault_of_pages(promised: int, decoded: int, nulls: int) -> str | None:
+    if decoded != promised:
+        return BAD_PAGE
+    return LACKS_VALUES if nulls else None
+
+
 def _plain(name: str) -> str:
     return name.lower().replace("-", "_")

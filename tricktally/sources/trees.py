@@ -86,6 +86,14 @@ def in_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(batch, _ARROW_SCHEMA)
 
 
+def own_fault(error: Exception) -> str:
+    """What an error of the Hadoop client says about its file. One that says nothing about it is raised again."""
+    for sign, fault in _JAVA_FAULTS.items():
+        if sign in str(error):
+            return fault
+    raise error
+
+
 def _read_directly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connect = cache(lambda scheme, host: FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/"))
 
@@ -123,10 +131,7 @@ def _read_alone(spark: SparkSession, file_path: str) -> tuple[bytes | None, str
     try:
         return _unpacked(file_path, files.read_bytes(spark, file_path)), None
     except (Py4JJavaError, IllegalArgumentException) as error:
-        for sign, fault in _JAVA_FAULTS.items():
-            if sign in str(error):
-                return None, fault
-        raise
+        return None, own_fault(error)
 
 
 def _unpacked(path: str, content: bytes) -> bytes:
