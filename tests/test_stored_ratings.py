@@ -14,7 +14,7 @@ from tests.support.plain_elo import PlainElo
 from tests.support.tables import assert_same_rows, frame, read_rows, write_table
 from tricktally.games.fingerprints import by_split, combined, fingerprints
 from tricktally.plans.ratings import rerate_late_games, resume_ratings
-from tricktally.rating import queries, standings
+from tricktally.rating import ledger, queries, standings
 from tricktally.rating.ledger import SplitOrderError
 from tricktally.rating.replay import Replay
 from tricktally.sources.stored import StoredTable
@@ -103,6 +103,42 @@ def test_rows_added_to_the_newest_split_are_rated_in_their_place(spark, folder,
     assert_same_rows(second.drop("split_no"), expected)
 
 
+@pytest.fixture
+def played_games(monkeypatch) -> list[int]:
+    """The number of games in each replay that the ledger starts."""
+
+    def counted(games, **options):
+        sizes.append(games.count())
+        return Replay(games, **options)
+
+    sizes = []
+    monkeypatch.setattr(ledger, "Replay", counted)
+    return sizes
+
+
+def test_a_split_that_grows_at_its_end_plays_only_its_new_games(spark, folder, monkeypatch, played_games):
+    folder.deliver(a=games_of(1, range(10)), b=games_of(2, range(10, 30)))
+    resume_ratings(spark, *folder.paths)
+    folder.deliver(c=[*games_of(2, range(30, 33)), game_row(33, ["new2-10"], ["idle"], split_no=2)])
+    with dying_after_write_to(monkeypatch, "history"):
+        resume_ratings(spark, *folder.paths)
+    second = resume_ratings(spark, *folder.paths).where("split_no = 2")
+    assert played_games == [30, 4]
+
+    plain = PlainElo(folder.games, SAVED)
+    assert_same_rows(read_dataset(spark, folder.paths[1]), plain.ratings())
+    names = {row["player_id"] for row in plain.history if row["split_no"] == 2}
+    expected = [{"player_id": name, "elo": plain.elo[name], "inserted": name.startswith("new")} for name in names]
+    assert_same_rows(second.drop("split_no"), expected)
+
+
+def test_a_stream_takes_an_extended_split_back_whole_when_a_game_belongs_inside_it(spark, folder, played_games):
+    for name, ids in {"a": range(0, 20, 2), "b": range(20, 23), "c": range(5, 26, 20)}.items():
+        folder.deliver(**{name: games_of(1, ids)})
+        assert_same_rows(keep_ratings(spark, *folder.paths), PlainElo(folder.games, SAVED).ratings())
+    assert played_games == [10, 3, 15]
+
+
 def test_closed_splits_are_rated_again_only_on_request(spark, folder, tmp_path):
     folder.deliver(a=games_of(1, range(10)), b=games_of(3, range(10, 20)))
     resume_ratings(spark, *folder.paths)

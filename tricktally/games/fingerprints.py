@@ -28,6 +28,11 @@ class Fingerprint(NamedTuple):
     first_game: int | None
     last_game: int | None
 
+    def followed_by(self, later: Fingerprint) -> Fingerprint:
+        """The fingerprint of these games together with some that all have higher ids."""
+        checksum = Decimal(int(self.checksum) + int(later.checksum))
+        return Fingerprint(self.n_rows + later.n_rows, checksum, self.first_game, later.last_game)
+
 
 def fingerprints(games: DataFrame) -> DataFrame:
     """The ``fingerprint`` of each ``split_no``."""

@@ -77,12 +77,16 @@ def resume_ratings(
 
     The table starts from ``saved`` and is updated after each split. The job may stop at any point: it goes on after
     the last stored split. A backlog is rated ``splits_at_once`` at a time, which is the most work a stop can cost.
-    If the newest rated split has grown, it is rated again. Any other change to rated splits, or a split that arrives
-    after a later one, stops the job, unless ``rerate`` lets it rate again from there. So does an unreadable dataset.
+    If the newest rated split has grown at its end, only its new games are played; if elsewhere, it is rated again.
+    Any other change to rated splits, or a split that arrives after a later one, stops the job, unless ``rerate`` lets
+    it rate again from there. So does an unreadable dataset.
     """
     results = _all_games(spark, games)
     ledger = RatingLedger(spark, output, read_optional(spark, saved, schemas.RATINGS), rerate)
-    pending = list(ledger.make_way(by_split(fingerprints(results))).items())
+    delivered = by_split(fingerprints(results))
+    if grown := ledger.grown_split(delivered):
+        ledger.extend(results, grown)
+    pending = list(ledger.make_way(delivered).items())
     for first in range(0, len(pending), splits_at_once):
         ledger.advance(results, dict(pending[first : first + splits_at_once]))
     return ledger.history.read().select("split_no", "player_id", "elo", "inserted")

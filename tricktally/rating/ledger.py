@@ -2,7 +2,8 @@
 
 Beside the current ratings lies a ``history`` with one row per applied split and player of it. That row holds the rating
 after the split, the rating before it, and the split's fingerprint. The fingerprint tells whether a split has gained or
-lost games since, and the rating before it is all that is needed to undo the split and rate it again.
+lost games since, and the rating before it is all that is needed to undo the split and rate it again. Fingerprints add
+up, so the new games alone show whether a split has merely grown at its end, in which case nothing needs to be undone.
 
 Every change is written to the history first and counts from then on. If the job stopped right there, the ratings catch
 up from the history when the ledger is next opened.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tricktally.functions.expressions import derive, named
-from tricktally.games.fingerprints import FINGERPRINT, Fingerprint, as_table, by_split
+from tricktally.games.fingerprints import FINGERPRINT, Fingerprint, as_table, by_split, fingerprints
 from tricktally.operators.lookup import lookup
 from tricktally.rating.replay import Replay
 from tricktally.schemas import DOUBLE, INT, LONG, TEXT, declare
@@ -41,8 +42,9 @@ class SplitOrderError(ValueError):
 class RatingLedger:
     """The ratings at ``path``, which start from ``saved``.
 
-    The newest applied split stays *open*: when more of its games arrive, it is taken back and rated again. Any other
-    change to applied splits alters ratings that others may rely on, and is refused unless ``rerate`` allows it.
+    The newest applied split stays *open*. Games that follow all its rated ones ``extend`` it, and for any others it is
+    taken back and rated again. Any other change to applied splits alters ratings that others may rely on, and is
+    refused unless ``rerate`` allows it.
     """
 
     def __init__(self, spark: SparkSession, path: str, saved: DataFrame, rerate: bool = False):
@@ -62,16 +64,46 @@ class RatingLedger:
                 f"games of split {split_no} arrived after split {newest} was rated; use rerate to rate again from there"
             )
 
+    def grown_split(self, delivered: Mapping[int, Fingerprint]) -> dict[int, Fingerprint]:
+        """The open split as delivered, if it now reaches a higher game id and no split before it differs."""
+        first = self._first_differing(delivered)
+        if first is None or first != max(self.applied, default=None):
+            return {}
+        rated, whole = self.applied[first], delivered[first]
+        return {first: whole} if whole.n_rows > rated.n_rows and whole.last_game > rated.last_game else {}
+
+    def extend(self, games: DataFrame, grown: Mapping[int, Fingerprint]) -> None:
+        """Play only the games after the last rated one of the ``grown`` split, provided that they are all it gained.
+
+        Otherwise nothing changes, and ``make_way`` will take the split back.
+        """
+        ((number, whole),) = grown.items()
+        rated = self.applied[number]
+        later = games.where((F.col("split_no") == number) & (F.col("game_id") > rated.last_game))
+        if rated.followed_by(by_split(fingerprints(later))[number]) != whole:
+            return
+        added, split = self._standings(later), as_table(self._spark, grown)
+        both = self.history.rows_of(split.select("split_no")).select(*added.columns).union(added)
+        joined = both.groupBy("split_no", "player_id").agg(
+            *named(
+                elo="max_by(elo, n_games)",
+                n_games="max(n_games)",
+                elo_before="min_by(elo_before, games_before)",
+                games_before="min(games_before)",
+                inserted="bool_or(inserted)",
+            )
+        )
+        self._record(self.applied | grown, lookup(joined, split, "split_no"))
+        log.info("extended split %d by %d games", number, whole.n_rows - rated.n_rows)
+
     def make_way(self, delivered: Mapping[int, Fingerprint]) -> dict[int, Fingerprint]:
         """Take back the applied splits from the first delivered one that differs, and return those now to apply.
 
         An applied split that is no longer delivered stays as it is, so nothing before it can be rated again.
         """
-        rated = {number: found for number, found in delivered.items() if found.n_rows}
-        differing = [number for number in delivered if rated.get(number) != self.applied.get(number)]
-        if not differing:
+        first = self._first_differing(delivered)
+        if first is None:
             return {}
-        first = min(differing)
         if first in self.applied and delivered[first].n_rows <= self.applied[first].n_rows and not self._rerate:
             raise SplitOrderError(f"rated games of split {first} have changed or gone; use rerate to rate it again")
         self.check_arrival(first)
@@ -83,12 +115,25 @@ class RatingLedger:
             log.warning("split %d has changed; taking back splits %s", first, list(undone))
             kept = {number: found for number, found in self.applied.items() if number < first}
             self._record(kept, empty(self._spark, _HISTORY), as_table(self._spark, undone))
-        return {number: rated[number] for number in sorted(rated) if number >= first}
+        return {number: found for number, found in sorted(delivered.items()) if number >= first and found.n_rows}
 
     def advance(self, games: DataFrame, splits: Mapping[int, Fingerprint], step_per_split: bool = True) -> None:
         """Apply those ``splits`` of ``games``, which follow all applied ones. One replay serves them all."""
+        played = self._standings(games.where(F.col("split_no").isin(*splits)))
+        standings = lookup(played, as_table(self._spark, splits), "split_no")
+        for group in [{number: splits[number]} for number in sorted(splits)] if step_per_split else [splits]:
+            self._record(self.applied | group, standings.where(F.col("split_no").isin(*group)))
+            log.info("applied splits %s", list(group))
+
+    def _first_differing(self, delivered: Mapping[int, Fingerprint]) -> int | None:
+        """A split without ratable games agrees with never having been applied."""
+        rated = {number: found for number, found in delivered.items() if found.n_rows}
+        return min((number for number in delivered if rated.get(number) != self.applied.get(number)), default=None)
+
+    def _standings(self, games: DataFrame) -> DataFrame:
+        """The rows of the history, less their fingerprint, for games that follow all rated ones."""
         known = checkpoint(self.table.read())
-        history = Replay(games.where(F.col("split_no").isin(*splits)), saved=known).history()
+        history = Replay(games, saved=known).history()
         played = history.groupBy("split_no", "player_id").agg(
             *named(
                 elo="max_by(elo_after, game_no)",
@@ -103,10 +148,7 @@ class RatingLedger:
             games_before="games_before + coalesce(known_games, 0)",
             inserted="games_before = 0 AND known_games IS NULL",
         )
-        standings = lookup(checkpoint(standings), as_table(self._spark, splits), "split_no")
-        for group in [{number: splits[number]} for number in sorted(splits)] if step_per_split else [splits]:
-            self._record(self.applied | group, standings.where(F.col("split_no").isin(*group)))
-            log.info("applied splits %s", list(group))
+        return checkpoint(standings.drop("known_games"))
 
     def _record(self, applied: dict[int, Fingerprint], rows: DataFrame, removed: DataFrame | None = None) -> None:
         step, before = self.table.next_step(), self.applied

@@ -33,18 +33,24 @@ def keep_ratings(
 ) -> DataFrame:
     """Keep Elo ratings in ``output``/ratings as splits arrive, starting from ``saved``; return them.
 
-    A split may come in any number of files and batches: its games are kept in ``output``/games, and when the newest
-    split grows it is rated again. Games of an earlier split stop the stream, unless ``rerate`` lets it rate again from
-    there. A backlog that is drained in limited batches is rated once, after the last of them.
+    A split may come in any number of files and batches. Games that follow all rated ones cost only themselves. If one
+    belongs among those of the newest split, that split is rated again from the games kept in ``output``/games. Games of
+    an earlier split stop the stream, unless ``rerate`` lets it rate again from there. A backlog that is drained in
+    limited batches is rated once, after the last of them.
     """
     ledger = RatingLedger(spark, files.join(output, "ratings"), read_optional(spark, saved, schemas.RATINGS), rerate)
     admitted = StoredTable(spark, files.join(output, "games"), schemas.GAMES, part="split_no")
     arrivals = StoredTable(spark, files.join(output, "arrivals"), SPLIT_FINGERPRINTS)
 
+    def games_of(splits: dict) -> DataFrame:
+        return admitted.rows_of(as_table(spark, splits).select("split_no"))
+
     def rate() -> None:
-        if pending := ledger.make_way(by_split(combined(arrivals.read()))):
-            whole_splits = admitted.rows_of(as_table(spark, pending).select("split_no"))
-            ledger.advance(whole_splits, pending, step_per_split=False)
+        delivered = by_split(combined(arrivals.read()))
+        if grown := ledger.grown_split(delivered):
+            ledger.extend(games_of(grown), grown)
+        if pending := ledger.make_way(delivered):
+            ledger.advance(games_of(pending), pending, step_per_split=False)
 
     def apply(batch: DataFrame, step: int) -> None:
         if step not in arrivals.steps():
