@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -57,8 +58,8 @@ def test_length_neither_hides_nor_makes_toxicity(spark, chain):
 
 
 def test_a_later_model_is_fitted_to_predictions_for_rows_that_the_earlier_one_has_not_seen(spark, monkeypatch):
-    def watched(texts, earlier, truth, among, fit=toxicity._fit_link):
-        fits.append((texts, earlier, among, fit(texts, earlier, truth, among)))
+    def watched(texts, earlier, truth, among, vocabulary, fit=toxicity._fit_link):
+        fits.append((texts, earlier, among, fit(texts, earlier, truth, among, vocabulary)))
         return fits[-1][-1]
 
     fits, rows = [], [(n, f"w{n // 10} only{n}") for n in range(400)]
@@ -71,6 +72,47 @@ def test_a_later_model_is_fitted_to_predictions_for_rows_that_the_earlier_one_ha
         assert (passed_on[~among, 0] == link.predict(texts, earlier)[~among]).all()
 
 
+def plain_telling_words(positive, negative):
+    hits, misses = (Counter(word for words in texts for word in words) for texts in (positive, negative))
+    for word in hits:
+        rate = (hits[word] + misses[word]) / (len(positive) + len(negative))
+        sides = [(hits[word], len(positive)), (misses[word], len(negative))]
+        surprise = sum(count * math.log(count / (rate * texts)) for count, texts in sides if count)
+        if hits[word] * len(negative) >= 5 * misses[word] * len(positive) and surprise > math.log1p(len(hits)):
+            yield word
+
+
+def test_each_fit_gets_the_words_that_a_plain_count_of_its_own_folds_finds_telling(spark):
+    draw, rows = random.Random(1), []
+    for n in range(500):
+        rude = draw.random() < 0.3
+        words = [f"w{k}" for k in range(80) if draw.random() < (k / 250 if rude else 0.02)]
+        rows.append((" ".join([*words, f"only{n}"]), int(rude), 1))
+    sample = table(spark, rows + rows[:1] * 50, "text string, rude int, always int")
+    examples = toxicity._examples(sample, ["rude", "always"], folds=3)
+    found = toxicity._telling_words(examples, [(place, fold) for place in (0, 1) for fold in range(-1, 3)])
+    stored = examples.collect()
+    assert len(stored) == 500 and len({tuple(words) for words in found.values()}) == 5
+    for (place, fold), words in found.items():
+        seen = [row for row in stored if row.fold != fold]
+        sides = ([row.words for row in seen if row.truths[place] == truth] for truth in (True, False))
+        assert words.tolist() == sorted(plain_telling_words(*sides))
+
+
+def test_fitting_collects_only_the_telling_words_of_long_texts(spark, monkeypatch):
+    rows = [(n, " ".join([*(f"w{n}x{k}" for k in range(5_000)), *RUDE[:1] * (n % 2)])) for n in range(80)]
+    docs, collected = table(spark, rows), []
+
+    def watched(df, collect=type(docs).toArrow):
+        collected.append(collect(df))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", watched)
+    chain = fit_chain(docs, table(spark, [(n, n % 2) for n in range(80)], "doc_id long, toxic int"), ["toxic"])
+    assert 0 < sum(part.nbytes for part in collected) < 10_000
+    assert sorted(row.doc_id for row in chain.drop_toxic(docs).select("doc_id").collect()) == list(range(0, 80, 2))
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, chain):
     docs = odd_documents(spark)
     assert chain.drop_toxic(docs).collect() == docs.collect()

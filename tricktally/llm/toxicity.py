@@ -4,6 +4,9 @@ One linear model per category reads which words a text contains, and the probabi
 In training those probabilities are out-of-fold predictions, so a later model learns how far to trust the earlier
 ones on text that they have not seen. Word weights are sparse and never negative: padding a toxic text with harmless
 words cannot clear it, and a long clean text collects no evidence by its length.
+
+The sample's words are counted and chosen in Spark. Only the chosen ones are collected, so the memory that fitting takes
+follows the number of examples and the size of the model, however long the texts are.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricktally.functions.expressions import derive, named
 from tricktally.llm import arrays
-from tricktally.llm.documents import annotate, collect_examples, labelled_sample
+from tricktally.llm.documents import annotate, labelled_sample
 from tricktally.llm.fitting import descend, sigmoid
+from tricktally.sources.scratch import checkpoint, measured_checkpoint
 
 # Common English insults. They only sort toxic examples into categories; what is toxic is learned from the labels.
 INSULTS = (
@@ -33,6 +38,10 @@ _WORD_PENALTY, _CHAIN_RIDGE = 0.15, 0.1
 # Each training step hides this share of the words, so that a word which always came with others earns its own weight.
 _DROPOUT = 0.3
 
+# One regression: its category's place in the chain, and the fold that it leaves out.
+_Fit = tuple[int, int]
+_NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class _Presence:
@@ -136,27 +145,81 @@ def fit_chain_from_verdicts(
     return _fit(examples, ["insult", "other_abuse", "toxic"], folds)
 
 
-def _fit(examples: DataFrame, categories: Sequence[str], folds: int) -> ToxicityChain:
-    described = annotate(examples, lambda texts: [_distinct_words(texts)], ["text"], "words array<int>")
-    table = collect_examples(described, *categories, "words")
-    # Copies of a text count once, or its ordinary words would look telling.
-    table = table.take(np.unique(table["text_hash"], return_index=True)[1])
-    texts, fold_of = table["words"].combine_chunks(), table["text_hash"].to_numpy() % folds
+def _fit(sample: DataFrame, categories: Sequence[str], folds: int) -> ToxicityChain:
+    examples, places = _examples(sample, categories, folds), range(len(categories))
+    fits = [(place, _NO_FOLD) for place in places] + [(place, fold) for place in places[:-1] for fold in range(folds)]
+    vocabularies = _telling_words(examples, fits)
+    table = _collect_with_only(examples, np.unique(np.concatenate(list(vocabularies.values()))))
+    texts, fold_of = table["words"].combine_chunks(), table["fold"].to_numpy()
 
     links, earlier = [], np.empty((len(table), 0))
-    for truth in (table[category].to_numpy() != 0 for category in categories):
-        links.append(_fit_link(texts, earlier, truth, among=np.ones(len(table), bool)))
+    for place in places:
+        truth = pc.list_element(table["truths"], place).to_numpy()
+        links.append(_fit_link(texts, earlier, truth, np.ones(len(table), bool), vocabularies[place, _NO_FOLD]))
         if len(links) < len(categories):
             unseen = np.empty(len(table))
-            for held_out in (fold_of == fold for fold in range(folds)):
-                unseen[held_out] = _fit_link(texts, earlier, truth, ~held_out).predict(texts, earlier)[held_out]
+            for fold in range(folds):
+                held_out = fold_of == fold
+                link = _fit_link(texts, earlier, truth, ~held_out, vocabularies[place, fold])
+                unseen[held_out] = link.predict(texts, earlier)[held_out]
             earlier = np.column_stack([earlier, unseen])
     return ToxicityChain(tuple(categories), tuple(links))
 
 
-def _fit_link(texts: pa.ListArray, earlier: np.ndarray, truth: np.ndarray, among: np.ndarray) -> _Link:
-    """A logistic regression over the marked rows, on the words that they show to be telling."""
-    vocabulary = _telling_words(texts.filter(truth & among), texts.filter(~truth & among))
+def _examples(sample: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
+    """Each text's distinct ``words``, its ``fold`` and its ``truths``, one for each category.
+
+    Copies of a text count once, or its ordinary words would look telling. The lowest of their labels counts.
+    """
+    labelled = sample.select("text", F.array(*(F.col(name).cast("boolean") for name in categories)).alias("truths"))
+    described = annotate(labelled, lambda texts: [_distinct_words(texts)], ["text"], "words array<int>")
+    by_text = described.groupBy(*named(text_hash="xxhash64(text)"))
+    distinct = by_text.agg(*named(truths="min(truths)", words="first(words)"))
+    return checkpoint(derive(distinct, fold=f"pmod(text_hash, {folds})"))
+
+
+def _telling_words(examples: DataFrame, fits: Sequence[_Fit]) -> dict[_Fit, np.ndarray]:
+    """For each fit, the words that are several times as common in its positive texts, and not by chance.
+
+    By Chernoff's bound, chance lets less than one of all the words tried pass. Any more would get small weights, which
+    add up to a false alarm in a long text.
+    """
+    tally = "struct(count_if(fold != {1} AND truths[{0}]) AS hits, count_if(fold != {1}) AS texts)"
+    tallies = F.array(*(F.expr(tally.format(*fit)) for fit in fits)).alias("tallies")
+    totals = examples.agg(tallies).first().tallies
+    by_word = examples.selectExpr("fold", "truths", "explode(words) AS word").groupBy("word").agg(tallies)
+    counts = by_word.selectExpr("word", "posexplode(tallies) AS (fit, tally)").select("fit", "word", "tally.*")
+    words_per_fit = {f"fit_{number}": f"count_if(fit = {number})" for number in range(len(fits))}
+    tried, found = measured_checkpoint(counts.where("hits > 0"), **words_per_fit)
+
+    tried = derive(
+        tried,
+        misses="texts - hits",
+        positives=F.lit([float(total.hits) for total in totals])[F.col("fit")],
+        negatives=F.lit([float(total.texts - total.hits) for total in totals])[F.col("fit")],
+        words_tried=F.lit([found[name] for name in words_per_fit])[F.col("fit")],
+    )
+    surprise = "hits * ln(hits / (rate * positives)) + if(misses > 0, misses * ln(misses / (rate * negatives)), 0)"
+    typical = tried.where(f"hits * negatives >= {_LEAST_LIFT} * misses * positives")
+    telling = derive(typical, rate="texts / (positives + negatives)").where(f"{surprise} > log1p(words_tried)")
+    fit_of, words = (column.to_numpy() for column in telling.select("fit", "word").toArrow().columns)
+    return {fit: np.sort(words[fit_of == number]) for number, fit in enumerate(fits)}
+
+
+def _collect_with_only(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
+    """The examples in a repeatable order, with those of their words that are in the vocabulary."""
+
+    def known_words(texts: pa.ListArray) -> list[pa.ListArray]:
+        presence = _Presence.of(texts, vocabulary)
+        return [arrays.lists(vocabulary[presence.words], np.bincount(presence.rows, minlength=len(texts)))]
+
+    return annotate(examples, known_words, ["words"], "words array<int>").toArrow().sort_by("text_hash")
+
+
+def _fit_link(
+    texts: pa.ListArray, earlier: np.ndarray, truth: np.ndarray, among: np.ndarray, vocabulary: np.ndarray
+) -> _Link:
+    """A logistic regression over the marked rows, on the words of the vocabulary."""
     presence, random = _Presence.of(texts.filter(among), vocabulary), np.random.default_rng(0)
     earlier, truth = earlier[among], truth[among]
     weights, chain_weights = np.zeros(len(vocabulary)), np.zeros(earlier.shape[1])
@@ -172,24 +235,6 @@ def _fit_link(texts: pa.ListArray, earlier: np.ndarray, truth: np.ndarray, among
     return _Link(vocabulary[weights > 0], weights[weights > 0], chain_weights, float(bias[0]))
 
 
-def _telling_words(positive: pa.ListArray, negative: pa.ListArray) -> np.ndarray:
-    """The words that are several times as common in positive texts, and not by chance.
-
-    By Chernoff's bound, chance lets less than one of all the words tried pass. Any more would get small weights, which
-    add up to a false alarm in a long text.
-    """
-    words, hits = np.unique(positive.flatten(), return_counts=True)
-    elsewhere = np.sort(negative.flatten())
-    misses = np.searchsorted(elsewhere, words, "right") - np.searchsorted(elsewhere, words)
-    rate = (hits + misses) / max(len(positive) + len(negative), 1)
-    surprise = sum(
-        count * np.log(np.maximum(count, 1) / (rate * max(len(texts), 1)))
-        for count, texts in ((hits, positive), (misses, negative))
-    )
-    is_typical = hits * len(negative) >= _LEAST_LIFT * misses * len(positive)
-    return words[is_typical & (surprise > np.log1p(len(words)))]
-
-
 def _distinct_words(texts: pa.Array) -> pa.ListArray:
     """For each text, the hashes of its distinct runs of letters and digits, in lower case."""
     data, offsets = arrays.utf8(pc.utf8_lower(arrays.filled(texts)))
