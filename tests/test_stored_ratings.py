@@ -11,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.made_up import game_row
 from tests.support.plain_elo import PlainElo
-from tests.support.tables import assert_same_rows, frame, read_rows, write_table
+from tests.support.tables import assert_same_rows, frame, read_rows, settings, write_table
 from tricktally.games.fingerprints import by_split, combined, fingerprints
 from tricktally.plans.ratings import rerate_late_games, resume_ratings
 from tricktally.rating import ledger, queries, standings
 from tricktally.rating.ledger import SplitOrderError
 from tricktally.rating.replay import Replay
+from tricktally.settings import ELO_SWEEP_GAMES
 from tricktally.sources.stored import StoredTable
 from tricktally.sources.tables import read_dataset
 from tricktally.streaming.feeds import Pace
@@ -213,3 +214,8 @@ def test_standings_follow_a_rated_split_that_changes_also_after_a_stop(spark, fo
     with dying_after_write_to(monkeypatch, "standings"):
         rerate_late_games(spark, *folder.paths, splits_at_once=1)
     assert_same_rows(rerate_late_games(spark, *folder.paths), in_order_of_play(folder.games, SAVED))
+
+
+def test_late_games_take_their_place_in_a_relay(spark, odd_dir):
+    with settings(spark, {ELO_SWEEP_GAMES.key: "0"}):
+        test_late_games_take_their_place_in_the_order_of_play(spark, odd_dir)

@@ -1,10 +1,13 @@
-"""What a task does with one bounded block of consecutive games: apply them in order, from given ratings."""
+"""What a task does with one bounded block of consecutive games: apply them in order, from given ratings.
+
+The task keeps a few numbers for each player of the block. The games and their results pass through it batch by batch.
+"""
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,26 +17,54 @@ from tricktally.functions.elo import ELO_SCALE, INITIAL_ELO
 
 # Python raises an error for a power of ten beyond the range of a float.
 _LARGEST_EXPONENT = sys.float_info.max_10_exp
+# What may be known about a player who enters a block.
+ENTERING = ("player_id", "elo_in", "elo_handed", "games_before", "next_block")
 
 
 class PlayedBlock:
-    """A block after all its games. An *entry* is one name in one game; winners come first."""
+    """A block after its latest batch of ``games``. An *entry* is one name in one of those games; winners come first.
+
+    ``entering`` lists every player of the block. What is known about one of them may be spread over several rows.
+    """
+
+    def __init__(self, entering: pa.Table, order: Sequence[str]):
+        listed = pc.dictionary_encode(entering["player_id"].combine_chunks())
+        self.order, self.names = order, listed.dictionary
+        self._place = {name: place for place, name in enumerate(self.names.to_numpy(zero_copy_only=False))}
+
+        def given(column: str, default: float | np.ndarray, dtype: type) -> np.ndarray:
+            values = np.full(len(self.names), default, dtype)
+            if column in entering.column_names:
+                known = entering[column].is_valid().to_numpy()
+                values[listed.indices.to_numpy()[known]] = entering[column].drop_null().to_numpy()
+            return values
+
+        self.elo_in = given("elo_in", INITIAL_ELO, np.float64)
+        self.elo_handed = given("elo_handed", self.elo_in, np.float64)
+        self.games_before, self.next_block = given("games_before", 0, np.int64), given("next_block", -1, np.int32)
+        self.elo_out, self.peak_elo = self.elo_in.copy(), np.full_like(self.elo_in, -np.inf)
+        self.n_games, self.damping = np.zeros_like(self.games_before), np.zeros_like(self.elo_in)
 
-    def __init__(self, games: pa.Table, entering: pa.Table, order: Sequence[str]):
-        self.games = games.sort_by([(name, "ascending") for name in order])
-        self.order = order
-        entries = pc.dictionary_encode(pc.list_flatten(self.games["names"]).combine_chunks())
-        self.names = entries.dictionary
+    def advance(self, games: pa.RecordBatch) -> None:
+        """Apply the next games. Their players are numbered afresh, and ``present`` has their places in the block."""
+        self.games = games
+        entries = pc.dictionary_encode(pc.list_flatten(games["names"]))
+        self.present = np.array([self._place[name] for name in entries.dictionary.to_numpy(zero_copy_only=False)])
         self.entry_player = entries.indices.to_numpy()
-        self.entry_game = np.repeat(np.arange(len(games)), pc.list_value_length(self.games["names"]).to_numpy())
+        self.entry_game = np.repeat(np.arange(len(games)), pc.list_value_length(games["names"]).to_numpy())
         self.bounds = np.searchsorted(self.entry_game, np.arange(len(games) + 1))
-        self.entering = entering.take(pc.index_in(self.names, value_set=entering["player_id"].combine_chunks()))
-        self.elo_in = self.entering["elo_in"].fill_null(INITIAL_ELO).to_numpy()
-        self.elo_out, self.entry_elo, self.expected = self._play()
+        self.elo_out[self.present], self.entry_elo, self.expected = self._play()
+
+        self.curves = player, _, _, after = self._curves()
+        self.starts = np.searchsorted(player, np.arange(len(self.present)))
+        self.earlier_games = self.n_games[self.present]
+        self.n_games[self.present] += np.bincount(player)
+        self.peak_elo[self.present] = np.maximum(self.peak_elo[self.present], np.maximum.reduceat(after, self.starts))
+        self.damping[self.present] += self._damping()
 
     def _play(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The one loop that cannot be vectorised, since every game needs the results of those before it."""
-        elo, players, bounds = self.elo_in.tolist(), self.entry_player.tolist(), self.bounds.tolist()
+        elo, players, bounds = self.elo_out[self.present].tolist(), self.entry_player.tolist(), self.bounds.tolist()
         columns = (self.games[name].to_numpy().tolist() for name in ("n_winners", "score", "k"))
         entry_elo, forecasts = [], []
         for first, last, n_winners, score, k in zip(bounds, bounds[1:], *columns):
@@ -60,40 +91,41 @@ class PlayedBlock:
 
         An error in the entering rating has shrunk by about the factor exp(-damping) when the player leaves.
         """
-        player, _, _, after = self._curves()
-        starts = np.searchsorted(player, np.arange(len(self.names)))
-        game = self.entry_game
-        first_loser = (self.bounds[:-1] + self.games["n_winners"].to_numpy())[game]
-        is_winner = np.arange(len(game)) < first_loser
-        side_size = np.where(is_winner, first_loser - self.bounds[game], self.bounds[game + 1] - first_loser)
-        slope = self.games["k"].to_numpy() * self.expected * (1 - self.expected) * math.log(10) / ELO_SCALE
         return {
             "player_id": self.names,
             "elo_in": self.elo_in,
             "elo_out": self.elo_out,
-            "peak_elo": np.maximum.reduceat(after, starts),
-            "n_games": np.bincount(player),
-            "damping": np.bincount(self.entry_player, weights=slope[game] / side_size),
+            "peak_elo": self.peak_elo,
+            "n_games": self.n_games,
+            "damping": self.damping,
+            "games_before": self.games_before,
+            "next_block": self.next_block,
         }
 
     def history(self) -> dict:
-        """Per player and game: the rating before and after it."""
-        player, game, before, after = self._curves()
-        starts = np.searchsorted(player, np.arange(len(self.names)))
-        before[starts] = self.entering["elo_handed"].fill_null(INITIAL_ELO).to_numpy()
-        games_before = self.entering["games_before"].fill_null(0).to_numpy()
+        """Per player and game of the batch: the rating before and after it."""
+        player, game, before, after = self.curves
+        nth, place = (self.earlier_games - self.starts)[player] + np.arange(1, len(player) + 1), self.present[player]
         return {
-            "player_id": self.names.take(player),
-            "game_no": (games_before - starts)[player] + np.arange(1, len(player) + 1),
+            "player_id": self.names.take(place),
+            "game_no": self.games_before[place] + nth,
             **{name: self.games[name].take(game) for name in self.order},
-            "elo_before": before,
+            "elo_before": np.where(nth == 1, self.elo_handed[place], before),
             "elo_after": after,
         }
 
     def forecasts(self) -> dict:
-        """Per game: what the winners scored and what the ratings expected of them."""
+        """Per game of the batch: what the winners scored and what the ratings expected of them."""
         return {"score": self.games["score"], "expected": self.expected}
 
+    def _damping(self) -> np.ndarray:
+        game = self.entry_game
+        first_loser = (self.bounds[:-1] + self.games["n_winners"].to_numpy())[game]
+        is_winner = np.arange(len(game)) < first_loser
+        side_size = np.where(is_winner, first_loser - self.bounds[game], self.bounds[game + 1] - first_loser)
+        slope = self.games["k"].to_numpy() * self.expected * (1 - self.expected) * math.log(10) / ELO_SCALE
+        return np.bincount(self.entry_player, weights=slope[game] / side_size)
+
     def _curves(self) -> tuple[np.ndarray, ...]:
         """Player, game, rating before and rating after, sorted by player and game, each pair once."""
         by_player = np.argsort(self.entry_player, kind="stable")
@@ -101,4 +133,19 @@ class PlayedBlock:
         first_mention = np.r_[True, (player[1:] != player[:-1]) | (game[1:] != game[:-1])]
         player, game, before = player[first_mention], game[first_mention], self.entry_elo[by_player][first_mention]
         plays_again = np.r_[player[1:] == player[:-1], False]
-        return player, game, before, np.where(plays_again, np.roll(before, -1), self.elo_out[player])
+        return player, game, before, np.where(plays_again, np.roll(before, -1), self.elo_out[self.present[player]])
+
+
+def play_through(batches: Iterable[pa.RecordBatch], order: Sequence[str]) -> Iterator[PlayedBlock]:
+    """A block after each batch of its sorted games. The rows that have a ``player_id`` instead come first."""
+    entering, played = [], None
+    for batch in batches:
+        games = batch.slice(len(batch) - batch["player_id"].null_count)
+        if played is None:
+            columns = [name for name in ENTERING if name in batch.schema.names]
+            entering.append(batch.select(columns).filter(batch["player_id"].is_valid()))
+        if len(games):
+            played = played or PlayedBlock(pa.Table.from_batches(entering), order)
+            entering.clear()
+            played.advance(games)
+            yield played

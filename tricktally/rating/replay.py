@@ -1,13 +1,19 @@
 """Game-by-game Elo, with no task ever holding more than one block of games.
 
 Each game depends on the earlier games of its players, and the house bot ties nearly all games into one chain. So
-neither groups of players nor waves of independent games give any parallelism. Instead the work is parallel in time:
+neither groups of players nor waves of independent games give any parallelism. Instead each league's games are cut by
+their exact rank into equal blocks of bounded size, and the ratings are handed from block to block in one of two ways.
 
-1. Each league's games are cut by their exact rank into equal blocks of bounded size, cached where they are played.
-2. All blocks are played at once, each from a guess of the ratings with which its players enter it.
-3. A window per player hands each block's leaving rating to the next block as the new guess. Corrections from
+A *relay* plays the first blocks of all leagues side by side, then the second ones, and so on; each such step is a
+*leg*. A player's leaving rating is stored once, addressed to the next block that lists the player. No block is played
+twice and no rating is carried past a block, so the work and the data moved grow only as fast as the games.
+
+Where the games are so few that starting a job costs more than playing them all, *sweeps* get by with fewer jobs:
+
+1. All blocks are played at once, each from a guess of the ratings with which its players enter it.
+2. A window per player hands each block's leaving rating to the next block as the new guess. Corrections from
    further back are passed along too, shrunk by how much of an error the player's games in between wash out.
-4. A block is *settled* while the new guess is the one it was played from. It keeps its result, and a *sweep* plays
+3. A block is *settled* while the new guess is the one it was played from. It keeps its result, and a sweep plays
    only the others again, until every block starts where its predecessors ended.
 
 That state is the game-by-game result. Each sweep settles one more block of every league for good, so the loop always
@@ -18,7 +24,8 @@ parareal method of Lions, Maday and Turinici (2001) with a diagonal linear model
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,10 +39,11 @@ from tricktally.functions.expressions import derive, named
 from tricktally.games.results import ratable
 from tricktally.operators.blocks import cut_evenly
 from tricktally.rating import block
-from tricktally.rating.block import PlayedBlock
-from tricktally.schemas import DOUBLE, LONG, RATINGS, TEXT, declare
+from tricktally.rating.block import ENTERING, PlayedBlock, play_through
+from tricktally.schemas import DOUBLE, INT, LONG, RATINGS, TEXT, declare
+from tricktally.sources import files
 from tricktally.sources.literals import empty
-from tricktally.sources.scratch import cached, measured_checkpoint
+from tricktally.sources.scratch import cached, checkpoint, measured_checkpoint, shared_folder, spill_files
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +55,12 @@ DELIVERY_ORDER = ("split_no", "game_id")
 TOLERANCE = 2e-11
 # Corrections are weighted by exp(damping so far); starting afresh at this much damping keeps that finite.
 _DAMPING_SPAN = 500
-# Games that are worth a core of their own, given that a block may cost a sweep, and the fewest blocks of a league.
-_GAMES_PER_CORE, _FEWEST_BLOCKS = 100_000, 2
-# A *stay* is what one player did in one block.
-_STAY = {"player_id": TEXT, "elo_in": DOUBLE, "elo_out": DOUBLE, "peak_elo": DOUBLE, "n_games": LONG, "damping": DOUBLE}
+# No league is left to a single task.
+_FEWEST_BLOCKS = 2
+# A *stay* is what one player did in one block. Sweeps and relays each need to know a little more about it.
+_STAY = {"player_id": TEXT, "elo_in": DOUBLE, "elo_out": DOUBLE, "peak_elo": DOUBLE, "n_games": LONG}
+_SWEPT_STAY = {**_STAY, "damping": DOUBLE}
+_RELAYED_STAY = {**_STAY, "games_before": LONG, "next_block": INT}
 
 
 class Replay:
@@ -77,7 +87,9 @@ class Replay:
         rows = ratable(games).select(*league, *order, *terms)
         self.blocks, self.n_blocks = cut_evenly(rows, league, order, _blocks_per_league(spark))
         self.sweeps = 0
-        self._stays = self._settle(empty(spark, RATINGS) if saved is None else saved)
+        saved = empty(spark, RATINGS) if saved is None else saved
+        legs, n_games = self._legs()
+        self._stays = self._relay(saved, legs) if n_games > settings.ELO_SWEEP_GAMES.get(spark) else self._settle(saved)
 
     def ratings(self) -> DataFrame:
         """Per league and player of an applied game: the final ``elo``, ``peak_elo`` and ``n_games``."""
@@ -88,17 +100,50 @@ class Replay:
         """Per applied game and player: ``game_no`` from 1, the order columns, ``elo_before`` and ``elo_after``."""
         order = {name: self.blocks.schema[name].dataType for name in self._order}
         columns = {"player_id": TEXT, "game_no": LONG, **order, "elo_before": DOUBLE, "elo_after": DOUBLE}
-        return self._play(self._by_block(self.blocks), self._stays, PlayedBlock.history, columns).drop("block")
+        return self._play(self.blocks, self._stays, PlayedBlock.history, columns, each_batch=True).drop("block")
 
     def forecasts(self) -> DataFrame:
         """Per applied game: the winners' ``score``, and what the ratings before the game ``expected``."""
         columns = {"score": DOUBLE, "expected": DOUBLE}
-        return self._play(self._by_block(self.blocks), self._stays, PlayedBlock.forecasts, columns).drop("block")
+        return self._play(self.blocks, self._stays, PlayedBlock.forecasts, columns, each_batch=True).drop("block")
+
+    def _legs(self) -> tuple[list[list[int]], int]:
+        """The numbers of the leagues' first blocks, of their second ones and so on, and the number of all games."""
+        extent = named(lowest="min(block)", n_blocks="coalesce(max(block) - min(block) + 1, 0)", n_games="count(*)")
+        leagues = self.blocks.groupBy(*self._league).agg(*extent).collect()
+        longest = max((league.n_blocks for league in leagues), default=0)
+        legs = [[league.lowest + leg for league in leagues if leg < league.n_blocks] for leg in range(longest)]
+        return legs, sum(league.n_games for league in leagues)
+
+    def _relay(self, saved: DataFrame, legs: list[list[int]]) -> DataFrame:
+        """Play each block once, from the ratings that the earlier ones have addressed to it. Returns the stays.
+
+        All files are sorted by the block that needs their rows, so Parquet skips the pages of the other legs.
+        """
+        spark = self.blocks.sparkSession
+        handed = "player_id", *named(block="next_block", elo_in="elo_out", games_before="games_before + n_games")
+        with spill_files(spark, "elo") as spill, files.temporary_folder(spark, shared_folder(spark), "elo") as folder:
+            games = spill(self.blocks)
+            entering = routes = spill(self._routes(games, saved).sortWithinPartitions("block"))
+            for number, leg in enumerate(legs, 1):
+                log.info("leg %d of %d: %d blocks", number, len(legs), len(leg))
+                played = self._play(games, entering, PlayedBlock.players, _RELAYED_STAY, only=leg)
+                played.sortWithinPartitions("next_block").write.parquet(folder, mode="append")
+                stays = spark.read.schema(played.schema).parquet(folder)
+                entering = routes.unionByName(stays.select(*handed), allowMissingColumns=True)
+            return checkpoint(stays)
+
+    def _routes(self, games: DataFrame, saved: DataFrame) -> DataFrame:
+        """Each block's players with the ``next_block`` that lists them, and in their first block the saved rating."""
+        career = Window.partitionBy(*self._league, "player_id").orderBy("block")
+        is_first = F.lag("block").over(career).isNull()
+        route = named(elo_in=F.when(is_first, F.col("elo_in")), next_block=F.lead("block").over(career))
+        return self._first_guess(games, saved).select("block", "player_id", *route)
 
     def _settle(self, saved: DataFrame) -> DataFrame:
         """Play all blocks, and then sweep over the unsettled ones until none is left. Returns the stays."""
-        with cached(self._by_block(self.blocks).sortWithinPartitions(*self._league, "block", *self._order)) as games:
-            stays = self._play(games, self._first_guess(games, saved), PlayedBlock.players, _STAY)
+        with cached(self.blocks) as games:
+            stays = self._play(games, self._first_guess(games, saved), PlayedBlock.players, _SWEPT_STAY)
             while True:
                 handed, found = measured_checkpoint(
                     self._hand_over(stays),
@@ -112,39 +157,49 @@ class Replay:
                 progress = self.sweeps, len(found["unsettled"]), self.n_blocks, found["gap"]
                 log.info("sweep %d over %d of %d blocks: largest gap %.3g", *progress)
                 unsettled = F.expr(f"block IN ({', '.join(map(str, found['unsettled']))})")
-                guess = derive(handed.where(unsettled), elo_in="elo_guess")
-                played = self._play(games.where(unsettled), guess, PlayedBlock.players, _STAY)
+                guess = derive(handed, elo_in="elo_guess")
+                played = self._play(games, guess, PlayedBlock.players, _SWEPT_STAY, only=found["unsettled"])
                 stays = played.union(handed.where(~unsettled).select(*played.columns))
 
-    def _by_block(self, df: DataFrame) -> DataFrame:
-        """One task per block. Hashing would give some tasks several blocks and others none."""
-        return df.repartitionById(max(self.n_blocks, 1), "block")
-
     def _first_guess(self, games: DataFrame, saved: DataFrame) -> DataFrame:
-        """Every block starts from the saved ratings of its own players. Those without one are left out."""
+        """Each player of each block once, with the saved rating as ``elo_in``; null for those without one."""
         key = [*(name for name in self._league if name in saved.columns), "player_id"]
         present = games.select(*self._league, "block", F.explode("names").alias("player_id")).distinct()
-        known = present.join(saved.select(*key, "elo"), key)
-        return derive(known, elo_in="elo", elo_handed="elo", games_before="0L").drop("elo")
+        return present.join(saved.groupBy(*key).agg(*named(elo_in="max(elo)")), key, "left")
 
     def _play(
-        self, games: DataFrame, entering: DataFrame, view: Callable[[PlayedBlock], dict], columns: dict[str, DataType]
+        self,
+        games: DataFrame,
+        entering: DataFrame,
+        view: Callable[[PlayedBlock], dict],
+        columns: dict[str, DataType],
+        only: Sequence[int] = (),
+        each_batch: bool = False,
     ) -> DataFrame:
-        """Play the blocks of ``games`` in parallel, and return a view of each."""
+        """Play all blocks, or ``only`` some, in parallel. Returns a view of each at its end or after ``each_batch``."""
         keys, order = [*self._league, "block"], self._order
 
-        def play(key: tuple, block_games: pa.Table, block_players: pa.Table) -> pa.Table:
-            result = pa.table(view(PlayedBlock(block_games, block_players, order)))
-            for place, name in enumerate(keys):
-                result = result.add_column(place, name, pa.repeat(key[place], len(result)))
-            return result
+        def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            states = play_through(batches, order)
+            for played in states if each_batch else deque(states, maxlen=1):
+                result = pa.table(view(played)).select(list(columns))
+                for place, name in enumerate(keys):
+                    result = result.add_column(place, name, pa.repeat(played.games[name][0], len(result)))
+                yield from result.to_batches()
 
         schema = declare({**{name: games.schema[name].dataType for name in keys}, **columns}).toNullable()
-        # Both sides descend from the same games, so their keys need fresh names for Spark to tell them apart.
-        players = entering.select(
-            *(F.col(name).alias(name) for name in keys), "player_id", "elo_in", "elo_handed", "games_before"
-        )
-        return games.groupBy(*keys).cogroup(self._by_block(players).groupBy(*keys)).applyInArrow(play, schema)
+        players = entering.select("block", *(name for name in ENTERING if name in entering.columns))
+        # Players get an empty list of names, since Arrow takes quadratic time to write a run of null lists.
+        rows = self._by_block(games.unionByName(derive(players, names="array()"), allowMissingColumns=True), only)
+        return rows.sortWithinPartitions(F.isnull("player_id"), *map(F.asc_nulls_last, order)).mapInArrow(play, schema)
+
+    def _by_block(self, df: DataFrame, only: Sequence[int]) -> DataFrame:
+        """One task per block. Hashing would give some tasks several blocks and others none."""
+        if not only:
+            return df.repartitionById(max(self.n_blocks, 1), "block")
+        listed = ", ".join(map(str, only))
+        task = F.expr(f"int(array_position(array({listed}), block)) - 1")
+        return df.where(f"block IN ({listed})").repartitionById(len(only), task)
 
     def _hand_over(self, stays: DataFrame) -> DataFrame:
         """Add the next ``elo_guess``. A player's window has one row per block, however many games the player has."""
@@ -169,6 +224,5 @@ class Replay:
 
 
 def _blocks_per_league(spark: SparkSession) -> str:
-    """SQL for how many blocks a league of ``n_rows`` games needs to keep them small and the cores busy."""
-    for_cores = f"least({spark.sparkContext.defaultParallelism}, ceil(n_rows / {_GAMES_PER_CORE}))"
-    return f"greatest(ceil(n_rows / {settings.ELO_BLOCK_GAMES.get(spark)}), {for_cores}, {_FEWEST_BLOCKS})"
+    """SQL for how many blocks a league of ``n_rows`` games needs to keep them small."""
+    return f"greatest(ceil(n_rows / {settings.ELO_BLOCK_GAMES.get(spark)}), {_FEWEST_BLOCKS})"

@@ -35,8 +35,10 @@ def direct_file_systems(spark: SparkSession) -> list[str]:
 
 # The most rows of one group that a window sorts in one task.
 STRETCH_ROWS = Setting("spark.tricktally.stretchRows", 1_000_000)
-# The most games that one task rates at a time; it needs about a kilobyte of memory for each.
+# The most games that one task rates; it needs a few hundred bytes of memory for each of their players.
 ELO_BLOCK_GAMES = Setting("spark.tricktally.eloBlockGames", 500_000)
+# The most games that are rated in sweeps, which start fewer jobs than a relay but play a game up to thirty times.
+ELO_SWEEP_GAMES = Setting("spark.tricktally.eloSweepGames", 100_000)
 # The most names of files that one process holds while it lists or reads a folder.
 PAGE_FILES = Setting("spark.tricktally.pageFiles", 20_000)
 # The rows in one range of a stored table, which is what looking up a single key has to read in each of its folders.
