@@ -9,8 +9,9 @@ from tests.support import odd_tables
 from tests.support.stores import behind_hadoop
 from tests.support.tables import settings, write_tables
 from tricktally import schemas
+from tricktally.rating.block import PlayedBlock
 from tricktally.session import build_session
-from tricktally.settings import ELO_BLOCK_GAMES, STRETCH_ROWS
+from tricktally.settings import ELO_BLOCK_GAMES, ELO_SWEEP_GAMES, STRETCH_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +63,21 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def relayed_in_batches(spark, monkeypatch):
+    """Rate even a few games in a relay, and fail any task that holds more of them than one Arrow batch."""
+    batch_rows = 16
+
+    def checked(block, play=PlayedBlock._play):
+        if len(block.games) > batch_rows:
+            raise MemoryError(f"{len(block.games)} games at once")
+        return play(block)
+
+    monkeypatch.setattr(PlayedBlock, "_play", checked)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows), ELO_SWEEP_GAMES.key: "0"}):
+        yield
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def input_dir(request) -> str:
     """Each kind of input in turn."""
