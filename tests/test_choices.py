@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
@@ -9,7 +10,7 @@ from random import Random
 
 from tests.support.made_up import likely_play, seat_row, turn_row
 from tests.support.plain_plays import readings
-from tests.support.tables import assert_same_rows, distinct_rows, frame, read_rows
+from tests.support.tables import assert_same_rows, distinct_rows, frame, read_rows, settings
 from tricktally.functions.cards import DECK, card_mask, of_rank
 from tricktally.play import queries
 from tricktally.play.choices import turn_choices
@@ -140,3 +141,10 @@ def test_calls_by_fewest_plays(spark):
         (1, "small", 1, 1 / 3, 0, 0.0),
         (2, "none", 1, 1.0, 0, 0.0),
     ]
+
+
+def test_choices_need_no_method_that_is_too_long_for_the_jvm_to_compile(spark, odd_dir, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        queries.turn_choices(spark, odd_dir).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert 0 < min(sizes) and max(sizes) < 7000

@@ -1,7 +1,8 @@
 """Which plays a hand allowed at each turn, and how the chosen one compares. Repeated rows count once.
 
 A hand can allow thousands of card sets, but they come in few *shapes*: a combination, a length and a value. Each turn
-is joined with the shapes that it could answer with, and the sets of one shape are counted from the hand's bits.
+is joined with the shapes that it could answer with and has the values for, and the sets of one shape are counted from
+the hand's bits.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from tricktally.operators.seats import distinct_turns
 from tricktally.play.combinations import ACE_VALUE, DRAGON_VALUE, play_facts
 from tricktally.play.top_play import OWN_PLAY, TOP_PLAY, beats, with_top_play
 from tricktally.play.tricks import TURN_FACTS, turn_sequences
-from tricktally.schemas import INT, TEXT, TURN_KEY, declare
+from tricktally.schemas import INT, LONG, TEXT, TURN_KEY, declare
 from tricktally.sources.literals import small_table
 
 # ``run`` has a bit at each value that the shape needs, and ``top`` is its own value, null for the Phoenix alone.
 # ``answers`` is the table that it is tried on: 'lead', 'bomb' for any table, or a combination and its length.
-_SHAPES = declare({"answers": TEXT, "shape": TEXT, "length": INT, "top": INT, "run": INT})
+# ``needs`` has the run in one layer of bits for each card of a value, and the Phoenix may fill so many ``gaps`` in it.
+_SHAPES = declare({"answers": TEXT, "shape": TEXT, "length": INT, "top": INT, "run": INT, "needs": LONG, "gaps": INT})
+_LAYER_BITS = 16
+_TIMES = (1, 2, 3, 4)
 
 
 def turn_choices(turns: DataFrame) -> DataFrame:
@@ -39,12 +43,14 @@ def turn_choices(turns: DataFrame) -> DataFrame:
     option = "shape", "length", "worth"
     is_option = f"combination != 'invalid' AND played & ~hand = 0 AND (leads OR {beats(OWN_PLAY, TOP_PLAY)})"
     options = derive(_with_shapes(derive(table, is_option=is_option)), worth="coalesce(top, phoenix_value)")
-    options = derive(options, sets=f"if(leads OR {beats(option, TOP_PLAY)}, {_sets_of_shape()}, 0)")
-    counted = options.groupBy(*TURN_KEY, "leads", "is_known", "is_play", "is_option").agg(
+    # Spark compiles each aggregate to a method of its own. As a column, this would lengthen that of the whole stage.
+    sets = f"if(leads OR {beats(option, TOP_PLAY)}, {_sets_of_shape()}, 0)"
+    by_turn = _with_tallies(options).groupBy(*TURN_KEY, "leads", "is_known", "is_play", "is_option")
+    counted = by_turn.agg(
         *named(
-            sets="coalesce(sum(sets), 0)",
-            bombs="sum(if(shape = 'bomb', sets, 0))",
-            cheaper=f"sum(if({beats(OWN_PLAY, option)}, sets, 0))",
+            sets=f"coalesce(sum({sets}), 0)",
+            bombs=f"sum(if(shape = 'bomb', {sets}, 0))",
+            cheaper=f"sum(if({beats(OWN_PLAY, option)}, {sets}, 0))",
         )
     )
     decision = """CASE WHEN NOT is_known THEN 'unknown'
@@ -62,8 +68,18 @@ def _with_shapes(table: DataFrame) -> DataFrame:
         held["held_1"] += f" | shiftleft(int({holds_any('hand', card)}), {value})"
     same_kind = "if(leads, 'lead', previous.combination || previous.n_cards)"
     answers = f"explode(if({holds_bomb('hand')}, array({same_kind}, 'bomb'), array({same_kind})))"
-    hands = derive(derive(table, phoenix=f"int({holds_any('hand', PHOENIX)})", **held), answers=answers)
-    return hands.join(F.broadcast(small_table(table.sparkSession, _shapes(), _SHAPES)), "answers", "left")
+    layers = " | ".join(f"shiftleft(bigint(held_{n}), {(n - 1) * _LAYER_BITS})" for n in _TIMES)
+    hands = derive(derive(table, phoenix=f"int({holds_any('hand', PHOENIX)})", **held), layers=layers)
+    rows = [(on, shape, length, top, run, *_needs(shape, length, run)) for on, shape, length, top, run in _shapes()]
+    shapes = small_table(table.sparkSession, rows, _SHAPES)
+    within_reach = F.expr("facing = answers AND (bit_count(needs & ~layers) <= (phoenix & gaps)) IS NOT FALSE")
+    return derive(hands, facing=answers).join(F.broadcast(shapes), within_reach, "left")
+
+
+def _needs(shape: str, length: int, run: int) -> tuple[int, int]:
+    """A shape's ``needs`` and ``gaps``. Of a full house they describe only the triple."""
+    per_value = 3 if shape == "full_house" else length // max(run.bit_count(), 1)
+    return sum(run << layer * _LAYER_BITS for layer in range(per_value)), int(shape not in ("single", "bomb"))
 
 
 def _shapes() -> Iterator[tuple]:
@@ -84,39 +100,51 @@ def _shapes() -> Iterator[tuple]:
         yield "bomb", *shape
 
 
-def _sets_of_shape() -> str:
-    """How many card sets of the hand have the joined shape when the Phoenix is read as high as it can be."""
+def _with_tallies(options: DataFrame) -> DataFrame:
+    """Add the terms that the shapes share. Spelled out in each, they make a method too long for the JVM to compile.
+
+    ``run_n`` counts the run's values that are held at least n times. ``ones``, ``twos`` and ``threes`` are the ways to
+    take so many cards of one of its values, and ``flushes`` is the number of suits in which the hand has all of them.
+    """
+    suits = (f"shiftleft(shiftright(hand, {suit * len(RANKS)}) & {ALL_RANKS}, 2)" for suit in range(len(SUITS)))
+    options = derive(options, **{f"run_{n}": f"double(bit_count(run & held_{n}))" for n in _TIMES})
+    return derive(
+        options,
+        ones="run_1 + run_2 + run_3 + run_4",
+        twos="run_2 + 2 * run_3 + 3 * run_4",
+        threes="run_3 + 3 * run_4",
+        flushes=" + ".join(f"double(run & ~{suit} = 0)" for suit in suits),
+        # At the low end of a straight the Phoenix would be read at the top instead, unless an ace is there.
+        open_to_phoenix=f"if(top = {ACE_VALUE}, run & ~2, run & shiftleft(run, 1))",
+    )
 
-    def values_held(among: str) -> list[str]:
-        """How many of some values the hand holds exactly once, twice, three and four times."""
-        return [f"bit_count({among} & held_{n}{f' & ~held_{n + 1}' if n < 4 else ''})" for n in (1, 2, 3, 4)]
 
-    def total(among: str, *weights: float) -> str:
-        return f"({' + '.join(f'{weight!r}D * {n}' for weight, n in zip(weights, values_held(among)) if weight)})"
+def _sets_of_shape() -> str:
+    """How many card sets of the hand have the joined shape when the Phoenix is read as high as it can be.
 
-    def product(*factors: int) -> str:
-        return " * ".join(f"pow({factor}, {n})" for factor, n in zip(factors, values_held("run")) if factor > 1)
+    The join has left only shapes that lack at most the one card that the Phoenix can stand in for.
+    """
 
-    # The ways to take one, two and three of a value's cards, by how many of them are held.
-    ones, twos, threes = (1, 2, 3, 4), (0, 1, 3, 6), (0, 0, 1, 4)
-    other_ranks, lower_ranks = f"{ALL_RANKS << 2} & ~run", f"{ALL_RANKS << 2} & (run - 1)"
-    # At the low end of a straight the Phoenix would be read at the top instead, unless an ace is there.
-    open_to_phoenix = f"if(top = {ACE_VALUE}, run & ~2, run & (run - 1))"
-    suits = (f"shiftleft(shiftright(hand, {suit * len(RANKS)}) & {ALL_RANKS}, 2)" for suit in range(len(SUITS)))
-    flushes = " + ".join(f"int(run & ~{suit} = 0)" for suit in suits)
-    other_pairs = f"({total(other_ranks, *twos)} + phoenix * {total(other_ranks, *ones)})"
+    def total(among: str, *weights: float) -> str:
+        """The sum over some values of a weight for holding them exactly once, twice, three and four times."""
+        rises = (weight - fewer for weight, fewer in zip(weights, (0, *weights)))
+        terms = (f"{rise!r}D * bit_count({among} & held_{n})" for rise, n in zip(rises, _TIMES) if rise)
+        return f"({' + '.join(terms)})"
+
+    # The ways to take one and two of a value's cards, by how many of them are held.
+    ones, twos = (1, 2, 3, 4), (0, 1, 3, 6)
+    ranks, lower_ranks = f"{ALL_RANKS << 2}", f"{ALL_RANKS << 2} & (run - 1)"
+    other_pairs = f"({total(ranks, *twos)} - twos + phoenix * ({total(ranks, *ones)} - ones))"
+    one_of_each = "pow(2, run_2 - run_3) * pow(3, run_3 - run_4) * pow(4, run_4)"
+    two_of_each = "pow(3, run_3 - run_4) * pow(6, run_4)"
     return f"""bigint(rint(CASE shape
-        WHEN 'single' THEN if(top IS NULL, phoenix, {total("run", *ones)})
-        WHEN 'pair' THEN {total("run", *twos)} + phoenix * {total("run", *ones)}
-        WHEN 'triple' THEN {total("run", *threes)} + phoenix * {total("run", *twos)}
-        WHEN 'full_house' THEN {total("run", *threes)} * {other_pairs}
-                               + phoenix * {total("run", *twos)} * {total(lower_ranks, *twos)}
-        WHEN 'straight' THEN CASE
-            WHEN bit_count(run & ~held_1) > phoenix OR run & ~held_1 & ~{open_to_phoenix} != 0 THEN 0
-            WHEN run & ~held_1 != 0 THEN {product(*ones)}
-            ELSE {product(*ones)} * (1 + phoenix * {total(open_to_phoenix, 1, 1 / 2, 1 / 3, 1 / 4)}) - ({flushes}) END
-        WHEN 'steps' THEN CASE
-            WHEN bit_count(run & ~held_2) > phoenix OR run & ~held_1 != 0 THEN 0
-            WHEN run & ~held_2 != 0 THEN {product(*twos)}
-            ELSE {product(*twos)} * (1 + phoenix * {total("run", 0, 2 / 1, 3 / 3, 4 / 6)}) END
-        WHEN 'bomb' THEN if(length = 4, bit_count(run & held_4), {flushes}) END))"""
+        WHEN 'single' THEN if(top IS NULL, phoenix, ones)
+        WHEN 'pair' THEN twos + phoenix * ones
+        WHEN 'triple' THEN threes + phoenix * twos
+        WHEN 'full_house' THEN threes * {other_pairs} + phoenix * twos * {total(lower_ranks, *twos)}
+        WHEN 'straight' THEN {one_of_each} * CASE
+            WHEN run & ~held_1 & ~open_to_phoenix != 0 THEN 0
+            WHEN run_1 < length THEN 1
+            ELSE 1 + phoenix * {total("open_to_phoenix", 1, 1 / 2, 1 / 3, 1 / 4)} END - flushes
+        WHEN 'steps' THEN {two_of_each} * if(run_2 < run_1, 1, 1 + phoenix * {total("run", 0, 2 / 1, 3 / 3, 4 / 6)})
+        WHEN 'bomb' THEN if(length = 4, run_4, flushes) END))"""
