@@ -219,3 +219,8 @@ def test_standings_follow_a_rated_split_that_changes_also_after_a_stop(spark, fo
 def test_late_games_take_their_place_in_a_relay(spark, odd_dir):
     with settings(spark, {ELO_SWEEP_GAMES.key: "0"}):
         test_late_games_take_their_place_in_the_order_of_play(spark, odd_dir)
+
+
+def test_a_stream_rates_its_games_in_small_batches(spark, folder, relayed_in_batches):
+    folder.deliver(a=games_of(1, range(50)), b=games_of(2, range(50, 100)))
+    assert_same_rows(keep_ratings(spark, *folder.paths), PlainElo(folder.games, SAVED).ratings())
