@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricktally.operators.lookup import lookup_computed
+from tricktally.operators.parallelism import distinct_wide
+from tricktally.schemas import SEAT_KEY
 
 
 def newest_runs(reruns: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -15,4 +17,5 @@ def newest_runs(reruns: DataFrame, stored: DataFrame | None = None) -> DataFrame
         known = stored.groupBy("game_id").agg(F.max("run_no").alias("stored_run"))
         newest = newest.join(known, "game_id", "left").where("stored_run IS NULL OR stored_run < run_no")
     run_key = ["game_id", "run_no"]
-    return lookup_computed(reruns, newest.select(*run_key), run_key, "left_semi").select(*reruns.columns).distinct()
+    rows = lookup_computed(reruns, newest.select(*run_key), run_key, "left_semi")
+    return distinct_wide(rows.select(*reruns.columns), *SEAT_KEY)

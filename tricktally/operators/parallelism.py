@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tricktally.settings import TASK_ROWS
+
 # With at least this many partitions for each core, the scheduler evens out their different sizes by itself.
 _ENOUGH_WAVES = 2
 # Narrow rows that are worth starting a task for, and that one task can comfortably cache.
@@ -33,3 +35,16 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     """Partitions for a table that a loop keeps cached, since adaptive execution leaves those as they are."""
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS)
     return max(worthwhile, math.ceil(rows / _MOST_ROWS), 2)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for a step that holds its rows in memory. Spark would size them by the far fewer compressed bytes."""
+    return max(partitions_for(spark, rows), math.ceil(rows / TASK_ROWS.get(spark)))
+
+
+def distinct_wide(df: DataFrame, *key: str) -> DataFrame:
+    """``distinct`` for wide rows of which few differ within a ``key``, in tasks of bounded size.
+
+    A plain one would first put all rows of a file split into one hash table, at thirty times their size on disk.
+    """
+    return df.repartition(tasks_for(df.sparkSession, df.count()), *key).distinct()

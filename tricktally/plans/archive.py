@@ -11,6 +11,7 @@ from tricktally import schemas
 from tricktally.archive.reruns import newest_runs
 from tricktally.archive.validation import broken_rules
 from tricktally.operators.lookup import lookup
+from tricktally.operators.parallelism import distinct_wide
 from tricktally.sources import files
 from tricktally.sources.csv_files import flatten_lists, read_csv, write_csv
 from tricktally.sources.legacy import read_rounds, unify_rounds, unify_turns
@@ -74,7 +75,8 @@ def merge_reruns(spark: SparkSession, rounds: str, reruns: str, output: str) ->
     """
     table = archive_table(spark, output)
     if not table.steps():
-        table.write(0, read_checked(spark, rounds, schemas.ROUNDS).distinct().withColumn("run_no", F.lit(0)))
+        archive = distinct_wide(read_checked(spark, rounds, schemas.ROUNDS), *schemas.SEAT_KEY)
+        table.write(0, archive.withColumn("run_no", F.lit(0)))
     runs = read_checked(spark, reruns, schemas.RERUN_ROUNDS)
     table.write(table.next_step(), newest_runs(runs, stored=table.rows_of(runs.select("game_id"))))
     return table.read()

@@ -43,3 +43,5 @@ ELO_SWEEP_GAMES = Setting("spark.tricktally.eloSweepGames", 100_000)
 PAGE_FILES = Setting("spark.tricktally.pageFiles", 20_000)
 # The rows in one range of a stored table, which is what looking up a single key has to read in each of its folders.
 PART_ROWS = Setting("spark.tricktally.partRows", 2_000_000)
+# The rows that one task keeps in a hash table, or sorts for writing; each takes up to two kilobytes of memory.
+TASK_ROWS = Setting("spark.tricktally.taskRows", 250_000)
