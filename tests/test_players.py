@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from random import Random
 
+from pyspark.sql import functions as F
+
 from tests.support.made_up import game_row, round_rows
-from tests.support.tables import assert_same_rows, frame, read_rows
+from tests.support.tables import assert_same_rows, frame, read_rows, records, settings
 from tricktally.players import queries
 from tricktally.players.collusion import SUSPECT_Q_VALUE, WATCH_Q_VALUE, collusion_suspects, opponent_evidence
+from tricktally.rating.saved import rated_games
+from tricktally.settings import TASK_ROWS
 
 
 def test_pools_match_merging_sets(spark, data_dir):
@@ -64,3 +68,13 @@ def test_suspects_on_any_input(spark, input_dir):
     for row in queries.collusion_suspects(spark, input_dir).collect():
         assert row.p_value <= row.q_value <= WATCH_Q_VALUE
         assert (row.level == "suspect") == (row.q_value <= SUSPECT_Q_VALUE) == ((row.ring_size or 0) > 1)
+
+
+def test_games_and_pairs_are_added_up_in_tasks_of_bounded_size(spark):
+    games = frame(spark, "games", [game_row(n, [f"a{n}", f"b{n}"], [f"c{n}", "bot"]) for n in range(500)])
+    rounds, ratings = frame(spark, "rounds", round_rows()), frame(spark, "ratings", [{"player_id": "bot", "elo": 1e3}])
+    with settings(spark, {TASK_ROWS.key: "100"}):
+        evidence = opponent_evidence(rounds, games, ratings)
+        for rows in (evidence, rated_games(games, ratings)):
+            assert max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()) <= 150
+    assert_same_rows(evidence, records(opponent_evidence(rounds, games, ratings)))

@@ -15,6 +15,7 @@ from tricktally.functions.statistics import surprise
 from tricktally.operators.discoveries import with_q_value
 from tricktally.operators.graph import connected_components
 from tricktally.operators.lookup import lookup
+from tricktally.operators.parallelism import tasks_for
 from tricktally.operators.seats import by_round, each_seat
 from tricktally.rating.saved import rated_sides
 from tricktally.sources.scratch import checkpoint, measured_checkpoint
@@ -27,6 +28,8 @@ _PRIOR_GAMES = 40
 _PRIOR_GIVES = 200
 # No result is taken to be less likely than this.
 _LEAST_CHANCE = 0.02
+# The pairs of a player and an opponent in an ordinary game, and for one seat of a round.
+_MEETINGS_PER_GAME, _MEETINGS_PER_SEAT = 8, 2
 
 _EVIDENCE = ("n_games", "points_lost", "expected_lost", "gives", "top_gives", "expected_top_gives", "p_value")
 
@@ -50,8 +53,11 @@ def opponent_evidence(rounds: DataFrame, games: DataFrame, ratings: DataFrame) -
     """For every player and opponent: points lost and top cards given, what was to be expected, and a ``p_value``."""
     meetings = _results(games, ratings).unionByName(_gives(rounds), allowMissingColumns=True)
     sums = named(**{name: f"coalesce(sum({name}), 0)" for name in meetings.columns[2:]})
+    # Most pairs meet rarely, so adding up before the shuffle would fill large hash tables and save little.
+    n_meetings = _MEETINGS_PER_GAME * games.count() + _MEETINGS_PER_SEAT * rounds.count()
+    by_pair = meetings.repartition(tasks_for(games.sparkSession, n_meetings), "donor", "beneficiary")
     pairs, overall = measured_checkpoint(
-        meetings.groupBy("donor", "beneficiary").agg(*sums),
+        by_pair.groupBy("donor", "beneficiary").agg(*sums),
         top_share="(coalesce(sum(top_gives), 0) + 1) / (coalesce(sum(gives), 0) + 2)",
     )
     careers = checkpoint(

@@ -10,6 +10,7 @@ from tricktally.functions.elo import INITIAL_ELO, expected_score, stratum, winne
 from tricktally.functions.expressions import Expression, derive, named
 from tricktally.games.results import latest_results, ratable
 from tricktally.operators.lookup import lookup, lookup_computed
+from tricktally.operators.parallelism import tasks_for
 from tricktally.operators.sequences import Sequences
 from tricktally.rating.elo import established
 from tricktally.sources.scratch import measured_checkpoint
@@ -39,6 +40,7 @@ def rated_games(games: DataFrame, ratings: DataFrame) -> DataFrame:
     elo = f"coalesce(elo, {INITIAL_ELO}D)"
     sides = (
         with_rating(entries, ratings)
+        .repartition(tasks_for(games.sparkSession, games.count()), "game_id")
         .groupBy("game_id", "winners", "losers", "draw")
         .agg(
             *named(
