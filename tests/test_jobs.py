@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import shutil
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -18,6 +20,7 @@ from tests.support.tables import (
     physical_plan,
     read_rows,
     records,
+    settings,
     write_table,
     write_tables,
 )
@@ -27,6 +30,7 @@ from tricktally.plans import archive, games, ingest, ratings, reports
 from tricktally.reference_sql import reference_sql
 from tricktally.reports.queries import full_report, logs_to_report
 from tricktally.schemas import SchemaError
+from tricktally.settings import TASK_LOG_BYTES
 from tricktally.sources.deliveries import read_deliveries, write_deliveries
 from tricktally.sources.legacy import ROUND_NAMES, read_rounds
 from tricktally.sources.stored import StoredTable
@@ -343,3 +347,15 @@ def test_the_command_line_does_not_overwrite_an_input(spark, tmp_path, capsys):
         cli.main(["migrate-rounds", "--datasets", str(tmp_path / "rounds"), "--output", f"{tmp_path}/rounds/"])
     assert "both read and written" in capsys.readouterr().err
     assert (tmp_path / "rounds" / "part.parquet").exists()
+
+
+def test_an_ingest_gives_each_task_a_bounded_share_of_the_text(spark, sample_dir, tmp_path):
+    logs, tasks = f"{sample_dir}/game_logs.parquet", 5 * spark.sparkContext.defaultParallelism
+    text_bytes = sum(len(row["log_text"].encode()) for row in read_rows(sample_dir, "game_logs"))
+    with settings(spark, {TASK_LOG_BYTES.key: str(text_bytes // tasks)}):
+        stored = ingest.ingest_turns(spark, logs, str(tmp_path / "bounded"))
+    written = Counter()
+    for path in tmp_path.rglob("part-*.parquet"):
+        written[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    assert max(written.values()) < 2.5 * written.total() / tasks
+    assert_same_rows(stored.rows, records(ingest.ingest_turns(spark, logs, str(tmp_path / "plain")).rows))

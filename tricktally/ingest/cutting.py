@@ -33,7 +33,7 @@ def describe_files(logs: DataFrame) -> DataFrame:
     ).drop("stem")
 
 
-def rounds_of_logs(logs: DataFrame) -> DataFrame:
+def rounds_of_logs(logs: DataFrame, fewest_tasks: int = 1) -> DataFrame:
     """The rounds of files that hold one game each, with ``file_path``, ``split_no`` and ``game_id``."""
     files = derive(
         describe_files(logs),
@@ -42,7 +42,7 @@ def rounds_of_logs(logs: DataFrame) -> DataFrame:
                             WHEN NOT complete THEN 'incomplete_file'
                             WHEN NOT contains(text, '{layout.ROUND_MARKER}') THEN 'no_rounds' END""",
     )
-    return _cut(files, [*(name for name in logs.columns if name != "log_text"), "game_id"])
+    return _cut(files, [*(name for name in logs.columns if name != "log_text"), "game_id"], fewest_tasks)
 
 
 def rounds_of_bundles(bundles: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def with_sections(rounds: DataFrame) -> DataFrame:
     )
 
 
-def _cut(games: DataFrame, origin: list[str]) -> DataFrame:
+def _cut(games: DataFrame, origin: list[str], fewest_tasks: int = 1) -> DataFrame:
     """The piece before the first marker has place 0. It is dropped, unless it stands for a rejected file."""
     pieces = rf"if(file_fault IS NULL, split(text, r'\Q{layout.ROUND_MARKER}\E'), array(text))"
     rounds = (
@@ -86,4 +86,4 @@ def _cut(games: DataFrame, origin: list[str]) -> DataFrame:
         .where("place > 0 OR file_fault IS NOT NULL")
         .selectExpr(*origin, "place - 1 AS round", "piece AS text", "file_fault")
     )
-    return spread(rounds, *(name for name in _STORAGE_ORDER if name in rounds.columns))
+    return spread(rounds, *(name for name in _STORAGE_ORDER if name in rounds.columns), fewest_tasks=fewest_tasks)

@@ -14,8 +14,8 @@ _ENOUGH_WAVES = 2
 _FEWEST_ROWS, _MOST_ROWS = 50_000, 5_000_000
 
 
-def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Shuffle the rows of a scan evenly over all cores, unless it already has plenty of partitions.
+def spread(df: DataFrame, *key: str, fewest_tasks: int = 1) -> DataFrame:
+    """Shuffle the rows of a scan evenly over all cores and ``fewest_tasks``, unless it has plenty of partitions.
 
     Log text compresses so well that one file or row group can hold much of the work. Tasks get ranges of ``key``,
     so that each writes to few output folders. A stream's batches are of unknown size and are always shuffled.
@@ -23,7 +23,9 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming:
         return df.repartition(cores, *key)
-    return df if df.rdd.getNumPartitions() >= _ENOUGH_WAVES * cores else df.repartitionByRange(cores, *key)
+    if df.rdd.getNumPartitions() >= max(_ENOUGH_WAVES * cores, fewest_tasks):
+        return df
+    return df.repartitionByRange(max(cores, fewest_tasks), *key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ The output folder gets ``verdict=accepted`` and ``verdict=quarantined``. Other j
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tricktally.ingest.rounds import parse_rounds
 from tricktally.ingest.turns import parse_turns
 from tricktally.ingest.verdicts import Ingested, rejected, storable
 from tricktally.schemas import ACCEPTED, QUARANTINED
+from tricktally.settings import TASK_LOG_BYTES
 from tricktally.sources import files
 from tricktally.sources.bundles import read_bundles
 from tricktally.sources.legacy import ROUND_NAMES
@@ -71,7 +73,8 @@ def ingest_rounds(
     or with ``best_only`` from the best of them. Unless ``strict``, a round is kept despite a faulty third give.
     """
     delivered = read_logs(spark, logs)
-    parsed = parse_rounds(rounds_of_logs(best_logs_only(delivered) if best_only else delivered), strict)
+    chosen = best_logs_only(delivered) if best_only else delivered
+    parsed = parse_rounds(rounds_of_logs(chosen, _tasks_to_store(delivered)), strict)
     return _store_by_split(storable(parsed.drop("bad_give"), schemas.ROUNDS), output)[0]
 
 
@@ -82,7 +85,8 @@ def rebuild_legacy_archive(spark: SparkSession, logs: str, output: str) -> DataF
     quarantine. Only the splits that are in ``logs`` are replaced. Returns every seat with the ``status`` kept or
     kept_bad_give, and every rejected round or file with seat -1 and its reason as the status.
     """
-    parsed = parse_rounds(rounds_of_logs(read_logs(spark, logs)), strict=False)
+    delivered = read_logs(spark, logs)
+    parsed = parse_rounds(rounds_of_logs(delivered, _tasks_to_store(delivered)), strict=False)
     stored, splits = _store_by_split(storable(parsed, schemas.ROUNDS), files.join(output, "parsed"))
     legacy = (F.col(name).alias(old_name) for old_name, name in ROUND_NAMES.items())
     rebuilt = stored.rows.where(F.col("split_no").isin(*splits)).select(*legacy, "split_no")
@@ -100,7 +104,8 @@ def ingest_turns(spark: SparkSession, logs: str, output: str, gift_on_dragon_tur
     Only the splits that are in ``logs`` are replaced. ``gift_on_dragon_turn`` notes who got the Dragon's trick on
     the Dragon's own turn instead of the next one.
     """
-    parsed = parse_turns(rounds_of_logs(read_logs(spark, logs)), gift_on_dragon_turn)
+    delivered = read_logs(spark, logs)
+    parsed = parse_turns(rounds_of_logs(delivered, _tasks_to_store(delivered)), gift_on_dragon_turn)
     return _store_by_split(storable(parsed, schemas.TURNS), output)[0]
 
 
@@ -118,6 +123,12 @@ def quarantine_logs(spark: SparkSession, logs: str, output: str) -> DataFrame:
     return save(rejected(parse_rounds(rounds_of_logs(read_logs(spark, logs)))), output)
 
 
+def _tasks_to_store(logs: DataFrame) -> int:
+    """A task sorts all its parsed rows by their folder, so the tasks go by the length of the text, not of its files."""
+    text_bytes = logs.selectExpr("coalesce(sum(octet_length(log_text)), 0)").first()[0]
+    return math.ceil(text_bytes / TASK_LOG_BYTES.get(logs.sparkSession))
+
+
 def _store_by_split(parsed: DataFrame, path: str) -> tuple[Ingested, set[int]]:
     """All that is stored once the splits of ``parsed`` are replaced, and which splits those are."""
     spark, tally = parsed.sparkSession, Observation()

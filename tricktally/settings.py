@@ -45,3 +45,5 @@ PAGE_FILES = Setting("spark.tricktally.pageFiles", 20_000)
 PART_ROWS = Setting("spark.tricktally.partRows", 2_000_000)
 # The rows that one task keeps in a hash table, or sorts for writing; each takes up to two kilobytes of memory.
 TASK_ROWS = Setting("spark.tricktally.taskRows", 250_000)
+# The bytes of log text that one task of an ingest parses; sorting their rows for writing takes about ten times as much.
+TASK_LOG_BYTES = Setting("spark.tricktally.taskLogBytes", 16_000_000)
