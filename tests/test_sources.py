@@ -21,7 +21,7 @@ from tests.support.stores import counting_jobs
 from tests.support.tables import assert_same_rows, frame, physical_plan, records, settings, write_table
 from tricktally import schemas
 from tricktally.schemas import INT, TEXT, SchemaError, declare
-from tricktally.settings import PART_ROWS
+from tricktally.settings import PART_ROWS, TASK_ROWS
 from tricktally.sources import files, inspection, scratch
 from tricktally.sources.csv_files import read_csv, write_csv
 from tricktally.sources.deliveries import read_deliveries, write_deliveries
@@ -301,3 +301,12 @@ def test_spill_files_last_only_as_long_as_they_are_needed(spark):
     with scratch.spill_files(spark, "trial") as spill:
         assert (spill(spark.range(5)).count(), folders()) == (5, 1)
     assert folders() == 0
+
+
+def test_large_ranges_and_frequent_keys_are_written_by_several_tasks(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), declare({"id": schemas.LONG}), ["id"], part=Ranges("id"))
+    with settings(spark, {TASK_ROWS.key: "1000"}):
+        table.write(0, spark.range(40_000).selectExpr("greatest(id, 9999) AS id"))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*/part=*/*.parquet")]
+    assert sum(sizes) == 40_000 and max(sizes) <= 1_600
+    assert table.rows_of(spark.range(9_999, 10_001)).count() == 10_001

@@ -29,9 +29,10 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tricktally.functions.expressions import derive
 from tricktally.operators.lookup import lookup, lookup_computed
+from tricktally.operators.parallelism import tasks_for
 from tricktally.operators.quantiles import range_of, upper_limits
 from tricktally.schemas import LONG, declare
-from tricktally.settings import PART_ROWS
+from tricktally.settings import PART_ROWS, TASK_ROWS
 from tricktally.sources import files
 from tricktally.sources.literals import empty
 from tricktally.sources.scratch import checkpoint, spill_files
@@ -163,16 +164,25 @@ class StoredTable:
         if isinstance(self.part, Ranges):
             with spill_files(self.spark, "step") as spill:
                 rows = spill(content)
-                ranges = max(math.ceil(rows.count() / PART_ROWS.get(self.spark)), _FEWEST_RANGES)
+                n_rows = rows.count()
+                ranges = max(math.ceil(n_rows / PART_ROWS.get(self.spark)), _FEWEST_RANGES)
                 limits = upper_limits(rows, self.part.column, ranges)
-                self._store_parts(rows, range_of(self.part.column, limits), folder)
+                tasks = tasks_for(self.spark, n_rows) if n_rows > ranges * TASK_ROWS.get(self.spark) else None
+                self._store_parts(rows, range_of(self.part.column, limits), folder, tasks)
             files.write_bytes(self.spark, files.join(folder, _LIMITS_FILE), json.dumps(limits).encode())
         else:
             self._store_parts(content, F.expr(self.part), folder)
         files.mark_finished(self.spark, folder)
 
-    def _store_parts(self, content: DataFrame, part: Column, folder: str) -> None:
-        writer = derive(content, part=part).hint("rebalance", "part").write.partitionBy("part")
+    def _store_parts(self, content: DataFrame, part: Column, folder: str, tasks: int | None = None) -> None:
+        """A task sorts all that it writes, so ranges that are too large for that are shared among so many ``tasks``."""
+        if tasks is None:
+            placed = derive(content, part=part).hint("rebalance", "part")
+        else:
+            # The row number lets a frequent value spread over several tasks. Rows from files keep it on a retry.
+            numbered = derive(content, _row="monotonically_increasing_id()")
+            placed = derive(numbered.repartitionByRange(tasks, self.part.column, "_row").drop("_row"), part=part)
+        writer = placed.write.partitionBy("part")
         writer.options(**files.LEAVE_UNMARKED).parquet(folder, mode="overwrite")
         if not files.children(self.spark, folder):
             # Without rows Spark writes no file, and ``find`` needs one to learn the schema.
