@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tricktally.functions.expressions import named
 from tricktally.llm.arrays import portions
+from tricktally.llm.memory import releases_memory
 from tricktally.operators.lookup import lookup_computed
 from tricktally.operators.sequences import Sequences
 from tricktally.settings import Setting
@@ -148,6 +149,7 @@ def annotate(
     schema = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(schema))
 
+    @releases_memory
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tricktally.llm import arrays
 from tricktally.llm.documents import PORTION_BYTES, document_key, keep_documents
+from tricktally.llm.memory import releases_memory, small_batches
 from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.sources.scratch import checkpoint, spill_files
 
@@ -47,17 +48,19 @@ def find_copies(docs: DataFrame, ignored: bytes = arrays.WHITESPACE, bucket_byte
     schema = f"""record long, doc_id {id_type}, fingerprint long, chars long, digest binary, size long,
                  copies long, content binary, keeper long, keep_id {id_type}, settled boolean"""
 
+    @releases_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load, _ in _loads(_records(batches, ignored), bucket_bytes):
             yield from _merge(load, settled=False)
 
-    def settle(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for load, is_whole_bucket in _loads(bucket, bucket_bytes):
+    @releases_memory
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load, is_whole_bucket in _loads(batches, bucket_bytes):
             yield from _merge(load, settled=is_whole_bucket)
 
     fingerprint = document_key()["fingerprint"].alias("fingerprint")
     numbered = docs.select(F.monotonically_increasing_id().alias("record"), "doc_id", fingerprint, "text")
-    with spill_files(spark, "copies") as spill:
+    with small_batches(spark), spill_files(spark, "copies") as spill:
         levels = [spill(numbered.mapInArrow(scan, schema))]
         while size := (pending := levels[-1].where("record = keeper AND NOT settled")).agg(F.sum("size")).first()[0]:
             tasks = shuffle_partitions(spark)
@@ -143,20 +146,21 @@ def _loads(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.T
         yield pa.Table.from_batches(parts), only
 
 
-def _merge(load: pa.Table, settled: bool) -> list[pa.RecordBatch]:
+def _merge(load: pa.Table, settled: bool) -> Iterator[pa.RecordBatch]:
     """Point each record at the best equal one of its load. Only records that must go on keep their content."""
     hashes = [int.from_bytes(digest[:8], "little") for digest in load["digest"].to_pylist()]
-    contents = load["content"].to_pylist()
-    keepers = first_equal(contents, hashes, pc.sort_indices(load, _BEST_FIRST).to_pylist())
+    keepers = first_equal(load["content"].to_pylist(), hashes, pc.sort_indices(load, _BEST_FIRST).to_pylist())
     copies = np.zeros(len(load), np.int64)
     np.add.at(copies, keepers, load["copies"].to_numpy())
-    goes_on = (keepers == np.arange(len(load))) & (not settled)
     merged = {
         **{name: load[name] for name in ("record", "doc_id", "fingerprint", "chars", "digest", "size")},
         "copies": copies[keepers],
-        "content": pa.array(contents, pa.binary(), mask=~goes_on),
+        "content": load["content"],
         "keeper": load["record"].take(keepers),
         "keep_id": load["doc_id"].take(keepers),
         "settled": np.full(len(load), settled),
     }
-    return pa.table(merged).to_batches()
+    for batch in pa.table(merged).to_batches():
+        stops = (batch["record"].to_numpy() != batch["keeper"].to_numpy()) | settled
+        contents = batch["content"].take(pa.array(np.arange(len(batch)), mask=stops))
+        yield batch.set_column(list(merged).index("content"), "content", contents)

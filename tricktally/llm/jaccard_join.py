@@ -27,6 +27,7 @@ from tricktally.llm import arrays
 from tricktally.llm.crowds import crowded_texts, find_cores
 from tricktally.llm.documents import annotate, document_key, keep_documents, narrowed_to, one_per_key
 from tricktally.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
+from tricktally.llm.memory import releases_memory, small_batches
 from tricktally.llm.templates import find_aloof
 from tricktally.operators.graph import connected_components
 from tricktally.operators.parallelism import shuffle_partitions
@@ -57,7 +58,7 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
     """
     keyed = docs.select(document_key().alias("key"), "text")
     signed = annotate(keyed, forest.sign, ["text"], "paths array<long>, shingles long, probe_depth int, steps int")
-    with spill_files(docs.sparkSession, "jaccard") as spill:
+    with small_batches(docs.sparkSession), spill_files(docs.sparkSession, "jaccard") as spill:
         rows = spill(derive(signed, digest="unhex(sha2(coalesce(text, ''), 256))").drop("text"))
         shared = (F.first(name).alias(name) for name in ("paths", "shingles", "probe_depth", "steps"))
         distinct = rows.groupBy("digest").agg(*named(key="min(key)", copies="count(*)"), *shared)
@@ -163,6 +164,7 @@ def _by_tile(members: DataFrame) -> DataFrame:
 def _with_candidates(members: DataFrame, forest: Forest) -> DataFrame:
     """Walk the sorted tries, and keep the members that have a candidate in their tile."""
 
+    @releases_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sizes in _whole_tiles(batches):
             wanted = np.zeros(len(batch), bool)
@@ -176,6 +178,7 @@ def _with_candidates(members: DataFrame, forest: Forest) -> DataFrame:
 def _verify(members: DataFrame, forest: Forest) -> DataFrame:
     """For each tile and linked ``key``: the rows that it ``links`` to there, and the ``root`` of their tree."""
 
+    @releases_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sizes in _whole_tiles(batches):
             links, roots, copies = np.zeros(len(batch), np.int64), np.arange(len(batch)), batch["copies"].to_numpy()
