@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,22 @@ def bytes_of(spark: SparkSession, key: str) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+@contextmanager
+def overridden(spark: SparkSession, options: Mapping[str, int]) -> Iterator[None]:
+    """Jobs that run inside have these Spark options. The session is restored on leaving."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def direct_file_systems(spark: SparkSession) -> list[str]:
     """The schemes whose files tasks open through PyArrow. Name only those for which PyArrow has the credentials."""
     return [scheme.strip() for scheme in spark.conf.get(DIRECT_FILE_SYSTEMS, "file").split(",")]
