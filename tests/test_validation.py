@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.made_up import round_rows, seat_row
 from tests.support.tables import assert_same_rows, physical_plan, settings, write_table
+from tricktally.archive.validation import broken_rules
 from tricktally.plans import archive
-from tricktally.settings import TASK_ROWS, overridden
+from tricktally.settings import TASK_ARCHIVE_BYTES, TASK_ROWS, overridden
 from tricktally.sources.tables import save
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -59,6 +61,22 @@ def test_more_faults_are_joined_in_more_tasks(spark, validate, monkeypatch):
     assert sum(rounds_in_task) == 400 and max(rounds_in_task) < 100
 
 
+def test_a_larger_archive_is_checked_in_more_tasks(spark, tmp_path, monkeypatch):
+    def watched_rules(rows):
+        rows_in_task.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        plans.append(physical_plan(broken_rules(rows)))
+        return broken_rules(rows)
+
+    path = write_table(tmp_path / "in.parquet", "rounds", [row for n in range(400) for row in round_rows(n)])
+    pq.write_table(pq.read_table(path), path, row_group_size=100)
+    rows_in_task, plans = [], []
+    monkeypatch.setattr(archive, "broken_rules", watched_rules)
+    with settings(spark, {TASK_ARCHIVE_BYTES.key: "5000", TASK_ROWS.key: "20"}):
+        assert archive.validate_rounds(spark, path, str(tmp_path)).count() == 0
+    assert sum(rows_in_task) == 1600 and max(rows_in_task) <= 400
+    assert re.search(r"hashpartitioning\(game_id\S+ round\S+ 20\)", plans[0])
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_every_odd_row_gets_its_verdict(spark, validate, tmp_path, threshold):
     sound = round_rows(1, wish=None) + round_rows(1, round=1, wish="A")

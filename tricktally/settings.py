validate_rounds: size the tasks by the archive

Symptom: With Spark's default file splits or few shuffle partitions, checking the rules spills on a large archive.
Evidence: The ObjectHashAggregate that gathers a round's seats sorts all rows of its task on both sides of the shuffle, and nothing tied the number of tasks to the rows that they hold.
Fix: Read at most spark.tricktally.taskArchiveBytes of the archive in a task, and raise the shuffle partitions with the number of rounds, for this job only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 717 -> 705 s, shuffle 0.96 -> 0.96 GB, spill 2.46 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 948 -> 42 MB; at 6 GB of input CPU 3280 -> 3158 s, shuffle 6.09 -> 6.13 GB, spill 14.89 -> 0.00 GB, read 8.49 -> 8.49 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 2282 -> 268 MB; with hot keys, at 1 GB of input CPU 895 -> 818 s, shuffle 1.00 -> 1.01 GB, spill 2.36 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 1007 -> 134 MB.

@@ -65,3 +65,5 @@ PART_ROWS = Setting("spark.tricktally.partRows", 2_000_000)
 TASK_ROWS = Setting("spark.tricktally.taskRows", 250_000)
 # The bytes of log text that one task of an ingest parses; sorting their rows for writing takes about ten times as much.
 TASK_LOG_BYTES = Setting("spark.tricktally.taskLogBytes", 16_000_000)
+# The bytes of stored rounds that one task of the validation reads; in memory they take about thirty times as much.
+TASK_ARCHIVE_BYTES = Setting("spark.tricktally.taskArchiveBytes", 8_000_000)
