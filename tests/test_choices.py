@@ -8,11 +8,13 @@ from functools import cache
 from itertools import combinations
 from random import Random
 
+import numpy as np
+
 from tests.support.made_up import likely_play, seat_row, turn_row
 from tests.support.plain_plays import readings
-from tests.support.tables import assert_same_rows, distinct_rows, frame, read_rows, settings
+from tests.support.tables import assert_same_rows, distinct_rows, frame, physical_plan, read_rows, settings
 from tricktally.functions.cards import DECK, card_mask, of_rank
-from tricktally.play import queries
+from tricktally.play import division, queries
 from tricktally.play.choices import turn_choices
 from tricktally.play.hand_shapes import fewest_plays, with_fewest_plays, with_shape
 from tricktally.schemas import SEAT_KEY, TURN_KEY
@@ -143,6 +145,48 @@ def test_calls_by_fewest_plays(spark):
     ]
 
 
+def test_calls_by_fewest_plays_on_odd_rows(spark):
+    rows = [
+        seat_row(None, None, start_cards=["B2", "G2"]),
+        seat_row(1, start_cards=["B2", "G2"], out_pos=None),
+        seat_row(1, start_cards=["R2", "S2"], out_pos=None),
+        seat_row(2, start_cards=["Ph", None], gr_tichu=None, tichu=1),
+        seat_row(3, start_cards=[], gr_tichu=None, tichu=None),
+    ]
+    assert sorted(fewest_plays(frame(spark, "rounds", rows * 2)).collect()) == [
+        (0, "none", 1, 1.0, 1, 1.0),
+        (1, "none", 3, 3 / 4, 1, 1 / 3),
+        (1, "small", 1, 1 / 4, 1, 1.0),
+    ]
+
+
+def test_hands_are_shuffled_only_to_drop_their_copies(spark, odd_dir):
+    first_keys = re.findall(r"hashpartitioning\((\w+)", physical_plan(queries.fewest_plays(spark, odd_dir)))
+    assert [key for key in first_keys if key != "n_plays"] == ["game_id"]
+
+
+def test_hands_with_the_same_stretches_are_solved_once(monkeypatch):
+    def counted(divider, hands, solve=division.Divider._solve):
+        n_solved.append(len(hands))
+        return solve(divider, hands)
+
+    n_solved, divider = [], division.Divider()
+    monkeypatch.setattr(division.Divider, "_solve", counted)
+    hands = np.array([list(map(int, hand)) for hand in ("11211022000000", "00220000011211", "01022101121101")])
+    assert [divider.fewest_plays(hands).tolist() for _ in range(2)] == [[3, 3, 6]] * 2
+    assert n_solved == [1]
+
+
+def test_patterns_give_what_solving_each_hand_gives_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(division, "_MOST_PATTERNS", 500)
+    random, divider = np.random.default_rng(3), division.Divider()
+    for _ in range(10):
+        hands = random.choice(5, (400, 14), p=[0.35, 0.35, 0.2, 0.07, 0.03])
+        hands[np.arange(80), random.integers(14, size=80)] = random.choice([5, division.FOUR_WITH_PHOENIX], 80)
+        assert divider.fewest_plays(hands).tolist() == divider._solve(hands).tolist()
+        assert len(divider._solved) <= 500 + len(hands)
+
+
 def test_choices_need_no_method_that_is_too_long_for_the_jvm_to_compile(spark, odd_dir, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         queries.turn_choices(spark, odd_dir).explain("codegen")

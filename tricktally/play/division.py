fewest_plays: solve hands without shuffling them by shape

Symptom: The query shuffled 86 MB for a table of 48 MB.
Evidence: After the 39 MB that drop repeated rows, two more shuffles of 25 and 22 MB only brought equal shapes together for a slow solver, and still left 1.42 of 1.86 million rows.
Fix: Solve each hand in the task that drops its copies, and shuffle only the totals. That is affordable because the solver now works once per pattern, a hand's unbroken stretches of values in any order, of which there are few. Nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 604 -> 319 s, shuffle 0.81 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 202 MB; at 6 GB of input CPU 1665 -> 1181 s, shuffle 4.37 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 550 -> 330 s, shuffle 0.81 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 202 MB.

@@ -4,6 +4,10 @@ A hand is its number of cards of each value, Mahjong first, with the Phoenix alr
 values, all that matters of the choices so far is which straights and steps are open, and by how many the triples
 outnumber the pairs. Those two count half a play each, as together they make a full house; each that stays without a
 partner costs its other half at the end. The work is bounded for hands of any size.
+
+No run crosses a value that the hand lacks, so it does not matter where the *stretches* between such gaps lie. Once the
+cards that can only go alone are set aside, hands with the same stretches have one *pattern*, which is solved once.
+Fourteen cards make only some tens of thousands of patterns.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tricktally.functions.cards import SHORTEST_STRAIGHT
 
@@ -32,10 +37,12 @@ _LEFTOVERS = [
     [(2, 0, _HAS_FIVE)],
 ]
 _HANDS_AT_ONCE = 1_000
+# Only oversized hands make more patterns than this, and then the solved ones are forgotten.
+_MOST_PATTERNS = 100_000
 
 
 class Divider:
-    """Holds the moves from each state of open runs, for each number of cards at the next value."""
+    """Holds the moves from each state of open runs, for each number of cards at the next value, and solved patterns."""
 
     def __init__(self) -> None:
         states, moves, counts = [((), ())], [], []
@@ -51,10 +58,21 @@ class Divider:
         self._moves, self._counts = np.array(moves).T, np.array(counts)
         self._ends = np.cumsum(counts)
         self._needs = np.array([[sum(lack > n for lack in sum(state, ())) for state in states] for n in range(4)])
+        self._solved: dict[int, int] = {}
 
     def fewest_plays(self, hands: np.ndarray) -> np.ndarray:
         """The minimum for each row of card counts."""
-        return np.concatenate([self._solve(part) for part in np.array_split(hands, len(hands) // _HANDS_AT_ONCE + 1)])
+        singles = _forced_singles(hands)
+        rest = hands * ~singles
+        patterns, examples, rows = np.unique(_patterns(rest), return_index=True, return_inverse=True)
+        if len(self._solved) > _MOST_PATTERNS:
+            self._solved.clear()
+        new = np.flatnonzero([pattern not in self._solved for pattern in patterns.tolist()])
+        for start in range(0, len(new), _HANDS_AT_ONCE):
+            part = new[start : start + _HANDS_AT_ONCE]
+            self._solved.update(zip(patterns[part].tolist(), self._solve(rest[examples[part]]).tolist()))
+        fewest = np.array([self._solved[pattern] for pattern in patterns.tolist()], np.int64)
+        return fewest[rows] + singles.sum(axis=1)
 
     def _solve(self, hands: np.ndarray) -> np.ndarray:
         ahead = np.pad(_CARDS[hands], [(0, 0), (0, len(self._needs))]).T
@@ -80,6 +98,30 @@ class Divider:
         return fewest
 
 
+def _forced_singles(hands: np.ndarray) -> np.ndarray:
+    """Where a hand has just one card of a value, and no straight that could take it."""
+    held, reach = np.ascontiguousarray(hands.T > 0), SHORTEST_STRAIGHT - 1
+    starts = sliding_window_view(held, SHORTEST_STRAIGHT, axis=0).all(axis=2)
+    in_straight = sliding_window_view(np.pad(starts, [(reach, reach), (0, 0)]), SHORTEST_STRAIGHT, axis=0).any(axis=2)
+    return (hands == 1) & ~in_straight.T
+
+
+def _patterns(hands: np.ndarray) -> np.ndarray:
+    """Each hand's stretches as the digits of one number, sorted and with a 0 after each: 0, 3, 2, 0, 0, 4 is 40320."""
+    n_hands, n_values = hands.shape
+    # Of two neighbouring values at most one ends a stretch, so they share a place.
+    stretches, stretch = np.zeros((n_values // 2 + 1, n_hands), np.int64), np.zeros(n_hands, np.int64)
+    for value, cards in enumerate(np.pad(hands.T, [(0, 1), (0, 0)])):
+        stretches[value // 2] += stretch * (cards == 0)
+        stretch = (stretch * 10 + cards) * (cards > 0)
+    stretches.sort(axis=0)
+    powers, pattern = 10 ** np.arange(n_values + 1), 0
+    for stretch in stretches:
+        n_digits = np.searchsorted(powers, stretch, side="right")
+        pattern = (pattern * powers[n_digits] + stretch) * 10
+    return pattern
+
+
 def _moves(straights: tuple, steps: tuple, symbol: int) -> Iterator[tuple]:
     """The ways to use one value's cards. An open run is given by how many more values it lacks."""
 

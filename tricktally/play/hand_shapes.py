@@ -1,7 +1,7 @@
 """How calls fare by the fewest plays that empty the starting hand. Repeated rows count once.
 
-Suits never change that number, so hands are first counted by *shape*, their cards per value. However large the
-archive, hands of fourteen cards have only some tens of millions of shapes, and each is solved once.
+Suits never change that number, so it follows from a hand's *shape*, its cards per value. Few hands of a task share a
+shape, so bringing equal ones together would shuffle nearly every row. Each is solved in the task that drops its copies.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from tricktally.functions.calls import call_type
 from tricktally.functions.cards import DOG, DRAGON, MAHJONG, PHOENIX, RANKS, card_mask, of_rank
 from tricktally.functions.expressions import derive, named
 from tricktally.functions.masks import count_in_mask, holds_any
-from tricktally.operators.parallelism import shuffle_partitions
 from tricktally.operators.rates import share_of
 from tricktally.operators.seats import distinct_seats
 from tricktally.play import division
@@ -34,9 +33,8 @@ _VALUES = ([MAHJONG], *map(of_rank, RANKS))
 def fewest_plays(rounds: DataFrame) -> DataFrame:
     """Per number of plays and call: the hands, their share among all with that number, and how often they win."""
     seats = distinct_seats(rounds, hand=card_mask("start_cards"), call_type=call_type(), won="out_pos = 1")
-    counted = with_shape(seats).groupBy("shape", "loners", "call_type")
-    counted = with_fewest_plays(counted.agg(*named(hands="count(*)", wins="count_if(won)")))
-    totals = counted.groupBy("n_plays", "call_type").agg(*named(hands="sum(hands)", wins="sum(wins)"))
+    solved = with_fewest_plays(with_shape(seats))
+    totals = solved.groupBy("n_plays", "call_type").agg(*named(hands="count(*)", wins="count_if(won)"))
     rates = derive(totals, share=share_of("hands", "n_plays"), win_rate="wins / hands")
     return rates.select("n_plays", "call_type", "hands", "share", "wins", "win_rate")
 
@@ -56,14 +54,13 @@ def with_fewest_plays(shapes: DataFrame) -> DataFrame:
         for batch in batches:
             distinct, rows = np.unique(batch.to_numpy(), return_inverse=True)
             digits = distinct[:, None] >> 3 * np.arange(len(_VALUES) + 1) & 7
-            counts, has_phoenix = digits[:, :-1], digits[:, -1] == 1
+            counts, has_phoenix = digits[:, :-1].astype(np.int8), digits[:, -1] == 1
             fewest = divider.fewest_plays(counts) + has_phoenix
-            for value in range(1, len(_VALUES)):
-                read = counts[has_phoenix]
+            readings = [counts[has_phoenix] for _ in RANKS]
+            for value, read in enumerate(readings, start=1):
                 read[:, value] = np.where(read[:, value] == 3, FOUR_WITH_PHOENIX, read[:, value] + 1)
-                fewest[has_phoenix] = np.minimum(fewest[has_phoenix], divider.fewest_plays(read))
+            best_read = divider.fewest_plays(np.concatenate(readings)).reshape(len(RANKS), -1).min(axis=0)
+            fewest[has_phoenix] = np.minimum(fewest[has_phoenix], best_read)
             yield pa.array(fewest[rows], pa.int32())
 
-    # Shapes are few bytes and much work, so they are spread on purpose, and equal ones are brought together.
-    spread = shapes.repartition(shuffle_partitions(shapes.sparkSession), "shape").sortWithinPartitions("shape")
-    return spread.withColumn("n_plays", F.arrow_udf(solve, "int")("shape") + F.col("loners"))
+    return shapes.withColumn("n_plays", F.arrow_udf(solve, "int")("shape") + F.col("loners"))
