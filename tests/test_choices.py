@@ -9,15 +9,20 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.support.made_up import likely_play, seat_row, turn_row
 from tests.support.plain_plays import readings
-from tests.support.tables import assert_same_rows, distinct_rows, frame, physical_plan, read_rows, settings
+from tests.support.tables import assert_same_rows, distinct_rows, frame, physical_plan, read_rows, records, settings
 from tricktally.functions.cards import DECK, card_mask, of_rank
+from tricktally.operators.seats import distinct_turns
 from tricktally.play import division, queries
 from tricktally.play.choices import turn_choices
 from tricktally.play.hand_shapes import fewest_plays, with_fewest_plays, with_shape
+from tricktally.play.tricks import turn_sequences
 from tricktally.schemas import SEAT_KEY, TURN_KEY
+from tricktally.settings import TASK_ROWS
 
 
 @cache
@@ -105,6 +110,37 @@ def test_choices_on_irregular_rounds_in_stretches(spark, odd_dir, as_if_large):
     assert_same_rows(turn_choices(frame(spark, "turns", turns)), followed(turns))
 
 
+@pytest.mark.parametrize("task_rows", ["1000", "10"])
+def test_choices_with_null_keys_empty_hands_and_copies(spark, task_rows):
+    moves = [(["B2", "G2", "SA"], ["B2"]), ([], None), (["Ph", "R5"], ["Ph"]), (["S3"], None), (["G2", "SA"], ["SA"])]
+    keys = [(1, 0), (None, 0), (1, None), (None, None)]
+    turns = [turn_row(n, n % 4, *move, *key) for key in keys for n, move in enumerate(moves)]
+    with settings(spark, {TASK_ROWS.key: task_rows}):
+        assert_same_rows(turn_choices(frame(spark, "turns", turns * 2 + turns[:10] * 3)), followed(turns))
+
+
+def test_turns_are_shuffled_and_sorted_once(spark, sample_dir):
+    plan = physical_plan(queries.turn_choices(spark, sample_dir))
+    assert re.findall(r"^\(\d+\) (Scan|Exchange|Sort)\b", plan, re.MULTILINE) == ["Scan", "Exchange", "Sort"]
+
+
+def test_more_turns_are_followed_in_more_tasks(spark):
+    turns = frame(spark, "turns", [turn_row(0, 0, ["B2"], None, game_id) for game_id in range(1000)])
+    with settings(spark, {TASK_ROWS.key: "40"}):
+        sizes = [n for _, n in turn_choices(turns).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 80
+
+
+@pytest.mark.parametrize(("copies", "thinned_first"), [(2, False), (50, True)])
+def test_only_exact_copies_of_a_turn_are_dropped(spark, copies, thinned_first):
+    rows = [turn_row(turn, 0, ["B2"], played) for turn in (None, 0) for played in (None, [], ["B2"])]
+    turns = frame(spark, "turns", rows * copies + [turn_row(0, 0, [], None, game_id) for game_id in (2, None)] * 2)
+    with settings(spark, {TASK_ROWS.key: "100"}):
+        kept = distinct_turns(turns, "cards_played", along=turn_sequences(turns))
+    assert ("HashAggregate" in physical_plan(kept)) == thinned_first
+    assert_same_rows(kept, records(distinct_turns(turns, "cards_played")))
+
+
 def test_every_turn_and_every_hand_is_accounted_for(spark, input_dir):
     assert queries.turn_choices(spark, input_dir).count() == len(distinct_rows(input_dir, "turns", TURN_KEY))
     hands = sum(row.hands for row in queries.fewest_plays(spark, input_dir).collect())

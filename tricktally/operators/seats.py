turn_choices: shuffle the turns once instead of twice

Symptom: The query shuffled 82 MB for a table of 10 MB.
Evidence: One shuffle of 37 MB dropped repeated rows and scattered each round's turns; a second of 46 MB brought them back together to follow the play.
Fix: Shuffle by round once and drop copies in the sort that following the play needs anyway. A count over the key columns sizes the tasks, and only a round too large for a task loses its copies beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 509 s, shuffle 0.97 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 671 -> 143 MB; at 6 GB of input CPU 2125 -> 1778 s, shuffle 6.18 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.65 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 520 -> 475 s, shuffle 0.97 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 671 -> 143 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import Expression, named
+from tricktally.operators.sequences import Sequences
 from tricktally.schemas import ROUND_KEY, SEAT_KEY, TURN_KEY
 
 SEATS = range(4)
@@ -16,9 +17,13 @@ def distinct_seats(rounds: DataFrame, *kept: str, **derived: Expression) -> Data
     return rounds.select(*SEAT_KEY, *kept, *named(**derived)).distinct()
 
 
-def distinct_turns(turns: DataFrame, *kept: str, **derived: Expression) -> DataFrame:
-    """One row per game, round and turn with just the given columns; copies collapse before the shuffle."""
-    return turns.select(*TURN_KEY, *kept, *named(**derived)).distinct()
+def distinct_turns(turns: DataFrame, *kept: str, along: Sequences | None = None, **derived: Expression) -> DataFrame:
+    """One row per game, round and turn with just the given columns; copies collapse before the shuffle.
+
+    If the turns are then to be scanned ``along`` some sequences, copies collapse in the shuffle of that scan instead.
+    """
+    rows = turns.select(*TURN_KEY, *kept, *named(**derived))
+    return rows.distinct() if along is None else along.distinct(rows)
 
 
 def by_round(rounds: DataFrame, *kept: str, **derived: Expression) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tricktally.functions.expressions import Expression, column, derive
+from tricktally.operators.parallelism import shuffle_partitions, tasks_for
 from tricktally.operators.quantiles import range_of, upper_limits
-from tricktally.settings import STRETCH_ROWS
+from tricktally.settings import STRETCH_ROWS, TASK_ROWS
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,23 @@ class Sequences:
         stretch = None if self.stretch is None else -self.stretch
         return replace(self, order=[-column(part) for part in self.order], stretch=stretch)
 
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """``df.distinct()`` in the one shuffle and sort that ``scan`` needs anyway. Reads ``by`` to size the tasks."""
+        if self.stretch is not None:
+            return df.distinct()
+        spark, by = df.sparkSession, list(self.by)
+        sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
+        total, largest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
+        if largest > (limit := TASK_ROWS.get(spark)):
+            # Groups that would overfill a task lose their copies first. There are fewer such groups than tasks.
+            crowded = F.broadcast(sizes.where(F.col("_rows") > limit))
+            df = df.join(crowded, by, "left_anti").union(df.join(crowded, by, "left_semi").distinct())
+        grouped = df.repartition(max(shuffle_partitions(spark), tasks_for(spark, total)), *by)
+        # Copies tie in this order, so unlike ``distinct`` this finds them without a hash table of the task's rows.
+        window = Window.partitionBy(*by).orderBy(*map(column, self.order), *df.drop(*by, *self.order).columns)
+        is_first = F.row_number().over(window) == F.rank().over(window)
+        return grouped.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
     def scan(
         self,
         df: DataFrame,

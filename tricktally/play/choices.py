@@ -37,7 +37,7 @@ def turn_choices(turns: DataFrame) -> DataFrame:
     costlier. Wishes and whose turn it is are ignored, and the Phoenix is read as high as it can be.
     """
     rounds = turn_sequences(turns)
-    facts = distinct_turns(turns, "seat", hand=card_mask("cards"), **play_facts(), **TURN_FACTS)
+    facts = distinct_turns(turns, "seat", along=rounds, hand=card_mask("cards"), **play_facts(), **TURN_FACTS)
     table = derive(with_top_play(facts, rounds), is_known="leads OR previous.combination != 'invalid'")
 
     option = "shape", "length", "worth"
